@@ -1,16 +1,45 @@
 """Helpers for building small tables and for comparing results."""
 
+import json
 import os
+import random
 from collections import Counter
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from townwire.schemas import INPUT_TABLES
+from townwire.schemas import INPUT_TABLES, LANDED_PAGES, Schema, ddl
 from townwire.session import build_session
+from townwire.sources.store import current_paths
+
+# The columns that each input table always fills, and the tables whose rows may arrive twice.
+NEVER_NULL = {
+    "landed_pages": "fetch_id run_id municipality source kind parent_key page_no"
+    " fetched_at landed_at",
+    "news_links": "link",
+    "article_pages": "download_id url fetched_at",
+    "post_archive": "record_no dataset municipality",
+    "stored_videos": "line_no municipality",
+    "stored_comments": "line_no",
+    "ingest_state": "source municipality",
+    "run_log": "entry_id run_id municipality source started_at",
+    "postal_registry": "line_no",
+    "postcode_parishes": "line_no",
+    "parish_lookups": "line_no municipality kind parish",
+    "stored_streets": "line_no municipality street",
+}
+DELIVERED_TWICE = ("landed_pages", "run_log")
 
 
 def local_session() -> SparkSession:
@@ -32,6 +61,79 @@ def data_dir(scale: str = "sf0.01") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def table(spark: SparkSession, schema: Schema | str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A small table. Rows are tuples, or dicts in which absent columns are null."""
+    kind = DataType.fromDDL(schema if isinstance(schema, str) else ddl(schema))
+    records = [row if isinstance(row, dict) else dict(zip(kind.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(kind)), kind)
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one SQL expression, or sorted tuples of several. Nulls come first."""
+    found = sorted(
+        map(tuple, rows.selectExpr(*columns).collect()),
+        key=lambda row: [(value is not None, value) for value in row],
+    )
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def evaluate(
+    spark: SparkSession, function: Callable, inputs: Iterable, kind: str = "string"
+) -> list:
+    """A column function's result for each input, in order."""
+    rows = table(spark, f"place int, value {kind}", enumerate(inputs)).repartition(2)
+    results = rows.select("place", function("value").alias("result")).toArrow().sort_by("place")
+    return list(map(_comparable, results["result"].to_pylist()))
+
+
+def page(fetch_id: int, endpoint: str, payload: object, **columns: object) -> dict:
+    """A landed page of an endpoint such as ``"reddit hot"``. Any payload but text becomes JSON."""
+    source, kind = endpoint.split()
+    moment = datetime(2026, 7, 1, tzinfo=UTC) + timedelta(minutes=fetch_id)
+    return {
+        "fetch_id": fetch_id,
+        "run_id": 1,
+        "municipality": "Alvor",
+        "source": source,
+        "kind": kind,
+        "parent_key": "alvor",
+        "page_no": 1,
+        "fetched_at": moment,
+        "landed_at": moment,
+        "status": 200,
+        "payload": payload if isinstance(payload, str | None) else json.dumps(payload),
+        **columns,
+    }
+
+
+def landed(spark: SparkSession, *pages: dict) -> DataFrame:
+    return table(spark, LANDED_PAGES, pages)
+
+
+def feed(*entries: tuple[str | None, str | None, str | None]) -> str:
+    """An RSS document of (link, title, date) entries."""
+    items = (
+        "".join(
+            f"<{name}>{escape(value)}</{name}>"
+            for name, value in zip(("link", "title", "pubDate"), entry)
+            if value is not None
+        )
+        for entry in entries
+    )
+    return f"<rss><channel>{''.join(f'<item>{item}</item>' for item in items)}</channel></rss>"
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def data_files(spark: SparkSession, location: Path | str) -> list[Path]:
+    """The current data files of a location, in reading order."""
+    folders = current_paths(spark, str(location))
+    return [path for folder in folders for path in sorted(Path(folder).rglob("part-*"))]
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return float(f"{value:.12g}")
@@ -40,13 +142,16 @@ def _comparable(value: object) -> object:
     return value
 
 
-def rows_of(table: pa.Table | DataFrame) -> Counter:
-    """A flat table as a multiset of rows, each a tuple of (column, value) pairs."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
+def rows_of(rows: pa.Table | DataFrame) -> Counter:
+    """A table as a multiset of rows, each a tuple of (column, value) pairs."""
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
     return Counter(
-        tuple((name, _comparable(value)) for name, value in row.items())
-        for row in table.to_pylist()
+        tuple(
+            (name, repr(value) if isinstance(value, list | dict) else _comparable(value))
+            for name, value in row.items()
+        )
+        for row in rows.to_pylist()
     )
 
 
@@ -70,3 +175,43 @@ def difference(actual: Counter, expected: Counter) -> str:
         f"{extra.total()} unexpected, such as {min(extra, key=str, default=None)}; "
         f"{missing.total()} missing, such as {min(missing, key=str, default=None)}"
     )
+
+
+def write_damaged_tables(source: str, target: Path) -> str:
+    """Copy the tables with nulls, empty texts and repeated values wherever they are allowed."""
+    chance = random.Random(1)
+    for name in INPUT_TABLES:
+        original = pq.read_table(Path(source) / f"{name}.parquet")
+        rows = original.to_pylist()
+        filled = NEVER_NULL[name].split()
+        if name in DELIVERED_TWICE:
+            rows = list({row[filled[0]]: row for row in rows}.values())
+        for field in (field for field in original.schema if field.name not in filled):
+            for row in chance.sample(rows, len(rows) // 12):
+                other = chance.choice(rows)[field.name]
+                empty = "" if field.type == "string" else None
+                row[field.name] = chance.choice([None, other, empty])
+        if name in DELIVERED_TWICE:
+            rows += rows[::5]
+        pq.write_table(pa.Table.from_pylist(rows, original.schema), target / f"{name}.parquet")
+    return str(target)
+
+
+def write_empty_tables(source: str, target: Path) -> str:
+    for name in INPUT_TABLES:
+        schema = pq.read_schema(Path(source) / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), target / f"{name}.parquet")
+    return str(target)
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``run(name, tables)`` for every selected test that uses the requesting fixture.
+
+    Small queries leave most cores idle, so running a few at a time shortens the suite severalfold.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)

@@ -5,6 +5,8 @@ library holds the HTML5 table of names.
 """
 
 import html
+import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -31,7 +33,15 @@ _INVISIBLE = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){NAME_END}.*?(?:</\1\s*>
 @F.arrow_udf(StringType())
 def decode_references(texts: pa.Array) -> pa.Array:
     """Decode named and numeric character references, once."""
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+
+    def decode(text: str) -> str:
+        try:
+            return html.unescape(text)
+        except ValueError:
+            # A number with thousands of digits names no character, and Python refuses to read it.
+            return html.unescape(re.sub("&#[0-9]{100,};?", "&#xFFFD;", text))
+
+    return pa.array([text and decode(text) for text in texts.to_pylist()], pa.string())
 
 
 def visible_markup(page: ColumnOrName) -> Column:
@@ -41,43 +51,53 @@ def visible_markup(page: ColumnOrName) -> Column:
 
 def without_frame(markup: ColumnOrName) -> Column:
     """Visible markup without its head, menus, headers, footers and sidebars, however nested."""
-    tag = rf"(?i)</?(?:{FRAME_ELEMENTS}){NAME_END}"
 
-    def step(seen: Column, piece: Column) -> Column:
+    def step(seen: Column, tag: Column, content: Column) -> tuple[Column, Column]:
+        # The body's tags close whatever was left open, such as a head without an end tag.
+        is_body = tag.isin("body", "/body")
         depth = (
-            F.when(piece.rlike(rf"(?i)^<(?:{FRAME_ELEMENTS}){NAME_END}"), seen["depth"] + 1)
-            .when(piece.startswith("</"), F.greatest(seen["depth"] - 1, F.lit(0)))
-            .otherwise(0)
+            F.when(is_body | (tag == ""), 0)
+            .when(tag.startswith("/"), F.greatest(seen["depth"] - 1, F.lit(0)))
+            .otherwise(seen["depth"] + 1)
         )
-        longer = F.concat(seen["kept"], F.regexp_replace(piece, f"^{tag}{TAG_REST}", ""))
-        return _walk_state(depth, F.when(depth == 0, longer).otherwise(seen["kept"]))
+        return depth, F.when(is_body, F.concat(F.lit(" "), content)).when(depth == 0, content)
 
-    # The body's start tag also begins a piece, because it closes a head that was left open.
-    return _walk(F.split(markup, rf"(?={tag}|<body{NAME_END})"), step)
+    return _walk(markup, f"{FRAME_ELEMENTS}|body", step)
 
 
 def first_element(markup: ColumnOrName, name: str) -> Column:
-    """The markup of the first element of that name, with those nested in it; else ``''``."""
+    """The content of the first element of that name, with those nested in it; else ``''``."""
 
-    def step(seen: Column, piece: Column) -> Column:
-        opens = piece.rlike(rf"(?i)^<{name}{NAME_END}")
+    def step(seen: Column, tag: Column, content: Column) -> tuple[Column, Column]:
         inside = seen["depth"] > 0
         depth = (
-            F.when(opens & (inside | (seen["kept"] == "")), seen["depth"] + 1)
+            F.when((tag == name) & (inside | (seen["kept"] == "")), seen["depth"] + 1)
             .when(inside, seen["depth"] - 1)
             .otherwise(0)
         )
-        return _walk_state(depth, F.concat(seen["kept"], F.when(depth > 0, piece).otherwise("")))
+        return depth, F.when(depth > 0, F.concat(F.lit(" "), content))
 
-    return _walk(F.split(markup, rf"(?i)(?=</?{name}{NAME_END})"), step)
+    return _walk(markup, name, step)
 
 
-def _walk_state(depth: Column, kept: Column) -> Column:
-    return F.struct(depth.alias("depth"), kept.alias("kept"))
+def _walk(markup: ColumnOrName, names: str, step: Callable[..., tuple[Column, Column]]) -> Column:
+    """Go through the tags of the named elements, which patterns cannot count, and keep some text.
+
+    ``step`` gets the state so far (``depth`` and the text ``kept``), a tag's lower-case name with
+    its slash, and the markup up to the next such tag. It returns the new depth and what to keep.
+    """
+    marked = F.regexp_replace(markup, rf"(?i)<(/?(?:{names})){NAME_END}{TAG_REST}", f"{BREAK}$1>")
+
+    def state(depth: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
 
+    def advance(seen: Column, piece: Column) -> Column:
+        tag = F.substring_index(piece, ">", 1)
+        depth, more = step(seen, F.lower(tag), F.substr(piece, F.length(tag) + 2))
+        return state(depth, F.coalesce(F.concat(seen["kept"], more), seen["kept"]))
 
-def _walk(pieces: Column, step) -> Column:
-    return F.aggregate(pieces, _walk_state(F.lit(0), F.lit("")), step, lambda seen: seen["kept"])
+    pieces = F.split(F.concat(F.lit(">"), marked), BREAK)
+    return F.aggregate(pieces, state(F.lit(0), F.lit("")), advance)["kept"]
 
 
 def tidy_text(markup: ColumnOrName) -> Column:

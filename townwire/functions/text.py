@@ -15,7 +15,7 @@ WHITE_SPACE_CLASS = r"\p{Z}\t-\r\x1c-\x1f\x85"
 
 # A markup tag. The second branch steps over a text's rest once no '>' is left, which keeps
 # the search linear in texts that are full of '<'.
-_TAG = r"<[^>]++>|(<[^>]*+\z)"
+_TAG = r"<(?:[^>]++>|([^>]*+\z))"
 # Anything but letters, numbers, underscores, white space and basic punctuation.
 _SYMBOLS = rf"[^\p{{L}}\p{{N}}_{WHITE_SPACE_CLASS}.,!?]+"
 _PUBLISHER_SEPARATOR = " - "
@@ -67,7 +67,9 @@ def words(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """The text without markup tags and without symbols other than ``.,!?``; ``''`` for null."""
-    return F.regexp_replace(F.regexp_replace(or_empty(text), _TAG, "$1"), _SYMBOLS, "")
+    text = or_empty(text)
+    untagged = F.when(text.contains(">"), F.regexp_replace(text, _TAG, "$1")).otherwise(text)
+    return F.regexp_replace(untagged, _SYMBOLS, "")
 
 
 def publisher_from_title(title: ColumnOrName) -> Column:

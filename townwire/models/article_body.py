@@ -42,7 +42,8 @@ def page_blocks(downloads: DataFrame) -> DataFrame:
     """One row per block of text, with its features and its ``label``, null where the rules fail."""
     content = markup.first_element(markup.without_frame("html"), "article")
     link_share = F.transform(
-        "pieces", lambda it: 1 - F.try_divide(F.length(F.regexp_replace(it, _LINK, "")), F.length(it))
+        "pieces",
+        lambda it: 1 - F.try_divide(F.length(F.regexp_replace(it, _LINK, "")), F.length(it)),
     )
     texts = markup.tidy_text(F.array_join("pieces", markup.BREAK))
     described = f"""
@@ -96,7 +97,7 @@ def _learn_score(labelled: DataFrame) -> Column:
 def detect_article_body(downloads: DataFrame) -> DataFrame:
     """One row per downloaded url, with the ``text`` of the blocks judged to be its body.
 
-    ``confidence`` is the mean probability of the verdicts. ``rule_agreement`` is the share of blocks
+    ``confidence`` is the verdicts' mean probability. ``rule_agreement`` is the share of blocks
     on which the tag rules, where they work, say the same; over the ``held_out`` pages, which the
     model never saw, it measures accuracy.
     """

@@ -11,7 +11,9 @@ _COLLINEAR = 1e-12
 
 def _moments(training: DataFrame) -> Row:
     """Everything that a least-squares fit needs, from one aggregation."""
-    logs = training.selectExpr("log1p(views) AS v", "log1p(likes) AS l", "log1p(comments_count) AS c")
+    logs = training.selectExpr(
+        "log1p(views) AS v", "log1p(likes) AS l", "log1p(comments_count) AS c"
+    )
     return logs.selectExpr(
         "count(*) AS n",
         "min(v) < max(v) AND min(l) < max(l) AS both_vary",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from townwire.operators.gazetteer import keyed_registry
 from townwire.operators.joins import skew_join
-from townwire.operators.ordering import sort_rows, sorted_block, total_before
+from townwire.operators.ordering import total_before
 from townwire.session import checkpoint
 
 # The weight of a vote from the nearest, the second and the third known postcode on either side.
@@ -19,7 +19,7 @@ NEARNESS = (6, 3, 2)
 # The factor by which a vote grows if both postcodes have the same municipality code, locality
 # code, locality name or street code.
 AGREEMENT = {"cc": 4, "llll": 3, "localidade": 3, "art_cod": 4}
-# Counts against every suggestion, so that a few weak votes give a low confidence even if they agree.
+# Counts against every suggestion, so that a few weak votes give little confidence even in unison.
 DOUBT = 50
 
 
@@ -32,17 +32,18 @@ def _labels(lookup: DataFrame) -> DataFrame:
 def suggest_parishes(registry: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each registry postcode with its known parish, a suggested one, and the ``confidence``."""
     address = ", ".join(f"min({field}) AS {field}" for field in AGREEMENT)
-    addresses = keyed_registry(registry).groupBy("postcode").agg(F.expr(f"struct({address}) AS own"))
-    ordered = sort_rows(addresses.join(_labels(lookup), "postcode", "left"), ["postcode"])
+    own = F.expr(f"struct({address}) AS own")
+    addresses = keyed_registry(registry).groupBy("postcode").agg(own)
+    postcodes = checkpoint(addresses.join(_labels(lookup), "postcode", "left"))
     is_known = F.expr("int(label IS NOT NULL)")
-    postcodes = total_before(ordered, (), ["postcode"], sorted_block(), is_known, "known_below")
-    postcodes = checkpoint(postcodes)
+    postcodes = checkpoint(total_before(postcodes, (), "postcode", is_known, "known_below"))
 
     voters = postcodes.where("label IS NOT NULL").selectExpr(
         "known_below AS voter", "label AS vote", "own AS other"
     )
     seats = ", ".join(
-        f"known_below - {step + 1}, {weight}, known_below + int(label IS NOT NULL) + {step}, {weight}"
+        f"known_below - {step + 1}, {weight},"
+        f" known_below + int(label IS NOT NULL) + {step}, {weight}"
         for step, weight in enumerate(NEARNESS)
     )
     asked = postcodes.selectExpr("*", f"stack({2 * len(NEARNESS)}, {seats}) AS (voter, weight)")

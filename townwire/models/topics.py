@@ -95,7 +95,7 @@ def post_topics(
         .select("municipality", vector_to_array("topicDistribution").alias("mix"))
         .selectExpr("*", "array_max(mix) AS peak")
         .selectExpr("*", "array_position(mix, peak) - 1 AS main")
-        .selectExpr("municipality", "main", "posexplode(if(peak > 0, mix, NULL)) AS (topic, weight)")
+        .selectExpr("*", "posexplode(if(peak > 0, mix, NULL)) AS (topic, weight)")
         .groupBy("municipality", "topic")
         .agg(F.expr("count_if(topic = main) AS n_posts"), F.expr("avg(weight) AS share"))
         .withColumn("terms", F.get(F.lit(labels), "topic"))

@@ -1,4 +1,4 @@
-"""Compacting archives, and reports on what they hold."""
+"""Compacting archives, and reports on what they hold. Records have the ``POST_ARCHIVE`` shape."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ def newest_first(posts: DataFrame, tie_break: ColumnOrName, group: Keys = ()) ->
 
 def drop_repeats(records: DataFrame) -> DataFrame:
     """The first record of each id within its dataset, with the number of ``copies`` it had."""
+    # The records that continue a long comment list are no repeats.
+    key = [name for name in ("dataset", "platform_id", "comment_offset") if name in records.columns]
     keyed = require_key(records, "platform_id")
-    return keep_first(keyed, ["dataset", "platform_id"], ["record_no"], F.expr("count(*) AS copies"))
+    return keep_first(keyed, key, ["record_no"], F.expr("count(*) AS copies"))
 
 
 def _posts_per_municipality(records: DataFrame, *columns: ColumnOrName) -> DataFrame:

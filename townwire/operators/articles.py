@@ -8,11 +8,12 @@ from townwire.operators.keys import keep_first
 
 # An article's paragraphs are its body only if they are longer than this; less is a teaser.
 MIN_BODY_LENGTH = 200
+IS_USABLE = "status = 200 AND html IS NOT NULL"
 
 
 def usable_downloads(downloads: DataFrame) -> DataFrame:
     """Each url's first download that brought a page."""
-    pages = downloads.where("status = 200 AND html IS NOT NULL")
+    pages = downloads.where(IS_USABLE)
     return keep_first(pages.select("url", "download_id", "html"), "url", ["download_id"])
 
 
@@ -48,5 +49,5 @@ def choose_article_text(candidates: DataFrame) -> DataFrame:
 
 
 def extract_article_text(downloads: DataFrame) -> DataFrame:
-    """``url``, ``download_id``, ``method`` and ``text`` for every url that has a usable download."""
+    """``url``, ``download_id``, ``method`` and ``text`` for every url with a usable download."""
     return choose_article_text(candidate_bodies(usable_downloads(downloads)))

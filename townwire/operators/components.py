@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.operators.joins import skew_join
-from townwire.session import checkpoint
+from townwire.session import checkpoint, stage
 
 
 def connect_by_keys(memberships: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connect_by_keys(memberships: DataFrame) -> DataFrame:
     edges = skew_join(memberships, shared, "key").where("node > low")
     edges = checkpoint(edges.selectExpr("node AS high", "low").distinct())
     while not _is_star_shaped(edges):
-        edges = checkpoint(_large_star(checkpoint(_small_star(edges))))
+        edges = stage(_large_star(checkpoint(_small_star(edges))))
     return edges.selectExpr("high AS node", "low AS lowest")
 
 

@@ -27,20 +27,29 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     Pages are judged without their payloads, and only those of rejected pages are fetched again.
     """
     judged = checkpoint(landing.parse_payloads(pages).select("fetch_id", *REQUEST, "fault"))
-    accepted = judged.where("fault IS NULL").groupBy(*REQUEST).agg(F.expr("min(fetch_id) AS best"))
-    verdicts = (
+    # Only a request that was fetched several times can have a rejected page beside an accepted one.
+    accepted = (
+        judged.groupBy(*REQUEST)
+        .agg(
+            F.expr("min(if(fault IS NULL, fetch_id, NULL)) AS best"),
+            F.expr("min(fetch_id) < max(fetch_id) AS was_repeated"),
+        )
+        .where("was_repeated")
+    )
+    verdicts = checkpoint(
         skew_join(judged, accepted, REQUEST, "left")
-        .where("fetch_id IS DISTINCT FROM best")
+        .where("fault IS NOT NULL OR fetch_id > best")
         .selectExpr(
             "fetch_id", "coalesce(fault, 'superseded') AS reason", "best IS NOT NULL AS recovered"
         )
         .distinct()
     )
-    return keep_first(skew_join(pages, verdicts, "fetch_id"), "fetch_id", ["landed_at"])
+    rejected = skew_join(pages, verdicts, "fetch_id", measure=True)
+    return keep_first(rejected, "fetch_id", ["landed_at"])
 
 
 def unfinished_crawls(pages: DataFrame) -> DataFrame:
-    """The crawls that got ``nothing``, have a ``gap`` or were ``cut_short``, and where to resume."""
+    """Crawls that got ``nothing``, have a ``gap`` or were ``cut_short``, and where to resume."""
     fetches = landing.parse_payloads(pages).selectExpr(
         *REQUEST, "fetch_id", "fault IS NULL AS is_sound", "has_cursor"
     )
@@ -48,7 +57,7 @@ def unfinished_crawls(pages: DataFrame) -> DataFrame:
     # also puts these two on the list, and an aggregation finds the lowest that stayed without one.
     listed = fetches.distinct().selectExpr(
         "* EXCEPT (page_no)",
-        "stack(3, page_no, true, page_no + 1, false, 1, false) AS (page_no, was_fetched)",
+        "stack(3, page_no, true, try_add(page_no, 1), false, 1, false) AS (page_no, was_fetched)",
     )
     requests = listed.groupBy(*REQUEST).agg(
         F.expr("bool_or(was_fetched AND is_sound) AS is_accepted"),

@@ -7,26 +7,47 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def as_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table, and tell whether it is small enough to be sent to every executor."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = "octet_length(string(struct(*))) + 64"
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner", *, nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Keys,
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    measure: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
-    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits a hot
+    Adaptive execution broadcasts the lookup if it turns out small, and otherwise splits a hot
     partition of ``rows`` over many tasks. It can split only a join whose sides both come straight
     from a shuffle, and a lookup that was just aggregated by the key would skip its shuffle.
     Passing the lookup through ``inline`` changes no row but makes Spark shuffle it afresh.
+
+    Spark learns the lookup's size only while it is already shuffling ``rows``. Where those are
+    wide, such as whole archives or payloads, it pays to ``measure`` a checkpointed lookup first.
     """
     keys = as_list(keys)
+    is_small = measure and fits_broadcast(lookup)
     lookup = lookup.selectExpr("inline(array(struct(*)))")
-    if not nulls_match:
-        return rows.join(lookup, keys, how)
-    whole_key = F.struct(*keys)
-    lookup = lookup.withColumn("_key", whole_key).drop(*keys)
-    return rows.withColumn("_key", whole_key).join(lookup, "_key", how).drop("_key")
+    if nulls_match:
+        rows = rows.withColumn("_key", F.struct(*keys))
+        lookup = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
+        keys = ["_key"]
+    joined = rows.join(F.broadcast(lookup) if is_small else lookup, keys, how)
+    return joined.drop("_key") if nulls_match else joined

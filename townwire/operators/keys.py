@@ -92,10 +92,14 @@ def merge_old_wins(
     return _first_of_both(archive, batch, keys, order)
 
 
-def apply_overrides(base: DataFrame, overrides: DataFrame, keys: Keys) -> DataFrame:
+def apply_overrides(
+    base: DataFrame, overrides: DataFrame, keys: Keys, measure: bool = False
+) -> DataFrame:
     """Replace all rows of each overridden key, and add the keys that ``base`` lacks.
 
-    A key may have several rows on either side. Null keys count as equal.
+    A key may have several rows on either side. Null keys count as equal. For ``measure`` see
+    ``skew_join``.
     """
     overridden = overrides.select(*as_list(keys)).distinct()
-    return union_all(skew_join(base, overridden, keys, "left_anti", nulls_match=True), overrides)
+    kept = skew_join(base, overridden, keys, "left_anti", nulls_match=True, measure=measure)
+    return union_all(kept, overrides)

@@ -6,20 +6,25 @@ instead: each block is summed on its own, and only one total per block meets the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townwire.functions.text import ColumnOrName, as_column
+from townwire.functions.text import ColumnOrName
 from townwire.operators.joins import Keys, as_list
 from townwire.session import checkpoint
 
+BLOCK_SIZE = 50_000
+BLOCKS_PER_PARTITION = 8
+
 POSITION = "_position"
 # ``monotonically_increasing_id`` keeps the partition number above this many bits.
 _PARTITION_SHIFT = 33
 
 
-def _before(group: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(weight: ColumnOrName, group: Keys, order: str) -> Column:
+    window = Window.partitionBy(*as_list(group)).orderBy(order)
+    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _block_key(group: Keys, block: Column) -> Column:
@@ -29,40 +34,42 @@ def _block_key(group: Keys, block: Column) -> Column:
 def total_before(
     rows: DataFrame,
     group: Keys,
-    order: Sequence[ColumnOrName],
-    block: Column,
+    order: str,
     weight: ColumnOrName,
     name: str,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``name``, the sum of ``weight`` over the earlier rows of the same group.
 
-    ``block`` is a coarse form of the order: it never falls as the order rises, and only a bounded
-    number of rows share a value. ``rows`` is read twice, so checkpoint it if it is costly.
+    ``order`` is a numeric column without repeats or nulls. Its quantiles cut the table into even
+    blocks, however its values are spread. Groups are left whole only if all of them together weigh
+    no more than ``block_size``. ``rows`` is read several times, so checkpoint it if it is costly.
     """
-    blocked = rows.withColumns({"_block": _block_key(group, block), "_weight": as_column(weight)})
-    earlier_blocks = F.sum("_weight").over(_before(["_block.group"], ["_block.block"]))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.select(F.greatest(F.count("*"), F.sum(weight))).first()[0]
+    if size == 0 or (group and size <= block_size):
+        return rows.withColumn(name, F.coalesce(_sum_before(weight, group, order), F.lit(0)))
+
+    n_blocks = min(size // block_size + 2, BLOCKS_PER_PARTITION * partitions)
+    cutter = QuantileDiscretizer(
+        inputCol=order, outputCol="_block", numBuckets=n_blocks, relativeError=0.25 / n_blocks
+    )
+    blocked = cutter.fit(rows.select(order)).transform(rows)
+    blocked = blocked.withColumn("_block", _block_key(group, F.col("_block").cast("int")))
     offsets = (
         blocked.groupBy("_block")
-        .agg(F.expr("sum(_weight) AS _weight"))
-        .select("_block", earlier_blocks.alias("_offset"))
+        .agg(F.sum(weight).alias("total"))
+        .select("_block", _sum_before("total", "_block.group", "_block.block").alias("_offset"))
         .where("_offset IS NOT NULL")
     )
     return (
-        blocked.withColumn("_within", F.sum("_weight").over(_before(["_block"], order)))
+        blocked.withColumn("_within", _sum_before(weight, "_block", order))
         .join(offsets, "_block", "left")
         .withColumn(name, F.expr("coalesce(_offset, 0) + coalesce(_within, 0)"))
-        .drop("_block", "_weight", "_offset", "_within")
+        .drop("_block", "_offset", "_within")
     )
 
 
-def number_in_blocks(
-    rows: DataFrame, group: Keys, order: Sequence[ColumnOrName], block: Column, name: str
-) -> DataFrame:
-    """Number each group's rows from 1, for an order with known blocks (see ``total_before``)."""
-    counted = total_before(rows, group, order, block, F.lit(1), name)
-    return counted.withColumn(name, F.col(name) + 1)
-
-
 def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort across the cluster and checkpoint, with a rising ``POSITION`` on every row.
 
@@ -72,22 +79,17 @@ def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id()))
 
 
-def sorted_block() -> Column:
-    """The block of a row that came from ``sort_rows``."""
-    return F.shiftright(POSITION, _PARTITION_SHIFT)
-
-
 def number_sorted(ordered: DataFrame, group: Keys, name: str) -> DataFrame:
     """Number each group's rows from 1, given ``sort_rows`` output sorted by the group first.
 
     Without a group the rows are numbered throughout, and they stay in their sorted order.
     """
-    blocked = ordered.withColumn("_block", _block_key(group, sorted_block()))
-    earlier_rows = F.sum("size").over(_before(["_block.group"], ["_block.block"]))
+    partition = F.shiftright(POSITION, _PARTITION_SHIFT)
+    blocked = ordered.withColumn("_block", _block_key(group, partition))
     shifts = (
         blocked.groupBy("_block")
         .agg(F.expr("count(*) AS size"), F.expr(f"min({POSITION}) AS start"))
-        .withColumn("earlier", earlier_rows)
+        .withColumn("earlier", _sum_before("size", "_block.group", "_block.block"))
         .selectExpr("_block", "coalesce(earlier, 0) + 1 - start AS _shift")
     )
     if not group:

@@ -157,7 +157,8 @@ def quality_summary(
 def validate_records(records: DataFrame) -> DataFrame:
     """Add ``reasons``: the ``REQUIRED`` checks that a record fails, ``''`` if it passes."""
     failures = ", ".join(f"if({check}, '{check}', NULL)" for check in REQUIRED)
-    return with_flags(records).selectExpr(*records.columns, f"concat_ws(',', {failures}) AS reasons")
+    reasons = f"concat_ws(',', {failures}) AS reasons"
+    return with_flags(records).selectExpr(*records.columns, reasons)
 
 
 def duplicate_id_conflicts(records: DataFrame) -> DataFrame:

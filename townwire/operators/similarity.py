@@ -1,15 +1,10 @@
 """All pairs of names within two edits of each other, without comparing all pairs.
 
-Two exact filters propose candidates through equi-joins, and ``levenshtein`` confirms them.
-
-* *Segments* (Li et al., "Pass-Join", 2011): two edits leave one of a name's three segments intact.
-  That takes few keys per name, but a segment such as "rua de " is shared by many names.
-* *Deletions* (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007): close names
-  become equal when up to two characters are deleted from each. That takes hundreds of keys per
-  name, but only names that are nearly equal ever meet, however large their group is.
-
-Small groups use segments and large groups use deletions. Very long names, which would have too
-many deletions, always use their (long and telling) segments.
+Two edits leave one of a name's three segments intact and nearly in place (Li et al., "Pass-Join",
+2011), so only names that share such a segment are compared. A segment like "rua de " is shared by
+far too many. But names that are close stay close when their common segment is taken out, so a
+crowded block is cut again on the rest of its names, until every block is small or its names are
+all but equal. No pair is lost on the way.
 """
 
 from collections.abc import Sequence
@@ -17,75 +12,82 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from townwire.operators.joins import skew_join
+from townwire.operators.keys import union_all
 from townwire.session import checkpoint
 
 MAX_EDITS = 2
-MAX_SEGMENT_GROUP = 500
-MAX_DELETION_LENGTH = 96
+SEGMENTS = MAX_EDITS + 1
+MAX_BLOCK = 32
 
 
-def similar_names(
-    names: DataFrame, group: Sequence[str], max_segment_group: int = MAX_SEGMENT_GROUP
-) -> DataFrame:
+def similar_names(names: DataFrame, group: Sequence[str], max_block: int = MAX_BLOCK) -> DataFrame:
     """Per group, each pair of distinct ``name`` values one or two edits apart.
 
     Returns the group's columns, ``name_a`` (the smaller), ``name_b`` and ``distance``.
     """
-    names = checkpoint(names.select(*group, "name").dropna().distinct())
-    crowded = names.groupBy(*group).count().where(f"count > {max_segment_group}")
-    if crowded.isEmpty():
-        return _confirmed(_share_a_segment(names, group), group)
-    marked = checkpoint(skew_join(names, crowded, group, "left"))
-    # The two ranges of length overlap, so that both names of any close pair fall into one.
-    long_names = f"length(name) > {MAX_DELETION_LENGTH - MAX_EDITS}"
-    short_names = f"length(name) <= {MAX_DELETION_LENGTH}"
-    by_segment = _share_a_segment(marked.where(f"count IS NULL OR {long_names}"), group)
-    by_deletion = _share_a_deletion(marked.where(f"count IS NOT NULL AND {short_names}"), group)
-    return _confirmed(by_segment.unionByName(by_deletion), group)
-
-
-def _confirmed(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
-    measured = candidates.selectExpr(
-        *group,
-        "least(name, other) AS name_a",
-        "greatest(name, other) AS name_b",
-        f"levenshtein(name, other, {MAX_EDITS}) AS distance",
-    )
-    return measured.where("distance > 0").distinct()
-
-
-def _share_a_segment(names: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pair each name with those, no longer than it, that have a segment it holds nearly in place."""
-    pieces = MAX_EDITS + 1
-    start, end = f"piece * size DIV {pieces}", f"(piece + 1) * size DIV {pieces}"
-    segment = f"substr(name, int({start}) + shift + 1, int({end} - {start}))"
-    key = f"xxhash64(size, piece, {segment}) AS key"
-    cut = names.selectExpr(*group, "name", f"explode(sequence(0, {MAX_EDITS})) AS piece")
-    own = cut.selectExpr("*", "length(name) AS size", "0 AS shift")
-    # A segment can be found that has at most ``piece`` edits before it and the rest after it.
-    probes = (
-        cut.selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS extra")
-        .selectExpr("*", "length(name) - extra AS size", "explode(sequence(-piece, piece)) AS shift")
-        .where(f"size >= 0 AND {start} + shift >= 0 AND abs(extra - shift) <= {MAX_EDITS} - piece")
+    # Each name is filed once, and looks for filed names that are ``extra`` characters shorter.
+    roles = ["true, 0", *(f"false, {extra}" for extra in range(MAX_EDITS + 1))]
+    entries = (
+        names.select(*group, "name")
+        .dropna()
+        .distinct()
+        .selectExpr(
+            "*",
+            "name AS rest",
+            f"xxhash64({', '.join(['0', *group])}) AS block",
+            f"stack({len(roles)}, {', '.join(roles)}) AS (is_filed, extra)",
+        )
     )
+    entries, settled = checkpoint(entries), []
+    while True:
+        entries = _cut_out_segments(entries, group)
+        divisible = entries.where(f"is_filed AND length(rest) >= {SEGMENTS}")
+        crowded = checkpoint(divisible.groupBy("block").count().where(f"count > {max_block}"))
+        if crowded.isEmpty():
+            return _close_pairs(union_all(*settled, entries), group)
+        settled.append(skew_join(entries, crowded, "block", "left_anti"))
+        entries = checkpoint(skew_join(entries, crowded, "block", "left_semi").distinct())
+
+
+def _cut_out_segments(entries: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Put each entry into one finer block per segment, and take that segment out of its ``rest``.
+
+    Of two close names' segments there is one with at most ``piece`` edits before it and the
+    remaining ones after it. That bounds the ``shift`` at which a looking name has to try it.
+    """
+    start, end = f"piece * size DIV {SEGMENTS}", f"(piece + 1) * size DIV {SEGMENTS}"
     return (
-        probes.selectExpr(*group, "name", key)
-        .join(own.selectExpr(*group, "name AS other", key).hint("merge"), ["key", *group])
-        .where("length(name) > length(other) OR name > other")
-        .select(*group, "name", "other")
+        entries.selectExpr(
+            "*", "length(rest) - extra AS size", f"explode(sequence(0, {MAX_EDITS})) AS piece"
+        )
+        .selectExpr("*", "explode(if(is_filed, array(0), sequence(-piece, piece))) AS shift")
+        .selectExpr("*", f"int({start}) + shift AS before", f"int({end} - {start}) AS width")
+        .where(f"size >= 0 AND before >= 0 AND abs(extra - shift) <= {MAX_EDITS} - piece")
+        .selectExpr(
+            *group,
+            "name",
+            "is_filed",
+            "extra",
+            "xxhash64(block, size, piece, substr(rest, before + 1, width)) AS block",
+            "concat(left(rest, before), substr(rest, before + width + 1)) AS rest",
+        )
     )
 
 
-def _share_a_deletion(names: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pair names that are equal once the characters at two places, or fewer, are deleted."""
-    # Place 0 deletes nothing. The later place goes first, so that the earlier one does not move.
-    shorter = "if({1} = 0, {0}, overlay({0} PLACING '' FROM {1} FOR 1))".format
-    keys = (
-        names.repartition(names.sparkSession.sparkContext.defaultParallelism, "name")
-        .selectExpr(*group, "name", "explode(sequence(0, length(name))) AS later")
-        .selectExpr("*", f"{shorter('name', 'later')} AS rest")
-        .selectExpr("*", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
-        .selectExpr(*group, "name", f"xxhash64({shorter('rest', 'earlier')}) AS key")
+def _close_pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
+    keys = ["block", *group]
+    looking = entries.where("NOT is_filed").select(*keys, "name")
+    # Spark's size estimates overlook the rows that explode adds, so it must not broadcast by them.
+    filed = entries.where("is_filed").selectExpr(*keys, "name AS other").hint("merge")
+    return (
+        looking.join(filed, keys)
+        .where("length(name) > length(other) OR name > other")
+        .selectExpr(
+            *group,
+            "least(name, other) AS name_a",
+            "greatest(name, other) AS name_b",
+            f"levenshtein(name, other, {MAX_EDITS}) AS distance",
+        )
+        .where("distance > 0")
+        .distinct()
     )
-    others = keys.withColumnRenamed("name", "other").hint("merge")
-    return keys.join(others, ["key", *group]).where("name > other").select(*group, "name", "other")

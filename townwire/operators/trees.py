@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import keep_first, union_all
-from townwire.operators.ordering import POSITION, number_rows, sort_rows, sorted_block, total_before
-from townwire.session import checkpoint
+from townwire.operators.ordering import POSITION, number_rows, sort_rows, total_before
+from townwire.session import checkpoint, stage
 
 MAX_GATHERED_NODES = 50_000
 
@@ -149,7 +149,7 @@ def _order_by_doubling(comments: DataFrame, tree: Sequence[str], order: Sequence
     """
     sized = checkpoint(_totals_by_doubling(comments, tree, order, "0L"))
     size = F.expr("n_descendants + 1")
-    stepped = total_before(sized, [*tree, "parent_id"], order, sorted_block(), size, "_skipped")
+    stepped = total_before(sized, [*tree, "parent_id"], POSITION, size, "_skipped")
     depth_first = _sum_to_top(stepped, "_skipped + 1").drop("root_id")
     placed = sized.join(depth_first, POSITION)
     return number_rows(placed, tree, ["depth", "path_total"], "comment_no")
@@ -164,7 +164,7 @@ def _sum_to_top(nodes: DataFrame, weight: str) -> DataFrame:
     state = nodes.selectExpr(
         POSITION, "_parent AS up", "comment_id AS root_id", f"{weight} AS path_total"
     )
-    state = checkpoint(state)
+    state = stage(state)
     arrived_before = None
     while True:
         arrived, climbing = state.selectExpr("count_if(up IS NULL)", "count(up)").first()
@@ -175,7 +175,7 @@ def _sum_to_top(nodes: DataFrame, weight: str) -> DataFrame:
         jumped = skew_join(state.where("up IS NOT NULL"), above, "up").selectExpr(
             POSITION, "next_up AS up", "next_root AS root_id", "path_total + more AS path_total"
         )
-        state = checkpoint(at_top.unionByName(jumped).hint("rebalance"))
+        state = stage(at_top.unionByName(jumped))
         arrived_before = arrived
 
 
@@ -200,5 +200,5 @@ def _sum_from_below(nodes: DataFrame, weight: str) -> DataFrame:
             doubled.selectExpr(POSITION, "next_up AS up"),
         )
         sums = (merge(name).alias(name) for name, merge in merged.items())
-        state = checkpoint(contributions.groupBy(POSITION).agg(*sums))
+        state = stage(contributions.groupBy(POSITION).agg(*sums))
     return state.selectExpr(POSITION, "size - 1 AS n_descendants", "subtree_total", "deepest")

@@ -1,6 +1,7 @@
 """The jobs that build the street gazetteer and merge map data into it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townwire.models import parishes
 from townwire.operators import gazetteer
@@ -9,11 +10,18 @@ from townwire.plans.ingest import Delivery
 from townwire.schemas import GAZETTEER, PARISH_LOOKUPS, empty_table
 from townwire.session import checkpoint
 from townwire.sources.endpoints import MAP_WAYS
-from townwire.sources.files import read_postal_registry, read_postcode_list
+from townwire.sources.files import (
+    read_csv_table,
+    read_postal_registry,
+    read_postcode_list,
+    write_csv_snapshot,
+)
 from townwire.sources.formats import SEMICOLON_BOM
 from townwire.sources.store import Store, Table, current_paths, table_for
 
 STREETS = Table("streets", GAZETTEER, SEMICOLON_BOM)
+# The headers of a single municipality's street list, as incident-handling tools expect them.
+STREET_LIST_HEADERS = {"street": "Nome da rua", "parish": "Freguesia"}
 
 
 def _numbered(ordered: DataFrame) -> DataFrame:
@@ -49,7 +57,21 @@ def read_gazetteer(spark: SparkSession, location: str) -> DataFrame:
     """The streets in a gazetteer CSV, such as the ``<output>/streets`` of either job."""
     if not (paths := current_paths(spark, location)):
         raise FileNotFoundError(f"There is no gazetteer at {location}")
-    return STREETS.format.read(spark, paths, STREETS.schema)
+    return STREETS.format.read(spark, paths, STREETS.schema).fillna("")
+
+
+def write_street_list(streets: DataFrame, municipality: str, location: str) -> None:
+    """Export one municipality's streets as a sorted two-column list."""
+    own = streets.where(F.col("municipality") == municipality).orderBy("parish", "street")
+    listed = own.select(*STREET_LIST_HEADERS).withColumnsRenamed(STREET_LIST_HEADERS)
+    write_csv_snapshot(listed, location, SEMICOLON_BOM)
+
+
+def read_street_list(spark: SparkSession, location: str, municipality: str) -> DataFrame:
+    """A two-column street list as the gazetteer of one municipality."""
+    schema = dict.fromkeys(STREET_LIST_HEADERS, "string")
+    listed = read_csv_table(spark, location, schema, SEMICOLON_BOM)
+    return listed.select(F.lit(municipality).alias("municipality"), *schema)
 
 
 def merge_gazetteer(
@@ -67,8 +89,8 @@ def merge_gazetteer(
     """
     store = Store(pages.sparkSession, output)
     if accumulate and store.has(STREETS):
-        base = store.read(STREETS)
-    elif not isinstance(base, DataFrame):
+        base = f"{output}/{STREETS.name}"
+    if not isinstance(base, DataFrame):
         base = read_gazetteer(store.spark, base)
     delivery = Delivery(pages, MAP_WAYS)
     names = gazetteer.map_street_names(delivery.items(MAP_WAYS))

@@ -73,7 +73,8 @@ def ingest_counts(result: IngestResult) -> DataFrame:
     """One row with the number of ``existing``, ``added`` and ``accumulated`` posts."""
     tables = {"existing": result.existing, "added": result.added, "accumulated": result.archive}
     tagged = union_all(*(first_records(rows).select() for rows in tables.values()), rank="origin")
-    return tagged.selectExpr(*(f"count_if(origin = {n}) AS {name}" for n, name in enumerate(tables)))
+    counts = (f"count_if(origin = {place}) AS {name}" for place, name in enumerate(tables))
+    return tagged.selectExpr(*counts)
 
 
 def starting_records(store: Store, archive: DataFrame | None, dataset: str) -> DataFrame:
@@ -91,10 +92,10 @@ def extend(store: Store, table: Table, earlier: DataFrame, new: DataFrame) -> Ch
 def upsert(store: Store, table: Table, stored: DataFrame, new: DataFrame, keys: Keys) -> Change:
     """Let ``new`` rows replace the ``stored`` rows of their keys.
 
-    Most runs replace nothing. They only append, and so cost no more as the archive grows.
+    Most runs replace nothing. They only append, and leave the stored files as they are.
     """
     if store.has(table):
         new_keys = new.select(*as_list(keys)).distinct()
         if skew_join(stored, new_keys, keys, "left_semi", nulls_match=True).isEmpty():
             return table.append(new)
-    return table.replace(apply_overrides(stored, new, keys))
+    return table.replace(apply_overrides(stored, new, keys, measure=store.has(table)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.operators.archives import newest_first
-from townwire.operators.keys import keep_first, union_all, unseen
+from townwire.operators.keys import merge_old_wins, union_all, unseen
 from townwire.operators.ordering import number_sorted
 from townwire.operators.periods import SearchCalendar, assign_periods, search_periods
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, starting_records
@@ -24,10 +24,13 @@ def _entries(delivery: Delivery) -> DataFrame:
 
 def _stored_archive(store: Store, archive: DataFrame | None) -> DataFrame:
     """The JSON archive, or its CSV copy if the JSON is gone, or else what the job starts from."""
-    for table in (ARCHIVE, ARCHIVE_CSV):
-        if store.is_intact(table):
-            return store.read(table)
-    return starting_records(store, archive, news.SOURCE)
+    if not store.has(ARCHIVE):
+        return starting_records(store, archive, news.SOURCE)
+    return store.read(ARCHIVE if store.is_intact(ARCHIVE) else ARCHIVE_CSV)
+
+
+def _numbered_newest_first(records: DataFrame) -> DataFrame:
+    return number_sorted(newest_first(records, F.asc_nulls_last("link")), (), "record_no")
 
 
 def _insert(
@@ -39,14 +42,18 @@ def _insert(
     archive: DataFrame | None,
 ) -> IngestResult:
     existing = _stored_archive(store, archive)
-    stored = existing if store.has(ARCHIVE) else keep_first(existing, "link", ["record_no"])
     new = checkpoint(news.news_posts(unseen(candidates, existing, "link"), links, downloads))
-    ordered = newest_first(union_all(stored, new), F.asc_nulls_last("link"))
-    merged = number_sorted(ordered, (), "record_no")
-
-    unusable = _entries(delivery).where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
-    changes = delivery.quarantine(store, unusable)
-    if not new.isEmpty():
+    has_new = not new.isEmpty()
+    if not store.has(ARCHIVE):
+        merged = _numbered_newest_first(merge_old_wins(existing, new, "link", ["record_no"]))
+    elif has_new:
+        merged = _numbered_newest_first(union_all(existing, new))
+    else:
+        merged = existing
+
+    unusable = _entries(delivery).where("problem IS NOT NULL")
+    changes = delivery.quarantine(store, unusable.withColumnRenamed("problem", "reason"))
+    if has_new:
         changes += [ARCHIVE.replace(merged), ARCHIVE_CSV.replace(merged)]
     store.commit(*changes)
     return IngestResult(existing, new, merged)

@@ -42,7 +42,7 @@ def report_archive_files(
 
 
 def quarantine_invalid_posts(records: DataFrame, output: str) -> DataFrame:
-    """Write each record to ``clean`` or, with its ``reasons``, to ``quarantine``, which it returns."""
+    """Write each record to ``clean`` or, with ``reasons``, to ``quarantine``. Return the latter."""
     store = Store(records.sparkSession, output)
     checked = quality.validate_records(records)
     quarantine = table_for(checked, "quarantine")

@@ -13,7 +13,9 @@ from townwire.sources import landing
 _COMMENT_SOURCES = {**{name: name for name in COMMENT}, "comment_id": "item_id"}
 
 
-def as_records(posts: DataFrame, source: str, metrics: Column, keep: Sequence[str] = ()) -> DataFrame:
+def as_records(
+    posts: DataFrame, source: str, metrics: Column, keep: Sequence[str] = ()
+) -> DataFrame:
     """Items with nested comments as ``POST`` records of a source, with any ``keep`` columns."""
     named = posts.withColumns(
         {
@@ -28,7 +30,8 @@ def as_records(posts: DataFrame, source: str, metrics: Column, keep: Sequence[st
 
 def paged_comments(child_pages: DataFrame) -> DataFrame:
     """The items of child pages as numbered comments, keyed like their post (``FAMILY``)."""
-    items = landing.number_items(child_pages, ["run_id", "municipality", "parent_key"], "comment_no")
+    family = ["run_id", "municipality", "parent_key"]
+    items = landing.number_items(child_pages, family, "comment_no")
     present = set(items.columns)
     comment = comment_of(**{name: it for name, it in _COMMENT_SOURCES.items() if it in present})
     return items.withColumn("comment", comment).selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from townwire.functions.records import metrics_of
 from townwire.functions.text import publisher_from_title
-from townwire.operators.articles import extract_article_text
+from townwire.operators.articles import IS_USABLE, extract_article_text
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import details_for_ids, keep_first
 from townwire.platforms.common import as_records
@@ -70,3 +70,22 @@ def publisher_coverage(entries: DataFrame, links: DataFrame, downloads: DataFram
             F.expr("count_if(method = 'fallback') AS n_fallback"),
         )
     )
+
+
+def article_fetch_worklist(entries: DataFrame, links: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The links that still lead to no page: the ``step`` to repeat, and how often it was tried."""
+    resolved = links.groupBy("link").agg(F.expr("min(url) AS url"), F.expr("count(*) AS resolves"))
+    fetched = downloads.groupBy("url").agg(
+        F.expr(f"bool_or({IS_USABLE}) AS has_page"), F.expr("count(*) AS downloads")
+    )
+    wanted = entries.select("link").dropna().distinct().join(resolved, "link", "left")
+    return (
+        skew_join(wanted, fetched, "url", "left")
+        .where("has_page IS NOT TRUE")
+        .selectExpr(
+            "link",
+            "url",
+            "if(url IS NULL, 'resolve', 'download') AS step",
+            "coalesce(if(url IS NULL, resolves, downloads), 0) AS n_attempts",
+        )
+    )

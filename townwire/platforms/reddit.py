@@ -65,7 +65,7 @@ def reddit_posts(sightings: DataFrame, comment_items: DataFrame) -> DataFrame:
         .withColumn("comment", comment)
         .withColumnRenamed("post_id", "item_id")
     )
-    posts = sightings.withColumns({**normalized_fields(), "created_at": format_epoch("created_utc")})
+    posts = sightings.withColumns(normalized_fields() | {"created_at": format_epoch("created_utc")})
     metrics = metrics_of(upvotes="likes", comments="comment_count")
     return as_records(nest_comments(posts, comments, FAMILY), SOURCE, metrics, ["fetch_id", "pos"])
 
@@ -76,7 +76,8 @@ def posts_lost_to_mark(sightings: DataFrame, state: DataFrame, archive: DataFram
     tested = marks.with_mark_before(timed, stored_marks(state), "municipality", "created_utc")
     ever_passed = F.expr(f"bool_or({marks.passes_mark('created_utc')}) AS ever_passed")
     lost = keep_first(tested, "item_id", ARRIVAL, ever_passed).where("NOT ever_passed")
-    return unseen(lost, archive.where(f"dataset = '{SOURCE}'"), "item_id", "platform_id").selectExpr(
+    stored = archive.where(f"dataset = '{SOURCE}'")
+    return unseen(lost, stored, "item_id", "platform_id").selectExpr(
         "item_id AS platform_id",
         "run_id",
         "municipality",

@@ -16,7 +16,7 @@ from townwire.operators.keys import (
     unseen,
 )
 from townwire.operators.nesting import nest_comments
-from townwire.operators.ordering import number_in_blocks, number_rows, top_rows
+from townwire.operators.ordering import number_rows, top_rows, total_before
 from townwire.platforms.common import as_records
 from townwire.sources import landing
 from townwire.sources.endpoints import YOUTUBE_REPLIES, YOUTUBE_THREADS, YOUTUBE_VIDEOS
@@ -30,7 +30,6 @@ IDS_PER_REQUEST = 50
 
 # Orders comment rows thread by thread, each top-level comment before its replies.
 THREAD_ORDER = ("run_id", "thread_fetch_id", "thread_pos", "is_reply", "fetch_id", "pos")
-LINES_PER_BLOCK = 1 << 20
 
 
 def youtube_videos(sightings: DataFrame) -> DataFrame:
@@ -130,8 +129,8 @@ def youtube_posts(videos: DataFrame, comments: DataFrame) -> DataFrame:
     lines = require_key(comments, "video_id").select(
         F.expr("video_id AS item_id"), "line_no", comment.alias("comment")
     )
-    block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
-    numbered = number_in_blocks(lines, "item_id", ["line_no"], block, "comment_no")
+    counted = total_before(lines, "item_id", "line_no", F.lit(1), "earlier")
+    numbered = counted.selectExpr("*", "earlier + 1 AS comment_no")
     metrics = metrics_of(views="views", likes="likes", comments="comments_count")
     return as_records(nest_comments(posts, numbered, "item_id"), SOURCE, metrics)
 
@@ -152,7 +151,8 @@ def refresh_videos(stored: DataFrame, sightings: DataFrame) -> DataFrame:
         CASE WHEN run_id IS NULL THEN 'kept'
              WHEN first_line_no IS NULL THEN 'inserted'
              ELSE 'updated' END AS action"""
-    return merged.selectExpr("* EXCEPT (line_no, first_line_no)", "first_line_no AS line_no", action)
+    merged = merged.selectExpr("* EXCEPT (line_no)", action)
+    return merged.withColumnRenamed("first_line_no", "line_no")
 
 
 def unseen_search_results(search_items: DataFrame, stored: DataFrame) -> DataFrame:

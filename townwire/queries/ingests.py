@@ -13,6 +13,11 @@ def _ingest(spark: SparkSession, data_dir: str, source: str) -> IngestResult:
     return collection.ingest_source(spark, source, data_dir, work_folder(spark, source))
 
 
+def _with_comments(posts: DataFrame, *columns: str) -> DataFrame:
+    fields = (f"comment.{name} AS comment_{name}" for name in ("author", "text", "likes"))
+    return comment_rows(posts).selectExpr(*columns, "comment_no", *fields)
+
+
 def ingest_bluesky(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bluesky archive with the unseen posts added. Stored posts have no ``run_id``."""
     return first_records(_ingest(spark, data_dir, "bluesky").archive).selectExpr(
@@ -27,6 +32,11 @@ def ingest_bluesky(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bluesky_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that a Bluesky ingest adds, one row per post and direct reply."""
+    return _with_comments(_ingest(spark, data_dir, "bluesky").added, "platform_id", "run_id")
+
+
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news archive with the articles of unseen links added, numbered newest first."""
     return _ingest(spark, data_dir, "news").archive.selectExpr(
@@ -56,6 +66,12 @@ def ingest_reddit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reddit_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that a Reddit ingest adds to the clean archive, one row per cleaned comment."""
+    added = _ingest(spark, data_dir, "reddit").added
+    return _with_comments(added, "fetch_id", "pos", "platform_id")
+
+
 def ingest_youtube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived video, with the number of its comments and how many of them are new."""
     result = _ingest(spark, data_dir, "youtube")

@@ -23,7 +23,8 @@ def _snapshot(source: str, kind: str) -> str:
     """Defines posts, those of each municipality's latest run, and children, the other items."""
     return f"""
     posts AS (
-        SELECT *, row_number() OVER (PARTITION BY municipality, run_id ORDER BY {ARRIVAL}) AS post_no
+        SELECT *, row_number() OVER (PARTITION BY municipality, run_id
+                                     ORDER BY {ARRIVAL}) AS post_no
         FROM items WHERE source = '{source}' AND kind = '{kind}'
         QUALIFY run_id = max(run_id) OVER (PARTITION BY municipality)),
     children AS (
@@ -32,14 +33,27 @@ def _snapshot(source: str, kind: str) -> str:
         FROM items WHERE source = '{source}' AND kind <> '{kind}')"""
 
 
-INGEST_BLUESKY = f"""
-WITH {LANDING},
+_NEW_BLUESKY = f"""
 added AS (
     SELECT * FROM sightings s
     WHERE source = 'bluesky'
       AND EXISTS (FROM accepted t WHERE t.kind = 'thread' AND {_child_of("s", "t")})
       AND NOT EXISTS (FROM ingest_state i WHERE i.source = 'bluesky' AND seen_id = id)
-    {first_per("id", ARRIVAL)})
+    {first_per("id", ARRIVAL)})"""
+
+BLUESKY_POSTS = f"""
+WITH {LANDING}, {_NEW_BLUESKY}
+SELECT s.id AS platform_id, s.run_id,
+       count(t.pos) OVER (PARTITION BY s.id ORDER BY t.fetch_id, t.pos) AS comment_no,
+       t.item ->> '$.post.author.handle' AS comment_author,
+       t.item ->> '$.post.record.text' AS comment_text,
+       {count_at("post.like_count", "t.item")} AS comment_likes
+FROM added s
+LEFT JOIN (FROM items WHERE kind = 'thread' AND json_type(item, '$.post') = 'OBJECT') t
+ON {_child_of("s", "t")}"""
+
+INGEST_BLUESKY = f"""
+WITH {LANDING}, {_NEW_BLUESKY}
 SELECT id AS platform_id, run_id, author, text, created_at, likes, comment_count AS replies,
        (SELECT count(*) FROM items t
         WHERE t.kind = 'thread' AND {_child_of("s", "t")}
@@ -87,6 +101,18 @@ history AS (
 SELECT * EXCLUDE (place) FROM history
 {first_per("title, author, url", "run_id DESC NULLS LAST, place")}"""
 
+REDDIT_POSTS = f"""
+WITH RECURSIVE {LANDING}, {TREES}, {MARKS},
+winners AS (
+    FROM marked WHERE passes
+    {first_per("title, coalesce(author, 'Deleted'), item ->> 'url'", "-run_id, fetch_id, pos")})
+SELECT fetch_id, pos, id AS platform_id,
+       count(depth) OVER (PARTITION BY fetch_id, pos ORDER BY depth, path) AS comment_no,
+       p.author AS comment_author, if(depth > 0, {cleaned("body")}, NULL) AS comment_text,
+       upvotes AS comment_likes
+FROM winners w LEFT JOIN placed p
+ON p.run_id = w.run_id AND p.municipality = w.municipality AND post_id = id"""
+
 INGEST_YOUTUBE = f"""
 WITH {LANDING},
 new_videos AS (

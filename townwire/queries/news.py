@@ -54,6 +54,12 @@ def publisher_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.publisher_coverage(_entries(spark, data_dir), links, downloads)
 
 
+def article_fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed links that still have to be resolved or downloaded."""
+    links, downloads = read_tables(spark, data_dir, "news_links", "article_pages")
+    return news.article_fetch_worklist(_entries(spark, data_dir), links, downloads)
+
+
 def backfill_news(
     spark: SparkSession, data_dir: str, calendar: SearchCalendar = CALENDAR
 ) -> DataFrame:

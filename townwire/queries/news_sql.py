@@ -72,6 +72,14 @@ SELECT source_name, count(*) AS n_links, count(url) AS n_resolved, count(method)
        count(*) FILTER (method = 'fallback') AS n_fallback
 FROM entries LEFT JOIN urls USING (link) LEFT JOIN bodies USING (url) GROUP BY source_name"""
 
+ARTICLE_FETCH_WORKLIST = f"""
+WITH {LANDING}, {ARTICLES}
+SELECT link, url, if(url IS NULL, 'resolve', 'download') AS step,
+       if(url IS NULL, (SELECT count(*) FROM news_links n WHERE n.link = e.link),
+                       (SELECT count(*) FROM article_pages a WHERE a.url = urls.url)) AS n_attempts
+FROM (SELECT DISTINCT id AS link FROM sightings WHERE source = 'news') e
+LEFT JOIN urls USING (link) ANTI JOIN bodies USING (url)"""
+
 BACKFILL_NEWS = f"""
 WITH {LANDING}, {ARTICLES}, {_PERIODS},
 history AS (SELECT * FROM periods WHERE mode = 'backfill'),

@@ -144,7 +144,8 @@ FROM lone"""
 PAYLOAD_FIELD_CENSUS = f"""
 WITH {LANDING},
 fields AS (
-    SELECT DISTINCT source, kind, unnest(json_keys(item)) AS field FROM items WHERE source <> 'news')
+    SELECT DISTINCT source, kind, unnest(json_keys(item)) AS field
+    FROM items WHERE source <> 'news')
 SELECT source, kind, run_id, field, count(*) AS n_items,
        count(*) FILTER (list_contains(json_keys(item), field)) AS n_present,
        count(*) FILTER (json_type(item, '$."' || field || '"') = 'NULL') AS n_null

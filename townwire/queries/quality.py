@@ -20,6 +20,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_job.report_quality(_records(spark, data_dir), output).profile
 
 
+def quality_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report's bottom line: one row of totals over all active archives."""
+    return quality.quality_summary(quality.quality_profile(_records(spark, data_dir)))
+
+
 def quality_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problems found in each municipality's archives, with their counts."""
     profile = quality.profile_by(_records(spark, data_dir), _LOCAL_ARCHIVE)

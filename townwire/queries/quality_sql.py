@@ -25,6 +25,12 @@ flagged AS (
 COUNTERS = f"""
     count(record_no) AS total, {", ".join(f"count(*) FILTER ({it}) AS {it}" for it in _FLAGS)},
     count(nullif(platform_id, '')) - count(DISTINCT nullif(platform_id, '')) AS duplicate_ids"""
+_TOTALS = f"""
+    sum(total)::BIGINT AS total, sum(total - missing_text - missing_source)::BIGINT AS valid,
+    sum(missing_text + missing_source + duplicate_ids)::BIGINT AS problems,
+    count(*) FILTER (total > 0) AS active_datasets,
+    string_agg(dataset, ', ' ORDER BY list_position({_ACTIVE}, dataset)) FILTER (total = 0)
+    AS idle"""
 _VALID_PCT = "round_even(1000 * valid / nullif(total, 0), 0) / 10 AS valid_pct"
 
 QUALITY_REPORT = f"""
@@ -36,7 +42,12 @@ SELECT *, {_VALID_PCT} FROM (
            count(record_no) - count(*) FILTER (missing_text) - count(*) FILTER (missing_source)
            AS valid,
            count(*) FILTER (NOT missing_text AND NOT missing_source) AS valid_rows
-    FROM (SELECT unnest({_ACTIVE}) AS dataset) LEFT JOIN flagged USING (dataset) GROUP BY dataset)"""
+    FROM (SELECT unnest({_ACTIVE}) AS dataset) LEFT JOIN flagged USING (dataset)
+    GROUP BY dataset)"""
+
+QUALITY_OVERVIEW = f"""
+SELECT total, valid, {_VALID_PCT}, problems, active_datasets, coalesce(idle, '') AS empty_datasets
+FROM (SELECT {_TOTALS} FROM ({QUALITY_REPORT}))"""
 
 QUALITY_PROBLEMS = f"""
 WITH {FLAGGED},
@@ -51,14 +62,7 @@ counted AS (
     SELECT municipality, dataset, {COUNTERS}
     FROM (SELECT DISTINCT municipality, unnest({_ACTIVE}) AS dataset FROM post_archive)
     LEFT JOIN flagged USING (municipality, dataset) GROUP BY municipality, dataset),
-summed AS (
-    SELECT municipality, sum(total)::BIGINT AS total,
-           sum(total - missing_text - missing_source)::BIGINT AS valid,
-           sum(missing_text + missing_source + duplicate_ids)::BIGINT AS problems,
-           count(*) FILTER (total > 0) AS active_datasets,
-           string_agg(dataset, ', ' ORDER BY list_position({_ACTIVE}, dataset)) FILTER (total = 0)
-           AS idle
-    FROM counted GROUP BY municipality)
+summed AS (SELECT municipality, {_TOTALS} FROM counted GROUP BY municipality)
 SELECT municipality, total, valid, {_VALID_PCT}, problems, active_datasets,
        coalesce(idle, '') AS empty_datasets
 FROM summed"""

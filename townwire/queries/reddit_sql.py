@@ -8,14 +8,15 @@ _TREE = "run_id, municipality, post_id"
 TREES = f"""
 nodes AS (
     SELECT run_id, municipality, parent_key AS post_id, id AS comment_id,
-           item ->> 'parent_id' AS parent_id, [fetch_id, pos] AS arrival,
+           item ->> 'parent_id' AS parent_id, item ->> 'body' AS body, [fetch_id, pos] AS arrival,
            coalesce(item ->> '$.author.name', 'Deleted') AS author, {count_at("score")} AS upvotes
     FROM items
     WHERE source = 'reddit' AND kind = 'comments' AND id IS NOT NULL
       AND (item ->> 'is_more') IS DISTINCT FROM 'true'
     {first_per("run_id, municipality, parent_key, id", ARRIVAL)}),
 placed AS (
-    SELECT *, 1 AS depth, arrival AS path, [comment_id] AS lineage FROM nodes WHERE parent_id IS NULL
+    SELECT *, 1 AS depth, arrival AS path, [comment_id] AS lineage
+    FROM nodes WHERE parent_id IS NULL
     UNION ALL
     SELECT n.*, depth + 1, path || n.arrival, list_append(lineage, n.comment_id)
     FROM nodes n JOIN placed p

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townwire.operators import gazetteer, mentions
+from townwire.operators import corrections, gazetteer, mentions
 from townwire.operators.gazetteer import STREET
 from townwire.plans import gazetteer as gazetteer_job
 from townwire.session import work_folder
@@ -77,6 +77,18 @@ def suggest_missing_parishes(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer_job.suggest_missing_parishes(registry, _lookup(spark, data_dir), output)
 
 
+def audit_postcode_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each manual override still changes, so that idle ones can be retired."""
+    tables = read_tables(spark, data_dir, "parish_lookups", "postcode_parishes", "postal_registry")
+    return corrections.audit_overrides(*tables)
+
+
+def suggest_area_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map areas whose streets reach no parish, each with the parish that it probably is."""
+    lookups, streets = read_tables(spark, data_dir, "parish_lookups", "stored_streets")
+    return corrections.suggest_area_aliases(_map_names(spark, data_dir), lookups, streets)
+
+
 def streets_per_parish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gazetteer's number of streets per parish and per municipality."""
     return gazetteer.streets_per_parish(read_table(spark, data_dir, "stored_streets"))

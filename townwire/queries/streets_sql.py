@@ -3,7 +3,8 @@
 from townwire.queries.common_sql import LANDING, first_per, folded, parsed_time, stripped, words
 
 _SORT_NO = "row_number() OVER (PARTITION BY municipality ORDER BY parish, street) AS sort_no"
-_STORED = "lines AS (SELECT municipality, coalesce(parish, '') AS parish, street FROM stored_streets)"
+_STORED = """
+lines AS (SELECT municipality, coalesce(parish, '') AS parish, street FROM stored_streets)"""
 _NAME_PARTS = ", ".join(
     f"nullif(nullif({stripped(part)}, ''), 'nan')"
     for part in ("art_tipo", "pri_prep", "art_titulo", "seg_prep", "art_desig")
@@ -11,12 +12,13 @@ _NAME_PARTS = ", ".join(
 
 _LOOKUP = f"""
 overrides AS (FROM parish_lookups WHERE kind = 'override' AND postcode IS NOT NULL),
-lookup AS (
+listed AS (
     SELECT municipality, postcode, upper(replace(regexp_replace(
                coalesce({stripped("parish")}, ''), '^União das [fF]reguesias de ', ''), 'ß', 'SS'))
-           AS parish, 'list' AS origin
-    FROM postcode_parishes ANTI JOIN overrides USING (municipality, postcode)
-    WHERE municipality IS NOT NULL AND postcode IS NOT NULL
+           AS parish
+    FROM postcode_parishes WHERE municipality IS NOT NULL AND postcode IS NOT NULL),
+lookup AS (
+    SELECT *, 'list' AS origin FROM listed ANTI JOIN overrides USING (municipality, postcode)
     UNION SELECT municipality, postcode, parish, 'override' FROM overrides)"""
 
 _REGISTRY = rf"""
@@ -28,7 +30,8 @@ registry AS (
 
 _BUILT = f"""{_LOOKUP}, {_REGISTRY},
 built AS (
-    SELECT municipality, parish, street FROM registry JOIN lookup USING (postcode) WHERE street <> ''
+    SELECT municipality, parish, street FROM registry JOIN lookup USING (postcode)
+    WHERE street <> ''
     UNION SELECT municipality, parish, name FROM parish_lookups
     WHERE kind = 'addition' AND name IS NOT NULL)"""
 
@@ -100,12 +103,38 @@ WITH {_LOOKUP}, {_REGISTRY},
 localities AS (
     SELECT postcode, localidade AS locality FROM registry WHERE localidade IS NOT NULL
     GROUP BY postcode, localidade {first_per("postcode", "count(*) DESC, localidade")})
-SELECT postcode, if(postcode IN (SELECT postcode FROM lookup), 'blank_parish', 'unlisted') AS reason,
+SELECT postcode,
+       if(postcode IN (SELECT postcode FROM lookup), 'blank_parish', 'unlisted') AS reason,
        n_lines, locality
 FROM (SELECT postcode, count(*) AS n_lines FROM registry GROUP BY postcode)
 LEFT JOIN localities USING (postcode)
 WHERE postcode NOT IN (SELECT postcode FROM lookup WHERE parish <> '')"""
 
+AUDIT_POSTCODE_OVERRIDES = f"""
+WITH {_LOOKUP}, {_REGISTRY}
+SELECT line_no, municipality, postcode, parish,
+       CASE WHEN n_lines = 0 THEN 'unused' WHEN known = [parish] THEN 'redundant'
+            WHEN known IS NULL OR known = [''] THEN 'fills_gap' ELSE 'corrects' END AS effect,
+       n_lines
+FROM (SELECT *, (SELECT count(*) FROM registry r WHERE r.postcode = o.postcode) AS n_lines,
+             (SELECT list(DISTINCT l.parish) FROM listed l
+              WHERE l.municipality = o.municipality AND l.postcode = o.postcode) AS known
+      FROM parish_lookups o WHERE kind = 'override')"""
+
+SUGGEST_AREA_ALIASES = f"""
+WITH {_ROADS},
+mapped AS (
+    SELECT DISTINCT municipality, area, {folded("street")} AS name
+    FROM roads ANTI JOIN aliases USING (municipality, area)),
+homes AS (
+    SELECT municipality, {folded("street")} AS name, any_value(parish) AS home
+    FROM stored_streets WHERE parish <> '' GROUP BY ALL HAVING count(DISTINCT parish) = 1),
+votes AS (
+    SELECT municipality, area, home, count(*) AS n FROM mapped JOIN homes USING (municipality, name)
+    GROUP BY municipality, area, home {first_per("municipality, area", "n DESC, home")})
+SELECT municipality, area, count(*) AS n_streets, home AS parish, coalesce(n, 0) AS n_shared
+FROM mapped LEFT JOIN votes USING (municipality, area) GROUP BY ALL"""
+
 STREETS_PER_PARISH = f"""
 WITH {_STORED}, streets AS (SELECT DISTINCT * FROM lines)
 SELECT municipality, 'parish' AS level, parish, count(*) AS n_streets,

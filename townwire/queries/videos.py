@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townwire.models import comment_counts
 from townwire.operators import commenters
+from townwire.operators.keys import require_key
 from townwire.operators.nesting import comment_rows
 from townwire.operators.ordering import number_rows
 from townwire.plans import youtube as youtube_job
 from townwire.platforms import youtube
+from townwire.schemas import VIDEO_LINE
 from townwire.session import checkpoint, work_folder
 from townwire.sources import landing
 from townwire.sources.endpoints import (
@@ -19,6 +21,13 @@ from townwire.sources.endpoints import (
 from townwire.sources.tables import read_table, read_tables
 
 
+def youtube_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed set of video details as a line of the video table, repeats kept."""
+    details = landing.unnest_pages(read_table(spark, data_dir, "landed_pages"), [YOUTUBE_VIDEOS])
+    lines = youtube.youtube_videos(require_key(details, "item_id"))
+    return lines.select("fetch_id", "pos", *VIDEO_LINE)
+
+
 def youtube_comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed comment once, numbered within its video, every thread before its replies."""
     kinds = (YOUTUBE_THREADS, YOUTUBE_REPLIES)

@@ -13,6 +13,14 @@ candidates AS (
             AND NOT EXISTS (FROM stored_videos WHERE video_id = id)
           {first_per("municipality, id", ARRIVAL)}))"""
 
+YOUTUBE_VIDEOS = f"""
+WITH {LANDING}
+SELECT fetch_id, pos, id AS video_id, 'https://www.youtube.com/watch?v=' || id AS video_url, title,
+       text AS description, author AS channel, created_at AS published_date,
+       coalesce({count_at("statistics.viewCount")}, 0) AS views, coalesce(likes, 0) AS likes,
+       coalesce(comment_count, 0) AS comments_count
+FROM sightings WHERE source = 'youtube'"""
+
 YOUTUBE_COMMENT_ROWS = f"""
 WITH {LANDING},
 tops AS (FROM items WHERE kind = 'comment_threads'),
@@ -103,7 +111,8 @@ EXACT_DISTINCT_COMMENTERS = f"""
 WITH {_VIDEOS},
 written AS (
     SELECT municipality, author,
-           unnest([coalesce(strftime({parsed_time("c.published_date")}, '%Y-%m'), 'unknown'), 'all'])
+           unnest(['all',
+                   coalesce(strftime({parsed_time("c.published_date")}, '%Y-%m'), 'unknown')])
            AS period
     FROM stored_comments c JOIN videos USING (video_id) WHERE author <> '')
 SELECT municipality, period, count(*) AS n_comments, count(DISTINCT author) AS n_authors

@@ -35,6 +35,9 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression slows plan building severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One ingest compiles more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     return configure(SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate())
 
@@ -66,6 +69,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table, so that Spark learns the true size.
+
+    Loops need this. A checkpoint inherits its plan's estimated size, and every join multiplies
+    estimates, so after some passes the planner is busy with numbers of millions of digits.
+    """
+    folder = work_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     actions = list(actions)

@@ -1,11 +1,12 @@
-"""Reading post archives, both those that the jobs write and those of single-file collectors."""
+"""Reading the archives that the jobs write, and taking over those of single-file collectors."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of, list_length
-from townwire.schemas import COMMENT, POST, conform, struct_of
-from townwire.sources.files import read_json_archive, read_json_snapshot
+from townwire.schemas import COMMENT, INGEST_STATE, POST, Schema, conform, struct_of
+from townwire.session import checkpoint
+from townwire.sources.files import read_csv_table, read_json_archive, read_json_snapshot
 from townwire.sources.store import current_paths
 
 # The other names under which collectors store a comment's fields.
@@ -51,3 +52,18 @@ def read_archive(spark: SparkSession, location: str, dataset: str) -> DataFrame:
     else:
         records = read_json_snapshot(spark, location, POST).withColumn("is_record", F.lit(True))
     return records.withColumn("dataset", F.lit(dataset))
+
+
+def read_numbered_csv(spark: SparkSession, file: str, schema: Schema) -> DataFrame:
+    """The rows of one append-only CSV file, with their place in it as ``line_no``.
+
+    Such a file is never split between tasks, so its rows are read in their stored order.
+    """
+    lines = read_csv_table(spark, file, schema)
+    return checkpoint(lines.withColumn("line_no", F.monotonically_increasing_id() + 1))
+
+
+def read_seen_ids(spark: SparkSession, location: str, source: str) -> DataFrame:
+    """A JSON array of ids as rows of the ingest state."""
+    ids = read_json_archive(spark, location, {}).selectExpr("stray_value AS seen_id")
+    return conform(ids.withColumn("source", F.lit(source)), INGEST_STATE)

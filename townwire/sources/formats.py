@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from townwire.schemas import Schema, ddl
+from townwire.sources.paths import Files
 
 BYTE_ORDER_MARK = "\ufeff"
 # A CSV file with quoted line breaks cannot be split between tasks, so none is left to grow large.
@@ -82,7 +84,11 @@ class Csv:
             reader = reader.option("nullValue", "\0")
         if columns is not None:
             reader = reader.schema(ddl(dict.fromkeys(columns, "string")))
-        return reader.csv(list(paths))
+        rows = reader.csv(list(paths))
+        if not self.header and _has_unix_line_ends(rows):
+            # Spark takes the first line break for the line end, and here it may be inside a value.
+            return reader.csv(list(paths), lineSep="\n")
+        return rows
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
         """Typed columns, by position. A value that does not fit its type reads as null."""
@@ -96,6 +102,13 @@ class Csv:
         )
 
 
+def _has_unix_line_ends(rows: DataFrame) -> bool:
+    for file in map(unquote, rows.inputFiles()):
+        if ending := Files(rows.sparkSession, file).read_bytes(file, last=2):
+            return ending.endswith(b"\n") and ending != b"\r\n"
+    return False
+
+
 def _is_nested(kind: str) -> bool:
     return kind.startswith(("array<", "map<", "struct<"))
 

@@ -23,8 +23,6 @@ ARRIVAL = ("run_id", "fetch_id", "pos")
 # Ties an item to its child pages, once their ``parent_key`` is called ``item_id``.
 FAMILY = ("run_id", "municipality", "item_id")
 
-PAGES_PER_BLOCK = 4096
-
 
 def latest_run_first() -> list[Column | str]:
     """The order in which a post's newest version comes first."""
@@ -78,7 +76,8 @@ def parse_pages(
 
     def branch(endpoint: Endpoint) -> str:
         kind = f"array<{endpoint.item_type(columns)}>"
-        raw = "feed" if endpoint is NEWS_FEED else payloads.json_value("json", endpoint.items_at, kind)
+        in_json = payloads.json_value("json", endpoint.items_at, kind)
+        raw = "feed" if endpoint is NEWS_FEED else in_json
         flat = endpoint.flat_item("item", columns)
         return f"WHEN {endpoint.condition} THEN transform({raw}, item -> {flat})"
 
@@ -124,8 +123,7 @@ def number_items(pages: DataFrame, group: Sequence[str], name: str) -> DataFrame
 
     A group must lie within one run. Whole pages are counted, so no item is sorted.
     """
-    block = F.expr(f"fetch_id DIV {PAGES_PER_BLOCK}")
-    counted = total_before(pages, group, ["fetch_id"], block, list_length("items"), name)
+    counted = total_before(pages, group, "fetch_id", list_length("items"), name)
     return unnest_items(counted).withColumn(name, F.expr(f"{name} + pos + 1"))
 
 

@@ -15,15 +15,21 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files that match a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str, last: int | None = None) -> bytes:
+        """The content of a small file, or the ``last`` bytes of any file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            if last is not None:
+                stream.seek(max(self._system.getFileStatus(self._path(path)).getLen() - last, 0))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

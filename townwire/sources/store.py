@@ -63,7 +63,7 @@ class Store:
         self._tables: dict[str, list[str]] = {}
         if newest := self._files.last_name(f"{self.root}/_commits/*.json"):
             self.version = int(newest.removesuffix(".json"))
-            self._tables = json.loads(self._files.read_text(f"{self.root}/_commits/{newest}"))
+            self._tables = json.loads(self._files.read_bytes(f"{self.root}/_commits/{newest}"))
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's rows, oldest first."""
@@ -101,6 +101,8 @@ class Store:
             folder = f"{name}/{version}-{uuid.uuid4().hex[:12]}"
             tables[name] = [*tables.get(name, []), folder] if change.keeps_old else [folder]
             writes.append(partial(_write, change, f"{self.root}/{folder}"))
+        # Marks the root as a store, so that an unfinished first commit is not read as plain files.
+        self._files.make_folder(f"{self.root}/_commits")
         run_together(self.spark, writes)
         listing = json.dumps(tables, indent=1)
         self._files.publish_text(f"{self.root}/_commits/{version}.json", listing)

@@ -42,12 +42,15 @@ def _sound_pages(pages: DataFrame, endpoints: Sequence[Endpoint], *columns: str)
 
 def sound_sightings(pages: DataFrame, endpoints: Sequence[Endpoint], *columns: str) -> DataFrame:
     """The posts on all sound pages, with ``platform_id`` and the given item columns."""
-    parsed = landing.parse_pages(landing.pages_of(pages, endpoints), endpoints, ["item_id", *columns])
+    own = landing.pages_of(pages, endpoints)
+    parsed = landing.parse_pages(own, endpoints, ["item_id", *columns])
     items = landing.unnest_items(parsed.drop("status", "fault", "payload"))
     return require_key(items, "item_id").withColumnRenamed("item_id", "platform_id")
 
 
-def stream_unseen(rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+def stream_unseen(
+    rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None
+) -> DataFrame:
     """One row of a stream per key, ever, leaving out the keys in the static table ``known``."""
     first = rows.dropDuplicates(list(keys))
     if known is None:
