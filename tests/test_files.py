@@ -35,6 +35,8 @@ def test_a_commit_replaces_and_appends(spark, tmp_path):
     assert values(Store(spark, tmp_path).read(FIRST), "n", "text") == [(None, "A")]
     assert values(files.read_json_snapshot(spark, tmp_path / "second", NOTES), "text") == ["a", "b"]
     assert values(earlier.read(FIRST), "text") == ["a"]
+    assert store.superseded_folders() == earlier.folders(FIRST.name)
+    assert earlier.superseded_folders() == []
 
 
 def test_a_failed_write_publishes_none_of_its_commit(spark, tmp_path):

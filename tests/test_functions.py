@@ -3,9 +3,10 @@
 import random
 import re
 import sys
-import unicodedata
 from datetime import date, datetime
 
+import pyarrow.compute as pc
+
 from tests.support import evaluate, table
 from townwire.functions import addresses, dates, records, text
 
@@ -31,8 +32,8 @@ def test_strip_agrees_with_python(spark):
 
 def test_folding_and_words_agree_with_python(spark):
     def fold(name: str) -> str:
-        decomposed = unicodedata.normalize("NFD", name)
-        return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").lower().strip()
+        bare = pc.replace_substring_regex(pc.utf8_normalize(name, "NFD"), r"\p{Mn}", "")
+        return bare.as_py().lower().strip()
 
     check(spark, text.fold_name, {None: None} | {it: fold(it) for it in odd_texts()})
     check(spark, text.words, {it: re.findall(r"[^\W_]+", fold(it)) for it in odd_texts()})

@@ -20,11 +20,13 @@ from tests.support import (
     values,
 )
 from townwire import cli
+from townwire.operators import archives
+from townwire.operators.nesting import COMMENTS_PER_RECORD, comment_rows
 from townwire.plans import accounts, bluesky, collection, exports, gazetteer, news, reddit, youtube
 from townwire.plans.ingest import ARCHIVE, QUARANTINE
 from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
 from townwire.queries import ingests_sql
-from townwire.schemas import INPUT_TABLES
+from townwire.schemas import INPUT_TABLES, conform
 from townwire.sources.paths import Files
 from townwire.sources.store import Store
 
@@ -202,6 +204,27 @@ def test_youtube_appends_in_thread_order_and_refreshes_on_request(spark, tmp_pat
     ]
 
 
+def test_a_viral_video_stays_whole_in_the_archive_and_the_reports(spark, tmp_path):
+    size = 2 * COMMENTS_PER_RECORD + 5
+    lines = [(2, "Alvor", "viral"), (1, "Alvor", "quiet")]
+    videos = table(spark, INPUT_TABLES["stored_videos"], lines).fillna("2026-01-01")
+    comments = spark.range(size).selectExpr(
+        "-id AS line_no", "'viral' AS video_id", "string(id DIV 2) AS author", "1L AS likes"
+    )
+    comments = conform(comments, INPUT_TABLES["stored_comments"])
+    youtube.rebuild_youtube_archive(videos, comments, tmp_path / "youtube")
+
+    records = collection.read_all_archives(spark, tmp_path)
+    assert values(records, "record_no") == [1, 2, 2, 2]
+    authors = values(comment_rows(records).where("comment_no > 0"), "comment_no", "comment.author")
+    assert authors == [(n + 1, str((size - 1 - n) // 2)) for n in range(size)]
+    top = archives.most_discussed_posts(records)
+    assert values(top, "n_comments", "comment_likes") == [(size, size)]
+    assert values(top, "n_commenters") == [size // 2 + 1]
+    assert values(archives.daily_activity(records), "n_posts", "n_comments") == [(2, size)]
+    assert archives.drop_repeats(records).count() == 4
+
+
 def test_a_snapshot_outlives_empty_failed_and_older_runs(spark, tmp_path):
     def listing(fetch_id: int, town: str, run_id: int, *ids: str) -> dict:
         posts = {"data": [{"id": it} for it in ids]}

@@ -113,6 +113,7 @@ def test_long_comment_lists_continue_in_further_records(spark):
         table(spark, "post string", [("none",), ("full",), ("long",), (None,)]),
         table(spark, "post string, comment_no bigint, comment string", comments).repartition(4),
         "post",
+        ["comment_no"],
         per_record=3,
     )
     assert values(nested, "post", "comment_offset", "n_comments", "comments") == [

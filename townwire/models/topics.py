@@ -4,6 +4,7 @@ One model is learned for all municipalities, so that small ones get sound topics
 can be compared between them.
 """
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -35,12 +36,13 @@ def _documents(records: DataFrame) -> DataFrame:
         "municipality",
         "dataset",
         "if(platform_id <> '', platform_id, string(record_no)) AS post",
+        "comment_offset" if "comment_offset" in records.columns else "0 AS comment_offset",
         "record_no",
         "concat_ws(' ', title, text, comments.text) AS text",
     )
     prose = words(F.regexp_replace("text", r"https?://\S+|</?\w+>|&\w+;", " "))
     telling = F.filter(prose, lambda word: F.length(word) >= MIN_WORD_LENGTH)
-    posts = keep_first(texts, ["municipality", "dataset", "post"], ["record_no"])
+    posts = keep_first(texts, ["municipality", "dataset", "post", "comment_offset"], ["record_no"])
     return posts.select("municipality", telling.alias("words"))
 
 
@@ -56,6 +58,17 @@ def _vocabulary(documents: DataFrame, n_documents: int, size: int) -> list[str]:
     return [row.word for row in commonest.collect()]
 
 
+def _labels(weights: np.ndarray, vocabulary: list[str], n_terms: int) -> list[str]:
+    """Name each topic by words that are both frequent in it and rare outside it.
+
+    This is the "relevance" of Sievert and Shirley, "LDAvis" (2014), with equal weights.
+    """
+    within_topic = weights / weights.sum(axis=0)
+    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
+    leading = np.argsort(-within_topic / np.sqrt(overall), axis=0, kind="stable")[:n_terms]
+    return [" ".join(vocabulary[index] for index in topic) for topic in leading.T]
+
+
 def post_topics(
     records: DataFrame,
     n_topics: int = 10,
@@ -86,10 +99,7 @@ def post_topics(
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(counted)
-    labels = [
-        " ".join(vocabulary[index] for index in (-weights).argsort(kind="stable")[:n_terms])
-        for weights in model.topicsMatrix().toArray().T
-    ]
+    labels = _labels(model.topicsMatrix().toArray(), vocabulary, n_terms)
     return (
         model.transform(counted)
         .select("municipality", vector_to_array("topicDistribution").alias("mix"))

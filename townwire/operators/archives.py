@@ -1,6 +1,9 @@
-"""Compacting archives, and reports on what they hold. Records have the ``POST_ARCHIVE`` shape."""
+"""Compacting archives, and reports on what they hold.
 
-from pyspark.sql import Column, DataFrame, Window
+The reports take stored records (``POST_ARCHIVE``) or the jobs' archives after ``combine_archives``.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townwire.functions.dates import parse_created_at, utc_day
@@ -8,8 +11,22 @@ from townwire.functions.records import list_length
 from townwire.functions.text import ColumnOrName
 from townwire.operators.components import connect_by_keys
 from townwire.operators.joins import Keys, as_list, skew_join
-from townwire.operators.keys import keep_first, require_key
-from townwire.operators.ordering import sort_rows, top_rows
+from townwire.operators.keys import keep_first, require_key, union_all
+from townwire.operators.nesting import first_records
+from townwire.operators.ordering import POSITION, sort_rows, top_rows, total_before
+
+
+def combine_archives(*archives: DataFrame) -> DataFrame:
+    """Archives that the jobs wrote as one table, in which ``record_no`` identifies a post.
+
+    Stored order is kept within each dataset. The records that continue a long comment list share
+    their post's number.
+    """
+    post = ("municipality", "run_id", "platform_id", "title", "author", "url")
+    order = ["dataset", F.asc_nulls_last("record_no"), *post, "comment_offset"]
+    starts_post = F.expr("int(comment_offset = 0)")
+    counted = total_before(sort_rows(union_all(*archives), order), (), POSITION, starts_post, "n")
+    return counted.withColumn("record_no", F.col("n") + starts_post).drop("n", POSITION)
 
 
 def newest_first(posts: DataFrame, tie_break: ColumnOrName, group: Keys = ()) -> DataFrame:
@@ -28,19 +45,23 @@ def drop_repeats(records: DataFrame) -> DataFrame:
 
 def _posts_per_municipality(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
     key = ["municipality", "dataset", "platform_id"]
-    narrow = require_key(records, "platform_id").select(*key, "record_no", *columns)
-    return keep_first(narrow, key, ["record_no"])
+    posts = require_key(_posts(records), "platform_id")
+    return keep_first(posts.select(*key, "record_no", "n_comments", *columns), key, ["record_no"])
 
 
-def _n_comments() -> Column:
-    return list_length("comments").alias("n_comments")
+def _posts(records: DataFrame) -> DataFrame:
+    """One row per post, with ``n_comments``."""
+    if "n_comments" in records.columns:
+        return first_records(records)
+    # One small field gives the list's length, so the comments' texts stay unread.
+    return records.withColumn("n_comments", list_length("comments.likes"))
 
 
 def daily_activity(records: DataFrame) -> DataFrame:
     """Posts and comments per municipality, dataset and day, with the trailing week's posts."""
     day = utc_day(parse_created_at("created_at")).alias("created_day")
     days = (
-        _posts_per_municipality(records, day, _n_comments())
+        _posts_per_municipality(records, day)
         .where("created_day IS NOT NULL")
         .groupBy("municipality", "dataset", "created_day")
         .agg(F.expr("count(*) AS n_posts"), F.expr("sum(n_comments) AS n_comments"))
@@ -57,13 +78,19 @@ def daily_activity(records: DataFrame) -> DataFrame:
 
 def most_discussed_posts(records: DataFrame, limit: int = 10) -> DataFrame:
     """Each municipality's most commented posts across platforms, ranked by ``top_no``."""
-    discussion = (
-        _n_comments(),
-        F.expr("bigint(size(array_compact(array_distinct(comments.author)))) AS n_commenters"),
-        F.expr("aggregate(comments.likes, 0L, (sum, n) -> sum + coalesce(n, 0)) AS comment_likes"),
+    posts = _posts_per_municipality(records).where("n_comments > 0")
+    top = top_rows(posts, "municipality", [F.desc("n_comments"), "record_no"], limit, "top_no")
+    # A winner's comments may lie in several records. Only the winners' lists are opened.
+    lists = records.select("record_no", "comments.author", "comments.likes")
+    return (
+        skew_join(lists.where("array_size(likes) > 0"), top, "record_no")
+        .selectExpr(*top.columns, "inline(arrays_zip(author, likes))")
+        .groupBy(*top.columns)
+        .agg(
+            F.expr("count(DISTINCT author) AS n_commenters"),
+            F.expr("coalesce(sum(likes), 0) AS comment_likes"),
+        )
     )
-    posts = _posts_per_municipality(records, *discussion).where("n_comments > 0")
-    return top_rows(posts, "municipality", [F.desc("n_comments"), "record_no"], limit, "top_no")
 
 
 def news_shared_on_reddit(records: DataFrame) -> DataFrame:
@@ -73,8 +100,8 @@ def news_shared_on_reddit(records: DataFrame) -> DataFrame:
         address, "record_no", "title", "source_name"
     )
     articles = keep_first(require_key(articles, "address"), "address", ["record_no"])
-    posts = require_key(records.where("dataset = 'reddit'"), "platform_id").select(
-        "platform_id", "record_no", F.expr(address), "metrics.upvotes", _n_comments()
+    posts = require_key(_posts(records).where("dataset = 'reddit'"), "platform_id").selectExpr(
+        "platform_id", "record_no", address, "metrics.upvotes", "n_comments"
     )
     discussion = (
         keep_first(posts, "platform_id", ["record_no"])
@@ -93,6 +120,7 @@ def same_story_groups(records: DataFrame) -> DataFrame:
 
     Ids link within a dataset, titles within a municipality's dataset, and urls everywhere.
     """
+    records = first_records(records)
     keys = """
         explode(array(
             if(platform_id <> '', array(platform_id, dataset), NULL),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townwire.session import checkpoint
+
 Keys = str | Sequence[str]
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -51,3 +53,18 @@ def skew_join(
         keys = ["_key"]
     joined = rows.join(F.broadcast(lookup) if is_small else lookup, keys, how)
     return joined.drop("_key") if nulls_match else joined
+
+
+def split_by_size(rows: DataFrame, keys: Keys, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups small enough to gather, and those of the others, if there are any.
+
+    Only the keys are read to find the large groups, so the usual case costs one narrow count.
+    """
+    oversized = rows.groupBy(*as_list(keys)).count().where(f"count > {limit}").drop("count")
+    oversized = checkpoint(oversized)
+    if oversized.isEmpty():
+        return rows, None
+    marks = oversized.selectExpr("*", "true AS _oversized")
+    marked = skew_join(rows, marks, keys, "left", nulls_match=True, measure=True)
+    small, large = marked.where("_oversized IS NULL"), marked.where("_oversized")
+    return small.drop("_oversized"), large.drop("_oversized")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.dates import parse_created_at, utc_day
+from townwire.operators.nesting import first_records
 from townwire.operators.phrases import find_phrases, phrase_key
 
 SEARCHED_FIELDS = ("title", "text")
@@ -26,7 +27,7 @@ def _street_phrases(streets: DataFrame) -> DataFrame:
 
 def street_mentions(posts: DataFrame, streets: DataFrame, *keep: str) -> DataFrame:
     """One row per post and street of its municipality that it names, with the ``keep`` columns."""
-    searched = posts.select("record_no", "municipality", *keep, *SEARCHED_FIELDS)
+    searched = first_records(posts).select("record_no", "municipality", *keep, *SEARCHED_FIELDS)
     found = find_phrases(searched, SEARCHED_FIELDS, _street_phrases(streets), ["municipality"])
     return (
         found.groupBy(*found.columns)
@@ -66,7 +67,7 @@ def parish_weekly_mentions(posts: DataFrame, streets: DataFrame) -> DataFrame:
 def municipality_mentions(posts: DataFrame, watched: DataFrame) -> DataFrame:
     """One row per post and ``municipality`` of ``watched`` that it names."""
     names = watched.selectExpr("municipality AS mentioned").distinct()
-    searched = posts.select("record_no", "dataset", "municipality", *SEARCHED_FIELDS)
+    searched = first_records(posts).select("record_no", "dataset", "municipality", *SEARCHED_FIELDS)
     phrases = names.withColumn("phrase", phrase_key("mentioned"))
     return (
         find_phrases(searched, SEARCHED_FIELDS, phrases)

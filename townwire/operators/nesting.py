@@ -1,39 +1,57 @@
 """Moving comments into their posts and back out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of, list_length, metrics_of, render_comments
-from townwire.operators.joins import Keys, as_list, skew_join
+from townwire.operators.joins import Keys, as_list, skew_join, split_by_size
+from townwire.operators.ordering import number_rows
 from townwire.schemas import POST, STORED_COMMENT, STORED_METRICS, conform
 
 COMMENTS_PER_RECORD = 10_000
 
 
 def nest_comments(
-    posts: DataFrame, comments: DataFrame, keys: Keys, per_record: int = COMMENTS_PER_RECORD
+    posts: DataFrame,
+    comments: DataFrame,
+    keys: Keys,
+    order: Sequence[str],
+    per_record: int = COMMENTS_PER_RECORD,
 ) -> DataFrame:
     """Give every post its ordered ``comments``, ``n_comments`` and ``comment_offset``.
 
-    ``comments`` holds the keys, a ``comment`` value and its ``comment_no`` from 1. A post without
-    comments gets an empty list, and comments without a post are dropped. A list longer than
-    ``per_record`` continues in further records of the same post, so a viral post loses no comment
-    and yet no row or task has to hold all of them.
+    ``comments`` holds the keys, the ``order`` columns and a ``comment`` value, and is read more
+    than once. A post without comments gets an empty list, and comments without a post are dropped.
+    A list longer than ``per_record`` continues in further records of the same post, so a viral post
+    loses no comment and yet no row or task has to hold all of them.
     """
     keys = as_list(keys)
-    offset = F.expr(f"(comment_no - 1) DIV {per_record} * {per_record} AS comment_offset")
-    slices = comments.groupBy(*keys, offset).agg(
-        F.expr("sort_array(collect_list(struct(comment_no, comment))).comment AS comments")
-    )
-    totals = slices.groupBy(*keys).agg(F.expr("sum(size(comments)) AS n_comments"))
-    offsets = F.expr(f"explode(sequence(0L, greatest(n_comments - 1, 0), {per_record}))")
-    records = (
-        skew_join(posts, totals, keys, "left")
-        .fillna(0, ["n_comments"])
-        .withColumn("comment_offset", offsets)
+    in_order = f"sort_array(collect_list(struct({', '.join(order)}, comment))).comment AS comments"
+    ordinary, viral = split_by_size(comments, keys, per_record)
+    lists = ordinary.groupBy(*keys).agg(F.expr(in_order))
+    if viral is None:
+        nested = skew_join(posts, lists, keys, "left")
+        n_comments, offset = list_length("comments"), F.expr("0L")
+    else:
+        numbered = number_rows(viral, keys, order, "place")
+        start = F.expr(f"(place - 1) DIV {per_record} * {per_record} AS comment_offset")
+        slices = numbered.groupBy(*keys, start).agg(F.expr(in_order))
+        totals = viral.groupBy(*keys).agg(F.expr("count(*) AS n_comments"))
+        starts = f"explode(sequence(0L, coalesce(n_comments - 1, 0), {per_record}))"
+        nested = skew_join(
+            skew_join(posts, totals, keys, "left").selectExpr("*", f"{starts} AS comment_offset"),
+            slices.unionByName(lists.selectExpr("*", "0L AS comment_offset")),
+            [*keys, "comment_offset"],
+            "left",
+        )
+        n_comments = F.coalesce("n_comments", list_length("comments"))
+        offset = F.col("comment_offset")
+    never_null = F.expr("coalesce(comments, array())")
+    return nested.withColumns(
+        {"comments": never_null, "n_comments": n_comments, "comment_offset": offset}
     )
-    nested = skew_join(records, slices, [*keys, "comment_offset"], "left")
-    return nested.withColumn("comments", F.expr("coalesce(comments, array())"))
 
 
 def first_records(archive: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ instead: each block is summed on its own, and only one total per block meets the
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,9 @@ BLOCK_SIZE = 50_000
 BLOCKS_PER_PARTITION = 8
 
 POSITION = "_position"
-# ``monotonically_increasing_id`` keeps the partition number above this many bits.
-_PARTITION_SHIFT = 33
+# ``monotonically_increasing_id`` keeps the partition number above its lowest 33 bits.
+_PARTITION = f"({POSITION} DIV {2**33})"
+_PLACE_IN_PARTITION = f"({POSITION} % {2**33})"
 
 
 def _sum_before(weight: ColumnOrName, group: Keys, order: str) -> Column:
@@ -84,21 +86,27 @@ def number_sorted(ordered: DataFrame, group: Keys, name: str) -> DataFrame:
 
     Without a group the rows are numbered throughout, and they stay in their sorted order.
     """
-    partition = F.shiftright(POSITION, _PARTITION_SHIFT)
-    blocked = ordered.withColumn("_block", _block_key(group, partition))
+    if not group:
+        return _number_throughout(ordered, name)
+    blocked = ordered.withColumn("_block", _block_key(group, F.expr(_PARTITION)))
     shifts = (
         blocked.groupBy("_block")
         .agg(F.expr("count(*) AS size"), F.expr(f"min({POSITION}) AS start"))
         .withColumn("earlier", _sum_before("size", "_block.group", "_block.block"))
         .selectExpr("_block", "coalesce(earlier, 0) + 1 - start AS _shift")
     )
-    if not group:
-        # One row per partition, whatever the size of the data.
-        shifts = F.broadcast(shifts)
     numbered = blocked.join(shifts, "_block").withColumn(name, F.expr(f"{POSITION} + _shift"))
     return numbered.drop("_block", "_shift", POSITION)
 
 
+def _number_throughout(ordered: DataFrame, name: str) -> DataFrame:
+    """Fetches one count per partition, so that the numbers are plain arithmetic on positions."""
+    sizes = dict(ordered.groupBy(F.expr(_PARTITION)).count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first = f"from_json('{list(firsts)}', 'array<bigint>')[int({_PARTITION})]"
+    return ordered.withColumn(name, F.expr(f"{first} + {_PLACE_IN_PARTITION}")).drop(POSITION)
+
+
 def number_rows(
     rows: DataFrame, group: Keys, order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:

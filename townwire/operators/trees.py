@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from townwire.operators.joins import skew_join
+from townwire.operators.joins import skew_join, split_by_size
 from townwire.operators.keys import keep_first, union_all
 from townwire.operators.ordering import POSITION, number_rows, sort_rows, total_before
 from townwire.session import checkpoint, stage
@@ -35,7 +35,7 @@ def flatten_comment_tree(
     and picks the first of rows with one id. Comments that never reach the top, because a parent is
     missing or through a cycle, are dropped.
     """
-    small, large = _split_by_size(comments, tree, max_gathered)
+    small, large = split_by_size(_identified(comments), tree, max_gathered)
     placed = _walk_gathered(small, tree, order, "0L")
     if large is not None:
         placed = union_all(placed, _order_by_doubling(large, tree, order))
@@ -55,7 +55,7 @@ def subtree_totals(
     ``weight`` over the comment and its descendants, with null as 0.
     """
     weight = f"coalesce(`{weight}`, 0L)"
-    small, large = _split_by_size(comments, tree, max_gathered)
+    small, large = split_by_size(_identified(comments), tree, max_gathered)
     placed = _walk_gathered(small, tree, order, weight)
     if large is not None:
         placed = union_all(placed, _totals_by_doubling(large, tree, order, weight))
@@ -63,19 +63,8 @@ def subtree_totals(
     return placed.selectExpr(*comments.columns, *added)
 
 
-def _split_by_size(
-    comments: DataFrame, tree: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    comments = checkpoint(comments.where("comment_id IS NOT NULL"))
-    oversized = comments.groupBy(*tree).count().where(f"count > {limit}").drop("count")
-    if oversized.isEmpty():
-        return comments, None
-    oversized = checkpoint(oversized)
-    small, large = (
-        skew_join(comments, oversized, tree, how, nulls_match=True)
-        for how in ("left_anti", "left_semi")
-    )
-    return small, large
+def _identified(comments: DataFrame) -> DataFrame:
+    return checkpoint(comments.where("comment_id IS NOT NULL"))
 
 
 def _tree_walker() -> Callable:

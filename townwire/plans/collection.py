@@ -9,10 +9,11 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from townwire.operators.archives import combine_archives
 from townwire.operators.runs import FAILED, SUCCEEDED
 from townwire.plans.accounts import ingest_facebook, ingest_instagram, ingest_threads
 from townwire.plans.bluesky import ingest_bluesky
-from townwire.plans.ingest import IngestResult, ingest_counts
+from townwire.plans.ingest import ARCHIVE, IngestResult, ingest_counts
 from townwire.plans.news import ingest_news
 from townwire.plans.reddit import ingest_reddit
 from townwire.plans.youtube import ingest_youtube
@@ -71,6 +72,13 @@ def ingest_source(spark: SparkSession, source: str, data_dir: str, output: str)
     return job(read_table(spark, data_dir, "landed_pages"), output=output, **inputs)
 
 
+def read_all_archives(
+    spark: SparkSession, output: str, sources: Sequence[str] = tuple(JOBS)
+) -> DataFrame:
+    """The archives under the output of ``run_all_ingests`` as one table, ready for the reports."""
+    return combine_archives(*(Store(spark, f"{output}/{name}").read(ARCHIVE) for name in sources))
+
+
 def _attempt(spark: SparkSession, source: str, data_dir: str, output: str) -> dict[str, object]:
     entry = dict.fromkeys(RUN_LOG.schema) | {"source": source, "started_at": datetime.now(UTC)}
     start = time.monotonic()

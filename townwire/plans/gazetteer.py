@@ -20,7 +20,7 @@ from townwire.sources.formats import SEMICOLON_BOM
 from townwire.sources.store import Store, Table, current_paths, table_for
 
 STREETS = Table("streets", GAZETTEER, SEMICOLON_BOM)
-# The headers of a single municipality's street list, as incident-handling tools expect them.
+# The headers of the two-column street list that is handed to a single municipality.
 STREET_LIST_HEADERS = {"street": "Nome da rua", "parish": "Freguesia"}
 
 

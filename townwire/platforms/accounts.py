@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of, list_length, metrics_of
 from townwire.operators.joins import skew_join
-from townwire.operators.nesting import nest_comments
-from townwire.platforms.common import as_records, paged_comments
+from townwire.platforms.common import as_records, with_paged_comments
 from townwire.sources import landing
-from townwire.sources.landing import FAMILY
 
 SNAPSHOT = ("municipality", "run_id")
 
@@ -48,12 +46,12 @@ def facebook_posts(post_pages: DataFrame) -> DataFrame:
 
 def instagram_posts(post_pages: DataFrame, comment_pages: DataFrame) -> DataFrame:
     """Archive records numbered per municipality, with their separately paged comments."""
-    nested = nest_comments(_numbered_posts(post_pages), paged_comments(comment_pages), FAMILY)
+    nested = with_paged_comments(_numbered_posts(post_pages), comment_pages)
     return as_records(nested, "instagram", metrics_of(likes="likes", comments="comment_count"))
 
 
 def threads_posts(post_pages: DataFrame, reply_pages: DataFrame) -> DataFrame:
     """Archive records numbered per municipality, with their replies as comments."""
-    nested = nest_comments(_numbered_posts(post_pages), paged_comments(reply_pages), FAMILY)
+    nested = with_paged_comments(_numbered_posts(post_pages), reply_pages)
     metrics = metrics_of(likes="likes", replies="comment_count", reposts="reposts", quotes="quotes")
     return as_records(nested, "threads", metrics)

@@ -13,8 +13,7 @@ from townwire.operators.keys import (
     union_all,
     unseen,
 )
-from townwire.operators.nesting import nest_comments
-from townwire.platforms.common import as_records, paged_comments
+from townwire.platforms.common import as_records, with_paged_comments
 from townwire.session import checkpoint
 from townwire.sources import landing
 from townwire.sources.endpoints import BLUESKY_SEARCH
@@ -41,7 +40,7 @@ def new_sightings(sightings: DataFrame, thread_pages: DataFrame, state: DataFram
 def bluesky_posts(sightings: DataFrame, thread_pages: DataFrame) -> DataFrame:
     """Archive records with their direct replies in order. Blocked replies are left out."""
     visible = thread_pages.withColumn("items", F.expr("filter(items, reply -> reply.has_post)"))
-    nested = nest_comments(sightings, paged_comments(visible), FAMILY)
+    nested = with_paged_comments(sightings, visible)
     return as_records(nested, SOURCE, metrics_of(likes="likes", replies="comment_count"))
 
 

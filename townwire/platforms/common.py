@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of
+from townwire.operators.nesting import nest_comments
 from townwire.schemas import COMMENT, POST, conform
 from townwire.sources import landing
 
@@ -28,12 +29,12 @@ def as_records(
     return conform(named, {**POST, **{name: kind for name, kind in posts.dtypes if name in keep}})
 
 
-def paged_comments(child_pages: DataFrame) -> DataFrame:
-    """The items of child pages as numbered comments, keyed like their post (``FAMILY``)."""
-    family = ["run_id", "municipality", "parent_key"]
-    items = landing.number_items(child_pages, family, "comment_no")
+def with_paged_comments(posts: DataFrame, child_pages: DataFrame) -> DataFrame:
+    """Give each post the items of its child pages as comments, in arrival order."""
+    items = landing.unnest_items(child_pages)
     present = set(items.columns)
     comment = comment_of(**{name: it for name, it in _COMMENT_SOURCES.items() if it in present})
-    return items.withColumn("comment", comment).selectExpr(
-        "run_id", "municipality", "parent_key AS item_id", "comment_no", "comment"
+    comments = items.withColumn("comment", comment).selectExpr(
+        "run_id", "municipality", "parent_key AS item_id", "fetch_id", "pos", "comment"
     )
+    return nest_comments(posts, comments, landing.FAMILY, ["fetch_id", "pos"])

@@ -10,6 +10,7 @@ from townwire.operators import marks, trees
 from townwire.operators.keys import details_for_ids, keep_first, unseen
 from townwire.operators.nesting import nest_comments
 from townwire.platforms.common import as_records
+from townwire.session import checkpoint
 from townwire.sources.endpoints import REDDIT_LISTING
 from townwire.sources.landing import ARRIVAL, FAMILY
 
@@ -60,14 +61,15 @@ def reddit_posts(sightings: DataFrame, comment_items: DataFrame) -> DataFrame:
     comment = comment_of(
         comment_id="comment_id", parent_id="parent_id", likes="likes", **normalized_fields()
     )
-    comments = (
+    comments = checkpoint(
         trees.flatten_comment_tree(nodes, TREE, SIBLING_ORDER)
         .withColumn("comment", comment)
-        .withColumnRenamed("post_id", "item_id")
+        .selectExpr("run_id", "municipality", "post_id AS item_id", "comment_no", "comment")
     )
     posts = sightings.withColumns(normalized_fields() | {"created_at": format_epoch("created_utc")})
     metrics = metrics_of(upvotes="likes", comments="comment_count")
-    return as_records(nest_comments(posts, comments, FAMILY), SOURCE, metrics, ["fetch_id", "pos"])
+    nested = nest_comments(posts, comments, FAMILY, ["comment_no"])
+    return as_records(nested, SOURCE, metrics, ["fetch_id", "pos"])
 
 
 def posts_lost_to_mark(sightings: DataFrame, state: DataFrame, archive: DataFrame) -> DataFrame:

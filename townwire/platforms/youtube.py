@@ -16,7 +16,7 @@ from townwire.operators.keys import (
     unseen,
 )
 from townwire.operators.nesting import nest_comments
-from townwire.operators.ordering import number_rows, top_rows, total_before
+from townwire.operators.ordering import number_rows, top_rows
 from townwire.platforms.common import as_records
 from townwire.sources import landing
 from townwire.sources.endpoints import YOUTUBE_REPLIES, YOUTUBE_THREADS, YOUTUBE_VIDEOS
@@ -129,10 +129,8 @@ def youtube_posts(videos: DataFrame, comments: DataFrame) -> DataFrame:
     lines = require_key(comments, "video_id").select(
         F.expr("video_id AS item_id"), "line_no", comment.alias("comment")
     )
-    counted = total_before(lines, "item_id", "line_no", F.lit(1), "earlier")
-    numbered = counted.selectExpr("*", "earlier + 1 AS comment_no")
     metrics = metrics_of(views="views", likes="likes", comments="comments_count")
-    return as_records(nest_comments(posts, numbered, "item_id"), SOURCE, metrics)
+    return as_records(nest_comments(posts, lines, "item_id", ["line_no"]), SOURCE, metrics)
 
 
 def refresh_videos(stored: DataFrame, sightings: DataFrame) -> DataFrame:

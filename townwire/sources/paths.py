@@ -18,6 +18,9 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def names(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files that match a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

@@ -7,6 +7,7 @@ with rows read from it. Nothing is ever deleted or overwritten.
 """
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +21,7 @@ from townwire.sources.paths import Files
 
 # The table's name in a store that holds just one.
 SOLE_TABLE = "data"
+_FOLDER_NAME = re.compile(r"(?P<version>\d{8})-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,6 +87,20 @@ class Store:
             return empty_table(self.spark, table.schema)
         return conform(otherwise, table.schema)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more, for a retention policy to remove.
+
+        Those of a commit that may still be under way are not among them.
+        """
+        return sorted(
+            f"{self.root}/{name}/{folder}"
+            for name, used in self._tables.items()
+            for folder in self._files.names(f"{self.root}/{name}")
+            if (made := _FOLDER_NAME.fullmatch(folder))
+            and int(made["version"]) <= self.version
+            and f"{name}/{folder}" not in used
+        )
+
     def commit(self, *changes: Change) -> None:
         """Write the changes side by side and publish them in one step.
 
