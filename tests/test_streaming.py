@@ -54,9 +54,8 @@ def test_posts_and_threads_wait_for_each_other_across_restarts(spark, run_stream
         return page(fetch_id, "bluesky thread", replies, parent_key=uri, **columns)
 
     first = [search(1, "a", "alone"), thread(2, "b"), thread(3, "alone", run_id=2)]
-    output = run_stream(
-        posts.stream_posts_with_threads, [first, [*first, search(4, "b"), thread(5, "a")]]
-    )
+    second = [*first, search(4, "b"), thread(5, "a")]
+    output = run_stream(posts.stream_posts_with_threads, [first, second], spread=3)
     pairs = read_appended(spark, posts.PAIRS, output)
     assert values(pairs, "platform_id", "fetch_id", "thread_fetch_id", "n_comments") == [
         ("a", 1, 5, 1),

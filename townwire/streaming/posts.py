@@ -68,9 +68,14 @@ def stream_unseen_posts(
 
 
 def stream_posts_with_threads(
-    pages: DataFrame, output: str, interval: str | None = None
+    pages: DataFrame, output: str, interval: str | None = None, spread: int = 1
 ) -> StreamingQuery:
-    """Append each pair of a Bluesky sighting and its thread page to ``PAIRS`` once both are in."""
+    """Append each pair of a Bluesky sighting and its thread page to ``PAIRS`` once both are in.
+
+    Adaptive execution cannot split a stream's hot key. If one post may be listed very often within
+    a single run, ``spread`` deals its sightings out to that many tasks, each of which keeps a copy
+    of the thread's row. The value must not change between restarts.
+    """
     family = ["run_id", "municipality", "platform_id"]
     posts = sound_sightings(pages, [BLUESKY_SEARCH], "author")
     posts = posts.select(*family, "fetch_id", "pos", "author")
@@ -81,7 +86,9 @@ def stream_posts_with_threads(
         F.expr("fetch_id AS thread_fetch_id"),
         list_length(F.expr("filter(items, reply -> reply.has_post)")).alias("n_comments"),
     )
-    pairs = posts.dropDuplicates(["fetch_id", "pos"]).join(
-        threads.dropDuplicates(["thread_fetch_id"]), family
+    posts = posts.dropDuplicates(["fetch_id", "pos"])
+    threads = threads.dropDuplicates(["thread_fetch_id"])
+    pairs = posts.selectExpr("*", f"pmod(hash(fetch_id, pos), {spread}) AS salt").join(
+        threads.selectExpr("*", f"explode(sequence(0, {spread - 1})) AS salt"), [*family, "salt"]
     )
     return append_to_files(pairs, PAIRS, output, interval)
