@@ -11,19 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townwire.operators.periods import SearchCalendar
 from townwire.operators.runs import SUCCEEDED
-from townwire.plans import collection, gazetteer
+from townwire.plans import collection, gazetteer, takeover
 from townwire.plans.news import backfill_news
 from townwire.plans.quality import report_archive_files
 from townwire.queries import archives, ingests, news, pages, quality, reddit, streets, videos
+from townwire.schemas import INPUT_TABLES
 from townwire.session import build_session
 from townwire.sources.store import current_paths
 from townwire.sources.tables import read_optional_table, read_table, read_tables
+from townwire.streaming import archives as archive_streams
+from townwire.streaming import monitors, posts
+from townwire.streaming.runtime import read_inbox
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_MODULES = (archives, ingests, news, pages, quality, reddit, streets, videos)
 SHOWN_ROWS = 50
 
+# Each stream's job, the table whose files land in its inbox, and the tables that it starts from.
+STREAMS = {
+    "unseen-posts": (posts.stream_unseen_posts, "landed_pages", ["ingest_state"]),
+    "posts-with-threads": (posts.stream_posts_with_threads, "landed_pages", []),
+    "upsert-archive": (archive_streams.stream_upsert_archive, "landed_pages", ["post_archive"]),
+    "insert-news": (archive_streams.stream_insert_news, "landed_pages", ["post_archive"]),
+    "reddit-marks": (archive_streams.stream_reddit_marks, "landed_pages", ["ingest_state"]),
+    "quality-counters": (monitors.stream_quality_counters, "post_archive", []),
+    "fetch-health": (monitors.stream_fetch_health, "landed_pages", []),
+}
+
 
 def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
     """The public functions of query modules, by name."""
@@ -41,7 +56,7 @@ def _show(*tables: DataFrame) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    report = collection.run_all_ingests(spark, args.data, args.output, args.sources)
+    report = collection.run_all_ingests(spark, args.data, args.output, args.sources, args.since_run)
     _show(report)
     return 0 if report.where(f"status <> '{SUCCEEDED}'").isEmpty() else 1
 
@@ -74,6 +89,20 @@ def _merge_gazetteer(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(growth.orderBy("municipality", "parish"))
 
 
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    single = {name: getattr(args, name) for name in takeover.SINGLE_FILES}
+    files = takeover.CollectorFiles(dict(args.archive), **single)
+    for table in takeover.take_over(spark, args.root, files, args.data):
+        print(f"{table}: {read_table(spark, args.data, table).count()} rows")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    start, landing_table, earlier_tables = STREAMS[args.name]
+    rows = read_inbox(spark, args.inbox, INPUT_TABLES[landing_table])
+    earlier = read_tables(spark, args.data, *earlier_tables) if args.data else []
+    start(rows, args.output, *earlier, interval=args.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = named_queries()[args.name](spark, args.data)
     if args.output:
@@ -97,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument(
         "--sources", nargs="+", choices=collection.JOBS, default=collection.ACTIVE_SOURCES
     )
+    command.add_argument("--since-run", type=int, help="skip the pages of earlier runs")
 
     command = job("backfill-news", _backfill, "fill the news archive with months of history")
     command.add_argument("--start", type=date.fromisoformat, default=SearchCalendar.history_start)
@@ -116,6 +146,24 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.set_defaults(run=_quality)
 
+    command = commands.add_parser("take-over", help="turn collectors' files into input tables")
+    command.add_argument("root", help="folder that holds one folder per municipality")
+    command.add_argument("data", help="folder of the input tables to write")
+    command.add_argument(
+        "--archive", nargs=2, action="append", default=[], metavar=("DATASET", "PATH")
+    )
+    for name, (table, _) in takeover.SINGLE_FILES.items():
+        command.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=f"for {table}")
+    command.set_defaults(run=_take_over)
+
+    command = commands.add_parser("stream", help="run a streaming job on an inbox of Parquet files")
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("inbox", help="folder in which the files land")
+    command.add_argument("output", help="folder of the job's outputs and progress")
+    command.add_argument("--data", help="folder of the input tables that hold earlier results")
+    command.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
+    command.set_defaults(run=_stream)
+
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=sorted(named_queries()), metavar="name")
     command.add_argument("data", help="folder of the input tables")

@@ -1 +1 @@
-"""Column expressions for text, dates, HTML and addresses."""
+"""Column expressions for text, dates and addresses, and helpers for HTML."""

@@ -1,17 +1,14 @@
 """Expressions for the fields of the postal registry and the postcode list."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from townwire.functions.text import WHITE_SPACE_CLASS, ColumnOrName, as_column, or_empty, strip
+from townwire.functions.text import ColumnOrName, or_empty, strip
 
 # The two spellings of the prefix that merged parishes carry in the postcode list.
 MERGED_PARISH_PREFIXES = ("União das freguesias de ", "União das Freguesias de ")
 # What the registry holds where a part of a street name is absent.
 ABSENT_NAME_PARTS = ("", "nan")
-_POSTCODE_HALF = rf"^[{WHITE_SPACE_CLASS}]*[0-9]+[{WHITE_SPACE_CLASS}]*\z"
 
 
 def normalize_parish(name: ColumnOrName) -> Column:
@@ -22,7 +19,8 @@ def normalize_parish(name: ColumnOrName) -> Column:
 
 def street_name(*parts: ColumnOrName) -> Column:
     """The stripped parts of a street's name that are present, joined by single spaces."""
-    return F.array_join(reduce(F.array_remove, ABSENT_NAME_PARTS, F.array(*map(strip, parts))), " ")
+    present = (F.when(~part.isin(*ABSENT_NAME_PARTS), part) for part in map(strip, parts))
+    return F.concat_ws(" ", *present)
 
 
 def postal_key(area: ColumnOrName, extension: ColumnOrName) -> Column:
@@ -30,10 +28,7 @@ def postal_key(area: ColumnOrName, extension: ColumnOrName) -> Column:
 
     The extension is padded to three digits, so ``1234`` and ``5`` give 1234005.
     """
-
-    def digits(half: ColumnOrName) -> Column:
-        return F.regexp_substr(half, F.lit("[0-9]+"))
-
-    padded = F.lpad(digits(extension), F.greatest(F.length(digits(extension)), F.lit(3)), "0")
-    is_valid = as_column(area).rlike(_POSTCODE_HALF) & as_column(extension).rlike(_POSTCODE_HALF)
-    return F.when(is_valid, F.concat(digits(area), padded).try_cast("bigint"))
+    area, extension = strip(area), strip(extension)
+    is_valid = F.concat(area, F.lit("-"), extension).rlike(r"^[0-9]+-[0-9]+\z")
+    padded = F.lpad(extension, F.greatest(F.length(extension), F.lit(3)), "0")
+    return F.when(is_valid, F.concat(area, padded).try_cast("bigint"))

@@ -1,117 +1,95 @@
-"""Expressions that take HTML apart. Broken markup gives odd text, but never an error.
+"""Taking an HTML page apart. Broken markup gives odd text, but never an error.
 
-Tags are handled in the JVM. Only decoding character references needs Python, whose standard
-library holds the HTML5 table of names.
+Spark SQL can neither follow nested elements nor decode character references. These few helpers
+therefore run in Python, and each page passes through them once, in an Arrow batch.
 """
 
 import html
 import re
-from collections.abc import Callable
+from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from townwire.session import ship_with_tasks
 
-from townwire.functions.text import WHITE_SPACE_CLASS, ColumnOrName
+ship_with_tasks(__name__)
 
 # Elements that frame a page, and elements that only style a run of text.
 FRAME_ELEMENTS = "head|nav|header|footer|aside"
 INLINE_ELEMENTS = "a|b|i|em|strong|span"
 
-# Marks where one paragraph ends while several are tidied as one text. It is a Unicode
-# noncharacter, so no character reference decodes to it.
-BREAK = "\ufdd0"
-
-NAME_END = r"(?=[\s/>])"
+_FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
+_NAME_END = r"(?=[\s/>])"
 # The rest of a tag. A quoted attribute value may hold angle brackets.
-TAG_REST = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
-_ANY_TAG = rf"<[A-Za-z/!?]{TAG_REST}"
-_INVISIBLE = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){NAME_END}.*?(?:</\1\s*>|\z))"
-
-
-@F.arrow_udf(StringType())
-def decode_references(texts: pa.Array) -> pa.Array:
-    """Decode named and numeric character references, once."""
-
-    def decode(text: str) -> str:
-        try:
-            return html.unescape(text)
-        except ValueError:
-            # A number with thousands of digits names no character, and Python refuses to read it.
-            return html.unescape(re.sub("&#[0-9]{100,};?", "&#xFFFD;", text))
-
-    return pa.array([text and decode(text) for text in texts.to_pylist()], pa.string())
-
-
-def visible_markup(page: ColumnOrName) -> Column:
+_REST = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+
+_ANY_TAG = re.compile(rf"<[a-z/!?]{_REST}", _FLAGS)
+_ARTICLE_TAG = re.compile(rf"<(/?)article{_NAME_END}{_REST}", _FLAGS)
+_BLOCK_TAG = re.compile(rf"<(?!/?(?:{INLINE_ELEMENTS}|br){_NAME_END})[a-z/!?]{_REST}", _FLAGS)
+_FRAME_TAG = re.compile(rf"<(/?)({FRAME_ELEMENTS}|body){_NAME_END}{_REST}", _FLAGS)
+_INLINE_TAG = re.compile(rf"</?(?:{INLINE_ELEMENTS}){_NAME_END}{_REST}", _FLAGS)
+_INVISIBLE = re.compile(
+    rf"<(?:!--.*?(?:-->|\Z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\Z))", _FLAGS
+)
+_LINK = re.compile(rf"<a{_NAME_END}.*?(?:</a\s*>|\Z)", _FLAGS)
+_PARAGRAPH = re.compile(rf"<p{_NAME_END}{_REST}((?:[^<]++|<(?!/?p{_NAME_END}))*+)", _FLAGS)
+# A number this long names no character, and Python may refuse to read it.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+
+
+def visible(page: str) -> str:
     """The page without comments, scripts and styles, inside which tags mean nothing."""
-    return F.regexp_replace(F.replace(page, F.lit(BREAK)), _INVISIBLE, "")
+    return _INVISIBLE.sub("", page)
 
 
-def without_frame(markup: ColumnOrName) -> Column:
+def without_frame(markup: str) -> str:
     """Visible markup without its head, menus, headers, footers and sidebars, however nested."""
-
-    def step(seen: Column, tag: Column, content: Column) -> tuple[Column, Column]:
-        # The body's tags close whatever was left open, such as a head without an end tag.
-        is_body = tag.isin("body", "/body")
-        depth = (
-            F.when(is_body | (tag == ""), 0)
-            .when(tag.startswith("/"), F.greatest(seen["depth"] - 1, F.lit(0)))
-            .otherwise(seen["depth"] + 1)
-        )
-        return depth, F.when(is_body, F.concat(F.lit(" "), content)).when(depth == 0, content)
-
-    return _walk(markup, f"{FRAME_ELEMENTS}|body", step)
-
-
-def first_element(markup: ColumnOrName, name: str) -> Column:
-    """The content of the first element of that name, with those nested in it; else ``''``."""
-
-    def step(seen: Column, tag: Column, content: Column) -> tuple[Column, Column]:
-        inside = seen["depth"] > 0
-        depth = (
-            F.when((tag == name) & (inside | (seen["kept"] == "")), seen["depth"] + 1)
-            .when(inside, seen["depth"] - 1)
-            .otherwise(0)
-        )
-        return depth, F.when(depth > 0, F.concat(F.lit(" "), content))
-
-    return _walk(markup, name, step)
-
-
-def _walk(markup: ColumnOrName, names: str, step: Callable[..., tuple[Column, Column]]) -> Column:
-    """Go through the tags of the named elements, which patterns cannot count, and keep some text.
-
-    ``step`` gets the state so far (``depth`` and the text ``kept``), a tag's lower-case name with
-    its slash, and the markup up to the next such tag. It returns the new depth and what to keep.
-    """
-    marked = F.regexp_replace(markup, rf"(?i)<(/?(?:{names})){NAME_END}{TAG_REST}", f"{BREAK}$1>")
-
-    def state(depth: Column, kept: Column) -> Column:
-        return F.struct(depth.alias("depth"), kept.alias("kept"))
-
-    def advance(seen: Column, piece: Column) -> Column:
-        tag = F.substring_index(piece, ">", 1)
-        depth, more = step(seen, F.lower(tag), F.substr(piece, F.length(tag) + 2))
-        return state(depth, F.coalesce(F.concat(seen["kept"], more), seen["kept"]))
-
-    pieces = F.split(F.concat(F.lit(">"), marked), BREAK)
-    return F.aggregate(pieces, state(F.lit(0), F.lit("")), advance)["kept"]
-
-
-def tidy_text(markup: ColumnOrName) -> Column:
+    start, *rest = _FRAME_TAG.split(markup)
+    kept, depth = [start], 0
+    for slash, name, content in batched(rest, 3):
+        if name.lower() == "body":
+            # The body's tags close whatever was left open, such as a head without an end tag.
+            depth, content = 0, f" {content}"
+        else:
+            depth = max(depth - 1, 0) if slash else depth + 1
+        if depth == 0:
+            kept.append(content)
+    return "".join(kept)
+
+
+def first_article(markup: str) -> str:
+    """The content of the first ``article`` element, with those nested in it; else ``''``."""
+    starts = []
+    for tag in _ARTICLE_TAG.finditer(markup):
+        if not tag[1]:
+            starts.append(tag.end())
+        elif len(starts) == 1:
+            return markup[starts[0] : tag.start()]
+        elif starts:
+            starts.pop()
+    return markup[starts[0] :] if starts else ""
+
+
+def tidy_text(markup: str) -> str:
     """The text of some markup: no tags, references decoded, single spaces, stripped."""
-    unstyled = F.regexp_replace(markup, rf"(?i)</?(?:{INLINE_ELEMENTS}){NAME_END}{TAG_REST}", "")
-    decoded = decode_references(F.regexp_replace(unstyled, _ANY_TAG, " "))
-    return F.trim(F.regexp_replace(decoded, f"[{WHITE_SPACE_CLASS}]+", " "))
+    if "<" in markup:
+        markup = _ANY_TAG.sub(" ", _INLINE_TAG.sub("", markup))
+    if "&" in markup:
+        markup = html.unescape(_ENDLESS_REFERENCE.sub("�", markup))
+    return " ".join(markup.split())
 
 
-def paragraph_text(markup: ColumnOrName) -> Column:
-    """The non-empty tidy texts of the ``p`` elements, one per line.
+def article_text(markup: str) -> str:
+    """The non-empty tidy texts of the first article's ``p`` elements, one per line.
 
     An unclosed paragraph ends where the next one starts.
     """
-    paragraph = rf"(?is)<p{NAME_END}{TAG_REST}((?:[^<]++|<(?!/?p{NAME_END}))*+)"
-    joined = tidy_text(F.array_join(F.regexp_extract_all(markup, F.lit(paragraph), 1), BREAK))
-    return F.array_join(F.array_remove(F.split(joined, f" ?{BREAK} ?"), ""), "\n")
+    return "\n".join(filter(None, map(tidy_text, _PARAGRAPH.findall(first_article(markup)))))
+
+
+def text_blocks(markup: str) -> list[tuple[str, float]]:
+    """Each non-empty tidy text between two block-level tags, and the share of it in links."""
+    pieces = filter(None, _BLOCK_TAG.split(markup))
+    return [
+        (text, 1 - len(_LINK.sub("", piece)) / len(piece))
+        for piece in pieces
+        if (text := tidy_text(piece))
+    ]

@@ -16,8 +16,9 @@ WHITE_SPACE_CLASS = r"\p{Z}\t-\r\x1c-\x1f\x85"
 # A markup tag. The second branch steps over a text's rest once no '>' is left, which keeps
 # the search linear in texts that are full of '<'.
 _TAG = r"<(?:[^>]++>|([^>]*+\z))"
-# Anything but letters, numbers, underscores, white space and basic punctuation.
-_SYMBOLS = rf"[^\p{{L}}\p{{N}}_{WHITE_SPACE_CLASS}.,!?]+"
+# Anything but letters, underscores, basic punctuation, numbers and white space. Nesting the classes
+# lets the commonest characters be settled after the first test or two.
+_SYMBOLS = rf"[^\p{{L}}[[ _.,!?][\p{{N}}{WHITE_SPACE_CLASS}]]]"
 _PUBLISHER_SEPARATOR = " - "
 
 
@@ -47,22 +48,25 @@ def is_blank(text: ColumnOrName) -> Column:
     return or_empty(strip(text)) == ""
 
 
+def _fold(text: ColumnOrName) -> Column:
+    decomposed = F.try_reflect(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), as_column(text), F.lit(False)
+    )
+    return F.when(F.isnotnull(text), F.lower(F.regexp_replace(decomposed, r"\p{Mn}", "")))
+
+
 def fold_name(text: ColumnOrName) -> Column:
     """The text decomposed (NFD), without non-spacing marks, lower-cased and stripped.
 
     Spark SQL has no normalization function, so this calls the ICU library that Spark ships with.
     Spark allows such calls in projections and filters: select the result before joining on it.
     """
-    decomposed = F.try_reflect(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), as_column(text), F.lit(False)
-    )
-    folded = strip(F.lower(F.regexp_replace(decomposed, r"\p{Mn}+", "")))
-    return F.when(F.isnotnull(text), folded)
+    return strip(_fold(text))
 
 
-def words(text: ColumnOrName) -> Column:
+def words(text: ColumnOrName, min_length: int = 1) -> Column:
     """The runs of letters and numbers in the folded text, or null for null."""
-    return F.regexp_extract_all(fold_name(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(_fold(text), F.lit(rf"[\p{{L}}\p{{N}}]{{{min_length},}}"), 0)
 
 
 def clean_text(text: ColumnOrName) -> Column:

@@ -7,89 +7,93 @@ that needs the whole collection: how often the same site shows the same block. I
 blocks of every page, those without ``article`` or ``p`` elements too.
 """
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from townwire.functions import markup
+from townwire.functions.markup import article_text, text_blocks, visible, without_frame
 from townwire.operators.articles import MIN_BODY_LENGTH, usable_downloads
 from townwire.operators.joins import skew_join
-from townwire.session import checkpoint
+from townwire.session import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # One in this many labelled pages is kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
 
-_BLOCK_TAG = (
-    rf"(?i)<(?!/?(?:{markup.INLINE_ELEMENTS}|br){markup.NAME_END})[A-Za-z/!?]{markup.TAG_REST}"
-)
-_LINK = rf"(?is)<a{markup.NAME_END}.*?(?:</a\s*>|\z)"
+# Each feature takes a few whole values, so any number of blocks boils down to a bounded table of
+# weighted examples, and the passes of the training never go back to the pages.
 _FEATURES = (
-    "ln(1 + length(text))",
-    "link_share",
-    "ln(times_on_site)",
-    "double(repeats_title)",
-    r"double(text RLIKE '[.!?…]\\z')",
-    "ln(1 + length_before)",
-    "ln(1 + length_after)",
-    "block_no / n_blocks",
+    "round(2 * ln(1 + length(text)))",
+    "round(4 * link_share)",
+    "ceil(ln(times_on_site))",
+    "repeats_title",
+    "right(text, 1) IN ('.', '!', '?', '…')",
+    "round(ln(1 + length_before))",
+    "round(ln(1 + length_after))",
+    "round(4 * block_no / n_blocks)",
 )
 # Without labels to learn from, a block is body if it has some 55 characters and few links.
 _UNTRAINED_SCORE = "ln(1 + length(text)) - 4 - 4 * link_share"
 
+_BLOCKS = pa.list_(
+    pa.struct({"text": pa.string(), "link_share": pa.float64(), "label": pa.bool_()})
+)
+
+
+@F.arrow_udf(from_arrow_type(_BLOCKS))
+def _cut_into_blocks(pages: pa.Array) -> pa.Array:
+    def blocks(page: str) -> list[tuple[str, float, bool | None]]:
+        body = article_text(without_frame(page))
+        lines = set(body.split("\n"))
+        return [
+            (text, link_share, text in lines if len(body) > MIN_BODY_LENGTH else None)
+            for text, link_share in text_blocks(page)
+        ]
+
+    return pa.array([blocks(visible(page)) for page in pages.to_pylist()], _BLOCKS)
+
 
 def page_blocks(downloads: DataFrame) -> DataFrame:
     """One row per block of text, with its features and its ``label``, null where the rules fail."""
-    content = markup.first_element(markup.without_frame("html"), "article")
-    link_share = F.transform(
-        "pieces",
-        lambda it: 1 - F.try_divide(F.length(F.regexp_replace(it, _LINK, "")), F.length(it)),
-    )
-    texts = markup.tidy_text(F.array_join("pieces", markup.BREAK))
-    described = f"""
-        inline_outer(transform(blocks, (block, place) -> struct(
-            place AS block_no, size(blocks) AS n_blocks, block.text, block.link_share,
-            length(block.text) > length(blocks[0].text) / 2
-                AND contains(blocks[0].text, block.text) AS repeats_title,
-            coalesce(length(get(blocks, place - 1).text), 0) AS length_before,
-            coalesce(length(get(blocks, place + 1).text), 0) AS length_after,
-            if(length(by_rule) > {MIN_BODY_LENGTH}, double(array_contains(lines, block.text)), NULL)
-                AS label)))"""
+    pages = usable_downloads(downloads).withColumn("blocks", _cut_into_blocks("html")).drop("html")
+    title = "get(blocks, 0).text"
     return (
-        usable_downloads(downloads)
-        .withColumn("html", markup.visible_markup("html"))
-        .withColumn("pieces", F.split("html", _BLOCK_TAG))
-        .select(
-            "url",
-            "download_id",
-            markup.paragraph_text(content).alias("by_rule"),
-            F.split(texts, f" ?{markup.BREAK} ?").alias("text"),
-            link_share.alias("link_share"),
-        )
+        checkpoint(pages.selectExpr("*", "try_parse_url(url, 'HOST') AS site"))
+        .selectExpr("*", "posexplode_outer(blocks) AS (block_no, block)")
+        .selectExpr("* EXCEPT (block)", "block.*")
         .selectExpr(
-            "* EXCEPT (text, link_share)",
-            r"split(by_rule, '\n') AS lines",
-            "filter(arrays_zip(text, link_share), block -> block.text <> '') AS blocks",
+            "* EXCEPT (blocks)",
+            "size(blocks) AS n_blocks",
+            f"length(text) > length({title}) / 2 AND contains({title}, text) AS repeats_title",
+            "coalesce(length(get(blocks, block_no - 1).text), 0) AS length_before",
+            "coalesce(length(get(blocks, block_no + 1).text), 0) AS length_after",
         )
-        .selectExpr("url", "download_id", described)
     )
 
 
 def _with_site_counts(blocks: DataFrame) -> DataFrame:
-    keyed = blocks.withColumn("site_block", F.expr("xxhash64(try_parse_url(url, 'HOST'), text)"))
+    keyed = blocks.withColumn("site_block", F.xxhash64("site", "text"))
     counts = keyed.groupBy("site_block").agg(F.expr("count(*) AS times_on_site"))
-    repeated = skew_join(keyed, counts.where("times_on_site > 1"), "site_block", "left")
-    return repeated.fillna(1, ["times_on_site"])
+    repeated = checkpoint(counts.where("times_on_site > 1"))
+    counted = skew_join(keyed, repeated, "site_block", "left", measure=True)
+    return counted.fillna(1, ["times_on_site"])
 
 
 def _learn_score(labelled: DataFrame) -> Column:
     """The log odds that a block is body, as an expression over its features."""
-    features = [F.expr(feature) for feature in _FEATURES]
-    examples = labelled.select("label", array_to_vector(F.array(*features)).alias("features"))
-    examples = checkpoint(examples)
+    features = [F.expr(f"double({feature})") for feature in _FEATURES]
+    examples = checkpoint(
+        labelled.groupBy(F.expr("double(label) AS label"), F.array(*features).alias("features"))
+        .count()
+        .withColumn("features", array_to_vector("features"))
+    )
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
         return F.expr(_UNTRAINED_SCORE)
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return sum(terms, F.lit(model.intercept))
 
@@ -101,14 +105,18 @@ def detect_article_body(downloads: DataFrame) -> DataFrame:
     on which the tag rules, where they work, say the same; over the ``held_out`` pages, which the
     model never saw, it measures accuracy.
     """
-    blocks = _with_site_counts(checkpoint(page_blocks(downloads)))
+    blocks = _with_site_counts(page_blocks(downloads))
     blocks = blocks.withColumn("held_out", F.expr(f"pmod(xxhash64(url), {HOLD_OUT_EVERY}) = 0"))
-    scored = blocks.withColumn("score", _learn_score(blocks.where("label >= 0 AND NOT held_out")))
+    score = _learn_score(blocks.where("label IS NOT NULL AND NOT held_out"))
     body = "sort_array(collect_list(if(score > 0, struct(block_no, text), NULL))).text"
-    return scored.groupBy("url", "download_id", "held_out").agg(
-        F.expr("count(text) AS n_blocks"),
-        F.expr("count_if(score > 0) AS n_body_blocks"),
-        F.expr("avg(1 / (1 + exp(-abs(score)))) AS confidence"),
-        F.expr("avg(double((score > 0) = (label = 1))) AS rule_agreement"),
-        F.expr(rf"array_join({body}, '\n') AS text"),
+    return (
+        blocks.withColumn("score", score)
+        .groupBy("download_id", "url", "held_out")
+        .agg(
+            F.expr("count(text) AS n_blocks"),
+            F.expr("count_if(score > 0) AS n_body_blocks"),
+            F.expr("avg(1 / (1 + exp(-abs(score)))) AS confidence"),
+            F.expr("avg(double((score > 0) = label)) AS rule_agreement"),
+            F.expr(rf"array_join({body}, '\n') AS text"),
+        )
     )

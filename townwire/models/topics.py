@@ -40,10 +40,9 @@ def _documents(records: DataFrame) -> DataFrame:
         "record_no",
         "concat_ws(' ', title, text, comments.text) AS text",
     )
-    prose = words(F.regexp_replace("text", r"https?://\S+|</?\w+>|&\w+;", " "))
-    telling = F.filter(prose, lambda word: F.length(word) >= MIN_WORD_LENGTH)
+    prose = F.regexp_replace("text", r"(?=[h<&])(?:https?://\S+|</?\w+>|&\w+;)", " ")
     posts = keep_first(texts, ["municipality", "dataset", "post", "comment_offset"], ["record_no"])
-    return posts.select("municipality", telling.alias("words"))
+    return posts.select("municipality", words(prose, MIN_WORD_LENGTH).alias("words"))
 
 
 def _vocabulary(documents: DataFrame, n_documents: int, size: int) -> list[str]:

@@ -1,15 +1,22 @@
 """Article bodies from downloaded news pages."""
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from townwire.functions import markup
+from townwire.functions.markup import article_text, tidy_text, visible, without_frame
 from townwire.operators.keys import keep_first
+from townwire.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # An article's paragraphs are its body only if they are longer than this; less is a teaser.
 MIN_BODY_LENGTH = 200
 IS_USABLE = "status = 200 AND html IS NOT NULL"
 
+_CANDIDATES = pa.struct({"primary": pa.string(), "fallback": pa.string()})
+
 
 def usable_downloads(downloads: DataFrame) -> DataFrame:
     """Each url's first download that brought a page."""
@@ -17,8 +24,14 @@ def usable_downloads(downloads: DataFrame) -> DataFrame:
     return keep_first(pages.select("url", "download_id", "html"), "url", ["download_id"])
 
 
-def _is_body(primary: str) -> Column:
-    return F.length(primary) > MIN_BODY_LENGTH
+@F.arrow_udf(from_arrow_type(_CANDIDATES))
+def _find_candidates(pages: pa.Array) -> pa.Array:
+    def candidates(page: str) -> tuple[str, str | None]:
+        content = without_frame(visible(page))
+        primary = article_text(content)
+        return primary, None if len(primary) > MIN_BODY_LENGTH else tidy_text(content)
+
+    return pa.array([candidates(page or "") for page in pages.to_pylist()], _CANDIDATES)
 
 
 def candidate_bodies(pages: DataFrame) -> DataFrame:
@@ -27,18 +40,13 @@ def candidate_bodies(pages: DataFrame) -> DataFrame:
     The fallback is the text of the whole page without its frame. It is only worked out for the
     pages whose primary text is too short.
     """
-    content = markup.without_frame(markup.visible_markup("html"))
-    return (
-        pages.withColumn("html", content)
-        .withColumn("primary", markup.paragraph_text(markup.first_element("html", "article")))
-        .withColumn("fallback", markup.tidy_text(F.when(~_is_body("primary"), F.col("html"))))
-        .drop("html")
-    )
+    found = pages.withColumn("html", _find_candidates("html"))
+    return found.selectExpr("* EXCEPT (html)", "html.*")
 
 
 def choose_article_text(candidates: DataFrame) -> DataFrame:
     """Replace the two candidates by the chosen ``text`` and the ``method`` that gave it."""
-    is_body = _is_body("primary")
+    is_body = F.length("primary") > MIN_BODY_LENGTH
     chosen = {
         "method": F.when(is_body, "primary")
         .when(F.expr("fallback <> ''"), "fallback")

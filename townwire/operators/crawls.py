@@ -50,26 +50,23 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
 
 def unfinished_crawls(pages: DataFrame) -> DataFrame:
     """Crawls that got ``nothing``, have a ``gap`` or were ``cut_short``, and where to resume."""
-    fetches = landing.parse_payloads(pages).selectExpr(
-        *REQUEST, "fetch_id", "fault IS NULL AS is_sound", "has_cursor"
-    )
-    # The first missing page is page 1 or follows a page that was asked for. Every fetch therefore
-    # also puts these two on the list, and an aggregation finds the lowest that stayed without one.
-    listed = fetches.distinct().selectExpr(
-        "* EXCEPT (page_no)",
-        "stack(3, page_no, true, try_add(page_no, 1), false, 1, false) AS (page_no, was_fetched)",
-    )
-    requests = listed.groupBy(*REQUEST).agg(
-        F.expr("bool_or(was_fetched AND is_sound) AS is_accepted"),
-        F.expr("min_by(has_cursor, if(was_fetched AND is_sound, fetch_id, NULL)) AS has_cursor"),
-        F.expr("count_if(was_fetched AND NOT is_sound) AS n_failed"),
+    # The first missing page is page 1 or follows an accepted page. Every sound fetch therefore also
+    # puts its successor on the list, and an aggregation finds the lowest that stayed without one.
+    numbers = "explode(if(fault IS NULL, array(page_no, try_add(page_no, 1)), array(page_no)))"
+    listed = landing.parse_payloads(pages).selectExpr("*", f"{numbers} AS number")
+    sound_fetch = "if(fault IS NULL AND number = page_no, fetch_id, NULL)"
+    failed_fetch = F.expr("if(fault IS NULL, NULL, fetch_id) AS failed_fetch")
+    requests = listed.groupBy(*CRAWL, "number", failed_fetch).agg(
+        F.expr(f"count({sound_fetch}) > 0 AS is_accepted"),
+        F.expr(f"min_by(has_cursor, {sound_fetch}) AS has_cursor"),
     )
+    unaccepted = "min(if(is_accepted OR number < 1 OR failed_fetch IS NOT NULL, NULL, number))"
     crawls = requests.groupBy(*CRAWL).agg(
-        F.expr("min(if(is_accepted OR page_no < 1, NULL, page_no)) AS resume_page"),
-        F.expr("max(if(is_accepted, page_no, NULL)) AS last_page"),
-        F.expr("max_by(has_cursor, if(is_accepted, page_no, NULL)) AS has_more"),
+        F.expr(f"if(bool_or(is_accepted AND number = 1), {unaccepted}, 1) AS resume_page"),
+        F.expr("max(if(is_accepted, number, NULL)) AS last_page"),
+        F.expr("max_by(has_cursor, if(is_accepted, number, NULL)) AS has_more"),
         F.expr("count_if(is_accepted) AS n_accepted"),
-        F.expr("sum(n_failed) AS n_failed"),
+        F.expr("count(failed_fetch) AS n_failed"),
     )
     problem = """
         CASE WHEN n_accepted = 0 THEN 'nothing'

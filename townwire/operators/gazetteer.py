@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townwire.functions.addresses import normalize_parish, postal_key, street_name
-from townwire.functions.text import fold_name
-from townwire.operators.joins import skew_join
-from townwire.operators.keys import apply_overrides, union_all, union_distinct
+from townwire.functions.text import ColumnOrName, fold_name
+from townwire.operators.joins import fence, skew_join
+from townwire.operators.keys import aggregate_by, apply_overrides, union_all, union_distinct
 from townwire.operators.ordering import sort_rows
 from townwire.operators.similarity import similar_names
 
@@ -34,13 +34,11 @@ def municipality_postcodes(postcode_list: DataFrame, municipality: str | None =
 
 def postcode_lookup(postcode_list: DataFrame, lookups: DataFrame) -> DataFrame:
     """The distinct parishes of each municipality's postcodes, with the ``origin`` of each row."""
-    listed = municipality_postcodes(postcode_list).selectExpr("*", "'list' AS origin").distinct()
-    overrides = (
-        lookups.where("kind = 'override' AND postcode IS NOT NULL")
-        .selectExpr("municipality", "postcode", "parish", "'override' AS origin")
-        .distinct()
+    listed = municipality_postcodes(postcode_list).selectExpr("*", "'list' AS origin")
+    overrides = lookups.where("kind = 'override' AND postcode IS NOT NULL").selectExpr(
+        "municipality", "postcode", "parish", "'override' AS origin"
     )
-    return apply_overrides(listed, overrides, ["municipality", "postcode"])
+    return apply_overrides(listed, overrides, ["municipality", "postcode"]).distinct()
 
 
 def count_parishes(lookup: DataFrame) -> DataFrame:
@@ -50,17 +48,16 @@ def count_parishes(lookup: DataFrame) -> DataFrame:
     return lookup.withColumn("n_parishes", F.count("*").over(postcode))
 
 
-def keyed_registry(registry: DataFrame) -> DataFrame:
-    """The registry's lines that have a valid ``postcode``."""
-    return registry.withColumn("postcode", postal_key("cp4", "cp3")).where("postcode IS NOT NULL")
+def keyed_registry(registry: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The ``postcode`` and the given columns of the registry's lines that have a valid one."""
+    keyed = registry.select(postal_key("cp4", "cp3").alias("postcode"), *columns)
+    return fence(keyed).where("postcode IS NOT NULL")
 
 
 def usable_street_rows(registry: DataFrame) -> DataFrame:
     """The registry's distinct pairs of ``postcode`` and ``street``, where it has both."""
-    pairs = registry.select(
-        postal_key("cp4", "cp3").alias("postcode"), street_name(*NAME_FIELDS).alias("street")
-    )
-    return pairs.distinct().where("postcode IS NOT NULL AND street <> ''")
+    pairs = keyed_registry(registry, street_name(*NAME_FIELDS).alias("street"))
+    return pairs.where("street <> ''").distinct()
 
 
 def attach_parish(streets: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -111,17 +108,14 @@ def dedup_folded_names(base: DataFrame, map_streets: DataFrame) -> DataFrame:
         .groupBy(*STREET)
         .agg(F.expr("min(origin) = 0 AS in_base"), F.expr("max(origin) = 1 AS in_map"))
     )
-    return (
-        spellings.withColumn("folded", fold_name("street"))
-        .groupBy(*PARISH, "folded")
-        .agg(
-            F.expr("min(street) AS street"),
-            F.expr("bool_or(in_base) AS in_base"),
-            F.expr("bool_or(in_map) AS in_map"),
-            F.expr("count(*) AS n_spellings"),
-        )
-        .drop("folded")
-    )
+    return aggregate_by(
+        spellings.withColumn("folded", fold_name("street")),
+        [*PARISH, "folded"],
+        F.expr("min(street) AS street"),
+        F.expr("bool_or(in_base) AS in_base"),
+        F.expr("bool_or(in_map) AS in_map"),
+        F.expr("count(*) AS n_spellings"),
+    ).drop("folded")
 
 
 def sort_gazetteer(streets: DataFrame) -> DataFrame:
@@ -162,7 +156,7 @@ def postcodes_without_parish(registry: DataFrame, lookup: DataFrame) -> DataFram
     """The registry's postcodes that get no named parish, with their most frequent locality."""
     commonest = "min(if(localidade IS NULL, NULL, struct(-count, localidade))).localidade"
     postcodes = (
-        keyed_registry(registry)
+        keyed_registry(registry, "localidade")
         .groupBy("postcode", "localidade")
         .count()
         .groupBy("postcode")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townwire.functions.text import ColumnOrName
 from townwire.session import checkpoint
 
 Keys = str | Sequence[str]
@@ -17,12 +18,23 @@ def as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def fence(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that the optimizer does not look through.
+
+    Filters stay above it, so a costly column is not worked out once to be tested and once more to
+    be kept. Spark also forgets how the rows were partitioned. Select the needed columns first.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr("coalesce(sum(octet_length(string(struct(*))) + 64), 0)").first()[0]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, and tell whether it is small enough to be sent to every executor."""
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    row_bytes = "octet_length(string(struct(*))) + 64"
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not is_off and _measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def skew_join(
@@ -38,15 +50,15 @@ def skew_join(
 
     Adaptive execution broadcasts the lookup if it turns out small, and otherwise splits a hot
     partition of ``rows`` over many tasks. It can split only a join whose sides both come straight
-    from a shuffle, and a lookup that was just aggregated by the key would skip its shuffle.
-    Passing the lookup through ``inline`` changes no row but makes Spark shuffle it afresh.
+    from a shuffle. A lookup that was just aggregated by the key would skip its own, so it is
+    fenced.
 
     Spark learns the lookup's size only while it is already shuffling ``rows``. Where those are
     wide, such as whole archives or payloads, it pays to ``measure`` a checkpointed lookup first.
     """
     keys = as_list(keys)
     is_small = measure and fits_broadcast(lookup)
-    lookup = lookup.selectExpr("inline(array(struct(*)))")
+    lookup = fence(lookup)
     if nulls_match:
         rows = rows.withColumn("_key", F.struct(*keys))
         lookup = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
@@ -55,16 +67,29 @@ def skew_join(
     return joined.drop("_key") if nulls_match else joined
 
 
-def split_by_size(rows: DataFrame, keys: Keys, limit: int) -> tuple[DataFrame, DataFrame | None]:
+def prefilter(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those ``stored`` rows whose key occurs in a checkpointed ``batch``.
+
+    A day's batch is usually tiny beside an archive. If its keys fit a broadcast, all other stored
+    rows are dropped as they are scanned, and the step that follows shuffles next to nothing.
+    """
+    keys = batch.select(key)
+    return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
+
+
+def split_by_size(
+    rows: DataFrame, keys: Keys, limit: int, weight: ColumnOrName | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups small enough to gather, and those of the others, if there are any.
 
-    Only the keys are read to find the large groups, so the usual case costs one narrow count.
+    A group is too large once its number of rows, or their total ``weight``, is above ``limit``.
+    Only the keys are read to find these groups, so the usual case costs one narrow count.
     """
-    oversized = rows.groupBy(*as_list(keys)).count().where(f"count > {limit}").drop("count")
-    oversized = checkpoint(oversized)
+    size = F.count("*") if weight is None else F.greatest(F.count("*"), F.sum(weight))
+    groups = rows.groupBy(*as_list(keys)).agg((size > limit).alias("_oversized"))
+    oversized = checkpoint(groups.where("_oversized"))
     if oversized.isEmpty():
         return rows, None
-    marks = oversized.selectExpr("*", "true AS _oversized")
-    marked = skew_join(rows, marks, keys, "left", nulls_match=True, measure=True)
+    marked = skew_join(rows, oversized, keys, "left", nulls_match=True, measure=True)
     small, large = marked.where("_oversized IS NULL"), marked.where("_oversized")
     return small.drop("_oversized"), large.drop("_oversized")

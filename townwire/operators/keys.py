@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.text import ColumnOrName
-from townwire.operators.joins import Keys, as_list, skew_join
+from townwire.operators.joins import Keys, as_list, prefilter, skew_join
 
 
 def require_key(rows: DataFrame, key: str) -> DataFrame:
@@ -33,6 +33,18 @@ def details_for_ids(details: DataFrame, ids: DataFrame, keys: Keys) -> DataFrame
     return skew_join(details, ids.select(*as_list(keys)).distinct(), keys, "left_semi")
 
 
+def aggregate_by(rows: DataFrame, keys: Keys, *totals: Column) -> DataFrame:
+    """``groupBy(keys).agg(totals)``, quicker where the totals are texts or whole rows.
+
+    Spark sorts by the keys for such totals, and its sort is fast only while the first column tells
+    rows apart. A key of several columns tends to start with a coarse one, so its hash goes first.
+    """
+    keys = as_list(keys)
+    if len(keys) == 1:
+        return rows.groupBy(*keys).agg(*totals)
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*totals).drop("_hash")
+
+
 def keep_first(
     rows: DataFrame, keys: Keys, order: Sequence[ColumnOrName], *totals: Column
 ) -> DataFrame:
@@ -45,13 +57,31 @@ def keep_first(
     columns = rows.columns
     others = ", ".join(f"`{name}`" for name in columns if name not in keys)
     first = F.min_by(F.expr(f"struct({others})"), F.struct(*order)).alias("_first")
-    grouped = rows.groupBy(*keys).agg(first, *totals)
+    grouped = aggregate_by(rows, keys, first, *totals)
     return grouped.selectExpr(
         *(f"`{name}`" if name in keys else f"_first.`{name}`" for name in columns),
         *grouped.columns[len(keys) + 1 :],
     )
 
 
+def first_unseen(
+    batch: DataFrame,
+    known: DataFrame,
+    key: str,
+    order: Sequence[ColumnOrName],
+    measure: bool = False,
+) -> DataFrame:
+    """The batch's first row of each key that does not occur in ``known``.
+
+    Both sides shrink to one row per key on their way into a single shuffle, so no key is hot. With
+    ``measure``, the known keys are first cut down to those of a small batch (see ``prefilter``).
+    """
+    known = known.select(key)
+    if measure:
+        known = prefilter(known, batch, key)
+    return keep_first(batch, key, order).join(known.distinct(), key, "left_anti")
+
+
 def union_all(*tables: DataFrame, rank: str | None = None) -> DataFrame:
     """All rows of all tables, matched by column name, with null for absent columns.
 

@@ -2,23 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of, list_length, metrics_of, render_comments
 from townwire.operators.joins import Keys, as_list, skew_join, split_by_size
 from townwire.operators.ordering import number_rows
 from townwire.schemas import POST, STORED_COMMENT, STORED_METRICS, conform
+from townwire.session import checkpoint
 
 COMMENTS_PER_RECORD = 10_000
 
 
+def _comment_list(order: Sequence[str]) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*order, "comment")))["comment"].alias("comments")
+
+
 def nest_comments(
     posts: DataFrame,
     comments: DataFrame,
     keys: Keys,
     order: Sequence[str],
     per_record: int = COMMENTS_PER_RECORD,
+    posts_repeat: bool = True,
 ) -> DataFrame:
     """Give every post its ordered ``comments``, ``n_comments`` and ``comment_offset``.
 
@@ -26,32 +32,46 @@ def nest_comments(
     than once. A post without comments gets an empty list, and comments without a post are dropped.
     A list longer than ``per_record`` continues in further records of the same post, so a viral post
     loses no comment and yet no row or task has to hold all of them.
+
+    Where no key occurs twice among the posts, ``posts_repeat=False`` spares the comments a shuffle.
     """
-    keys = as_list(keys)
-    in_order = f"sort_array(collect_list(struct({', '.join(order)}, comment))).comment AS comments"
     ordinary, viral = split_by_size(comments, keys, per_record)
-    lists = ordinary.groupBy(*keys).agg(F.expr(in_order))
+    lists = ordinary.groupBy(*as_list(keys)).agg(_comment_list(order))
+    numbered = None if viral is None else number_rows(viral, keys, order, "comment_no")
+    return attach_comments(posts, lists, numbered, keys, per_record, posts_repeat)
+
+
+def attach_comments(
+    posts: DataFrame,
+    lists: DataFrame,
+    viral: DataFrame | None,
+    keys: Keys,
+    per_record: int = COMMENTS_PER_RECORD,
+    posts_repeat: bool = True,
+) -> DataFrame:
+    """``nest_comments`` for comments that are already in order.
+
+    ``lists`` holds the ``comments`` of the keys that have few. ``viral`` holds those of any other
+    keys, one ``comment`` per row with its ``comment_no``.
+    """
+    keys = as_list(keys)
+    join = skew_join if posts_repeat else DataFrame.join
+    whole = {
+        "comments": F.coalesce("comments", F.array()),
+        "n_comments": list_length("comments"),
+        "comment_offset": F.expr("0L"),
+    }
     if viral is None:
-        nested = skew_join(posts, lists, keys, "left")
-        n_comments, offset = list_length("comments"), F.expr("0L")
-    else:
-        numbered = number_rows(viral, keys, order, "place")
-        start = F.expr(f"(place - 1) DIV {per_record} * {per_record} AS comment_offset")
-        slices = numbered.groupBy(*keys, start).agg(F.expr(in_order))
-        totals = viral.groupBy(*keys).agg(F.expr("count(*) AS n_comments"))
-        starts = f"explode(sequence(0L, coalesce(n_comments - 1, 0), {per_record}))"
-        nested = skew_join(
-            skew_join(posts, totals, keys, "left").selectExpr("*", f"{starts} AS comment_offset"),
-            slices.unionByName(lists.selectExpr("*", "0L AS comment_offset")),
-            [*keys, "comment_offset"],
-            "left",
-        )
-        n_comments = F.coalesce("n_comments", list_length("comments"))
-        offset = F.col("comment_offset")
-    never_null = F.expr("coalesce(comments, array())")
-    return nested.withColumns(
-        {"comments": never_null, "n_comments": n_comments, "comment_offset": offset}
-    )
+        return join(posts, lists, keys, "left").withColumns(whole)
+
+    totals = checkpoint(viral.groupBy(*keys).agg(F.expr("count(*) AS n_comments")))
+    counted = skew_join(posts, totals, keys, "left", measure=True)
+    ordinary = join(counted.where("n_comments IS NULL"), lists, keys, "left").withColumns(whole)
+    offset = F.expr(f"(comment_no - 1) DIV {per_record} * {per_record} AS comment_offset")
+    slices = viral.groupBy(*keys, offset).agg(_comment_list(["comment_no"]))
+    offsets = f"explode(sequence(0L, n_comments - 1, {per_record})) AS comment_offset"
+    records = counted.where("n_comments IS NOT NULL").selectExpr("*", offsets)
+    return ordinary.unionByName(join(records, slices, [*keys, "comment_offset"], "inner"))
 
 
 def first_records(archive: DataFrame) -> DataFrame:

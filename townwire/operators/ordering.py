@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townwire.functions.text import ColumnOrName
-from townwire.operators.joins import Keys, as_list
+from townwire.operators.joins import Keys, as_list, split_by_size
 from townwire.session import checkpoint
 
 BLOCK_SIZE = 50_000
@@ -43,15 +43,26 @@ def total_before(
 ) -> DataFrame:
     """Add ``name``, the sum of ``weight`` over the earlier rows of the same group.
 
-    ``order`` is a numeric column without repeats or nulls. Its quantiles cut the table into even
-    blocks, however its values are spread. Groups are left whole only if all of them together weigh
-    no more than ``block_size``. ``rows`` is read several times, so checkpoint it if it is costly.
+    ``order`` is a numeric column without repeats or nulls. Groups that weigh no more than
+    ``block_size`` are left whole. ``rows`` is read several times, so checkpoint it if it is costly.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = rows.select(F.greatest(F.count("*"), F.sum(weight))).first()[0]
-    if size == 0 or (group and size <= block_size):
-        return rows.withColumn(name, F.coalesce(_sum_before(weight, group, order), F.lit(0)))
+    if not group:
+        return _total_in_blocks(rows, group, order, weight, name, block_size)
+    light, heavy = split_by_size(rows, group, block_size, weight)
+    summed = light.withColumn(name, F.coalesce(_sum_before(weight, group, order), F.lit(0)))
+    if heavy is None:
+        return summed
+    return summed.unionByName(_total_in_blocks(heavy, group, order, weight, name, block_size))
+
 
+def _total_in_blocks(
+    rows: DataFrame, group: Keys, order: str, weight: ColumnOrName, name: str, block_size: int
+) -> DataFrame:
+    """The quantiles of ``order`` cut the rows into even blocks, however its values are spread."""
+    size = rows.select(F.greatest(F.count("*"), F.sum(weight))).first()[0]
+    if size == 0:
+        return rows.withColumn(name, F.expr("0L"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = min(size // block_size + 2, BLOCKS_PER_PARTITION * partitions)
     cutter = QuantileDiscretizer(
         inputCol=order, outputCol="_block", numBuckets=n_blocks, relativeError=0.25 / n_blocks

@@ -14,7 +14,7 @@ FIRST_WORD_SLOTS = 1 << 18
 
 def keyword_search(posts: DataFrame, term: str) -> DataFrame:
     """The posts whose folded title (``in_title``) or text (``in_text``) holds the folded term."""
-    wanted = fold_name(F.lit(term))
+    (wanted,) = posts.sparkSession.range(1, numPartitions=1).select(fold_name(F.lit(term))).first()
     found = {
         f"in_{field}": F.coalesce(fold_name(field).contains(wanted), F.lit(False))
         for field in ("title", "text")

@@ -5,7 +5,7 @@ too large for that is never gathered. It is solved by pointer doubling, in a num
 grows with the logarithm of its depth.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from townwire.operators.joins import skew_join, split_by_size
 from townwire.operators.keys import keep_first, union_all
 from townwire.operators.ordering import POSITION, number_rows, sort_rows, total_before
-from townwire.session import checkpoint, stage
+from townwire.session import checkpoint, ship_with_tasks, stage
+
+ship_with_tasks(__name__)
 
 MAX_GATHERED_NODES = 50_000
 
@@ -36,12 +38,26 @@ def flatten_comment_tree(
     missing or through a cycle, are dropped.
     """
     small, large = split_by_size(_identified(comments), tree, max_gathered)
-    placed = _walk_gathered(small, tree, order, "0L")
+    placed = _node_rows(_gather(small, tree, order, "0L"), tree)
     if large is not None:
         placed = union_all(placed, _order_by_doubling(large, tree, order))
     return placed.selectExpr(*comments.columns, "CAST(depth AS int) AS depth", "comment_no")
 
 
+def breadth_first_lists(
+    comments: DataFrame, tree: Sequence[str], order: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``flatten_comment_tree``, for rows whose ``comment`` values are wanted as lists.
+
+    Returns one row of ``comments`` for each tree of up to ``limit`` rows, and the flattened rows of
+    the larger trees, if there are any.
+    """
+    small, large = split_by_size(_identified(comments), tree, limit)
+    in_order = "transform(places, place -> nodes[place.node].comment) AS comments"
+    lists = _gather(small, tree, order, "0L").selectExpr(*tree, in_order)
+    return lists, None if large is None else flatten_comment_tree(large, tree, order)
+
+
 def subtree_totals(
     comments: DataFrame,
     tree: Sequence[str],
@@ -56,7 +72,7 @@ def subtree_totals(
     """
     weight = f"coalesce(`{weight}`, 0L)"
     small, large = split_by_size(_identified(comments), tree, max_gathered)
-    placed = _walk_gathered(small, tree, order, weight)
+    placed = _node_rows(_gather(small, tree, order, weight), tree)
     if large is not None:
         placed = union_all(placed, _totals_by_doubling(large, tree, order, weight))
     added = ("root_id", "n_descendants", "CAST(height AS int) AS height", "subtree_total")
@@ -67,53 +83,54 @@ def _identified(comments: DataFrame) -> DataFrame:
     return checkpoint(comments.where("comment_id IS NOT NULL"))
 
 
-def _tree_walker() -> Callable:
-    """The function that walks gathered trees. It is a closure, so executors need no import."""
-
-    def walk(ids, parents, weights):
-        first, children = {}, {}
-        for node, (own, parent) in enumerate(zip(ids, parents)):
-            if first.setdefault(own, node) == node:
-                children.setdefault(parent, []).append(node)
-        queue = [(node, 1, node) for node in children.get(None, ())]
-        for node, depth, root in queue:
-            queue += [(child, depth + 1, root) for child in children.get(ids[node], ())]
-        below, height = [0] * len(ids), [0] * len(ids)
-        for node, depth, _ in reversed(queue):
-            if depth > 1:
-                parent = first[parents[node]]
-                below[parent] += below[node] + 1
-                height[parent] = max(height[parent], height[node] + 1)
-                weights[parent] += weights[node]
-        return [
-            (node, depth, number, root, below[node], height[node], weights[node])
-            for number, (node, depth, root) in enumerate(queue, 1)
-        ]
-
-    @F.arrow_udf(from_arrow_type(_PLACES))
-    def walk_trees(ids: pa.Array, parents: pa.Array, weights: pa.Array) -> pa.Array:
-        trees = zip(ids.to_pylist(), parents.to_pylist(), weights.to_pylist())
-        return pa.array([walk(*nodes) for nodes in trees], _PLACES)
-
-    return walk_trees
-
-
-def _walk_gathered(
+def _walk(ids: list[str], parents: list[str | None], weights: list[int]) -> list[tuple]:
+    """The ``_PLACE`` of each node that hangs from the top of one tree, breadth first."""
+    first, children = {}, {}
+    for node, (own, parent) in enumerate(zip(ids, parents)):
+        if first.setdefault(own, node) == node:
+            children.setdefault(parent, []).append(node)
+    queue = [(node, 1, node) for node in children.get(None, ())]
+    for node, depth, root in queue:
+        queue += [(child, depth + 1, root) for child in children.get(ids[node], ())]
+    below, height = [0] * len(ids), [0] * len(ids)
+    for node, depth, _ in reversed(queue):
+        if depth > 1:
+            parent = first[parents[node]]
+            below[parent] += below[node] + 1
+            height[parent] = max(height[parent], height[node] + 1)
+            weights[parent] += weights[node]
+    return [
+        (node, depth, number, root, below[node], height[node], weights[node])
+        for number, (node, depth, root) in enumerate(queue, 1)
+    ]
+
+
+@F.arrow_udf(from_arrow_type(_PLACES))
+def _walk_trees(ids: pa.Array, parents: pa.Array, weights: pa.Array) -> pa.Array:
+    trees = zip(ids.to_pylist(), parents.to_pylist(), weights.to_pylist())
+    return pa.array([_walk(*nodes) for nodes in trees], _PLACES)
+
+
+def _gather(
     comments: DataFrame, tree: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:
-    """Only ids and weights go to Python. The other columns stay in the JVM."""
+    """One row per tree, with its ``nodes`` and their ``places``.
+
+    Only ids and weights go to Python. The other columns stay in the JVM.
+    """
     fields = [*order, *(name for name in comments.columns if name not in (*tree, *order))]
     node = f"struct({', '.join(fields)}, {weight} AS _weight)"
-    places = _tree_walker()("nodes.comment_id", "nodes.parent_id", "nodes._weight")
+    gathered = comments.groupBy(*tree).agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
+    places = _walk_trees("nodes.comment_id", "nodes.parent_id", "nodes._weight")
+    return gathered.withColumn("places", places)
+
+
+def _node_rows(gathered: DataFrame, tree: Sequence[str]) -> DataFrame:
     resolved = """
         inline(transform(places, place -> struct(
             place, nodes[place.node] AS node, nodes[place.root].comment_id AS root_id)))"""
-    return (
-        comments.groupBy(*tree)
-        .agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
-        .withColumn("places", places)
-        .selectExpr(*tree, resolved)
-        .selectExpr(*tree, "node.*", "root_id", "place.* EXCEPT (node, root)")
+    return gathered.selectExpr(*tree, resolved).selectExpr(
+        *tree, "node.*", "root_id", "place.* EXCEPT (node, root)"
     )
 
 

@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from townwire.operators.keys import keep_first, require_key
+from townwire.operators.keys import require_key
 from townwire.operators.nesting import flat_post_export
-from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend, starting_records, upsert
+from townwire.plans.ingest import (
+    ARCHIVE,
+    Delivery,
+    IngestResult,
+    current_archive,
+    extend,
+    starting_records,
+    upsert,
+)
 from townwire.platforms import bluesky
 from townwire.schemas import INGEST_STATE, POST_SHEET
 from townwire.session import checkpoint
@@ -26,22 +34,21 @@ def ingest_bluesky(
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, BLUESKY_SEARCH, BLUESKY_THREAD)
-    existing = stored = store.read(ARCHIVE, starting_records(store, archive, bluesky.SOURCE))
-    if not store.has(ARCHIVE):
-        stored = keep_first(require_key(existing, "platform_id"), "platform_id", ["record_no"])
+    existing = store.read(ARCHIVE, starting_records(store, archive, bluesky.SOURCE))
+    stored = require_key(existing, "platform_id")
     seen = bluesky.seen_ids(store.read(SEEN, state))
 
-    threads = delivery.pages(BLUESKY_THREAD)
-    sightings = bluesky.new_sightings(delivery.sightings(BLUESKY_SEARCH), threads, seen)
+    listed, threads = delivery.sightings(BLUESKY_SEARCH), delivery.pages(BLUESKY_THREAD)
+    sightings = bluesky.new_sightings(listed, threads, seen, measure=store.has(SEEN))
     new = checkpoint(bluesky.bluesky_posts(sightings, threads))
 
     changes = delivery.quarantine(store)
     if not new.isEmpty():
         new_ids = new.where("comment_offset = 0").withColumnRenamed("platform_id", "seen_id")
         changes += [
-            upsert(store, ARCHIVE, stored, new, "platform_id"),
+            upsert(store, stored, new, "platform_id"),
             EXPORT.append(flat_post_export(new)),
             extend(store, SEEN, seen, new_ids),
         ]
     store.commit(*changes)
-    return IngestResult(existing, new, store.read(ARCHIVE, stored))
+    return IngestResult(existing, new, current_archive(store, stored, "platform_id"))

@@ -60,8 +60,13 @@ RUN_LOG = Table(
 )
 
 
-def ingest_source(spark: SparkSession, source: str, data_dir: str, output: str) -> IngestResult:
-    """Run one source's job on the input tables under ``data_dir``."""
+def ingest_source(
+    spark: SparkSession, source: str, data_dir: str, output: str, since_run: int | None = None
+) -> IngestResult:
+    """Run one source's job on the input tables under ``data_dir``.
+
+    ``since_run`` leaves the pages of earlier runs unread, for a job that has ingested them before.
+    """
     job, tables = JOBS[source]
     inputs = {
         argument: (read_optional_table if name in _OPTIONAL_TABLES else read_table)(
@@ -69,7 +74,10 @@ def ingest_source(spark: SparkSession, source: str, data_dir: str, output: str)
         )
         for argument, name in tables.items()
     }
-    return job(read_table(spark, data_dir, "landed_pages"), output=output, **inputs)
+    pages = read_table(spark, data_dir, "landed_pages")
+    if since_run is not None:
+        pages = pages.where(pages.run_id >= since_run)
+    return job(pages, output=output, **inputs)
 
 
 def read_all_archives(
@@ -79,12 +87,11 @@ def read_all_archives(
     return combine_archives(*(Store(spark, f"{output}/{name}").read(ARCHIVE) for name in sources))
 
 
-def _attempt(spark: SparkSession, source: str, data_dir: str, output: str) -> dict[str, object]:
+def _attempt(ingest: Callable[[str], IngestResult], source: str) -> dict[str, object]:
     entry = dict.fromkeys(RUN_LOG.schema) | {"source": source, "started_at": datetime.now(UTC)}
     start = time.monotonic()
     try:
-        result = ingest_source(spark, source, data_dir, f"{output}/{source}")
-        entry |= {"status": SUCCEEDED, **ingest_counts(result).first().asDict()}
+        entry |= {"status": SUCCEEDED, **ingest_counts(ingest(source)).first().asDict()}
     except Exception as error:
         log.exception("Ingesting %s failed", source)
         entry |= {"status": FAILED, "error": f"{type(error).__name__}: {error}"}
@@ -92,7 +99,11 @@ def _attempt(spark: SparkSession, source: str, data_dir: str, output: str) -> di
 
 
 def run_all_ingests(
-    spark: SparkSession, data_dir: str, output: str, sources: Sequence[str] = ACTIVE_SOURCES
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    sources: Sequence[str] = ACTIVE_SOURCES,
+    since_run: int | None = None,
 ) -> DataFrame:
     """Ingest the sources side by side, each into ``<output>/<source>``.
 
@@ -101,9 +112,12 @@ def run_all_ingests(
     """
     if not sources or not set(sources) <= JOBS.keys():
         raise ValueError(f"Name one or more of these sources: {', '.join(JOBS)}")
+
+    def ingest(source: str) -> IngestResult:
+        return ingest_source(spark, source, data_dir, f"{output}/{source}", since_run)
+
     start = time.monotonic()
-    attempts = (partial(_attempt, spark, name, data_dir, output) for name in dict.fromkeys(sources))
-    entries = run_together(spark, attempts)
+    entries = run_together(spark, (partial(_attempt, ingest, it) for it in dict.fromkeys(sources)))
     seconds = time.monotonic() - start
 
     store = Store(spark, f"{output}/runs")

@@ -7,7 +7,7 @@ from townwire.models import parishes
 from townwire.operators import gazetteer
 from townwire.operators.ordering import number_sorted
 from townwire.plans.ingest import Delivery
-from townwire.schemas import GAZETTEER, PARISH_LOOKUPS, empty_table
+from townwire.schemas import GAZETTEER, PARISH_LOOKUPS, STREET_LINE, empty_table
 from townwire.session import checkpoint
 from townwire.sources.endpoints import MAP_WAYS
 from townwire.sources.files import (
@@ -69,9 +69,8 @@ def write_street_list(streets: DataFrame, municipality: str, location: str) -> N
 
 def read_street_list(spark: SparkSession, location: str, municipality: str) -> DataFrame:
     """A two-column street list as the gazetteer of one municipality."""
-    schema = dict.fromkeys(STREET_LIST_HEADERS, "string")
-    listed = read_csv_table(spark, location, schema, SEMICOLON_BOM)
-    return listed.select(F.lit(municipality).alias("municipality"), *schema)
+    listed = read_csv_table(spark, location, STREET_LINE, SEMICOLON_BOM)
+    return listed.select(F.lit(municipality).alias("municipality"), *STREET_LINE)
 
 
 def merge_gazetteer(

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.operators.joins import Keys, as_list, skew_join
-from townwire.operators.keys import apply_overrides, require_key, union_all
+from townwire.operators.keys import (
+    apply_overrides,
+    first_unseen,
+    keep_first,
+    require_key,
+    union_all,
+)
 from townwire.operators.nesting import as_posts, first_records
 from townwire.schemas import LANDED_PAGES, POST, conform, empty_table
 from townwire.session import checkpoint
@@ -89,13 +95,22 @@ def extend(store: Store, table: Table, earlier: DataFrame, new: DataFrame) -> Ch
     return table.append(new if store.has(table) else union_all(earlier, new))
 
 
-def upsert(store: Store, table: Table, stored: DataFrame, new: DataFrame, keys: Keys) -> Change:
-    """Let ``new`` rows replace the ``stored`` rows of their keys.
+def upsert(store: Store, existing: DataFrame, new: DataFrame, keys: Keys) -> Change:
+    """Let ``new`` records replace the archive's ``existing`` records of their keys.
 
-    Most runs replace nothing. They only append, and leave the stored files as they are.
+    Records that predate the store may repeat a key, and only the first of each is taken over. A
+    later run that replaces nothing only appends, and leaves the stored files as they are.
     """
-    if store.has(table):
-        new_keys = new.select(*as_list(keys)).distinct()
-        if skew_join(stored, new_keys, keys, "left_semi", nulls_match=True).isEmpty():
-            return table.append(new)
-    return table.replace(apply_overrides(stored, new, keys, measure=store.has(table)))
+    keys = as_list(keys)
+    if not store.has(ARCHIVE):
+        keyed = (rows.withColumn("_key", F.struct(*keys)) for rows in (existing, new))
+        return ARCHIVE.replace(union_all(first_unseen(*keyed, "_key", ["record_no"]), new))
+    new_keys = new.select(*keys).distinct()
+    if skew_join(existing, new_keys, keys, "left_semi", nulls_match=True, measure=True).isEmpty():
+        return ARCHIVE.append(new)
+    return ARCHIVE.replace(apply_overrides(existing, new, keys, measure=True))
+
+
+def current_archive(store: Store, existing: DataFrame, keys: Keys) -> DataFrame:
+    """The store's archive or, while no run has brought a post, what ``upsert`` would take over."""
+    return store.read(ARCHIVE) if store.has(ARCHIVE) else keep_first(existing, keys, ["record_no"])

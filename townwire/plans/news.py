@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.operators.archives import newest_first
-from townwire.operators.keys import merge_old_wins, union_all, unseen
+from townwire.operators.keys import first_unseen, merge_old_wins, union_all
 from townwire.operators.ordering import number_sorted
 from townwire.operators.periods import SearchCalendar, assign_periods, search_periods
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, starting_records
@@ -13,6 +13,7 @@ from townwire.schemas import POST
 from townwire.session import checkpoint
 from townwire.sources.endpoints import NEWS_FEED
 from townwire.sources.formats import COMMA_LOSSLESS
+from townwire.sources.landing import ARRIVAL
 from townwire.sources.store import Store, Table
 
 ARCHIVE_CSV = Table("archive_csv", POST, COMMA_LOSSLESS)
@@ -42,7 +43,8 @@ def _insert(
     archive: DataFrame | None,
 ) -> IngestResult:
     existing = _stored_archive(store, archive)
-    new = checkpoint(news.news_posts(unseen(candidates, existing, "link"), links, downloads))
+    unstored = first_unseen(candidates, existing, "link", ARRIVAL, measure=store.has(ARCHIVE))
+    new = checkpoint(news.news_posts(unstored, links, downloads))
     has_new = not new.isEmpty()
     if not store.has(ARCHIVE):
         merged = _numbered_newest_first(merge_old_wins(existing, new, "link", ["record_no"]))
@@ -73,7 +75,7 @@ def ingest_news(
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, NEWS_FEED)
-    candidates = news.first_entries(_entries(delivery).where("problem IS NULL"))
+    candidates = _entries(delivery).where("problem IS NULL")
     return _insert(store, delivery, candidates, links, downloads, archive)
 
 

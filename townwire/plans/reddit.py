@@ -1,10 +1,20 @@
 """The Reddit ingest job."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import keep_first
-from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend, starting_records, upsert
+from townwire.plans.ingest import (
+    ARCHIVE,
+    Delivery,
+    IngestResult,
+    current_archive,
+    extend,
+    starting_records,
+    upsert,
+)
 from townwire.platforms import reddit
 from townwire.schemas import INGEST_STATE, POST
 from townwire.session import checkpoint
@@ -17,6 +27,13 @@ HISTORY = Table("history", POST, JSON_LINES)
 MARKS = Table("marks", INGEST_STATE)
 
 
+@dataclass(frozen=True)
+class RedditIngestResult(IngestResult):
+    """The result for the clean archive, with the raw history beside it."""
+
+    history: DataFrame
+
+
 def _unusable(listed: DataFrame) -> DataFrame:
     reason = """
         CASE WHEN coalesce(item_id, '') = '' THEN 'no_id'
@@ -33,7 +50,7 @@ def _latest_per_story(records: DataFrame) -> DataFrame:
 
 def ingest_reddit(
     pages: DataFrame, output: str, archive: DataFrame | None = None, state: DataFrame | None = None
-) -> IngestResult:
+) -> RedditIngestResult:
     """Ingest the posts past each municipality's mark, and move the marks.
 
     The history keeps every sighting. The archive keeps one post per title, author and url, the
@@ -42,22 +59,21 @@ def ingest_reddit(
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, REDDIT_LISTING, REDDIT_COMMENTS)
-    existing = stored = store.read(ARCHIVE, starting_records(store, archive, reddit.SOURCE))
-    if not store.has(ARCHIVE):
-        stored = keep_first(existing, reddit.STORY, ["record_no"])
+    existing = store.read(ARCHIVE, starting_records(store, archive, reddit.SOURCE))
 
     passed, marks = reddit.past_the_mark(
         delivery.sightings(REDDIT_LISTING), store.read(MARKS, state)
     )
-    new = checkpoint(reddit.reddit_posts(checkpoint(passed), delivery.items(REDDIT_COMMENTS)))
+    new = checkpoint(reddit.reddit_posts(checkpoint(passed), delivery.pages(REDDIT_COMMENTS)))
     winners = _latest_per_story(new)
 
     changes = delivery.quarantine(store, _unusable(delivery.items(REDDIT_LISTING)))
     if not new.isEmpty():
         changes += [
             extend(store, HISTORY, existing, new),
-            upsert(store, ARCHIVE, stored, winners, reddit.STORY),
+            upsert(store, existing, winners, reddit.STORY),
             MARKS.replace(marks),
         ]
     store.commit(*changes)
-    return IngestResult(existing, winners, store.read(ARCHIVE, stored))
+    clean = current_archive(store, existing, reddit.STORY)
+    return RedditIngestResult(existing, winners, clean, store.read(HISTORY, existing))

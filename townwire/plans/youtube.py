@@ -11,7 +11,7 @@ from townwire.operators.ordering import number_rows
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend
 from townwire.platforms import youtube
 from townwire.schemas import STORED_COMMENTS, STORED_VIDEOS, conform
-from townwire.session import checkpoint, run_together
+from townwire.session import checkpoint, run_together, stage
 from townwire.sources import endpoints, landing
 from townwire.sources.formats import COMMA_LOSSLESS
 from townwire.sources.store import Store, Table
@@ -29,6 +29,12 @@ class VideoIngestResult(IngestResult):
     added_comments: DataFrame
 
 
+def _stored_lines(store: Store, table: Table, otherwise: DataFrame | None) -> DataFrame:
+    """A flat table, ready to be read many times: its CSV files are parsed only once."""
+    lines = store.read(table, otherwise)
+    return stage(lines) if store.has(table) else lines
+
+
 def _as_next_lines(rows: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
     """The rows in the stored table's columns, numbered on from its last line."""
     last_line = stored.selectExpr("coalesce(max(line_no), 0)").first()[0]
@@ -55,11 +61,12 @@ def ingest_youtube(
         endpoints.YOUTUBE_THREADS,
         endpoints.YOUTUBE_REPLIES,
     )
-    videos, comments = store.read(VIDEOS, videos), store.read(COMMENTS, comments)
+    videos = _stored_lines(store, VIDEOS, videos)
+    comments = _stored_lines(store, COMMENTS, comments)
 
     searched = delivery.items(endpoints.YOUTUBE_SEARCH)
-    found = youtube.new_videos(delivery.sightings(endpoints.YOUTUBE_VIDEOS), searched, videos)
-    found = checkpoint(found)
+    detailed = delivery.sightings(endpoints.YOUTUBE_VIDEOS)
+    found = checkpoint(youtube.new_videos(detailed, searched, videos, measure=store.has(VIDEOS)))
     threads, replies = map(delivery.items, (endpoints.YOUTUBE_THREADS, endpoints.YOUTUBE_REPLIES))
     written = youtube.new_comments(found, threads, replies, comments)
     new_videos, new_comments = run_together(

@@ -7,7 +7,7 @@ from townwire.functions.records import list_length, metrics_of
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import (
     details_for_ids,
-    keep_first,
+    first_unseen,
     known_keys,
     require_key,
     union_all,
@@ -27,20 +27,24 @@ def seen_ids(state: DataFrame) -> DataFrame:
     return state.where(f"source = '{SOURCE}' AND seen_id <> ''")
 
 
-def new_sightings(sightings: DataFrame, thread_pages: DataFrame, state: DataFrame) -> DataFrame:
+def new_sightings(
+    sightings: DataFrame, thread_pages: DataFrame, state: DataFrame, measure: bool = False
+) -> DataFrame:
     """The first sighting of each unseen post whose thread was fetched with it.
 
-    A post whose thread failed is left unseen, so that a later run can bring it.
+    A post whose thread failed is left unseen, so that a later run can bring it. For ``measure`` see
+    ``first_unseen``.
     """
     fetched = thread_pages.selectExpr("run_id", "municipality", "parent_key AS item_id")
-    first = keep_first(details_for_ids(sightings, fetched, FAMILY), "item_id", ARRIVAL)
-    return unseen(first, seen_ids(state), "item_id", "seen_id")
+    complete = details_for_ids(sightings, fetched, FAMILY)
+    seen = seen_ids(state).selectExpr("seen_id AS item_id")
+    return first_unseen(complete, seen, "item_id", ARRIVAL, measure)
 
 
 def bluesky_posts(sightings: DataFrame, thread_pages: DataFrame) -> DataFrame:
-    """Archive records with their direct replies in order. Blocked replies are left out."""
+    """Archive records of distinct posts with their direct replies, without the blocked ones."""
     visible = thread_pages.withColumn("items", F.expr("filter(items, reply -> reply.has_post)"))
-    nested = with_paged_comments(sightings, visible)
+    nested = with_paged_comments(sightings, visible, posts_repeat=False)
     return as_records(nested, SOURCE, metrics_of(likes="likes", replies="comment_count"))
 
 

@@ -29,12 +29,15 @@ def as_records(
     return conform(named, {**POST, **{name: kind for name, kind in posts.dtypes if name in keep}})
 
 
-def with_paged_comments(posts: DataFrame, child_pages: DataFrame) -> DataFrame:
-    """Give each post the items of its child pages as comments, in arrival order."""
+def with_paged_comments(
+    posts: DataFrame, child_pages: DataFrame, posts_repeat: bool = True
+) -> DataFrame:
+    """Give each post the items of its child pages, in arrival order (see ``nest_comments``)."""
     items = landing.unnest_items(child_pages)
     present = set(items.columns)
     comment = comment_of(**{name: it for name, it in _COMMENT_SOURCES.items() if it in present})
     comments = items.withColumn("comment", comment).selectExpr(
         "run_id", "municipality", "parent_key AS item_id", "fetch_id", "pos", "comment"
     )
-    return nest_comments(posts, comments, landing.FAMILY, ["fetch_id", "pos"])
+    order = ["fetch_id", "pos"]
+    return nest_comments(posts, comments, landing.FAMILY, order, posts_repeat=posts_repeat)

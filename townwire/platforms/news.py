@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from townwire.functions.records import metrics_of
 from townwire.functions.text import publisher_from_title
-from townwire.operators.articles import IS_USABLE, extract_article_text
-from townwire.operators.joins import skew_join
-from townwire.operators.keys import details_for_ids, keep_first
+from townwire.operators import articles
+from townwire.operators.joins import prefilter, skew_join
+from townwire.operators.keys import keep_first
 from townwire.platforms.common import as_records
 from townwire.schemas import POST
 from townwire.session import checkpoint
@@ -39,7 +39,9 @@ def with_bodies(entries: DataFrame, links: DataFrame, downloads: DataFrame) -> D
     """
     urls = links.groupBy("link").agg(F.expr("min(url) AS url"))
     resolved = checkpoint(entries.join(urls, "link", "left"))
-    bodies = extract_article_text(details_for_ids(downloads, resolved, "url"))
+    pages = articles.usable_downloads(prefilter(downloads, resolved, "url"))
+    wanted = pages.join(resolved.select("url").distinct(), "url", "left_semi")
+    bodies = articles.choose_article_text(articles.candidate_bodies(wanted))
     return skew_join(resolved, bodies.drop("download_id"), "url", "left")
 
 
@@ -76,7 +78,7 @@ def article_fetch_worklist(entries: DataFrame, links: DataFrame, downloads: Data
     """The links that still lead to no page: the ``step`` to repeat, and how often it was tried."""
     resolved = links.groupBy("link").agg(F.expr("min(url) AS url"), F.expr("count(*) AS resolves"))
     fetched = downloads.groupBy("url").agg(
-        F.expr(f"bool_or({IS_USABLE}) AS has_page"), F.expr("count(*) AS downloads")
+        F.expr(f"bool_or({articles.IS_USABLE}) AS has_page"), F.expr("count(*) AS downloads")
     )
     wanted = entries.select("link").dropna().distinct().join(resolved, "link", "left")
     return (

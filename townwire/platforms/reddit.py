@@ -8,18 +8,17 @@ from townwire.functions.records import comment_of, field_defaults, metrics_of
 from townwire.functions.text import clean_text
 from townwire.operators import marks, trees
 from townwire.operators.keys import details_for_ids, keep_first, unseen
-from townwire.operators.nesting import nest_comments
+from townwire.operators.nesting import COMMENTS_PER_RECORD, attach_comments
 from townwire.platforms.common import as_records
-from townwire.session import checkpoint
 from townwire.sources.endpoints import REDDIT_LISTING
-from townwire.sources.landing import ARRIVAL, FAMILY
+from townwire.sources.landing import ARRIVAL, unnest_items
 
 SOURCE = REDDIT_LISTING.source
 # Stands for the author once an account is gone.
 DELETED_AUTHOR = "Deleted"
 # A repost has a new id, so the clean archive tells posts apart by these fields.
 STORY = ("title", "author", "url")
-TREE = ("run_id", "municipality", "post_id")
+TREE = ("post_id", "run_id", "municipality")
 SIBLING_ORDER = ("fetch_id", "pos")
 
 
@@ -54,21 +53,19 @@ def tree_nodes(items: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def reddit_posts(sightings: DataFrame, comment_items: DataFrame) -> DataFrame:
+def reddit_posts(sightings: DataFrame, comment_pages: DataFrame) -> DataFrame:
     """Archive records with their comments breadth first, and each sighting's place of arrival."""
-    wanted = sightings.selectExpr("run_id", "municipality", "item_id AS post_id")
-    nodes = details_for_ids(tree_nodes(comment_items, "author", "text", "likes"), wanted, TREE)
+    wanted = sightings.selectExpr("item_id AS parent_key", "run_id", "municipality")
+    items = unnest_items(details_for_ids(comment_pages, wanted, wanted.columns))
     comment = comment_of(
-        comment_id="comment_id", parent_id="parent_id", likes="likes", **normalized_fields()
+        comment_id="item_id", parent_id="parent_id", likes="likes", **normalized_fields()
     )
-    comments = checkpoint(
-        trees.flatten_comment_tree(nodes, TREE, SIBLING_ORDER)
-        .withColumn("comment", comment)
-        .selectExpr("run_id", "municipality", "post_id AS item_id", "comment_no", "comment")
-    )
-    posts = sightings.withColumns(normalized_fields() | {"created_at": format_epoch("created_utc")})
+    nodes = tree_nodes(items.withColumn("comment", comment), "comment")
+    lists, viral = trees.breadth_first_lists(nodes, TREE, SIBLING_ORDER, COMMENTS_PER_RECORD)
+    described = {"post_id": F.col("item_id"), "created_at": format_epoch("created_utc")}
+    posts = sightings.withColumns(normalized_fields() | described)
     metrics = metrics_of(upvotes="likes", comments="comment_count")
-    nested = nest_comments(posts, comments, FAMILY, ["comment_no"])
+    nested = attach_comments(posts, lists, viral, TREE)
     return as_records(nested, SOURCE, metrics, ["fetch_id", "pos"])
 
 

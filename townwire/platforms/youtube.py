@@ -9,6 +9,7 @@ from townwire.functions.records import comment_of, metrics_of
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import (
     details_for_ids,
+    first_unseen,
     keep_first,
     known_keys,
     merge_new_wins,
@@ -18,6 +19,7 @@ from townwire.operators.keys import (
 from townwire.operators.nesting import nest_comments
 from townwire.operators.ordering import number_rows, top_rows
 from townwire.platforms.common import as_records
+from townwire.session import checkpoint
 from townwire.sources import landing
 from townwire.sources.endpoints import YOUTUBE_REPLIES, YOUTUBE_THREADS, YOUTUBE_VIDEOS
 from townwire.sources.landing import ARRIVAL, FAMILY
@@ -54,10 +56,15 @@ def first_lines(videos: DataFrame) -> DataFrame:
     return keep_first(require_key(videos, "video_id"), "video_id", ["line_no"])
 
 
-def new_videos(sightings: DataFrame, search_items: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first sighting of each unstored video that a search of the same run asked for."""
-    first = keep_first(details_for_ids(sightings, search_items, FAMILY), "item_id", ARRIVAL)
-    return unseen(youtube_videos(first), stored, "video_id")
+def new_videos(
+    sightings: DataFrame, search_items: DataFrame, stored: DataFrame, measure: bool = False
+) -> DataFrame:
+    """The first sighting of each unstored video that a search of the same run asked for.
+
+    For ``measure`` see ``first_unseen``.
+    """
+    asked_for = youtube_videos(details_for_ids(sightings, search_items, FAMILY))
+    return first_unseen(asked_for, stored, "video_id", ARRIVAL, measure)
 
 
 def parents_with_children(parents: DataFrame, count: str = "comment_count") -> DataFrame:
@@ -65,13 +72,15 @@ def parents_with_children(parents: DataFrame, count: str = "comment_count") -> D
     return parents.where(f"{count} > 0")
 
 
-def youtube_comments(
-    threads: DataFrame, replies: DataFrame, first_by: Sequence[str] = THREAD_ORDER
-) -> DataFrame:
+def youtube_comments(threads: DataFrame, replies: DataFrame) -> DataFrame:
     """Thread and reply items as lines of the comment table, with the ``THREAD_ORDER`` columns.
 
-    Replies that no thread declares are dropped. Each id is kept once, as first met in ``first_by``.
+    Replies that no thread declares are dropped. Each id is kept once, as first met in that order.
     """
+    return keep_first(_comment_lines(threads, replies), "comment_id", THREAD_ORDER)
+
+
+def _comment_lines(threads: DataFrame, replies: DataFrame) -> DataFrame:
     threads = threads.selectExpr(
         "*", "parent_key AS video_id", "fetch_id AS thread_fetch_id", "pos AS thread_pos"
     )
@@ -79,7 +88,7 @@ def youtube_comments(
     # A thread that is listed again claims nothing new, so every reply meets one thread only.
     claims = keep_first(parents_with_children(threads).select(*FAMILY, *thread), FAMILY, thread[1:])
     claims = claims.withColumnRenamed("item_id", "parent_key")
-    claimed = skew_join(replies, claims, ["run_id", "municipality", "parent_key"])
+    claimed = skew_join(replies, claims, ["parent_key", "run_id", "municipality"])
     line = (
         *ARRIVAL,
         *thread,
@@ -92,7 +101,7 @@ def youtube_comments(
     lines = threads.selectExpr(*line, "string(NULL) AS parent_id", "false AS is_reply").union(
         claimed.selectExpr(*line, "parent_key AS parent_id", "true AS is_reply")
     )
-    return keep_first(require_key(lines, "comment_id"), "comment_id", first_by)
+    return require_key(lines, "comment_id")
 
 
 def new_comments(
@@ -100,10 +109,10 @@ def new_comments(
 ) -> DataFrame:
     """The unstored comments that were fetched with the given videos, each at its first arrival."""
     commented = parents_with_children(videos, "comments_count")
-    wanted = commented.selectExpr("run_id", "municipality", "video_id AS parent_key")
-    own_threads = details_for_ids(threads, wanted, wanted.columns)
-    first_by = (*ARRIVAL, "thread_fetch_id", "thread_pos")
-    return unseen(youtube_comments(own_threads, replies, first_by), stored, "comment_id")
+    wanted = commented.selectExpr("video_id AS parent_key", "run_id", "municipality")
+    lines = checkpoint(_comment_lines(details_for_ids(threads, wanted, wanted.columns), replies))
+    arrival = (*ARRIVAL, "thread_fetch_id", "thread_pos")
+    return first_unseen(lines, stored, "comment_id", arrival, measure=True)
 
 
 def youtube_posts(videos: DataFrame, comments: DataFrame) -> DataFrame:
@@ -130,7 +139,8 @@ def youtube_posts(videos: DataFrame, comments: DataFrame) -> DataFrame:
         F.expr("video_id AS item_id"), "line_no", comment.alias("comment")
     )
     metrics = metrics_of(views="views", likes="likes", comments="comments_count")
-    return as_records(nest_comments(posts, lines, "item_id", ["line_no"]), SOURCE, metrics)
+    nested = nest_comments(posts, lines, "item_id", ["line_no"], posts_repeat=False)
+    return as_records(nested, SOURCE, metrics)
 
 
 def refresh_videos(stored: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -1,12 +1,28 @@
 """The ingest jobs, each returning the archive that it leaves behind."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townwire.operators.keys import union_all
 from townwire.operators.nesting import comment_rows, first_records, unnest_comments
 from townwire.plans import collection
 from townwire.plans.ingest import IngestResult
-from townwire.session import work_folder
+from townwire.plans.quality import report_quality
+from townwire.session import run_together, work_folder
+
+_REDDIT_COLUMNS = (
+    "title",
+    "author",
+    "url",
+    "platform_id",
+    "run_id",
+    "text",
+    "created_at",
+    "metrics.upvotes",
+    "n_comments",
+)
 
 
 def _ingest(spark: SparkSession, data_dir: str, source: str) -> IngestResult:
@@ -53,17 +69,12 @@ def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reddit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean Reddit archive: the newest post for each title, author and url."""
-    return first_records(_ingest(spark, data_dir, "reddit").archive).selectExpr(
-        "title",
-        "author",
-        "url",
-        "platform_id",
-        "run_id",
-        "text",
-        "created_at",
-        "metrics.upvotes",
-        "n_comments",
-    )
+    return first_records(_ingest(spark, data_dir, "reddit").archive).select(*_REDDIT_COLUMNS)
+
+
+def reddit_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw Reddit history: every stored record and every sighting past the mark."""
+    return first_records(_ingest(spark, data_dir, "reddit").history).select(*_REDDIT_COLUMNS)
 
 
 def reddit_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +162,10 @@ def run_all_ingests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the four active sources, and report each one's status, counts and duration."""
     report = collection.run_all_ingests(spark, data_dir, work_folder(spark, "ingests"))
     return report.select("source", "status", "error", "existing", "added", "accumulated", "seconds")
+
+
+def quality_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily routine: ingest the active sources, then profile the archives that they leave."""
+    jobs = (partial(_ingest, spark, data_dir, source) for source in collection.ACTIVE_SOURCES)
+    records = union_all(*(result.archive for result in run_together(spark, jobs)))
+    return report_quality(records, work_folder(spark, "quality")).profile

@@ -83,7 +83,7 @@ SELECT row_number() OVER (ORDER BY {parsed_time("created_at")} DESC NULLS LAST,
        AS sort_no, *
 FROM merged"""
 
-INGEST_REDDIT = f"""
+_REDDIT_HISTORY = f"""
 WITH RECURSIVE {LANDING}, {TREES}, {MARKS},
 history AS (
     SELECT title, coalesce(author, 'Deleted') AS author, item ->> 'url' AS url, id AS platform_id,
@@ -97,8 +97,11 @@ history AS (
     UNION ALL
     SELECT title, author, url, platform_id, NULL, text, created_at, metrics.upvotes,
            coalesce(len(comments), 0), [record_no]
-    FROM post_archive WHERE dataset = 'reddit')
-SELECT * EXCLUDE (place) FROM history
+    FROM post_archive WHERE dataset = 'reddit')"""
+
+REDDIT_RAW_HISTORY = f"{_REDDIT_HISTORY} SELECT * EXCLUDE (place) FROM history"
+
+INGEST_REDDIT = f"""{REDDIT_RAW_HISTORY}
 {first_per("title, author, url", "run_id DESC NULLS LAST, place")}"""
 
 REDDIT_POSTS = f"""

@@ -11,6 +11,8 @@ from townwire.sources import landing
 from townwire.sources.endpoints import REDDIT_COMMENTS, REDDIT_LISTING
 from townwire.sources.tables import read_table, read_tables
 
+_COMMENT = ("run_id", "municipality", "post_id", "comment_id")
+
 
 def _nodes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     pages = read_table(spark, data_dir, "landed_pages")
@@ -24,9 +26,7 @@ def flatten_comment_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         trees.flatten_comment_tree(nodes, TREE, SIBLING_ORDER)
         .withColumns(field_defaults({"author": reddit.DELETED_AUTHOR}))
-        .selectExpr(
-            *TREE, "comment_id", "parent_id", "depth", "comment_no", "author", "likes AS upvotes"
-        )
+        .selectExpr(*_COMMENT, "parent_id", "depth", "comment_no", "author", "likes AS upvotes")
     )
 
 
@@ -34,7 +34,7 @@ def reply_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many replies, levels and upvotes hang below each comment."""
     totals = trees.subtree_totals(_nodes(spark, data_dir, "likes"), TREE, SIBLING_ORDER, "likes")
     return totals.withColumnRenamed("subtree_total", "subtree_upvotes").select(
-        *TREE, "comment_id", "root_id", "n_descendants", "height", "subtree_upvotes"
+        *_COMMENT, "root_id", "n_descendants", "height", "subtree_upvotes"
     )
 
 
@@ -43,3 +43,11 @@ def posts_lost_to_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, *stored = read_tables(spark, data_dir, "landed_pages", "ingest_state", "post_archive")
     sightings = checkpoint(landing.sightings(pages, ["title", "created_utc"], [REDDIT_LISTING]))
     return reddit.posts_lost_to_mark(sightings, *stored)
+
+
+def reddit_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality's mark after the landed runs: where its next collection can stop."""
+    pages, state = read_tables(spark, data_dir, "landed_pages", "ingest_state")
+    sightings = landing.sightings(pages, ["created_utc"], [REDDIT_LISTING])
+    _, marks = reddit.past_the_mark(sightings, state)
+    return marks.select("municipality", "mark")

@@ -54,3 +54,10 @@ FROM marked
 WHERE id NOT IN (SELECT id FROM marked WHERE passes)
   AND NOT EXISTS (FROM post_archive a WHERE dataset = 'reddit' AND a.platform_id = id)
 {first_per("id", ARRIVAL)}"""
+
+REDDIT_HIGH_WATER_MARKS = f"""
+WITH {LANDING}
+SELECT municipality, max(mark) AS mark
+FROM (SELECT source, municipality, mark FROM ingest_state
+      UNION ALL SELECT source, municipality, created_utc FROM sightings)
+WHERE source = 'reddit' AND mark IS NOT NULL GROUP BY municipality"""

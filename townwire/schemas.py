@@ -136,7 +136,8 @@ PARISH_LOOKUPS = {
     "postcode": "bigint",
     **_text("name", "parish"),
 }
-GAZETTEER = _text("municipality", "street", "parish")
+STREET_LINE = _text("street", "parish")
+GAZETTEER = {"municipality": "string", **STREET_LINE}
 STORED_STREETS = {"line_no": "bigint", **GAZETTEER}
 
 INPUT_TABLES = {

@@ -1,12 +1,13 @@
 """Session settings, the shared working folder, and helpers for running Spark actions."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -42,6 +43,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return configure(SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate())
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that call them, so none has to import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of, list_length
 from townwire.schemas import COMMENT, INGEST_STATE, POST, Schema, conform, struct_of
-from townwire.session import checkpoint
-from townwire.sources.files import read_csv_table, read_json_archive, read_json_snapshot
+from townwire.sources.files import (
+    read_csv_table,
+    read_json_archive,
+    read_json_snapshot,
+    read_whole_texts,
+)
+from townwire.sources.formats import COMMA, Csv
 from townwire.sources.store import current_paths
 
 # The other names under which collectors store a comment's fields.
@@ -19,7 +24,8 @@ COMMENT_ALIASES = {
 _ALIASED = {alias: COMMENT[name] for name, aliases in COMMENT_ALIASES.items() for alias in aliases}
 _ANY_COMMENTS = f"array<{struct_of(COMMENT | _ALIASED)}>"
 _ARRAY_ELEMENT = {**POST, "comments": _ANY_COMMENTS, "replies": _ANY_COMMENTS}
-_RECORD = {**POST, "is_record": "boolean"}
+_RECORD = {**POST, "is_record": "boolean", "file": "string"}
+_STATE = {**INGEST_STATE, "file": "string"}
 
 
 def _common_comment(stored: Column) -> Column:
@@ -30,7 +36,7 @@ def _common_comment(stored: Column) -> Column:
 def read_array_archive(spark: SparkSession, location: str) -> DataFrame:
     """``POST`` records from JSON array files in which each platform has its own comment shape.
 
-    A record without a ``record_no`` takes its place in its file.
+    A record without a ``record_no`` takes its place in its ``file``.
     """
     comments = F.transform(F.coalesce("comments", "replies"), _common_comment)
     records = read_json_archive(spark, location, _ARRAY_ELEMENT).withColumn("comments", comments)
@@ -54,16 +60,25 @@ def read_archive(spark: SparkSession, location: str, dataset: str) -> DataFrame:
     return records.withColumn("dataset", F.lit(dataset))
 
 
-def read_numbered_csv(spark: SparkSession, file: str, schema: Schema) -> DataFrame:
-    """The rows of one append-only CSV file, with their place in it as ``line_no``.
+def read_numbered_csv(
+    spark: SparkSession, location: str, schema: Schema, dialect: Csv = COMMA
+) -> DataFrame:
+    """The rows of append-only CSV files, with their ``file`` and a unique ``line_no``.
 
-    Such a file is never split between tasks, so its rows are read in their stored order.
+    Such a file is never split between tasks, so the numbers rise in its stored order.
     """
-    lines = read_csv_table(spark, file, schema)
-    return checkpoint(lines.withColumn("line_no", F.monotonically_increasing_id() + 1))
+    placed = {"file": F.input_file_name(), "line_no": F.monotonically_increasing_id() + 1}
+    return read_csv_table(spark, location, schema, dialect).withColumns(placed)
 
 
 def read_seen_ids(spark: SparkSession, location: str, source: str) -> DataFrame:
-    """A JSON array of ids as rows of the ingest state."""
-    ids = read_json_archive(spark, location, {}).selectExpr("stray_value AS seen_id")
-    return conform(ids.withColumn("source", F.lit(source)), INGEST_STATE)
+    """JSON arrays of ids as rows of the ingest state, with their ``file``."""
+    ids = read_json_archive(spark, location, {}).selectExpr("file", "stray_value AS seen_id")
+    return conform(ids.withColumn("source", F.lit(source)), _STATE)
+
+
+def read_mark(spark: SparkSession, location: str, source: str) -> DataFrame:
+    """JSON objects that hold one time, under any name, as rows of the state with their ``file``."""
+    mark = "array_max(map_values(from_json(text, 'map<string, double>'))) AS mark"
+    marks = read_whole_texts(spark, location).selectExpr("file", mark)
+    return conform(marks.withColumn("source", F.lit(source)), _STATE)

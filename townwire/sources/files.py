@@ -49,6 +49,15 @@ def read_first_available(
     return empty_table(spark, {**schema, "loaded_from": "string"})
 
 
+def read_whole_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``file`` at a location with its ``text``, in valid UTF-8 without a byte-order mark."""
+    if not (paths := current_paths(spark, location)):
+        return empty_table(spark, {"file": "string", "text": "string"})
+    text = r"regexp_replace(make_valid_utf8(value), '^\\uFEFF', '') AS text"
+    contents = configure(spark).read.text(paths, wholetext=True)
+    return contents.selectExpr("_metadata.file_path AS file", text)
+
+
 def read_json_archive(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """One row per element of files that each hold one JSON array.
 
@@ -59,15 +68,11 @@ def read_json_archive(spark: SparkSession, location: str, schema: Schema) -> Dat
     An array cannot be split, so each file is one task's work and has to fit its memory. The jobs
     themselves write JSON Lines, which has no such limit.
     """
-    if paths := current_paths(spark, location):
-        texts = configure(spark).read.text(paths, wholetext=True)
-        texts = texts.selectExpr("_metadata.file_path AS file", "value")
-    else:
-        texts = empty_table(spark, {"file": "string", "value": "string"})
-    text = r"regexp_replace(make_valid_utf8(value), '^\\uFEFF', '')"
-    elements = f"posexplode(from_json({text}, 'array<variant>')) AS (element_no, element)"
+    elements = "posexplode_outer(from_json(text, 'array<variant>')) AS (element_no, element)"
     return (
-        texts.selectExpr("file", elements)
+        read_whole_texts(spark, location)
+        .selectExpr("file", elements)
+        .where("element_no IS NOT NULL")
         .selectExpr("*", f"try_variant_get(element, '$', '{struct_of(schema)}') AS record")
         .selectExpr(
             "file",

@@ -21,7 +21,7 @@ CRAWL = ("run_id", "municipality", "source", "kind", "parent_key")
 REQUEST = (*CRAWL, "page_no")
 ARRIVAL = ("run_id", "fetch_id", "pos")
 # Ties an item to its child pages, once their ``parent_key`` is called ``item_id``.
-FAMILY = ("run_id", "municipality", "item_id")
+FAMILY = ("item_id", "run_id", "municipality")
 
 
 def latest_run_first() -> list[Column | str]:

@@ -55,17 +55,25 @@ def table_for(rows: DataFrame, name: str, format: Format = PARQUET, *partition_b
 
 
 class Store:
-    """The tables under ``root``, as of the last commit before this object was made."""
+    """The tables under ``root``, as of the last commit before this object was made.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A stream names the ``batch`` that it is working on. ``is_replay`` then tells whether that very
+    batch has made the last commit already.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, batch: str | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
-        self._files = Files(spark, self.root)
         self.version = 0
+        self.is_replay = False
+        self._batch = batch
+        self._files = Files(spark, self.root)
         self._tables: dict[str, list[str]] = {}
         if newest := self._files.last_name(f"{self.root}/_commits/*.json"):
+            last = json.loads(self._files.read_bytes(f"{self.root}/_commits/{newest}"))
             self.version = int(newest.removesuffix(".json"))
-            self._tables = json.loads(self._files.read_bytes(f"{self.root}/_commits/{newest}"))
+            self.is_replay = batch is not None and batch == last["batch"]
+            self._tables = last["tables"]
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's rows, oldest first."""
@@ -120,7 +128,7 @@ class Store:
         # Marks the root as a store, so that an unfinished first commit is not read as plain files.
         self._files.make_folder(f"{self.root}/_commits")
         run_together(self.spark, writes)
-        listing = json.dumps(tables, indent=1)
+        listing = json.dumps({"batch": self._batch, "tables": tables}, indent=1)
         self._files.publish_text(f"{self.root}/_commits/{version}.json", listing)
         self.version, self._tables = self.version + 1, tables
 
@@ -134,13 +142,13 @@ def _write(change: Change, folder: str) -> None:
 def current_paths(spark: SparkSession, location: str) -> list[str]:
     """What to read for a location, or nothing if it does not exist.
 
-    A location is a table of a store (``<root>/<table>``), a store with a single table, or a plain
-    file or folder.
+    A location is a table of a store (``<root>/<table>``), a store with a single table, a plain
+    file or folder, or a pattern with ``*`` that matches such.
     """
     location = str(location).rstrip("/")
     files = Files(spark, location)
     if not files.exists(location):
-        return []
+        return [location] if "*" in location and files.last_name(location) else []
     if files.exists(f"{location}/_commits"):
         return Store(spark, location).folders(SOLE_TABLE)
     parent, _, name = location.rpartition("/")

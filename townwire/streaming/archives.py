@@ -1,17 +1,16 @@
 """Streams that fold every batch of pages into a stored table.
 
-A batch writes only the rows that it changes. What it would change is decided against the stored
-table itself, so a replayed batch finds nothing to do.
+A batch appends only the rows that it brings, and one that is replayed after a stop is skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from townwire.functions.text import ColumnOrName
-from townwire.operators.keys import keep_first, require_key, union_all, unseen
+from townwire.operators.keys import first_unseen, keep_first, require_key, union_all
 from townwire.platforms import bluesky, news, reddit
 from townwire.schemas import INGEST_STATE
 from townwire.session import checkpoint
@@ -56,10 +55,15 @@ def stream_into_archive(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Fill ``table`` with ``start_from`` if it is new, then let ``merge`` fold in each batch."""
+
+    def merge_once(store: Store, batch: DataFrame) -> None:
+        if not store.is_replay:
+            merge(store, batch)
+
     store = Store(pages.sparkSession, output)
     if start_from is not None and not store.has(table):
         store.commit(table.replace(start_from))
-    return commit_each_batch(pages, merge, output, interval)
+    return commit_each_batch(pages, merge_once, output, interval)
 
 
 def _first_stored(archive: DataFrame, dataset: str, key: str, *columns: str) -> DataFrame:
@@ -67,34 +71,34 @@ def _first_stored(archive: DataFrame, dataset: str, key: str, *columns: str) ->
     return keep_first(records.select(key, "record_no", *columns), key, ["record_no"])
 
 
-def _newest_version_first() -> Sequence[ColumnOrName]:
-    return [F.isnull("run_id"), *landing.latest_run_first()]
-
-
 def _current(versions: DataFrame) -> DataFrame:
-    return keep_first(versions, "platform_id", _newest_version_first())
+    return keep_first(versions, "platform_id", [F.isnull("run_id"), *landing.latest_run_first()])
 
 
 def upsert_posts(store: Store, pages: DataFrame, compact_every: int = COMPACT_EVERY) -> None:
-    """Store those Bluesky posts of a batch that are newer than every stored version of them."""
+    """Append the newest version of each Bluesky post in a batch, without reading the stored ones.
+
+    Readers pick the winner among a post's versions, so a batch costs the same however large the
+    archive is. Every ``compact_every`` batches the losers are cleared out.
+    """
     fields = ("author", "text", "created_at", "likes", "comment_count")
     sighted = sound_sightings(pages, [BLUESKY_SEARCH], *fields)
     sighted = sighted.withColumnRenamed("comment_count", "replies").select(*POST_VERSIONS.schema)
-    stored = store.read(POST_VERSIONS)
-    rank = F.struct(*_newest_version_first())
-    best = stored.groupBy("platform_id").agg(F.min(rank).alias("best"))
-    compared = _current(sighted).join(best, "platform_id", "left")
-    newer = checkpoint(compared.where(F.isnull("best") | (rank < F.col("best"))).drop("best"))
-    if newer.isEmpty():
+    newest = checkpoint(_current(sighted))
+    if newest.isEmpty():
         return
     if len(store.folders(POST_VERSIONS.name)) < compact_every:
-        store.commit(POST_VERSIONS.append(newer))
+        store.commit(POST_VERSIONS.append(newest))
     else:
-        store.commit(POST_VERSIONS.replace(_current(union_all(stored, newer))))
+        store.commit(POST_VERSIONS.replace(_current(union_all(store.read(POST_VERSIONS), newest))))
 
 
 def stream_upsert_archive(
-    pages: DataFrame, output: str, archive: DataFrame | None = None, interval: str | None = None
+    pages: DataFrame,
+    output: str,
+    archive: DataFrame | None = None,
+    interval: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the newest version of every Bluesky post. Read them with ``read_current_posts``.
 
@@ -103,7 +107,8 @@ def stream_upsert_archive(
     fields = ("municipality", "author", "text", "created_at", "metrics.likes", "metrics.replies")
     if archive is not None:
         archive = _first_stored(archive, bluesky.SOURCE, "platform_id", *fields)
-    return stream_into_archive(pages, output, POST_VERSIONS, upsert_posts, archive, interval)
+    upsert = partial(upsert_posts, compact_every=compact_every)
+    return stream_into_archive(pages, output, POST_VERSIONS, upsert, archive, interval)
 
 
 def read_current_posts(spark: SparkSession, output: str) -> DataFrame:
@@ -114,8 +119,9 @@ def read_current_posts(spark: SparkSession, output: str) -> DataFrame:
 def insert_news(store: Store, pages: DataFrame) -> None:
     """Store the complete feed entries of a batch whose link is not stored yet."""
     entries = news.feed_entries(landing.unnest_pages(pages, [NEWS_FEED])).where("problem IS NULL")
-    first = news.first_entries(entries.select(*NEWS_ENTRIES.schema, "fetch_id", "pos"))
-    new = checkpoint(unseen(first, store.read(NEWS_ENTRIES), "link"))
+    entries = checkpoint(entries.select(*NEWS_ENTRIES.schema, "fetch_id", "pos"))
+    stored = store.read(NEWS_ENTRIES)
+    new = checkpoint(first_unseen(entries, stored, "link", landing.ARRIVAL, measure=True))
     if not new.isEmpty():
         store.commit(NEWS_ENTRIES.append(new))
 

@@ -68,13 +68,13 @@ def stream_unseen_posts(
 
 
 def stream_posts_with_threads(
-    pages: DataFrame, output: str, interval: str | None = None, spread: int = 1
+    pages: DataFrame, output: str, interval: str | None = None, spread: int = 4
 ) -> StreamingQuery:
     """Append each pair of a Bluesky sighting and its thread page to ``PAIRS`` once both are in.
 
-    Adaptive execution cannot split a stream's hot key. If one post may be listed very often within
-    a single run, ``spread`` deals its sightings out to that many tasks, each of which keeps a copy
-    of the thread's row. The value must not change between restarts.
+    Adaptive execution cannot split a stream's hot key. A post's sightings are therefore dealt out
+    to ``spread`` tasks, each of which keeps a copy of the thread's row. Raise it with the size of
+    the cluster, but not between restarts.
     """
     family = ["run_id", "municipality", "platform_id"]
     posts = sound_sightings(pages, [BLUESKY_SEARCH], "author")

@@ -17,6 +17,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -64,10 +66,11 @@ def commit_each_batch(
 ) -> StreamingQuery:
     """Hand every batch to ``apply``, together with the store at ``output``.
 
-    After a stop Spark delivers the last batch again, so applying it twice must change nothing.
+    After a stop Spark delivers the last batch again, which ``Store.is_replay`` shows.
     """
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        apply(Store(batch.sparkSession, output), batch)
+    def on_batch(batch: DataFrame, number: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(Store(batch.sparkSession, output, f"{query}/{number}"), batch)
 
     return _start(rows, rows.writeStream.outputMode(mode).foreachBatch(on_batch), output, interval)
