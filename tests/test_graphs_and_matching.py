@@ -57,6 +57,16 @@ def test_trees_are_numbered_breadth_first(spark, forest, max_gathered):
     assert values(flat, "tree", "comment_id", "depth", "comment_no") == sorted(expected)
 
 
+def test_small_trees_come_as_lists_and_large_ones_as_rows(spark, forest):
+    paths, expected = paths_from_top(forest), {}
+    for tree, own in sorted(paths, key=lambda key: (len(paths[key]), paths[key])):
+        expected.setdefault(tree, []).append(own)
+    nodes = table(spark, NODES, forest).selectExpr("*", "comment_id AS comment")
+    lists, rows = trees.breadth_first_lists(nodes, ["tree"], ["arrival"], limit=100)
+    assert values(lists, "tree", "comments") == [(1, expected[1]), (3, expected[3])]
+    assert values(rows, "comment_no", "comment") == list(enumerate(expected[2], 1))
+
+
 @pytest.mark.parametrize("max_gathered", [10, 1000])
 def test_subtrees_are_summed(spark, forest, max_gathered):
     paths, expected = paths_from_top(forest), []

@@ -139,6 +139,34 @@ def test_reddit_keeps_a_history_and_lets_a_later_repost_win(spark, tmp_path):
     assert values(store.read(QUARANTINE), "pos", "reason") == [(2, "no_id"), (3, "no_time")]
 
 
+def test_a_viral_reddit_thread_stays_whole_and_breadth_first(spark, tmp_path):
+    size = COMMENTS_PER_RECORD + 7
+    # Node n hangs from node n // 2, so counting up is breadth first. The deep half lands first.
+    nodes = [
+        {"id": str(n), "parent_id": str(n // 2) if n > 1 else None, "score": n}
+        for n in range(1, size + 1)
+    ]
+    listed = [{"id": name, "title": name, "created_utc": 1} for name in ("viral", "viral", "quiet")]
+    pages = landed(
+        spark,
+        page(1, "reddit hot", {"items": listed}),
+        page(2, "reddit comments", {"items": nodes[4999:]}, parent_key="viral"),
+        page(3, "reddit comments", {"items": nodes[:4999]}, parent_key="viral", page_no=2),
+        page(4, "reddit comments", {"items": nodes[:2]}, parent_key="quiet"),
+    )
+    result = reddit.ingest_reddit(pages, tmp_path)
+    assert values(comment_rows(result.archive), "platform_id", "comment_no", "comment.likes") == [
+        *(("quiet", n, n) for n in (1, 2)),
+        *(("viral", n, n) for n in range(1, size + 1)),
+    ]
+    assert values(result.history, "size(comments)") == [2, 7, 7, *[COMMENTS_PER_RECORD] * 2]
+
+
+def test_a_jobs_own_archive_is_refused_as_a_starting_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="its folder as the output"):
+        bluesky.ingest_bluesky(landed(spark), tmp_path, Store(spark, tmp_path).read(ARCHIVE))
+
+
 def test_news_is_written_newest_first_and_recovers_from_its_csv(spark, tmp_path):
     first = page(1, "news feed", feed(("a", "A - Sol", "2026-01-02"), ("x", None, "2026-01-01")))
     later = feed(("a", "other", "2026-02-01"), ("b", "B", "ontem"), ("c", "C", "2026-03-01"))
@@ -204,6 +232,18 @@ def test_youtube_appends_in_thread_order_and_refreshes_on_request(spark, tmp_pat
     ]
 
 
+def test_a_cap_admits_videos_in_search_order(spark, tmp_path):
+    names = ("old", "z", "z", "b", "a")
+    pages = landed(
+        spark,
+        page(1, "youtube search", {"items": [{"id": {"videoId": it}} for it in names]}),
+        page(2, "youtube videos", {"items": [{"id": it} for it in sorted(names)]}),
+    )
+    videos = table(spark, INPUT_TABLES["stored_videos"], [(1, "Alvor", "old")])
+    result = youtube.ingest_youtube(pages, tmp_path, videos, cap=3)
+    assert values(result.archive, "platform_id") == ["b", "old", "z"]
+
+
 def test_a_viral_video_stays_whole_in_the_archive_and_the_reports(spark, tmp_path):
     size = 2 * COMMENTS_PER_RECORD + 5
     lines = [(2, "Alvor", "viral"), (1, "Alvor", "quiet")]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import table, values
-from townwire.operators import keys, marks, nesting, ordering
+from townwire.operators import joins, keys, marks, nesting, ordering
 
 key_lists = st.lists(st.sampled_from([None, "", "a", "A", "a ", "b", "c"]), min_size=4, max_size=12)
 
@@ -50,6 +50,21 @@ def test_comparisons_by_key_ignore_repeats_and_empty_keys(spark):
     assert values(keys.details_for_ids(batch, known, "key"), "key") == ["", "a"]
 
 
+@pytest.mark.parametrize(("measure", "broadcast_bytes"), [(False, 0), (True, 0), (True, 10**6)])
+def test_each_unseen_key_keeps_its_first_row(spark, monkeypatch, measure, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    batch = keyed(spark, ["a", "b", "b", "A", None, None], "new")
+    known = keyed(spark, ["a", "a", "c", None], "old")
+    found = keys.first_unseen(batch, known, "key", ["place"], measure)
+    assert by_key(found) == {"b": (1, "new"), "A": (3, "new"), None: (4, "new")}
+
+
+def test_keys_of_several_columns_stay_apart_when_their_hashes_agree(spark):
+    rows = [("x", None, 2), (None, "x", 3), ("x", None, 1), (None, None, 4)]
+    first = keys.keep_first(table(spark, "a string, b string, n int", rows), ["a", "b"], ["n"])
+    assert values(first, *first.columns) == [(None, None, 4), (None, "x", 3), ("x", None, 1)]
+
+
 def test_overrides_replace_every_row_of_their_key(spark):
     base = keyed(spark, ["a", "a", "b", None], "old")
     merged = keys.apply_overrides(base, keyed(spark, ["a", "c", None], "new"), "key")
@@ -76,7 +91,7 @@ def weighted_rows():
     return [(chance.choice(["hot"] * 3 + ["a", "b", None]), n, chance.randrange(4)) for n in places]
 
 
-@pytest.mark.parametrize("block_size", [10, 10**6])
+@pytest.mark.parametrize("block_size", [10, 200, 10**6])
 def test_running_totals_do_not_depend_on_the_blocks(spark, weighted_rows, block_size):
     expected, so_far = [], Counter()
     for name, place, weight in weighted_rows:
@@ -106,7 +121,8 @@ def test_numbering_continues_across_partitions(spark, weighted_rows, settings):
         assert dict(values(top, "place", "n")) == {at: n for at, n in expected.items() if n <= 3}
 
 
-def test_long_comment_lists_continue_in_further_records(spark):
+@pytest.mark.parametrize("posts_repeat", [True, False])
+def test_long_comment_lists_continue_in_further_records(spark, posts_repeat):
     sizes = {"none": 0, "full": 3, "long": 7, "orphan": 2}
     comments = [(post, n, f"{post}{n}") for post in sizes for n in range(1, sizes[post] + 1)]
     nested = nesting.nest_comments(
@@ -115,6 +131,7 @@ def test_long_comment_lists_continue_in_further_records(spark):
         "post",
         ["comment_no"],
         per_record=3,
+        posts_repeat=posts_repeat,
     )
     assert values(nested, "post", "comment_offset", "n_comments", "comments") == [
         (None, 0, 0, []),

@@ -1,12 +1,16 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tests.support import data_dir
-from townwire.operators import joins, keys
+from townwire.models import article_body
+from townwire.operators import articles, joins, keys, nesting, trees
 from townwire.queries import archives, news, pages, quality, streets, videos
 
 
@@ -49,6 +53,36 @@ def test_copies_are_dropped_before_the_shuffle(hot_rows):
     assert plan.index("Exchange") < plan.index("partial_min_by")
 
 
+def test_stored_keys_are_not_shuffled_for_a_small_batch(spark, hot_rows, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    narrowed = joins.prefilter(hot_rows, spark.range(50_000, 50_003).toDF("key"), "key")
+    assert "hashpartitioning" not in plan_of(narrowed)
+    assert narrowed.count() == 3
+
+
+def test_comments_of_distinct_posts_are_shuffled_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    posts = spark.range(100).toDF("post")
+    comments = spark.range(1000).selectExpr("id DIV 10 AS post", "id", "string(id) AS comment")
+    nested = nesting.nest_comments(posts, comments, "post", ["id"], posts_repeat=False)
+    assert plan_of(nested).count("Exchange") == 2
+
+
+def test_a_page_goes_to_python_once(spark):
+    plan = plan_of(news.extract_article_text(spark, data_dir()))
+    assert re.findall(r"\w+Python|_find_candidates", plan) == [
+        "ArrowEvalPython",
+        "_find_candidates",
+    ]
+
+
+def test_tasks_do_not_need_the_package_installed(tmp_path):
+    udfs = (articles._find_candidates, article_body._cut_into_blocks, trees._walk_trees)
+    load = "import pickle, sys; sys.modules['townwire'] = None; pickle.load(sys.stdin.buffer)"
+    pickled = cloudpickle.dumps([udf.func for udf in udfs])
+    subprocess.run([sys.executable, "-c", load], input=pickled, cwd=tmp_path, check=True)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     plan = plan_of(archives.most_discussed_posts(spark, data_dir()))
     assert re.search("WindowGroupLimit .* 10, Partial", plan)

@@ -48,6 +48,14 @@ def test_each_post_is_emitted_once(spark, run_stream):
     ]
 
 
+def test_with_a_horizon_old_ids_are_forgotten(spark, run_stream):
+    # A page is fetched as many minutes after the start as its number says.
+    deliveries = [[search(1, "a")], [search(2, "a"), search(500, "b")], [search(501, "a", "b")]]
+    output = run_stream(posts.stream_unseen_posts, deliveries, horizon="1 hour")
+    emitted = values(read_appended(spark, posts.NEW_POSTS, output), "platform_id", "fetch_id")
+    assert emitted == [("a", 1), ("a", 501), ("b", 500)]
+
+
 def test_posts_and_threads_wait_for_each_other_across_restarts(spark, run_stream):
     def thread(fetch_id: int, uri: str, **columns) -> dict:
         replies = {"thread": {"replies": [{"post": {}}, {"blocked": True}]}}

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townwire.operators.periods import SearchCalendar
 from townwire.operators.runs import SUCCEEDED
-from townwire.plans import collection, gazetteer, takeover
+from townwire.plans import collection, exports, gazetteer, takeover
 from townwire.plans.news import backfill_news
-from townwire.plans.quality import report_archive_files
+from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
+from townwire.plans.youtube import refresh_stored_videos
 from townwire.queries import archives, ingests, news, pages, quality, reddit, streets, videos
 from townwire.schemas import INPUT_TABLES
 from townwire.session import build_session
@@ -28,6 +29,14 @@ Query = Callable[[SparkSession, str], DataFrame]
 QUERY_MODULES = (archives, ingests, news, pages, quality, reddit, streets, videos)
 SHOWN_ROWS = 50
 
+# The jobs that rewrite a single input table, with that table and what they do.
+REWRITES = {
+    "compact-archive": (exports.compact_archive, "post_archive", "drop repeats, newest first"),
+    "export-posts": (exports.export_flat_posts, "post_archive", "write the posts as a flat sheet"),
+    "validate-posts": (quarantine_invalid_posts, "post_archive", "set invalid records aside"),
+    "unify-posts": (exports.write_common_posts, "landed_pages", "write the common post table"),
+    "reject-pages": (exports.quarantine_pages, "landed_pages", "set unusable pages aside"),
+}
 # Each stream's job, the table whose files land in its inbox, and the tables that it starts from.
 STREAMS = {
     "unseen-posts": (posts.stream_unseen_posts, "landed_pages", ["ingest_state"]),
@@ -68,6 +77,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(backfill_news(*inputs, f"{args.output}/news", calendar, archive).orderBy("period_start"))
 
 
+def _refresh_videos(spark: SparkSession, args: argparse.Namespace) -> None:
+    landed = read_table(spark, args.data, "landed_pages")
+    stored = read_optional_table(spark, args.data, "stored_videos")
+    _show(refresh_stored_videos(landed, f"{args.output}/youtube", stored).groupBy("action").count())
+
+
+def _rewrite(spark: SparkSession, args: argparse.Namespace) -> None:
+    rewrite, table, _ = REWRITES[args.command]
+    _show(rewrite(read_table(spark, args.data, table), args.output))
+
+
 def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(*report_archive_files(spark, dict(args.archive), args.output))
 
@@ -76,7 +96,10 @@ def _build_gazetteer(spark: SparkSession, args: argparse.Namespace) -> None:
     registry = args.registry or read_table(spark, args.data, "postal_registry")
     postcodes = args.postcodes or read_table(spark, args.data, "postcode_parishes")
     lookups = read_optional_table(spark, args.data, "parish_lookups")
-    gazetteer.build_gazetteer(spark, registry, postcodes, args.output, lookups)
+    name = args.municipality
+    built = gazetteer.build_gazetteer(spark, registry, postcodes, args.output, lookups, name)
+    if name:
+        gazetteer.write_street_list(built, name, f"{args.output}/street_list")
     counts = spark.read.parquet(*current_paths(spark, f"{args.output}/streets_per_parish"))
     _show(counts.orderBy("municipality", "level", "parish"))
 
@@ -84,7 +107,9 @@ def _build_gazetteer(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge_gazetteer(spark: SparkSession, args: argparse.Namespace) -> None:
     base = args.base or read_table(spark, args.data, "stored_streets")
     inputs = read_tables(spark, args.data, "landed_pages", "parish_lookups")
-    gazetteer.merge_gazetteer(base, *inputs, args.output)
+    merged = gazetteer.merge_gazetteer(base, *inputs, args.output)
+    if args.municipality:
+        gazetteer.write_street_list(merged, args.municipality, f"{args.output}/street_list")
     growth = spark.read.parquet(*current_paths(spark, f"{args.output}/growth"))
     _show(growth.orderBy("municipality", "parish"))
 
@@ -113,7 +138,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="townwire")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
 
     def job(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
@@ -132,12 +157,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--start", type=date.fromisoformat, default=SearchCalendar.history_start)
     command.add_argument("--as-of", type=date.fromisoformat, default=date.today())
 
+    job("refresh-videos", _refresh_videos, "let the newest details replace the stored videos")
+    for name, (_, _, summary) in REWRITES.items():
+        job(name, _rewrite, summary)
+
     command = job("build-gazetteer", _build_gazetteer, "list streets from the postal registry")
     command.add_argument("--registry", help="the registry as a Latin-1 file, instead of a table")
     command.add_argument("--postcodes", help="the postcode list as a CSV file, instead of a table")
+    command.add_argument("--municipality", help="build for this one alone, with its street list")
 
     command = job("merge-gazetteer", _merge_gazetteer, "add the map's streets to a gazetteer")
     command.add_argument("--base", help="a gazetteer CSV to start from, instead of a table")
+    command.add_argument("--municipality", help="also write this one's two-column street list")
 
     command = commands.add_parser("quality", help="profile JSON archives")
     command.add_argument("output", help="folder of the report")

@@ -30,7 +30,11 @@ _INVISIBLE = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\Z))", _FLAGS
 )
 _LINK = re.compile(rf"<a{_NAME_END}.*?(?:</a\s*>|\Z)", _FLAGS)
-_PARAGRAPH = re.compile(rf"<p{_NAME_END}{_REST}((?:[^<]++|<(?!/?p{_NAME_END}))*+)", _FLAGS)
+# Other tags are matched whole, with no content, so that none is searched for a paragraph.
+_PARAGRAPH = re.compile(
+    rf"<(?:p{_NAME_END}{_REST}((?:[^<]++|<(?!/?p{_NAME_END})(?:[a-z]{_REST})?)*+)|[a-z]{_REST})",
+    _FLAGS,
+)
 # A number this long names no character, and Python may refuse to read it.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 

@@ -26,7 +26,7 @@ TOPICS = {
 # A word in more than this share of all posts says nothing about their topic.
 MAX_POST_SHARE = 0.25
 MIN_WORD_LENGTH = 3
-# Each training step draws about this many posts, or all if there are fewer.
+# Training takes in as many posts as there are, spread over its steps, and this many at the least.
 POSTS_PER_STEP = 2000
 
 
@@ -93,7 +93,7 @@ def post_topics(
     model = LDA(
         k=n_topics,
         maxIter=steps,
-        subsamplingRate=min(1.0, POSTS_PER_STEP / n_documents),
+        subsamplingRate=min(1.0, max(1 / steps, POSTS_PER_STEP / n_documents)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,

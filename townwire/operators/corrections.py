@@ -3,10 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townwire.functions.addresses import postal_key, street_name
 from townwire.functions.text import fold_name
 from townwire.operators import gazetteer
-from townwire.operators.gazetteer import STREET
-from townwire.operators.joins import skew_join
+from townwire.operators.gazetteer import NAME_FIELDS, STREET
+from townwire.operators.joins import fence, skew_join
+
+
+def dropped_registry_lines(registry: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The registry's lines that give the gazetteer no street, with the first ``reason`` that holds.
+
+    The reasons are ``bad_postcode``, ``no_street`` and ``unlisted_postcode``. A line that does name
+    a street is a candidate for the manual additions.
+    """
+    lines = registry.select(
+        "line_no",
+        postal_key("cp4", "cp3").alias("postcode"),
+        street_name(*NAME_FIELDS).alias("street"),
+    )
+    listed = lookup.selectExpr("postcode", "true AS is_listed").distinct()
+    reason = """
+        CASE WHEN postcode IS NULL THEN 'bad_postcode'
+             WHEN street = '' THEN 'no_street'
+             WHEN is_listed IS NULL THEN 'unlisted_postcode' END AS reason"""
+    judged = skew_join(fence(lines), listed, "postcode", "left").selectExpr(*lines.columns, reason)
+    return judged.where("reason IS NOT NULL")
 
 
 def audit_overrides(lookups: DataFrame, postcode_list: DataFrame, registry: DataFrame) -> DataFrame:
@@ -21,15 +42,16 @@ def audit_overrides(lookups: DataFrame, postcode_list: DataFrame, registry: Data
         .groupBy(*key)
         .agg(F.expr("min(parish) AS lowest"), F.expr("max(parish) AS highest"))
     )
-    lines = gazetteer.keyed_registry(registry).groupBy("postcode").count()
+    keyed = gazetteer.keyed_registry(registry)
+    lines = keyed.groupBy("postcode").agg(F.expr("sum(n_lines) AS n_lines"))
     effect = """
-        CASE WHEN count IS NULL THEN 'unused'
+        CASE WHEN n_lines IS NULL THEN 'unused'
              WHEN lowest = parish AND highest = parish THEN 'redundant'
              WHEN highest <> '' THEN 'corrects'
              ELSE 'fills_gap' END AS effect"""
     compared = skew_join(lookups.where("kind = 'override'"), listed, key, "left")
     return skew_join(compared, lines, "postcode", "left").selectExpr(
-        "line_no", *key, "parish", effect, "coalesce(count, 0) AS n_lines"
+        "line_no", *key, "parish", effect, "coalesce(n_lines, 0) AS n_lines"
     )
 
 

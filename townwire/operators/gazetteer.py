@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townwire.functions.addresses import normalize_parish, postal_key, street_name
-from townwire.functions.text import ColumnOrName, fold_name
+from townwire.functions.text import fold_name
 from townwire.operators.joins import fence, skew_join
 from townwire.operators.keys import aggregate_by, apply_overrides, union_all, union_distinct
 from townwire.operators.ordering import sort_rows
@@ -24,19 +24,26 @@ def _street_rows(streets: DataFrame) -> DataFrame:
     return streets.selectExpr("municipality", "coalesce(parish, '') AS parish", "street")
 
 
+def _only(rows: DataFrame, municipality: str | None) -> DataFrame:
+    return rows if municipality is None else rows.where(F.col("municipality") == municipality)
+
+
 def municipality_postcodes(postcode_list: DataFrame, municipality: str | None = None) -> DataFrame:
     """The listed postcodes of one municipality, or of all, with normalized parish names."""
-    listed = postcode_list.where("municipality IS NOT NULL AND postcode IS NOT NULL")
-    if municipality is not None:
-        listed = listed.where(F.col("municipality") == municipality)
-    return listed.select("municipality", "postcode", normalize_parish("parish").alias("parish"))
+    listed = _only(postcode_list, municipality).where("municipality IS NOT NULL")
+    parish = normalize_parish("parish").alias("parish")
+    return listed.where("postcode IS NOT NULL").select("municipality", "postcode", parish)
 
 
-def postcode_lookup(postcode_list: DataFrame, lookups: DataFrame) -> DataFrame:
+def postcode_lookup(
+    postcode_list: DataFrame, lookups: DataFrame, municipality: str | None = None
+) -> DataFrame:
     """The distinct parishes of each municipality's postcodes, with the ``origin`` of each row."""
-    listed = municipality_postcodes(postcode_list).selectExpr("*", "'list' AS origin")
-    overrides = lookups.where("kind = 'override' AND postcode IS NOT NULL").selectExpr(
-        "municipality", "postcode", "parish", "'override' AS origin"
+    listed = municipality_postcodes(postcode_list, municipality).selectExpr("*", "'list' AS origin")
+    overrides = (
+        _only(lookups, municipality)
+        .where("kind = 'override' AND postcode IS NOT NULL")
+        .selectExpr("municipality", "postcode", "parish", "'override' AS origin")
     )
     return apply_overrides(listed, overrides, ["municipality", "postcode"]).distinct()
 
@@ -48,16 +55,22 @@ def count_parishes(lookup: DataFrame) -> DataFrame:
     return lookup.withColumn("n_parishes", F.count("*").over(postcode))
 
 
-def keyed_registry(registry: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The ``postcode`` and the given columns of the registry's lines that have a valid one."""
-    keyed = registry.select(postal_key("cp4", "cp3").alias("postcode"), *columns)
+def keyed_registry(registry: DataFrame, *fields: str) -> DataFrame:
+    """``postcode`` and the given fields of the registry's lines that have a valid one.
+
+    Lines that read the same come as one row with their ``n_lines``. They are counted before any
+    text is taken apart, because a street has a line for each of its sections.
+    """
+    lines = registry.groupBy("cp4", "cp3", *fields).agg(F.expr("count(*) AS n_lines"))
+    keyed = lines.select(postal_key("cp4", "cp3").alias("postcode"), *fields, "n_lines")
     return fence(keyed).where("postcode IS NOT NULL")
 
 
 def usable_street_rows(registry: DataFrame) -> DataFrame:
-    """The registry's distinct pairs of ``postcode`` and ``street``, where it has both."""
-    pairs = keyed_registry(registry, street_name(*NAME_FIELDS).alias("street"))
-    return pairs.where("street <> ''").distinct()
+    """The registry's pairs of ``postcode`` and ``street``, where it has both."""
+    street = street_name(*NAME_FIELDS).alias("street")
+    pairs = keyed_registry(registry, *NAME_FIELDS).select("postcode", street)
+    return fence(pairs).where("street <> ''")
 
 
 def attach_parish(streets: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -66,11 +79,15 @@ def attach_parish(streets: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def registry_streets(
-    registry: DataFrame, postcode_list: DataFrame, lookups: DataFrame
+    registry: DataFrame,
+    postcode_list: DataFrame,
+    lookups: DataFrame,
+    municipality: str | None = None,
 ) -> DataFrame:
     """The distinct streets per parish that the registry and the manual additions give."""
-    placed = attach_parish(usable_street_rows(registry), postcode_lookup(postcode_list, lookups))
-    additions = lookups.where("kind = 'addition' AND name IS NOT NULL")
+    lookup = postcode_lookup(postcode_list, lookups, municipality)
+    placed = attach_parish(usable_street_rows(registry), lookup)
+    additions = _only(lookups, municipality).where("kind = 'addition' AND name IS NOT NULL")
     return union_distinct(placed, additions.selectExpr(*PARISH, "name AS street"))
 
 
@@ -158,7 +175,7 @@ def postcodes_without_parish(registry: DataFrame, lookup: DataFrame) -> DataFram
     postcodes = (
         keyed_registry(registry, "localidade")
         .groupBy("postcode", "localidade")
-        .count()
+        .agg(F.expr("sum(n_lines) AS count"))
         .groupBy("postcode")
         .agg(F.expr("sum(count) AS n_lines"), F.expr(f"{commonest} AS locality"))
     )

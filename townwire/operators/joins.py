@@ -27,14 +27,17 @@ def fence(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr("coalesce(sum(octet_length(string(struct(*))) + 64), 0)").first()[0]
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, and tell whether it is small enough to be sent to every executor."""
-    is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not is_off and _measured_bytes(rows) <= MAX_BROADCAST_BYTES
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = "octet_length(string(struct(*))) + 64"
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The table, marked to be broadcast in joins if it ``fits_broadcast``."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def skew_join(
@@ -57,13 +60,12 @@ def skew_join(
     wide, such as whole archives or payloads, it pays to ``measure`` a checkpointed lookup first.
     """
     keys = as_list(keys)
-    is_small = measure and fits_broadcast(lookup)
-    lookup = fence(lookup)
+    lookup = fence(broadcast_if_small(lookup) if measure else lookup)
     if nulls_match:
         rows = rows.withColumn("_key", F.struct(*keys))
         lookup = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
         keys = ["_key"]
-    joined = rows.join(F.broadcast(lookup) if is_small else lookup, keys, how)
+    joined = rows.join(lookup, keys, how)
     return joined.drop("_key") if nulls_match else joined
 
 

@@ -122,7 +122,7 @@ def flat_post_export(archive: DataFrame, *keep: str) -> DataFrame:
 def as_posts(stored: DataFrame) -> DataFrame:
     """Records of the ``POST_ARCHIVE`` shape in the wider ``POST`` shape that the jobs write."""
     if "comment_offset" in stored.columns:
-        return conform(stored, POST)
+        raise ValueError("To carry on with a job's own archive, give its folder as the output.")
     metrics = metrics_of(**{name: f"metrics.{name}" for name in STORED_METRICS})
     comments = F.transform(
         "comments", lambda old: comment_of(**{name: old[name] for name in STORED_COMMENT})

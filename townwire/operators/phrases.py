@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from townwire.functions.text import ColumnOrName, fold_name, or_empty, words
 from townwire.operators.joins import skew_join
+from townwire.session import checkpoint
 
 # First words are hashed into this many slots, which bounds the table that is broadcast.
 FIRST_WORD_SLOTS = 1 << 18
@@ -40,7 +41,7 @@ def find_phrases(
     def slot(word: str) -> str:
         return f"pmod(xxhash64({word}), {FIRST_WORD_SLOTS}) AS _slot"
 
-    phrases = phrases.where("phrase <> ''")
+    phrases = checkpoint(phrases.where("phrase <> ''"))
     starts = (
         phrases.selectExpr("split(phrase, ' ') AS words")
         .groupBy(F.expr(slot("words[0]")))

@@ -137,15 +137,31 @@ def _node_rows(gathered: DataFrame, tree: Sequence[str]) -> DataFrame:
 def _totals_by_doubling(
     comments: DataFrame, tree: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:
-    distinct = keep_first(comments, [*tree, "comment_id"], order)
-    nodes = sort_rows(distinct, [*tree, "parent_id", *order])
-    parents = nodes.selectExpr(*tree, "comment_id AS parent_id", f"{POSITION} AS _parent")
-    linked = skew_join(nodes, parents, [*tree, "parent_id"], "left", nulls_match=True)
-    linked = checkpoint(linked.where("parent_id IS NULL OR _parent IS NOT NULL"))
-    depths = _sum_to_top(linked, "1L").withColumnRenamed("path_total", "depth")
-    rooted = checkpoint(linked.join(depths, POSITION))
-    totals = rooted.join(_sum_from_below(rooted, weight), POSITION)
-    return totals.withColumn("height", F.expr("deepest - depth"))
+    """The comments that reach the top, with ``depth`` and the columns of ``subtree_totals``.
+
+    After pass k a node points ``up`` to its ancestor 2**k levels above, and has counted the
+    descendants fewer than 2**k levels below. It hands these totals to that ancestor, which doubles
+    the ancestor's reach. A pass in which no node arrives at the top leaves only cycles climbing.
+    """
+    nodes = _linked(comments, tree, order)
+    own = ("1L AS size", f"{weight} AS subtree_total", "0L AS height")
+    state = stage(nodes.selectExpr(*_start_of_climb("1L"), *own))
+    merged = [F.sum(name).alias(name) for name in ("size", "subtree_total")]
+    merged += [F.max(name).alias(name) for name in ("up", "root_id", "path_total", "height")]
+    arrived_before = None
+    while True:
+        arrived, climbing = state.selectExpr("count_if(up IS NULL)", "count(up)").first()
+        if not climbing or arrived == arrived_before:
+            break
+        handed_up = state.where("up IS NOT NULL").selectExpr(
+            f"up AS {POSITION}", "size", "subtree_total", "height + path_total AS height"
+        )
+        summed = union_all(_climb(state), handed_up).groupBy(POSITION).agg(*merged)
+        state, arrived_before = stage(summed.where("path_total IS NOT NULL")), arrived
+    totals = state.where("up IS NULL").selectExpr(
+        "* EXCEPT (up, path_total, size)", "path_total AS depth", "size - 1 AS n_descendants"
+    )
+    return nodes.join(totals, POSITION)
 
 
 def _order_by_doubling(comments: DataFrame, tree: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -153,58 +169,40 @@ def _order_by_doubling(comments: DataFrame, tree: Sequence[str], order: Sequence
 
     A comment comes one step after its parent plus the whole subtrees of its earlier siblings.
     """
-    sized = checkpoint(_totals_by_doubling(comments, tree, order, "0L"))
-    size = F.expr("n_descendants + 1")
-    stepped = total_before(sized, [*tree, "parent_id"], POSITION, size, "_skipped")
-    depth_first = _sum_to_top(stepped, "_skipped + 1").drop("root_id")
-    placed = sized.join(depth_first, POSITION)
+    sized = stage(_totals_by_doubling(comments, tree, order, "0L"))
+    links = sized.selectExpr(POSITION, "_parent", "comment_id", "n_descendants + 1 AS size")
+    stepped = total_before(links, ["_parent"], POSITION, "size", "skipped")
+    state = stepped.selectExpr(*_start_of_climb("skipped + 1"))
+    levels_below_top = sized.selectExpr("coalesce(max(depth), 1) - 1").first()[0]
+    for _ in range(levels_below_top.bit_length()):
+        state = _climb(stage(state))
+    placed = sized.join(state.select(POSITION, "path_total"), POSITION)
     return number_rows(placed, tree, ["depth", "path_total"], "comment_no")
 
 
-def _sum_to_top(nodes: DataFrame, weight: str) -> DataFrame:
-    """``root_id`` and the ``path_total`` of a weight, for each node that reaches the top.
+def _linked(comments: DataFrame, tree: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Distinct comments with a ``POSITION`` that ranks siblings, and that of their ``_parent``."""
+    distinct = keep_first(comments, [*tree, "comment_id"], order)
+    nodes = sort_rows(distinct, order)
+    parents = nodes.selectExpr(*tree, "comment_id AS parent_id", f"{POSITION} AS _parent")
+    linked = skew_join(nodes, parents, ["parent_id", *tree], "left", nulls_match=True)
+    return stage(linked.where("parent_id IS NULL OR _parent IS NOT NULL"))
 
-    A node points ``up`` to the first ancestor that it has not yet counted, twice as far with every
-    pass. A pass in which no node arrives leaves only cycles and what hangs from them.
-    """
-    state = nodes.selectExpr(
-        POSITION, "_parent AS up", "comment_id AS root_id", f"{weight} AS path_total"
-    )
-    state = stage(state)
-    arrived_before = None
-    while True:
-        arrived, climbing = state.selectExpr("count_if(up IS NULL)", "count(up)").first()
-        at_top = state.where("up IS NULL")
-        if not climbing or arrived == arrived_before:
-            return at_top.drop("up")
-        above = state.toDF("up", "next_up", "next_root", "more")
-        jumped = skew_join(state.where("up IS NOT NULL"), above, "up").selectExpr(
-            POSITION, "next_up AS up", "next_root AS root_id", "path_total + more AS path_total"
-        )
-        state = stage(at_top.unionByName(jumped))
-        arrived_before = arrived
+
+def _start_of_climb(weight: str) -> tuple[str, ...]:
+    return POSITION, "_parent AS up", "comment_id AS root_id", f"{weight} AS path_total"
 
 
-def _sum_from_below(nodes: DataFrame, weight: str) -> DataFrame:
-    """Each node's totals over its subtree.
+def _climb(state: DataFrame) -> DataFrame:
+    """Let every node take over the ``up`` pointer of its target, and add that one's ``path_total``.
 
-    After pass k a node has counted its descendants fewer than 2**k levels down. It then hands its
-    totals to the ancestor exactly 2**k levels up, which doubles that ancestor's reach.
+    A node whose target is gone hangs from a missing parent, and is dropped in turn.
     """
-    state = nodes.selectExpr(
-        POSITION, "_parent AS up", "1L AS size", f"{weight} AS subtree_total", "depth AS deepest"
+    above = state.select(POSITION, "up", "root_id", "path_total").toDF("up", "next", "root", "more")
+    moved = {"up": F.col("next"), "root_id": F.col("root")}
+    jumped = (
+        skew_join(state.where("up IS NOT NULL"), above, "up")
+        .withColumns(moved | {"path_total": F.expr("path_total + more")})
+        .select(*state.columns)
     )
-    merged = {"up": F.max, "size": F.sum, "subtree_total": F.sum, "deepest": F.max}
-    levels_below_top = nodes.selectExpr("coalesce(max(depth), 1) - 1").first()[0]
-    for _ in range(levels_below_top.bit_length()):
-        senders = state.where("up IS NOT NULL")
-        pointers = senders.select(POSITION, "up")
-        doubled = skew_join(pointers, pointers.toDF("up", "next_up"), "up")
-        contributions = union_all(
-            state.drop("up"),
-            senders.drop(POSITION).withColumnRenamed("up", POSITION),
-            doubled.selectExpr(POSITION, "next_up AS up"),
-        )
-        sums = (merge(name).alias(name) for name, merge in merged.items())
-        state = stage(contributions.groupBy(POSITION).agg(*sums))
-    return state.selectExpr(POSITION, "size - 1 AS n_descendants", "subtree_total", "deepest")
+    return state.where("up IS NULL").union(jumped)

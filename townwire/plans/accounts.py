@@ -8,7 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from townwire.operators.keys import apply_overrides
+from townwire.operators.joins import broadcast_if_small, skew_join
+from townwire.operators.keys import union_all
 from townwire.operators.nesting import unnest_comments
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult
 from townwire.platforms import accounts
@@ -42,8 +43,9 @@ def _replace_snapshots(
 
     changes = delivery.quarantine(store)
     if not runs.isEmpty():
+        runs = broadcast_if_small(runs)
         fresh = build_posts(*(accounts.in_runs(delivery.pages(kind), runs) for kind in kinds))
-        snapshot = apply_overrides(stored, fresh, "municipality")
+        snapshot = union_all(skew_join(stored, runs, "municipality", "left_anti"), fresh)
         changes.append(ARCHIVE.replace(snapshot))
         if export:
             changes.append(EXPORT.replace(unnest_comments(snapshot)))

@@ -34,8 +34,9 @@ def build_gazetteer(
     postcode_list: DataFrame | str,
     output: str,
     lookups: DataFrame | None = None,
+    municipality: str | None = None,
 ) -> DataFrame:
-    """Write every municipality's sorted streets, and the table ``streets_per_parish``.
+    """Write the sorted streets of one municipality or of all, and the table ``streets_per_parish``.
 
     The registry and the postcode list are tables, or the locations of their published files.
     Returns the streets with ``sort_no``, their place within the municipality.
@@ -47,7 +48,8 @@ def build_gazetteer(
     if lookups is None:
         lookups = empty_table(spark, PARISH_LOOKUPS)
     store = Store(spark, output)
-    streets = gazetteer.sort_gazetteer(gazetteer.registry_streets(registry, postcode_list, lookups))
+    found = gazetteer.registry_streets(registry, postcode_list, lookups, municipality)
+    streets = gazetteer.sort_gazetteer(found)
     counts = gazetteer.streets_per_parish(streets)
     store.commit(STREETS.replace(streets), table_for(counts, "streets_per_parish").replace(counts))
     return _numbered(streets)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townwire.operators.keys import union_all
+from townwire.operators.keys import details_for_ids, union_all
 from townwire.operators.ordering import number_rows
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend
 from townwire.platforms import youtube
@@ -47,11 +47,13 @@ def ingest_youtube(
     output: str,
     videos: DataFrame | None = None,
     comments: DataFrame | None = None,
+    cap: int | None = None,
 ) -> VideoIngestResult:
     """Append new videos and their unseen comments to the flat tables, and rebuild the archive.
 
     Stored videos are not refreshed (see ``refresh_stored_videos``). ``videos`` and ``comments`` are
-    what the job starts from as long as ``output`` holds none of its own.
+    what the job starts from as long as ``output`` holds none of its own. With ``cap``, search
+    results are admitted only until their municipality has that many videos.
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(
@@ -65,6 +67,10 @@ def ingest_youtube(
     comments = _stored_lines(store, COMMENTS, comments)
 
     searched = delivery.items(endpoints.YOUTUBE_SEARCH)
+    if cap is not None:
+        admitted = youtube.admit_up_to(youtube.unseen_search_results(searched, videos), videos, cap)
+        admitted = admitted.withColumnRenamed("video_id", "item_id")
+        searched = details_for_ids(searched, admitted, ["item_id", "municipality"])
     detailed = delivery.sightings(endpoints.YOUTUBE_VIDEOS)
     found = checkpoint(youtube.new_videos(detailed, searched, videos, measure=store.has(VIDEOS)))
     threads, replies = map(delivery.items, (endpoints.YOUTUBE_THREADS, endpoints.YOUTUBE_REPLIES))

@@ -67,6 +67,12 @@ def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def news_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that a news ingest adds, with their publisher, address and body."""
+    added = _ingest(spark, data_dir, "news").added
+    return added.select("link", "title", "source_name", "url", "created_at", "text")
+
+
 def ingest_reddit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean Reddit archive: the newest post for each title, author and url."""
     return first_records(_ingest(spark, data_dir, "reddit").archive).select(*_REDDIT_COLUMNS)

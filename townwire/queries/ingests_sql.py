@@ -83,6 +83,8 @@ SELECT row_number() OVER (ORDER BY {parsed_time("created_at")} DESC NULLS LAST,
        AS sort_no, *
 FROM merged"""
 
+NEWS_POSTS = f"SELECT * EXCLUDE (sort_no, is_new) FROM ({INGEST_NEWS}) WHERE is_new"
+
 _REDDIT_HISTORY = f"""
 WITH RECURSIVE {LANDING}, {TREES}, {MARKS},
 history AS (

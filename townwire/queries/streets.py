@@ -70,6 +70,12 @@ def postcodes_without_parish(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer.postcodes_without_parish(registry, _lookup(spark, data_dir))
 
 
+def dropped_registry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry lines that building the gazetteer leaves out, and why."""
+    registry = read_table(spark, data_dir, "postal_registry")
+    return corrections.dropped_registry_lines(registry, _lookup(spark, data_dir))
+
+
 def suggest_missing_parishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested parish for every postcode, beside the known one where there is one."""
     registry = read_table(spark, data_dir, "postal_registry")

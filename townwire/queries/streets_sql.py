@@ -110,6 +110,14 @@ FROM (SELECT postcode, count(*) AS n_lines FROM registry GROUP BY postcode)
 LEFT JOIN localities USING (postcode)
 WHERE postcode NOT IN (SELECT postcode FROM lookup WHERE parish <> '')"""
 
+DROPPED_REGISTRY_LINES = f"""
+WITH {_LOOKUP}, {_REGISTRY}
+SELECT line_no, postcode, street, if(street = '', 'no_street', 'unlisted_postcode') AS reason
+FROM registry WHERE street = '' OR postcode NOT IN (SELECT postcode FROM lookup)
+UNION ALL
+SELECT line_no, NULL, concat_ws(' ', {_NAME_PARTS}), 'bad_postcode'
+FROM postal_registry ANTI JOIN registry USING (line_no)"""
+
 AUDIT_POSTCODE_OVERRIDES = f"""
 WITH {_LOOKUP}, {_REGISTRY}
 SELECT line_no, municipality, postcode, parish,

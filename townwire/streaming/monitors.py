@@ -13,6 +13,7 @@ from townwire.operators.keys import require_key, union_all
 from townwire.operators.nesting import first_records
 from townwire.operators.quality import with_flags
 from townwire.sources.store import Store, Table
+from townwire.streaming.posts import stream_unseen
 from townwire.streaming.runtime import commit_each_batch
 
 _FLAGS = ("missing_text", "short_text", "missing_date", "missing_source", "missing_id")
@@ -61,15 +62,16 @@ def stream_quality_counters(
 
 
 def stream_fetch_health(
-    pages: DataFrame, output: str, interval: str | None = None
+    pages: DataFrame, output: str, interval: str | None = None, horizon: str | None = None
 ) -> StreamingQuery:
     """Keep ``FETCH_HEALTH``: per source and hour, the fetches that failed, were throttled or late.
 
-    A fetch counts once, in the hour in which it was made, however late and often it lands.
+    A fetch counts once, in the hour in which it was made, however late and often it lands. For
+    ``horizon`` see ``stream_unseen``.
     """
     fetches = pages.select("fetch_id", "source", "status", "fetched_at", "landed_at")
     counts = (
-        fetches.dropDuplicates(["fetch_id"])
+        stream_unseen(fetches, ["fetch_id"], horizon=horizon)
         .groupBy("source", utc_hour("fetched_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS n_fetches"),

@@ -1,7 +1,7 @@
 """Streams of posts that Spark's state store deduplicates and pairs.
 
-Pages may land in any order and arbitrarily late, so there is no watermark and state is never
-dropped. To keep it small, it holds ids and counts but no payloads.
+Pages may land in any order and arbitrarily late, so unless asked for there is no watermark and
+state is never dropped. To keep it small, it holds ids and counts but no payloads.
 """
 
 from collections.abc import Sequence
@@ -34,36 +34,60 @@ PAIRS = Table(
 )
 
 
-def _sound_pages(pages: DataFrame, endpoints: Sequence[Endpoint], *columns: str) -> DataFrame:
-    """All sound pages. A stream cannot know yet whether an earlier fetch will supersede one."""
-    own = landing.pages_of(pages, endpoints)
-    return landing.only_sound(landing.parse_pages(own, endpoints, columns))
+def _parsed(pages: DataFrame, endpoints: Sequence[Endpoint], *columns: str) -> DataFrame:
+    return landing.parse_pages(landing.pages_of(pages, endpoints), endpoints, columns)
+
+
+def _sound_pages_once(pages: DataFrame, endpoint: Endpoint, *columns: str) -> DataFrame:
+    """Each sound page once. A stream cannot know whether an earlier fetch will supersede it."""
+    parsed = _parsed(pages, [endpoint], *columns).drop("payload")
+    return landing.only_sound(parsed.dropDuplicates(["fetch_id"]))
+
+
+def _posts_on(parsed: DataFrame) -> DataFrame:
+    items = landing.unnest_items(parsed).withColumnRenamed("item_id", "platform_id")
+    return require_key(items, "platform_id")
 
 
 def sound_sightings(pages: DataFrame, endpoints: Sequence[Endpoint], *columns: str) -> DataFrame:
     """The posts on all sound pages, with ``platform_id`` and the given item columns."""
-    own = landing.pages_of(pages, endpoints)
-    parsed = landing.parse_pages(own, endpoints, ["item_id", *columns])
-    items = landing.unnest_items(parsed.drop("status", "fault", "payload"))
-    return require_key(items, "item_id").withColumnRenamed("item_id", "platform_id")
+    parsed = _parsed(pages, endpoints, "item_id", *columns)
+    return _posts_on(parsed.drop("status", "fault", "payload"))
 
 
 def stream_unseen(
-    rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    known: DataFrame | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
-    """One row of a stream per key, ever, leaving out the keys in the static table ``known``."""
-    first = rows.dropDuplicates(list(keys))
-    if known is None:
-        return first
-    return first.join(known.select(*keys).distinct(), list(keys), "left_anti")
+    """One row of a stream per key, ever, leaving out the keys in the static table ``known``.
+
+    A ``horizon`` such as ``"90 days"`` bounds the state at the price of exactness. A key is then
+    forgotten that long after its ``fetched_at``, and rows that land later than that are ignored.
+    """
+    keys = list(keys)
+    if horizon is None:
+        first = rows.dropDuplicates(keys)
+    else:
+        first = rows.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark(keys)
+    return first if known is None else first.join(known.select(keys).distinct(), keys, "left_anti")
 
 
 def stream_unseen_posts(
-    pages: DataFrame, output: str, state: DataFrame | None = None, interval: str | None = None
+    pages: DataFrame,
+    output: str,
+    state: DataFrame | None = None,
+    interval: str | None = None,
+    horizon: str | None = None,
 ) -> StreamingQuery:
-    """Append each post to ``NEW_POSTS`` once, unless the ingest ``state`` has seen it already."""
+    """Append each post to ``NEW_POSTS`` once, unless the ingest ``state`` has seen it already.
+
+    For ``horizon`` see ``stream_unseen``.
+    """
     known = None if state is None else state.selectExpr("source", "seen_id AS platform_id")
-    posts = stream_unseen(sound_sightings(pages, POST_ENDPOINTS), ["source", "platform_id"], known)
+    sighted = sound_sightings(pages, POST_ENDPOINTS).select(*NEW_POSTS.schema, "fetched_at")
+    posts = stream_unseen(sighted, ["source", "platform_id"], known, horizon)
     return append_to_files(posts, NEW_POSTS, output, interval)
 
 
@@ -77,17 +101,15 @@ def stream_posts_with_threads(
     the cluster, but not between restarts.
     """
     family = ["run_id", "municipality", "platform_id"]
-    posts = sound_sightings(pages, [BLUESKY_SEARCH], "author")
+    posts = _posts_on(_sound_pages_once(pages, BLUESKY_SEARCH, "item_id", "author"))
     posts = posts.select(*family, "fetch_id", "pos", "author")
-    threads = _sound_pages(pages, [BLUESKY_THREAD], "has_post").select(
+    threads = _sound_pages_once(pages, BLUESKY_THREAD, "has_post").select(
         "run_id",
         "municipality",
         F.expr("parent_key AS platform_id"),
         F.expr("fetch_id AS thread_fetch_id"),
         list_length(F.expr("filter(items, reply -> reply.has_post)")).alias("n_comments"),
     )
-    posts = posts.dropDuplicates(["fetch_id", "pos"])
-    threads = threads.dropDuplicates(["thread_fetch_id"])
     pairs = posts.selectExpr("*", f"pmod(hash(fetch_id, pos), {spread}) AS salt").join(
         threads.selectExpr("*", f"explode(sequence(0, {spread - 1})) AS salt"), [*family, "salt"]
     )
