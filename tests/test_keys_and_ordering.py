@@ -92,7 +92,8 @@ def weighted_rows():
 
 
 @pytest.mark.parametrize("block_size", [10, 200, 10**6])
-def test_running_totals_do_not_depend_on_the_blocks(spark, weighted_rows, block_size):
+def test_running_totals_do_not_depend_on_the_blocks(spark, weighted_rows, settings, block_size):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     expected, so_far = [], Counter()
     for name, place, weight in weighted_rows:
         expected.append((place, so_far[name]))

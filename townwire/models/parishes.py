@@ -34,7 +34,7 @@ def suggest_parishes(registry: DataFrame, lookup: DataFrame) -> DataFrame:
     address = ", ".join(f"min({field}) AS {field}" for field in AGREEMENT)
     own = F.expr(f"struct({address}) AS own")
     addresses = keyed_registry(registry, *AGREEMENT).groupBy("postcode").agg(own)
-    postcodes = checkpoint(addresses.join(_labels(lookup), "postcode", "left"))
+    postcodes = addresses.join(_labels(lookup), "postcode", "left")
     is_known = F.expr("int(label IS NOT NULL)")
     postcodes = checkpoint(total_before(postcodes, (), "postcode", is_known, "known_below"))
 

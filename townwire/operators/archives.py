@@ -13,7 +13,7 @@ from townwire.operators.components import connect_by_keys
 from townwire.operators.joins import Keys, as_list, skew_join
 from townwire.operators.keys import keep_first, require_key, union_all
 from townwire.operators.nesting import first_records
-from townwire.operators.ordering import POSITION, sort_rows, top_rows, total_before
+from townwire.operators.ordering import sort_rows, top_rows, total_sorted
 
 
 def combine_archives(*archives: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def combine_archives(*archives: DataFrame) -> DataFrame:
     post = ("municipality", "run_id", "platform_id", "title", "author", "url")
     order = ["dataset", F.asc_nulls_last("record_no"), *post, "comment_offset"]
     starts_post = F.expr("int(comment_offset = 0)")
-    counted = total_before(sort_rows(union_all(*archives), order), (), POSITION, starts_post, "n")
-    return counted.withColumn("record_no", F.col("n") + starts_post).drop("n", POSITION)
+    counted = total_sorted(sort_rows(union_all(*archives), order), (), starts_post, "n")
+    return counted.withColumn("record_no", F.col("n") + starts_post).drop("n")
 
 
 def newest_first(posts: DataFrame, tie_break: ColumnOrName, group: Keys = ()) -> DataFrame:

@@ -1,13 +1,13 @@
 """Row numbers and running totals over groups of any size.
 
-A window hands a whole group to one task. Here a group is cut into blocks of consecutive rows
-instead: each block is summed on its own, and only one total per block meets the other blocks.
+A window hands a whole group to one task. Here the rows are sorted across the cluster instead, which
+cuts a large group into blocks of consecutive rows. Each block is summed on its own, and only one
+total per block meets the other blocks.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +15,8 @@ from townwire.functions.text import ColumnOrName
 from townwire.operators.joins import Keys, as_list, split_by_size
 from townwire.session import checkpoint
 
+# A group that weighs no more than this is left to a plain window.
 BLOCK_SIZE = 50_000
-BLOCKS_PER_PARTITION = 8
 
 POSITION = "_position"
 # ``monotonically_increasing_id`` keeps the partition number above its lowest 33 bits.
@@ -24,13 +24,24 @@ _PARTITION = f"({POSITION} DIV {2**33})"
 _PLACE_IN_PARTITION = f"({POSITION} % {2**33})"
 
 
-def _sum_before(weight: ColumnOrName, group: Keys, order: str) -> Column:
-    window = Window.partitionBy(*as_list(group)).orderBy(order)
-    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1))
+def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort across the cluster and checkpoint, with a rising ``POSITION`` on every row.
 
+    The sort's ranges serve as blocks for any order, and the checkpoint fixes them for all readers.
+    Files written from the result are sorted, also from one file to the next.
+    """
+    return checkpoint(rows.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id()))
+
+
+def _with_blocks(ordered: DataFrame, group: Keys) -> DataFrame:
+    block = F.struct(F.struct(*as_list(group)).alias("group"), F.expr(f"{_PARTITION} AS part"))
+    return ordered.withColumn("_block", block)
 
-def _block_key(group: Keys, block: Column) -> Column:
-    return F.struct(F.struct(*as_list(group)).alias("group"), block.alias("block"))
+
+def _sum_before(weight: ColumnOrName, group: Keys, order: str) -> Column:
+    window = Window.partitionBy(*as_list(group)).orderBy(order)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
 def total_before(
@@ -43,55 +54,35 @@ def total_before(
 ) -> DataFrame:
     """Add ``name``, the sum of ``weight`` over the earlier rows of the same group.
 
-    ``order`` is a numeric column without repeats or nulls. Groups that weigh no more than
-    ``block_size`` are left whole. ``rows`` is read several times, so checkpoint it if it is costly.
+    ``order`` must leave no ties. ``rows`` is read several times, so checkpoint it if it is costly.
     """
+
+    def in_blocks(part: DataFrame) -> DataFrame:
+        return total_sorted(sort_rows(part, [*as_list(group), order]), group, weight, name)
+
     if not group:
-        return _total_in_blocks(rows, group, order, weight, name, block_size)
+        return in_blocks(rows)
     light, heavy = split_by_size(rows, group, block_size, weight)
-    summed = light.withColumn(name, F.coalesce(_sum_before(weight, group, order), F.lit(0)))
-    if heavy is None:
-        return summed
-    return summed.unionByName(_total_in_blocks(heavy, group, order, weight, name, block_size))
+    summed = light.withColumn(name, _sum_before(weight, group, order))
+    return summed if heavy is None else summed.unionByName(in_blocks(heavy))
 
 
-def _total_in_blocks(
-    rows: DataFrame, group: Keys, order: str, weight: ColumnOrName, name: str, block_size: int
-) -> DataFrame:
-    """The quantiles of ``order`` cut the rows into even blocks, however its values are spread."""
-    size = rows.select(F.greatest(F.count("*"), F.sum(weight))).first()[0]
-    if size == 0:
-        return rows.withColumn(name, F.expr("0L"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = min(size // block_size + 2, BLOCKS_PER_PARTITION * partitions)
-    cutter = QuantileDiscretizer(
-        inputCol=order, outputCol="_block", numBuckets=n_blocks, relativeError=0.25 / n_blocks
-    )
-    blocked = cutter.fit(rows.select(order)).transform(rows)
-    blocked = blocked.withColumn("_block", _block_key(group, F.col("_block").cast("int")))
+def total_sorted(ordered: DataFrame, group: Keys, weight: ColumnOrName, name: str) -> DataFrame:
+    """``total_before``, given ``sort_rows`` output sorted by the group first."""
+    blocked = _with_blocks(ordered, group)
     offsets = (
         blocked.groupBy("_block")
         .agg(F.sum(weight).alias("total"))
-        .select("_block", _sum_before("total", "_block.group", "_block.block").alias("_offset"))
-        .where("_offset IS NOT NULL")
+        .select("_block", _sum_before("total", "_block.group", "_block.part").alias("_offset"))
     )
     return (
-        blocked.withColumn("_within", _sum_before(weight, "_block", order))
-        .join(offsets, "_block", "left")
-        .withColumn(name, F.expr("coalesce(_offset, 0) + coalesce(_within, 0)"))
-        .drop("_block", "_offset", "_within")
+        blocked.withColumn("_within", _sum_before(weight, "_block", POSITION))
+        .join(offsets, "_block")
+        .withColumn(name, F.expr("_offset + _within"))
+        .drop("_block", "_offset", "_within", POSITION)
     )
 
 
-def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort across the cluster and checkpoint, with a rising ``POSITION`` on every row.
-
-    The sort's ranges serve as blocks for any order, and the checkpoint fixes them for all readers.
-    Files written from the result are sorted, also from one file to the next.
-    """
-    return checkpoint(rows.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id()))
-
-
 def number_sorted(ordered: DataFrame, group: Keys, name: str) -> DataFrame:
     """Number each group's rows from 1, given ``sort_rows`` output sorted by the group first.
 
@@ -99,12 +90,12 @@ def number_sorted(ordered: DataFrame, group: Keys, name: str) -> DataFrame:
     """
     if not group:
         return _number_throughout(ordered, name)
-    blocked = ordered.withColumn("_block", _block_key(group, F.expr(_PARTITION)))
+    blocked = _with_blocks(ordered, group)
     shifts = (
         blocked.groupBy("_block")
         .agg(F.expr("count(*) AS size"), F.expr(f"min({POSITION}) AS start"))
-        .withColumn("earlier", _sum_before("size", "_block.group", "_block.block"))
-        .selectExpr("_block", "coalesce(earlier, 0) + 1 - start AS _shift")
+        .withColumn("earlier", _sum_before("size", "_block.group", "_block.part"))
+        .selectExpr("_block", "earlier + 1 - start AS _shift")
     )
     numbered = blocked.join(shifts, "_block").withColumn(name, F.expr(f"{POSITION} + _shift"))
     return numbered.drop("_block", "_shift", POSITION)

@@ -170,9 +170,9 @@ def _order_by_doubling(comments: DataFrame, tree: Sequence[str], order: Sequence
     A comment comes one step after its parent plus the whole subtrees of its earlier siblings.
     """
     sized = stage(_totals_by_doubling(comments, tree, order, "0L"))
-    links = sized.selectExpr(POSITION, "_parent", "comment_id", "n_descendants + 1 AS size")
-    stepped = total_before(links, ["_parent"], POSITION, "size", "skipped")
-    state = stepped.selectExpr(*_start_of_climb("skipped + 1"))
+    links = sized.selectExpr(f"{POSITION} AS node", "_parent", "comment_id", "n_descendants")
+    stepped = total_before(links, "_parent", "node", F.expr("n_descendants + 1"), "skipped")
+    state = stepped.withColumnRenamed("node", POSITION).selectExpr(*_start_of_climb("skipped + 1"))
     levels_below_top = sized.selectExpr("coalesce(max(depth), 1) - 1").first()[0]
     for _ in range(levels_below_top.bit_length()):
         state = _climb(stage(state))

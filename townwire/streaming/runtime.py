@@ -9,11 +9,11 @@ from townwire.schemas import Schema, ddl
 from townwire.session import configure
 from townwire.sources.store import Store, Table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
     # Ids are remembered for ever, so state has to live on disk and be saved by increments.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -39,7 +39,8 @@ def read_inbox(
 def _start(
     rows: DataFrame, writer: DataStreamWriter, output: str, interval: str | None
 ) -> StreamingQuery:
-    configure(rows.sparkSession, STATE_SETTINGS)
+    if rows.sparkSession.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB:
+        configure(rows.sparkSession, STATE_SETTINGS)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/_progress").trigger(**trigger).start()
 
