@@ -25,8 +25,9 @@ from townwire.operators.nesting import COMMENTS_PER_RECORD, comment_rows
 from townwire.plans import accounts, bluesky, collection, exports, gazetteer, news, reddit, youtube
 from townwire.plans.ingest import ARCHIVE, QUARANTINE
 from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
+from townwire.plans.upserts import UpsertedArchive
 from townwire.queries import ingests_sql
-from townwire.schemas import INPUT_TABLES, conform
+from townwire.schemas import INPUT_TABLES, POST, conform
 from townwire.sources.paths import Files
 from townwire.sources.store import Store
 
@@ -162,6 +163,24 @@ def test_a_viral_reddit_thread_stays_whole_and_breadth_first(spark, tmp_path):
     assert values(result.history, "size(comments)") == [2, 7, 7, *[COMMENTS_PER_RECORD] * 2]
 
 
+def test_an_archive_and_its_key_table_stay_in_step(spark, tmp_path):
+    def posts(run: int, *titles: str | None):
+        records = (dict(record_no=n, title=it, run_id=run) for n, it in enumerate(titles))
+        return table(spark, POST, records)
+
+    store, expected = Store(spark, tmp_path), dict.fromkeys([None, "a", "b"], 0)
+    archive = UpsertedArchive(store, posts(0, None, "a", "a", "b"), ["title", "author"])
+    for run, titles in enumerate([["b", "c"], ["d"], [None, "d", "e"], ["f"]], 1):
+        files_before = set(data_files(spark, tmp_path / "archive"))
+        store.commit(*archive.upsert(posts(run, *titles)))
+        if not expected.keys() & titles:
+            assert files_before < set(data_files(spark, tmp_path / "archive"))
+        expected |= dict.fromkeys(titles, run)
+        assert values(archive.records(), "title", "run_id") == list(expected.items())
+        assert values(archive.keys(), "title") == list(expected)
+    assert all(path.endswith(".parquet") for path in archive.keys().inputFiles())
+
+
 def test_a_jobs_own_archive_is_refused_as_a_starting_table(spark, tmp_path):
     with pytest.raises(ValueError, match="its folder as the output"):
         bluesky.ingest_bluesky(landed(spark), tmp_path, Store(spark, tmp_path).read(ARCHIVE))

@@ -43,11 +43,6 @@ def non_empty(text: ColumnOrName) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def is_blank(text: ColumnOrName) -> Column:
-    """True if the text is null or only white space."""
-    return or_empty(strip(text)) == ""
-
-
 def _fold(text: ColumnOrName) -> Column:
     decomposed = F.try_reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), as_column(text), F.lit(False)

@@ -70,7 +70,7 @@ def skew_join(
 
 
 def prefilter(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """At least those ``stored`` rows whose key occurs in a checkpointed ``batch``.
+    """At least those ``stored`` rows whose key occurs in ``batch``, which is read twice for it.
 
     A day's batch is usually tiny beside an archive. If its keys fit a broadcast, all other stored
     rows are dropped as they are scanned, and the step that follows shuffles next to nothing.

@@ -4,15 +4,8 @@ from pyspark.sql import DataFrame
 
 from townwire.operators.keys import require_key
 from townwire.operators.nesting import flat_post_export
-from townwire.plans.ingest import (
-    ARCHIVE,
-    Delivery,
-    IngestResult,
-    current_archive,
-    extend,
-    starting_records,
-    upsert,
-)
+from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend, starting_records
+from townwire.plans.upserts import UpsertedArchive
 from townwire.platforms import bluesky
 from townwire.schemas import INGEST_STATE, POST_SHEET
 from townwire.session import checkpoint
@@ -34,8 +27,9 @@ def ingest_bluesky(
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, BLUESKY_SEARCH, BLUESKY_THREAD)
-    existing = store.read(ARCHIVE, starting_records(store, archive, bluesky.SOURCE))
-    stored = require_key(existing, "platform_id")
+    earlier = starting_records(store, archive, bluesky.SOURCE)
+    posts = UpsertedArchive(store, require_key(earlier, "platform_id"), "platform_id")
+    existing = posts.keys() if store.has(ARCHIVE) else earlier
     seen = bluesky.seen_ids(store.read(SEEN, state))
 
     listed, threads = delivery.sightings(BLUESKY_SEARCH), delivery.pages(BLUESKY_THREAD)
@@ -46,9 +40,9 @@ def ingest_bluesky(
     if not new.isEmpty():
         new_ids = new.where("comment_offset = 0").withColumnRenamed("platform_id", "seen_id")
         changes += [
-            upsert(store, stored, new, "platform_id"),
+            *posts.upsert(new),
             EXPORT.append(flat_post_export(new)),
             extend(store, SEEN, seen, new_ids),
         ]
     store.commit(*changes)
-    return IngestResult(existing, new, current_archive(store, stored, "platform_id"))
+    return IngestResult(existing, new, posts.records(), archive_keys=posts.keys())

@@ -4,19 +4,13 @@ Every job keeps its outputs in one ``Store`` and publishes archive, exports and
 commit. A job that stops leaves no trace, and one that is run again finds nothing new.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townwire.operators.joins import Keys, as_list, skew_join
-from townwire.operators.keys import (
-    apply_overrides,
-    first_unseen,
-    keep_first,
-    require_key,
-    union_all,
-)
+from townwire.operators.joins import skew_join
+from townwire.operators.keys import require_key, union_all
 from townwire.operators.nesting import as_posts, first_records
 from townwire.schemas import LANDED_PAGES, POST, conform, empty_table
 from townwire.session import checkpoint
@@ -68,16 +62,22 @@ class Delivery:
 
 @dataclass(frozen=True)
 class IngestResult:
-    """The rows stored before a job, those it added, and the archive that it left."""
+    """The rows stored before a job, those it added, and the archive that it left.
+
+    A job that keeps its archive's keys apart gives those for ``existing`` and as ``archive_keys``,
+    because they are far cheaper to count.
+    """
 
     existing: DataFrame
     added: DataFrame
     archive: DataFrame
+    archive_keys: DataFrame | None = field(default=None, kw_only=True)
 
 
 def ingest_counts(result: IngestResult) -> DataFrame:
     """One row with the number of ``existing``, ``added`` and ``accumulated`` posts."""
-    tables = {"existing": result.existing, "added": result.added, "accumulated": result.archive}
+    accumulated = result.archive if result.archive_keys is None else result.archive_keys
+    tables = {"existing": result.existing, "added": result.added, "accumulated": accumulated}
     tagged = union_all(*(first_records(rows).select() for rows in tables.values()), rank="origin")
     counts = (f"count_if(origin = {place}) AS {name}" for place, name in enumerate(tables))
     return tagged.selectExpr(*counts)
@@ -93,24 +93,3 @@ def starting_records(store: Store, archive: DataFrame | None, dataset: str) -> D
 def extend(store: Store, table: Table, earlier: DataFrame, new: DataFrame) -> Change:
     """Append rows to a table. Its first commit also takes over the ``earlier`` rows."""
     return table.append(new if store.has(table) else union_all(earlier, new))
-
-
-def upsert(store: Store, existing: DataFrame, new: DataFrame, keys: Keys) -> Change:
-    """Let ``new`` records replace the archive's ``existing`` records of their keys.
-
-    Records that predate the store may repeat a key, and only the first of each is taken over. A
-    later run that replaces nothing only appends, and leaves the stored files as they are.
-    """
-    keys = as_list(keys)
-    if not store.has(ARCHIVE):
-        keyed = (rows.withColumn("_key", F.struct(*keys)) for rows in (existing, new))
-        return ARCHIVE.replace(union_all(first_unseen(*keyed, "_key", ["record_no"]), new))
-    new_keys = new.select(*keys).distinct()
-    if skew_join(existing, new_keys, keys, "left_semi", nulls_match=True, measure=True).isEmpty():
-        return ARCHIVE.append(new)
-    return ARCHIVE.replace(apply_overrides(existing, new, keys, measure=True))
-
-
-def current_archive(store: Store, existing: DataFrame, keys: Keys) -> DataFrame:
-    """The store's archive or, while no run has brought a post, what ``upsert`` would take over."""
-    return store.read(ARCHIVE) if store.has(ARCHIVE) else keep_first(existing, keys, ["record_no"])

@@ -6,15 +6,8 @@ from pyspark.sql import DataFrame
 
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import keep_first
-from townwire.plans.ingest import (
-    ARCHIVE,
-    Delivery,
-    IngestResult,
-    current_archive,
-    extend,
-    starting_records,
-    upsert,
-)
+from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend, starting_records
+from townwire.plans.upserts import UpsertedArchive
 from townwire.platforms import reddit
 from townwire.schemas import INGEST_STATE, POST
 from townwire.session import checkpoint
@@ -59,7 +52,9 @@ def ingest_reddit(
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, REDDIT_LISTING, REDDIT_COMMENTS)
-    existing = store.read(ARCHIVE, starting_records(store, archive, reddit.SOURCE))
+    earlier = starting_records(store, archive, reddit.SOURCE)
+    clean = UpsertedArchive(store, earlier, reddit.STORY)
+    existing = clean.keys() if store.has(ARCHIVE) else earlier
 
     passed, marks = reddit.past_the_mark(
         delivery.sightings(REDDIT_LISTING), store.read(MARKS, state)
@@ -70,10 +65,10 @@ def ingest_reddit(
     changes = delivery.quarantine(store, _unusable(delivery.items(REDDIT_LISTING)))
     if not new.isEmpty():
         changes += [
-            extend(store, HISTORY, existing, new),
-            upsert(store, existing, winners, reddit.STORY),
+            extend(store, HISTORY, earlier, new),
+            *clean.upsert(winners),
             MARKS.replace(marks),
         ]
     store.commit(*changes)
-    clean = current_archive(store, existing, reddit.STORY)
-    return RedditIngestResult(existing, winners, clean, store.read(HISTORY, existing))
+    records, history = clean.records(), store.read(HISTORY, earlier)
+    return RedditIngestResult(existing, winners, records, history, archive_keys=clean.keys())

@@ -1,7 +1,5 @@
 """YouTube: searches yield ids, whose details and comments are kept in two flat tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
