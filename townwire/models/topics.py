@@ -31,7 +31,7 @@ POSTS_PER_STEP = 2000
 
 
 def _documents(records: DataFrame) -> DataFrame:
-    """The words of each distinct post, its comments included, without links and markup."""
+    """The distinct words of each post, its comments included, without links and markup."""
     texts = records.selectExpr(
         "municipality",
         "dataset",
@@ -42,12 +42,13 @@ def _documents(records: DataFrame) -> DataFrame:
     )
     prose = F.regexp_replace("text", r"(?=[h<&])(?:https?://\S+|</?\w+>|&\w+;)", " ")
     posts = keep_first(texts, ["municipality", "dataset", "post", "comment_offset"], ["record_no"])
-    return posts.select("municipality", words(prose, MIN_WORD_LENGTH).alias("words"))
+    distinct_words = F.array_distinct(words(prose, MIN_WORD_LENGTH))
+    return posts.select("municipality", distinct_words.alias("words"))
 
 
 def _vocabulary(documents: DataFrame, n_documents: int, size: int) -> list[str]:
     commonest = (
-        documents.selectExpr("explode(array_distinct(words)) AS word")
+        documents.selectExpr("explode(words) AS word")
         .groupBy("word")
         .count()
         .where(f"count BETWEEN 2 AND {MAX_POST_SHARE * n_documents}")

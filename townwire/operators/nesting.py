@@ -37,8 +37,9 @@ def nest_comments(
     """
     ordinary, viral = split_by_size(comments, keys, per_record)
     lists = ordinary.groupBy(*as_list(keys)).agg(_comment_list(order))
-    numbered = None if viral is None else number_rows(viral, keys, order, "comment_no")
-    return attach_comments(posts, lists, numbered, keys, per_record, posts_repeat)
+    if viral is not None:
+        viral = number_rows(viral, keys, order, "comment_no", measure=True)
+    return attach_comments(posts, lists, viral, keys, per_record, posts_repeat)
 
 
 def attach_comments(

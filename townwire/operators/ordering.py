@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townwire.functions.text import ColumnOrName
-from townwire.operators.joins import Keys, as_list, split_by_size
+from townwire.operators.joins import Keys, as_list, broadcast_if_small, split_by_size
 from townwire.session import checkpoint
 
 # A group that weighs no more than this is left to a plain window.
@@ -83,10 +83,11 @@ def total_sorted(ordered: DataFrame, group: Keys, weight: ColumnOrName, name: st
     )
 
 
-def number_sorted(ordered: DataFrame, group: Keys, name: str) -> DataFrame:
+def number_sorted(ordered: DataFrame, group: Keys, name: str, measure: bool = False) -> DataFrame:
     """Number each group's rows from 1, given ``sort_rows`` output sorted by the group first.
 
-    Without a group the rows are numbered throughout, and they stay in their sorted order.
+    Without a group the rows are numbered throughout, and they stay in their sorted order. Where
+    rows are wide and groups few, it pays to ``measure`` the blocks, which can spare a shuffle.
     """
     if not group:
         return _number_throughout(ordered, name)
@@ -97,6 +98,8 @@ def number_sorted(ordered: DataFrame, group: Keys, name: str) -> DataFrame:
         .withColumn("earlier", _sum_before("size", "_block.group", "_block.part"))
         .selectExpr("_block", "earlier + 1 - start AS _shift")
     )
+    if measure:
+        shifts = broadcast_if_small(checkpoint(shifts))
     numbered = blocked.join(shifts, "_block").withColumn(name, F.expr(f"{POSITION} + _shift"))
     return numbered.drop("_block", "_shift", POSITION)
 
@@ -110,10 +113,10 @@ def _number_throughout(ordered: DataFrame, name: str) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, group: Keys, order: Sequence[ColumnOrName], name: str
+    rows: DataFrame, group: Keys, order: Sequence[ColumnOrName], name: str, measure: bool = False
 ) -> DataFrame:
-    """Number each group's rows from 1 in any order. The order must leave no ties."""
-    return number_sorted(sort_rows(rows, [*as_list(group), *order]), group, name)
+    """Number each group's rows from 1 in any order that leaves no ties (see ``number_sorted``)."""
+    return number_sorted(sort_rows(rows, [*as_list(group), *order]), group, name, measure)
 
 
 def top_rows(

@@ -45,4 +45,4 @@ def compact_archive(records: DataFrame, output: str) -> DataFrame:
     ordered = archives.newest_first(archives.drop_repeats(records), "record_no", "dataset")
     table = table_for(records, "archive", JSON_LINES, "dataset")
     store.commit(table.replace(ordered.sortWithinPartitions("dataset", POSITION)))
-    return number_sorted(ordered, "dataset", "sort_no")
+    return number_sorted(ordered, "dataset", "sort_no", measure=True)
