@@ -46,12 +46,12 @@ def facebook_posts(post_pages: DataFrame) -> DataFrame:
 
 def instagram_posts(post_pages: DataFrame, comment_pages: DataFrame) -> DataFrame:
     """Archive records numbered per municipality, with their separately paged comments."""
-    nested = with_paged_comments(_numbered_posts(post_pages), comment_pages)
+    nested = with_paged_comments(_numbered_posts(post_pages), landing.unnest_items(comment_pages))
     return as_records(nested, "instagram", metrics_of(likes="likes", comments="comment_count"))
 
 
 def threads_posts(post_pages: DataFrame, reply_pages: DataFrame) -> DataFrame:
     """Archive records numbered per municipality, with their replies as comments."""
-    nested = with_paged_comments(_numbered_posts(post_pages), reply_pages)
+    nested = with_paged_comments(_numbered_posts(post_pages), landing.unnest_items(reply_pages))
     metrics = metrics_of(likes="likes", replies="comment_count", reposts="reposts", quotes="quotes")
     return as_records(nested, "threads", metrics)

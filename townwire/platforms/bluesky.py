@@ -43,7 +43,7 @@ def new_sightings(
 
 def bluesky_posts(sightings: DataFrame, thread_pages: DataFrame) -> DataFrame:
     """Archive records of distinct posts with their direct replies, without the blocked ones."""
-    visible = thread_pages.withColumn("items", F.expr("filter(items, reply -> reply.has_post)"))
+    visible = landing.unnest_items(thread_pages).where("has_post")
     nested = with_paged_comments(sightings, visible, posts_repeat=False)
     return as_records(nested, SOURCE, metrics_of(likes="likes", replies="comment_count"))
 

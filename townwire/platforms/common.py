@@ -29,11 +29,8 @@ def as_records(
     return conform(named, {**POST, **{name: kind for name, kind in posts.dtypes if name in keep}})
 
 
-def with_paged_comments(
-    posts: DataFrame, child_pages: DataFrame, posts_repeat: bool = True
-) -> DataFrame:
-    """Give each post the items of its child pages, in arrival order (see ``nest_comments``)."""
-    items = landing.unnest_items(child_pages)
+def with_paged_comments(posts: DataFrame, items: DataFrame, posts_repeat: bool = True) -> DataFrame:
+    """Give each post the ``items`` of its child pages, in arrival order (see ``nest_comments``)."""
     present = set(items.columns)
     comment = comment_of(**{name: it for name, it in _COMMENT_SOURCES.items() if it in present})
     comments = items.withColumn("comment", comment).selectExpr(
