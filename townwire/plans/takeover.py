@@ -64,8 +64,9 @@ def _archived_records(spark: SparkSession, root: str, paths: Mapping[str, str])
 def take_over(spark: SparkSession, root: str, files: CollectorFiles, data_dir: str) -> list[str]:
     """Write the files of all collectors as input tables under ``data_dir``, and name the tables.
 
-    ``root`` holds one folder per municipality, named after it. A collector may lack any file. A
-    table that already exists is an error, and is left as it is.
+    ``root`` holds one folder per municipality, named after it. A collector may lack any file, and
+    array elements that are no records are left out. A table that already exists is an error, and
+    stays as it is.
     """
     parts: dict[str, list[DataFrame]] = {}
     if files.archives:
