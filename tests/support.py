@@ -63,6 +63,8 @@ def local_session() -> SparkSession:
 
 
 def data_dir(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

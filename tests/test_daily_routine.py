@@ -14,12 +14,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import data_dir, data_files, difference, landed, page, rows_of, sql_rows, values
+from tests.support import data_dir, difference, landed, page, rows_of, sql_rows, values
 from townwire import cli
 from townwire.plans import collection, gazetteer
 from townwire.plans.ingest import ARCHIVE
 from townwire.queries import ingests, ingests_sql, streets_sql
 from townwire.schemas import COMMENT_LINE, INPUT_TABLES, VIDEO_LINE
+from townwire.sources.archives import read_archive
+from townwire.sources.post_tables import read_posts
 from townwire.sources.store import Store
 from townwire.sources.tables import read_table
 from townwire.streaming.archives import PASSED_POSTS
@@ -118,14 +120,14 @@ def ingested_in_two_steps(spark, tmp_path_factory) -> Path:
     runs = sorted(set(pq.read_table(pages)["run_id"].to_pylist()))
     middle = runs[len(runs) // 2]
     pq.write_table(pq.read_table(pages, filters=[("run_id", "<", middle)]), pages)
-    assert cli.main(["ingest", str(earlier), str(output)], spark) == 0
-    assert cli.main(["ingest", data_dir(), str(output), "--since-run", str(middle)], spark) == 0
+    assert cli.main(["ingest", str(earlier), str(output), "--only-new"], spark) == 0
+    assert cli.main(["ingest", data_dir(), str(output), "--only-new"], spark) == 0
     return output
 
 
 @pytest.mark.parametrize("source", COMPARED)
 def test_ingesting_in_steps_gives_the_same_archive(spark, ingested_in_two_steps, source):
-    archive = Store(spark, ingested_in_two_steps / source).read(ARCHIVE)
+    archive = read_posts(Store(spark, ingested_in_two_steps / source), ARCHIVE).records
     found = archive.selectExpr(*(f"{field} AS {name}" for name, field in COMPARED[source].items()))
     statement = getattr(ingests_sql, f"INGEST_{source.upper()}")
     expected = sql_rows(data_dir(), f"SELECT {', '.join(COMPARED[source])} FROM ({statement})")
@@ -137,8 +139,8 @@ def test_the_report_after_an_ingest_describes_the_written_files(spark, ingested_
     profile = ingests.quality_after_ingest(spark, data_dir()).collect()
     assert {row.dataset for row in profile} == set(collection.ACTIVE_SOURCES)
     for row in profile:
-        files = data_files(spark, ingested_in_two_steps / row.dataset / ARCHIVE.name)
-        records = [json.loads(line) for path in files for line in path.open()]
+        location = ingested_in_two_steps / row.dataset / ARCHIVE.name
+        records = read_archive(spark, location, row.dataset).collect()
         lengths = [len((record["text"] or "").strip()) for record in records]
         dates = [record["created_at"].strip() for record in records if record["created_at"]]
         ids = Counter(record["platform_id"] for record in records if record["platform_id"])

@@ -21,9 +21,10 @@ from tests.support import (
 )
 from townwire import cli
 from townwire.operators import archives
-from townwire.operators.nesting import COMMENTS_PER_RECORD, comment_rows
+from townwire.operators.nesting import MAX_GATHERED_COMMENTS, Posts
+from townwire.operators.runs import failure_streaks
 from townwire.plans import accounts, bluesky, collection, exports, gazetteer, news, reddit, youtube
-from townwire.plans.ingest import ARCHIVE, QUARANTINE
+from townwire.plans.ingest import ARCHIVE, QUARANTINE, ingest_counts
 from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
 from townwire.plans.upserts import UpsertedArchive
 from townwire.queries import ingests_sql
@@ -41,6 +42,7 @@ def json_records(spark, location) -> list[dict]:
 
 
 def csv_lines(spark, location, separator: str = ",") -> list[list[str]]:
+    csv.field_size_limit(10**8)
     files = (path.open(newline="") for path in data_files(spark, location))
     return [line for file in files for line in list(csv.reader(file, delimiter=separator))[1:]]
 
@@ -92,7 +94,7 @@ def test_bluesky_retries_failed_threads_and_survives_a_stop(spark, tmp_path):
     result = ingest(*second)
     assert_changes_nothing(lambda: ingest(*first, *second), tmp_path)
 
-    assert values(result.archive, "platform_id", "text", "comments.text") == [
+    assert values(result.archive.nested(), "platform_id", "text", "comments.text") == [
         ("a", "a", ["um", "dois"]),
         ("b", "b", []),
         ("c", "old 1", None),
@@ -130,7 +132,7 @@ def test_reddit_keeps_a_history_and_lets_a_later_repost_win(spark, tmp_path):
     result = ingest(*second)
     assert_changes_nothing(lambda: ingest(*first, *second), tmp_path)
 
-    assert values(result.archive, "platform_id", "author", "comments.text") == [
+    assert values(result.archive.nested(), "platform_id", "author", "comments.text") == [
         ("b", "Deleted", ["um", "dois!"]),
         ("o", None, None),
     ]
@@ -141,7 +143,7 @@ def test_reddit_keeps_a_history_and_lets_a_later_repost_win(spark, tmp_path):
 
 
 def test_a_viral_reddit_thread_stays_whole_and_breadth_first(spark, tmp_path):
-    size = COMMENTS_PER_RECORD + 7
+    size = MAX_GATHERED_COMMENTS + 7
     # Node n hangs from node n // 2, so counting up is breadth first. The deep half lands first.
     nodes = [
         {"id": str(n), "parent_id": str(n // 2) if n > 1 else None, "score": n}
@@ -156,28 +158,33 @@ def test_a_viral_reddit_thread_stays_whole_and_breadth_first(spark, tmp_path):
         page(4, "reddit comments", {"items": nodes[:2]}, parent_key="quiet"),
     )
     result = reddit.ingest_reddit(pages, tmp_path)
-    assert values(comment_rows(result.archive), "platform_id", "comment_no", "comment.likes") == [
+    assert values(result.archive.comment_rows(), "platform_id", "comment_no", "comment.likes") == [
         *(("quiet", n, n) for n in (1, 2)),
         *(("viral", n, n) for n in range(1, size + 1)),
     ]
-    assert values(result.history, "size(comments)") == [2, 7, 7, *[COMMENTS_PER_RECORD] * 2]
+    history = json_records(spark, tmp_path / "history")
+    assert [len(record["comments"]) for record in history] == [2, size, size]
 
 
-def test_an_archive_and_its_key_table_stay_in_step(spark, tmp_path):
+@pytest.mark.parametrize("compact_every, rewriting_runs", [(1, [3, 5, 6]), (2, [5]), (32, [])])
+def test_replacing_posts_leaves_earlier_files_alone(spark, tmp_path, compact_every, rewriting_runs):
     def posts(run: int, *titles: str | None):
         records = (dict(record_no=n, title=it, run_id=run) for n, it in enumerate(titles))
         return table(spark, POST, records)
 
     store, expected = Store(spark, tmp_path), dict.fromkeys([None, "a", "b"], 0)
-    archive = UpsertedArchive(store, posts(0, None, "a", "a", "b"), ["title", "author"])
-    for run, titles in enumerate([["b", "c"], ["d"], [None, "d", "e"], ["f"]], 1):
+    earlier = posts(0, None, "a", "a", "b")
+    archive = UpsertedArchive(store, earlier, ["title", "author"], compact_every)
+    for run, titles in enumerate([["b", "c"], ["d"], [None, "d", "e"], ["f"], ["d"], ["a"]], 1):
         files_before = set(data_files(spark, tmp_path / "archive"))
-        store.commit(*archive.upsert(posts(run, *titles)))
-        if not expected.keys() & titles:
-            assert files_before < set(data_files(spark, tmp_path / "archive"))
+        store.commit(*archive.upsert(Posts(posts(run, *titles)))[1])
         expected |= dict.fromkeys(titles, run)
-        assert values(archive.records(), "title", "run_id") == list(expected.items())
-        assert values(archive.keys(), "title") == list(expected)
+        if run in rewriting_runs:
+            assert len(json_records(spark, tmp_path / "archive")) == len(expected)
+        else:
+            assert files_before < set(data_files(spark, tmp_path / "archive"))
+        assert values(archive.posts().records, "title", "run_id") == list(expected.items())
+    assert values(archive.keys(), "title") == list(expected)
     assert all(path.endswith(".parquet") for path in archive.keys().inputFiles())
 
 
@@ -232,9 +239,10 @@ def test_youtube_appends_in_thread_order_and_refreshes_on_request(spark, tmp_pat
     comments = rows(spark, "stored_comments", known)
 
     for _ in range(2):
-        archive = youtube.ingest_youtube(pages, tmp_path, videos, comments).archive
+        result = youtube.ingest_youtube(pages, tmp_path, videos, comments)
+        assert not any(path.endswith(".csv") for path in result.existing.inputFiles())
         columns = ("platform_id", "title", "metrics.comments", "comments.comment_id")
-        assert values(archive, *columns) == [
+        assert values(result.archive.nested(), *columns) == [
             ("new", None, 4, ["known", "t1", "r1", "t2"]),
             ("old", "", None, []),
         ]
@@ -260,11 +268,11 @@ def test_a_cap_admits_videos_in_search_order(spark, tmp_path):
     )
     videos = table(spark, INPUT_TABLES["stored_videos"], [(1, "Alvor", "old")])
     result = youtube.ingest_youtube(pages, tmp_path, videos, cap=3)
-    assert values(result.archive, "platform_id") == ["b", "old", "z"]
+    assert values(result.archive.nested(), "platform_id") == ["b", "old", "z"]
 
 
-def test_a_viral_video_stays_whole_in_the_archive_and_the_reports(spark, tmp_path):
-    size = 2 * COMMENTS_PER_RECORD + 5
+def test_a_viral_video_is_one_record_in_the_archive_and_the_reports(spark, tmp_path):
+    size = 25_000
     lines = [(2, "Alvor", "viral"), (1, "Alvor", "quiet")]
     videos = table(spark, INPUT_TABLES["stored_videos"], lines).fillna("2026-01-01")
     comments = spark.range(size).selectExpr(
@@ -273,15 +281,73 @@ def test_a_viral_video_stays_whole_in_the_archive_and_the_reports(spark, tmp_pat
     comments = conform(comments, INPUT_TABLES["stored_comments"])
     youtube.rebuild_youtube_archive(videos, comments, tmp_path / "youtube")
 
+    authors = [str(n // 2) for n in reversed(range(size))]
+    quiet, viral = json_records(spark, tmp_path / "youtube" / "archive")
+    assert list(viral) == list(quiet) == list(POST) and viral["n_comments"] == size
+    assert [comment["author"] for comment in viral["comments"]] == authors
+
     records = collection.read_all_archives(spark, tmp_path)
-    assert values(records, "record_no") == [1, 2, 2, 2]
-    authors = values(comment_rows(records).where("comment_no > 0"), "comment_no", "comment.author")
-    assert authors == [(n + 1, str((size - 1 - n) // 2)) for n in range(size)]
+    assert values(records, "record_no", "comments.author") == [(1, []), (2, authors)]
     top = archives.most_discussed_posts(records)
-    assert values(top, "n_comments", "comment_likes") == [(size, size)]
-    assert values(top, "n_commenters") == [size // 2 + 1]
-    assert values(archives.daily_activity(records), "n_posts", "n_comments") == [(2, size)]
-    assert archives.drop_repeats(records).count() == 4
+    assert values(top, "n_comments", "comment_likes", "n_commenters") == [(size, size, size // 2)]
+    activity = archives.daily_activity(records)
+    assert values(activity, "n_posts", "n_comments") == [(2, size)]
+    assert "collect_list" not in activity._jdf.queryExecution().executedPlan().toString()
+    assert values(exports.compact_archive(records, tmp_path / "compact"), "sort_no") == [1, 2]
+    exports.export_flat_posts(collection.read_all_posts(spark, tmp_path), tmp_path / "sheet")
+    assert len(csv_lines(spark, tmp_path / "sheet" / "export")) == 2
+
+
+def test_a_viral_bluesky_post_is_one_record_and_one_row_of_the_sheet(spark, tmp_path):
+    def pages(run: int, uri: str, texts: list[str]):
+        replies = [{"post": {"record": {"text": text}, "like_count": 1}} for text in texts]
+        found = {"posts": [{"uri": uri, "record": {"text": 'a,"b"\nç'}}]}
+        return landed(
+            spark,
+            page(2 * run, "bluesky search", found, run_id=run),
+            page(2 * run + 1, "bluesky thread", {"thread": {"replies": replies}}, run_id=run)
+            | {"parent_key": uri},
+        )
+
+    texts = [f'{n}, "olá"\n' for n in range(25_000)]
+    bluesky.ingest_bluesky(pages(1, "viral", texts), tmp_path)
+    result = bluesky.ingest_bluesky(pages(2, "quiet", texts[:2]), tmp_path)
+
+    written = json_records(spark, tmp_path / "archive")
+    assert [[it["text"] for it in post["comments"]] for post in written] == [texts, texts[:2]]
+    assert written[0]["comments"][:2] == written[1]["comments"]
+    assert csv_lines(spark, tmp_path / "export") == [
+        ["", "", 'a,"b"\nç', "", "", " | ".join(f"[@None: {text} (Likes: 1)]" for text in some)]
+        for some in (texts, texts[:2])
+    ]
+    assert tuple(ingest_counts(result).first()) == (1, 1, 2)
+
+
+def test_a_viral_post_outlives_the_replacement_of_another_snapshot(spark, tmp_path):
+    size = MAX_GATHERED_COMMENTS + 1
+    comments = {"data": [{"like_count": n} for n in range(size)]}
+    first = landed(
+        spark,
+        page(1, "instagram media", {"data": [{"id": "viral"}] * 2}),
+        page(2, "instagram comments", comments, parent_key="viral"),
+    )
+    accounts.ingest_instagram(first, tmp_path)
+    for town, expected in (("Sé", [[], *[list(range(size))] * 2]), ("Alvor", [[], []])):
+        later = page(3, "instagram media", {"data": [{"id": "a"}]}, run_id=2, municipality=town)
+        archive = accounts.ingest_instagram(landed(spark, later), tmp_path).archive
+        written = json_records(spark, tmp_path / "archive")
+        assert [[it["likes"] for it in post["comments"]] for post in written] == expected
+        assert values(archive.nested(), "comments.likes") == expected
+
+
+def test_a_video_that_a_later_refresh_does_not_sight_is_kept(spark, tmp_path):
+    for run, name in enumerate("ab", 1):
+        details = page(run, "youtube videos", {"items": [{"id": name}]}, run_id=run)
+        refreshed = youtube.refresh_stored_videos(landed(spark, details), tmp_path)
+    assert values(refreshed, "video_id", "action", "run_id") == [
+        ("a", "kept", None),
+        ("b", "inserted", 2),
+    ]
 
 
 def test_a_snapshot_outlives_empty_failed_and_older_runs(spark, tmp_path):
@@ -294,7 +360,7 @@ def test_a_snapshot_outlives_empty_failed_and_older_runs(spark, tmp_path):
     second = [listing(5, "empty", 3), listing(6, "newer", 3, "b", "a"), listing(7, "older", 1, "c")]
     second.append(page(8, "facebook posts", {"error": {}}, municipality="failed", run_id=3))
     accounts.ingest_facebook(landed(spark, *first), tmp_path)
-    snapshot = accounts.ingest_facebook(landed(spark, *second), tmp_path).archive
+    snapshot = accounts.ingest_facebook(landed(spark, *second), tmp_path).archive.records
 
     assert values(snapshot, "municipality", "record_no", "platform_id") == [
         ("empty", 1, "kept"),
@@ -322,6 +388,8 @@ def test_a_failing_source_spares_the_others_and_a_restart_finishes_it(spark, tmp
     entries = Store(spark, tmp_path / "runs").read(collection.RUN_LOG).collect()
     log = {(entry.run_id, entry.source): entry for entry in entries}
     assert log[1, "news"][1:6] == ("erro", "OSError: disk full", None, None, None)
+    streaks = failure_streaks(Store(spark, tmp_path / "runs").read(collection.RUN_LOG), min_runs=1)
+    assert values(streaks, "source", "n_runs", "ongoing") == [("news", 1, False)]
     assert all(0 <= entry.seconds <= entry.run_seconds for entry in entries)
     for source in collection.ACTIVE_SOURCES:
         statement = getattr(ingests_sql, f"INGEST_{source.upper()}")

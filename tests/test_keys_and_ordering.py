@@ -122,29 +122,27 @@ def test_numbering_continues_across_partitions(spark, weighted_rows, settings):
         assert dict(values(top, "place", "n")) == {at: n for at, n in expected.items() if n <= 3}
 
 
-@pytest.mark.parametrize("posts_repeat", [True, False])
-def test_long_comment_lists_continue_in_further_records(spark, posts_repeat):
+@pytest.mark.parametrize("max_gathered, posts_repeat", [(3, True), (3, False), (100, True)])
+def test_a_post_is_one_record_however_long_its_list(spark, max_gathered, posts_repeat):
     sizes = {"none": 0, "full": 3, "long": 7, "orphan": 2}
     comments = [(post, n, f"{post}{n}") for post in sizes for n in range(1, sizes[post] + 1)]
-    nested = nesting.nest_comments(
+    posts = nesting.nest_comments(
         table(spark, "post string", [("none",), ("full",), ("long",), (None,)]),
         table(spark, "post string, comment_no bigint, comment string", comments).repartition(4),
         "post",
         ["comment_no"],
-        per_record=3,
+        max_gathered=max_gathered,
         posts_repeat=posts_repeat,
     )
-    assert values(nested, "post", "comment_offset", "n_comments", "comments") == [
-        (None, 0, 0, []),
-        ("full", 0, 3, ["full1", "full2", "full3"]),
-        ("long", 0, 7, ["long1", "long2", "long3"]),
-        ("long", 3, 7, ["long4", "long5", "long6"]),
-        ("long", 6, 7, ["long7"]),
-        ("none", 0, 0, []),
+    assert values(posts.nested(), "post", "n_comments", "comments") == [
+        (None, 0, []),
+        ("full", 3, ["full1", "full2", "full3"]),
+        ("long", 7, [f"long{n}" for n in range(1, 8)]),
+        ("none", 0, []),
     ]
-    assert nesting.first_records(nested).count() == 4
-    flat = nesting.comment_rows(nested).where("comment_no > 0")
-    assert values(flat, "post", "comment_no", "comment") == comments[:-2]
+    assert max(values(posts.records, "size(comments)")) <= max_gathered
+    flat = posts.union(posts).comment_rows().where("comment_no > 0")
+    assert values(flat, "post", "comment_no", "comment") == sorted(comments[:-2] * 2)
 
 
 def test_marks_are_strict_and_never_decrease(spark):

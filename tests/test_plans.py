@@ -65,7 +65,7 @@ def test_comments_of_distinct_posts_are_shuffled_once(spark, settings):
     posts = spark.range(100).toDF("post")
     comments = spark.range(1000).selectExpr("id DIV 10 AS post", "id", "string(id) AS comment")
     nested = nesting.nest_comments(posts, comments, "post", ["id"], posts_repeat=False)
-    assert plan_of(nested).count("Exchange") == 2
+    assert plan_of(nested.records).count("Exchange") == 2
 
 
 def test_a_page_goes_to_python_once(spark):

@@ -14,7 +14,9 @@ from townwire.operators.runs import SUCCEEDED
 from townwire.plans import collection, exports, gazetteer, takeover
 from townwire.plans.news import backfill_news
 from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
+from townwire.plans.upserts import COMPACT_EVERY
 from townwire.plans.youtube import refresh_stored_videos
+from townwire.platforms.youtube import ARCHIVE_CAP
 from townwire.queries import archives, ingests, news, pages, quality, reddit, streets, videos
 from townwire.schemas import INPUT_TABLES
 from townwire.session import build_session
@@ -65,7 +67,11 @@ def _show(*tables: DataFrame) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    report = collection.run_all_ingests(spark, args.data, args.output, args.sources, args.since_run)
+    upserts = {"compact_every": args.compact_every}
+    settings = {"bluesky": upserts, "reddit": upserts, "youtube": {"cap": args.video_cap}}
+    report = collection.run_all_ingests(
+        spark, args.data, args.output, args.sources, args.only_new, settings
+    )
     _show(report)
     return 0 if report.where(f"status <> '{SUCCEEDED}'").isEmpty() else 1
 
@@ -151,7 +157,22 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument(
         "--sources", nargs="+", choices=collection.JOBS, default=collection.ACTIVE_SOURCES
     )
-    command.add_argument("--since-run", type=int, help="skip the pages of earlier runs")
+    command.add_argument(
+        "--only-new", action="store_true", help="read only the runs that have gained pages"
+    )
+    command.add_argument(
+        "--video-cap",
+        type=int,
+        nargs="?",
+        const=ARCHIVE_CAP,
+        help="admit videos only until a municipality has this many, %(const)s unless given",
+    )
+    command.add_argument(
+        "--compact-every",
+        type=int,
+        default=COMPACT_EVERY,
+        help="clear replaced posts out of the JSON files after this many runs that replace one",
+    )
 
     command = job("backfill-news", _backfill, "fill the news archive with months of history")
     command.add_argument("--start", type=date.fromisoformat, default=SearchCalendar.history_start)

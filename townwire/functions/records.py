@@ -47,13 +47,19 @@ def list_length(values: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0)).cast("bigint")
 
 
-def render_comments(comments: ColumnOrName) -> Column:
-    """A list of comments as one text for a spreadsheet cell; ``''`` without comments."""
+def as_json(value: ColumnOrName) -> Column:
+    """A nested value as JSON text, with null fields spelt out."""
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def render_comment(comment: Column) -> Column:
+    """A comment as it stands in a spreadsheet cell."""
+    values = (comment[name].cast("string") for name in ("author", "text", "likes"))
+    return F.format_string(
+        COMMENT_FORMAT, *(F.coalesce(value, F.lit(MISSING_VALUE)) for value in values)
+    )
 
-    def render(comment: Column) -> Column:
-        values = (comment[name].cast("string") for name in ("author", "text", "likes"))
-        return F.format_string(
-            COMMENT_FORMAT, *(F.coalesce(value, F.lit(MISSING_VALUE)) for value in values)
-        )
 
-    return or_empty(F.array_join(F.transform(comments, render), COMMENT_SEPARATOR))
+def render_comments(comments: ColumnOrName) -> Column:
+    """A list of comments as one text for a spreadsheet cell; ``''`` without comments."""
+    return or_empty(F.array_join(F.transform(comments, render_comment), COMMENT_SEPARATOR))

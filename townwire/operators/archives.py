@@ -11,22 +11,20 @@ from townwire.functions.records import list_length
 from townwire.functions.text import ColumnOrName
 from townwire.operators.components import connect_by_keys
 from townwire.operators.joins import Keys, as_list, skew_join
-from townwire.operators.keys import keep_first, require_key, union_all
-from townwire.operators.nesting import first_records
-from townwire.operators.ordering import sort_rows, top_rows, total_sorted
+from townwire.operators.keys import keep_first, require_key
+from townwire.operators.nesting import Posts
+from townwire.operators.ordering import number_rows, sort_rows, top_rows
 
 
-def combine_archives(*archives: DataFrame) -> DataFrame:
-    """Archives that the jobs wrote as one table, in which ``record_no`` identifies a post.
+def combine_archives(*archives: Posts) -> Posts:
+    """Archives that the jobs wrote as one, in which ``record_no`` identifies a post.
 
-    Stored order is kept within each dataset. The records that continue a long comment list share
-    their post's number.
+    Stored order is kept within each dataset.
     """
+    combined = Posts.union(*archives)
     post = ("municipality", "run_id", "platform_id", "title", "author", "url")
-    order = ["dataset", F.asc_nulls_last("record_no"), *post, "comment_offset"]
-    starts_post = F.expr("int(comment_offset = 0)")
-    counted = total_sorted(sort_rows(union_all(*archives), order), (), starts_post, "n")
-    return counted.withColumn("record_no", F.col("n") + starts_post).drop("n")
+    order = ["dataset", F.asc_nulls_last("record_no"), *post]
+    return combined.with_records(number_rows(combined.records, (), order, "record_no"))
 
 
 def newest_first(posts: DataFrame, tie_break: ColumnOrName, group: Keys = ()) -> DataFrame:
@@ -37,9 +35,7 @@ def newest_first(posts: DataFrame, tie_break: ColumnOrName, group: Keys = ()) ->
 
 def drop_repeats(records: DataFrame) -> DataFrame:
     """The first record of each id within its dataset, with the number of ``copies`` it had."""
-    # The records that continue a long comment list are no repeats.
-    key = [name for name in ("dataset", "platform_id", "comment_offset") if name in records.columns]
-    keyed = require_key(records, "platform_id")
+    keyed, key = require_key(records, "platform_id"), ["dataset", "platform_id"]
     return keep_first(keyed, key, ["record_no"], F.expr("count(*) AS copies"))
 
 
@@ -50,9 +46,9 @@ def _posts_per_municipality(records: DataFrame, *columns: ColumnOrName) -> DataF
 
 
 def _posts(records: DataFrame) -> DataFrame:
-    """One row per post, with ``n_comments``."""
+    """The records with ``n_comments``."""
     if "n_comments" in records.columns:
-        return first_records(records)
+        return records
     # One small field gives the list's length, so the comments' texts stay unread.
     return records.withColumn("n_comments", list_length("comments.likes"))
 
@@ -80,7 +76,7 @@ def most_discussed_posts(records: DataFrame, limit: int = 10) -> DataFrame:
     """Each municipality's most commented posts across platforms, ranked by ``top_no``."""
     posts = _posts_per_municipality(records).where("n_comments > 0")
     top = top_rows(posts, "municipality", [F.desc("n_comments"), "record_no"], limit, "top_no")
-    # A winner's comments may lie in several records. Only the winners' lists are opened.
+    # Only the winners' lists are opened.
     lists = records.select("record_no", "comments.author", "comments.likes")
     return (
         skew_join(lists.where("array_size(likes) > 0"), top, "record_no")
@@ -120,7 +116,6 @@ def same_story_groups(records: DataFrame) -> DataFrame:
 
     Ids link within a dataset, titles within a municipality's dataset, and urls everywhere.
     """
-    records = first_records(records)
     keys = """
         explode(array(
             if(platform_id <> '', array(platform_id, dataset), NULL),

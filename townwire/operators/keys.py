@@ -97,6 +97,13 @@ def union_distinct(*tables: DataFrame) -> DataFrame:
     return union_all(*tables).distinct()
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables with the same columns hold each row equally often."""
+    balance = F.expr("sum(if(_side = 0, 1, -1)) AS _balance")
+    balances = union_all(left, right, rank="_side").groupBy(*left.columns).agg(balance)
+    return balances.where("_balance <> 0").isEmpty()
+
+
 def _first_of_both(
     preferred: DataFrame,
     other: DataFrame,

@@ -10,10 +10,11 @@ from townwire.operators.keys import union_all
 def with_mark_before(batch: DataFrame, marks: DataFrame, key: str, time: str) -> DataFrame:
     """Add ``mark_before``: the greatest of the key's stored marks and its times in earlier runs.
 
-    ``marks`` holds the key and ``mark``. A batch may hold any number of whole runs.
+    ``marks`` holds the key and ``mark``, and may name the ``run_id`` that brought each.
+    A batch may hold any number of runs.
     """
-    moves = union_all(marks.select(key, "mark"), batch.selectExpr(key, "run_id", f"{time} AS mark"))
-    # One row per run. The stored marks have no run and so sort first.
+    moves = union_all(marks, batch.selectExpr(key, "run_id", f"{time} AS mark"))
+    # One row per run. Marks without a run sort first.
     earlier = Window.partitionBy(key).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     per_run = (
         moves.groupBy(key, "run_id")

@@ -1,45 +1,107 @@
 """Moving comments into their posts and back out."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of, list_length, metrics_of, render_comments
 from townwire.operators.joins import Keys, as_list, skew_join, split_by_size
+from townwire.operators.keys import union_all
 from townwire.operators.ordering import number_rows
 from townwire.schemas import POST, STORED_COMMENT, STORED_METRICS, conform
 from townwire.session import checkpoint
 
-COMMENTS_PER_RECORD = 10_000
+# A longer comment list stays flat inside the jobs. No result or written file depends on this.
+MAX_GATHERED_COMMENTS = 10_000
 
 
 def _comment_list(order: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, "comment")))["comment"].alias("comments")
 
 
+@dataclass(frozen=True)
+class Posts:
+    """Posts with their ordered comments, in a form in which no row grows without bound.
+
+    ``records`` has one row per post. A post with very many comments has an empty list there, and a
+    ``list_id`` under which ``long_lists`` holds each ``comment`` as a row with its ``comment_no``.
+    """
+
+    records: DataFrame
+    long_lists: DataFrame | None = None
+
+    def with_records(self, records: DataFrame) -> "Posts":
+        """These posts after their records were filtered or given further columns."""
+        return Posts(records, self.long_lists)
+
+    def union(self, *others: "Posts") -> "Posts":
+        """The posts of all, each with its own comments."""
+        parts = [part._set_apart(place) for place, part in enumerate((self, *others))]
+        lists = [part.long_lists for part in parts if part.long_lists is not None]
+        records = union_all(*(part.records for part in parts))
+        return Posts(records, union_all(*lists) if lists else None)
+
+    def checkpoint(self) -> "Posts":
+        lists = None if self.long_lists is None else checkpoint(self.long_lists)
+        return Posts(checkpoint(self.records), lists)
+
+    def ordinary(self) -> DataFrame:
+        """The records that hold all their comments themselves."""
+        if self.long_lists is None:
+            return self.records
+        return self.records.where("list_id IS NULL").drop("list_id")
+
+    def long_rows(self) -> DataFrame:
+        """``comment_rows`` for the posts with long lists alone."""
+        return skew_join(self.long_lists, self.records, "list_id").drop("list_id")
+
+    def comment_rows(self) -> DataFrame:
+        """One row per post and ``comment``, without gathering any list (see ``comment_rows``)."""
+        rows = comment_rows(self.ordinary())
+        if self.long_lists is None:
+            return rows
+        return rows.unionByName(self.long_rows().drop("comments"))
+
+    def nested(self) -> DataFrame:
+        """One row per post with all its ``comments``.
+
+        A long list then has to fit one row, but Spark gathers it only if that column is read.
+        """
+        if self.long_lists is None:
+            return self.records
+        lists = self.long_lists.groupBy("list_id").agg(_comment_list(["comment_no"]))
+        long = self.records.where("list_id IS NOT NULL").drop("comments")
+        return self.ordinary().unionByName(long.join(lists, "list_id", "left").drop("list_id"))
+
+    def _set_apart(self, place: int) -> "Posts":
+        if self.long_lists is None:
+            return self
+        renamed = {"list_id": F.concat(F.lit(f"{place}/"), "list_id")}
+        return Posts(self.records.withColumns(renamed), self.long_lists.withColumns(renamed))
+
+
 def nest_comments(
     posts: DataFrame,
     comments: DataFrame,
     keys: Keys,
     order: Sequence[str],
-    per_record: int = COMMENTS_PER_RECORD,
+    max_gathered: int = MAX_GATHERED_COMMENTS,
     posts_repeat: bool = True,
-) -> DataFrame:
-    """Give every post its ordered ``comments``, ``n_comments`` and ``comment_offset``.
+) -> Posts:
+    """Give every post its ordered ``comments`` and their number, ``n_comments``.
 
     ``comments`` holds the keys, the ``order`` columns and a ``comment`` value, and is read more
     than once. A post without comments gets an empty list, and comments without a post are dropped.
-    A list longer than ``per_record`` continues in further records of the same post, so a viral post
-    loses no comment and yet no row or task has to hold all of them.
 
     Where no key occurs twice among the posts, ``posts_repeat=False`` spares the comments a shuffle.
     """
-    ordinary, viral = split_by_size(comments, keys, per_record)
+    ordinary, viral = split_by_size(comments, keys, max_gathered)
     lists = ordinary.groupBy(*as_list(keys)).agg(_comment_list(order))
     if viral is not None:
         viral = number_rows(viral, keys, order, "comment_no", measure=True)
-    return attach_comments(posts, lists, viral, keys, per_record, posts_repeat)
+    return attach_comments(posts, lists, viral, keys, posts_repeat)
 
 
 def attach_comments(
@@ -47,9 +109,8 @@ def attach_comments(
     lists: DataFrame,
     viral: DataFrame | None,
     keys: Keys,
-    per_record: int = COMMENTS_PER_RECORD,
     posts_repeat: bool = True,
-) -> DataFrame:
+) -> Posts:
     """``nest_comments`` for comments that are already in order.
 
     ``lists`` holds the ``comments`` of the keys that have few. ``viral`` holds those of any other
@@ -57,47 +118,46 @@ def attach_comments(
     """
     keys = as_list(keys)
     join = skew_join if posts_repeat else DataFrame.join
-    whole = {
-        "comments": F.coalesce("comments", F.array()),
-        "n_comments": list_length("comments"),
-        "comment_offset": F.expr("0L"),
-    }
+    listed = {"comments": F.coalesce("comments", F.array()), "n_comments": list_length("comments")}
+    records = join(posts, lists, keys, "left").withColumns(listed)
     if viral is None:
-        return join(posts, lists, keys, "left").withColumns(whole)
-
-    totals = checkpoint(viral.groupBy(*keys).agg(F.expr("count(*) AS n_comments")))
-    counted = skew_join(posts, totals, keys, "left", measure=True)
-    ordinary = join(counted.where("n_comments IS NULL"), lists, keys, "left").withColumns(whole)
-    offset = F.expr(f"(comment_no - 1) DIV {per_record} * {per_record} AS comment_offset")
-    slices = viral.groupBy(*keys, offset).agg(_comment_list(["comment_no"]))
-    offsets = f"explode(sequence(0L, n_comments - 1, {per_record})) AS comment_offset"
-    records = counted.where("n_comments IS NOT NULL").selectExpr("*", offsets)
-    return ordinary.unionByName(join(records, slices, [*keys, "comment_offset"], "inner"))
-
+        return Posts(records)
 
-def first_records(archive: DataFrame) -> DataFrame:
-    """One row per post: leaves out the records that only continue a long comment list."""
-    if "comment_offset" not in archive.columns:
-        return archive
-    return archive.where("coalesce(comment_offset, 0) = 0")
+    list_id = F.to_json(F.struct(*keys)).alias("list_id")
+    totals = viral.groupBy(*keys).agg(F.expr("count(*) AS _total")).select("*", list_id)
+    counted = skew_join(records, checkpoint(totals), keys, "left", measure=True)
+    counted = counted.withColumn("n_comments", F.coalesce("_total", "n_comments")).drop("_total")
+    return Posts(counted, viral.select(list_id, "comment_no", "comment"))
 
 
 def comment_rows(archive: DataFrame) -> DataFrame:
     """One row per post and ``comment``, numbered from 1; a lone row numbered 0 if it has none."""
-    offset = "comment_offset" if "comment_offset" in archive.columns else "0L"
     return (
         archive.selectExpr("*", "posexplode_outer(comments) AS (_place, comment)")
-        .withColumn("comment_no", F.expr(f"coalesce({offset} + _place + 1, 0)"))
+        .withColumn("comment_no", F.expr("coalesce(_place + 1L, 0)"))
         .drop("comments", "_place")
     )
 
 
-def unnest_comments(archive: DataFrame, *keep: str) -> DataFrame:
+def spliced(record: Column, comment: Column, separator: str, closing: str) -> Column:
+    """For each of ``Posts.long_rows``, its fragment of the text of the whole post.
+
+    ``record`` is that text without any comments, which belong just before its ``closing``.
+    """
+    opening = F.left(record, F.length(record) - len(closing))
+    return F.concat(
+        F.when(F.expr("comment_no = 1"), opening).otherwise(separator),
+        comment,
+        F.when(F.expr("comment_no = n_comments"), closing).otherwise(""),
+    )
+
+
+def unnest_comments(posts: Posts, *keep: str) -> DataFrame:
     """The comment sheet: each comment beside its post, and empty cells for a post without any.
 
     ``keep`` holds SQL expressions for further columns; they can use ``comment`` and ``comment_no``.
     """
-    return comment_rows(archive).selectExpr(
+    return posts.comment_rows().selectExpr(
         *keep,
         "platform_id AS post_id",
         "created_at AS post_date",
@@ -107,22 +167,20 @@ def unnest_comments(archive: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def post_sheet_columns() -> list[Column]:
+    """A record's cells in the post sheet, the last of them all its comments as one text."""
+    plain = ("created_at", "author", "text", "metrics.likes", "metrics.replies")
+    return [*map(F.col, plain), render_comments("comments").alias("comments")]
+
+
 def flat_post_export(archive: DataFrame, *keep: str) -> DataFrame:
     """The post sheet: one row per record, with its comments rendered as one text."""
-    return archive.select(
-        *keep,
-        "created_at",
-        "author",
-        "text",
-        "metrics.likes",
-        "metrics.replies",
-        render_comments("comments").alias("comments"),
-    )
+    return archive.select(*keep, *post_sheet_columns())
 
 
 def as_posts(stored: DataFrame) -> DataFrame:
     """Records of the ``POST_ARCHIVE`` shape in the wider ``POST`` shape that the jobs write."""
-    if "comment_offset" in stored.columns:
+    if "n_comments" in stored.columns:
         raise ValueError("To carry on with a job's own archive, give its folder as the output.")
     metrics = metrics_of(**{name: f"metrics.{name}" for name in STORED_METRICS})
     comments = F.transform(
@@ -132,6 +190,5 @@ def as_posts(stored: DataFrame) -> DataFrame:
         "metrics": F.when(F.isnotnull("metrics"), metrics),
         "comments": comments,
         "n_comments": list_length("comments"),
-        "comment_offset": F.expr("0L"),
     }
     return conform(stored.withColumns(widened), POST)

@@ -9,7 +9,6 @@ from townwire.functions.dates import looks_like_date
 from townwire.functions.text import non_empty, or_empty, strip
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import require_key
-from townwire.operators.nesting import first_records
 
 # The archives that are kept up to date, in the order in which reports list them.
 ACTIVE_DATASETS = ("news", "reddit", "bluesky", "youtube")
@@ -88,7 +87,7 @@ def profile_by(records: DataFrame, group: Sequence[str]) -> DataFrame:
     summed per id first, which spreads even one dominant group over the whole cluster.
     """
     per_id = (
-        with_flags(first_records(records))
+        with_flags(records)
         .groupBy(*group, "platform_id")
         .agg(
             F.expr("count(*) AS total"),
@@ -164,7 +163,7 @@ def validate_records(records: DataFrame) -> DataFrame:
 def duplicate_id_conflicts(records: DataFrame) -> DataFrame:
     """The ids that a dataset holds more than once, and the fields in which the copies differ."""
     key = ["dataset", "platform_id"]
-    keyed = require_key(first_records(records), "platform_id")
+    keyed = require_key(records, "platform_id")
     repeated = keyed.groupBy(*key).count().where("count > 1").select(*key)
     # Inside a struct null is a value like any other, and all are equal if the extremes are.
     differing = ", ".join(

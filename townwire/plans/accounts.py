@@ -1,7 +1,8 @@
 """The snapshot jobs for Facebook, Instagram and Threads.
 
 A municipality's snapshot is the posts of its latest run that has any. A run that fails, or that is
-older than the stored snapshot, therefore replaces nothing.
+older than the stored snapshot, therefore replaces nothing. When a page lands late, give its run
+again: it completes the snapshot, unless a later run has replaced that in the meantime.
 """
 
 from collections.abc import Callable
@@ -9,8 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from townwire.operators.joins import broadcast_if_small, skew_join
-from townwire.operators.keys import union_all
-from townwire.operators.nesting import unnest_comments
+from townwire.operators.nesting import Posts, unnest_comments
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult
 from townwire.platforms import accounts
 from townwire.schemas import COMMENT_SHEET
@@ -18,6 +18,7 @@ from townwire.session import checkpoint
 from townwire.sources import endpoints
 from townwire.sources.endpoints import Endpoint
 from townwire.sources.formats import COMMA_BOM
+from townwire.sources.post_tables import read_posts, write_posts
 from townwire.sources.store import Store, Table
 
 EXPORT = Table("export", COMMENT_SHEET, COMMA_BOM)
@@ -26,15 +27,15 @@ EXPORT = Table("export", COMMENT_SHEET, COMMA_BOM)
 def _replace_snapshots(
     pages: DataFrame,
     output: str,
-    build_posts: Callable[..., DataFrame],
+    build_posts: Callable[..., Posts],
     *kinds: Endpoint,
     export: bool = False,
 ) -> IngestResult:
     """``build_posts`` gets the latest run's pages of each of ``kinds``; the first holds posts."""
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, *kinds)
-    stored = store.read(ARCHIVE)
-    stored_runs = accounts.latest_runs(stored).withColumnRenamed("run_id", "stored_run_id")
+    stored = read_posts(store, ARCHIVE)
+    stored_runs = accounts.latest_runs(stored.records).withColumnRenamed("run_id", "stored_run_id")
     runs = checkpoint(
         accounts.latest_runs(delivery.pages(kinds[0]).where("array_size(items) > 0"))
         .join(stored_runs, "municipality", "left")
@@ -45,13 +46,15 @@ def _replace_snapshots(
     if not runs.isEmpty():
         runs = broadcast_if_small(runs)
         fresh = build_posts(*(accounts.in_runs(delivery.pages(kind), runs) for kind in kinds))
-        snapshot = union_all(skew_join(stored, runs, "municipality", "left_anti"), fresh)
-        changes.append(ARCHIVE.replace(snapshot))
+        kept = skew_join(stored.records, runs, "municipality", "left_anti")
+        snapshot = stored.with_records(kept).union(fresh)
+        changes += write_posts(ARCHIVE, snapshot, keeps_old=False)
         if export:
             changes.append(EXPORT.replace(unnest_comments(snapshot)))
     store.commit(*changes)
-    archive = store.read(ARCHIVE)
-    return IngestResult(stored, accounts.in_runs(archive, runs), archive)
+    archive = read_posts(store, ARCHIVE)
+    added = archive.with_records(accounts.in_runs(archive.records, runs))
+    return IngestResult(stored.records, added, archive)
 
 
 def ingest_facebook(pages: DataFrame, output: str) -> IngestResult:

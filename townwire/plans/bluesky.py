@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from townwire.operators.keys import require_key
-from townwire.operators.nesting import flat_post_export
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend, starting_records
-from townwire.plans.upserts import UpsertedArchive
+from townwire.plans.upserts import COMPACT_EVERY, UpsertedArchive
 from townwire.platforms import bluesky
 from townwire.schemas import INGEST_STATE, POST_SHEET
-from townwire.session import checkpoint
 from townwire.sources.endpoints import BLUESKY_SEARCH, BLUESKY_THREAD
 from townwire.sources.formats import COMMA
+from townwire.sources.post_tables import write_post_sheet
 from townwire.sources.store import Store, Table
 
 EXPORT = Table("export", POST_SHEET, COMMA)
@@ -18,31 +17,34 @@ SEEN = Table("seen_ids", INGEST_STATE)
 
 
 def ingest_bluesky(
-    pages: DataFrame, output: str, archive: DataFrame | None = None, state: DataFrame | None = None
+    pages: DataFrame,
+    output: str,
+    archive: DataFrame | None = None,
+    state: DataFrame | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> IngestResult:
     """Add the unseen posts, with their replies, to the archive, the flat export and the seen ids.
 
-    A new post replaces a stored one of the same id. ``archive`` and ``state`` are what the job
-    starts from as long as ``output`` holds none of its own.
+    A new post replaces a stored one of the same id (for ``compact_every`` see ``UpsertedArchive``).
+    ``archive`` and ``state`` are what the job starts from while ``output`` holds none of its own.
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, BLUESKY_SEARCH, BLUESKY_THREAD)
     earlier = starting_records(store, archive, bluesky.SOURCE)
-    posts = UpsertedArchive(store, require_key(earlier, "platform_id"), "platform_id")
-    existing = posts.keys() if store.has(ARCHIVE) else earlier
+    keyed = require_key(earlier, "platform_id")
+    stored = UpsertedArchive(store, keyed, "platform_id", compact_every)
+    existing = stored.keys() if store.has(ARCHIVE) else earlier
     seen = bluesky.seen_ids(store.read(SEEN, state))
 
     listed, threads = delivery.sightings(BLUESKY_SEARCH), delivery.pages(BLUESKY_THREAD)
     sightings = bluesky.new_sightings(listed, threads, seen, measure=store.has(SEEN))
-    new = checkpoint(bluesky.bluesky_posts(sightings, threads))
+    new = bluesky.bluesky_posts(sightings, threads).checkpoint()
 
     changes = delivery.quarantine(store)
-    if not new.isEmpty():
-        new_ids = new.where("comment_offset = 0").withColumnRenamed("platform_id", "seen_id")
-        changes += [
-            *posts.upsert(new),
-            EXPORT.append(flat_post_export(new)),
-            extend(store, SEEN, seen, new_ids),
-        ]
+    if not new.records.isEmpty():
+        new_ids = new.records.withColumnRenamed("platform_id", "seen_id")
+        new, upserts = stored.upsert(new)
+        sheet = write_post_sheet(EXPORT, new, keeps_old=True)
+        changes += [*upserts, sheet, extend(store, SEEN, seen, new_ids)]
     store.commit(*changes)
-    return IngestResult(existing, new, posts.records(), archive_keys=posts.keys())
+    return IngestResult(existing, new, stored.posts(), archive_keys=stored.keys())

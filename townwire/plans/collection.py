@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from townwire.operators.archives import combine_archives
+from townwire.operators.nesting import Posts
 from townwire.operators.runs import FAILED, SUCCEEDED
 from townwire.plans.accounts import ingest_facebook, ingest_instagram, ingest_threads
 from townwire.plans.bluesky import ingest_bluesky
@@ -18,7 +19,8 @@ from townwire.plans.news import ingest_news
 from townwire.plans.reddit import ingest_reddit
 from townwire.plans.youtube import ingest_youtube
 from townwire.schemas import ddl
-from townwire.session import run_together
+from townwire.session import checkpoint, run_together
+from townwire.sources.post_tables import read_posts
 from townwire.sources.store import Store, Table
 from townwire.sources.tables import read_optional_table, read_table
 
@@ -56,16 +58,26 @@ RUN_LOG = Table(
         "run_id": "bigint",
         "entry_id": "bigint",
         "run_seconds": "double",
+        # Always null, since a job covers all municipalities. The reports on run logs group by it.
+        "municipality": "string",
     },
 )
+# Per run, how many pages of a source had landed when its job last read that run.
+PAGES_READ = Table("pages_read", {"run_id": "bigint", "count": "bigint"})
 
 
 def ingest_source(
-    spark: SparkSession, source: str, data_dir: str, output: str, since_run: int | None = None
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    output: str,
+    only_new: bool = False,
+    **settings: object,
 ) -> IngestResult:
-    """Run one source's job on the input tables under ``data_dir``.
+    """Run one source's job, with any of its ``settings``, on the input tables under ``data_dir``.
 
-    ``since_run`` leaves the pages of earlier runs unread, for a job that has ingested them before.
+    With ``only_new`` it reads just the runs that have gained a page since it last ran that way. It
+    reads those whole, so a page is ingested however late it lands, and meets its parent pages.
     """
     job, tables = JOBS[source]
     inputs = {
@@ -75,16 +87,29 @@ def ingest_source(
         for argument, name in tables.items()
     }
     pages = read_table(spark, data_dir, "landed_pages")
-    if since_run is not None:
-        pages = pages.where(pages.run_id >= since_run)
-    return job(pages, output=output, **inputs)
+    if not only_new:
+        return job(pages, output=output, **inputs, **settings)
+
+    landed = checkpoint(pages.where(pages.source == source).groupBy("run_id").count())
+    grown = [row.run_id for row in landed.subtract(Store(spark, output).read(PAGES_READ)).collect()]
+    result = job(pages.where(pages.run_id.isin(grown)), output=output, **inputs, **settings)
+    # Noted after the job's own commit. A stop in between only makes it find nothing new next time.
+    if grown:
+        Store(spark, output).commit(PAGES_READ.replace(landed))
+    return result
+
+
+def read_all_posts(spark: SparkSession, output: str, sources: Sequence[str] = tuple(JOBS)) -> Posts:
+    """The archives under the output of ``run_all_ingests`` as one, ready for the exports."""
+    stores = (Store(spark, f"{output}/{name}") for name in sources)
+    return combine_archives(*(read_posts(store, ARCHIVE) for store in stores))
 
 
 def read_all_archives(
     spark: SparkSession, output: str, sources: Sequence[str] = tuple(JOBS)
 ) -> DataFrame:
-    """The archives under the output of ``run_all_ingests`` as one table, ready for the reports."""
-    return combine_archives(*(Store(spark, f"{output}/{name}").read(ARCHIVE) for name in sources))
+    """``read_all_posts`` as a table with one row per post, ready for the reports."""
+    return read_all_posts(spark, output, sources).nested()
 
 
 def _attempt(ingest: Callable[[str], IngestResult], source: str) -> dict[str, object]:
@@ -103,18 +128,23 @@ def run_all_ingests(
     data_dir: str,
     output: str,
     sources: Sequence[str] = ACTIVE_SOURCES,
-    since_run: int | None = None,
+    only_new: bool = False,
+    settings: Mapping[str, Mapping[str, object]] | None = None,
 ) -> DataFrame:
     """Ingest the sources side by side, each into ``<output>/<source>``.
 
     A source that fails is logged and leaves its outputs as they were; the others finish. Returns
     the entries appended to the run log, one per source, with the whole run's ``run_seconds``.
+
+    For ``only_new`` see ``ingest_source``. ``settings`` holds further arguments by source, such as
+    ``{"youtube": {"cap": 800}}``.
     """
     if not sources or not set(sources) <= JOBS.keys():
         raise ValueError(f"Name one or more of these sources: {', '.join(JOBS)}")
 
     def ingest(source: str) -> IngestResult:
-        return ingest_source(spark, source, data_dir, f"{output}/{source}", since_run)
+        own = (settings or {}).get(source, {})
+        return ingest_source(spark, source, data_dir, f"{output}/{source}", only_new, **own)
 
     start = time.monotonic()
     entries = run_together(spark, (partial(_attempt, ingest, it) for it in dict.fromkeys(sources)))

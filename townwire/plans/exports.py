@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from townwire.operators import archives, crawls
-from townwire.operators.nesting import flat_post_export
+from townwire.operators.nesting import Posts, flat_post_export
 from townwire.operators.ordering import POSITION, number_sorted
 from townwire.platforms.unified import unify_posts
 from townwire.schemas import POST_SHEET
 from townwire.sources.formats import COMMA, JSON_LINES, PARQUET
+from townwire.sources.post_tables import write_post_sheet
 from townwire.sources.store import Store, Table, table_for
 
 
@@ -29,11 +30,12 @@ def write_common_posts(pages: DataFrame, output: str) -> DataFrame:
     return _publish(table_for(posts, "posts", PARQUET, "source"), posts, output)
 
 
-def export_flat_posts(records: DataFrame, output: str) -> DataFrame:
+def export_flat_posts(archive: DataFrame | Posts, output: str) -> DataFrame:
     """Write the post sheet as CSV, and return its rows with their ``record_no``."""
-    sheet = flat_post_export(records, "record_no")
-    Store(records.sparkSession, output).commit(Table("export", POST_SHEET, COMMA).replace(sheet))
-    return sheet
+    posts = archive if isinstance(archive, Posts) else Posts(archive)
+    sheet = write_post_sheet(Table("export", POST_SHEET, COMMA), posts, keeps_old=False)
+    Store(posts.records.sparkSession, output).commit(sheet)
+    return flat_post_export(posts.nested(), "record_no")
 
 
 def compact_archive(records: DataFrame, output: str) -> DataFrame:

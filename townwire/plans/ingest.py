@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import require_key, union_all
-from townwire.operators.nesting import as_posts, first_records
+from townwire.operators.nesting import Posts, as_posts
 from townwire.schemas import LANDED_PAGES, POST, conform, empty_table
-from townwire.session import checkpoint
+from townwire.session import stage
 from townwire.sources import landing
 from townwire.sources.endpoints import Endpoint
 from townwire.sources.formats import JSON_LINES
@@ -29,17 +29,28 @@ QUARANTINE = Table(
         "reason": "string",
     },
 )
+_UNSOUND = -1
 
 
 class Delivery:
-    """The landed pages of one source, parsed once and kept for all the steps of a job."""
+    """The landed pages of one source, parsed once and kept for all the steps of a job.
+
+    Each endpoint's pages lie in Parquet files of their own, so a step reads only what it needs.
+    """
 
     def __init__(self, pages: DataFrame, *endpoints: Endpoint):
         own = pages.where(F.col("source").isin(*{endpoint.source for endpoint in endpoints}))
-        self._settled = checkpoint(landing.settle_requests(landing.parse_pages(own, endpoints)))
+        settled = landing.settle_requests(landing.parse_pages(own, endpoints))
+        shelves = (f"WHEN {it.condition} THEN {place}" for place, it in enumerate(endpoints))
+        shelf = f"CASE WHEN fault IS NOT NULL THEN {_UNSOUND} {' '.join(shelves)} END AS shelf"
+        self._endpoints = endpoints
+        self._settled = stage(settled.selectExpr("*", shelf), "shelf")
+
+    def _shelf(self, number: int) -> DataFrame:
+        return self._settled.where(f"shelf = {number}").drop("shelf")
 
     def pages(self, endpoint: Endpoint) -> DataFrame:
-        return landing.only_sound(self._settled.where(endpoint.condition))
+        return landing.only_sound(self._shelf(self._endpoints.index(endpoint)))
 
     def items(self, endpoint: Endpoint) -> DataFrame:
         return landing.unnest_items(self.pages(endpoint))
@@ -49,7 +60,7 @@ class Delivery:
 
     def quarantine(self, store: Store, bad_items: DataFrame | None = None) -> list[Change]:
         """Set aside the unsound pages and ``bad_items`` (with a ``reason``) that are not yet."""
-        rejects = self._settled.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+        rejects = self._shelf(_UNSOUND).withColumnRenamed("fault", "reason")
         if bad_items is not None:
             rejects = union_all(rejects, bad_items.selectExpr("*", "to_json(struct(*)) AS payload"))
         rejects = conform(rejects, QUARANTINE.schema)
@@ -69,16 +80,16 @@ class IngestResult:
     """
 
     existing: DataFrame
-    added: DataFrame
-    archive: DataFrame
+    added: Posts
+    archive: Posts
     archive_keys: DataFrame | None = field(default=None, kw_only=True)
 
 
 def ingest_counts(result: IngestResult) -> DataFrame:
     """One row with the number of ``existing``, ``added`` and ``accumulated`` posts."""
-    accumulated = result.archive if result.archive_keys is None else result.archive_keys
-    tables = {"existing": result.existing, "added": result.added, "accumulated": accumulated}
-    tagged = union_all(*(first_records(rows).select() for rows in tables.values()), rank="origin")
+    accumulated = result.archive.records if result.archive_keys is None else result.archive_keys
+    tables = dict(existing=result.existing, added=result.added.records, accumulated=accumulated)
+    tagged = union_all(*(rows.select() for rows in tables.values()), rank="origin")
     counts = (f"count_if(origin = {place}) AS {name}" for place, name in enumerate(tables))
     return tagged.selectExpr(*counts)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from townwire.operators.archives import newest_first
 from townwire.operators.keys import first_unseen, merge_old_wins, union_all
+from townwire.operators.nesting import Posts
 from townwire.operators.ordering import number_sorted
 from townwire.operators.periods import SearchCalendar, assign_periods, search_periods
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, starting_records
@@ -58,7 +59,7 @@ def _insert(
     if has_new:
         changes += [ARCHIVE.replace(merged), ARCHIVE_CSV.replace(merged)]
     store.commit(*changes)
-    return IngestResult(existing, new, merged)
+    return IngestResult(existing, Posts(new), Posts(merged))
 
 
 def ingest_news(
@@ -96,7 +97,7 @@ def backfill_news(
     delivery = Delivery(pages, NEWS_FEED)
     dated = assign_periods(_entries(delivery).where("problem IS NULL"), calendar)
     candidates = checkpoint(news.first_entries(dated.where("mode = 'backfill'")))
-    added = _insert(store, delivery, candidates, links, downloads, archive).added
+    added = _insert(store, delivery, candidates, links, downloads, archive).added.records
 
     period = ["period_start", "period_end"]
     outcomes = candidates.select(*period, "link").join(

@@ -3,28 +3,40 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from townwire.operators.joins import skew_join
-from townwire.operators.keys import keep_first
+from townwire.operators.keys import details_for_ids, keep_first, union_all
+from townwire.operators.marks import passes_mark, with_mark_before
+from townwire.operators.nesting import Posts
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend, starting_records
-from townwire.plans.upserts import UpsertedArchive
+from townwire.plans.upserts import COMPACT_EVERY, UpsertedArchive
 from townwire.platforms import reddit
 from townwire.schemas import INGEST_STATE, POST
 from townwire.session import checkpoint
 from townwire.sources import landing
 from townwire.sources.endpoints import REDDIT_COMMENTS, REDDIT_LISTING
 from townwire.sources.formats import JSON_LINES
+from townwire.sources.post_tables import read_posts, write_posts
 from townwire.sources.store import Store, Table
 
 HISTORY = Table("history", POST, JSON_LINES)
 MARKS = Table("marks", INGEST_STATE)
+# Each ingested request with the newest time on its page. The marks that the job started from are
+# rows without a run. Together they give the mark that held before any run.
+TAKEN = Table(
+    "taken_pages",
+    {"request": "bigint", "run_id": "bigint", "municipality": "string", "mark": "double"},
+)
+
+_REQUEST = f"xxhash64({', '.join(landing.REQUEST)}) AS request"
 
 
 @dataclass(frozen=True)
 class RedditIngestResult(IngestResult):
     """The result for the clean archive, with the raw history beside it."""
 
-    history: DataFrame
+    history: Posts
 
 
 def _unusable(listed: DataFrame) -> DataFrame:
@@ -35,40 +47,69 @@ def _unusable(listed: DataFrame) -> DataFrame:
 
 
 def _latest_per_story(records: DataFrame) -> DataFrame:
-    """All records of each story's winning sighting: the highest run, then the first to arrive."""
+    """Each story's winning sighting: the highest run, then the first to arrive."""
     places = records.select(*reddit.STORY, *landing.ARRIVAL)
     winners = keep_first(places, reddit.STORY, landing.latest_run_first()).select("fetch_id", "pos")
     return skew_join(records, winners, winners.columns, "left_semi")
 
 
+def _by_request(rows: DataFrame, taken: DataFrame, how: str) -> DataFrame:
+    """The pages or items whose request was taken before (``left_semi``), or not (``left_anti``)."""
+    key = ["request", "run_id", "municipality"]
+    return skew_join(rows.selectExpr("*", _REQUEST), taken.select(*key).dropna(), key, how)
+
+
 def ingest_reddit(
-    pages: DataFrame, output: str, archive: DataFrame | None = None, state: DataFrame | None = None
+    pages: DataFrame,
+    output: str,
+    archive: DataFrame | None = None,
+    state: DataFrame | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> RedditIngestResult:
     """Ingest the posts past each municipality's mark, and move the marks.
 
     The history keeps every sighting. The archive keeps one post per title, author and url, the
-    newest. ``archive`` and ``state`` are what the job starts from as long as ``output`` holds none
-    of its own. ``pages`` must hold whole runs, because a mark moves past all of a run.
+    newest (for ``compact_every`` see ``UpsertedArchive``). ``archive`` and ``state`` are what the
+    job starts from as long as ``output`` holds none of its own.
+
+    When a page lands late, give its run again. A late listing is held against the mark from before
+    its own run, so its posts are stored. Late comments on a post that is stored already are
+    quarantined as ``late_comment``.
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, REDDIT_LISTING, REDDIT_COMMENTS)
     earlier = starting_records(store, archive, reddit.SOURCE)
-    clean = UpsertedArchive(store, earlier, reddit.STORY)
+    clean = UpsertedArchive(store, earlier, reddit.STORY, compact_every)
     existing = clean.keys() if store.has(ARCHIVE) else earlier
 
-    passed, marks = reddit.past_the_mark(
-        delivery.sightings(REDDIT_LISTING), store.read(MARKS, state)
-    )
-    new = checkpoint(reddit.reddit_posts(checkpoint(passed), delivery.pages(REDDIT_COMMENTS)))
-    winners = _latest_per_story(new)
-
-    changes = delivery.quarantine(store, _unusable(delivery.items(REDDIT_LISTING)))
-    if not new.isEmpty():
+    marks = reddit.stored_marks(store.read(MARKS, state))
+    taken, sighted = store.read(TAKEN, marks), delivery.sightings(REDDIT_LISTING)
+    tested = with_mark_before(sighted, taken, "municipality", "created_utc")
+    passed = tested.where(passes_mark("created_utc"))
+    fresh = checkpoint(_by_request(passed, taken, "left_anti"))
+    new = reddit.reddit_posts(fresh, delivery.pages(REDDIT_COMMENTS)).checkpoint()
+    added = new.with_records(_latest_per_story(new.records))
+
+    unusable = _unusable(delivery.items(REDDIT_LISTING))
+    if store.has(TAKEN):
+        stored = _by_request(passed, taken, "left_semi")
+        stored = stored.selectExpr("item_id AS parent_key", "run_id", "municipality")
+        comments = _by_request(delivery.items(REDDIT_COMMENTS), taken, "left_anti")
+        late = details_for_ids(comments, stored, stored.columns)
+        unusable = union_all(unusable, late.withColumn("reason", F.lit("late_comment")))
+    changes = delivery.quarantine(store, unusable)
+    if not fresh.isEmpty():
+        added, upserts = clean.upsert(added)
+        history = new if store.has(HISTORY) else Posts(earlier).union(new)
+        accepted = union_all(*map(delivery.pages, (REDDIT_LISTING, REDDIT_COMMENTS)))
+        newest = "array_max(filter(items, it -> it.item_id <> '').created_utc) AS mark"
+        untaken = _by_request(accepted, taken, "left_anti").selectExpr("*", newest)
         changes += [
-            extend(store, HISTORY, earlier, new),
-            *clean.upsert(winners),
-            MARKS.replace(marks),
+            *upserts,
+            *write_posts(HISTORY, history, keeps_old=True),
+            extend(store, TAKEN, taken, untaken),
+            MARKS.replace(reddit.past_the_mark(sighted, marks)[1]),
         ]
     store.commit(*changes)
-    records, history = clean.records(), store.read(HISTORY, earlier)
-    return RedditIngestResult(existing, winners, records, history, archive_keys=clean.keys())
+    history = read_posts(store, HISTORY) if store.has(HISTORY) else Posts(earlier)
+    return RedditIngestResult(existing, added, clean.posts(), history, archive_keys=clean.keys())

@@ -6,14 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townwire.operators.keys import details_for_ids, union_all
+from townwire.operators.keys import details_for_ids, known_keys, same_rows, union_all
+from townwire.operators.nesting import Posts
 from townwire.operators.ordering import number_rows
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend
 from townwire.platforms import youtube
 from townwire.schemas import STORED_COMMENTS, STORED_VIDEOS, conform
-from townwire.session import checkpoint, run_together, stage
+from townwire.session import checkpoint, run_together
 from townwire.sources import endpoints, landing
 from townwire.sources.formats import COMMA_LOSSLESS
+from townwire.sources.post_tables import read_posts, write_posts
 from townwire.sources.store import Store, Table
 
 # A table of many files has no order of its own, so each line carries its ``line_no``. ``run_id``
@@ -24,15 +26,20 @@ COMMENTS = Table("comments", {**STORED_COMMENTS, "run_id": "bigint"}, COMMA_LOSS
 
 @dataclass(frozen=True)
 class VideoIngestResult(IngestResult):
-    """The result for the videos, with the lines that were added to the comment table."""
+    """The result for the videos, with the added comment lines and the videos over the cap."""
 
     added_comments: DataFrame
+    held_back: DataFrame
+
+
+def _working_copy(table: Table) -> Table:
+    """The Parquet twin of a CSV table. Both change in the same commit, and jobs read only this."""
+    return Table(f"{table.name}_parquet", table.schema)
 
 
 def _stored_lines(store: Store, table: Table, otherwise: DataFrame | None) -> DataFrame:
-    """A flat table, ready to be read many times: its CSV files are parsed only once."""
-    lines = store.read(table, otherwise)
-    return stage(lines) if store.has(table) else lines
+    copy = _working_copy(table)
+    return store.read(copy) if store.has(copy) else store.read(table, otherwise)
 
 
 def _as_next_lines(rows: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
@@ -66,37 +73,47 @@ def ingest_youtube(
     videos = _stored_lines(store, VIDEOS, videos)
     comments = _stored_lines(store, COMMENTS, comments)
 
-    searched = delivery.items(endpoints.YOUTUBE_SEARCH)
+    searched = admitted = delivery.items(endpoints.YOUTUBE_SEARCH)
     if cap is not None:
-        admitted = youtube.admit_up_to(youtube.unseen_search_results(searched, videos), videos, cap)
-        admitted = admitted.withColumnRenamed("video_id", "item_id")
-        searched = details_for_ids(searched, admitted, ["item_id", "municipality"])
+        places = youtube.admit_up_to(youtube.unseen_search_results(searched, videos), videos, cap)
+        places = places.withColumnRenamed("video_id", "item_id")
+        admitted = details_for_ids(searched, places, ["item_id", "municipality"])
     detailed = delivery.sightings(endpoints.YOUTUBE_VIDEOS)
-    found = checkpoint(youtube.new_videos(detailed, searched, videos, measure=store.has(VIDEOS)))
+    found = checkpoint(youtube.new_videos(detailed, admitted, videos, measure=store.has(VIDEOS)))
+    held_back = youtube.new_videos(detailed, searched, union_all(videos, found))
+    # A stored video names the run that brought it, so that run's late comments still find it.
+    hosts = union_all(found, videos.where("run_id IS NOT NULL"))
     threads, replies = map(delivery.items, (endpoints.YOUTUBE_THREADS, endpoints.YOUTUBE_REPLIES))
-    written = youtube.new_comments(found, threads, replies, comments)
-    new_videos, new_comments = run_together(
+    new_videos, new_comments, changes = run_together(
         store.spark,
         [
             lambda: _as_next_lines(found, landing.ARRIVAL, videos),
-            lambda: _as_next_lines(written, youtube.THREAD_ORDER, comments),
+            lambda: _as_next_lines(
+                youtube.new_comments(hosts, threads, replies, comments),
+                youtube.THREAD_ORDER,
+                comments,
+            ),
+            lambda: delivery.quarantine(store),
         ],
     )
 
-    changes = delivery.quarantine(store)
     for table, stored, new in ((VIDEOS, videos, new_videos), (COMMENTS, comments, new_comments)):
         if not (store.has(table) and new.isEmpty()):
-            changes.append(extend(store, table, stored, new))
+            changes += (extend(store, form, stored, new) for form in (table, _working_copy(table)))
     posts = youtube.youtube_posts(videos.union(new_videos), comments.union(new_comments))
-    store.commit(*changes, ARCHIVE.replace(posts))
-    return VideoIngestResult(videos, found, store.read(ARCHIVE), new_comments)
+    store.commit(*changes, *write_posts(ARCHIVE, posts, keeps_old=False))
+    archive = read_posts(store, ARCHIVE)
+    new_ids = found.selectExpr("video_id AS platform_id")
+    added = archive.with_records(details_for_ids(archive.records, new_ids, "platform_id"))
+    keys = known_keys(videos.union(new_videos), "video_id")
+    return VideoIngestResult(videos, added, archive, new_comments, held_back, archive_keys=keys)
 
 
-def rebuild_youtube_archive(videos: DataFrame, comments: DataFrame, output: str) -> DataFrame:
+def rebuild_youtube_archive(videos: DataFrame, comments: DataFrame, output: str) -> Posts:
     """Replace the nested archive with one built from the two flat tables, and return it."""
     store = Store(videos.sparkSession, output)
-    store.commit(ARCHIVE.replace(youtube.youtube_posts(videos, comments)))
-    return store.read(ARCHIVE)
+    store.commit(*write_posts(ARCHIVE, youtube.youtube_posts(videos, comments), keeps_old=False))
+    return read_posts(store, ARCHIVE)
 
 
 def refresh_stored_videos(
@@ -104,22 +121,17 @@ def refresh_stored_videos(
 ) -> DataFrame:
     """Replace the video table with one line per video, the newest landed details winning.
 
-    Returns those lines with the ``action`` taken. Nothing is written if no line would change.
-    ``videos`` is what the job starts from as long as ``output`` holds no table of its own.
+    Returns those lines with the ``action`` taken; one that was kept has no ``run_id``. Nothing is
+    written if no line would change. ``videos`` is what the job starts from as long as ``output``
+    holds no table of its own.
     """
     store = Store(pages.sparkSession, output)
-    stored = store.read(VIDEOS, videos)
+    stored = _stored_lines(store, VIDEOS, videos)
     details = landing.unnest_pages(pages, [endpoints.YOUTUBE_VIDEOS])
     merged = checkpoint(youtube.refresh_videos(stored, details))
     inserted = _as_next_lines(merged.where("line_no IS NULL"), landing.ARRIVAL, merged)
     refreshed = union_all(merged.where("line_no IS NOT NULL"), inserted)
     lines = conform(refreshed, VIDEOS.schema)
-    if not (store.has(VIDEOS) and _same_rows(lines, stored)):
-        store.commit(VIDEOS.replace(lines))
-    return refreshed
-
-
-def _same_rows(left: DataFrame, right: DataFrame) -> bool:
-    balance = F.expr("sum(if(side = 0, 1, -1)) AS balance")
-    balances = union_all(left, right, rank="side").groupBy(*left.columns).agg(balance)
-    return balances.where("balance <> 0").isEmpty()
+    if not (store.has(VIDEOS) and same_rows(lines, stored)):
+        store.commit(VIDEOS.replace(lines), _working_copy(VIDEOS).replace(lines))
+    return refreshed.withColumn("run_id", F.expr("if(action = 'kept', NULL, run_id)"))

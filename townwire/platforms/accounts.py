@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of, list_length, metrics_of
 from townwire.operators.joins import skew_join
+from townwire.operators.nesting import Posts
 from townwire.platforms.common import as_records, with_paged_comments
 from townwire.sources import landing
 
@@ -25,7 +26,7 @@ def _numbered_posts(post_pages: DataFrame) -> DataFrame:
     return landing.number_items(post_pages, SNAPSHOT, "record_no").fillna("", ["text"])
 
 
-def facebook_posts(post_pages: DataFrame) -> DataFrame:
+def facebook_posts(post_pages: DataFrame) -> Posts:
     """Archive records numbered per municipality, with the comments that each post embeds."""
 
     def comment(embedded: Column) -> Column:
@@ -39,18 +40,18 @@ def facebook_posts(post_pages: DataFrame) -> DataFrame:
     comments = {
         "comments": F.transform(F.coalesce("embedded_comments", F.array()), comment),
         "n_comments": list_length("embedded_comments"),
-        "comment_offset": F.expr("0L"),
     }
-    return as_records(_numbered_posts(post_pages).withColumns(comments), "facebook", metrics_of())
+    nested = Posts(_numbered_posts(post_pages).withColumns(comments))
+    return as_records(nested, "facebook", metrics_of())
 
 
-def instagram_posts(post_pages: DataFrame, comment_pages: DataFrame) -> DataFrame:
+def instagram_posts(post_pages: DataFrame, comment_pages: DataFrame) -> Posts:
     """Archive records numbered per municipality, with their separately paged comments."""
     nested = with_paged_comments(_numbered_posts(post_pages), landing.unnest_items(comment_pages))
     return as_records(nested, "instagram", metrics_of(likes="likes", comments="comment_count"))
 
 
-def threads_posts(post_pages: DataFrame, reply_pages: DataFrame) -> DataFrame:
+def threads_posts(post_pages: DataFrame, reply_pages: DataFrame) -> Posts:
     """Archive records numbered per municipality, with their replies as comments."""
     nested = with_paged_comments(_numbered_posts(post_pages), landing.unnest_items(reply_pages))
     metrics = metrics_of(likes="likes", replies="comment_count", reposts="reposts", quotes="quotes")

@@ -13,6 +13,7 @@ from townwire.operators.keys import (
     union_all,
     unseen,
 )
+from townwire.operators.nesting import Posts
 from townwire.platforms.common import as_records, with_paged_comments
 from townwire.session import checkpoint
 from townwire.sources import landing
@@ -41,7 +42,7 @@ def new_sightings(
     return first_unseen(complete, seen, "item_id", ARRIVAL, measure)
 
 
-def bluesky_posts(sightings: DataFrame, thread_pages: DataFrame) -> DataFrame:
+def bluesky_posts(sightings: DataFrame, thread_pages: DataFrame) -> Posts:
     """Archive records of distinct posts with their direct replies, without the blocked ones."""
     visible = landing.unnest_items(thread_pages).where("has_post")
     nested = with_paged_comments(sightings, visible, posts_repeat=False)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of
-from townwire.operators.nesting import nest_comments
+from townwire.operators.nesting import Posts, nest_comments
 from townwire.schemas import COMMENT, POST, conform
 from townwire.sources import landing
 
@@ -14,11 +14,9 @@ from townwire.sources import landing
 _COMMENT_SOURCES = {**{name: name for name in COMMENT}, "comment_id": "item_id"}
 
 
-def as_records(
-    posts: DataFrame, source: str, metrics: Column, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Items with nested comments as ``POST`` records of a source, with any ``keep`` columns."""
-    named = posts.withColumns(
+def as_records(posts: Posts, source: str, metrics: Column, keep: Sequence[str] = ()) -> Posts:
+    """Items with their comments as ``POST`` records of a source, with any ``keep`` columns."""
+    named = posts.records.withColumns(
         {
             "dataset": F.lit(source),
             "source": F.lit(source),
@@ -26,10 +24,11 @@ def as_records(
             "metrics": metrics,
         }
     )
-    return conform(named, {**POST, **{name: kind for name, kind in posts.dtypes if name in keep}})
+    kept = {name: kind for name, kind in named.dtypes if name in (*keep, "list_id")}
+    return posts.with_records(conform(named, POST | kept))
 
 
-def with_paged_comments(posts: DataFrame, items: DataFrame, posts_repeat: bool = True) -> DataFrame:
+def with_paged_comments(posts: DataFrame, items: DataFrame, posts_repeat: bool = True) -> Posts:
     """Give each post the ``items`` of its child pages, in arrival order (see ``nest_comments``)."""
     present = set(items.columns)
     comment = comment_of(**{name: it for name, it in _COMMENT_SOURCES.items() if it in present})

@@ -8,6 +8,7 @@ from townwire.functions.text import publisher_from_title
 from townwire.operators import articles
 from townwire.operators.joins import prefilter, skew_join
 from townwire.operators.keys import keep_first
+from townwire.operators.nesting import Posts
 from townwire.platforms.common import as_records
 from townwire.schemas import POST
 from townwire.session import checkpoint
@@ -52,10 +53,9 @@ def news_posts(entries: DataFrame, links: DataFrame, downloads: DataFrame) -> Da
         "*",
         "link AS item_id",
         "0L AS n_comments",
-        "0L AS comment_offset",
         f"CAST(array() AS {POST['comments']}) AS comments",
     )
-    return as_records(posts, SOURCE, metrics_of())
+    return as_records(Posts(posts), SOURCE, metrics_of()).records
 
 
 def publisher_coverage(entries: DataFrame, links: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from townwire.functions.records import comment_of, field_defaults, metrics_of
 from townwire.functions.text import clean_text
 from townwire.operators import marks, trees
 from townwire.operators.keys import details_for_ids, keep_first, unseen
-from townwire.operators.nesting import COMMENTS_PER_RECORD, attach_comments
+from townwire.operators.nesting import MAX_GATHERED_COMMENTS, Posts, attach_comments
 from townwire.platforms.common import as_records
 from townwire.sources.endpoints import REDDIT_LISTING
 from townwire.sources.landing import ARRIVAL, unnest_items
@@ -53,7 +53,7 @@ def tree_nodes(items: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def reddit_posts(sightings: DataFrame, comment_pages: DataFrame) -> DataFrame:
+def reddit_posts(sightings: DataFrame, comment_pages: DataFrame) -> Posts:
     """Archive records with their comments breadth first, and each sighting's place of arrival."""
     wanted = sightings.selectExpr("item_id AS parent_key", "run_id", "municipality")
     items = unnest_items(details_for_ids(comment_pages, wanted, wanted.columns))
@@ -61,7 +61,7 @@ def reddit_posts(sightings: DataFrame, comment_pages: DataFrame) -> DataFrame:
         comment_id="item_id", parent_id="parent_id", likes="likes", **normalized_fields()
     )
     nodes = tree_nodes(items.withColumn("comment", comment), "comment")
-    lists, viral = trees.breadth_first_lists(nodes, TREE, SIBLING_ORDER, COMMENTS_PER_RECORD)
+    lists, viral = trees.breadth_first_lists(nodes, TREE, SIBLING_ORDER, MAX_GATHERED_COMMENTS)
     described = {"post_id": F.col("item_id"), "created_at": format_epoch("created_utc")}
     posts = sightings.withColumns(normalized_fields() | described)
     metrics = metrics_of(upvotes="likes", comments="comment_count")

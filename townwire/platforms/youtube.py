@@ -14,7 +14,7 @@ from townwire.operators.keys import (
     require_key,
     unseen,
 )
-from townwire.operators.nesting import nest_comments
+from townwire.operators.nesting import Posts, nest_comments
 from townwire.operators.ordering import number_rows, top_rows
 from townwire.platforms.common import as_records
 from townwire.session import checkpoint
@@ -113,7 +113,7 @@ def new_comments(
     return first_unseen(lines, stored, "comment_id", arrival, measure=True)
 
 
-def youtube_posts(videos: DataFrame, comments: DataFrame) -> DataFrame:
+def youtube_posts(videos: DataFrame, comments: DataFrame) -> Posts:
     """The nested archive of the two flat tables: each video once, its comments in stored order."""
     posts = first_lines(videos).withColumnsRenamed(
         {
@@ -154,7 +154,7 @@ def refresh_videos(stored: DataFrame, sightings: DataFrame) -> DataFrame:
         F.expr("min(line_no) AS first_line_no"),
     )
     action = """
-        CASE WHEN run_id IS NULL THEN 'kept'
+        CASE WHEN fetch_id IS NULL THEN 'kept'
              WHEN first_line_no IS NULL THEN 'inserted'
              ELSE 'updated' END AS action"""
     merged = merged.selectExpr("* EXCEPT (line_no)", action)

@@ -22,7 +22,8 @@ def flat_post_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the comment sheet, posts without comments included."""
-    return nesting.unnest_comments(_records(spark, data_dir), "record_no", "comment_no")
+    posts = nesting.Posts(_records(spark, data_dir))
+    return nesting.unnest_comments(posts, "record_no", "comment_no")
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townwire.operators.keys import union_all
-from townwire.operators.nesting import comment_rows, first_records, unnest_comments
+from townwire.operators.nesting import Posts, unnest_comments
 from townwire.plans import collection
 from townwire.plans.ingest import IngestResult
 from townwire.plans.quality import report_quality
@@ -29,14 +29,14 @@ def _ingest(spark: SparkSession, data_dir: str, source: str) -> IngestResult:
     return collection.ingest_source(spark, source, data_dir, work_folder(spark, source))
 
 
-def _with_comments(posts: DataFrame, *columns: str) -> DataFrame:
+def _with_comments(posts: Posts, *columns: str) -> DataFrame:
     fields = (f"comment.{name} AS comment_{name}" for name in ("author", "text", "likes"))
-    return comment_rows(posts).selectExpr(*columns, "comment_no", *fields)
+    return posts.comment_rows().selectExpr(*columns, "comment_no", *fields)
 
 
 def ingest_bluesky(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bluesky archive with the unseen posts added. Stored posts have no ``run_id``."""
-    return first_records(_ingest(spark, data_dir, "bluesky").archive).selectExpr(
+    return _ingest(spark, data_dir, "bluesky").archive.records.selectExpr(
         "platform_id",
         "run_id",
         "author",
@@ -75,12 +75,12 @@ def news_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reddit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean Reddit archive: the newest post for each title, author and url."""
-    return first_records(_ingest(spark, data_dir, "reddit").archive).select(*_REDDIT_COLUMNS)
+    return _ingest(spark, data_dir, "reddit").archive.records.select(*_REDDIT_COLUMNS)
 
 
 def reddit_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw Reddit history: every stored record and every sighting past the mark."""
-    return first_records(_ingest(spark, data_dir, "reddit").history).select(*_REDDIT_COLUMNS)
+    return _ingest(spark, data_dir, "reddit").history.records.select(*_REDDIT_COLUMNS)
 
 
 def reddit_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def ingest_youtube(spark: SparkSession, data_dir: str) -> DataFrame:
     result = _ingest(spark, data_dir, "youtube")
     added = result.added_comments.groupBy(F.expr("video_id AS platform_id")).count()
     return (
-        first_records(result.archive)
+        result.archive.records
         .join(added, "platform_id", "left")
         .selectExpr(
             "platform_id AS video_id",
@@ -122,7 +122,7 @@ def ingest_facebook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_instagram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's Instagram snapshot, one row per post and comment."""
-    return comment_rows(_ingest(spark, data_dir, "instagram").archive).selectExpr(
+    return _ingest(spark, data_dir, "instagram").archive.comment_rows().selectExpr(
         "municipality",
         "record_no AS post_no",
         "comment_no",
@@ -143,7 +143,7 @@ def ingest_instagram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's Threads snapshot, one row per post and reply."""
-    return comment_rows(_ingest(spark, data_dir, "threads").archive).selectExpr(
+    return _ingest(spark, data_dir, "threads").archive.comment_rows().selectExpr(
         "municipality",
         "record_no AS post_no",
         "comment_no AS reply_no",
@@ -173,5 +173,5 @@ def run_all_ingests(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily routine: ingest the active sources, then profile the archives that they leave."""
     jobs = (partial(_ingest, spark, data_dir, source) for source in collection.ACTIVE_SOURCES)
-    records = union_all(*(result.archive for result in run_together(spark, jobs)))
+    records = union_all(*(result.archive.records for result in run_together(spark, jobs)))
     return report_quality(records, work_folder(spark, "quality")).profile

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from townwire.models import comment_counts
 from townwire.operators import commenters
 from townwire.operators.keys import require_key
-from townwire.operators.nesting import comment_rows
 from townwire.operators.ordering import number_rows
 from townwire.plans import youtube as youtube_job
 from townwire.platforms import youtube
@@ -50,7 +49,7 @@ def rebuild_youtube_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested archive rebuilt from the flat tables, one row per video and comment."""
     tables = read_tables(spark, data_dir, "stored_videos", "stored_comments")
     archive = youtube_job.rebuild_youtube_archive(*tables, work_folder(spark, "youtube"))
-    return comment_rows(archive).selectExpr(
+    return archive.comment_rows().selectExpr(
         "platform_id",
         "comment_no",
         "author",

@@ -88,9 +88,7 @@ POST_ARCHIVE = {
     "comments": f"array<{struct_of(STORED_COMMENT)}>",
 }
 
-# The record that every ingest writes. ``run_id`` is the run that brought the post. A very long
-# comment list continues in further records of the same post; ``comment_offset`` counts the
-# comments in the records before, so it is 0 in exactly one record per post.
+# The record that every ingest writes. ``run_id`` is the run that brought the post.
 METRICS = {**STORED_METRICS, **_whole("reposts", "quotes")}
 COMMENT = {**STORED_COMMENT, "url": "string"}
 POST = {
@@ -98,7 +96,7 @@ POST = {
     **_text("media_type", "media_url"),
     "run_id": "bigint",
     "metrics": struct_of(METRICS),
-    **_whole("n_comments", "comment_offset"),
+    "n_comments": "bigint",
     "comments": f"array<{struct_of(COMMENT)}>",
 }
 

@@ -75,14 +75,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but through a Parquet table, so that Spark learns the true size.
 
     Loops need this. A checkpoint inherits its plan's estimated size, and every join multiplies
     estimates, so after some passes the planner is busy with numbers of millions of digits.
     """
     folder = work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -11,8 +11,9 @@ from townwire.sources.files import (
     read_json_snapshot,
     read_whole_texts,
 )
-from townwire.sources.formats import COMMA, Csv
-from townwire.sources.store import current_paths
+from townwire.sources.formats import COMMA, JSON_LINES, Csv
+from townwire.sources.post_tables import read_posts
+from townwire.sources.store import Store, Table, current_paths
 
 # The other names under which collectors store a comment's fields.
 COMMENT_ALIASES = {
@@ -43,7 +44,6 @@ def read_array_archive(spark: SparkSession, location: str) -> DataFrame:
     completed = {
         "record_no": F.expr("coalesce(record_no, element_no + 1)"),
         "n_comments": list_length("comments"),
-        "comment_offset": F.expr("0L"),
     }
     return conform(records.withColumns(completed), _RECORD)
 
@@ -53,10 +53,17 @@ def read_archive(spark: SparkSession, location: str, dataset: str) -> DataFrame:
 
     The location is a table that a job has committed, or else holds JSON array files.
     """
-    if current_paths(spark, location) == [str(location).rstrip("/")]:
+    location = str(location).rstrip("/")
+    if current_paths(spark, location) == [location]:
         records = read_array_archive(spark, location)
     else:
-        records = read_json_snapshot(spark, location, POST).withColumn("is_record", F.lit(True))
+        root, _, name = location.rpartition("/")
+        store, table = Store(spark, root or "."), Table(name, POST, JSON_LINES)
+        if store.has(table):
+            records = read_posts(store, table).nested()
+        else:
+            records = read_json_snapshot(spark, location, POST)
+        records = records.withColumn("is_record", F.lit(True))
     return records.withColumn("dataset", F.lit(dataset))
 
 

@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def address(self, path: str) -> str:
+        """The absolute URI of a path."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -9,6 +9,7 @@ with rows read from it. Nothing is ever deleted or overwritten.
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,14 +40,18 @@ class Table:
     def append(self, rows: DataFrame) -> "Change":
         return Change(self, rows, keeps_old=True)
 
+    def clear(self) -> "Change":
+        return Change(self, None, keeps_old=False)
+
 
 @dataclass(frozen=True, eq=False)
 class Change:
-    """Rows to be added to a table, or to take its place."""
+    """Rows to be added to a table, or to take its place. ``also`` adds files to their folder."""
 
     table: Table
-    rows: DataFrame
+    rows: DataFrame | None
     keeps_old: bool
+    also: Callable[[str], None] | None = None
 
 
 def table_for(rows: DataFrame, name: str, format: Format = PARQUET, *partition_by: str) -> Table:
@@ -80,7 +85,7 @@ class Store:
         return [f"{self.root}/{folder}" for folder in self._tables.get(name, [])]
 
     def has(self, table: Table) -> bool:
-        return table.name in self._tables
+        return bool(self._tables.get(table.name))
 
     def is_intact(self, table: Table) -> bool:
         """True if the table was written and none of its folders has been removed since."""
@@ -122,6 +127,10 @@ class Store:
         writes = []
         for change in changes:
             name = change.table.name
+            if change.rows is None:
+                if name in tables:
+                    tables[name] = []
+                continue
             folder = f"{name}/{version}-{uuid.uuid4().hex[:12]}"
             tables[name] = [*tables.get(name, []), folder] if change.keeps_old else [folder]
             writes.append(partial(_write, change, f"{self.root}/{folder}"))
@@ -137,6 +146,8 @@ def _write(change: Change, folder: str) -> None:
     table = change.table
     writer = table.format.writer(conform(change.rows, table.schema))
     writer.save(folder, partitionBy=list(table.partition_by) or None)
+    if change.also:
+        change.also(folder)
 
 
 def current_paths(spark: SparkSession, location: str) -> list[str]:

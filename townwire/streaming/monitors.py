@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from townwire.functions.dates import utc_hour
 from townwire.operators.keys import require_key, union_all
-from townwire.operators.nesting import first_records
 from townwire.operators.quality import with_flags
 from townwire.sources.store import Store, Table
 from townwire.streaming.posts import stream_unseen
@@ -46,7 +45,6 @@ def stream_quality_counters(
     A stream cannot count distinct values, so every id also passes through a deduplication. The
     repeats are then all ids less those that came out of it.
     """
-    records = first_records(records)
     flagged = with_flags(records).select("dataset", *_FLAGS)
     first_ids = require_key(records, "platform_id").select("dataset", "platform_id").distinct()
     counts = (
