@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from townwire.llm.arrays import as_structs, tally
 from townwire.llm.tasks import PerWorker, text_udf
-from townwire.llm.words import WordCache, Words, folded_words, strings
+from townwire.llm.words import WordCache, Words, folded_words, split_words, strings
 from townwire.operators.joins import fence
 from townwire.session import stage
 
@@ -28,7 +28,10 @@ _OPENING, _CLOSING = b"<[{(", b")}]>"
 _LEVEL = 9
 _DICTIONARY_BYTES = 2**16
 _MIN_TRAINING_WINDOWS = 100
-_STEM_LETTERS = 4
+_SHINGLE_WORDS, _SKETCH_SHINGLES = 3, 12
+_STEM_LETTERS = (3, 4, 5)
+_SEARCH_PASSES = 2
+_MIN_EXAMPLES = 3
 _MIN_TOXIC_SHARE = 0.8
 _RIDGE = 0.1
 # The thresholds to choose from: the most bytes under the toxic dictionary, and the least saving.
@@ -58,10 +61,11 @@ def fit_toxicity(
     """Learn from the documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
     The examples are a fixed random sample of at most ``max_documents`` whole texts, with at most
-    ``max_bytes`` together. Equal texts are one example, toxic if any label says so. Without
-    examples of both kinds, every text scores the smoothed share of toxic ones: 1/3 for none at all.
+    ``max_bytes`` together. Equal texts are one example, toxic if any label says so, and so are
+    near copies with the same label. Without examples of both kinds, every text scores the smoothed
+    share of toxic ones: 1/3 for none at all.
     """
-    examples = _sample(docs, labels, max_documents, max_bytes)
+    examples = _without_near_copies(_sample(docs, labels, max_documents, max_bytes))
     toxic = examples["toxic"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(b"", b"", (), (np.log((toxic.sum() + 1) / ((~toxic).sum() + 2)), 0))
@@ -128,6 +132,21 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     return examples.where(within).toArrow().sort_by("ticket")
 
 
+def _without_near_copies(examples: pa.Table) -> pa.Table:
+    """Leave out each example that shares most of its lowest shingles with earlier ones of its kind.
+
+    Otherwise every word of a much copied toxic text would look like abuse.
+    """
+    words = split_words(examples["text"].combine_chunks())
+    shingles = np.split(words.ngram_hashes(_SHINGLE_WORDS), words.bounds[1:-1])
+    seen, kept = (set(), set()), []
+    for own, toxic in zip(shingles, examples["toxic"].to_pylist()):
+        sketch = set(np.sort(own)[:_SKETCH_SHINGLES].tolist())
+        kept.append(2 * len(sketch & seen[toxic]) <= len(sketch))
+        seen[toxic].update(sketch)
+    return examples.filter(pa.array(kept, pa.bool_()))
+
+
 def _distinct_words(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's codes once, so that repeating a word is no further evidence."""
     pairs = tally(owners << 32 | codes)[0]
@@ -135,23 +154,37 @@ def _distinct_words(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
 
 
 def _telling_words(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Which words occur almost only in toxic examples, by themselves or through their stem."""
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS).dictionary_encode()
-    telling = np.zeros(len(words.vocabulary), bool)
-    for unit in np.arange(len(telling)), stems.indices.to_numpy():
-        owners, units = _distinct_words(words.owners, unit[words.codes])
-        expected = (toxic[owners].sum() + 1) / (len(owners) + 2)
-        texts = np.bincount(units, minlength=len(telling))
-        share = np.bincount(units[toxic[owners]], minlength=len(telling)) / np.maximum(texts, 1)
-        share = np.clip(share, 1e-9, 1 - 1e-9)
-        divergence = share * np.log(share / expected)
-        divergence += (1 - share) * np.log((1 - share) / (1 - expected))
-        # By the Chernoff bound, less than one of the repeated units gets this far by chance.
-        surprising = texts * divergence > np.log(1 + np.count_nonzero(texts > 1))
-        telling |= (surprising & (texts > 1) & (share > max(_MIN_TOXIC_SHARE, expected)))[unit]
+    """Which words occur almost only in toxic examples, by themselves or through a stem.
+
+    Once the commonest abuse has explained its examples, rarer kinds stand out among the others.
+    """
+    stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in _STEM_LETTERS)
+    groupings = [form.dictionary_encode().indices.to_numpy() for form in (words.vocabulary, *stems)]
+    uses = [_distinct_words(words.owners, grouping[words.codes]) for grouping in groupings]
+    telling, unexplained = np.zeros(len(words.vocabulary), bool), toxic.copy()
+    for _ in range(_SEARCH_PASSES):
+        for grouping, (owners, units) in zip(groupings, uses):
+            counts = (
+                np.bincount(units[examples[owners]], minlength=len(telling))
+                for examples in (unexplained, ~toxic)
+            )
+            telling |= _stands_out(*counts)[grouping]
+        unexplained[words.owners[telling[words.codes]]] = False
     return telling
 
 
+def _stands_out(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
+    """Which units are in so many toxic and so few ordinary examples that it is no accident."""
+    texts = in_toxic + in_ordinary
+    expected = (in_toxic.sum() + 1) / (texts.sum() + 2)
+    share = np.clip(in_toxic / np.maximum(texts, 1), 1e-9, 1 - 1e-9)
+    divergence = share * np.log(share / expected)
+    divergence += (1 - share) * np.log((1 - share) / (1 - expected))
+    # By the Chernoff bound, less than one of the repeated units gets this far by chance.
+    surprising = texts * divergence > np.log(1 + np.count_nonzero(texts > 1))
+    return surprising & (in_toxic >= _MIN_EXAMPLES) & (share > max(_MIN_TOXIC_SHARE, expected))
+
+
 def _windows(words: pa.Array) -> list[bytes]:
     return [_OPENING + word + _CLOSING for word in strings(words.cast(pa.binary()))]
 
