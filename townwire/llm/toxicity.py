@@ -35,7 +35,7 @@ _MIN_EXAMPLES = 3
 _MIN_TOXIC_SHARE = 0.8
 _RIDGE = 0.1
 # The thresholds to choose from: the most bytes under the toxic dictionary, and the least saving.
-_THRESHOLDS = [(most, saving) for most in (*range(10, 22), 2**30) for saving in range(10)]
+_THRESHOLDS = [(most, saving) for most in (*range(10, 22), 2**30) for saving in range(1, 10)]
 
 
 @dataclass(frozen=True)
@@ -72,9 +72,11 @@ def fit_toxicity(
     words = folded_words(examples["text"].combine_chunks())
     owners, codes = _distinct_words(words.owners, words.codes)
     is_toxic = toxic[owners]
+    # Most ordinary examples stay out of their dictionary, so that the calibration meets new words.
+    is_shown = (np.cumsum(~toxic) % 3 == 1)[owners]
     dictionaries = (
         _train_dictionary(words.vocabulary, codes[is_toxic & _telling_words(words, toxic)[codes]]),
-        _train_dictionary(words.vocabulary, codes[~is_toxic]),
+        _train_dictionary(words.vocabulary, codes[~is_toxic & is_shown]),
     )
     lengths = _window_lengths(*dictionaries).values_of(words.vocabulary)
     features = _features(words, lengths, _THRESHOLDS)
