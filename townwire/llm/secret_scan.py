@@ -107,24 +107,18 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, mask: str = MASK) -> Dat
 
     Overlapping secrets share one mask. Texts without a live secret, null ones too, do not change.
     """
-    live = as_lookup(_spans_by_key(secrets.where("verdict = 'live'")))
-    text, spans = docs["text"], live["spans"]
-
-    def mask_next(done: Column, span: Column) -> Column:
-        gap = text.substr(done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], gap, F.lit(mask))
-        return F.struct(
-            F.when(span["start"] >= done["end"], longer).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
+    live = as_lookup(_gaps_by_key(secrets.where("verdict = 'live'")))
 
-    masked = F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        mask_next,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
-    redacted = F.coalesce(masked, text).alias("text")
+    def masked(characters: Column) -> Column:
+        def kept(gap: Column) -> Column:
+            length = F.coalesce(gap["end"], F.size(characters)) - gap["start"]
+            return F.array_join(F.slice(characters, gap["start"] + 1, length), "")
+
+        return F.array_join(F.transform(live["gaps"], kept), mask)
+
+    # A text is split once, as finding each gap in it anew would take quadratic time.
+    rebuilt = F.transform(F.array(F.split(docs["text"], "")), masked)[0]
+    redacted = F.when(live["gaps"].isNull(), docs["text"]).otherwise(rebuilt).alias("text")
     columns = (docs["`" + name.replace("`", "``") + "`"] for name in docs.columns)
     return docs.join(live, row_key(docs) == live["key"], "left").select(
         *(redacted if name == "text" else column for name, column in zip(docs.columns, columns))
@@ -178,3 +172,13 @@ def _spans_by_key(secrets: DataFrame) -> DataFrame:
     details = "kind", "end", "verdict", "n_repositories", "n_owners"
     span = F.struct("start", precedence.alias("precedence"), *details)
     return secrets.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+
+def _gaps_by_key(secrets: DataFrame) -> DataFrame:
+    """The stretches of each text around its secrets, in order. The last has no ``end``."""
+    earlier = Window.partitionBy("key").orderBy("start", "end")
+    covered = F.lag(F.max("end").over(earlier), default=0).over(earlier)
+    closed = "collect_list(if(start >= covered, struct(covered AS start, start AS `end`), NULL))"
+    last = "struct(max(`end`) AS start, int(NULL) AS `end`)"
+    gaps = F.expr(f"array_append(sort_array({closed}), {last}) AS gaps")
+    return secrets.withColumn("covered", covered).groupBy("key").agg(gaps)
