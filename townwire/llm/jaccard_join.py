@@ -66,6 +66,18 @@ class JaccardJoin:
             "doc_id", "n_shingles", "coalesce(lowest, representative) AS component_id"
         )
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, its number of partners, if ``every_link`` was kept."""
+        sizes = self.members.groupBy("representative").count()
+        ends = "stack(2, left_id, right_id, right_id, left_id) AS (own, representative)"
+        partners = skew_join(self.links.selectExpr(ends), sizes, "representative")
+        totals = (
+            sizes.union(partners.select("own", "count"))
+            .groupBy("representative")
+            .agg(F.expr("sum(count) - 1 AS n_links"))
+        )
+        return skew_join(self.members, totals, "representative").select("doc_id", "n_links")
+
 
 def jaccard_join(
     docs: DataFrame,
