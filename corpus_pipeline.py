@@ -19,7 +19,7 @@ from townwire.llm.decontamination import drop_contaminated, find_leaks
 from townwire.llm.jaccard_join import drop_near_duplicates
 from townwire.llm.packing import pack_documents
 from townwire.llm.queries import PACKING_END_ID, SHARDS, piece_report, training_labels
-from townwire.llm.secret_scan import find_secrets, redact_secrets
+from townwire.llm.secret_scan import MASK, find_secrets, redact_secrets
 from townwire.llm.sharding import shuffle_into_shards, write_shards
 from townwire.llm.toxicity import drop_toxic, fit_toxicity
 from townwire.session import build_session, stage
@@ -49,9 +49,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, mask its live secrets, and count ``n_chars`` anew. Null texts stay null."""
-    masked = redact_secrets(docs, find_secrets(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every row, mask its live secrets, and correct its ``n_chars``. Nulls stay null."""
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs, find_secrets(docs)).withColumn("n_chars", n_chars)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
