@@ -113,18 +113,32 @@ def close_pairs(names: set[tuple]) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("max_block", [3, 1000])
-def test_no_similar_pair_is_lost_when_blocks_are_cut_again(spark, max_block):
+@pytest.mark.parametrize("filed_characters", [4, 64])
+def test_no_similar_pair_is_lost_however_long_the_names(spark, monkeypatch, filed_characters):
+    monkeypatch.setattr(similarity, "FILED_CHARACTERS", filed_characters)
     chance = random.Random(9)
     names = {
         (chance.randrange(2), start + "".join(chance.choices("abç😀 ", k=chance.randrange(7))))
         for start in ["", "rua de "] * 150
     }
     rows = table(spark, "parish int, name string", [*names, *names, (0, None)])
-    found = similarity.similar_names(rows, ["parish"], max_block)
+    found = similarity.similar_names(rows, ["parish"])
     assert values(found, "parish", "name_a", "name_b", "distance") == close_pairs(names)
 
 
+def test_numbered_names_cost_no_more_entries_than_any_others(spark):
+    start = "urbanizacao quinta das rosas lote "
+    names = [f"{start}{number}" for number in range(1000)]
+    rows = table(spark, "name string", [(name,) for name in [*names, "x" * 100_000]])
+    entries = similarity.deletion_variants(rows, []).groupBy("name").count()
+    sizes = {(n, 1 + n * (n + 1) // 2) for n in (35, 36, 37)} | {(100_000, 2081)}
+    assert set(values(entries, "length(name)", "count")) == sizes
+    # A common start leaves the distance of two names as it is.
+    pairs = close_pairs({(0, str(number)) for number in range(1000)})
+    found = values(similarity.similar_names(rows, []), "name_a", "name_b", "distance")
+    assert found == [(start + a, start + b, distance) for _, a, b, distance in pairs]
+
+
 def test_similar_street_names_in_the_stored_gazetteer(spark):
     statement = f"SELECT municipality, coalesce(parish, ''), {folded('street')} FROM stored_streets"
     names = {tuple(value for _, value in row) for row in sql_rows(data_dir(), statement)}

@@ -1,93 +1,50 @@
 """All pairs of names within two edits of each other, without comparing all pairs.
 
-Two edits leave one of a name's three segments intact and nearly in place (Li et al., "Pass-Join",
-2011), so only names that share such a segment are compared. A segment like "rua de " is shared by
-far too many. But names that are close stay close when their common segment is taken out, so a
-crowded block is cut again on the rest of its names, until every block is small or its names are
-all but equal. No pair is lost on the way.
+Two such names become equal once at most two characters are deleted from each. So every name is
+filed under the hashes of all these variants, and only names that share one are compared. A name's
+entries depend on its length alone, however many others resemble it.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from townwire.operators.joins import skew_join
-from townwire.operators.keys import union_all
-from townwire.session import checkpoint
-
 MAX_EDITS = 2
-SEGMENTS = MAX_EDITS + 1
-MAX_BLOCK = 32
-
+# The equally long ends of two close names share a variant too, so no pair is lost by filing a very
+# long name under those of its end. That bounds its entries; whole names are compared.
+FILED_CHARACTERS = 64
 
-def similar_names(names: DataFrame, group: Sequence[str], max_block: int = MAX_BLOCK) -> DataFrame:
-    """Per group, each pair of distinct ``name`` values one or two edits apart.
 
-    Returns the group's columns, ``name_a`` (the smaller), ``name_b`` and ``distance``.
-    """
-    # Each name is filed once, and looks for filed names that are ``extra`` characters shorter.
-    roles = ["true, 0", *(f"false, {extra}" for extra in range(MAX_EDITS + 1))]
-    entries = (
+def deletion_variants(names: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each distinct ``name`` of a group with every ``variant``, a hash that includes the group."""
+    # The two places to leave out, of which 0 stands for none.
+    without_second = "if(second = 0, filed, overlay(filed, '', second, 1))"
+    variant = f"overlay({without_second}, '', greatest(first, 1), least(first, 1))"
+    return (
         names.select(*group, "name")
         .dropna()
         .distinct()
-        .selectExpr(
-            "*",
-            "name AS rest",
-            f"xxhash64({', '.join(['0', *group])}) AS block",
-            f"stack({len(roles)}, {', '.join(roles)}) AS (is_filed, extra)",
-        )
+        .repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+        .selectExpr("*", f"right(name, {FILED_CHARACTERS}) AS filed")
+        .selectExpr("*", "explode(sequence(0, length(filed))) AS second")
+        .selectExpr("*", "explode(sequence(0, greatest(second - 1, 0))) AS first")
+        .selectExpr(*group, "name", f"xxhash64({', '.join([*group, variant])}) AS variant")
     )
-    entries, settled = checkpoint(entries), []
-    while True:
-        entries = _cut_out_segments(entries, group)
-        divisible = entries.where(f"is_filed AND length(rest) >= {SEGMENTS}")
-        crowded = checkpoint(divisible.groupBy("block").count().where(f"count > {max_block}"))
-        if crowded.isEmpty():
-            return _close_pairs(union_all(*settled, entries), group)
-        settled.append(skew_join(entries, crowded, "block", "left_anti"))
-        entries = checkpoint(skew_join(entries, crowded, "block", "left_semi").distinct())
 
 
-def _cut_out_segments(entries: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Put each entry into one finer block per segment, and take that segment out of its ``rest``.
+def similar_names(names: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, each pair of distinct ``name`` values one or two edits apart.
 
-    Of two close names' segments there is one with at most ``piece`` edits before it and the
-    remaining ones after it. That bounds the ``shift`` at which a looking name has to try it.
+    Returns the group's columns, ``name_a`` (the smaller), ``name_b`` and ``distance``.
     """
-    start, end = f"piece * size DIV {SEGMENTS}", f"(piece + 1) * size DIV {SEGMENTS}"
-    return (
-        entries.selectExpr(
-            "*", "length(rest) - extra AS size", f"explode(sequence(0, {MAX_EDITS})) AS piece"
-        )
-        .selectExpr("*", "explode(if(is_filed, array(0), sequence(-piece, piece))) AS shift")
-        .selectExpr("*", f"int({start}) + shift AS before", f"int({end} - {start}) AS width")
-        .where(f"size >= 0 AND before >= 0 AND abs(extra - shift) <= {MAX_EDITS} - piece")
-        .selectExpr(
-            *group,
-            "name",
-            "is_filed",
-            "extra",
-            "xxhash64(block, size, piece, substr(rest, before + 1, width)) AS block",
-            "concat(left(rest, before), substr(rest, before + width + 1)) AS rest",
-        )
-    )
-
-
-def _close_pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
-    keys = ["block", *group]
-    looking = entries.where("NOT is_filed").select(*keys, "name")
+    entries = deletion_variants(names, group)
     # Spark's size estimates overlook the rows that explode adds, so it must not broadcast by them.
-    filed = entries.where("is_filed").selectExpr(*keys, "name AS other").hint("merge")
+    left, right = entries.alias("a"), entries.alias("b").hint("merge")
     return (
-        looking.join(filed, keys)
-        .where("length(name) > length(other) OR name > other")
-        .selectExpr(
-            *group,
-            "least(name, other) AS name_a",
-            "greatest(name, other) AS name_b",
-            f"levenshtein(name, other, {MAX_EDITS}) AS distance",
-        )
-        .where("distance > 0")
+        left.join(right, ["variant", *group])
+        .where("a.name < b.name")
+        .selectExpr(*group, "a.name AS name_a", "b.name AS name_b")
         .distinct()
+        .selectExpr("*", f"levenshtein(name_a, name_b, {MAX_EDITS}) AS distance")
+        .where("distance > 0")
     )
