@@ -14,6 +14,7 @@ from townwire.models.article_body import detect_article_body
 from townwire.models.comment_counts import estimate_comment_counts
 from townwire.models.parishes import suggest_parishes, suggestion_accuracy
 from townwire.models.topics import post_topics
+from townwire.operators.articles import extract_article_text
 from townwire.queries import news, quality, streets, videos, videos_sql
 from townwire.schemas import ARTICLE_PAGES, POST_ARCHIVE, POSTAL_REGISTRY
 from townwire.sources.tables import read_table
@@ -112,8 +113,44 @@ def test_the_body_model_carries_over_to_a_layout_without_telling_tags(spark):
     extra = [(-1, "https://new.example/a", None, 200, html), (-2, "no url", None, 200, "")]
     extra = table(spark, ARTICLE_PAGES, extra)
     expected = ["", "\n".join(paragraph.strip() for paragraph in body)]
-    for downloads in (read_table(spark, data_dir(), "article_pages").union(extra), extra):
-        assert values(detect_article_body(downloads).where("download_id < 0"), "text") == expected
+    learning = read_table(spark, data_dir(), "article_pages").union(extra)
+    for judge, downloads in {"learned": learning, "length_rule": extra}.items():
+        found = detect_article_body(downloads).where("download_id < 0")
+        assert values(found, "text", "judged_by") == [(text, judge) for text in expected]
+
+
+# Made-up publishers' layouts in which the tag rules find no article. Each ``{}`` is body text.
+LAYOUTS = {
+    "divs": "<div class=top><a href=/>Início</a> | <a href=/d>Desporto</a></div><h1>Ponte</h1>"
+    "<div>{}</div><div>{}</div><div>{}</div><div>Partilhar</div>",
+    "table": "<table><tr><td><a href=/1>Leia também a entrevista que fizemos ao presidente</a></td>"
+    "<td>{}</td></tr><tr><td>{}</td><td>{}</td><td>12 de maio</td></tr></table>",
+    "sections": "<ul><li><a href=/a>Agenda</a><li><a href=/o>Opinião</a></ul><main><section><p>{}"
+    "<p>{}</section><section><p>{}</section></main><div>Publicidade</div>",
+    "teaser": "<article><p>Breve: feira adiada</p></article><div><p>{}</p><p>{}</p><p>{}</p></div>"
+    "<p><a href=/m>Mais notícias sobre o trânsito, as obras e os transportes do concelho</a></p>",
+}
+
+
+def test_the_body_model_finds_hand_labelled_bodies_in_layouts_that_defeat_the_rules(spark):
+    notice = "<div>Este sítio usa cookies para melhorar a sua leitura, saiba mais aqui</div>"
+    sentence = "A obra número {} da ponte velha foi aprovada ontem e começa já em maio."
+    pages, bodies = [], {}
+    for number, site in enumerate(list(LAYOUTS) * 6, 1):
+        body = [" ".join([sentence.format(f"{number}/{n}")] * (2 + n)) for n in range(3)]
+        html = f"<title>Ponte {number}</title>{LAYOUTS[site].format(*body)}{notice}"
+        pages.append((-number, f"https://{site}.example/{number}", None, 200, html))
+        bodies[-number] = set(body)
+    extra = table(spark, ARTICLE_PAGES, pages)
+    downloads = read_table(spark, data_dir(), "article_pages").union(extra)
+
+    def precision_and_recall(texts) -> tuple[float, float]:
+        found = {n: set(text.split("\n")) for n, text in values(texts, "download_id", "text")}
+        right = sum(len(found[n] & body) for n, body in bodies.items())
+        return right / sum(map(len, found.values())), right / sum(map(len, bodies.values()))
+
+    assert min(precision_and_recall(detect_article_body(downloads).where("download_id < 0"))) > 0.9
+    assert min(precision_and_recall(extract_article_text(extra))) < 0.6
 
 
 def test_topics_recover_planted_themes(spark):
@@ -137,3 +174,18 @@ def test_topics_recover_planted_themes(spark):
         leading = max(own, key=lambda row: row.share)
         assert all(term.startswith(theme) for term in leading.terms.split())
     assert post_topics(table(spark, POST_ARCHIVE, posts[-1:])).count() == 0
+
+
+def test_every_post_counts_and_a_small_municipality_keeps_its_rare_words(spark):
+    chance = random.Random(3)
+
+    def text(theme: str, n_words: int, k: int) -> str:
+        return " ".join(f"{theme}x{word}" for word in chance.sample(range(n_words), k))
+
+    texts = [("cidade", text(f"tema{n % 3}", 900, 60)) for n in range(900)]
+    texts += [("aldeia", text("moinho", 12, 6)) for _ in range(8)] + [("monte", "hapax")]
+    posts = (dict(record_no=n, municipality=town, text=it) for n, (town, it) in enumerate(texts))
+    found = post_topics(table(spark, POST_ARCHIVE, posts), n_topics=5).collect()
+    assert sum(row.n_posts for row in found) == len(texts)
+    village = max((row for row in found if row.municipality == "aldeia"), key=lambda it: it.share)
+    assert village.n_posts >= 6 and {term[:6] for term in village.terms.split()} == {"moinho"}

@@ -76,6 +76,15 @@ def test_a_page_goes_to_python_once(spark):
     ]
 
 
+@pytest.mark.parametrize("query", [news.extract_article_text, news.publisher_coverage])
+def test_no_shuffle_carries_raw_pages(spark, settings, capsys, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    query(spark, data_dir()).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"ArrowEvalPython \(\d+\)(\n.*(Project|Filter) .*)*\n.*Scan parquet", plan)
+    assert not re.search(r"(Exchange|Sort|SortAggregate)\nInput .*html#", plan)
+
+
 def test_tasks_do_not_need_the_package_installed(tmp_path):
     udfs = (articles._find_candidates, article_body._cut_into_blocks, trees._walk_trees)
     load = "import pickle, sys; sys.modules['townwire'] = None; pickle.load(sys.stdin.buffer)"

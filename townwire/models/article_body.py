@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from townwire.functions.markup import article_text, text_blocks, visible, without_frame
-from townwire.operators.articles import MIN_BODY_LENGTH, usable_downloads
+from townwire.operators.articles import MIN_BODY_LENGTH, first_downloads, usable_downloads
 from townwire.operators.joins import skew_join
 from townwire.session import checkpoint, ship_with_tasks
 
@@ -59,7 +59,8 @@ def _cut_into_blocks(pages: pa.Array) -> pa.Array:
 
 def page_blocks(downloads: DataFrame) -> DataFrame:
     """One row per block of text, with its features and its ``label``, null where the rules fail."""
-    pages = usable_downloads(downloads).withColumn("blocks", _cut_into_blocks("html")).drop("html")
+    cut = usable_downloads(downloads).withColumn("blocks", _cut_into_blocks("html"))
+    pages = first_downloads(cut.drop("html"))
     title = "get(blocks, 0).text"
     return (
         checkpoint(pages.selectExpr("*", "try_parse_url(url, 'HOST') AS site"))
@@ -83,8 +84,8 @@ def _with_site_counts(blocks: DataFrame) -> DataFrame:
     return counted.fillna(1, ["times_on_site"])
 
 
-def _learn_score(labelled: DataFrame) -> Column:
-    """The log odds that a block is body, as an expression over its features."""
+def _learn_score(labelled: DataFrame) -> Column | None:
+    """The log odds that a block is body, over its features. None without labels of both kinds."""
     features = [F.expr(f"double({feature})") for feature in _FEATURES]
     examples = checkpoint(
         labelled.groupBy(F.expr("double(label) AS label"), F.array(*features).alias("features"))
@@ -92,7 +93,7 @@ def _learn_score(labelled: DataFrame) -> Column:
         .withColumn("features", array_to_vector("features"))
     )
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
-        return F.expr(_UNTRAINED_SCORE)
+        return None
     model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return sum(terms, F.lit(model.intercept))
@@ -103,16 +104,18 @@ def detect_article_body(downloads: DataFrame) -> DataFrame:
 
     ``confidence`` is the verdicts' mean probability. ``rule_agreement`` is the share of blocks
     on which the tag rules, where they work, say the same; over the ``held_out`` pages, which the
-    model never saw, it measures accuracy.
+    model never saw, it measures accuracy. ``judged_by`` is ``learned``, or ``length_rule`` if the
+    tag rules gave nothing to learn from.
     """
     blocks = _with_site_counts(page_blocks(downloads))
     blocks = blocks.withColumn("held_out", F.expr(f"pmod(xxhash64(url), {HOLD_OUT_EVERY}) = 0"))
     score = _learn_score(blocks.where("label IS NOT NULL AND NOT held_out"))
     body = "sort_array(collect_list(if(score > 0, struct(block_no, text), NULL))).text"
     return (
-        blocks.withColumn("score", score)
+        blocks.withColumn("score", F.expr(_UNTRAINED_SCORE) if score is None else score)
         .groupBy("download_id", "url", "held_out")
         .agg(
+            F.lit("length_rule" if score is None else "learned").alias("judged_by"),
             F.expr("count(text) AS n_blocks"),
             F.expr("count_if(score > 0) AS n_body_blocks"),
             F.expr("avg(1 / (1 + exp(-abs(score)))) AS confidence"),

@@ -1,18 +1,23 @@
 """What each municipality talks about: a topic model over all archived posts and their comments.
 
 One model is learned for all municipalities, so that small ones get sound topics too and the topics
-can be compared between them.
+can be compared between them. Words are hashed, so the model has a fixed size and leaves none out,
+and every step of the training sees every post. A topic is then named in each municipality by the
+words that its own posts use.
 """
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.text import words
+from townwire.operators.joins import skew_join
 from townwire.operators.keys import keep_first
+from townwire.operators.ordering import top_rows
 from townwire.schemas import empty_table
 from townwire.session import checkpoint
 
@@ -23,11 +28,12 @@ TOPICS = {
     "n_posts": "bigint",
     "share": "double",
 }
-# A word in more than this share of all posts says nothing about their topic.
-MAX_POST_SHARE = 0.25
 MIN_WORD_LENGTH = 3
-# Training takes in as many posts as there are, spread over its steps, and this many at the least.
-POSTS_PER_STEP = 2000
+# A word in more than this share of all posts says little about their topic, and weighs this much.
+MAX_POST_SHARE = 0.3
+COMMON_WORD_WEIGHT = 0.02
+
+_SUBJECT = ["municipality", "topic"]
 
 
 def _documents(records: DataFrame) -> DataFrame:
@@ -36,78 +42,77 @@ def _documents(records: DataFrame) -> DataFrame:
         "municipality",
         "dataset",
         "if(platform_id <> '', platform_id, string(record_no)) AS post",
-        "comment_offset" if "comment_offset" in records.columns else "0 AS comment_offset",
         "record_no",
         "concat_ws(' ', title, text, comments.text) AS text",
     )
     prose = F.regexp_replace("text", r"(?=[h<&])(?:https?://\S+|</?\w+>|&\w+;)", " ")
-    posts = keep_first(texts, ["municipality", "dataset", "post", "comment_offset"], ["record_no"])
+    posts = keep_first(texts, ["municipality", "dataset", "post"], ["record_no"])
     distinct_words = F.array_distinct(words(prose, MIN_WORD_LENGTH))
     return posts.select("municipality", distinct_words.alias("words"))
 
 
-def _vocabulary(documents: DataFrame, n_documents: int, size: int) -> list[str]:
-    commonest = (
-        documents.selectExpr("explode(words) AS word")
-        .groupBy("word")
-        .count()
-        .where(f"count BETWEEN 2 AND {MAX_POST_SHARE * n_documents}")
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-    )
-    return [row.word for row in commonest.collect()]
-
+def _with_features(documents: DataFrame, n_features: int) -> DataFrame:
+    hashed = HashingTF(numFeatures=n_features, inputCol="words", outputCol="counts")
+    counted = hashed.transform(documents)
+    rarity = IDF(inputCol="counts").fit(counted).idf.toArray()
+    weights = Vectors.dense(np.where(rarity < -np.log(MAX_POST_SHARE), COMMON_WORD_WEIGHT, 1))
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    return weighted.transform(counted)
 
-def _labels(weights: np.ndarray, vocabulary: list[str], n_terms: int) -> list[str]:
-    """Name each topic by words that are both frequent in it and rare outside it.
 
-    This is the "relevance" of Sievert and Shirley, "LDAvis" (2014), with equal weights.
-    """
-    within_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    leading = np.argsort(-within_topic / np.sqrt(overall), axis=0, kind="stable")[:n_terms]
-    return [" ".join(vocabulary[index] for index in topic) for topic in leading.T]
+def _terms(scored: DataFrame, n_documents: int, n_terms: int) -> DataFrame:
+    """Per municipality and topic, the words that its posts use most and all others least."""
+    uses = checkpoint(
+        scored.selectExpr("municipality", "main AS topic", "explode(words) AS word")
+        .groupBy(*_SUBJECT, "word")
+        .count()
+    )
+    overall = uses.groupBy("word").agg(F.expr("sum(count) AS posts"))
+    relevance = F.expr(f"ln(1 + count) * sqrt(count / posts) * ln({n_documents + 1} / posts)")
+    rated = skew_join(uses, overall, "word").withColumn("relevance", relevance)
+    leading = top_rows(rated, _SUBJECT, [F.desc("relevance"), "word"], n_terms, "place")
+    terms = "array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS terms"
+    return leading.groupBy(*_SUBJECT).agg(F.expr(terms))
 
 
 def post_topics(
     records: DataFrame,
     n_topics: int = 10,
     n_terms: int = 10,
-    vocabulary_size: int = 2000,
-    steps: int = 20,
+    n_features: int = 2**15,
+    steps: int = 15,
     seed: int = 1,
 ) -> DataFrame:
-    """One row per municipality and topic, with the topic's leading ``terms``.
+    """One row per municipality and topic.
 
-    ``n_posts`` counts the posts that are mainly about the topic, and ``share`` is its part of the
-    municipality's posts, summing to 1. Every post with a word of the vocabulary is scored.
+    ``n_posts`` counts the posts that are mainly about the topic, and ``terms`` are their leading
+    words, ``''`` without any. Every post with a word counts once. ``share`` is the topic's part of
+    all the municipality's posts, summing to 1.
     """
-    spark = records.sparkSession
-    documents = checkpoint(_documents(records))
+    documents = checkpoint(_documents(records)).where("size(words) > 0")
     n_documents = documents.count()
-    vocabulary = _vocabulary(documents, n_documents, vocabulary_size)
-    if not vocabulary:
-        return empty_table(spark, TOPICS)
+    if n_documents == 0:
+        return empty_table(records.sparkSession, TOPICS)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    counted = counter.transform(documents).drop("words")
+    featured = _with_features(documents, n_features)
     model = LDA(
         k=n_topics,
         maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, POSTS_PER_STEP / n_documents)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,
-    ).fit(counted)
-    labels = _labels(model.topicsMatrix().toArray(), vocabulary, n_terms)
+    ).fit(featured)
+    scored = checkpoint(
+        model.transform(featured)
+        .select("municipality", "words", vector_to_array("topicDistribution").alias("mix"))
+        .selectExpr("*", "int(array_position(mix, array_max(mix))) - 1 AS main")
+    )
     return (
-        model.transform(counted)
-        .select("municipality", vector_to_array("topicDistribution").alias("mix"))
-        .selectExpr("*", "array_max(mix) AS peak")
-        .selectExpr("*", "array_position(mix, peak) - 1 AS main")
-        .selectExpr("*", "posexplode(if(peak > 0, mix, NULL)) AS (topic, weight)")
-        .groupBy("municipality", "topic")
+        scored.selectExpr("municipality", "main", "posexplode(mix) AS (topic, weight)")
+        .groupBy(*_SUBJECT)
         .agg(F.expr("count_if(topic = main) AS n_posts"), F.expr("avg(weight) AS share"))
-        .withColumn("terms", F.get(F.lit(labels), "topic"))
+        .join(_terms(scored, n_documents, n_terms), _SUBJECT, "left")
+        .fillna("", ["terms"])
         .select(*TOPICS)
     )

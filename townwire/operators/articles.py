@@ -19,9 +19,13 @@ _CANDIDATES = pa.struct({"primary": pa.string(), "fallback": pa.string()})
 
 
 def usable_downloads(downloads: DataFrame) -> DataFrame:
-    """Each url's first download that brought a page."""
-    pages = downloads.where(IS_USABLE)
-    return keep_first(pages.select("url", "download_id", "html"), "url", ["download_id"])
+    """The downloads that brought a page."""
+    return downloads.where(IS_USABLE).select("url", "download_id", "html")
+
+
+def first_downloads(pages: DataFrame) -> DataFrame:
+    """Each url's first row. Take the pages apart before, so that no raw page is shuffled."""
+    return keep_first(pages, "url", ["download_id"])
 
 
 @F.arrow_udf(from_arrow_type(_CANDIDATES))
@@ -58,4 +62,4 @@ def choose_article_text(candidates: DataFrame) -> DataFrame:
 
 def extract_article_text(downloads: DataFrame) -> DataFrame:
     """``url``, ``download_id``, ``method`` and ``text`` for every url with a usable download."""
-    return choose_article_text(candidate_bodies(usable_downloads(downloads)))
+    return first_downloads(choose_article_text(candidate_bodies(usable_downloads(downloads))))

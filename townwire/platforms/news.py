@@ -36,13 +36,11 @@ def first_entries(entries: DataFrame) -> DataFrame:
 def with_bodies(entries: DataFrame, links: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add each entry's ``url`` and that page's ``method`` and ``text``, null where there is none.
 
-    Only the pages that the entries lead to are taken apart.
+    Pages are taken apart as they are scanned; for a small batch, only those that it leads to.
     """
     urls = links.groupBy("link").agg(F.expr("min(url) AS url"))
     resolved = checkpoint(entries.join(urls, "link", "left"))
-    pages = articles.usable_downloads(prefilter(downloads, resolved, "url"))
-    wanted = pages.join(resolved.select("url").distinct(), "url", "left_semi")
-    bodies = articles.choose_article_text(articles.candidate_bodies(wanted))
+    bodies = articles.extract_article_text(prefilter(downloads, resolved, "url"))
     return skew_join(resolved, bodies.drop("download_id"), "url", "left")
 
 
