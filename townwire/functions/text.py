@@ -44,10 +44,13 @@ def non_empty(text: ColumnOrName) -> Column:
 
 
 def _fold(text: ColumnOrName) -> Column:
-    decomposed = F.try_reflect(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), as_column(text), F.lit(False)
+    text = as_column(text)
+    decomposed = F.reflect(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
     )
-    return F.when(F.isnotnull(text), F.lower(F.regexp_replace(decomposed, r"\p{Mn}", "")))
+    unmarked = F.regexp_replace(decomposed, r"\p{Mn}", "")
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.lower(F.when(beyond_ascii, unmarked).otherwise(text))
 
 
 def fold_name(text: ColumnOrName) -> Column:
