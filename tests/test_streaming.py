@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import feed, files_under, landed, page, table, values
+from tests.support import data_files, feed, files_under, landed, page, table, values
 from townwire.schemas import INGEST_STATE, LANDED_PAGES, POST_ARCHIVE
 from townwire.sources.store import Store
 from townwire.streaming import archives, monitors, posts
@@ -40,7 +40,7 @@ def test_each_post_is_emitted_once(spark, run_stream):
     state = table(spark, INGEST_STATE, [{"source": "bluesky", "seen_id": "seen"}])
     deliveries = [[search(2, "a", "a", "seen", ""), failed], [search(1, "a", "b"), same_id]]
     output = run_stream(posts.stream_unseen_posts, deliveries, state=state)
-    assert values(read_appended(spark, posts.NEW_POSTS, output), "platform_id", "fetch_id") == [
+    assert values(Store(spark, output).read(posts.NEW_POSTS), "platform_id", "fetch_id") == [
         ("a", 2),
         ("a", 4),
         ("b", 1),
@@ -48,11 +48,23 @@ def test_each_post_is_emitted_once(spark, run_stream):
     ]
 
 
+def test_later_batches_do_not_read_the_seen_ids(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    state = table(spark, INGEST_STATE, [{"source": "bluesky", "seen_id": "seen"}])
+    for number, found in enumerate([search(1, "a"), search(2, "a", "b", "seen")]):
+        landed(spark, found).write.parquet(str(inbox / str(number)))
+        stream = posts.stream_unseen_posts(read_inbox(spark, inbox, LANDED_PAGES), output, state)
+        assert stream.awaitTermination(120)
+        for path in data_files(spark, output / posts.SEEN_BEFORE.name):
+            path.write_text("damaged on purpose, so that reading it again would fail")
+    assert values(Store(spark, output).read(posts.NEW_POSTS), "platform_id") == ["a", "b"]
+
+
 def test_with_a_horizon_old_ids_are_forgotten(spark, run_stream):
     # A page is fetched as many minutes after the start as its number says.
     deliveries = [[search(1, "a")], [search(2, "a"), search(500, "b")], [search(501, "a", "b")]]
     output = run_stream(posts.stream_unseen_posts, deliveries, horizon="1 hour")
-    emitted = values(read_appended(spark, posts.NEW_POSTS, output), "platform_id", "fetch_id")
+    emitted = values(Store(spark, output).read(posts.NEW_POSTS), "platform_id", "fetch_id")
     assert emitted == [("a", 1), ("a", 501), ("b", 500)]
 
 
@@ -73,6 +85,7 @@ def test_posts_and_threads_wait_for_each_other_across_restarts(spark, run_stream
 
 def test_a_late_page_never_replaces_a_newer_version(spark, run_stream):
     stored = [dict(record_no=n, dataset="bluesky", platform_id=it) for n, it in enumerate("ac")]
+    stored[1]["comments"] = [{"text": "olá"}]
     deliveries = [[search(5, "a", "b", run_id=2)], [search(1, "a"), search(9, "b", run_id=3)], []]
     archive = table(spark, POST_ARCHIVE, stored)
     output = run_stream(archives.stream_upsert_archive, deliveries, archive=archive)
@@ -84,6 +97,7 @@ def test_a_late_page_never_replaces_a_newer_version(spark, run_stream):
     archives.upsert_posts(store, landed(spark, search(10, "d")), compact_every=3)
     compacted = store.read(archives.POST_VERSIONS)
     assert values(compacted, "platform_id", "likes") == [*current, ("d", 10)]
+    assert values(compacted.where("platform_id = 'c'"), "comments.text") == [["olá"]]
 
 
 def test_a_stored_link_is_never_changed(spark, run_stream):

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from townwire.operators.keys import first_unseen, keep_first, require_key, union_all
 from townwire.platforms import bluesky, news, reddit
-from townwire.schemas import INGEST_STATE
+from townwire.schemas import INGEST_STATE, POST_ARCHIVE, conform
 from townwire.session import checkpoint
 from townwire.sources import landing
 from townwire.sources.endpoints import BLUESKY_SEARCH, NEWS_FEED, REDDIT_LISTING
@@ -26,6 +26,8 @@ POST_VERSIONS = Table(
     {
         **dict.fromkeys(("platform_id", "municipality", "author", "text", "created_at"), "string"),
         **dict.fromkeys(("likes", "replies"), "bigint"),
+        # Only a stored post has comments, since the stream reads no thread pages.
+        "comments": POST_ARCHIVE["comments"],
         **_ARRIVAL,
     },
 )
@@ -83,7 +85,7 @@ def upsert_posts(store: Store, pages: DataFrame, compact_every: int = COMPACT_EV
     """
     fields = ("author", "text", "created_at", "likes", "comment_count")
     sighted = sound_sightings(pages, [BLUESKY_SEARCH], *fields)
-    sighted = sighted.withColumnRenamed("comment_count", "replies").select(*POST_VERSIONS.schema)
+    sighted = conform(sighted.withColumnRenamed("comment_count", "replies"), POST_VERSIONS.schema)
     newest = checkpoint(_current(sighted))
     if newest.isEmpty():
         return
@@ -106,7 +108,7 @@ def stream_upsert_archive(
     """
     fields = ("municipality", "author", "text", "created_at", "metrics.likes", "metrics.replies")
     if archive is not None:
-        archive = _first_stored(archive, bluesky.SOURCE, "platform_id", *fields)
+        archive = _first_stored(archive, bluesky.SOURCE, "platform_id", *fields, "comments")
     upsert = partial(upsert_posts, compact_every=compact_every)
     return stream_into_archive(pages, output, POST_VERSIONS, upsert, archive, interval)
 

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from townwire.functions.records import list_length
-from townwire.operators.keys import require_key
+from townwire.operators.joins import prefilter
+from townwire.operators.keys import require_key, union_all
+from townwire.schemas import INGEST_STATE, empty_table
+from townwire.session import checkpoint
 from townwire.sources import landing
 from townwire.sources.endpoints import BLUESKY_SEARCH, BLUESKY_THREAD, POST_ENDPOINTS, Endpoint
-from townwire.sources.store import Table
-from townwire.streaming.runtime import append_to_files
+from townwire.sources.store import Store, Table
+from townwire.streaming.runtime import append_to_files, commit_each_batch, read_inbox
 
 NEW_POSTS = Table(
     "new_posts",
     {"source": "string", "platform_id": "string", "fetch_id": "bigint", "run_id": "bigint"},
 )
+SEEN_BEFORE = Table("seen_before", {"source": "string", "platform_id": "string"})
 PAIRS = Table(
     "pairs",
     {
@@ -55,23 +59,15 @@ def sound_sightings(pages: DataFrame, endpoints: Sequence[Endpoint], *columns: s
     return _posts_on(parsed.drop("status", "fault", "payload"))
 
 
-def stream_unseen(
-    rows: DataFrame,
-    keys: Sequence[str],
-    known: DataFrame | None = None,
-    horizon: str | None = None,
-) -> DataFrame:
-    """One row of a stream per key, ever, leaving out the keys in the static table ``known``.
+def stream_unseen(rows: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:
+    """One row of a stream per key, ever.
 
     A ``horizon`` such as ``"90 days"`` bounds the state at the price of exactness. A key is then
     forgotten that long after its ``fetched_at``, and rows that land later than that are ignored.
     """
-    keys = list(keys)
     if horizon is None:
-        first = rows.dropDuplicates(keys)
-    else:
-        first = rows.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark(keys)
-    return first if known is None else first.join(known.select(keys).distinct(), keys, "left_anti")
+        return rows.dropDuplicates(list(keys))
+    return rows.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark(list(keys))
 
 
 def stream_unseen_posts(
@@ -83,12 +79,30 @@ def stream_unseen_posts(
 ) -> StreamingQuery:
     """Append each post to ``NEW_POSTS`` once, unless the ingest ``state`` has seen it already.
 
-    For ``horizon`` see ``stream_unseen``.
+    The seen ids are noted at the first start. They enter the stream's own state with its first
+    batch, and no later batch reads them. With a ``horizon`` (see ``stream_unseen``) that state
+    would forget them, so every batch is then compared with them instead.
     """
-    known = None if state is None else state.selectExpr("source", "seen_id AS platform_id")
+    spark, key = pages.sparkSession, list(SEEN_BEFORE.schema)
+    store = Store(spark, output)
+    if not store.has(SEEN_BEFORE):
+        seen = empty_table(spark, INGEST_STATE) if state is None else state
+        store.commit(SEEN_BEFORE.replace(seen.withColumnRenamed("seen_id", "platform_id")))
     sighted = sound_sightings(pages, POST_ENDPOINTS).select(*NEW_POSTS.schema, "fetched_at")
-    posts = stream_unseen(sighted, ["source", "platform_id"], known, horizon)
-    return append_to_files(posts, NEW_POSTS, output, interval)
+    if horizon is None:
+        (folder,) = store.folders(SEEN_BEFORE.name)
+        sighted = union_all(sighted, read_inbox(spark, folder, SEEN_BEFORE.schema))
+
+    def append(current: Store, firsts: DataFrame) -> None:
+        # A batch has to be read to its end even if it is a replay, or its state is not saved.
+        posts = checkpoint(firsts.where("fetch_id IS NOT NULL"))
+        if horizon is not None or not current.has(NEW_POSTS):
+            known = prefilter(current.read(SEEN_BEFORE), posts, "platform_id")
+            posts = posts.join(known.distinct(), key, "left_anti")
+        if not current.is_replay and not (current.has(NEW_POSTS) and posts.isEmpty()):
+            current.commit(NEW_POSTS.append(posts))
+
+    return commit_each_batch(stream_unseen(sighted, key, horizon), append, output, interval)
 
 
 def stream_posts_with_threads(
