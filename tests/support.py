@@ -38,6 +38,7 @@ NEVER_NULL = {
     "postcode_parishes": "line_no",
     "parish_lookups": "line_no municipality kind parish",
     "stored_streets": "line_no municipality street",
+    "collector_files": "file_id municipality name",
 }
 DELIVERED_TWICE = ("landed_pages", "run_log")
 

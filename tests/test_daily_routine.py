@@ -1,10 +1,5 @@
-"""The jobs as they are used together: taking files over, ingesting run by run, and reporting.
+"""The jobs as they are used together: ingesting run by run, and reporting."""
 
-The collectors' files and the pages that the tests build are made up.
-"""
-
-import csv
-import json
 import re
 import shutil
 from collections import Counter
@@ -12,25 +7,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
-from tests.support import data_dir, difference, landed, page, rows_of, sql_rows, values
+from tests.support import data_dir, difference, rows_of, sql_rows, values
 from townwire import cli
 from townwire.plans import collection, gazetteer
 from townwire.plans.ingest import ARCHIVE
 from townwire.queries import ingests, ingests_sql, streets_sql
-from townwire.schemas import COMMENT_LINE, INPUT_TABLES, VIDEO_LINE
+from townwire.schemas import INPUT_TABLES
 from townwire.sources.archives import read_archive
 from townwire.sources.post_tables import read_posts
 from townwire.sources.store import Store
-from townwire.sources.tables import read_table
-from townwire.streaming.archives import PASSED_POSTS
 
-FILE_OPTIONS = (
-    "--archive bluesky raw/sky.json --archive reddit raw/forum.json --archive news raw/none.json"
-    " --videos raw/videos.csv --comments raw/comments.csv --streets streets.csv"
-    " --seen-ids state/seen.json --mark state/mark.json"
-).split()
 # For each source, columns of its SQL statement and the fields of the archive that hold the same.
 COMPARED = {
     "bluesky": {"platform_id": "platform_id", "run_id": "run_id", "n_comments": "n_comments"},
@@ -40,76 +27,6 @@ COMPARED = {
 }
 
 
-def write_files(folder: Path, contents: dict[str, object]) -> None:
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        with open(folder / name, "w", newline="", encoding="utf-8") as file:
-            if isinstance(content, str):
-                file.write(content)
-            elif name.endswith(".csv"):
-                csv.writer(file).writerows(content)
-            else:
-                json.dump(content, file, indent=4)
-
-
-@pytest.fixture(scope="module")
-def taken_over(spark, tmp_path_factory) -> Path:
-    """The input tables made from two collectors, of which one has hardly any files."""
-    root = tmp_path_factory.mktemp("collectors")
-    reply = {"comment_author": "ana", "comment_text": "olá", "comment_likes": 2}
-    files = {
-        "raw/sky.json": [{"platform_id": "b", "comments": [reply]}, 7, {"platform_id": "a"}],
-        "raw/forum.json": [{"platform_id": "r", "metrics": {"upvotes": 3}}],
-        "raw/videos.csv": [list(VIDEO_LINE), ["v", "", "um\ndois", "", "", "", "5", "", "2"]],
-        "raw/comments.csv": [list(COMMENT_LINE), *(["v", it, *[""] * 5] for it in "zyx")],
-        "streets.csv": "\ufeffNome da rua;Freguesia\r\nRua Direita;SÉ\r\n",
-        "state/seen.json": ["a", "b"],
-        "state/mark.json": {"newest": 100.0},
-    }
-    write_files(root / "Alvor", files)
-    write_files(root / "Vila Nova+Sul", {"raw/sky.json": [{"platform_id": "c"}]})
-    tables = tmp_path_factory.mktemp("tables")
-    command = ["take-over", str(root), str(tables), *FILE_OPTIONS]
-    assert cli.main(command, spark) == 0
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        cli.main(command, spark)
-    return tables
-
-
-def test_collectors_files_become_input_tables(spark, taken_over):
-    def stored(name: str, *columns: str) -> list:
-        return values(read_table(spark, taken_over, name), *columns)
-
-    records = stored("post_archive", "municipality", "dataset", "record_no", "platform_id")
-    assert [(town, dataset, post) for town, dataset, _, post in records] == [
-        ("Alvor", "bluesky", "b"),
-        ("Alvor", "bluesky", "a"),
-        ("Alvor", "reddit", "r"),
-        ("Vila Nova+Sul", "bluesky", "c"),
-    ]
-    assert len({record[2] for record in records}) == 4
-    assert stored("post_archive", "comments.text")[-1] == ["olá"]
-    assert stored("stored_videos", "municipality", "title", "views") == [("Alvor", "um\ndois", 5)]
-    assert stored("stored_streets", "street", "parish") == [("Rua Direita", "SÉ")]
-    assert stored("ingest_state", *INPUT_TABLES["ingest_state"]) == [
-        ("bluesky", "Alvor", "a", None),
-        ("bluesky", "Alvor", "b", None),
-        ("reddit", "Alvor", None, 100.0),
-    ]
-
-
-def test_jobs_and_streams_carry_on_where_the_collectors_stopped(spark, taken_over, tmp_path):
-    listed = [{"id": "met", "created_utc": 100}, {"id": "fresh", "created_utc": 101}]
-    inbox = str(taken_over / "landed_pages.parquet")
-    landed(spark, page(1, "reddit hot", {"items": listed})).write.parquet(inbox)
-
-    videos = collection.ingest_source(spark, "youtube", taken_over, tmp_path / "youtube").archive
-    assert values(videos, "platform_id", "comments.comment_id") == [("v", list("zyx"))]
-    command = ["stream", "reddit-marks", inbox, str(tmp_path / "live"), "--data", str(taken_over)]
-    assert cli.main(command, spark) == 0
-    assert values(Store(spark, tmp_path / "live").read(PASSED_POSTS), "platform_id") == ["fresh"]
-
-
 @pytest.fixture(scope="module")
 def ingested_in_two_steps(spark, tmp_path_factory) -> Path:
     """The output after ingesting the earlier runs, and then the later ones alone."""
@@ -169,7 +86,10 @@ def test_one_municipality_gets_its_own_street_list(spark, tmp_path):
     assert gazetteer.read_gazetteer(spark, tmp_path / "streets").count() == len(expected)
 
 
-@pytest.mark.parametrize("command", [*cli.REWRITES, "refresh-videos", "merge-gazetteer"])
+@pytest.mark.parametrize(
+    "command",
+    [*cli.REWRITES, "refresh-videos", "merge-gazetteer", "import-posts", "export-archives"],
+)
 def test_a_command_commits_its_output_once(spark, tmp_path, command):
     assert cli.main([command, data_dir("sf0.001"), str(tmp_path)], spark) == 0
     assert [path.name for path in tmp_path.rglob("_commits/*.json")] == ["00000001.json"]

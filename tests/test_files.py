@@ -152,18 +152,26 @@ def test_collectors_own_comment_shapes_are_unified(spark, tmp_path):
         (1, "mixed", 12, None, "a", 1),
         (2, "mixed", None, "r", "b", 2),
     ]
-    (tmp_path / "seen.json").write_text('["x", "y"]')
-    seen = archives.read_seen_ids(spark, tmp_path / "seen.json", "bluesky")
-    assert values(seen, "source", "seen_id") == [("bluesky", "x"), ("bluesky", "y")]
-
-
-def test_a_windows_csv_keeps_its_order_and_drops_bad_counts(spark, tmp_path):
-    with open(tmp_path / "videos.csv", "w", newline="", encoding="utf-8-sig") as file:
-        lines = [["z", "", "", "a\nb", "", "", "1.5", "x", "3"], ["a", *[""] * 5, "1", "-2", ""]]
-        csv.writer(file).writerows([list(VIDEO_LINE), *lines])
-    found = archives.read_numbered_csv(spark, tmp_path / "videos.csv", VIDEO_LINE)
-    columns = ("line_no", "video_id", "description", "views", "likes", "comments_count")
-    assert values(found, *columns) == [(1, "z", "a\nb", None, None, 3), (2, "a", None, 1, -2, None)]
+
+
+def test_a_windows_csv_keeps_its_line_breaks_and_drops_bad_counts(spark, tmp_path):
+    with open(tmp_path / "videos [1].csv", "w", newline="", encoding="utf-8-sig") as file:
+        lines = [["z", "", "x\r\ny", "a\nb\r", "", "", "1.5", "x", "3"], ["a", *[""] * 6, "-2", ""]]
+        csv.writer(file).writerows([list(VIDEO_LINE), lines[0], [], lines[1]])
+    found = files.read_csv_table(spark, tmp_path, VIDEO_LINE)
+    columns = ("video_id", "title", "description", "views", "likes", "comments_count")
+    assert values(found, *columns) == [
+        ("a", None, None, None, -2, None),
+        ("z", "x\r\ny", "a\nb\r", None, None, 3),
+    ]
+
+
+def test_each_registry_file_may_have_its_own_line_ends(spark, tmp_path):
+    towns = ["AAA\r\n", "BBB\n", '"C\r\nC"\r\n', '"D\r"\n', "EEE\r\n" + ";" * 16 + "FFF"]
+    for number, town in enumerate(towns):
+        (tmp_path / f"{number}.txt").write_bytes((";" * 16 + town).encode())
+    found = values(files.read_postal_registry(spark, tmp_path), "cpalf")
+    assert found == ["AAA", "BBB", "C\r\nC", "D\r", "EEE", "FFF"]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -469,3 +469,19 @@ def test_the_gazetteer_is_built_from_files_and_merges_accumulate(spark, tmp_path
     assert data_files(spark, tmp_path / "list")[0].read_text().startswith("\ufeffNome da rua;")
     listed = gazetteer.read_street_list(spark, tmp_path / "list", "Alvor")
     assert values(listed, "street", "parish") == list(map(tuple, expected))
+
+
+def test_a_two_column_street_list_can_be_the_base_of_a_merge(spark, tmp_path):
+    (tmp_path / "list.csv").write_bytes("\ufeffNome da rua;Freguesia\r\nRua A;SÉ\r\n".encode())
+    (tmp_path / "other.csv").write_text("rua;freguesia\nRua A;SÉ\n")
+
+    def merge(name: str, **named: str):
+        inputs = (landed(spark), rows(spark, "parish_lookups"))
+        return gazetteer.merge_gazetteer(tmp_path / name, *inputs, tmp_path / "out", **named)
+
+    with pytest.raises(ValueError, match="Name the municipality"):
+        merge("list.csv")
+    with pytest.raises(ValueError, match="header"):
+        merge("other.csv", municipality="Alvor")
+    merge("list.csv", municipality="Alvor")
+    assert csv_lines(spark, tmp_path / "out/streets", ";") == [["Alvor", "Rua A", "SÉ"]]

@@ -15,12 +15,23 @@ from townwire.plans import collection, exports, gazetteer, takeover
 from townwire.plans.news import backfill_news
 from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
 from townwire.plans.upserts import COMPACT_EVERY
+from townwire.plans.warehouse import import_post_tables
 from townwire.plans.youtube import refresh_stored_videos
 from townwire.platforms.youtube import ARCHIVE_CAP
-from townwire.queries import archives, ingests, news, pages, quality, reddit, streets, videos
+from townwire.queries import (
+    archives,
+    ingests,
+    migrations,
+    news,
+    pages,
+    quality,
+    reddit,
+    streets,
+    videos,
+)
 from townwire.schemas import INPUT_TABLES
 from townwire.session import build_session
-from townwire.sources.store import current_paths
+from townwire.sources.store import Store, current_paths
 from townwire.sources.tables import read_optional_table, read_table, read_tables
 from townwire.streaming import archives as archive_streams
 from townwire.streaming import monitors, posts
@@ -28,7 +39,7 @@ from townwire.streaming.runtime import read_inbox
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERY_MODULES = (archives, ingests, news, pages, quality, reddit, streets, videos)
+QUERY_MODULES = (archives, ingests, migrations, news, pages, quality, reddit, streets, videos)
 SHOWN_ROWS = 50
 
 # The jobs that rewrite a single input table, with that table and what they do.
@@ -113,7 +124,7 @@ def _build_gazetteer(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge_gazetteer(spark: SparkSession, args: argparse.Namespace) -> None:
     base = args.base or read_table(spark, args.data, "stored_streets")
     inputs = read_tables(spark, args.data, "landed_pages", "parish_lookups")
-    merged = gazetteer.merge_gazetteer(base, *inputs, args.output)
+    merged = gazetteer.merge_gazetteer(base, *inputs, args.output, municipality=args.municipality)
     if args.municipality:
         gazetteer.write_street_list(merged, args.municipality, f"{args.output}/street_list")
     growth = spark.read.parquet(*current_paths(spark, f"{args.output}/growth"))
@@ -121,10 +132,24 @@ def _merge_gazetteer(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
-    single = {name: getattr(args, name) for name in takeover.SINGLE_FILES}
-    files = takeover.CollectorFiles(dict(args.archive), **single)
-    for table in takeover.take_over(spark, args.root, files, args.data):
-        print(f"{table}: {read_table(spark, args.data, table).count()} rows")
+    taken = takeover.take_over(spark, args.root, args.data)
+    set_aside = Store(spark, args.data).read(takeover.QUARANTINE)
+    _show(taken.groupBy("target").count(), set_aside.groupBy("name", "reason").count())
+
+
+def _export_archives(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.ingested:
+        archive = collection.read_all_posts(spark, args.data)
+    else:
+        archive = read_table(spark, args.data, "post_archive")
+    takeover.export_collector_archives(archive, args.output)
+    print(*current_paths(spark, f"{args.output}/{takeover.ARRAY_FILES.name}"))
+
+
+def _import_posts(spark: SparkSession, args: argparse.Namespace) -> None:
+    names = ("post_archive", "stored_videos", "stored_comments")
+    stored = (read_optional_table(spark, args.data, name) for name in names)
+    _show(*(rows.groupBy("source").count() for rows in import_post_tables(*stored, args.output)))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,6 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     job("refresh-videos", _refresh_videos, "let the newest details replace the stored videos")
     for name, (_, _, summary) in REWRITES.items():
         job(name, _rewrite, summary)
+    job("import-posts", _import_posts, "write keyed tables of all stored posts and comments")
+
+    command = job("export-archives", _export_archives, "write archives as the collectors did")
+    command.add_argument(
+        "--ingested", action="store_true", help="the first folder is the output of an ingest"
+    )
 
     command = job("build-gazetteer", _build_gazetteer, "list streets from the postal registry")
     command.add_argument("--registry", help="the registry as a Latin-1 file, instead of a table")
@@ -188,8 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--municipality", help="build for this one alone, with its street list")
 
     command = job("merge-gazetteer", _merge_gazetteer, "add the map's streets to a gazetteer")
-    command.add_argument("--base", help="a gazetteer CSV to start from, instead of a table")
-    command.add_argument("--municipality", help="also write this one's two-column street list")
+    command.add_argument("--base", help="a gazetteer or street list to start from, as CSV")
+    command.add_argument("--municipality", help="whose two-column street list to read and write")
 
     command = commands.add_parser("quality", help="profile JSON archives")
     command.add_argument("output", help="folder of the report")
@@ -201,11 +232,6 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("take-over", help="turn collectors' files into input tables")
     command.add_argument("root", help="folder that holds one folder per municipality")
     command.add_argument("data", help="folder of the input tables to write")
-    command.add_argument(
-        "--archive", nargs=2, action="append", default=[], metavar=("DATASET", "PATH")
-    )
-    for name, (table, _) in takeover.SINGLE_FILES.items():
-        command.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=f"for {table}")
     command.set_defaults(run=_take_over)
 
     command = commands.add_parser("stream", help="run a streaming job on an inbox of Parquet files")

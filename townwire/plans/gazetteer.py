@@ -16,7 +16,7 @@ from townwire.sources.files import (
     read_postcode_list,
     write_csv_snapshot,
 )
-from townwire.sources.formats import SEMICOLON_BOM
+from townwire.sources.formats import BYTE_ORDER_MARK, SEMICOLON_BOM
 from townwire.sources.store import Store, Table, current_paths, table_for
 
 STREETS = Table("streets", GAZETTEER, SEMICOLON_BOM)
@@ -55,10 +55,24 @@ def build_gazetteer(
     return _numbered(streets)
 
 
-def read_gazetteer(spark: SparkSession, location: str) -> DataFrame:
-    """The streets in a gazetteer CSV, such as the ``<output>/streets`` of either job."""
+def read_gazetteer(
+    spark: SparkSession, location: str, municipality: str | None = None
+) -> DataFrame:
+    """The streets in a gazetteer CSV, such as the ``<output>/streets`` of either job.
+
+    A two-column street list does not say whose it is, so it needs the ``municipality``. Any other
+    header is refused.
+    """
     if not (paths := current_paths(spark, location)):
         raise FileNotFoundError(f"There is no gazetteer at {location}")
+    first_line = spark.read.text(paths).first()
+    header = first_line and first_line.value.removeprefix(BYTE_ORDER_MARK).split(";")
+    if header == list(STREET_LIST_HEADERS.values()):
+        if municipality is None:
+            raise ValueError(f"Name the municipality whose street list is at {location}")
+        return read_street_list(spark, location, municipality).fillna("")
+    if header not in (None, list(GAZETTEER)):
+        raise ValueError(f"The header of {location} is not that of a gazetteer: {header}")
     return STREETS.format.read(spark, paths, STREETS.schema).fillna("")
 
 
@@ -81,9 +95,11 @@ def merge_gazetteer(
     lookups: DataFrame,
     output: str,
     accumulate: bool = True,
+    municipality: str | None = None,
 ) -> DataFrame:
     """Add the streets of landed map pages to a gazetteer, keeping one spelling of each.
 
+    ``base`` is a table, or a file that ``read_gazetteer`` reads, given the ``municipality``.
     With ``accumulate``, a gazetteer that ``output`` holds takes the place of ``base``. The job also
     writes the tables ``growth`` and ``quarantine``. Returns the streets with ``sort_no`` and with
     the columns of ``dedup_folded_names``.
@@ -92,7 +108,7 @@ def merge_gazetteer(
     if accumulate and store.has(STREETS):
         base = f"{output}/{STREETS.name}"
     if not isinstance(base, DataFrame):
-        base = read_gazetteer(store.spark, base)
+        base = read_gazetteer(store.spark, base, municipality)
     delivery = Delivery(pages, MAP_WAYS)
     names = gazetteer.map_street_names(delivery.items(MAP_WAYS))
     merged = gazetteer.dedup_folded_names(base, gazetteer.resolve_area_alias(names, lookups))

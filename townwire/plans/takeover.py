@@ -1,84 +1,122 @@
-"""Moving from single-machine collectors: their files become the tables that the jobs start from."""
+"""Moving from single-machine collectors, and still serving those who read their archives."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townwire.functions.records import as_json
+from townwire.operators.joins import skew_join
 from townwire.operators.keys import union_all
-from townwire.platforms import bluesky, reddit
-from townwire.schemas import COMMENT_LINE, INPUT_TABLES, STREET_LINE, VIDEO_LINE, conform
-from townwire.session import run_together
-from townwire.sources import archives
-from townwire.sources.formats import SEMICOLON_BOM
-
-
-@dataclass(frozen=True)
-class CollectorFiles:
-    """Where a collector keeps its files, relative to its own folder.
-
-    ``archives`` names a JSON array of posts per dataset. ``videos``, ``comments`` and ``streets``
-    are CSV files. ``seen_ids`` is a JSON array of Bluesky ids, and ``mark`` a JSON object that
-    holds the newest Reddit time.
+from townwire.operators.nesting import Posts, spliced
+from townwire.operators.ordering import total_before
+from townwire.schemas import INPUT_TABLES
+from townwire.session import checkpoint, stage
+from townwire.sources import collectors
+from townwire.sources.collectors import COMMENT_FIELDS, SHAPES, FileShape
+from townwire.sources.formats import TEXT_FILES
+from townwire.sources.store import Store, Table
+
+# ``pos`` is null for a whole file.
+QUARANTINE = Table(
+    "quarantine",
+    {
+        "file_id": "bigint",
+        "pos": "int",
+        **dict.fromkeys(("municipality", "name", "reason", "payload"), "string"),
+    },
+)
+ARRAY_FILES = Table(
+    "files",
+    {"path": "string", "text": "string", "record_no": "bigint", "comment_no": "bigint"},
+    TEXT_FILES,
+)
+# The shape in which each dataset is exported.
+EXPORTED = {it.platform: it for name, it in SHAPES.items() if name == f"{it.platform}_posts.json"}
+
+
+def take_over(spark: SparkSession, files: DataFrame | str, data_dir: str) -> DataFrame:
+    """Write the collectors' files as the stored tables under ``data_dir``, all in one commit.
+
+    ``files`` is a ``collector_files`` table, or a folder that holds one folder per municipality.
+    The other jobs read the tables from ``data_dir`` like any input. Unreadable files and unusable
+    entries go to ``quarantine``. Another take-over replaces the tables, so nothing is doubled.
+    Returns the entries that were taken (see ``collector_entries``).
     """
-
-    archives: Mapping[str, str] = field(default_factory=dict)
-    videos: str | None = None
-    comments: str | None = None
-    streets: str | None = None
-    seen_ids: str | None = None
-    mark: str | None = None
-
-
-# For each file but the archives, the table that it goes into and its reader.
-SINGLE_FILES = {
-    "videos": ("stored_videos", partial(archives.read_numbered_csv, schema=VIDEO_LINE)),
-    "comments": ("stored_comments", partial(archives.read_numbered_csv, schema=COMMENT_LINE)),
-    "streets": (
-        "stored_streets",
-        partial(archives.read_numbered_csv, schema=STREET_LINE, dialect=SEMICOLON_BOM),
-    ),
-    "seen_ids": ("ingest_state", partial(archives.read_seen_ids, source=bluesky.SOURCE)),
-    "mark": ("ingest_state", partial(archives.read_mark, source=reddit.SOURCE)),
-}
-
-
-def _with_municipality(rows: DataFrame, path: str) -> DataFrame:
-    """Name the rows after the folder in which their ``file``, a URI, has the relative ``path``."""
-    folder = F.element_at(F.split("file", "/"), -len(path.split("/")) - 1)
-    return rows.withColumn("municipality", F.url_decode(F.regexp_replace(folder, r"\+", "%2B")))
-
-
-def _archived_records(spark: SparkSession, root: str, paths: Mapping[str, str]) -> DataFrame:
-    def read(dataset: str, path: str) -> DataFrame:
-        records = archives.read_array_archive(spark, f"{root}/*/{path}").where("is_record")
-        return _with_municipality(records, path).withColumn("dataset", F.lit(dataset))
-
-    # Files are never split, so the numbers follow each file's order and differ between files.
-    records = union_all(*(read(dataset, path) for dataset, path in paths.items()))
-    return records.withColumn("record_no", F.monotonically_increasing_id() + 1)
-
-
-def take_over(spark: SparkSession, root: str, files: CollectorFiles, data_dir: str) -> list[str]:
-    """Write the files of all collectors as input tables under ``data_dir``, and name the tables.
-
-    ``root`` holds one folder per municipality, named after it. A collector may lack any file, and
-    array elements that are no records are left out. A table that already exists is an error, and
-    stays as it is.
+    if not isinstance(files, DataFrame):
+        files = collectors.read_collector_folders(spark, files)
+    entries = stage(collectors.collector_entries(files), "target")
+    taken = entries.where("reason IS NULL")
+
+    sizes = checkpoint(taken.groupBy("file_id").agg(F.expr("max(pos) + 1 AS size")))
+    offsets = checkpoint(total_before(sizes, (), "file_id", "size", "earlier").drop("size"))
+    described = {
+        "record_no": F.expr("earlier + pos + 1"),
+        "line_no": F.expr("earlier + pos + 1"),
+        "dataset": F.col("platform"),
+        "source": F.expr("if(target = 'ingest_state', platform, source)"),
+    }
+    stored = skew_join(taken, offsets, "file_id", measure=True).withColumns(described)
+    tables = (
+        Table(target, INPUT_TABLES[target]).replace(stored.where(F.col("target") == target))
+        for target in collectors.TARGETS
+    )
+    Store(spark, data_dir).commit(*tables, QUARANTINE.replace(entries.where("reason IS NOT NULL")))
+    return taken
+
+
+def export_collector_archives(archive: DataFrame | Posts, output: str) -> DataFrame:
+    """Replace the table ``files`` with ``<municipality>/<dataset>_posts.json`` arrays.
+
+    Each holds its records in ``record_no`` order, in its platform's own shape. Datasets without a
+    shape are skipped. A file is one task's work, but it is streamed, and so is a long comment
+    list. Returns every written ``element`` with ``municipality``, ``dataset`` and ``record_no``.
     """
-    parts: dict[str, list[DataFrame]] = {}
-    if files.archives:
-        parts["post_archive"] = [_archived_records(spark, root, files.archives)]
-    for name, (table, read) in SINGLE_FILES.items():
-        if path := getattr(files, name):
-            rows = read(spark, f"{root}/*/{path}")
-            parts.setdefault(table, []).append(_with_municipality(rows, path))
-
-    def write(table: str) -> None:
-        rows = conform(union_all(*parts[table]), INPUT_TABLES[table])
-        rows.write.parquet(f"{data_dir}/{table}.parquet")
-
-    run_together(spark, (partial(write, table) for table in parts))
-    return list(parts)
+    posts = archive if isinstance(archive, Posts) else Posts(archive)
+    posts = posts.with_records(posts.records.where(F.col("dataset").isin(*EXPORTED)))
+    folder = collectors.folder_name(F.coalesce("municipality", F.lit("")))
+    path = F.format_string("%s/%s_posts.json", folder, "dataset").alias("path")
+    element = _by_dataset({name: _record_text(shape) for name, shape in EXPORTED.items()})
+
+    fragments = posts.ordinary().select(path, "record_no", element.alias("text"))
+    if posts.long_lists is not None:
+        comments = {name: _comment(shape, F.col("comment")) for name, shape in EXPORTED.items()}
+        comment = _by_dataset({name: as_json(value) for name, value in comments.items()})
+        text = spliced(element, comment, separator=",", closing="]}").alias("text")
+        fragments = union_all(
+            fragments, posts.long_rows().select(path, "record_no", "comment_no", text)
+        )
+    framed = _as_arrays(fragments, posts.records.select(path, "record_no"))
+    Store(framed.sparkSession, output).commit(ARRAY_FILES.replace(framed))
+    return posts.nested().select("municipality", "dataset", "record_no", element.alias("element"))
+
+
+def _as_arrays(fragments: DataFrame, records: DataFrame) -> DataFrame:
+    """Put the brackets and commas of each file's array between the fragments of its records."""
+    ends = checkpoint(
+        records.groupBy("path").agg(
+            F.expr("min(record_no) AS first_no"), F.expr("max(record_no) AS last_no")
+        )
+    )
+    lead = r"CASE WHEN comment_no > 1 THEN '' WHEN record_no = first_no THEN '[\n' ELSE ',\n' END"
+    closings = ends.selectExpr(
+        "path", "last_no AS record_no", f"{2**63 - 1} AS comment_no", r"'\n]\n' AS text"
+    )
+    placed = skew_join(union_all(fragments, closings), ends, "path", measure=True)
+    return placed.withColumn("text", F.concat(F.expr(lead), "text"))
+
+
+def _by_dataset(texts: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("dataset") == name, text) for name, text in texts.items()))
+
+
+def _comment(shape: FileShape, stored: Column) -> Column:
+    keys = shape.names("comment")
+    return F.struct(*(stored[COMMENT_FIELDS.get(key, key)].alias(key) for key in keys))
+
+
+def _record_text(shape: FileShape) -> Column:
+    comments = F.transform("comments", lambda stored: _comment(shape, stored))
+    nested = {
+        "metrics": F.struct(*(F.col(f"metrics.{key}") for key in shape.names("metrics"))),
+        "comments": F.coalesce(comments, F.array()) if shape.comment else F.array(),
+    }
+    return as_json(F.struct(*(nested.get(key, F.col(key)).alias(key) for key in shape.names())))

@@ -10,7 +10,10 @@ from townwire.operators.nesting import Posts, unnest_comments
 from townwire.plans import collection
 from townwire.plans.ingest import IngestResult
 from townwire.plans.quality import report_quality
+from townwire.plans.youtube import VideoIngestResult
+from townwire.platforms.youtube import ARCHIVE_CAP
 from townwire.session import run_together, work_folder
+from townwire.sources.tables import read_optional_table
 
 _REDDIT_COLUMNS = (
     "title",
@@ -25,8 +28,8 @@ _REDDIT_COLUMNS = (
 )
 
 
-def _ingest(spark: SparkSession, data_dir: str, source: str) -> IngestResult:
-    return collection.ingest_source(spark, source, data_dir, work_folder(spark, source))
+def _ingest(spark: SparkSession, data_dir: str, source: str, **settings: object) -> IngestResult:
+    return collection.ingest_source(spark, source, data_dir, work_folder(spark, source), **settings)
 
 
 def _with_comments(posts: Posts, *columns: str) -> DataFrame:
@@ -89,26 +92,40 @@ def reddit_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_comments(added, "fetch_id", "pos", "platform_id")
 
 
+def _archived_videos(result: VideoIngestResult, *columns: str) -> DataFrame:
+    added = result.added_comments.groupBy(F.expr("video_id AS platform_id")).count()
+    return result.archive.records.join(added, "platform_id", "left").selectExpr(
+        "platform_id AS video_id",
+        *columns,
+        "title",
+        "author AS channel",
+        "created_at AS published_date",
+        "metrics.views",
+        "metrics.likes",
+        "metrics.comments AS comments_count",
+        "coalesce(count, 0) AS n_added",
+        "n_comments",
+    )
+
+
 def ingest_youtube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived video, with the number of its comments and how many of them are new."""
-    result = _ingest(spark, data_dir, "youtube")
-    added = result.added_comments.groupBy(F.expr("video_id AS platform_id")).count()
-    return (
-        result.archive.records
-        .join(added, "platform_id", "left")
-        .selectExpr(
-            "platform_id AS video_id",
-            "run_id IS NOT NULL AS is_new",
-            "title",
-            "author AS channel",
-            "created_at AS published_date",
-            "metrics.views",
-            "metrics.likes",
-            "metrics.comments AS comments_count",
-            "coalesce(count, 0) AS n_added",
-            "n_comments",
-        )
+    return _archived_videos(_ingest(spark, data_dir, "youtube"), "run_id IS NOT NULL AS is_new")
+
+
+def ingest_youtube_capped(spark: SparkSession, data_dir: str, cap: int = ARCHIVE_CAP) -> DataFrame:
+    """The ingest under a quota per municipality: every video as stored, added or over the cap."""
+    result = _ingest(spark, data_dir, "youtube", cap=cap)
+    status = "if(run_id IS NULL, 'stored', 'added') AS status"
+    archived = _archived_videos(result, status, "municipality")
+    held_back = result.held_back.selectExpr(
+        "*", "'over_cap' AS status", "0L AS n_added", "0L AS n_comments"
     )
+    # Comments may have been stored for a video that itself never was.
+    comments = read_optional_table(spark, data_dir, "stored_comments")
+    counted = held_back.join(comments.groupBy("video_id").count(), "video_id", "left")
+    counted = counted.withColumn("n_comments", F.coalesce("count", "n_comments"))
+    return archived.union(counted.select(*archived.columns))
 
 
 def ingest_facebook(spark: SparkSession, data_dir: str) -> DataFrame:

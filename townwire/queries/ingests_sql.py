@@ -12,6 +12,7 @@ from townwire.queries.common_sql import (
 )
 from townwire.queries.news_sql import ARTICLES
 from townwire.queries.reddit_sql import MARKS, TREES
+from townwire.queries.videos_sql import ADMIT_VIDEOS_TO_CAP
 
 
 def _child_of(parent: str, child: str) -> str:
@@ -118,13 +119,13 @@ SELECT fetch_id, pos, id AS platform_id,
 FROM winners w LEFT JOIN placed p
 ON p.run_id = w.run_id AND p.municipality = w.municipality AND post_id = id"""
 
-INGEST_YOUTUBE = f"""
-WITH {LANDING},
-new_videos AS (
+_VIDEO_CANDIDATES = """
+video_candidates AS (
     SELECT * FROM sightings s
     SEMI JOIN (FROM items WHERE kind = 'search') USING (source, run_id, municipality, id)
-    WHERE source = 'youtube' AND NOT EXISTS (FROM stored_videos WHERE video_id = s.id)
-    {first_per("id", ARRIVAL)}),
+    WHERE source = 'youtube' AND NOT EXISTS (FROM stored_videos WHERE video_id = s.id))"""
+
+_INGESTED_VIDEOS = f"""
 tops AS (
     SELECT t.*, v.id AS video_id
     FROM new_videos v JOIN items t ON t.kind = 'comment_threads' AND {_child_of("v", "t")}
@@ -137,18 +138,39 @@ brought AS (
 added AS (
     FROM brought WHERE id <> '' AND NOT EXISTS (FROM stored_comments WHERE comment_id = id)
     {first_per("id", ARRIVAL)}),
+sighted AS (
+    SELECT 'added' AS outcome, * FROM new_videos
+    UNION ALL
+    SELECT 'over_cap', * FROM video_candidates ANTI JOIN new_videos USING (id)
+    {first_per("id", ARRIVAL)}),
 videos AS (
-    SELECT id AS video_id, true AS is_new, title, author AS channel, created_at AS published_date,
-           coalesce({count_at("statistics.viewCount")}, 0) AS views, coalesce(likes, 0) AS likes,
-           coalesce(comment_count, 0) AS comments_count
-    FROM new_videos
+    SELECT id AS video_id, outcome AS status, municipality, title, author AS channel,
+           created_at AS published_date, coalesce({count_at("statistics.viewCount")}, 0) AS views,
+           coalesce(likes, 0) AS likes, coalesce(comment_count, 0) AS comments_count
+    FROM sighted
     UNION ALL
-    SELECT video_id, false, title, channel, published_date, views, likes, comments_count
-    FROM stored_videos WHERE video_id <> '' {first_per("video_id", "line_no")})
-SELECT *, n_added + (SELECT count(*) FROM stored_comments c WHERE c.video_id = v.video_id)
-          AS n_comments
-FROM (SELECT *, (SELECT count(*) FROM added WHERE added.video_id = videos.video_id) AS n_added
-      FROM videos) v"""
+    SELECT video_id, 'stored', municipality, title, channel, published_date, views, likes,
+           comments_count
+    FROM stored_videos WHERE video_id <> '' {first_per("video_id", "line_no")}),
+ingested AS (
+    SELECT *, n_added + (SELECT count(*) FROM stored_comments c WHERE c.video_id = v.video_id)
+              AS n_comments
+    FROM (SELECT *, (SELECT count(*) FROM added WHERE added.video_id = videos.video_id) AS n_added
+          FROM videos) v)"""
+
+INGEST_YOUTUBE = f"""
+WITH {LANDING}, {_VIDEO_CANDIDATES},
+new_videos AS (FROM video_candidates {first_per("id", ARRIVAL)}), {_INGESTED_VIDEOS}
+SELECT video_id, status = 'added' AS is_new, * EXCLUDE (video_id, status, municipality)
+FROM ingested"""
+
+INGEST_YOUTUBE_CAPPED = f"""
+WITH admitted AS (SELECT municipality, video_id AS id FROM ({ADMIT_VIDEOS_TO_CAP})),
+{LANDING}, {_VIDEO_CANDIDATES},
+new_videos AS (
+    FROM video_candidates SEMI JOIN admitted USING (municipality, id) {first_per("id", ARRIVAL)}),
+{_INGESTED_VIDEOS}
+FROM ingested"""
 
 INGEST_FACEBOOK = f"""
 WITH {LANDING}, {_snapshot("facebook", "posts")},

@@ -137,6 +137,7 @@ PARISH_LOOKUPS = {
 STREET_LINE = _text("street", "parish")
 GAZETTEER = {"municipality": "string", **STREET_LINE}
 STORED_STREETS = {"line_no": "bigint", **GAZETTEER}
+COLLECTOR_FILES = {"file_id": "bigint", **_text("municipality", "name", "content")}
 
 INPUT_TABLES = {
     "landed_pages": LANDED_PAGES,
@@ -151,4 +152,5 @@ INPUT_TABLES = {
     "postcode_parishes": POSTCODE_PARISHES,
     "parish_lookups": PARISH_LOOKUPS,
     "stored_streets": STORED_STREETS,
+    "collector_files": COLLECTOR_FILES,
 }

@@ -1,17 +1,12 @@
-"""Reading the archives that the jobs write, and taking over those of single-file collectors."""
+"""Reading the archives that the jobs write, and those of single-file collectors."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townwire.functions.records import comment_of, list_length
-from townwire.schemas import COMMENT, INGEST_STATE, POST, Schema, conform, struct_of
-from townwire.sources.files import (
-    read_csv_table,
-    read_json_archive,
-    read_json_snapshot,
-    read_whole_texts,
-)
-from townwire.sources.formats import COMMA, JSON_LINES, Csv
+from townwire.schemas import COMMENT, POST, conform, struct_of
+from townwire.sources.files import read_json_archive, read_json_snapshot
+from townwire.sources.formats import JSON_LINES
 from townwire.sources.post_tables import read_posts
 from townwire.sources.store import Store, Table, current_paths
 
@@ -26,7 +21,6 @@ _ALIASED = {alias: COMMENT[name] for name, aliases in COMMENT_ALIASES.items() fo
 _ANY_COMMENTS = f"array<{struct_of(COMMENT | _ALIASED)}>"
 _ARRAY_ELEMENT = {**POST, "comments": _ANY_COMMENTS, "replies": _ANY_COMMENTS}
 _RECORD = {**POST, "is_record": "boolean", "file": "string"}
-_STATE = {**INGEST_STATE, "file": "string"}
 
 
 def _common_comment(stored: Column) -> Column:
@@ -65,27 +59,3 @@ def read_archive(spark: SparkSession, location: str, dataset: str) -> DataFrame:
             records = read_json_snapshot(spark, location, POST)
         records = records.withColumn("is_record", F.lit(True))
     return records.withColumn("dataset", F.lit(dataset))
-
-
-def read_numbered_csv(
-    spark: SparkSession, location: str, schema: Schema, dialect: Csv = COMMA
-) -> DataFrame:
-    """The rows of append-only CSV files, with their ``file`` and a unique ``line_no``.
-
-    Such a file is never split between tasks, so the numbers rise in its stored order.
-    """
-    placed = {"file": F.input_file_name(), "line_no": F.monotonically_increasing_id() + 1}
-    return read_csv_table(spark, location, schema, dialect).withColumns(placed)
-
-
-def read_seen_ids(spark: SparkSession, location: str, source: str) -> DataFrame:
-    """JSON arrays of ids as rows of the ingest state, with their ``file``."""
-    ids = read_json_archive(spark, location, {}).selectExpr("file", "stray_value AS seen_id")
-    return conform(ids.withColumn("source", F.lit(source)), _STATE)
-
-
-def read_mark(spark: SparkSession, location: str, source: str) -> DataFrame:
-    """JSON objects that hold one time, under any name, as rows of the state with their ``file``."""
-    mark = "array_max(map_values(from_json(text, 'map<string, double>'))) AS mark"
-    marks = read_whole_texts(spark, location).selectExpr("file", mark)
-    return conform(marks.withColumn("source", F.lit(source)), _STATE)

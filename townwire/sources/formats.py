@@ -1,5 +1,6 @@
 """File formats, each with the options under which every value survives writing and reading."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from townwire.schemas import Schema, ddl
 from townwire.sources.paths import Files
+from townwire.sources.text_files import write_text_files
 
 BYTE_ORDER_MARK = "\ufeff"
 # A CSV file with quoted line breaks cannot be split between tasks, so none is left to grow large.
@@ -42,7 +44,8 @@ class Csv:
     """A CSV dialect. Values are quoted where needed, with inner quotes doubled.
 
     ``''`` reads back as null unless ``keep_empty`` is set, which writes it as ``""``. Nested values
-    are kept as JSON text.
+    are kept as JSON text. Lines are written with LF. When reading, each file may have LF or CRLF,
+    unless ``only_line_feeds`` spares the look at every file.
     """
 
     separator: str = ","
@@ -50,6 +53,7 @@ class Csv:
     bom: bool = False
     encoding: str = "UTF-8"
     keep_empty: bool = False
+    only_line_feeds: bool = False
 
     @property
     def _options(self) -> dict[str, object]:
@@ -78,17 +82,21 @@ class Csv:
         self, spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None
     ) -> DataFrame:
         """All fields as text, named by position or, without ``columns``, by the header."""
-        reader = spark.read.options(multiLine=True, **self._options)
+        # With any other line end, Spark would also rewrite the line breaks inside values.
+        reader = spark.read.options(multiLine=True, lineSep="\n", **self._options)
         if self.keep_empty:
             # An unquoted empty field is null anyway. By default a quoted one would be too.
             reader = reader.option("nullValue", "\0")
         if columns is not None:
             reader = reader.schema(ddl(dict.fromkeys(columns, "string")))
         rows = reader.csv(list(paths))
-        if not self.header and _has_unix_line_ends(rows):
-            # Spark takes the first line break for the line end, and here it may be inside a value.
-            return reader.csv(list(paths), lineSep="\n")
-        return rows
+        files = [] if self.only_line_feeds else [unquote(file) for file in rows.inputFiles()]
+        windows = {file for file in files if _has_windows_line_ends(spark, file)}
+        if not windows:
+            return rows
+        rows = _without_returns(reader.csv([_literal(file) for file in sorted(windows)]))
+        others = [_literal(file) for file in files if file not in windows]
+        return rows.union(reader.csv(others)) if others else rows
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
         """Typed columns, by position. A value that does not fit its type reads as null."""
@@ -102,11 +110,32 @@ class Csv:
         )
 
 
-def _has_unix_line_ends(rows: DataFrame) -> bool:
-    for file in map(unquote, rows.inputFiles()):
-        if ending := Files(rows.sparkSession, file).read_bytes(file, last=2):
-            return ending.endswith(b"\n") and ending != b"\r\n"
-    return False
+@dataclass(frozen=True)
+class TextFiles:
+    """Files of any text. Each ``path`` holds its rows' ``text``, ordered by the other columns."""
+
+    def save(self, rows: DataFrame, folder: str) -> None:
+        write_text_files(rows, folder, rows.drop("path", "text").columns)
+
+
+def _has_windows_line_ends(spark: SparkSession, file: str) -> bool:
+    """Judged by the file's last line break, since the first may lie inside a quoted value."""
+    ending = Files(spark, file).read_bytes(file, last=2**16)
+    return ending[: ending.rfind(b"\n") + 1].endswith(b"\r\n")
+
+
+def _without_returns(rows: DataFrame) -> DataFrame:
+    """Take the carriage return of each line end off the last field, and drop the empty lines."""
+    *names, last = rows.columns
+    first, *rest = (F.col(f"`{name}`") for name in rows.columns)
+    is_empty = first.eqNullSafe("\r") & F.coalesce(F.lit(None), *rest).isNull()
+    value = F.regexp_replace(F.nullif(F.col(f"`{last}`"), F.lit("\r")), r"\r\z", "")
+    return rows.where(~is_empty).withColumn(last, value).toDF(*names, last.removesuffix("\r"))
+
+
+def _literal(path: str) -> str:
+    """The path with a backslash before every character that a reader takes for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 def _is_nested(kind: str) -> bool:
@@ -117,8 +146,9 @@ Format = Parquet | JsonLines | Csv
 
 PARQUET = Parquet()
 JSON_LINES = JsonLines()
+TEXT_FILES = TextFiles()
 COMMA = Csv()
 COMMA_BOM = Csv(bom=True)
 SEMICOLON_BOM = Csv(";", bom=True)
-COMMA_LOSSLESS = Csv(keep_empty=True)
+COMMA_LOSSLESS = Csv(keep_empty=True, only_line_feeds=True)
 REGISTRY_FILE = Csv(";", header=False, encoding="ISO-8859-1")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townwire.schemas import Schema, conform, empty_table
 from townwire.session import configure, run_together
-from townwire.sources.formats import PARQUET, Format
+from townwire.sources.formats import PARQUET, Format, TextFiles
 from townwire.sources.paths import Files
 
 # The table's name in a store that holds just one.
@@ -31,7 +31,7 @@ class Table:
 
     name: str
     schema: Schema
-    format: Format = PARQUET
+    format: Format | TextFiles = PARQUET
     partition_by: tuple[str, ...] = ()
 
     def replace(self, rows: DataFrame) -> "Change":
@@ -143,9 +143,11 @@ class Store:
 
 
 def _write(change: Change, folder: str) -> None:
-    table = change.table
-    writer = table.format.writer(conform(change.rows, table.schema))
-    writer.save(folder, partitionBy=list(table.partition_by) or None)
+    table, rows = change.table, conform(change.rows, change.table.schema)
+    if isinstance(table.format, TextFiles):
+        table.format.save(rows, folder)
+    else:
+        table.format.writer(rows).save(folder, partitionBy=list(table.partition_by) or None)
     if change.also:
         change.also(folder)
 

@@ -5,17 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from townwire.schemas import INPUT_TABLES, ddl, empty_table
 from townwire.session import configure
 from townwire.sources.paths import Files
+from townwire.sources.store import Store
+
+
+def _locations(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    plain = f"{data_dir}/{name}.parquet"
+    return [plain] if Files(spark, plain).exists(plain) else Store(spark, data_dir).folders(name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the table's fixed schema."""
+    """Read an input table with its fixed schema.
+
+    It is ``<data_dir>/<name>.parquet``, a file or a folder, or else was committed by a take-over.
+    """
     reader = configure(spark).read.schema(ddl(INPUT_TABLES[name]))
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(*_locations(spark, data_dir, name) or [f"{data_dir}/{name}.parquet"])
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, but a table that does not exist has no rows."""
-    if Files(spark, str(data_dir)).exists(f"{data_dir}/{name}.parquet"):
+    if _locations(spark, data_dir, name):
         return read_table(spark, data_dir, name)
     return empty_table(spark, INPUT_TABLES[name])
 

@@ -26,7 +26,9 @@ def write_text_files(fragments: DataFrame, folder: str, order: Sequence[str]) ->
 
     A file appears whole or not at all, and a task that is repeated writes the same file again.
     """
-    address = re.sub("^s3a:", "s3:", Files(fragments.sparkSession, folder).address(folder))
+    files = Files(fragments.sparkSession, folder)
+    files.make_folder(folder)
+    address = re.sub("^s3a:", "s3:", files.address(folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(address)
