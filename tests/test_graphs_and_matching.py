@@ -130,9 +130,9 @@ def test_numbered_names_cost_no_more_entries_than_any_others(spark):
     start = "urbanizacao quinta das rosas lote "
     names = [f"{start}{number}" for number in range(1000)]
     rows = table(spark, "name string", [(name,) for name in [*names, "x" * 100_000]])
-    entries = similarity.deletion_variants(rows, []).groupBy("name").count()
-    sizes = {(n, 1 + n * (n + 1) // 2) for n in (35, 36, 37)} | {(100_000, 2081)}
-    assert set(values(entries, "length(name)", "count")) == sizes
+    entries = similarity.deletion_variants(rows.selectExpr("*", "right(name, 64) AS id"), [])
+    sizes = values(entries.groupBy("id").count(), "length(id)", "count")
+    assert all(count <= 1 + n * (n + 1) // 2 for n, count in sizes) and sizes[-1] == (64, 3)
     # A common start leaves the distance of two names as it is.
     pairs = close_pairs({(0, str(number)) for number in range(1000)})
     found = values(similarity.similar_names(rows, []), "name_a", "name_b", "distance")

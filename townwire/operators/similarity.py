@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from townwire.session import checkpoint
+
 MAX_EDITS = 2
 # The equally long ends of two close names share a variant too, so no pair is lost by filing a very
 # long name under those of its end. That bounds its entries; whole names are compared.
@@ -16,19 +18,19 @@ FILED_CHARACTERS = 64
 
 
 def deletion_variants(names: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each distinct ``name`` of a group with every ``variant``, a hash that includes the group."""
-    # The two places to leave out, of which 0 stands for none.
-    without_second = "if(second = 0, filed, overlay(filed, '', second, 1))"
-    variant = f"overlay({without_second}, '', greatest(first, 1), least(first, 1))"
+    """The ``id`` of each ``name`` with every ``variant``, a hash that includes the group."""
+    # Two places are left out, of which 0 stands for none. In a run of equal characters, any place
+    # gives the same variant as the first.
+    starts_run = "({0} <= 1 OR substr(filed, {0} - 1, 1) <> substr(filed, {0}, 1))"
+    without_second = "if(second = 0, filed, overlay(filed, '', second, 1)) AS shorter"
+    variant = "if(first = 0, shorter, overlay(shorter, '', first, 1))"
     return (
-        names.select(*group, "name")
-        .dropna()
-        .distinct()
-        .repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
-        .selectExpr("*", f"right(name, {FILED_CHARACTERS}) AS filed")
+        names.selectExpr("id", *group, f"right(name, {FILED_CHARACTERS}) AS filed")
         .selectExpr("*", "explode(sequence(0, length(filed))) AS second")
+        .selectExpr("*", without_second, f"{starts_run.format('second')} AS starts_run")
         .selectExpr("*", "explode(sequence(0, greatest(second - 1, 0))) AS first")
-        .selectExpr(*group, "name", f"xxhash64({', '.join([*group, variant])}) AS variant")
+        .where(f"{starts_run.format('first')} AND (starts_run OR first = second - 1)")
+        .selectExpr("id", f"xxhash64({', '.join([*group, variant])}) AS variant")
     )
 
 
@@ -37,14 +39,25 @@ def similar_names(names: DataFrame, group: Sequence[str]) -> DataFrame:
 
     Returns the group's columns, ``name_a`` (the smaller), ``name_b`` and ``distance``.
     """
-    entries = deletion_variants(names, group)
+    # The names are few bytes but much work, so Spark must not merge their partitions.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = names.select(*group, "name").dropna().distinct().repartition(tasks, *group, "name")
+    named = checkpoint(distinct.selectExpr("*", "monotonically_increasing_id() AS id"))
+    entries = deletion_variants(named, group)
     # Spark's size estimates overlook the rows that explode adds, so it must not broadcast by them.
-    left, right = entries.alias("a"), entries.alias("b").hint("merge")
+    others = entries.withColumnRenamed("id", "other_id").hint("merge")
     return (
-        left.join(right, ["variant", *group])
-        .where("a.name < b.name")
-        .selectExpr(*group, "a.name AS name_a", "b.name AS name_b")
+        entries.join(others, "variant")
+        .where("id < other_id")
+        .drop("variant")
         .distinct()
-        .selectExpr("*", f"levenshtein(name_a, name_b, {MAX_EDITS}) AS distance")
+        .join(named, "id")
+        .join(named.toDF(*group, "other", "other_id"), ["other_id", *group])
+        .selectExpr(
+            *group,
+            "least(name, other) AS name_a",
+            "greatest(name, other) AS name_b",
+            f"levenshtein(name, other, {MAX_EDITS}) AS distance",
+        )
         .where("distance > 0")
     )
