@@ -3,10 +3,11 @@
 Follows Talbot and Osborne, "Smoothed Bloom filter language models" (2007). A count is quantised to
 the level ``1 + floor(log2(count))``, and its key is inserted once for every level up to that. A
 reader probes level after level until one is absent, so a level is never too low, and too high by
-``d`` with a chance of about 0.005 to the power ``d``.
+``d`` with a chance of about 0.01 to the power ``d``.
 
 The filter grows with its contents, in segments of a fixed size. All bits of a key lie in one
-segment, so tasks build the segments independently, and can also probe them where they lie.
+segment, so tasks build the segments independently, and can also probe them where they lie. The bits
+of one insertion share a 64-bit word, so a probe is a single memory access.
 """
 
 from dataclasses import dataclass
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from townwire.llm.arrays import GOLDEN, mix, ranges
 
-SEGMENT_BYTES = 2**16
+SEGMENT_WORDS = 2**13
 BITS_PER_INSERTION = 12
-HASHES = 5
 
-_SEGMENT_BITS = 8 * SEGMENT_BYTES
+# By twelve bits of a hash, a word with the two bits set that they name.
+_BIT_PAIRS = np.array([1 << (pair // 64) | 1 << (pair % 64) for pair in range(2**12)], np.uint64)
 
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:
@@ -30,32 +31,29 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0)
 
 
-def _bit_walks(keys: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first bit of each insertion in its segment, and the step to each further one."""
-    hashes = mix(mix(keys.view(np.uint64)) + levels.astype(np.uint64) * GOLDEN).view(np.int64)
-    return hashes & (_SEGMENT_BITS - 1), (hashes >> 32) | 1
+def _insertions(scrambled: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For mixed keys at some levels, a word of the segment and a mask of up to six of its bits."""
+    hashes = mix(scrambled + levels.astype(np.uint64) * GOLDEN).view(np.int64)
+    masks = _BIT_PAIRS[hashes & 0xFFF] | _BIT_PAIRS[hashes >> 12 & 0xFFF]
+    return hashes >> 36 & (SEGMENT_WORDS - 1), masks | _BIT_PAIRS[hashes >> 24 & 0xFFF]
 
 
-def build_segment(keys: np.ndarray, levels: np.ndarray) -> bytes:
-    """A segment that holds every key up to its level."""
-    firsts, steps = _bit_walks(np.repeat(keys, levels), ranges(1, levels))
-    bits = np.zeros(_SEGMENT_BITS, bool)
-    for number in range(HASHES):
-        bits[(firsts + number * steps) & (_SEGMENT_BITS - 1)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+def build_segment(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The words of a segment that holds every key up to its level."""
+    words = np.zeros(SEGMENT_WORDS, np.uint64)
+    scrambled = np.repeat(mix(keys.view(np.uint64)), levels)
+    np.bitwise_or.at(words, *_insertions(scrambled, ranges(1, levels)))
+    return words
 
 
-def probe(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, 0 if it is absent, given the bytes of all segments or of its own."""
-    levels = np.zeros(len(keys), np.int32)
-    offsets = keys % (len(segments) // SEGMENT_BYTES) * SEGMENT_BYTES
-    present = np.arange(len(keys))
+def probe(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key, 0 if it is absent, given the words of all segments or of its own."""
+    levels, present = np.zeros(len(keys), np.int32), np.arange(len(keys))
+    offsets = keys % (len(words) // SEGMENT_WORDS) * SEGMENT_WORDS
+    scrambled = mix(keys.view(np.uint64))
     for level in range(1, 64):
-        bits, steps = _bit_walks(keys[present], np.array([level]))
-        for _ in range(HASHES):
-            found = np.flatnonzero(segments[offsets[present] + (bits >> 3)] >> (bits & 7) & 1)
-            present, steps = present[found], steps[found]
-            bits = (bits[found] + steps) & (_SEGMENT_BITS - 1)
+        places, masks = _insertions(scrambled[present], np.array([level]))
+        present = present[words[offsets[present] + places] & masks == masks]
         if not len(present):
             break
         levels[present] = level
@@ -71,21 +69,21 @@ class FrequencyFilter:
 
     @property
     def n_bytes(self) -> int:
-        return self.n_segments * SEGMENT_BYTES
+        return self.n_segments * SEGMENT_WORDS * 8
 
     def gather(self) -> np.ndarray:
         """All segments as one array for ``probe``. Look at ``n_bytes`` first."""
-        gathered = np.zeros((self.n_segments, SEGMENT_BYTES), np.uint8)
+        gathered = np.zeros((self.n_segments, SEGMENT_WORDS), np.uint64)
         for segment, bits in self.segments.collect():
-            gathered[segment] = np.frombuffer(bits, np.uint8)
+            gathered[segment] = np.frombuffer(bits, np.uint64)
         return gathered.ravel()
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The ``level`` of each distinct ``key`` that is present, by sending it to its segment."""
 
         def probe_segment(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            bits = stored["bits"][0].as_py() if len(stored) else bytes(SEGMENT_BYTES)
-            levels = probe(np.frombuffer(bits, np.uint8), asked["key"].to_numpy())
+            bits = stored["bits"][0].as_py() if len(stored) else bytes(8 * SEGMENT_WORDS)
+            levels = probe(np.frombuffer(bits, np.uint64), asked["key"].to_numpy())
             return pa.table({"key": asked["key"], "level": levels})
 
         asked = keys.select("key").distinct().withColumn("segment", F.pmod("key", self.n_segments))
@@ -98,10 +96,10 @@ def build_filter(counts: DataFrame) -> FrequencyFilter:
 
     def build(rows: pa.Table) -> pa.Table:
         bits = build_segment(rows["key"].to_numpy(), rows["level"].to_numpy())
-        return pa.table({"segment": rows["segment"][:1], "bits": [bits]})
+        return pa.table({"segment": rows["segment"][:1], "bits": [bits.tobytes()]})
 
     levels = counts.selectExpr("key", "length(bin(count)) AS level")
     insertions = levels.agg(F.sum("level")).first()[0] or 1
-    n_segments = -(-insertions * BITS_PER_INSERTION // _SEGMENT_BITS)
+    n_segments = -(-insertions * BITS_PER_INSERTION // (64 * SEGMENT_WORDS))
     grouped = levels.withColumn("segment", F.pmod("key", n_segments)).groupBy("segment")
     return FrequencyFilter(grouped.applyInArrow(build, "segment bigint, bits binary"), n_segments)
