@@ -70,11 +70,12 @@ def test_a_full_segment_never_reads_too_low_and_seldom_too_high():
     assert expected_counts(np.arange(4)).tolist() == [0, 1, 2.5, 5.5]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_are_close_to_those_from_exact_counts(spark, order):
+@pytest.mark.parametrize("order, room", [(1, 2**20), (2, 2**20), (3, 2**20), (2, 1500), (3, 0)])
+def test_scores_are_close_to_those_from_exact_counts(spark, order, room):
     texts = [" ".join(prose(6, (n * step) % 47) for step in range(1, 9)) for n in range(90)]
     texts = [f"{text} {prose(10, 100 + n)}" for n, text in enumerate(texts)]
-    model = train_language_model(documents(spark, enumerate(texts[:80])), order)
+    model = train_language_model(documents(spark, enumerate(texts[:80])), order, room)
+    assert (model.counts.overflow is None) == (room == 2**20)
     rows = score_documents(documents(spark, enumerate(texts)), model).collect()
 
     def errors_per_token(plain) -> list[float]:
@@ -90,14 +91,16 @@ def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark):
     docs, training = documents(spark, odd_rows()), odd_rows()[:10]
     model = train_language_model(documents(spark, training))
     sent = values(score_documents(docs, model), *RESULT)
-    joined = values(score_documents(docs, model, max_filter_bytes=0, max_words=50), *RESULT)
+    cramped = train_language_model(documents(spark, training), max_filter_bytes=2000)
+    joined = values(score_documents(docs, cramped, max_words=50), *RESULT)
     plain = unigram_scorer([text for _, text in training])
     expected = [(doc_id, *plain(text)) for doc_id, text in odd_rows()]
     expected.sort(key=lambda row: [(value is not None, value) for value in row])
     for one, other, base in zip(sent, joined, expected, strict=True):
         assert one[:3] == other[:3] == base[:3] and one[4] < 0
-        assert one[3] == pytest.approx(base[3], rel=1e-9)
-        assert other[3:] == pytest.approx(one[3:], rel=1e-9)
+        assert [one[3], other[3]] == pytest.approx([base[3]] * 2, rel=1e-9)
+        # What is joined has no false positives, so the two can differ by those of the filter.
+        assert other[4] == pytest.approx(one[4], rel=1e-3)
 
 
 def test_empty_tables(spark):

@@ -5,16 +5,16 @@ the level ``1 + floor(log2(count))``, and its key is inserted once for every lev
 reader probes level after level until one is absent, so a level is never too low, and too high by
 ``d`` with a chance of about 0.01 to the power ``d``.
 
-The filter grows with its contents, in segments of a fixed size. All bits of a key lie in one
-segment, so tasks build the segments independently, and can also probe them where they lie. The bits
-of one insertion share a 64-bit word, so a probe is a single memory access.
+The filter grows with its contents, in segments of a fixed size, up to a limit. All bits of a key
+lie in one segment, so tasks build the segments independently. The bits of one insertion share a
+64-bit word, so a probe is a single memory access.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townwire.llm.arrays import GOLDEN, mix, ranges
@@ -47,7 +47,7 @@ def build_segment(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def probe(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, 0 if it is absent, given the words of all segments or of its own."""
+    """The level of each key, 0 if it is absent, given the words of all segments."""
     levels, present = np.zeros(len(keys), np.int32), np.arange(len(keys))
     offsets = keys % (len(words) // SEGMENT_WORDS) * SEGMENT_WORDS
     scrambled = mix(keys.view(np.uint64))
@@ -62,44 +62,48 @@ def probe(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FrequencyFilter:
-    """``segments`` has the ``bits`` of each ``segment`` below ``n_segments`` that holds a key."""
+    """The ``words`` hold the keys from ``min_level`` up. Any others are rows of ``overflow``."""
 
-    segments: DataFrame
-    n_segments: int
+    words: np.ndarray
+    min_level: int
+    overflow: DataFrame | None
 
-    @property
-    def n_bytes(self) -> int:
-        return self.n_segments * SEGMENT_WORDS * 8
 
-    def gather(self) -> np.ndarray:
-        """All segments as one array for ``probe``. Look at ``n_bytes`` first."""
-        gathered = np.zeros((self.n_segments, SEGMENT_WORDS), np.uint64)
-        for segment, bits in self.segments.collect():
-            gathered[segment] = np.frombuffer(bits, np.uint64)
-        return gathered.ravel()
+def level_of(count: str) -> Column:
+    """The level of a positive count, which is its number of binary digits."""
+    return F.length(F.bin(count)).alias("level")
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The ``level`` of each distinct ``key`` that is present, by sending it to its segment."""
 
-        def probe_segment(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            bits = stored["bits"][0].as_py() if len(stored) else bytes(8 * SEGMENT_WORDS)
-            levels = probe(np.frombuffer(bits, np.uint64), asked["key"].to_numpy())
-            return pa.table({"key": asked["key"], "level": levels})
+def lowest_fitting(costs: dict[int, int], budget: int) -> int:
+    """The lowest level from which all levels' ``costs`` together stay within a ``budget``."""
+    for level in sorted(costs, reverse=True):
+        budget -= costs[level]
+        if budget < 0:
+            return level + 1
+    return 1
 
-        asked = keys.select("key").distinct().withColumn("segment", F.pmod("key", self.n_segments))
-        paired = asked.groupBy("segment").cogroup(self.segments.groupBy("segment"))
-        return paired.applyInArrow(probe_segment, "key bigint, level int").where("level > 0")
 
+def build_filter(counts: DataFrame, max_bytes: int) -> FrequencyFilter:
+    """A filter for rows of ``key`` and a positive ``count``, which are read more than once.
 
-def build_filter(counts: DataFrame) -> FrequencyFilter:
-    """A filter that is large enough for rows of ``key`` and a positive ``count``, read twice."""
+    If they need more than ``max_bytes``, it holds the frequent keys, which most lookups are for.
+    The rare ones remain a table of ``key`` and ``level``.
+    """
 
     def build(rows: pa.Table) -> pa.Table:
         bits = build_segment(rows["key"].to_numpy(), rows["level"].to_numpy())
         return pa.table({"segment": rows["segment"][:1], "bits": [bits.tobytes()]})
 
-    levels = counts.selectExpr("key", "length(bin(count)) AS level")
-    insertions = levels.agg(F.sum("level")).first()[0] or 1
-    n_segments = -(-insertions * BITS_PER_INSERTION // (64 * SEGMENT_WORDS))
-    grouped = levels.withColumn("segment", F.pmod("key", n_segments)).groupBy("segment")
-    return FrequencyFilter(grouped.applyInArrow(build, "segment bigint, bits binary"), n_segments)
+    levels = counts.select("key", level_of("count"))
+    histogram = levels.groupBy("level").count().collect()
+    bits = {level: level * keys * BITS_PER_INSERTION for level, keys in histogram}
+    min_level = lowest_fitting(bits, 8 * max_bytes)
+    needed = sum(size for level, size in bits.items() if level >= min_level)
+    words = np.zeros((needed // (64 * SEGMENT_WORDS) + 1, SEGMENT_WORDS), np.uint64)
+    is_held = F.col("level") >= min_level
+    grouped = levels.where(is_held).withColumn("segment", F.pmod("key", len(words)))
+    built = grouped.groupBy("segment").applyInArrow(build, "segment bigint, bits binary")
+    for segment, content in built.collect():
+        words[segment] = np.frombuffer(content, np.uint64)
+    overflow = levels.where(~is_held) if min_level > 1 else None
+    return FrequencyFilter(words.ravel(), min_level, overflow)

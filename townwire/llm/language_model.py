@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.llm.arrays import GOLDEN, as_lists, as_structs, kept_bounds, owners_of, run_starts
-from townwire.llm.frequency_filter import FrequencyFilter, build_filter, expected_counts, probe
+from townwire.llm.frequency_filter import (
+    FrequencyFilter,
+    build_filter,
+    expected_counts,
+    level_of,
+    lowest_fitting,
+    probe,
+)
 from townwire.llm.tasks import text_batches, text_udf
 from townwire.llm.words import hash_strings, split_words
 from townwire.operators.joins import skew_join
@@ -59,7 +66,9 @@ class LanguageModel:
     words: DataFrame
 
 
-def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, order: int = 2, max_filter_bytes: int = MAX_BROADCAST_FILTER_BYTES
+) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in all texts, and put them in a filter.
 
     Repeated rows count each time. A model trained on no rows gives every text a score of 0.
@@ -88,41 +97,39 @@ def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
         .selectExpr("~key AS key", "successors")
     )
     entries = words.union(longer.selectExpr("key", "count - 1")).union(stage(successors))
-    return LanguageModel(order, totals, build_filter(entries), words)
+    return LanguageModel(order, totals, build_filter(entries, max_filter_bytes), words)
 
 
 def score_documents(
-    docs: DataFrame,
-    model: LanguageModel,
-    max_filter_bytes: int = MAX_BROADCAST_FILTER_BYTES,
-    max_words: int = MAX_BROADCAST_WORDS,
+    docs: DataFrame, model: LanguageModel, max_words: int = MAX_BROADCAST_WORDS
 ) -> DataFrame:
     """Every row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of a
     unigram model with exact counts, and ``n_known`` the number of tokens seen in training.
 
-    A filter of up to ``max_filter_bytes`` is broadcast, as are the counts of up to ``max_words``
-    common words. Whatever is beyond these limits is looked up by joins, with the same result.
+    The filter is broadcast, and so are the exact counts of up to ``max_words`` common words. The
+    rare n-grams and words for which there was no room are looked up by joins.
 
     A null or empty text is just the end token. Repeated rows and rows without an id are scored
     like any other, other columns are ignored, and no rows give no rows.
     """
     context, order, totals = docs.sparkSession.sparkContext, model.order, model.totals
     common = context.broadcast(_common_words(model.words, max_words))
+    held, min_level = context.broadcast(model.counts.words), model.counts.min_level
+
+    def levels_of(keys: np.ndarray, fetched: tuple | None = None) -> np.ndarray:
+        levels = probe(held.value, keys)
+        return np.where(levels >= min_level, levels, _find(*fetched, keys) if fetched else 0)
+
     texts = docs.select("doc_id", "text")
-    if model.counts.n_bytes <= max_filter_bytes:
-        segments = context.broadcast(model.counts.gather())
-    else:
-        segments, texts = None, _with_levels(texts, model)
+    if model.counts.overflow is not None:
+        texts = _with_rare_levels(texts, model, levels_of)
 
-    def score(some: pa.Array, fetched: pa.Array | None = None) -> pa.Array:
+    def score(some: pa.Array, *rare_levels: pa.Array) -> pa.Array:
         tokens, bounds = _tokens(some)
-        if fetched is None:
-            levels_of = partial(probe, segments.value)
-        else:
-            levels_of = partial(_find, *_by_key(*fetched.flatten().flatten()))
-        chances = _probabilities(tokens, bounds, order, totals, levels_of)
+        fetched = _by_key(*rare_levels[0].flatten().flatten()) if rare_levels else None
+        chances = _probabilities(tokens, bounds, order, totals, partial(levels_of, fetched=fetched))
         counts = _per_distinct(partial(_find, *common.value), tokens)
         owners, is_rare = owners_of(bounds), counts == 0
         return as_structs(
@@ -228,34 +235,32 @@ def _find(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray
 
 def _common_words(words: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The words from the lowest power of two in their counts that leaves at most ``max_words``."""
-    digits, least = F.expr("length(bin(count))"), 65
-    for length, n_words in sorted(words.groupBy(digits).count().collect(), reverse=True):
-        if n_words > max_words:
-            break
-        least, max_words = length, max_words - n_words
-    return _by_key(*words.where(digits >= least).toArrow().columns)
+    level = level_of("count")
+    least = lowest_fitting(dict(words.groupBy(level).count().collect()), max_words)
+    return _by_key(*words.where(level >= least).toArrow().columns)
 
 
-def _with_levels(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the filter's ``levels`` for all keys that each text can ask for."""
+def _with_rare_levels(texts: DataFrame, model: LanguageModel, levels_of: Callable) -> DataFrame:
+    """Add the ``levels`` of the keys that a text can ask for and that the filter does not hold."""
     order = model.order
 
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             tokens, bounds = _tokens(batch["text"])
-            digests = batch["digest"].take(owners_of(bounds))
-            yield pa.record_batch({"digest": digests, "key": tokens})
+            digests, asked = batch["digest"].to_numpy()[owners_of(bounds)], [tokens]
             for histories, keys in _ngrams(tokens, bounds, order):
-                yield pa.record_batch({"digest": digests, "key": ~histories})
-                yield pa.record_batch({"digest": digests, "key": keys})
+                asked += [~histories, keys]
+            for keys in asked:
+                is_missed = _per_distinct(levels_of, keys) == 0
+                yield pa.record_batch({"digest": digests[is_missed], "key": keys[is_missed]})
 
     # Texts whose digests collide just receive each other's levels too.
     texts = texts.withColumn("digest", F.xxhash64("text"))
-    keys = stage(texts.drop("doc_id").mapInArrow(asked, "digest bigint, key bigint").distinct())
+    keys = texts.drop("doc_id").mapInArrow(missed, "digest bigint, key bigint")
     levels = (
-        skew_join(keys, model.counts.look_up(keys), "key")
+        keys.join(model.counts.overflow.hint("merge"), "key")
         .groupBy("digest")
-        .agg(F.expr("collect_list(struct(key, level)) AS levels"))
+        .agg(F.expr("collect_set(struct(key, level)) AS levels"))
     )
     return skew_join(texts, levels, "digest", "left").select("doc_id", "text", "levels")
 
