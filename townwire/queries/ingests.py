@@ -58,7 +58,7 @@ def bluesky_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news archive with the articles of unseen links added, numbered newest first."""
-    return _ingest(spark, data_dir, "news").archive.selectExpr(
+    return _ingest(spark, data_dir, "news").archive.records.selectExpr(
         "record_no AS sort_no",
         "link",
         "title",
@@ -72,7 +72,7 @@ def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that a news ingest adds, with their publisher, address and body."""
-    added = _ingest(spark, data_dir, "news").added
+    added = _ingest(spark, data_dir, "news").added.records
     return added.select("link", "title", "source_name", "url", "created_at", "text")
 
 
