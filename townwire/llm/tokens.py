@@ -1,6 +1,11 @@
 """Token ids from a ``tokenizers`` vocabulary file."""
 
 import os
+import re
+import string
+import unicodedata
+from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from townwire.llm.arrays import as_lists, bounds_of
 from townwire.llm.tasks import PerWorker
 from townwire.llm.words import WordCache, split_words, strings
 
@@ -17,7 +21,7 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # Made-up text that shows whether white space has any effect on a tokenizer but to part words.
 _PROBE = " A  probe's\ttext:\n\n12 34\r\nof\vmany\fparts , \N{COMBINING ACUTE ACCENT}or not ? ! "
-_WORDS_PER_CALL = 1024
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 class Encoder:
@@ -33,12 +37,13 @@ class Encoder:
         self._tokenizer.no_padding()
         by_word = [token for word in _PROBE.split() for token in self._encode_text(word)]
         is_local = by_word == self._encode_text(_PROBE)
+        self._encode_word = self._with_shortcut()
         self._cache = WordCache(self._encode_words) if is_local else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each text's ids."""
         if self._cache is None:
-            lists = pa.array(map(self._encode_text, strings(texts)), pa.list_(pa.uint32()))
+            lists = pa.array(map(self._encode_text, strings(texts)), _ID_LISTS)
             bounds = lists.offsets.to_numpy()
         else:
             words = split_words(texts)
@@ -51,14 +56,41 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, sizes = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = strings(words[first : first + _WORDS_PER_CALL]).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners = np.array(encoding.word_ids, np.int64)
-            sizes[first : first + len(some)] = np.bincount(owners, minlength=len(some))
-        return as_lists(np.array(ids, np.uint32), bounds_of(sizes))
+        return pa.array(map(self._encode_word, strings(words)), _ID_LISTS, size=len(words))
+
+    def _with_shortcut(self) -> Callable[[str], list[int]]:
+        """An encoder of words that hands a run of letters straight to the tokenizer's model.
+
+        Normalizing and splitting a word cost thrice as much as its merges. So the tokenizer is
+        asked once how it spells each letter. If that does not give its own ids, it is not used.
+        """
+        tokenizer, in_full = self._tokenizer, self._encode_text
+        spellings = _letter_spellings(tokenizer)
+        letters = "".join(map(chr, spellings))
+        if not letters:
+            return in_full
+        plain = re.compile(f"([{letters}]+)([{re.escape(string.punctuation)}]*)").fullmatch
+        merge, ending = tokenizer.model.tokenize, lru_cache(2**12)(in_full)
+
+        def encode_word(word: str) -> list[int]:
+            if not (parts := plain(word)):
+                return in_full(word)
+            return [token.id for token in merge(parts[1].translate(spellings))] + ending(parts[2])
+
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        trials = [f"{letter}A{letter}" for letter in letters]
+        trials += (f"a{end}" for end in (*string.punctuation, *added, letters))
+        return encode_word if all(encode_word(it) == in_full(it) for it in trials) else in_full
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model receives for each Latin, Greek and Cyrillic letter."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    cased = (point for point in range(0x530) if unicodedata.category(chr(point)) in ("Ll", "Lu"))
+    pieces = {point: split(normalize(chr(point))) for point in cased}
+    return {point: own[0][0] for point, own in pieces.items() if len(own) == 1}
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> PerWorker:

@@ -90,7 +90,10 @@ def folded_words(texts: pa.Array) -> Words:
 
 
 class WordCache:
-    """Remembers a costly function of words across batches. When full, it starts afresh."""
+    """Remembers a costly function of words across batches.
+
+    When full, it keeps the half that came first, since common words are met early.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
         self._compute, self._max_bytes = compute, max_bytes
@@ -109,6 +112,7 @@ class WordCache:
         self._values = pa.concat_arrays([self._values, self._compute(new)])
         self._words = pa.concat_arrays([self._words, new])
         values = self._values.take(slots)
-        if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._words, self._values = vocabulary, values
+        while len(self._words) and self._words.nbytes + self._values.nbytes > self._max_bytes:
+            half = len(self._words) // 2
+            self._words, self._values = self._words[:half], self._values[:half]
         return values
