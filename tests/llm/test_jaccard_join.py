@@ -18,7 +18,8 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     words = text.split()
     for _ in range(edits):
         place = chance.randrange(len(words))
-        words[place : place + chance.randint(0, 1)] = [f"w{chance.randrange(30)}"]
+        added = [f"w{chance.randrange(30)}"] * chance.randint(0, 1)
+        words[place : place + chance.randint(0, 2)] = added
     return " ".join(words)
 
 

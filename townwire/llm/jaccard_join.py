@@ -124,7 +124,7 @@ def _join(
     shingles = text_udf(lambda some: as_lists(*shingle_sets(some, width)), "array<bigint>")
     suspects = texts.join(as_lookup(_suspects(distinct)), "doc_id")
     sets = stage(suspects.withColumn("shingles", shingles("text")).drop("text"))
-    cells = stage(_split_cells(_cells(sets), block_sets))
+    cells = stage(_split_cells(_cells(sets, least), block_sets))
     links = _links(cells, sets.select("doc_id", "shingles"), least, every_link, block_sets)
     members = profiles.join(copies, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(representative, doc_id) AS representative"
@@ -199,7 +199,7 @@ def _suspects(profiles: DataFrame) -> DataFrame:
     return sizes.join(unique, "doc_id", "left").where(enough).drop("count")
 
 
-def _cells(sets: DataFrame) -> DataFrame:
+def _cells(sets: DataFrame, least: Fraction) -> DataFrame:
     """Rows of ``cell``, ``doc_id`` and ``n_shingles``. A cell is named after its leader."""
     tokens = sets.selectExpr("doc_id", "n_shingles", "min_overlap", "explode(shingles) AS shingle")
     shared = tokens.groupBy("shingle").count().where("count > 1")
@@ -212,14 +212,23 @@ def _cells(sets: DataFrame) -> DataFrame:
         .withColumn("place", place)
         .where("place >= min_overlap")
         .withColumn("n_own", F.col("n_shingles") - F.max("place").over(within_set))
-        .select("shingle", "doc_id", "n_shingles", "n_own")
+        .select("shingle", "doc_id", "n_shingles", "n_own", "place")
     )
-    leaders = (
-        rarest.groupBy("shingle")
-        .agg(F.expr("min(struct(n_own, doc_id)).doc_id AS cell"), F.count("*").alias("holders"))
-        .where("holders > 1")
+    # Their overlap is then at most that shingle's place, which limits the partner's size.
+    added_sizes = f"bigint(place) * {least.numerator + least.denominator} DIV {least.numerator}"
+    rarest = rarest.withColumn("reach", F.expr(f"{added_sizes} - n_shingles"))
+    leaders = rarest.groupBy("shingle").agg(
+        F.expr("min(struct(n_own, doc_id)).doc_id AS cell"),
+        F.expr("count(*) AS holders"),
+        F.expr("min(n_shingles) AS smallest"),
+        F.expr("max(reach) AS widest"),
+    )
+    return (
+        skew_join(rarest, leaders.where("holders > 1 AND smallest <= widest"), "shingle")
+        .where("doc_id = cell OR smallest <= reach AND n_shingles <= widest")
+        .select("cell", "doc_id", "n_shingles")
+        .distinct()
     )
-    return skew_join(rarest, leaders, "shingle").select("cell", "doc_id", "n_shingles").distinct()
 
 
 def _split_cells(cells: DataFrame, block_sets: int) -> DataFrame:
