@@ -46,13 +46,11 @@ def test_the_shuffle_is_exact_even_and_depends_only_on_the_seed(spark):
 
 
 def test_odd_rows_all_arrive_unchanged(spark):
-    docs = documents(spark, odd_rows())
+    docs = documents(spark, odd_rows() + [(4, "a hot key")] * 1000)
     sharded = shuffle_into_shards(docs, 4)
-    assert_gapless(values(sharded, "shard", "slot"))
+    assert sorted(assert_gapless(values(sharded, "shard", "slot")).values()) == [253, 254, 254, 254]
     others = (Counter(rows.drop("shard", "slot").collect()) for rows in (sharded, docs))
     assert next(others) == next(others)
-    keys = Counter(shard for _, shard in set(values(sharded, "doc_id", "shard")))
-    assert sorted(keys.values()) == [3, 3, 3, 4]
     assert shuffle_into_shards(documents(spark, []), 4).count() == 0
 
 

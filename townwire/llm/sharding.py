@@ -49,21 +49,25 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add a ``shard`` and, within it, a ``slot``. Both count from 0 and have no gaps.
 
-    The shards' numbers of keys are at most one apart, every order is equally likely, and the
-    result depends only on the keys and the ``seed``. Other columns, whatever they hold, travel
-    along unread, but any named ``shard`` or ``slot`` are replaced. Rows that share a key, null
-    being one, all stay: they count once towards the balance and get neighbouring slots. A table
-    without rows stays so.
+    The shards' sizes are at most one apart, every order is equally likely, and the result depends
+    only on the keys and the ``seed``. If keys repeat, null being one, the rows are first written
+    out under numbers of their own, so all of that holds except that their layout then matters too.
+    Other columns, whatever they hold, travel along unread, but any named ``shard`` or ``slot`` are
+    replaced. A table without rows stays so.
     """
     if not 0 < shards <= MAX_CELLS:
         raise ValueError(f"The number of shards must be from 1 to {MAX_CELLS}.")
-    partitions = max(1, min(rows.count() // MIN_PARTITION_ROWS, MAX_CELLS // shards))
 
     def ticket(draw: int) -> Column:
-        return F.xxhash64(F.lit(seed), F.lit(draw), rows[key])
-
-    ticketed = rows.select(
-        F.struct("*").alias("row"),
+        return F.xxhash64(F.lit(seed), F.lit(draw), "key")
+
+    keyed = rows.select(F.struct("*").alias("row"), rows[key].alias("key"))
+    n_rows, n_keys = keyed.agg(F.count("*"), F.count_distinct(ticket(1))).first()
+    if n_keys < n_rows:
+        keyed = stage(keyed.withColumn("key", F.monotonically_increasing_id()))
+    partitions = max(1, min(n_rows // MIN_PARTITION_ROWS, MAX_CELLS // shards))
+    ticketed = keyed.select(
+        "row",
         ticket(1).alias("ticket"),
         F.pmod(ticket(1), partitions).alias("sender"),
         ticket(2).alias("second_ticket"),
@@ -88,7 +92,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def _cut_partitions(tickets: DataFrame, partitions: int, shards: int, seed: int) -> DataFrame:
     """Permute each partition by ticket, and find the run of tickets that goes to each shard."""
     place = F.row_number().over(Window.partitionBy("sender").orderBy("ticket"))
-    permuted = stage(tickets.distinct().withColumn("place", place))
+    permuted = stage(tickets.withColumn("place", place))
     sizes = dict(permuted.groupBy("sender").count().collect())
     matrix = draw_matrix([sizes.get(sender, 0) for sender in range(partitions)], shards, seed)
     ends = F.from_json(F.lit(json.dumps(np.cumsum(matrix, 1).tolist())), "array<array<bigint>>")
