@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import documents, given, odd_rows, prose, words_of
 from tests.support import data_dir, values
-from townwire.llm import queries
+from townwire.llm import language_model, queries
 from townwire.llm.frequency_filter import build_segment, expected_counts, probe
 from townwire.llm.language_model import score_documents, train_language_model
 
@@ -87,7 +87,8 @@ def test_scores_are_close_to_those_from_exact_counts(spark, order, room):
     assert np.mean(from_exact) < 0.08 and max(from_exact) < log10(2)
 
 
-def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark):
+def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BUCKET_TEXT_BYTES", 500)
     docs, training = documents(spark, odd_rows()), odd_rows()[:10]
     model = train_language_model(documents(spark, training))
     sent = values(score_documents(docs, model), *RESULT)

@@ -12,6 +12,7 @@ its history. Tokens and n-grams are known by 64-bit hashes.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from math import log10
 from typing import NamedTuple
 
@@ -21,7 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townwire.llm.arrays import GOLDEN, as_lists, as_structs, kept_bounds, owners_of, run_starts
+from townwire.llm.arrays import (
+    GOLDEN,
+    as_binaries,
+    as_lists,
+    as_structs,
+    bounds_of,
+    kept_bounds,
+    owners_of,
+    run_starts,
+    tally,
+)
 from townwire.llm.frequency_filter import (
     FrequencyFilter,
     build_filter,
@@ -39,6 +50,9 @@ PSEUDO_COUNT = 0.1
 MAX_BROADCAST_FILTER_BYTES = 64 * 2**20
 MAX_BROADCAST_WORDS = 2**20
 
+_BATCHES_PER_COUNT = 3
+_BUCKET_TEXT_BYTES = 4 * 2**20
+_PACKED = {"histories": np.int64, "endings": np.int32, "counts": np.int32}
 # The end token is known by the hash of a text that no word can be.
 _END = hash_strings(pa.array([" "])).view(np.int64).item()
 
@@ -73,14 +87,7 @@ def train_language_model(
 
     Repeated rows count each time. A model trained on no rows gives every text a score of 0.
     """
-    schema = "width tinyint, history bigint, key bigint, count bigint"
-    ngrams = stage(
-        docs.select("text")
-        .mapInArrow(partial(_count_ngrams, order), schema)
-        .groupBy("width", "history", "key")
-        .agg(F.sum("count").alias("count"))
-        .where("width = 1 OR count > 1")
-    )
+    ngrams = stage(_count_ngrams(docs.select("text"), order))
     words, longer = ngrams.where("width = 1").select("key", "count"), ngrams.where("width > 1")
     sums = words.selectExpr(f"sum(count) FILTER (WHERE key = {_END})", "sum(count)", "count(*)")
     totals = Totals(*(total or 0 for total in sums.first()))
@@ -163,10 +170,15 @@ def _ngrams(
     keys = tokens
     for width in range(2, order + 1):
         histories = _shifted(keys, bounds, width)
-        keys = (histories.view(np.uint64) * GOLDEN).view(np.int64) + (tokens >> 32)
+        keys = _extended(histories, tokens >> 32)
         yield histories, keys
 
 
+def _extended(histories: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """The keys of histories followed by tokens, given the upper halves of those tokens' hashes."""
+    return (histories.view(np.uint64) * GOLDEN).view(np.int64) + endings
+
+
 def _shifted(values: np.ndarray, bounds: np.ndarray, first: float) -> np.ndarray:
     """Every token's previous value, or ``first`` at the start of a text."""
     previous = np.roll(values, 1)
@@ -174,21 +186,55 @@ def _shifted(values: np.ndarray, bounds: np.ndarray, first: float) -> np.ndarray
     return previous
 
 
-def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
-        tokens, bounds = _tokens(batch["text"])
-        widths = [(np.zeros_like(tokens), tokens), *_ngrams(tokens, bounds, order)]
-        for width, (histories, keys) in enumerate(widths, 1):
+def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """The ``width``, ``history``, ``key`` and ``count`` of each token and repeated longer n-gram.
+
+    Tasks count their own texts first, and hand the counts on as packed arrays, one per bucket of
+    keys. That costs a fraction of a row per n-gram. Buckets stay small, as they grow in number.
+    """
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_TEXT_BYTES + 1
+    packed = "bucket bigint, width tinyint, " + ", ".join(f"{name} binary" for name in _PACKED)
+    return (
+        texts.mapInArrow(partial(_count_in_task, order, buckets), packed)
+        .groupBy("bucket", "width")
+        .applyInArrow(_add_up, "width tinyint, history bigint, key bigint, count bigint")
+    )
+
+
+def _count_in_task(
+    order: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for some in batched(text_batches(batches), _BATCHES_PER_COUNT):
+        tokens, bounds = _tokens(pa.concat_arrays([batch["text"] for batch in some]))
+        # A single token travels in the place of a history.
+        ngrams = [(tokens, tokens), *_ngrams(tokens, bounds, order)]
+        for width, (histories, keys) in enumerate(ngrams, 1):
             ranking = np.argsort(keys)
             starts = np.flatnonzero(run_starts(keys[ranking]))
-            yield pa.record_batch(
-                {
-                    "width": np.full(len(starts), width, np.int8),
-                    "history": histories[ranking[starts]],
-                    "key": keys[ranking[starts]],
-                    "count": np.diff(starts, append=len(keys)),
-                }
-            )
+            targets = keys[ranking[starts]] % buckets
+            dealt = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
+            firsts, counts = ranking[starts[dealt]], np.diff(starts, append=len(keys))[dealt]
+            used, sizes = tally(targets)
+            columns = {"bucket": used, "width": np.full(len(used), width, np.int8)}
+            for name, values in zip(_PACKED, (histories[firsts], tokens[firsts] >> 32, counts)):
+                columns[name] = as_binaries(values.astype(_PACKED[name]), bounds_of(sizes))
+            yield pa.record_batch(columns)
+
+
+def _add_up(packed: pa.Table) -> pa.Table:
+    """The totals of one bucket's n-grams of one width."""
+    width = packed["width"][0].as_py()
+    histories, endings, counts = (
+        np.frombuffer(b"".join(packed[name].to_pylist()), kind) for name, kind in _PACKED.items()
+    )
+    keys = histories if width == 1 else _extended(histories, endings)
+    ranking = np.argsort(keys)
+    starts = np.flatnonzero(run_starts(keys[ranking]))
+    totals = np.add.reduceat(counts[ranking], starts, dtype=np.int64)
+    kept = (totals > 1) | (width == 1)
+    firsts = ranking[starts[kept]]
+    columns = [np.full(len(firsts), width, np.int8), histories[firsts], keys[firsts], totals[kept]]
+    return pa.table(columns, ["width", "history", "key", "count"])
 
 
 def _per_distinct(function: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
