@@ -114,9 +114,9 @@ def test_the_body_model_carries_over_to_a_layout_without_telling_tags(spark):
     extra = table(spark, ARTICLE_PAGES, extra)
     expected = ["", "\n".join(paragraph.strip() for paragraph in body)]
     learning = read_table(spark, data_dir(), "article_pages").union(extra)
-    for judge, downloads in {"learned": learning, "length_rule": extra}.items():
+    for basis, downloads in {"learned": learning, "length_rule": extra}.items():
         found = detect_article_body(downloads).where("download_id < 0")
-        assert values(found, "text", "judged_by") == [(text, judge) for text in expected]
+        assert values(found, "text", "judged_by") == [(text, basis) for text in expected]
 
 
 # Made-up publishers' layouts in which the tag rules find no article. Each ``{}`` is body text.

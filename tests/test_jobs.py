@@ -288,7 +288,7 @@ def test_a_viral_video_is_one_record_in_the_archive_and_the_reports(spark, tmp_p
 
     records = collection.read_all_archives(spark, tmp_path)
     assert values(records, "record_no", "comments.author") == [(1, []), (2, authors)]
-    top = archives.most_discussed_posts(records)
+    top = archives.most_discussed_posts(collection.read_all_posts(spark, tmp_path))
     assert values(top, "n_comments", "comment_likes", "n_commenters") == [(size, size, size // 2)]
     activity = archives.daily_activity(records)
     assert values(activity, "n_posts", "n_comments") == [(2, size)]

@@ -1,6 +1,6 @@
 """Compacting archives, and reports on what they hold.
 
-The reports take stored records (``POST_ARCHIVE``) or the jobs' archives after ``combine_archives``.
+The reports take stored records (``POST_ARCHIVE``) or the jobs' from ``read_all_archives``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -72,12 +72,16 @@ def daily_activity(records: DataFrame) -> DataFrame:
     )
 
 
-def most_discussed_posts(records: DataFrame, limit: int = 10) -> DataFrame:
+def most_discussed_posts(archive: DataFrame | Posts, limit: int = 10) -> DataFrame:
     """Each municipality's most commented posts across platforms, ranked by ``top_no``."""
-    posts = _posts_per_municipality(records).where("n_comments > 0")
+    archive = Posts.of(archive)
+    posts = _posts_per_municipality(archive.records).where("n_comments > 0")
     top = top_rows(posts, "municipality", [F.desc("n_comments"), "record_no"], limit, "top_no")
     # Only the winners' lists are opened.
-    lists = records.select("record_no", "comments.author", "comments.likes")
+    lists = archive.ordinary().select("record_no", "comments.author", "comments.likes")
+    if archive.long_lists is not None:
+        one_each = ("record_no", "array(comment.author)", "array(comment.likes)")
+        lists = lists.union(archive.long_rows().selectExpr(*one_each))
     return (
         skew_join(lists.where("array_size(likes) > 0"), top, "record_no")
         .selectExpr(*top.columns, "inline(arrays_zip(author, likes))")

@@ -32,6 +32,11 @@ class Posts:
     records: DataFrame
     long_lists: DataFrame | None = None
 
+    @classmethod
+    def of(cls, archive: "DataFrame | Posts") -> "Posts":
+        """The posts themselves, or those of a table whose records hold all their comments."""
+        return archive if isinstance(archive, cls) else cls(archive)
+
     def with_records(self, records: DataFrame) -> "Posts":
         """These posts after their records were filtered or given further columns."""
         return Posts(records, self.long_lists)

@@ -32,7 +32,7 @@ def write_common_posts(pages: DataFrame, output: str) -> DataFrame:
 
 def export_flat_posts(archive: DataFrame | Posts, output: str) -> DataFrame:
     """Write the post sheet as CSV, and return its rows with their ``record_no``."""
-    posts = archive if isinstance(archive, Posts) else Posts(archive)
+    posts = Posts.of(archive)
     sheet = write_post_sheet(Table("export", POST_SHEET, COMMA), posts, keeps_old=False)
     Store(posts.records.sparkSession, output).commit(sheet)
     return flat_post_export(posts.nested(), "record_no")

@@ -46,13 +46,6 @@ def _unusable(listed: DataFrame) -> DataFrame:
     return listed.selectExpr("*", reason).where("reason IS NOT NULL")
 
 
-def _latest_per_story(records: DataFrame) -> DataFrame:
-    """Each story's winning sighting: the highest run, then the first to arrive."""
-    places = records.select(*reddit.STORY, *landing.ARRIVAL)
-    winners = keep_first(places, reddit.STORY, landing.latest_run_first()).select("fetch_id", "pos")
-    return skew_join(records, winners, winners.columns, "left_semi")
-
-
 def _by_request(rows: DataFrame, taken: DataFrame, how: str) -> DataFrame:
     """The pages or items whose request was taken before (``left_semi``), or not (``left_anti``)."""
     key = ["request", "run_id", "municipality"]
@@ -88,7 +81,7 @@ def ingest_reddit(
     passed = tested.where(passes_mark("created_utc"))
     fresh = checkpoint(_by_request(passed, taken, "left_anti"))
     new = reddit.reddit_posts(fresh, delivery.pages(REDDIT_COMMENTS)).checkpoint()
-    added = new.with_records(_latest_per_story(new.records))
+    added = new.with_records(keep_first(new.records, reddit.STORY, landing.latest_run_first()))
 
     unusable = _unusable(delivery.items(REDDIT_LISTING))
     if store.has(TAKEN):

@@ -70,7 +70,7 @@ def export_collector_archives(archive: DataFrame | Posts, output: str) -> DataFr
     shape are skipped. A file is one task's work, but it is streamed, and so is a long comment
     list. Returns every written ``element`` with ``municipality``, ``dataset`` and ``record_no``.
     """
-    posts = archive if isinstance(archive, Posts) else Posts(archive)
+    posts = Posts.of(archive)
     posts = posts.with_records(posts.records.where(F.col("dataset").isin(*EXPORTED)))
     folder = collectors.folder_name(F.coalesce("municipality", F.lit("")))
     path = F.format_string("%s/%s_posts.json", folder, "dataset").alias("path")

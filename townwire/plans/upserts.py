@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.operators.joins import Keys, as_list, skew_join
-from townwire.operators.keys import first_unseen, keep_first
+from townwire.operators.keys import keep_first, union_all
 from townwire.operators.nesting import Posts
 from townwire.plans.ingest import ARCHIVE, extend
 from townwire.schemas import POST, conform
@@ -55,9 +55,9 @@ class UpsertedArchive:
         A post from a late page does not replace one that outranks it.
         """
         if not self._store.has(ARCHIVE):
-            key = {"_key": F.struct(*self._keys)}
-            stored, brought = self._start_from.withColumns(key), new.records.withColumns(key)
-            merged = Posts(first_unseen(stored, brought, "_key", ["record_no"])).union(new)
+            both = union_all(new.records, self._start_from, rank="origin")
+            firsts = keep_first(both, self._keys, ["origin", "record_no"])
+            merged = new.with_records(checkpoint(firsts))
             keys = self._key_table.replace(merged.records)
             return new, [*write_posts(ARCHIVE, merged, keeps_old=False), keys]
 

@@ -84,15 +84,12 @@ def ingest_youtube(
     # A stored video names the run that brought it, so that run's late comments still find it.
     hosts = union_all(found, videos.where("run_id IS NOT NULL"))
     threads, replies = map(delivery.items, (endpoints.YOUTUBE_THREADS, endpoints.YOUTUBE_REPLIES))
+    written = youtube.new_comments(hosts, threads, replies, comments, measure=store.has(COMMENTS))
     new_videos, new_comments, changes = run_together(
         store.spark,
         [
             lambda: _as_next_lines(found, landing.ARRIVAL, videos),
-            lambda: _as_next_lines(
-                youtube.new_comments(hosts, threads, replies, comments),
-                youtube.THREAD_ORDER,
-                comments,
-            ),
+            lambda: _as_next_lines(written, youtube.THREAD_ORDER, comments),
             lambda: delivery.quarantine(store),
         ],
     )

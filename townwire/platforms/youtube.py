@@ -103,14 +103,19 @@ def _comment_lines(threads: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def new_comments(
-    videos: DataFrame, threads: DataFrame, replies: DataFrame, stored: DataFrame
+    videos: DataFrame, threads: DataFrame, replies: DataFrame, stored: DataFrame, measure: bool
 ) -> DataFrame:
-    """The unstored comments that were fetched with the given videos, each at its first arrival."""
+    """The unstored comments that were fetched with the given videos, each at its first arrival.
+
+    For ``measure`` see ``first_unseen``.
+    """
     commented = parents_with_children(videos, "comments_count")
     wanted = commented.selectExpr("video_id AS parent_key", "run_id", "municipality")
-    lines = checkpoint(_comment_lines(details_for_ids(threads, wanted, wanted.columns), replies))
+    lines = _comment_lines(details_for_ids(threads, wanted, wanted.columns), replies)
+    if measure:
+        lines = checkpoint(lines)
     arrival = (*ARRIVAL, "thread_fetch_id", "thread_pos")
-    return first_unseen(lines, stored, "comment_id", arrival, measure=True)
+    return first_unseen(lines, stored, "comment_id", arrival, measure)
 
 
 def youtube_posts(videos: DataFrame, comments: DataFrame) -> Posts:
