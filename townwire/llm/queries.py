@@ -83,7 +83,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that the toxicity model may learn from. A fifth is held out to judge it by."""
+    """The labels that the toxicity model may learn from. A fifth is held out to measure it."""
     return read_corpus_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS))
 
 
