@@ -1,5 +1,7 @@
 """Running vectorised Python over texts inside Spark tasks, in batches of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -16,21 +18,28 @@ BATCH_BYTES = 3 * 2**20
 SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 
 
-def _text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive parts of about ``BATCH_BYTES`` each."""
     return slices_of(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which a process would otherwise hold while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_udf(function: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
     """A column function from ``function(texts, *others)``, which never sees a null text."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        texts = columns[0].fill_null("")
-        return pa.concat_arrays(
-            [
-                function(texts[part], *(column[part] for column in columns[1:]))
-                for part in _text_slices(texts)
-            ]
-        )
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *others = batch if isinstance(batch, tuple) else [batch]
+            columns = texts.fill_null(""), *others
+            for part in text_slices(columns[0]):
+                yield function(*(column[part] for column in columns))
+        release_memory()
 
     return F.arrow_udf(apply, kind)
 
@@ -40,7 +49,8 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].fill_null("")
         filled = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-        yield from (filled[part] for part in _text_slices(texts) if len(texts))
+        yield from (filled[part] for part in text_slices(texts) if len(texts))
+    release_memory()
 
 
 class PerWorker:

@@ -9,7 +9,7 @@ logistic curve that turns a document's hits into a probability.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townwire.llm.arrays import as_structs, tally
-from townwire.llm.tasks import PerWorker, text_udf
+from townwire.llm.arrays import as_structs, count_per_part, tally
+from townwire.llm.tasks import PerWorker, release_memory, text_slices, text_udf
 from townwire.llm.words import WordCache, Words, folded_words, split_words, strings
 from townwire.operators.joins import fence
 from townwire.session import stage
@@ -69,23 +69,13 @@ def fit_toxicity(
     toxic = examples["toxic"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(b"", b"", (), (np.log((toxic.sum() + 1) / ((~toxic).sum() + 2)), 0))
-    words = folded_words(examples["text"].combine_chunks())
-    owners, codes = _distinct_words(words.owners, words.codes)
-    is_toxic = toxic[owners]
-    # Most ordinary examples stay out of their dictionary, so that the calibration meets new words.
-    is_shown = (np.cumsum(~toxic) % 3 == 1)[owners]
-    dictionaries = (
-        _train_dictionary(words.vocabulary, codes[is_toxic & _telling_words(words, toxic)[codes]]),
-        _train_dictionary(words.vocabulary, codes[~is_toxic & is_shown]),
-    )
+    words = _distinct_words(folded_words(examples["text"].combine_chunks()))
+    release_memory()
+    dictionaries = _train_dictionaries(words, toxic)
     lengths = _window_lengths(*dictionaries).values_of(words.vocabulary)
-    features = _features(words, lengths, _THRESHOLDS)
-    chosen = [0, 1]
-    for _ in range(n_thresholds):
-        others = (column for column in range(features.shape[1]) if column not in chosen)
-        chosen.append(min(others, key=lambda more: _fit_curve(features[:, [*chosen, more]], toxic)))
-    thresholds = tuple(_THRESHOLDS[column - 2] for column in chosen[2:])
-    return ToxicityModel(*dictionaries, thresholds, _fit_curve(features[:, chosen], toxic)[1])
+    thresholds, weights = _calibrate(_features(words, lengths, _THRESHOLDS), toxic, n_thresholds)
+    release_memory()
+    return ToxicityModel(*dictionaries, thresholds, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -108,7 +98,7 @@ def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column
     thresholds, weights = model.thresholds, np.array(model.weights)
 
     def score(texts: pa.Array) -> pa.Array:
-        words = folded_words(texts)
+        words = _distinct_words(folded_words(texts))
         features = _features(words, cache.get().values_of(words.vocabulary), thresholds)
         return pa.array(_logistic(features @ weights))
 
@@ -139,20 +129,32 @@ def _without_near_copies(examples: pa.Table) -> pa.Table:
 
     Otherwise every word of a much copied toxic text would look like abuse.
     """
-    words = split_words(examples["text"].combine_chunks())
-    shingles = np.split(words.ngram_hashes(_SHINGLE_WORDS), words.bounds[1:-1])
+    texts, sketches = examples["text"].combine_chunks(), []
+    for words in (split_words(texts[part]) for part in text_slices(texts)):
+        shingles = np.split(words.ngram_hashes(_SHINGLE_WORDS), words.bounds[1:-1])
+        sketches += (set(np.sort(own)[:_SKETCH_SHINGLES].tolist()) for own in shingles)
     seen, kept = (set(), set()), []
-    for own, toxic in zip(shingles, examples["toxic"].to_pylist()):
-        sketch = set(np.sort(own)[:_SKETCH_SHINGLES].tolist())
+    for sketch, toxic in zip(sketches, examples["toxic"].to_pylist()):
         kept.append(2 * len(sketch & seen[toxic]) <= len(sketch))
         seen[toxic].update(sketch)
     return examples.filter(pa.array(kept, pa.bool_()))
 
 
-def _distinct_words(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's codes once, so that repeating a word is no further evidence."""
-    pairs = tally(owners << 32 | codes)[0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _distinct_words(words: Words) -> Words:
+    """Each text's words once, so that repeating one is no further evidence."""
+    pairs = tally(words.owners << 32 | words.codes)[0]
+    bounds = np.searchsorted(pairs, np.arange(len(words.bounds)) << 32)
+    return Words(words.vocabulary, pairs.astype(np.int32), bounds)
+
+
+def _train_dictionaries(words: Words, toxic: np.ndarray) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary.
+
+    Most ordinary examples stay out of theirs, so that the calibration meets unfamiliar words.
+    """
+    abusive = toxic[words.owners] & _telling_words(words, toxic)[words.codes]
+    shown = (~toxic & (np.cumsum(~toxic) % 3 == 1))[words.owners]
+    return tuple(_train_dictionary(words.vocabulary, words.codes[own]) for own in (abusive, shown))
 
 
 def _telling_words(words: Words, toxic: np.ndarray) -> np.ndarray:
@@ -162,12 +164,12 @@ def _telling_words(words: Words, toxic: np.ndarray) -> np.ndarray:
     """
     stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in _STEM_LETTERS)
     groupings = [form.dictionary_encode().indices.to_numpy() for form in (words.vocabulary, *stems)]
-    uses = [_distinct_words(words.owners, grouping[words.codes]) for grouping in groupings]
+    uses = [_distinct_words(replace(words, codes=grouping[words.codes])) for grouping in groupings]
     telling, unexplained = np.zeros(len(words.vocabulary), bool), toxic.copy()
     for _ in range(_SEARCH_PASSES):
-        for grouping, (owners, units) in zip(groupings, uses):
+        for grouping, units in zip(groupings, uses):
             counts = (
-                np.bincount(units[examples[owners]], minlength=len(telling))
+                np.bincount(units.codes[examples.repeat(units.sizes)], minlength=len(telling))
                 for examples in (unexplained, ~toxic)
             )
             telling |= _stands_out(*counts)[grouping]
@@ -234,15 +236,22 @@ def _window_lengths(toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Word
 
 def _features(words: Words, lengths: pa.StructArray, thresholds: Sequence[tuple]) -> np.ndarray:
     """Per text: 1, then the logarithms of its numbers of windows and of hits by threshold."""
-    owners, codes = _distinct_words(words.owners, words.codes)
     toxic, ordinary = (field.to_numpy() for field in lengths.flatten())
-    counts = [np.bincount(owners, minlength=len(words.sizes))]
-    for most, saving in thresholds:
-        hits = (toxic <= most) & (ordinary - toxic >= saving)
-        counts.append(np.bincount(owners[hits[codes]], minlength=len(words.sizes)))
+    hits = ((toxic <= most) & (ordinary - toxic >= saving) for most, saving in thresholds)
+    counts = [words.sizes, *(count_per_part(hit[words.codes], words.bounds) for hit in hits)]
     return np.column_stack([np.ones(len(words.sizes)), *np.log1p(counts)])
 
 
+def _calibrate(features: np.ndarray, toxic: np.ndarray, n_thresholds: int) -> tuple[tuple, tuple]:
+    """The thresholds that, one after the other, improve the curve most, and its weights."""
+    chosen = [0, 1]
+    for _ in range(n_thresholds):
+        others = (column for column in range(features.shape[1]) if column not in chosen)
+        chosen.append(min(others, key=lambda more: _fit_curve(features[:, [*chosen, more]], toxic)))
+    thresholds = tuple(_THRESHOLDS[column - 2] for column in chosen[2:])
+    return thresholds, _fit_curve(features[:, chosen], toxic)[1]
+
+
 def _logistic(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from townwire.llm.arrays import bounds_of, kept_bounds, mix, owners_of, ranges
+from townwire.llm.tasks import text_slices
 
 SPACE = ord(" ")
 
@@ -84,9 +85,13 @@ def fold_points(text: str) -> np.ndarray:
 
 def folded_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case."""
-    folded = fold_points("".join(strings(texts))).tobytes().decode("utf-32-le")
-    bounds = bounds_of(pc.utf8_length(texts).to_numpy()).tolist()
-    return split_words(pa.array([folded[a:b] for a, b in pairwise(bounds)], pa.string()))
+
+    def fold(some: pa.Array) -> pa.Array:
+        folded = fold_points("".join(strings(some))).tobytes().decode("utf-32-le")
+        bounds = bounds_of(pc.utf8_length(some).to_numpy()).tolist()
+        return pa.array([folded[start:stop] for start, stop in pairwise(bounds)], pa.string())
+
+    return split_words(pa.concat_arrays([fold(texts[part]) for part in text_slices(texts)]))
 
 
 class WordCache:
