@@ -72,7 +72,7 @@ def test_without_both_kinds_every_text_scores_the_share(spark, rows, score):
 def test_examples_without_words_can_be_fitted(spark):
     rows = [(0, "?"), (1, None)]
     model = fit_toxicity(documents(spark, rows), labels_for(spark, rows))
-    assert values(score_toxicity(documents(spark, rows), model), "score") == [0.5, 0.5]
+    assert values(score_toxicity(documents(spark, rows), model), "predicted") == [0, 0]
 
 
 @pytest.mark.parametrize("bound", [{"max_documents": 1}, {"max_bytes": 600}])

@@ -9,7 +9,7 @@ logistic curve that turns a document's hits into a probability.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ _MIN_TRAINING_WINDOWS = 100
 _SHINGLE_WORDS, _SKETCH_SHINGLES = 3, 12
 _STEM_LETTERS = (3, 4, 5)
 _SEARCH_PASSES = 2
-_MIN_EXAMPLES = 3
+_MIN_USES = 3
 _MIN_TOXIC_SHARE = 0.8
 _RIDGE = 0.1
 # The thresholds to choose from: the most bytes under the toxic dictionary, and the least saving.
@@ -164,29 +164,28 @@ def _telling_words(words: Words, toxic: np.ndarray) -> np.ndarray:
     """
     stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in _STEM_LETTERS)
     groupings = [form.dictionary_encode().indices.to_numpy() for form in (words.vocabulary, *stems)]
-    uses = [_distinct_words(replace(words, codes=grouping[words.codes])) for grouping in groupings]
     telling, unexplained = np.zeros(len(words.vocabulary), bool), toxic.copy()
     for _ in range(_SEARCH_PASSES):
-        for grouping, units in zip(groupings, uses):
-            counts = (
-                np.bincount(units.codes[examples.repeat(units.sizes)], minlength=len(telling))
-                for examples in (unexplained, ~toxic)
-            )
-            telling |= _stands_out(*counts)[grouping]
+        uses = [
+            np.bincount(words.codes[examples[words.owners]], minlength=len(telling))
+            for examples in (unexplained, ~toxic)
+        ]
+        for grouping in groupings:
+            telling |= _stands_out(*(np.bincount(grouping, counts) for counts in uses))[grouping]
         unexplained[words.owners[telling[words.codes]]] = False
     return telling
 
 
 def _stands_out(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
-    """Which units are in so many toxic and so few ordinary examples that it is no accident."""
-    texts = in_toxic + in_ordinary
-    expected = (in_toxic.sum() + 1) / (texts.sum() + 2)
-    share = np.clip(in_toxic / np.maximum(texts, 1), 1e-9, 1 - 1e-9)
+    """Which units have so many toxic and so few ordinary uses that it is no accident."""
+    uses = in_toxic + in_ordinary
+    expected = (in_toxic.sum() + 1) / (uses.sum() + 2)
+    share = np.clip(in_toxic / np.maximum(uses, 1), 1e-9, 1 - 1e-9)
     divergence = share * np.log(share / expected)
     divergence += (1 - share) * np.log((1 - share) / (1 - expected))
     # By the Chernoff bound, less than one of the repeated units gets this far by chance.
-    surprising = texts * divergence > np.log(1 + np.count_nonzero(texts > 1))
-    return surprising & (in_toxic >= _MIN_EXAMPLES) & (share > max(_MIN_TOXIC_SHARE, expected))
+    surprising = uses * divergence > np.log(1 + np.count_nonzero(uses > 1))
+    return surprising & (in_toxic >= _MIN_USES) & (share > max(_MIN_TOXIC_SHARE, expected))
 
 
 def _windows(words: pa.Array) -> list[bytes]:
@@ -244,6 +243,8 @@ def _features(words: Words, lengths: pa.StructArray, thresholds: Sequence[tuple]
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray, n_thresholds: int) -> tuple[tuple, tuple]:
     """The thresholds that, one after the other, improve the curve most, and its weights."""
+    # An empty text joins the ordinary examples, as they may all be far longer than some documents.
+    features, toxic = np.vstack([features, np.eye(1, features.shape[1])]), np.append(toxic, False)
     chosen = [0, 1]
     for _ in range(n_thresholds):
         others = (column for column in range(features.shape[1]) if column not in chosen)
