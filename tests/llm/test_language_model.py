@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 from math import log10
@@ -10,6 +11,7 @@ from tests.support import data_dir, values
 from townwire.llm import language_model, queries
 from townwire.llm.frequency_filter import build_segment, expected_counts, probe
 from townwire.llm.language_model import score_documents, train_language_model
+from townwire.session import stage
 
 RESULT = ("doc_id", "n_tokens", "n_known", "base_score", "score")
 
@@ -89,6 +91,7 @@ def test_scores_are_close_to_those_from_exact_counts(spark, order, room):
 
 def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_BUCKET_TEXT_BYTES", 500)
+    monkeypatch.setattr(language_model, "_BLOCK_TEXT_BYTES", 50_000)
     docs, training = documents(spark, odd_rows()), odd_rows()[:10]
     model = train_language_model(documents(spark, training))
     sent = values(score_documents(docs, model), *RESULT)
@@ -100,10 +103,25 @@ def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, monkeypatch):
     for one, other, base in zip(sent, joined, expected, strict=True):
         assert one[:3] == other[:3] == base[:3] and one[4] < 0
         assert [one[3], other[3]] == pytest.approx([base[3]] * 2, rel=1e-9)
-        # What is joined has no false positives, so the two can differ by those of the filter.
+        # Fetched levels have far fewer false positives, so the two can differ by the filter's.
         assert other[4] == pytest.approx(one[4], rel=1e-3)
 
 
+def test_texts_are_shuffled_once_when_the_filter_overflows(spark, monkeypatch):
+    docs = documents(spark, ((n, prose(50, n)) for n in range(20)))
+    model, plans = train_language_model(docs, max_filter_bytes=0), []
+
+    def watched(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows)
+
+    monkeypatch.setattr(language_model, "stage", watched)
+    assert score_documents(stage(docs), model).count() == 20
+    assert re.search(r"ReusedExchange \[[^\]]*text#", plans[0])
+    assert score_documents(documents(spark, []), model).count() == 0
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     model = train_language_model(none)

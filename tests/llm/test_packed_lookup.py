@@ -1,0 +1,57 @@
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
+
+from tests.support import table, values
+from townwire.llm.corpus import deal_into_blocks
+from townwire.llm.packed_lookup import BUCKET_KEYS, QUESTIONS, SHARING_BUCKETS, PackedLookup
+
+
+def looked_up(spark, lookup: PackedLookup, held: dict, blocks: list[list[int]]) -> list[list[int]]:
+    blocks = [np.array(keys, np.int64) for keys in blocks]
+    questions = pa.concat_tables(lookup.ask(*block) for block in enumerate(blocks))
+    levels = table(spark, "key bigint, level int", held.items())
+    answers = lookup.answer(spark.createDataFrame(questions, QUESTIONS), levels).toArrow()
+    return [
+        lookup.read(answers.filter(pc.field("block") == block))(keys).tolist()
+        for block, keys in enumerate(blocks)
+    ]
+
+
+@pytest.mark.parametrize("buckets", [1, 7])
+def test_answers_equal_those_of_a_dictionary(spark, settings, buckets):
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "2000"})
+    chance = np.random.default_rng(3)
+    keys = [0, -1, -(2**63) + 5, *chance.integers(-(2**63), 2**63 - 1, 3000).tolist()]
+    held = dict(zip(keys[:2000], chance.integers(1, 64, 2000).tolist()))
+    blocks = [keys, keys[:5] * 3, [], keys[2000:]]
+    expected = [[held.get(key, 0) for key in block] for block in blocks]
+    assert looked_up(spark, PackedLookup(buckets), held, blocks) == expected
+
+
+def test_keys_with_one_fingerprint_never_read_too_low(spark):
+    held = {5: 1, 5 + 2**32: 3, 5 + 2**33: 2}
+    assert looked_up(spark, PackedLookup(1), held, [list(held)]) == [[3, 3, 3]]
+
+
+def test_an_empty_table_holds_nothing(spark):
+    assert looked_up(spark, PackedLookup(3), {}, [[1, 2, 3]]) == [[0, 0, 0]]
+
+
+def test_a_question_takes_four_bytes_for_each_distinct_key():
+    questions = PackedLookup(5).ask(0, np.tile(np.arange(1000), 3))
+    assert sum(map(len, questions["fingerprints"].to_pylist())) == 4000
+
+
+def test_buckets_grow_with_the_table_and_share_out_many_questions():
+    assert PackedLookup.sized_for(10**12, 1).buckets * BUCKET_KEYS >= 10**12
+    assert PackedLookup.sized_for(10, 10**7).buckets == SHARING_BUCKETS
+
+
+@pytest.mark.parametrize("doc_id", ["id", "if(id % 3 = 0, 7, id)", "bigint(NULL)"])
+def test_blocks_are_even_whatever_the_ids(spark, doc_id):
+    docs = spark.range(6000).selectExpr(f"{doc_id} AS doc_id", "repeat('a', 92) AS text")
+    dealt, n_blocks = deal_into_blocks(docs, 50_001)
+    sizes = values(dealt.groupBy("block").count(), "count")
+    assert len(sizes) == n_blocks == 12 and sum(sizes) == 6000 and max(sizes) < 600

@@ -59,6 +59,14 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
+def find(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The value of each key among the sorted ``known`` ones, else 0."""
+    if not len(known):
+        return np.zeros(len(keys), values.dtype)
+    places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return values[places] * (known[places] == keys)
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into slices that exceed a total ``limit`` by one item at most."""
     cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit)) + 1
@@ -77,6 +85,11 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def unpacked(binaries: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The elements of ``as_binaries`` values, one part after the other."""
+    return np.frombuffer(b"".join(binaries.to_pylist()), kind)
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one Arrow array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -35,6 +35,22 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stage(rows))
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Every row's ``doc_id``, ``text`` and ``block``, and the number of blocks.
+
+    A block has about ``block_bytes`` of text, and the same rows whenever it is computed. If ids
+    repeat, null being one, the rows are first written out under numbers of their own.
+    """
+    ticketed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("ticket"))
+    n_bytes, n_repeats = ticketed.selectExpr(
+        "coalesce(sum(octet_length(text)), 0) + count(*) * 8", "count(*) - count(DISTINCT ticket)"
+    ).first()
+    if n_repeats:
+        ticketed = stage(ticketed.withColumn("ticket", F.xxhash64(F.monotonically_increasing_id())))
+    n_blocks = n_bytes // block_bytes + 1
+    return ticketed.select("doc_id", "text", F.pmod("ticket", n_blocks).alias("block")), n_blocks
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``; of several with the same, one with the greatest text.
 

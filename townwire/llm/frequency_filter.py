@@ -62,11 +62,12 @@ def probe(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FrequencyFilter:
-    """The ``words`` hold the keys from ``min_level`` up. Any others are rows of ``overflow``."""
+    """The ``words`` hold the keys from ``min_level`` up, and ``overflow`` the ``n_rare`` others."""
 
     words: np.ndarray
     min_level: int
     overflow: DataFrame | None
+    n_rare: int
 
 
 def level_of(count: str) -> Column:
@@ -106,4 +107,5 @@ def build_filter(counts: DataFrame, max_bytes: int) -> FrequencyFilter:
     for segment, content in built.collect():
         words[segment] = np.frombuffer(content, np.uint64)
     overflow = levels.where(~is_held) if min_level > 1 else None
-    return FrequencyFilter(words.ravel(), min_level, overflow)
+    n_rare = sum(keys for level, keys in histogram if level < min_level)
+    return FrequencyFilter(words.ravel(), min_level, overflow, n_rare)

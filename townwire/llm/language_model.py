@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +27,15 @@ from townwire.llm.arrays import (
     GOLDEN,
     as_binaries,
     as_lists,
-    as_structs,
     bounds_of,
+    find,
     kept_bounds,
     owners_of,
     run_starts,
     tally,
+    unpacked,
 )
+from townwire.llm.corpus import deal_into_blocks
 from townwire.llm.frequency_filter import (
     FrequencyFilter,
     build_filter,
@@ -41,7 +44,8 @@ from townwire.llm.frequency_filter import (
     lowest_fitting,
     probe,
 )
-from townwire.llm.tasks import text_batches, text_udf
+from townwire.llm.packed_lookup import QUESTIONS, PackedLookup
+from townwire.llm.tasks import text_batches
 from townwire.llm.words import hash_strings, split_words
 from townwire.operators.joins import skew_join
 from townwire.session import stage
@@ -52,6 +56,8 @@ MAX_BROADCAST_WORDS = 2**20
 
 _BATCHES_PER_COUNT = 3
 _BUCKET_TEXT_BYTES = 4 * 2**20
+_BLOCK_TEXT_BYTES = 8 * 2**20
+_SCORES = "doc_id bigint, n_tokens bigint, score double, common_logs double, rare array<bigint>"
 _PACKED = {"histories": np.int64, "endings": np.int32, "counts": np.int32}
 # The end token is known by the hash of a text that no word can be.
 _END = hash_strings(pa.array([" "])).view(np.int64).item()
@@ -115,42 +121,86 @@ def score_documents(
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of a
     unigram model with exact counts, and ``n_known`` the number of tokens seen in training.
 
-    The filter is broadcast, and so are the exact counts of up to ``max_words`` common words. The
-    rare n-grams and words for which there was no room are looked up by joins.
+    The filter is broadcast, and so are the exact counts of up to ``max_words`` common words. Rare
+    n-grams for which there was no room are fetched by a ``PackedLookup``, and rare words by a join.
 
     A null or empty text is just the end token. Repeated rows and rows without an id are scored
     like any other, other columns are ignored, and no rows give no rows.
     """
-    context, order, totals = docs.sparkSession.sparkContext, model.order, model.totals
-    common = context.broadcast(_common_words(model.words, max_words))
-    held, min_level = context.broadcast(model.counts.words), model.counts.min_level
-
-    def levels_of(keys: np.ndarray, fetched: tuple | None = None) -> np.ndarray:
-        levels = probe(held.value, keys)
-        return np.where(levels >= min_level, levels, _find(*fetched, keys) if fetched else 0)
-
-    texts = docs.select("doc_id", "text")
-    if model.counts.overflow is not None:
-        texts = _with_rare_levels(texts, model, levels_of)
-
-    def score(some: pa.Array, *rare_levels: pa.Array) -> pa.Array:
-        tokens, bounds = _tokens(some)
-        fetched = _by_key(*rare_levels[0].flatten().flatten()) if rare_levels else None
-        chances = _probabilities(tokens, bounds, order, totals, partial(levels_of, fetched=fetched))
-        counts = _per_distinct(partial(_find, *common.value), tokens)
+    share, counts = docs.sparkSession.sparkContext.broadcast, model.counts
+    common = share(_common_words(model.words, max_words))
+    scorer = _Scorer(model.order, model.totals, share(counts.words), counts.min_level, common)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    if counts.overflow is None:
+        scored = texts.mapInArrow(lambda rows: map(scorer.score, text_batches(rows)), _SCORES)
+    else:
+        scored = _score_in_blocks(texts, scorer, counts)
+    numbered = scored.withColumn("row", F.monotonically_increasing_id())
+    return _with_base_scores(stage(numbered), model)
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that every task has: the filter's words, and the common words' counts."""
+
+    order: int
+    totals: Totals
+    held: Broadcast
+    min_level: int
+    common: Broadcast
+
+    def missed(self, texts: pa.Array) -> np.ndarray:
+        """The keys that these texts can ask for and that the filter does not hold."""
+        tokens, bounds = _tokens(texts)
+        asked = [tokens]
+        for histories, keys in _ngrams(tokens, bounds, self.order):
+            asked += [~histories, keys]
+        distinct = tally(np.concatenate(asked))[0]
+        return distinct[probe(self.held.value, distinct) < self.min_level]
+
+    def score(self, texts: pa.RecordBatch, rare_levels: Callable | None = None) -> pa.RecordBatch:
+        """The texts' ``_SCORES``. ``rare_levels`` answers for the keys that were ``missed``."""
+
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            levels = probe(self.held.value, keys)
+            if rare_levels:
+                is_missed = levels < self.min_level
+                levels[is_missed] = rare_levels(keys[is_missed])
+            return levels
+
+        tokens, bounds = _tokens(texts["text"])
+        chances = _probabilities(tokens, bounds, self.order, self.totals, levels_of)
+        counts = _per_distinct(partial(find, *self.common.value), tokens)
         owners, is_rare = owners_of(bounds), counts == 0
-        return as_structs(
-            n_tokens=np.diff(bounds),
-            score=np.bincount(owners, np.log10(chances)),
-            common_logs=np.bincount(owners, np.log10(counts + PSEUDO_COUNT) * ~is_rare),
-            rare=as_lists(tokens[is_rare], kept_bounds(is_rare, bounds)),
+        return pa.record_batch(
+            {
+                "doc_id": texts["doc_id"],
+                "n_tokens": np.diff(bounds),
+                "score": np.bincount(owners, np.log10(chances)),
+                "common_logs": np.bincount(owners, np.log10(counts + PSEUDO_COUNT) * ~is_rare),
+                "rare": as_lists(tokens[is_rare], kept_bounds(is_rare, bounds)),
+            }
         )
 
-    kind = "struct<n_tokens bigint, score double, common_logs double, rare array<bigint>>"
-    scores = text_udf(score, kind)(*texts.columns[1:])
-    scored = texts.select("doc_id", scores.alias("scores"))
-    numbered = scored.select("doc_id", "scores.*", F.monotonically_increasing_id().alias("row"))
-    return _with_base_scores(stage(numbered), model)
+
+def _score_in_blocks(texts: DataFrame, scorer: _Scorer, counts: FrequencyFilter) -> DataFrame:
+    """Each block of texts fetches the levels that the filter had no room for, and is then scored.
+
+    Both passes over a block read the same shuffle, so the texts cross the network once.
+    """
+    dealt, n_blocks = deal_into_blocks(texts, _BLOCK_TEXT_BYTES)
+    blocks, lookup = dealt.groupBy("block"), PackedLookup.sized_for(counts.n_rare, n_blocks)
+
+    def ask(block: pa.Table) -> pa.Table:
+        missed = [scorer.missed(some["text"]) for some in text_batches(block.to_batches())]
+        return lookup.ask(block["block"][0].as_py(), np.concatenate(missed))
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        with_answers = partial(scorer.score, rare_levels=lookup.read(answers))
+        return pa.Table.from_batches(map(with_answers, text_batches(block.to_batches())))
+
+    answers = lookup.answer(blocks.applyInArrow(ask, QUESTIONS), counts.overflow)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -224,9 +274,7 @@ def _count_in_task(
 def _add_up(packed: pa.Table) -> pa.Table:
     """The totals of one bucket's n-grams of one width."""
     width = packed["width"][0].as_py()
-    histories, endings, counts = (
-        np.frombuffer(b"".join(packed[name].to_pylist()), kind) for name, kind in _PACKED.items()
-    )
+    histories, endings, counts = (unpacked(packed[name], kind) for name, kind in _PACKED.items())
     keys = histories if width == 1 else _extended(histories, endings)
     ranking = np.argsort(keys)
     starts = np.flatnonzero(run_starts(keys[ranking]))
@@ -266,49 +314,12 @@ def _probabilities(
     return chances
 
 
-def _by_key(keys: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys.to_numpy())
-    return keys.to_numpy()[order], values.to_numpy()[order]
-
-
-def _find(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The value of each key among the sorted ``known`` ones, else 0."""
-    if not len(known):
-        return np.zeros(len(keys), values.dtype)
-    places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return values[places] * (known[places] == keys)
-
-
 def _common_words(words: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The words from the lowest power of two in their counts that leaves at most ``max_words``."""
     level = level_of("count")
     least = lowest_fitting(dict(words.groupBy(level).count().collect()), max_words)
-    return _by_key(*words.where(level >= least).toArrow().columns)
-
-
-def _with_rare_levels(texts: DataFrame, model: LanguageModel, levels_of: Callable) -> DataFrame:
-    """Add the ``levels`` of the keys that a text can ask for and that the filter does not hold."""
-    order = model.order
-
-    def missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            tokens, bounds = _tokens(batch["text"])
-            digests, asked = batch["digest"].to_numpy()[owners_of(bounds)], [tokens]
-            for histories, keys in _ngrams(tokens, bounds, order):
-                asked += [~histories, keys]
-            for keys in asked:
-                is_missed = _per_distinct(levels_of, keys) == 0
-                yield pa.record_batch({"digest": digests[is_missed], "key": keys[is_missed]})
-
-    # Texts whose digests collide just receive each other's levels too.
-    texts = texts.withColumn("digest", F.xxhash64("text"))
-    keys = texts.drop("doc_id").mapInArrow(missed, "digest bigint, key bigint")
-    levels = (
-        keys.join(model.counts.overflow.hint("merge"), "key")
-        .groupBy("digest")
-        .agg(F.expr("collect_set(struct(key, level)) AS levels"))
-    )
-    return skew_join(texts, levels, "digest", "left").select("doc_id", "text", "levels")
+    common = words.where(level >= least).toArrow().sort_by("key")
+    return common["key"].to_numpy(), common["count"].to_numpy()
 
 
 def _with_base_scores(scored: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,0 +1,103 @@
+"""Looking up very many 64-bit keys in a table of levels that is too large to broadcast.
+
+A join would shuffle a row for every key that is asked for. Here a block of texts asks each bucket
+of the table one question: its distinct keys as a packed array of 32-bit fingerprints. Only those
+that the bucket holds come back. A key that is present never reads too low, and about one absent
+key in four thousand is taken for another.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from townwire.llm.arrays import as_binaries, bounds_of, find, kept_bounds, tally, unpacked
+
+BUCKET_KEYS = 2**20
+# A small table is still dealt into up to this many buckets, so that many tasks share the questions.
+SHARING_BUCKETS = 2**12
+
+QUESTIONS = "block bigint, bucket bigint, fingerprints binary"
+_ANSWERS = f"{QUESTIONS}, levels binary"
+
+
+@dataclass(frozen=True)
+class PackedLookup:
+    """The three steps of a lookup: blocks ``ask``, buckets ``answer``, and blocks ``read``."""
+
+    buckets: int
+
+    @classmethod
+    def sized_for(cls, n_keys: int, n_blocks: int) -> "PackedLookup":
+        return cls(max(n_keys // BUCKET_KEYS + 1, min(n_blocks, SHARING_BUCKETS)))
+
+    def ask(self, block: int, keys: np.ndarray) -> pa.Table:
+        """One block's ``QUESTIONS``. A key that is given several times is asked for once."""
+        addresses = tally(self._addresses(keys))[0]
+        buckets, sizes = tally(addresses >> 32)
+        fingerprints = as_binaries(addresses.astype(np.uint32), bounds_of(sizes))
+        blocks = np.full(len(buckets), block)
+        return pa.table({"block": blocks, "bucket": buckets, "fingerprints": fingerprints})
+
+    def answer(self, questions: DataFrame, table: DataFrame) -> DataFrame:
+        """The answers from a table of ``key`` and a positive ``level``, each with its ``block``.
+
+        A task holds its part of the table, and the questions stream past it.
+        """
+        held = table.select(F.pmod("key", self.buckets).alias("bucket"), "key", "level")
+        return (
+            held.unionByName(questions, allowMissingColumns=True)
+            .repartitionById(self.buckets, F.col("bucket").cast("int"))
+            .sortWithinPartitions(F.asc_nulls_first("block"))
+            .mapInArrow(self._answer_in_task, _ANSWERS)
+        )
+
+    def read(self, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+        """From one block's answers, a function that gives its keys' levels, 0 for absent ones."""
+        addresses, levels = _unpack(answers)[0], unpacked(answers["levels"], np.int8)
+        order = np.argsort(addresses, kind="stable")
+        known = addresses[order], levels[order]
+        return lambda keys: find(*known, self._addresses(keys))
+
+    def _addresses(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's bucket in the upper half of a number, and its fingerprint in the lower."""
+        rest, buckets = np.divmod(keys, self.buckets)
+        return buckets << 32 | rest & 0xFFFFFFFF
+
+    def _index(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted addresses with their levels. Of equal ones, the highest level comes first."""
+        addresses, levels = self._addresses(table["key"].to_numpy()), table["level"].to_numpy()
+        order = np.lexsort([-levels, addresses])
+        return addresses[order], levels[order].astype(np.int8)
+
+    def _answer_in_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, known = [], None
+        for batch in batches:
+            n_held = batch["block"].null_count
+            if known is None:
+                held.append(batch[:n_held].select(["key", "level"]))
+            if not len(questions := batch[n_held:]):
+                continue
+            known = known or self._index(pa.Table.from_batches(held))
+            addresses, bounds = _unpack(questions)
+            levels = find(*known, addresses)
+            bounds = kept_bounds(found := levels > 0, bounds)
+            yield pa.record_batch(
+                {
+                    "block": questions["block"],
+                    "bucket": questions["bucket"],
+                    "fingerprints": as_binaries(addresses[found].astype(np.uint32), bounds),
+                    "levels": as_binaries(levels[found], bounds),
+                }
+            )
+
+
+def _unpack(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The addresses in some questions or answers, and the bounds of each one's."""
+    sizes = pc.binary_length(messages["fingerprints"]).to_numpy() // np.uint32().itemsize
+    buckets = np.repeat(messages["bucket"].to_numpy(), sizes)
+    return buckets << 32 | unpacked(messages["fingerprints"], np.uint32), bounds_of(sizes)
