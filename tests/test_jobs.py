@@ -294,6 +294,9 @@ def test_a_viral_video_is_one_record_in_the_archive_and_the_reports(spark, tmp_p
     assert values(activity, "n_posts", "n_comments") == [(2, size)]
     assert "collect_list" not in activity._jdf.queryExecution().executedPlan().toString()
     assert values(exports.compact_archive(records, tmp_path / "compact"), "sort_no") == [1, 2]
+    cli.main(["compact-archive", str(tmp_path), str(tmp_path / "streamed"), "--ingested"], spark)
+    compacted = json_records(spark, tmp_path / "compact" / "archive")
+    assert json_records(spark, tmp_path / "streamed" / "archive") == compacted
     exports.export_flat_posts(collection.read_all_posts(spark, tmp_path), tmp_path / "sheet")
     assert len(csv_lines(spark, tmp_path / "sheet" / "export")) == 2
 

@@ -9,6 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from townwire.operators.nesting import Posts
 from townwire.operators.periods import SearchCalendar
 from townwire.operators.runs import SUCCEEDED
 from townwire.plans import collection, exports, gazetteer, takeover
@@ -102,7 +103,8 @@ def _refresh_videos(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rewrite(spark: SparkSession, args: argparse.Namespace) -> None:
     rewrite, table, _ = REWRITES[args.command]
-    _show(rewrite(read_table(spark, args.data, table), args.output))
+    # Showing a post's comments would gather even the longest list in one row.
+    _show(rewrite(_input(spark, args, table), args.output).drop("comments"))
 
 
 def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,12 +139,15 @@ def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(taken.groupBy("target").count(), set_aside.groupBy("name", "reason").count())
 
 
+def _input(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame | Posts:
+    """An input table. With ``--ingested``, an ingest's archives stand in for the stored one."""
+    if name == "post_archive" and args.ingested:
+        return collection.read_all_posts(spark, args.data)
+    return read_table(spark, args.data, name)
+
+
 def _export_archives(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.ingested:
-        archive = collection.read_all_posts(spark, args.data)
-    else:
-        archive = read_table(spark, args.data, "post_archive")
-    takeover.export_collector_archives(archive, args.output)
+    takeover.export_collector_archives(_input(spark, args, "post_archive"), args.output)
     print(*current_paths(spark, f"{args.output}/{takeover.ARRAY_FILES.name}"))
 
 
@@ -204,14 +209,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--as-of", type=date.fromisoformat, default=date.today())
 
     job("refresh-videos", _refresh_videos, "let the newest details replace the stored videos")
-    for name, (_, _, summary) in REWRITES.items():
-        job(name, _rewrite, summary)
     job("import-posts", _import_posts, "write keyed tables of all stored posts and comments")
 
-    command = job("export-archives", _export_archives, "write archives as the collectors did")
-    command.add_argument(
-        "--ingested", action="store_true", help="the first folder is the output of an ingest"
-    )
+    on_archives = [job("export-archives", _export_archives, "write archives as the collectors did")]
+    for name, (_, table, summary) in REWRITES.items():
+        command = job(name, _rewrite, summary)
+        if table == "post_archive":
+            on_archives.append(command)
+    for command in on_archives:
+        command.add_argument(
+            "--ingested", action="store_true", help="the first folder is the output of an ingest"
+        )
 
     command = job("build-gazetteer", _build_gazetteer, "list streets from the postal registry")
     command.add_argument("--registry", help="the registry as a Latin-1 file, instead of a table")

@@ -11,12 +11,14 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townwire.functions.text import words
 from townwire.operators.joins import skew_join
-from townwire.operators.keys import keep_first
+from townwire.operators.keys import keep_first, union_all
+from townwire.operators.nesting import Posts
 from townwire.operators.ordering import top_rows
 from townwire.schemas import empty_table
 from townwire.session import checkpoint
@@ -33,27 +35,61 @@ MIN_WORD_LENGTH = 3
 MAX_POST_SHARE = 0.3
 COMMON_WORD_WEIGHT = 0.02
 
+_LONG_POST_PARTS = 2**10
+_POST = ["municipality", "dataset", "post"]
+_OWNER = ["municipality", "long_post"]
 _SUBJECT = ["municipality", "topic"]
 
 
-def _documents(records: DataFrame) -> DataFrame:
-    """The distinct words of each post, its comments included, without links and markup."""
-    texts = records.selectExpr(
+def _words_of(text: Column) -> Column:
+    """A text's distinct words, without links and markup."""
+    prose = F.regexp_replace(text, r"(?=[h<&])(?:https?://\S+|</?\w+>|&\w+;)", " ")
+    return F.array_distinct(words(prose, MIN_WORD_LENGTH))
+
+
+def _parts(archive: Posts) -> DataFrame:
+    """The distinct ``words`` of each post, its comments included.
+
+    Those of a post with a long list are dealt into many rows, which share a ``long_post`` key.
+    """
+    texts = archive.records.selectExpr(
         "municipality",
         "dataset",
         "if(platform_id <> '', platform_id, string(record_no)) AS post",
         "record_no",
         "concat_ws(' ', title, text, comments.text) AS text",
+        "string(NULL) AS list_id" if archive.long_lists is None else "list_id",
     )
-    prose = F.regexp_replace("text", r"(?=[h<&])(?:https?://\S+|</?\w+>|&\w+;)", " ")
-    posts = keep_first(texts, ["municipality", "dataset", "post"], ["record_no"])
-    distinct_words = F.array_distinct(words(prose, MIN_WORD_LENGTH))
-    return posts.select("municipality", distinct_words.alias("words"))
+    long_post = F.when(F.isnotnull("list_id"), F.to_json(F.struct(*_POST)))
+    posts = keep_first(texts, _POST, ["record_no"]).withColumn("long_post", long_post)
+    whole = posts.select(*_OWNER, _words_of(F.col("text")).alias("words"))
+    if archive.long_lists is None:
+        return whole
+
+    owners = posts.where("list_id IS NOT NULL").select(*_OWNER, "list_id")
+    comments = archive.with_records(owners).long_rows()
+    dealt = (
+        whole.where("long_post IS NOT NULL")
+        .union(comments.select(*_OWNER, _words_of(F.col("comment.text"))))
+        .select(*_OWNER, F.explode("words").alias("word"))
+        .groupBy(*_OWNER, F.pmod(F.xxhash64("word"), _LONG_POST_PARTS))
+        .agg(F.collect_set("word").alias("words"))
+    )
+    return whole.where("long_post IS NULL").union(dealt.select(*whole.columns))
 
 
-def _with_features(documents: DataFrame, n_features: int) -> DataFrame:
+def _documents(parts: DataFrame, n_features: int, has_long_posts: bool) -> DataFrame:
+    """One row per post with the ``counts`` of its hashed words. Long posts leave theirs behind."""
     hashed = HashingTF(numFeatures=n_features, inputCol="words", outputCol="counts")
-    counted = hashed.transform(documents)
+    counted = hashed.transform(parts)
+    if not has_long_posts:
+        return counted
+    long = counted.where("long_post IS NOT NULL").groupBy(*_OWNER)
+    summed = checkpoint(long.agg(Summarizer.sum(F.col("counts")).alias("counts")))
+    return union_all(counted.where("long_post IS NULL"), summed)
+
+
+def _with_features(counted: DataFrame) -> DataFrame:
     rarity = IDF(inputCol="counts").fit(counted).idf.toArray()
     weights = Vectors.dense(np.where(rarity < -np.log(MAX_POST_SHARE), COMMON_WORD_WEIGHT, 1))
     weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
@@ -76,7 +112,7 @@ def _terms(scored: DataFrame, n_documents: int, n_terms: int) -> DataFrame:
 
 
 def post_topics(
-    records: DataFrame,
+    archive: DataFrame | Posts,
     n_topics: int = 10,
     n_terms: int = 10,
     n_features: int = 2**15,
@@ -89,12 +125,14 @@ def post_topics(
     words, ``''`` without any. Every post with a word counts once. ``share`` is the topic's part of
     all the municipality's posts, summing to 1.
     """
-    documents = checkpoint(_documents(records)).where("size(words) > 0")
+    posts = Posts.of(archive)
+    parts = checkpoint(_parts(posts)).where("size(words) > 0")
+    documents = _documents(parts, n_features, has_long_posts=posts.long_lists is not None)
     n_documents = documents.count()
     if n_documents == 0:
-        return empty_table(records.sparkSession, TOPICS)
+        return empty_table(parts.sparkSession, TOPICS)
 
-    featured = _with_features(documents, n_features)
+    featured = _with_features(documents)
     model = LDA(
         k=n_topics,
         maxIter=steps,
@@ -105,14 +143,17 @@ def post_topics(
     ).fit(featured)
     scored = checkpoint(
         model.transform(featured)
-        .select("municipality", "words", vector_to_array("topicDistribution").alias("mix"))
+        .select(*_OWNER, "words", vector_to_array("topicDistribution").alias("mix"))
         .selectExpr("*", "int(array_position(mix, array_max(mix))) - 1 AS main")
     )
+    worded = scored.select(*_OWNER, "words", "main")
+    if posts.long_lists is not None:
+        worded = worded.unionByName(parts.join(scored.select("long_post", "main"), "long_post"))
     return (
         scored.selectExpr("municipality", "main", "posexplode(mix) AS (topic, weight)")
         .groupBy(*_SUBJECT)
         .agg(F.expr("count_if(topic = main) AS n_posts"), F.expr("avg(weight) AS share"))
-        .join(_terms(scored, n_documents, n_terms), _SUBJECT, "left")
+        .join(_terms(worded, n_documents, n_terms), _SUBJECT, "left")
         .fillna("", ["terms"])
         .select(*TOPICS)
     )

@@ -80,6 +80,21 @@ class Posts:
         long = self.records.where("list_id IS NOT NULL").drop("comments")
         return self.ordinary().unionByName(long.join(lists, "list_id", "left").drop("list_id"))
 
+    def digested(self) -> DataFrame:
+        """One row per post, whose ``comments`` are a 64-bit hash of its list, if it has one.
+
+        Equal lists have equal hashes whichever way they are kept, and none is gathered.
+        """
+        hashes = "transform(comments, (comment, place) -> xxhash64(place + 1L, to_json(comment)))"
+        own = F.expr(f"aggregate({hashes}, 0L, (digest, more) -> digest ^ more)")
+        if self.long_lists is None:
+            return self.records.withColumn("comments", own)
+        flat = F.expr("bit_xor(xxhash64(bigint(comment_no), to_json(comment))) AS _digest")
+        digests = self.long_lists.groupBy("list_id").agg(flat)
+        joined = skew_join(self.records.withColumn("comments", own), digests, "list_id", "left")
+        either = F.coalesce("_digest", "comments")
+        return joined.withColumn("comments", either).drop(*digests.columns)
+
     def _set_apart(self, place: int) -> "Posts":
         if self.long_lists is None:
             return self

@@ -33,6 +33,11 @@ def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id()))
 
 
+def sorted_range() -> Column:
+    """The number of the range that a row of ``sort_rows`` lies in, rising with the order."""
+    return F.expr(_PARTITION)
+
+
 def _with_blocks(ordered: DataFrame, group: Keys) -> DataFrame:
     block = F.struct(F.struct(*as_list(group)).alias("group"), F.expr(f"{_PARTITION} AS part"))
     return ordered.withColumn("_block", block)

@@ -9,6 +9,7 @@ from townwire.functions.dates import looks_like_date
 from townwire.functions.text import non_empty, or_empty, strip
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import require_key
+from townwire.operators.nesting import Posts
 
 # The archives that are kept up to date, in the order in which reports list them.
 ACTIVE_DATASETS = ("news", "reddit", "bluesky", "youtube")
@@ -160,24 +161,23 @@ def validate_records(records: DataFrame) -> DataFrame:
     return with_flags(records).selectExpr(*records.columns, reasons)
 
 
-def duplicate_id_conflicts(records: DataFrame) -> DataFrame:
+def duplicate_id_conflicts(archive: DataFrame | Posts) -> DataFrame:
     """The ids that a dataset holds more than once, and the fields in which the copies differ."""
-    key = ["dataset", "platform_id"]
-    keyed = require_key(records, "platform_id")
+    posts, key = Posts.of(archive), ["dataset", "platform_id"]
+    keyed = require_key(posts.records, "platform_id")
     repeated = keyed.groupBy(*key).count().where("count > 1").select(*key)
+    copies = skew_join(keyed, repeated, key, "left_semi")
+    if posts.long_lists is not None:
+        copies = posts.with_records(copies).digested()
     # Inside a struct null is a value like any other, and all are equal if the extremes are.
     differing = ", ".join(
         f"if(min(struct({name})) = max(struct({name})), NULL, '{name}')" for name in COMPARED_FIELDS
     )
-    return (
-        skew_join(keyed, repeated, key, "left_semi")
-        .groupBy(*key)
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("min(record_no) AS first_record_no"),
-            F.expr("max(record_no) AS last_record_no"),
-            F.expr(f"concat_ws(',', {differing}) AS differing"),
-        )
+    return copies.groupBy(*key).agg(
+        F.expr("count(*) AS copies"),
+        F.expr("min(record_no) AS first_record_no"),
+        F.expr("max(record_no) AS last_record_no"),
+        F.expr(f"concat_ws(',', {differing}) AS differing"),
     )
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from townwire.operators import archives, crawls
 from townwire.operators.nesting import Posts, flat_post_export
-from townwire.operators.ordering import POSITION, number_sorted
+from townwire.operators.ordering import number_sorted
 from townwire.platforms.unified import unify_posts
 from townwire.schemas import POST_SHEET
 from townwire.sources.formats import COMMA, JSON_LINES, PARQUET
-from townwire.sources.post_tables import write_post_sheet
+from townwire.sources.post_tables import write_post_sheet, write_sorted_posts
 from townwire.sources.store import Store, Table, table_for
 
 
@@ -38,13 +38,14 @@ def export_flat_posts(archive: DataFrame | Posts, output: str) -> DataFrame:
     return flat_post_export(posts.nested(), "record_no")
 
 
-def compact_archive(records: DataFrame, output: str) -> DataFrame:
+def compact_archive(archive: DataFrame | Posts, output: str) -> DataFrame:
     """Write each dataset newest first, without keyless and repeated records.
 
     Returns the kept records with their ``copies`` and ``sort_no``, their place in the dataset.
     """
-    store = Store(records.sparkSession, output)
-    ordered = archives.newest_first(archives.drop_repeats(records), "record_no", "dataset")
-    table = table_for(records, "archive", JSON_LINES, "dataset")
-    store.commit(table.replace(ordered.sortWithinPartitions("dataset", POSITION)))
-    return number_sorted(ordered, "dataset", "sort_no", measure=True)
+    posts = Posts.of(archive)
+    store = Store(posts.records.sparkSession, output)
+    ordered = archives.newest_first(archives.drop_repeats(posts.records), "record_no", "dataset")
+    table = table_for(posts.ordinary(), "archive", JSON_LINES, "dataset")
+    store.commit(write_sorted_posts(table, posts.with_records(ordered)))
+    return posts.with_records(number_sorted(ordered, "dataset", "sort_no", measure=True)).nested()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townwire.operators import quality
 from townwire.operators.keys import union_all
+from townwire.operators.nesting import Posts
 from townwire.session import checkpoint
 from townwire.sources.archives import read_archive
 from townwire.sources.store import Store, table_for
@@ -41,13 +42,24 @@ def report_archive_files(
     return report_quality(union_all(*archives), output, list(locations))
 
 
-def quarantine_invalid_posts(records: DataFrame, output: str) -> DataFrame:
-    """Write each record to ``clean`` or, with ``reasons``, to ``quarantine``. Return the latter."""
+def quarantine_invalid_posts(archive: DataFrame | Posts, output: str) -> DataFrame:
+    """Write each record to ``clean`` or, with ``reasons``, to ``quarantine``. Return the latter.
+
+    The records of a table are written whole. The lists of ``Posts`` may be too long for a Parquet
+    row, so all their comments go to a third table, ``comments``, under their ``record_no``.
+    """
+    records, beside = archive, []
+    if isinstance(archive, Posts):
+        records = archive.records.drop("comments", "list_id")
+        comments = archive.comment_rows().where("comment_no > 0")
+        comments = comments.select("record_no", "comment_no", "comment")
+        beside = [table_for(comments, "comments").replace(comments)]
     store = Store(records.sparkSession, output)
     checked = quality.validate_records(records)
     quarantine = table_for(checked, "quarantine")
     store.commit(
         quarantine.replace(checked.where("reasons <> ''")),
         table_for(records, "clean").replace(checked.where("reasons = ''")),
+        *beside,
     )
     return store.read(quarantine)

@@ -13,12 +13,17 @@ from townwire.functions.records import COMMENT_SEPARATOR, as_json, render_commen
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import union_all
 from townwire.operators.nesting import Posts, flat_post_export, post_sheet_columns, spliced
+from townwire.operators.ordering import POSITION, sorted_range
 from townwire.schemas import COMMENT, POST, POST_SHEET, ddl, struct_of
 from townwire.session import checkpoint
 from townwire.sources.store import Change, Store, Table, table_for
 from townwire.sources.text_files import write_text_files
 
 _ORDINARY_FILES = "part-[0-9]*"
+# A partition's name as Spark reads it back, with its marker for a missing value.
+_DATASET_FOLDER = (
+    "if(dataset <> '', replace(url_encode(dataset), '+', '%20'), '__HIVE_DEFAULT_PARTITION__')"
+)
 _VERSION = r"int(regexp_extract(_metadata.file_path, '(\\d+)-\\w+/[^/]*$')) AS version"
 
 
@@ -60,6 +65,28 @@ def write_posts(table: Table, posts: Posts, keeps_old: bool) -> list[Change]:
     return changes if keeps_old else [*changes, *_cleared(table)]
 
 
+def write_sorted_posts(table: Table, posts: Posts) -> Change:
+    """The change that puts posts in the place of a JSON table that is partitioned by ``dataset``.
+
+    The records come from ``sort_rows``, and the files keep that order when read by name. So a long
+    list gets no file of its own here, but is streamed into its place between the other records.
+    """
+    if posts.long_lists is None:
+        return table.replace(posts.records.sortWithinPartitions("dataset", POSITION))
+
+    fields = (name for name in table.schema if name not in ("dataset", "comments"))
+    record = F.concat(as_json(F.struct(*fields, "comments")), F.lit("\n"))
+    text = spliced(record, as_json("comment"), separator=",", closing="]}\n")
+    folder = F.expr(_DATASET_FOLDER)
+    path = F.format_string("dataset=%s/part-%08d.json", folder, sorted_range()).alias("path")
+    fragments = union_all(
+        posts.ordinary().select(path, POSITION, record.alias("text")),
+        posts.long_rows().select(path, POSITION, "comment_no", text.alias("text")),
+    )
+    write = partial(write_text_files, fragments, order=[POSITION, "comment_no"])
+    return Change(table, posts.records.limit(0), keeps_old=False, also=write)
+
+
 def write_post_sheet(table: Table, posts: Posts, keeps_old: bool) -> Change:
     """The change that adds posts to a ``POST_SHEET`` in plain CSV, or puts them in its place."""
     sheet = flat_post_export(posts.ordinary())
