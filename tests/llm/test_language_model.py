@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import documents, given, odd_rows, prose, words_of
 from tests.support import data_dir, values
-from townwire.llm import language_model, queries
+from townwire.llm import language_model, ngram_counts, queries
 from townwire.llm.frequency_filter import build_segment, expected_counts, probe
 from townwire.llm.language_model import score_documents, train_language_model
 from townwire.session import stage
@@ -90,7 +90,7 @@ def test_scores_are_close_to_those_from_exact_counts(spark, order, room):
 
 
 def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "_BUCKET_TEXT_BYTES", 500)
+    monkeypatch.setattr(ngram_counts, "BUCKET_TEXT_BYTES", 500)
     monkeypatch.setattr(language_model, "_BLOCK_TEXT_BYTES", 50_000)
     docs, training = documents(spark, odd_rows()), odd_rows()[:10]
     model = train_language_model(documents(spark, training))

@@ -1,40 +1,27 @@
 """Scoring texts with a word n-gram model whose counts live in a log-frequency Bloom filter.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
-Words are smoothed by adding ``PSEUDO_COUNT``. Longer n-grams lose one count and are interpolated:
+The tokens and their counts are those of ``ngram_counts``. Words are smoothed by adding
+``PSEUDO_COUNT``. Longer n-grams lose one count and are interpolated:
 
     P(w | h) = (max(count(h w) - 1, 0) + successors(h) * P(w | h without its first word)) / count(h)
 
 So an n-gram seen once needs no room in the filter, though it still counts among the successors of
-its history. Tokens and n-grams are known by 64-bit hashes.
+its history.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from math import log10
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townwire.llm.arrays import (
-    GOLDEN,
-    as_binaries,
-    as_lists,
-    bounds_of,
-    find,
-    kept_bounds,
-    owners_of,
-    run_starts,
-    tally,
-    unpacked,
-)
+from townwire.llm.arrays import as_lists, find, kept_bounds, owners_of, tally
 from townwire.llm.corpus import deal_into_blocks
 from townwire.llm.frequency_filter import (
     FrequencyFilter,
@@ -44,9 +31,9 @@ from townwire.llm.frequency_filter import (
     lowest_fitting,
     probe,
 )
+from townwire.llm.ngram_counts import END, count_ngrams, ngrams_of, shifted, tokens_of
 from townwire.llm.packed_lookup import QUESTIONS, PackedLookup
 from townwire.llm.tasks import text_batches
-from townwire.llm.words import hash_strings, split_words
 from townwire.operators.joins import skew_join
 from townwire.session import stage
 
@@ -54,13 +41,8 @@ PSEUDO_COUNT = 0.1
 MAX_BROADCAST_FILTER_BYTES = 64 * 2**20
 MAX_BROADCAST_WORDS = 2**20
 
-_BATCHES_PER_COUNT = 3
-_BUCKET_TEXT_BYTES = 4 * 2**20
 _BLOCK_TEXT_BYTES = 8 * 2**20
 _SCORES = "doc_id bigint, n_tokens bigint, score double, common_logs double, rare array<bigint>"
-_PACKED = {"histories": np.int64, "endings": np.int32, "counts": np.int32}
-# The end token is known by the hash of a text that no word can be.
-_END = hash_strings(pa.array([" "])).view(np.int64).item()
 
 
 class Totals(NamedTuple):
@@ -93,9 +75,9 @@ def train_language_model(
 
     Repeated rows count each time. A model trained on no rows gives every text a score of 0.
     """
-    ngrams = stage(_count_ngrams(docs.select("text"), order))
+    ngrams = stage(count_ngrams(docs, order))
     words, longer = ngrams.where("width = 1").select("key", "count"), ngrams.where("width > 1")
-    sums = words.selectExpr(f"sum(count) FILTER (WHERE key = {_END})", "sum(count)", "count(*)")
+    sums = words.selectExpr(f"sum(count) FILTER (WHERE key = {END})", "sum(count)", "count(*)")
     totals = Totals(*(total or 0 for total in sums.first()))
     # Taking the discounted counts of its n-grams from a history's own leaves one per successor.
     beginnings = docs.sparkSession.range(2, order + 1).select("id", F.lit(totals.texts))
@@ -151,9 +133,9 @@ class _Scorer:
 
     def missed(self, texts: pa.Array) -> np.ndarray:
         """The keys that these texts can ask for and that the filter does not hold."""
-        tokens, bounds = _tokens(texts)
+        tokens, bounds = tokens_of(texts)
         asked = [tokens]
-        for histories, keys in _ngrams(tokens, bounds, self.order):
+        for histories, keys in ngrams_of(tokens, bounds, self.order):
             asked += [~histories, keys]
         distinct = tally(np.concatenate(asked))[0]
         return distinct[probe(self.held.value, distinct) < self.min_level]
@@ -168,7 +150,7 @@ class _Scorer:
                 levels[is_missed] = rare_levels(keys[is_missed])
             return levels
 
-        tokens, bounds = _tokens(texts["text"])
+        tokens, bounds = tokens_of(texts["text"])
         chances = _probabilities(tokens, bounds, self.order, self.totals, levels_of)
         counts = _per_distinct(partial(find, *self.common.value), tokens)
         owners, is_rare = owners_of(bounds), counts == 0
@@ -203,88 +185,6 @@ def _score_in_blocks(texts: DataFrame, scorer: _Scorer, counts: FrequencyFilter)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens, and the bounds of each text's."""
-    words = split_words(pc.ascii_lower(texts))
-    tokens = np.insert(words.hashes.view(np.int64), words.bounds[1:], _END)
-    return tokens, words.bounds + np.arange(len(words.bounds))
-
-
-def _ngrams(
-    tokens: np.ndarray, bounds: np.ndarray, order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each width from 2, the keys of every token's history and of the n-gram that it ends.
-
-    A history has the key of the shorter n-gram that it is, or the width at the start of a text.
-    """
-    keys = tokens
-    for width in range(2, order + 1):
-        histories = _shifted(keys, bounds, width)
-        keys = _extended(histories, tokens >> 32)
-        yield histories, keys
-
-
-def _extended(histories: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    """The keys of histories followed by tokens, given the upper halves of those tokens' hashes."""
-    return (histories.view(np.uint64) * GOLDEN).view(np.int64) + endings
-
-
-def _shifted(values: np.ndarray, bounds: np.ndarray, first: float) -> np.ndarray:
-    """Every token's previous value, or ``first`` at the start of a text."""
-    previous = np.roll(values, 1)
-    previous[bounds[:-1]] = first
-    return previous
-
-
-def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
-    """The ``width``, ``history``, ``key`` and ``count`` of each token and repeated longer n-gram.
-
-    Tasks count their own texts first, and hand the counts on as packed arrays, one per bucket of
-    keys. That costs a fraction of a row per n-gram. Buckets stay small, as they grow in number.
-    """
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_TEXT_BYTES + 1
-    packed = "bucket bigint, width tinyint, " + ", ".join(f"{name} binary" for name in _PACKED)
-    return (
-        texts.mapInArrow(partial(_count_in_task, order, buckets), packed)
-        .groupBy("bucket", "width")
-        .applyInArrow(_add_up, "width tinyint, history bigint, key bigint, count bigint")
-    )
-
-
-def _count_in_task(
-    order: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for some in batched(text_batches(batches), _BATCHES_PER_COUNT):
-        tokens, bounds = _tokens(pa.concat_arrays([batch["text"] for batch in some]))
-        # A single token travels in the place of a history.
-        ngrams = [(tokens, tokens), *_ngrams(tokens, bounds, order)]
-        for width, (histories, keys) in enumerate(ngrams, 1):
-            ranking = np.argsort(keys)
-            starts = np.flatnonzero(run_starts(keys[ranking]))
-            targets = keys[ranking[starts]] % buckets
-            dealt = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-            firsts, counts = ranking[starts[dealt]], np.diff(starts, append=len(keys))[dealt]
-            used, sizes = tally(targets)
-            columns = {"bucket": used, "width": np.full(len(used), width, np.int8)}
-            for name, values in zip(_PACKED, (histories[firsts], tokens[firsts] >> 32, counts)):
-                columns[name] = as_binaries(values.astype(_PACKED[name]), bounds_of(sizes))
-            yield pa.record_batch(columns)
-
-
-def _add_up(packed: pa.Table) -> pa.Table:
-    """The totals of one bucket's n-grams of one width."""
-    width = packed["width"][0].as_py()
-    histories, endings, counts = (unpacked(packed[name], kind) for name, kind in _PACKED.items())
-    keys = histories if width == 1 else _extended(histories, endings)
-    ranking = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[ranking]))
-    totals = np.add.reduceat(counts[ranking], starts, dtype=np.int64)
-    kept = (totals > 1) | (width == 1)
-    firsts = ranking[starts[kept]]
-    columns = [np.full(len(firsts), width, np.int8), histories[firsts], keys[firsts], totals[kept]]
-    return pa.table(columns, ["width", "history", "key", "count"])
-
-
 def _per_distinct(function: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
     distinct, places = np.unique(keys, return_inverse=True)
     return function(distinct)[places]
@@ -302,9 +202,9 @@ def _probabilities(
 
     counts = stored(tokens, slice(None))
     chances = np.minimum((counts + PSEUDO_COUNT) / totals.smoothed_tokens, 1)
-    for histories, keys in _ngrams(tokens, bounds, order):
+    for histories, keys in ngrams_of(tokens, bounds, order):
         # An n-gram is no more frequent than its parts, which spares most probes and their errors.
-        before = _shifted(counts, bounds, totals.texts)
+        before = shifted(counts, bounds, totals.texts)
         successors = np.minimum(stored(~histories, before > 1), before)
         continued = successors > 0
         discounted = np.minimum(stored(keys, continued & (counts > 1)), counts)
