@@ -13,6 +13,8 @@ TABLES = {
     "benchmark": "item_id bigint, text string",
 }
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the table's fixed schema."""
@@ -35,6 +37,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stage(rows))
 
 
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """``stage`` a step with a large shuffle, and have Spark free that shuffle's files right away.
+
+    They would otherwise fill the executors' disks until some later garbage collection. The written
+    table is all that later steps read, even after the loss of an executor.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stage(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Every row's ``doc_id``, ``text`` and ``block``, and the number of blocks.
 

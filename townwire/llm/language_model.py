@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townwire.llm.arrays import as_lists, find, kept_bounds, owners_of, tally
-from townwire.llm.corpus import deal_into_blocks
+from townwire.llm.corpus import deal_into_blocks, stage_and_release
 from townwire.llm.frequency_filter import (
     FrequencyFilter,
     build_filter,
@@ -75,13 +75,13 @@ def train_language_model(
 
     Repeated rows count each time. A model trained on no rows gives every text a score of 0.
     """
-    ngrams = stage(count_ngrams(docs, order))
+    ngrams = stage_and_release(count_ngrams(docs, order))
     words, longer = ngrams.where("width = 1").select("key", "count"), ngrams.where("width > 1")
     sums = words.selectExpr(f"sum(count) FILTER (WHERE key = {END})", "sum(count)", "count(*)")
     totals = Totals(*(total or 0 for total in sums.first()))
     # Taking the discounted counts of its n-grams from a history's own leaves one per successor.
     beginnings = docs.sparkSession.range(2, order + 1).select("id", F.lit(totals.texts))
-    successors = (
+    successors = stage_and_release(
         ngrams.where(F.col("width") < order)
         .select("key", "count")
         .union(beginnings)
@@ -91,7 +91,7 @@ def train_language_model(
         .where("is_continued")
         .selectExpr("~key AS key", "successors")
     )
-    entries = words.union(longer.selectExpr("key", "count - 1")).union(stage(successors))
+    entries = words.union(longer.selectExpr("key", "count - 1")).union(successors)
     return LanguageModel(order, totals, build_filter(entries, max_filter_bytes), words)
 
 
