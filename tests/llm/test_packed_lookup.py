@@ -4,6 +4,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.support import table, values
+from townwire.llm import packed_lookup
 from townwire.llm.corpus import deal_into_blocks
 from townwire.llm.packed_lookup import BUCKET_KEYS, QUESTIONS, SHARING_BUCKETS, PackedLookup
 
@@ -19,8 +20,9 @@ def looked_up(spark, lookup: PackedLookup, held: dict, blocks: list[list[int]])
     ]
 
 
-@pytest.mark.parametrize("buckets", [1, 7])
-def test_answers_equal_those_of_a_dictionary(spark, settings, buckets):
+@pytest.mark.parametrize("buckets, at_once", [(1, BUCKET_KEYS), (7, BUCKET_KEYS), (7, 300)])
+def test_answers_equal_those_of_a_dictionary(spark, settings, monkeypatch, buckets, at_once):
+    monkeypatch.setattr(packed_lookup, "BUCKET_KEYS", at_once)
     settings({"spark.sql.execution.arrow.maxBytesPerBatch": "2000"})
     chance = np.random.default_rng(3)
     keys = [0, -1, -(2**63) + 5, *chance.integers(-(2**63), 2**63 - 1, 3000).tolist()]

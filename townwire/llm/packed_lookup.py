@@ -2,8 +2,8 @@
 
 A join would shuffle a row for every key that is asked for. Here a block of texts asks each bucket
 of the table one question: its distinct keys as a packed array of 32-bit fingerprints. Only those
-that the bucket holds come back. A key that is present never reads too low, and about one absent
-key in four thousand is taken for another.
+that the bucket holds come back, and the table reaches its buckets in the same form. A key that is
+present never reads too low, and about one absent key in four thousand is taken for another.
 """
 
 from collections.abc import Callable, Iterator
@@ -37,18 +37,14 @@ class PackedLookup:
 
     def ask(self, block: int, keys: np.ndarray) -> pa.Table:
         """One block's ``QUESTIONS``. A key that is given several times is asked for once."""
-        addresses = tally(self._addresses(keys))[0]
-        buckets, sizes = tally(addresses >> 32)
-        fingerprints = as_binaries(addresses.astype(np.uint32), bounds_of(sizes))
-        blocks = np.full(len(buckets), block)
-        return pa.table({"block": blocks, "bucket": buckets, "fingerprints": fingerprints})
+        return pa.table(_pack(block, tally(self._addresses(keys))[0]))
 
     def answer(self, questions: DataFrame, table: DataFrame) -> DataFrame:
         """The answers from a table of ``key`` and a positive ``level``, each with its ``block``.
 
         A task holds its part of the table, and the questions stream past it.
         """
-        held = table.select(F.pmod("key", self.buckets).alias("bucket"), "key", "level")
+        held = table.select("key", "level").mapInArrow(self._pack_in_task, _ANSWERS)
         return (
             held.unionByName(questions, allowMissingColumns=True)
             .repartitionById(self.buckets, F.col("bucket").cast("int"))
@@ -58,9 +54,7 @@ class PackedLookup:
 
     def read(self, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
         """From one block's answers, a function that gives its keys' levels, 0 for absent ones."""
-        addresses, levels = _unpack(answers)[0], unpacked(answers["levels"], np.int8)
-        order = np.argsort(addresses, kind="stable")
-        known = addresses[order], levels[order]
+        known = _index(answers)
         return lambda keys: find(*known, self._addresses(keys))
 
     def _addresses(self, keys: np.ndarray) -> np.ndarray:
@@ -68,21 +62,22 @@ class PackedLookup:
         rest, buckets = np.divmod(keys, self.buckets)
         return buckets << 32 | rest & 0xFFFFFFFF
 
-    def _index(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted addresses with their levels. Of equal ones, the highest level comes first."""
-        addresses, levels = self._addresses(table["key"].to_numpy()), table["level"].to_numpy()
-        order = np.lexsort([-levels, addresses])
-        return addresses[order], levels[order].astype(np.int8)
+    def _pack_in_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The table's rows as answers without a block."""
+        for rows in _gathered(batches, BUCKET_KEYS):
+            addresses, levels = self._addresses(rows["key"].to_numpy()), rows["level"].to_numpy()
+            order = np.argsort(addresses)
+            yield _pack(None, addresses[order], levels=levels[order].astype(np.int8))
 
     def _answer_in_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, known = [], None
         for batch in batches:
             n_held = batch["block"].null_count
             if known is None:
-                held.append(batch[:n_held].select(["key", "level"]))
+                held.append(batch[:n_held])
             if not len(questions := batch[n_held:]):
                 continue
-            known = known or self._index(pa.Table.from_batches(held))
+            known = known or _index(pa.Table.from_batches(held))
             addresses, bounds = _unpack(questions)
             levels = find(*known, addresses)
             bounds = kept_bounds(found := levels > 0, bounds)
@@ -96,6 +91,35 @@ class PackedLookup:
             )
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches together, until they reach ``n_rows``."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _pack(block: int | None, addresses: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """Sorted addresses, and any values that go with them, as one message per bucket."""
+    buckets, sizes = tally(addresses >> 32)
+    columns = {"block": pa.array([block] * len(buckets), pa.int64()), "bucket": buckets}
+    for name, values in {"fingerprints": addresses.astype(np.uint32), **more}.items():
+        columns[name] = as_binaries(values, bounds_of(sizes))
+    return pa.record_batch(columns)
+
+
+def _index(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted addresses with their levels. Of equal ones, the highest level comes first."""
+    addresses, levels = _unpack(answers)[0], unpacked(answers["levels"], np.int8)
+    order = np.lexsort([-levels, addresses])
+    return addresses[order], levels[order]
+
+
 def _unpack(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The addresses in some questions or answers, and the bounds of each one's."""
     sizes = pc.binary_length(messages["fingerprints"]).to_numpy() // np.uint32().itemsize
