@@ -1,8 +1,10 @@
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.support import documents, given, odd_rows, prose
 from tests.support import data_dir, table, values
@@ -14,13 +16,16 @@ from townwire.llm.qgram_search import MatchRule, PassageIndex
 ITEMS = [prose(12 + 9 * number, 100 + number) for number in range(5)]
 
 
-def closest(passage: np.ndarray, text: str) -> int:
-    """The fewest edits between a passage and any part of a text, from the full table."""
+@cache
+def closest(item: str, length: int, text: str) -> int:
+    """The fewest edits between any stretch of an item and any part of a text, from full tables."""
+    passages = sliding_window_view([ord(letter) for letter in item], length)
     letters = np.array([ord(letter) for letter in text])
-    costs, across = np.zeros(len(text) + 1, int), np.arange(len(text) + 1)
-    for character in passage:
-        costs = np.minimum(costs + 1, np.append(10**6, costs[:-1] + (letters != character)))
-        costs = np.minimum.accumulate(costs - across) + across
+    costs, across = np.zeros((len(passages), len(text) + 1), int), np.arange(len(text) + 1)
+    for characters in passages.T:
+        best = costs + 1
+        best[:, 1:] = np.minimum(best[:, 1:], costs[:, :-1] + (letters != characters[:, None]))
+        costs = np.minimum.accumulate(best - across, axis=1) + across
     return costs.min()
 
 
@@ -45,9 +50,10 @@ def test_the_filter_and_the_bands_lose_no_match(monkeypatch, rule, stretch, hits
         texts.append(" ".join(f"{prose(seed % 4, seed)} {copy} {prose(seed % 3, seed)}".split()))
     expected = {}
     for number, text in enumerate(texts):
-        for item, passages in enumerate(map(rule.passages, ITEMS)):
-            edits = min(closest(passage, text) for passage in passages)
-            if edits <= rule.edits(len(passages[0])):
+        for item, whole in enumerate(ITEMS):
+            length = min(len(whole), rule.passage)
+            edits = closest(whole, length, text)
+            if edits <= rule.edits(length):
                 expected[number, item] = edits
     found = {}
     for number, copies in enumerate(PassageIndex(ITEMS, rule).search(texts)):
@@ -57,6 +63,25 @@ def test_the_filter_and_the_bands_lose_no_match(monkeypatch, rule, stretch, hits
     assert 10 < len(found) < len(texts)
 
 
+def test_an_excerpt_is_found_at_every_offset():
+    excerpts = [ITEMS[4][at : at + 80] for at in range(len(ITEMS[4]) - 79)]
+    texts = [f"{'x' * at}{excerpt}{'x' * 20}" for at, excerpt in enumerate(excerpts)]
+    found = PassageIndex(ITEMS, MatchRule()).search(texts)
+    assert len(found) > 40 and found == [[(4, at, at + 80, 0)] for at in range(len(texts))]
+
+
+@pytest.mark.parametrize("edits, expected", [(8, [8]), (9, [])])
+def test_the_same_edits_are_allowed_at_every_offset(edits, expected):
+    # An item in which no letter repeats, and typing errors, all made up for the test.
+    item, texts = "".join(map(chr, range(0x4E00, 0x4EC8))), []
+    for at in range(len(item) - 79):
+        letters = list(item[at : at + 80])
+        letters[7 : 8 * edits : 8] = "z" * edits
+        texts.append(f"{prose(5, at)} {''.join(letters)} {prose(5, at)}")
+    found = PassageIndex([item], MatchRule()).search(texts)
+    assert [[copy[3] for copy in copies] for copies in found] == [expected] * len(texts)
+
+
 def test_spans_are_those_of_the_unfolded_text():
     copy = ITEMS[2].upper().replace(" ", ",\n ")
     text = f"😀 -- {copy} !! {prose(50, 1)} {ITEMS[2][40:170]}"

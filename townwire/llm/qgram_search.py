@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at
 least ``m + 1 - q * (k + 1)`` of its q-grams with that place, on ``k + 1`` neighbouring diagonals.
-So shared q-grams are counted in bands of ``2 * (k + 1)`` diagonals that overlap by half, and only
-the bands that reach the bound are aligned. The filter loses no match. See Rasmussen et al.,
+So each item's q-grams are indexed once, and the shared ones are counted in a window that slides
+along bands of ``2 * (k + 1)`` diagonals, which overlap by half. Only the passages whose window
+reaches the bound are aligned. The filter loses no match at any offset. See Rasmussen et al.,
 "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
 """
 
@@ -12,23 +13,29 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from townwire.llm.arrays import GOLDEN, bounds_of, owners_of, ranges, tally
+from townwire.llm.arrays import GOLDEN, bounds_of, owners_of, ranges, slices_of, tally
 from townwire.llm.words import SPACE, fold_points
 
 # No folded text has this code point, so it matches nothing.
 _GAP = 0
 _STRETCH = 2**17
 _HITS_AT_ONCE = 2**20
-_BANDS_AT_ONCE = 2**14
+_PASSAGES_AT_ONCE = 2**16
+# So many neighbouring passages are ruled out together if the part that they share has no match.
+_NEIGHBOURS = 32
+# Alignments with too many edits are given up after every so many characters.
+_STEPS = 16
+# The rim of a match belongs to its span only if it has more characters than this per edit.
+_CHARACTERS_PER_EDIT = 3
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a copy, in characters of folded text.
 
-    Folding lower-cases, and turns every run of anything but letters and digits into one space. An
-    item is cut into passages of ``passage`` characters that overlap by half, or is one passage if
-    it is shorter. A text holds a passage if some part of it is within ``error_rate`` edits per
+    Folding lower-cases, and turns every run of anything but letters and digits into one space.
+    Every stretch of ``passage`` characters of an item is a passage, and so is a whole item that is
+    shorter. A text holds a passage if some part of it is within ``error_rate`` edits per
     character. Items under ``min_length`` are too unspecific to count as leaked.
     """
 
@@ -48,32 +55,27 @@ class MatchRule:
     def shared_qgrams(self, lengths: np.ndarray) -> np.ndarray:
         return lengths + 1 - self.q * (self.edits(lengths) + 1)
 
-    def passages(self, item: str) -> list[np.ndarray]:
-        """The code points of an item's passages."""
-        folded = " ".join(fold_points(item).tobytes().decode("utf-32-le").split())
-        points = np.frombuffer(folded.encode("utf-32-le"), np.uint32)
-        last = max(len(points) - self.passage, 0)
-        starts = [*range(0, last, -(-self.passage // 2)), last]
-        return [points[at : at + self.passage] for at in starts if len(points) >= self.min_length]
+
+def _fold_item(item: str) -> np.ndarray:
+    folded = " ".join(fold_points(item).tobytes().decode("utf-32-le").split())
+    return np.frombuffer(folded.encode("utf-32-le"), np.uint32)
 
 
 class PassageIndex:
-    """The q-grams of some benchmark items' passages, in a hash table."""
+    """The q-grams of some benchmark items, in a hash table."""
 
     def __init__(self, items: Sequence[str], rule: MatchRule):
-        per_item = [rule.passages(item) for item in items]
-        passages = [passage for some in per_item for passage in some]
+        folded = [_fold_item(item) for item in items]
+        sizes = np.array([len(item) for item in folded], np.int64)
         self._rule, self._half_band = rule, int(rule.edits(rule.passage)) + 1
-        self._items = owners_of(bounds_of([len(some) for some in per_item]))
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
+        self._points = np.concatenate([*folded, np.array([_GAP], np.uint32)])
+        self._starts, self._lengths = bounds_of(sizes), np.minimum(sizes, rule.passage)
+        self._n_passages = sizes - self._lengths + 1
         self._needed = rule.shared_qgrams(self._lengths)
-        self._points = np.full((len(passages), rule.passage), _GAP, np.uint32)
-        for row, passage in zip(self._points, passages):
-            row[: len(passage)] = passage
-        n_qgrams = self._lengths - rule.q + 1
+        n_qgrams = np.where(sizes >= rule.min_length, sizes - rule.q + 1, 0)
         owners, offsets = owners_of(bounds_of(n_qgrams)), ranges(0, n_qgrams)
         self._bits = len(owners).bit_length() + 3
-        slots = self._slots(self._points.ravel())[owners * rule.passage + offsets]
+        slots = self._slots(self._points)[self._starts[owners] + offsets]
         order = np.argsort(slots)
         self._owners, self._offsets = owners[order], offsets[order]
         self._bounds = np.zeros(2**self._bits + 1, np.int32)
@@ -84,20 +86,15 @@ class PassageIndex:
     def search(self, texts: Sequence[str]) -> list[list[tuple[int, int, int, int]]]:
         """Per text, its copies as ``(item, start, end, edits)``, in code points before folding.
 
-        Overlapping passages of an item are one copy, which has the edits of the closest. The ends
-        are those of the alignments, and a start is off by no more folded characters than its edits.
+        Overlapping passages of an item are one copy, which has the edits of the closest. Its span
+        leaves out the unrelated characters around it that the allowed edits could pay for.
         """
         points, origins, starts = self._fold(texts)
         found = set()
-        for first in range(0, len(points), _STRETCH):
-            for passages, diagonals in self._dense_bands(points, first, first + _STRETCH):
-                passages, ends, edits = self._align(points, passages, diagonals)
-                lengths = self._lengths[passages]
-                owners = np.searchsorted(starts, origins[ends - 1 - lengths // 2], "right") - 1
-                begins = origins.take(ends - lengths, mode="clip") - starts[owners]
-                ends = origins.take(ends - 1, mode="clip") + 1 - starts[owners]
-                rows = np.column_stack([owners, self._items[passages], begins, ends, edits])
-                found.update(map(tuple, rows.tolist()))
+        for items, begins, ends, edits in self._matches(points):
+            owners = np.searchsorted(starts, origins[ends - 1], "right") - 1
+            begins, ends = origins[begins] - starts[owners], origins[ends - 1] + 1 - starts[owners]
+            found.update(map(tuple, np.column_stack([owners, items, begins, ends, edits]).tolist()))
         copies = [[] for _ in texts]
         for owner, item, start, end, edits in sorted(found):
             own, start, end = copies[owner], max(start, 0), min(end, len(texts[owner]))
@@ -128,10 +125,19 @@ class PassageIndex:
         qgrams = eights & np.uint64(256**self._rule.q - 1)
         return (qgrams * GOLDEN >> (64 - self._bits)).view(np.int64)
 
-    def _dense_bands(
-        self, points: np.ndarray, first: int, stop: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands in which a match may begin in a range."""
+    def _matches(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The items, begins, ends and edits of the matches in folded text, some at a time."""
+        for first in range(0, len(points), _STRETCH):
+            for hits in self._hits(points, first, first + _STRETCH):
+                for runs in self._dense_passages(*hits):
+                    yield _united(*self._verify(points, runs))
+
+    def _hits(self, points: np.ndarray, first: int, stop: int) -> Iterator[tuple]:
+        """The shared q-grams of the matches that may begin in a range.
+
+        Each has a strip, which is its item and its half of a band, and an offset in that item.
+        With them comes the diagonal from which the strips are numbered.
+        """
         half, reach = self._half_band, self._rule.passage + self._half_band
         slots = self._slots(points[first : stop + reach])
         places = np.flatnonzero(self._is_used[slots])
@@ -139,35 +145,117 @@ class PassageIndex:
         firsts = self._bounds[slots]
         sizes = self._bounds[slots + 1] - firsts
         if sizes.sum() > _HITS_AT_ONCE and stop - first > reach:
-            yield from self._dense_bands(points, first, (first + stop) // 2)
-            yield from self._dense_bands(points, (first + stop) // 2, stop)
+            yield from self._hits(points, first, (first + stop) // 2)
+            yield from self._hits(points, (first + stop) // 2, stop)
             return
-        hits = ranges(firsts, sizes)
-        diagonals = np.repeat(places + reach, sizes) - self._offsets[hits]
-        strips, counts = tally(self._owners[hits] << 32 | diagonals // half)
-        needed, with_next = self._needed[strips >> 32], counts.copy()
-        with_next[:-1] += counts[1:] * (np.diff(strips) == 1)
-        bands = np.union1d(strips[with_next >= needed], strips[counts >= needed] - 1)
-        for some in range(0, len(bands), _BANDS_AT_ONCE):
-            part = bands[some : some + _BANDS_AT_ONCE]
-            yield part >> 32, (part & 0xFFFFFFFF) * half + first - reach
+        hits, lead = ranges(firsts, sizes), len(self._points) + half
+        offsets = self._offsets[hits]
+        diagonals = np.repeat(places + lead, sizes) - offsets
+        yield self._owners[hits] << 32 | diagonals // half, offsets, first - lead
+
+    def _dense_passages(
+        self, strips: np.ndarray, offsets: np.ndarray, origin: int
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages with enough hits in a band, in runs of neighbours.
+
+        A run is its item, its first offset, its size and its band's first diagonal.
+        """
+        distinct, counts = tally(strips)
+        needed, with_next = self._needed[distinct >> 32], counts.copy()
+        with_next[:-1] += counts[1:] * (np.diff(distinct) == 1)
+        bands = np.union1d(distinct[with_next >= needed], distinct[counts >= needed] - 1)
+        if not len(bands):
+            return
+        # A strip is the upper half of one band and the lower half of the next.
+        below = np.searchsorted(bands, strips - 1)
+        in_below = bands.take(below, mode="clip") == strips - 1
+        above = below + in_below
+        in_above = bands.take(above, mode="clip") == strips
+        numbers = np.append(below[in_below], above[in_above])
+        hits = np.sort(numbers << 32 | np.append(offsets[in_below], offsets[in_above]))
+        bands, offsets = bands[hits >> 32], hits & 0xFFFFFFFF
+        items, diagonals = bands >> 32, (bands & 0xFFFFFFFF) * self._half_band + origin
+        # Each hit stands for the passages that have it as their first and reach enough others.
+        lasts = np.arange(len(hits)) + self._needed[items] - 1
+        enough = (lasts < len(hits)) & (bands.take(lasts, mode="clip") == bands)
+        reaching = offsets.take(lasts, mode="clip") + self._rule.q - self._lengths[items]
+        lowest = np.maximum(reaching, np.append(0, (offsets[:-1] + 1) * (np.diff(bands) == 0)))
+        sizes = np.maximum(np.minimum(offsets + 1, self._n_passages[items]) - lowest, 0) * enough
+        n_runs = -(-sizes // _NEIGHBOURS)
+        owners, skipped = owners_of(bounds_of(n_runs)), ranges(0, n_runs) * _NEIGHBOURS
+        offsets, sizes = lowest[owners] + skipped, np.minimum(sizes[owners] - skipped, _NEIGHBOURS)
+        for part in slices_of(sizes, _PASSAGES_AT_ONCE):
+            yield items[owners[part]], offsets[part], sizes[part], diagonals[owners[part]]
+
+    def _verify(self, points: np.ndarray, runs: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        """The items, begins, ends and edits of those passages that match within their bands."""
+        items, offsets, sizes, diagonals = runs
+        shared = np.maximum(self._lengths[items] - sizes + 1, 1)
+        left, _, _ = self._align(points, items, offsets + sizes - 1, diagonals, shared, 1)
+        offsets, left = ranges(offsets[left], sizes[left]), left.repeat(sizes[left])
+        passages = np.array([items[left], offsets, diagonals[left], self._lengths[items[left]]])
+        matched, lasts, edits = self._align(points, *passages, 1)
+        _, begins, _ = self._align(points, *passages[:, matched], -1)
+        return passages[0, matched], begins, lasts + 1, edits
 
     def _align(
-        self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Align many passages within their bands at once: those that match, with ends and edits."""
-        across, lengths = np.arange(2 * self._half_band), self._lengths[passages]
-        costs = np.zeros((len(passages), len(across)), np.int64)
-        for place, characters in enumerate(self._points[passages].T):
-            facing = points.take(diagonals[:, None] + across + place, mode="clip")
-            best = costs + (facing != characters[:, None])
-            best[:, :-1] = np.minimum(best[:, :-1], costs[:, 1:] + 1)
-            best = np.minimum.accumulate(best - across, axis=1) + across
-            costs = np.where((place < lengths)[:, None], best, costs)
-        edits, ends = costs.min(axis=1), diagonals + costs.argmin(axis=1) + lengths
-        matched = edits <= self._rule.edits(lengths)
-        # A band beside the best one sees the same copy again, cut short at the band's edge.
-        beside = (np.diff(passages) == 0) & (np.abs(np.diff(ends)) < self._half_band)
-        matched[1:] &= ~(beside & (edits[:-1] < edits[1:]))
-        matched[:-1] &= ~(beside & (edits[1:] < edits[:-1]))
-        return passages[matched], ends[matched], edits[matched]
+        self,
+        points: np.ndarray,
+        items: np.ndarray,
+        offsets: np.ndarray,
+        diagonals: np.ndarray,
+        lengths: np.ndarray,
+        way: int,
+    ) -> tuple[np.ndarray, ...]:
+        """Align many parts of items within their bands at once, forwards (1) or backwards (-1).
+
+        Gives those that match, with the last place of their best local alignment and their edits.
+        """
+        width, allowed = 2 * self._half_band, self._rule.edits(self._lengths[items])
+        if way < 0:
+            offsets, diagonals = offsets + lengths - 1, diagonals + width - 1
+        own, facing = self._starts[items] + offsets, diagonals + offsets
+        kind = np.min_scalar_type(width * (self._rule.passage + _STEPS + 1))
+        across, running = np.arange(width, dtype=kind)[:, None], np.arange(len(own))
+        costs = np.zeros((width, len(own)), kind)
+        # After each character, the fewest edits times the width, plus the diagonal that has them.
+        trace = np.full((self._rule.passage + _STEPS, len(own)), self._half_band * width, kind)
+        place = 0
+        while len(running):
+            steps = way * np.arange(place, place + _STEPS + width - 1)[:, None]
+            text = points.take(facing[running] + steps, mode="clip")
+            characters = self._points.take(own[running] + steps[:_STEPS], mode="clip")
+            for step in range(_STEPS):
+                costs = _next_costs(costs, text[step : step + width] != characters[step])
+                trace[place + step][running] = (costs * width + across).min(axis=0)
+            place += _STEPS
+            goes_on = (costs.min(axis=0) <= allowed[running]) & (place < lengths[running])
+            running, costs = running[goes_on], costs.compress(goes_on, axis=1)
+        edits = trace[lengths - 1, np.arange(len(own))].astype(np.int64) // width
+        matched = np.flatnonzero(edits <= allowed)
+        places = np.arange(len(trace), dtype=np.int32)[:, None]
+        scores = places - _CHARACTERS_PER_EDIT * (trace[:, matched] // width).astype(np.int32)
+        best = np.where(places < lengths[matched], scores, scores[0]).argmax(axis=0)
+        lasts = facing[matched] + way * (best + trace[best, matched] % width)
+        return matched, lasts.clip(0, len(points) - 1), edits[matched]
+
+
+def _next_costs(costs: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    """The edits on every diagonal after one more character, exact below half the band's width."""
+    best = costs + differs
+    np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
+    for shift in (2**power for power in range((len(costs) // 2).bit_length())):
+        np.minimum(best[shift:], best[:-shift] + shift, out=best[shift:])
+    return best
+
+
+def _united(
+    items: np.ndarray, begins: np.ndarray, ends: np.ndarray, edits: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Overlapping matches of an item as one, with the edits of the closest."""
+    order = np.lexsort((begins, items))
+    items, begins, ends, edits = items[order], begins[order], ends[order], edits[order]
+    reached = np.maximum.accumulate(np.append(-1, items << 32 | ends))[:-1]
+    firsts = np.flatnonzero((items << 32 | begins) > reached)
+    ends, edits = np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
+    return items[firsts], begins[firsts], ends, edits
