@@ -94,6 +94,23 @@ def test_a_match_does_not_run_from_one_text_into_the_next():
     assert PassageIndex(ITEMS, MatchRule()).search([ITEMS[0][:35], ITEMS[0][35:]]) == [[], []]
 
 
+def test_short_items_are_matched_exactly_as_whole_words():
+    items = ["Who wrote it?", "who wrote it", "Ñu", "?!", "a" * 31, ITEMS[0]]
+    cases = {
+        "So: WHO,  wrote it!": [(0, 4, 18, 0), (1, 4, 18, 0)],
+        "ñu and ñu": [(2, 0, 2, 0), (2, 7, 9, 0)],
+        "who wrote items, who wrote at, wrote who it, bañu?!": [],
+        "who wrote": [],
+        "it": [],
+        "": [],
+        "a" * 31: [(4, 0, 31, 0)],
+        "a" * 32: [],
+    }
+    index = PassageIndex(items, MatchRule())
+    assert index.search(list(cases)) == list(cases.values())
+    assert [index.search([text])[0] for text in cases] == list(cases.values())
+
+
 def test_a_rule_without_a_bound_is_refused():
     with pytest.raises(ValueError):
         MatchRule(error_rate=0.2)
@@ -106,10 +123,11 @@ def test_odd_rows_on_both_sides(spark, block_characters):
     docs = documents(spark, odd_rows() + leaky)
     benchmark = table(spark, TABLES["benchmark"], items)
     leaks = find_leaks(docs, benchmark, block_characters=block_characters)
-    assert values(leaks, "key.doc_id", "item_id") == [(None, None), (None, 1), (7, 0)]
+    expected = [(None, None), (None, 1), (4, 10), (5, 10), (7, 0)]
+    assert values(leaks, "key.doc_id", "item_id") == expected
     report = leaks_per_document(docs, leaks)
-    assert Counter(values(report, "contaminated")) == {False: len(odd_rows()), True: 3}
-    clean = documents(spark, odd_rows())
+    assert Counter(values(report, "contaminated")) == {False: len(odd_rows()) - 2, True: 5}
+    clean = documents(spark, [row for row in odd_rows() if row[0] not in (4, 5)])
     assert Counter(drop_contaminated(docs, leaks).collect()) == Counter(clean.collect())
 
 

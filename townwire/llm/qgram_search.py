@@ -8,12 +8,13 @@ reaches the bound are aligned. The filter loses no match at any offset. See Rasm
 "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from townwire.llm.arrays import GOLDEN, bounds_of, owners_of, ranges, slices_of, tally
+from townwire.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, slices_of, tally
 from townwire.llm.words import SPACE, fold_points
 
 # No folded text has this code point, so it matches nothing.
@@ -36,7 +37,8 @@ class MatchRule:
     Folding lower-cases, and turns every run of anything but letters and digits into one space.
     Every stretch of ``passage`` characters of an item is a passage, and so is a whole item that is
     shorter. A text holds a passage if some part of it is within ``error_rate`` edits per
-    character. Items under ``min_length`` are too unspecific to count as leaked.
+    character. Items under ``min_length`` are too unspecific for that, so a text holds one only if
+    it has exactly its words in a row.
     """
 
     passage: int = 80
@@ -61,6 +63,41 @@ def _fold_item(item: str) -> np.ndarray:
     return np.frombuffer(folded.encode("utf-32-le"), np.uint32)
 
 
+class _ShortItems:
+    """The folded items that are too short for a passage, to be matched as whole words."""
+
+    def __init__(self, items: Sequence[np.ndarray], min_length: int):
+        self._numbers, self._word_counts, sums = defaultdict(list), set(), []
+        for number, item in enumerate(items):
+            if 0 < len(item) < min_length:
+                self._numbers[item.tobytes()].append(number)
+                self._word_counts.add(np.count_nonzero(item == SPACE) + 1)
+                sums.append(mix(item.astype(np.uint64)).sum())
+        self._is_used = np.zeros(256 * len(sums) + 1, bool)
+        self._is_used[np.array(sums, np.uint64) % len(self._is_used)] = True
+
+    def matches(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """The items, begins, ends and edits of the copies in folded text that gaps enclose.
+
+        A run of words is looked up only if the sum of its characters' hashes may be an item's.
+        """
+        if not self._numbers:
+            return
+        begins, ends = (np.flatnonzero(np.diff(points > SPACE)) + 1).reshape(-1, 2).T
+        sums = np.cumsum(mix(points.astype(np.uint64)))
+        before, through = sums[begins - 1], sums[ends - 1]
+        for n_words in self._word_counts:
+            totals = through[n_words - 1 :]
+            slots = (totals - before[: len(totals)]) % len(self._is_used)
+            firsts = np.flatnonzero(self._is_used[slots])
+            found = [
+                (number, begin, end, 0)
+                for begin, end in zip(begins[firsts].tolist(), ends[firsts + n_words - 1].tolist())
+                for number in self._numbers.get(points[begin:end].tobytes(), ())
+            ]
+            yield np.array(found, np.int64).reshape(-1, 4).T
+
+
 class PassageIndex:
     """The q-grams of some benchmark items, in a hash table."""
 
@@ -68,6 +105,7 @@ class PassageIndex:
         folded = [_fold_item(item) for item in items]
         sizes = np.array([len(item) for item in folded], np.int64)
         self._rule, self._half_band = rule, int(rule.edits(rule.passage)) + 1
+        self._short = _ShortItems(folded, rule.min_length)
         self._points = np.concatenate([*folded, np.array([_GAP], np.uint32)])
         self._starts, self._lengths = bounds_of(sizes), np.minimum(sizes, rule.passage)
         self._n_passages = sizes - self._lengths + 1
@@ -127,6 +165,7 @@ class PassageIndex:
 
     def _matches(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The items, begins, ends and edits of the matches in folded text, some at a time."""
+        yield from self._short.matches(points)
         for first in range(0, len(points), _STRETCH):
             for hits in self._hits(points, first, first + _STRETCH):
                 for runs in self._dense_passages(*hits):
