@@ -3,8 +3,9 @@ import random
 from collections import Counter
 
 from tests.llm.support import documents, given, odd_rows, plan_of, prose, words_of
-from tests.support import data_dir, values
+from tests.support import data_dir, table, values
 from townwire.llm import queries
+from townwire.llm.corpus import TABLES
 from townwire.llm.quality_rules import Bands, fit_bands, judge_quality
 
 
@@ -67,6 +68,24 @@ def test_fitted_bands_are_closer_and_keep_their_kind_of_text(spark):
     assert fit_bands(documents(spark, [])) == Bands()
 
 
+def test_fitted_bands_keep_good_text_of_other_lengths(spark):
+    bands = fit_bands(documents(spark, ((n, prose(170, n)) for n in range(100))))
+    others = documents(spark, enumerate(prose(n_words, 1) for n_words in (25, 50, 2000, 20_000)))
+    assert values(judge_quality(others, bands), "kept") == [True] * 4
+
+
+def test_the_query_fits_its_bands_on_the_documents_labelled_good(spark, tmp_path):
+    # Prose broken up by table bars, made up for the test.
+    junk = [prose(500, seed).replace(" ", " | ") for seed in range(2)]
+    docs = documents(spark, enumerate([prose(700, seed) for seed in range(60)] + junk))
+    labels = table(spark, TABLES["labels"], [(n, int(n < 60), 0) for n in range(61)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert all(values(judge_quality(docs), "kept"))
+    rejected = queries.quality_verdicts(spark, str(tmp_path)).where("NOT kept")
+    assert values(rejected, "doc_id", "reason") == [(60, "repetitive"), (61, "repetitive")]
+
+
 def test_the_query_matches_plain_counts_without_a_shuffle(spark):
     verdicts = queries.quality_verdicts(spark, data_dir())
     assert "Exchange" not in plan_of(verdicts) and plan_of(verdicts).count("EvalPython") == 1

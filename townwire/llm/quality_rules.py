@@ -108,6 +108,7 @@ def fit_bands(
 
     For each doubling of the length with enough documents, the limits leave out a ``tail`` of the
     ratios on either side and are then widened by ``slack``. Without any, the defaults stay.
+    Beyond the fitted lengths the band opens, on the side to which good text moves there.
     """
     octaves = (
         judge_quality(trusted)
@@ -120,7 +121,29 @@ def fit_bands(
         (2**octave, lowest * (1 - slack), highest * (1 + slack))
         for octave, (lowest, highest), _ in sorted(octaves.collect())
     )
-    return Bands(limits) if limits else Bands()
+    return Bands(_extended(limits)) if limits else Bands()
+
+
+def _extended(limits: tuple[tuple[float, float, float], ...]) -> tuple:
+    """Fitted limits, with entries for the lengths on either side that had too few documents.
+
+    Shorter texts and chunks compress worse, so their highest ratio is at least the default. Longer
+    texts compress better, so their lowest ratio falls in proportion to the default.
+    """
+    (shortest, short_lowest, short_highest), default = limits[0], Bands()
+    longest, long_lowest, long_highest = limits[-1]
+    scale = long_lowest / float(default.at(longest)[0])
+    shorter = [
+        (length, short_lowest, max(highest, short_highest))
+        for length, _, highest in default.limits
+        if length < shortest
+    ]
+    longer = [
+        (length, lowest * scale, long_highest)
+        for length, lowest, _ in default.limits
+        if length > longest
+    ]
+    return *shorter, *limits, *longer
 
 
 def _count_repeats(texts: pa.Array) -> dict[str, np.ndarray]:

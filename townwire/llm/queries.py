@@ -14,7 +14,7 @@ from townwire.llm.importance import resample
 from townwire.llm.jaccard_join import jaccard_join
 from townwire.llm.language_model import score_documents, train_language_model
 from townwire.llm.packing import Packing, pack_documents
-from townwire.llm.quality_rules import judge_quality
+from townwire.llm.quality_rules import fit_bands, judge_quality
 from townwire.llm.sharding import shuffle_into_shards
 from townwire.llm.token_files import read_token_files, write_token_files
 from townwire.llm.toxicity import fit_toxicity, score_toxicity
@@ -151,5 +151,10 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts of words and repeats, its compression ratios, and the verdict."""
-    return judge_quality(_documents(spark, data_dir))
+    """Every document's counts of words and repeats, its compression ratios, and the verdict.
+
+    The limits for the ratios are fitted on all the documents that are labelled good.
+    """
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    good = as_lookup(labels.where("quality = 1").select("doc_id"))
+    return judge_quality(docs, fit_bands(docs.join(good, "doc_id", "left_semi")))
