@@ -99,6 +99,13 @@ def test_links_are_counted_between_documents_not_sets(spark):
     assert counts == list(enumerate([2, 2, 3, 1, 0, 0, 0]))
 
 
+@pytest.mark.parametrize("block_sets", [1024, 4])
+def test_links_are_all_counted_though_fewer_connect_the_group(spark, block_sets):
+    texts = [f"{prose(200, 1)} {number}" for number in range(12)]
+    joined = jaccard_join(documents(spark, enumerate(texts)), 3, 0.9, block_sets=block_sets)
+    assert values(joined.link_counts(), "doc_id", "n_links") == [(n, 11) for n in range(12)]
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     docs = documents(spark, [*odd_rows(), (11, prose(40_000, 2) + " more"), (4, "A lesser text")])
     expected = documents(spark, [row for row in set(odd_rows()) if row[0] not in (5, 8)])

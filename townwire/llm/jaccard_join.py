@@ -14,10 +14,10 @@ holds the corpus, so the sets are first routed to cells, such that every similar
 Shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cache, partial
 from itertools import batched, groupby, pairwise
 
 import numpy as np
@@ -52,11 +52,13 @@ _SEARCHED = pa.schema(
 class JaccardJoin:
     """``members`` has each ``doc_id`` with ``n_shingles`` and the ``representative`` of its set.
 
-    ``links`` has the ``similarity`` of representatives ``left_id < right_id``.
+    ``links`` has the ``similarity`` of representatives ``left_id < right_id``, for enough pairs to
+    connect every component. ``all_links()`` has it for every similar pair.
     """
 
     members: DataFrame
     links: DataFrame
+    all_links: Callable[[], DataFrame]
 
     def components(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the lowest id it can reach."""
@@ -67,10 +69,13 @@ class JaccardJoin:
         )
 
     def link_counts(self) -> DataFrame:
-        """Each ``doc_id`` with ``n_links``, its number of partners, if ``every_link`` was kept."""
+        """Each ``doc_id`` with ``n_links``, its exact number of partners.
+
+        A join made without ``every_link`` searches its cells again for this, at that option's cost.
+        """
         sizes = self.members.groupBy("representative").count()
         ends = "stack(2, left_id, right_id, right_id, left_id) AS (own, representative)"
-        partners = skew_join(self.links.selectExpr(ends), sizes, "representative")
+        partners = skew_join(self.all_links().selectExpr(ends), sizes, "representative")
         totals = (
             sizes.union(partners.select("own", "count"))
             .groupBy("representative")
@@ -125,11 +130,15 @@ def _join(
     suspects = texts.join(as_lookup(_suspects(distinct)), "doc_id")
     sets = stage(suspects.withColumn("shingles", shingles("text")).drop("text"))
     cells = stage(_split_cells(_cells(sets, least), block_sets))
-    links = _links(cells, sets.select("doc_id", "shingles"), least, every_link, block_sets)
+
+    @cache
+    def links(every: bool) -> DataFrame:
+        return stage(_links(cells, sets.select("doc_id", "shingles"), least, every, block_sets))
+
     members = profiles.join(copies, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(representative, doc_id) AS representative"
     )
-    return JaccardJoin(members, stage(links))
+    return JaccardJoin(members, links(every_link), partial(links, True))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
