@@ -1,3 +1,5 @@
+import uuid
+
 import hypothesis
 import pytest
 
@@ -42,3 +44,12 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """``tmp_path`` under an address that only Hadoop's mount table can resolve."""
+    name = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.m{name}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.parent.as_uri())
+    return f"viewfs://m{name}/data/{tmp_path.name}"

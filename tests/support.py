@@ -1,5 +1,6 @@
 """Helpers for building small tables and for comparing results."""
 
+import csv
 import json
 import os
 import random
@@ -138,8 +139,18 @@ def files_under(folder: Path) -> dict[Path, int]:
 
 def data_files(spark: SparkSession, location: Path | str) -> list[Path]:
     """The current data files of a location, in reading order."""
-    folders = current_paths(spark, str(location))
-    return [path for folder in folders for path in sorted(Path(folder).rglob("part-*"))]
+    paths = map(Path, current_paths(spark, str(location)))
+    return [file for it in paths for file in (sorted(it.rglob("part-*")) if it.is_dir() else [it])]
+
+
+def json_records(spark: SparkSession, location: Path) -> list[dict]:
+    return [json.loads(line) for path in data_files(spark, location) for line in path.open()]
+
+
+def csv_lines(spark: SparkSession, location: Path, separator: str = ",") -> list[list[str]]:
+    csv.field_size_limit(10**8)
+    files = (path.open(newline="") for path in data_files(spark, location))
+    return [line for file in files for line in list(csv.reader(file, delimiter=separator))[1:]]
 
 
 def _comparable(value: object) -> object:

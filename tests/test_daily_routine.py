@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_dir, difference, rows_of, sql_rows, values
+from tests.support import data_dir, difference, json_records, rows_of, sql_rows, values
 from townwire import cli
 from townwire.plans import collection, gazetteer
 from townwire.plans.ingest import ARCHIVE
@@ -49,6 +49,7 @@ def test_ingesting_in_steps_gives_the_same_archive(spark, ingested_in_two_steps,
     statement = getattr(ingests_sql, f"INGEST_{source.upper()}")
     expected = sql_rows(data_dir(), f"SELECT {', '.join(COMPARED[source])} FROM ({statement})")
     assert difference(rows_of(found), expected) == ""
+    assert len(json_records(spark, ingested_in_two_steps / source / "archive")) == expected.total()
 
 
 def test_the_report_after_an_ingest_describes_the_written_files(spark, ingested_in_two_steps):
@@ -88,7 +89,7 @@ def test_one_municipality_gets_its_own_street_list(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    [*cli.REWRITES, "refresh-videos", "merge-gazetteer", "import-posts", "export-archives"],
+    [*cli.REWRITES, "refresh-videos", "merge-gazetteer", "import-posts", "export-tables"],
 )
 def test_a_command_commits_its_output_once(spark, tmp_path, command):
     assert cli.main([command, data_dir("sf0.001"), str(tmp_path)], spark) == 0

@@ -3,13 +3,18 @@
 import csv
 import io
 import json
+from collections import Counter
+from itertools import starmap
 
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests.support import data_files, files_under, rows_of, table, values
 from townwire.schemas import REGISTRY_LINE, VIDEO_LINE
 from townwire.sources import archives, files, formats
+from townwire.sources.paths import Files
 from townwire.sources.store import Store, Table, current_paths
 
 NOTES = {"n": "bigint", "text": "string"}
@@ -35,8 +40,8 @@ def test_a_commit_replaces_and_appends(spark, tmp_path):
     assert values(Store(spark, tmp_path).read(FIRST), "n", "text") == [(None, "A")]
     assert values(files.read_json_snapshot(spark, tmp_path / "second", NOTES), "text") == ["a", "b"]
     assert values(earlier.read(FIRST), "text") == ["a"]
-    assert store.superseded_folders() == earlier.folders(FIRST.name)
-    assert earlier.superseded_folders() == []
+    assert store.superseded_paths() == earlier.paths(FIRST.name)
+    assert earlier.superseded_paths() == []
 
 
 def test_a_failed_write_publishes_none_of_its_commit(spark, tmp_path):
@@ -166,6 +171,44 @@ def test_a_windows_csv_keeps_its_line_breaks_and_drops_bad_counts(spark, tmp_pat
     ]
 
 
+CELLS = st.tuples(st.text('aé ,;"\r\n\\#', max_size=4), st.booleans())
+RECORDS = st.tuples(st.lists(CELLS, max_size=4), st.sampled_from(["\n", "\r\n"]))
+
+
+@pytest.mark.parametrize("dialect", [formats.COMMA, formats.SEMICOLON_BOM, formats.REGISTRY_FILE])
+@given(st.lists(st.tuples(st.lists(RECORDS, max_size=12), st.booleans()), min_size=40, max_size=40))
+@example([([([("1", False), ("x", False)], "\r\n"), ([("3\n", True), ("z", False)], "\n")], False)])
+@example([([([("1", False), ("x\r", True)], end) for end in ("\r\n", "\n", "\r\n")], True)])
+def test_any_mix_of_line_ends_reads_as_in_the_standard_library(
+    spark, tmp_path_factory, dialect, contents
+):
+    def cell(value: str, quoted: bool) -> str:
+        needs_quotes = quoted or set(value) & set('"\r\n' + dialect.separator)
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    folder, expected = tmp_path_factory.mktemp("csv"), []
+    for number, (records, last_line_ends) in enumerate(contents):
+        text = "".join(dialect.separator.join(starmap(cell, cells)) + end for cells, end in records)
+        text = text if last_line_ends else text.rstrip("\r\n")
+        lines = csv.reader(io.StringIO(text, newline=""), delimiter=dialect.separator)
+        expected += (tuple(it or None for it in [*line, ""][:2]) for line in lines if line)
+        header = "\ufeff" * dialect.bom + f"a{dialect.separator}b\r\n" * dialect.header
+        (folder / f"{number}.csv").write_bytes((header + text).encode(dialect.encoding))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Files, "read_bytes")
+        found = files.read_csv_table(spark, folder, {"a": "string", "b": "string"}, dialect)
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert Counter(values(found, "b")) == Counter(last for _, last in expected)
+    assert found.count() == len(expected)
+
+
+def test_one_registry_file_may_mix_line_ends_and_lack_the_last(spark, tmp_path):
+    towns = ["SÉ\r\n", "B\n", '"C\r"\r\n', "\r\n", '"D\nD"']
+    (tmp_path / "mixed.txt").write_bytes("".join(";" * 16 + it for it in towns).encode("latin-1"))
+    found = values(files.read_postal_registry(spark, tmp_path), "cpalf")
+    assert found == [None, "B", "C\r", "D\nD", "SÉ"]
+
+
 def test_each_registry_file_may_have_its_own_line_ends(spark, tmp_path):
     towns = ["AAA\r\n", "BBB\n", '"C\r\nC"\r\n', '"D\r"\n', "EEE\r\n" + ";" * 16 + "FFF"]
     for number, town in enumerate(towns):

@@ -3,16 +3,17 @@
 All posts, accounts and addresses here are made up.
 """
 
-import csv
 import json
 
 import pytest
 
 from tests.support import (
+    csv_lines,
     data_dir,
     data_files,
     feed,
     files_under,
+    json_records,
     landed,
     page,
     sql_rows,
@@ -21,12 +22,11 @@ from tests.support import (
 )
 from townwire import cli
 from townwire.operators import archives
-from townwire.operators.nesting import MAX_GATHERED_COMMENTS, Posts
+from townwire.operators.nesting import MAX_GATHERED_COMMENTS
 from townwire.operators.runs import failure_streaks
 from townwire.plans import accounts, bluesky, collection, exports, gazetteer, news, reddit, youtube
 from townwire.plans.ingest import ARCHIVE, QUARANTINE, ingest_counts
 from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
-from townwire.plans.upserts import UpsertedArchive
 from townwire.queries import ingests_sql
 from townwire.schemas import INPUT_TABLES, POST, conform
 from townwire.sources.paths import Files
@@ -37,16 +37,6 @@ def rows(spark, name: str, *records: dict):
     return table(spark, INPUT_TABLES[name], records)
 
 
-def json_records(spark, location) -> list[dict]:
-    return [json.loads(line) for path in data_files(spark, location) for line in path.open()]
-
-
-def csv_lines(spark, location, separator: str = ",") -> list[list[str]]:
-    csv.field_size_limit(10**8)
-    files = (path.open(newline="") for path in data_files(spark, location))
-    return [line for file in files for line in list(csv.reader(file, delimiter=separator))[1:]]
-
-
 def stop_before_publishing(job) -> None:
     def stop(*_):
         raise InterruptedError
@@ -99,6 +89,7 @@ def test_bluesky_retries_failed_threads_and_survives_a_stop(spark, tmp_path):
         ("b", "b", []),
         ("c", "old 1", None),
     ]
+    assert tuple(ingest_counts(result).first()) == (2, 1, 3)
     assert set(first_files) < set(data_files(spark, tmp_path / "archive"))
     assert [(line[2], line[5]) for line in csv_lines(spark, tmp_path / "export")] == [
         ("a", "[@ana: um (Likes: 2)] | [@ana: dois (Likes: 2)]"),
@@ -136,6 +127,8 @@ def test_reddit_keeps_a_history_and_lets_a_later_repost_win(spark, tmp_path):
         ("b", "Deleted", ["um", "dois!"]),
         ("o", None, None),
     ]
+    written = json_records(spark, tmp_path / "archive")
+    assert sorted(record["platform_id"] for record in written) == ["b", "o"]
     store = Store(spark, tmp_path)
     assert values(store.read(reddit.HISTORY), "platform_id") == ["a", "b", "b", "o"]
     assert values(store.read(reddit.MARKS), "municipality", "mark") == [("Alvor", 102), ("Sé", 100)]
@@ -166,28 +159,6 @@ def test_a_viral_reddit_thread_stays_whole_and_breadth_first(spark, tmp_path):
     assert [len(record["comments"]) for record in history] == [2, size, size]
 
 
-@pytest.mark.parametrize("compact_every, rewriting_runs", [(1, [3, 5, 6]), (2, [5]), (32, [])])
-def test_replacing_posts_leaves_earlier_files_alone(spark, tmp_path, compact_every, rewriting_runs):
-    def posts(run: int, *titles: str | None):
-        records = (dict(record_no=n, title=it, run_id=run) for n, it in enumerate(titles))
-        return table(spark, POST, records)
-
-    store, expected = Store(spark, tmp_path), dict.fromkeys([None, "a", "b"], 0)
-    earlier = posts(0, None, "a", "a", "b")
-    archive = UpsertedArchive(store, earlier, ["title", "author"], compact_every)
-    for run, titles in enumerate([["b", "c"], ["d"], [None, "d", "e"], ["f"], ["d"], ["a"]], 1):
-        files_before = set(data_files(spark, tmp_path / "archive"))
-        store.commit(*archive.upsert(Posts(posts(run, *titles)))[1])
-        expected |= dict.fromkeys(titles, run)
-        if run in rewriting_runs:
-            assert len(json_records(spark, tmp_path / "archive")) == len(expected)
-        else:
-            assert files_before < set(data_files(spark, tmp_path / "archive"))
-        assert values(archive.posts().records, "title", "run_id") == list(expected.items())
-    assert values(archive.keys(), "title") == list(expected)
-    assert all(path.endswith(".parquet") for path in archive.keys().inputFiles())
-
-
 def test_a_jobs_own_archive_is_refused_as_a_starting_table(spark, tmp_path):
     with pytest.raises(ValueError, match="its folder as the output"):
         bluesky.ingest_bluesky(landed(spark), tmp_path, Store(spark, tmp_path).read(ARCHIVE))
@@ -301,48 +272,6 @@ def test_a_viral_video_is_one_record_in_the_archive_and_the_reports(spark, tmp_p
     assert len(csv_lines(spark, tmp_path / "sheet" / "export")) == 2
 
 
-def test_a_viral_bluesky_post_is_one_record_and_one_row_of_the_sheet(spark, tmp_path):
-    def pages(run: int, uri: str, texts: list[str]):
-        replies = [{"post": {"record": {"text": text}, "like_count": 1}} for text in texts]
-        found = {"posts": [{"uri": uri, "record": {"text": 'a,"b"\nç'}}]}
-        return landed(
-            spark,
-            page(2 * run, "bluesky search", found, run_id=run),
-            page(2 * run + 1, "bluesky thread", {"thread": {"replies": replies}}, run_id=run)
-            | {"parent_key": uri},
-        )
-
-    texts = [f'{n}, "olá"\n' for n in range(25_000)]
-    bluesky.ingest_bluesky(pages(1, "viral", texts), tmp_path)
-    result = bluesky.ingest_bluesky(pages(2, "quiet", texts[:2]), tmp_path)
-
-    written = json_records(spark, tmp_path / "archive")
-    assert [[it["text"] for it in post["comments"]] for post in written] == [texts, texts[:2]]
-    assert written[0]["comments"][:2] == written[1]["comments"]
-    assert csv_lines(spark, tmp_path / "export") == [
-        ["", "", 'a,"b"\nç', "", "", " | ".join(f"[@None: {text} (Likes: 1)]" for text in some)]
-        for some in (texts, texts[:2])
-    ]
-    assert tuple(ingest_counts(result).first()) == (1, 1, 2)
-
-
-def test_a_viral_post_outlives_the_replacement_of_another_snapshot(spark, tmp_path):
-    size = MAX_GATHERED_COMMENTS + 1
-    comments = {"data": [{"like_count": n} for n in range(size)]}
-    first = landed(
-        spark,
-        page(1, "instagram media", {"data": [{"id": "viral"}] * 2}),
-        page(2, "instagram comments", comments, parent_key="viral"),
-    )
-    accounts.ingest_instagram(first, tmp_path)
-    for town, expected in (("Sé", [[], *[list(range(size))] * 2]), ("Alvor", [[], []])):
-        later = page(3, "instagram media", {"data": [{"id": "a"}]}, run_id=2, municipality=town)
-        archive = accounts.ingest_instagram(landed(spark, later), tmp_path).archive
-        written = json_records(spark, tmp_path / "archive")
-        assert [[it["likes"] for it in post["comments"]] for post in written] == expected
-        assert values(archive.nested(), "comments.likes") == expected
-
-
 def test_a_video_that_a_later_refresh_does_not_sight_is_kept(spark, tmp_path):
     for run, name in enumerate("ab", 1):
         details = page(run, "youtube videos", {"items": [{"id": name}]}, run_id=run)

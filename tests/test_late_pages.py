@@ -46,7 +46,7 @@ def test_a_late_feed_is_stored(daily):
     assert values(daily("news", [on_time], [late]).archive.records, "link") == ["link1", "link2"]
 
 
-def test_a_late_listing_meets_its_own_mark_and_late_comments_are_set_aside(spark, daily, tmp_path):
+def test_a_late_listing_meets_its_own_mark_and_late_comments_their_post(spark, daily, tmp_path):
     def listing(fetch_id: int, run: int, *posts: tuple) -> dict:
         items = [dict(zip(("id", "title", "created_utc"), post)) for post in posts]
         return page(fetch_id, "reddit hot", {"items": items}, run_id=run, page_no=fetch_id)
@@ -61,7 +61,11 @@ def test_a_late_listing_meets_its_own_mark_and_late_comments_are_set_aside(spark
     assert values(result.history.records, "platform_id") == ["a", "b", "c", "d", "repost"]
     assert values(result.archive.records, "platform_id") == ["a", "b", "d", "repost"]
     store = Store(spark, tmp_path / "out")
-    assert values(store.read(QUARANTINE), "fetch_id", "reason") == [(4, "late_comment")]
+    for posts in (result.history, result.archive):
+        commented = posts.records.where("n_comments > 0")
+        assert values(commented, "platform_id", "comments.comment_id") == [("b", ["x"])]
+    assert values(result.added.records, "platform_id") == ["d"]
+    assert store.read(QUARANTINE).isEmpty()
     assert values(store.read(reddit.MARKS), "mark") == [30]
 
 

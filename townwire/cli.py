@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from townwire.operators.nesting import Posts
 from townwire.operators.periods import SearchCalendar
 from townwire.operators.runs import SUCCEEDED
-from townwire.plans import collection, exports, gazetteer, takeover
+from townwire.plans import collection, daily, exports, gazetteer, handover, takeover
 from townwire.plans.news import backfill_news
 from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
-from townwire.plans.upserts import COMPACT_EVERY
 from townwire.plans.warehouse import import_post_tables
 from townwire.plans.youtube import refresh_stored_videos
 from townwire.platforms.youtube import ARCHIVE_CAP
@@ -79,11 +78,12 @@ def _show(*tables: DataFrame) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    upserts = {"compact_every": args.compact_every}
-    settings = {"bluesky": upserts, "reddit": upserts, "youtube": {"cap": args.video_cap}}
-    report = collection.run_all_ingests(
-        spark, args.data, args.output, args.sources, args.only_new, settings
-    )
+    settings = {"youtube": {"cap": args.video_cap}}
+    places = (args.data, args.output, args.sources)
+    if args.day:
+        report = daily.ingest_day(spark, args.day, *places, settings)
+    else:
+        report = collection.run_all_ingests(spark, *places, args.only_new, settings)
     _show(report)
     return 0 if report.where(f"status <> '{SUCCEEDED}'").isEmpty() else 1
 
@@ -139,6 +139,11 @@ def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(taken.groupBy("target").count(), set_aside.groupBy("name", "reason").count())
 
 
+def _take_over_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
+    snapshots = takeover.take_over_snapshots(spark, args.root, args.output)
+    _show(snapshots.records.groupBy("dataset").count())
+
+
 def _input(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame | Posts:
     """An input table. With ``--ingested``, an ingest's archives stand in for the stored one."""
     if name == "post_archive" and args.ingested:
@@ -147,8 +152,26 @@ def _input(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFram
 
 
 def _export_archives(spark: SparkSession, args: argparse.Namespace) -> None:
-    takeover.export_collector_archives(_input(spark, args, "post_archive"), args.output)
-    print(*current_paths(spark, f"{args.output}/{takeover.ARRAY_FILES.name}"))
+    if args.ingested:
+        others = [source for source in collection.JOBS if source != "reddit"]
+        history = collection.read_reddit_history(spark, args.data)
+        stored = collection.read_all_posts(spark, args.data, others).union(history)
+        handover.export_account_snapshots(stored, args.output)
+    else:
+        stored = read_table(spark, args.data, "post_archive")
+    handover.export_collector_archives(stored, args.output)
+    handover.export_clean_reddit_archive(stored, args.output)
+
+
+def _export_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = {name: read_optional_table(spark, args.data, name) for name in handover.STORED_TABLES}
+    if args.ingested:
+        stored |= collection.read_flat_tables(spark, args.data)
+        stored["post_archive"] = collection.read_all_archives(spark, args.data, ["news"])
+    if args.streets:
+        stored["stored_streets"] = gazetteer.read_gazetteer(spark, args.streets)
+    entries = handover.export_collector_tables(*stored.values(), args.output)
+    _show(entries.groupBy("name").count())
 
 
 def _import_posts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,6 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument(
         "--only-new", action="store_true", help="read only the runs that have gained pages"
     )
+    command.add_argument(
+        "--day", type=date.fromisoformat, help="the same, up to the end of this UTC landing day"
+    )
     command.add_argument(
         "--video-cap",
         type=int,
@@ -197,12 +223,6 @@ def _parser() -> argparse.ArgumentParser:
         const=ARCHIVE_CAP,
         help="admit videos only until a municipality has this many, %(const)s unless given",
     )
-    command.add_argument(
-        "--compact-every",
-        type=int,
-        default=COMPACT_EVERY,
-        help="clear replaced posts out of the JSON files after this many runs that replace one",
-    )
 
     command = job("backfill-news", _backfill, "fill the news archive with months of history")
     command.add_argument("--start", type=date.fromisoformat, default=SearchCalendar.history_start)
@@ -211,7 +231,9 @@ def _parser() -> argparse.ArgumentParser:
     job("refresh-videos", _refresh_videos, "let the newest details replace the stored videos")
     job("import-posts", _import_posts, "write keyed tables of all stored posts and comments")
 
-    on_archives = [job("export-archives", _export_archives, "write archives as the collectors did")]
+    command = job("export-tables", _export_tables, "write the collectors' tables and state files")
+    command.add_argument("--streets", help="a gazetteer to take the street lists from")
+    on_archives = [command, job("export-archives", _export_archives, "write their JSON archives")]
     for name, (_, table, summary) in REWRITES.items():
         command = job(name, _rewrite, summary)
         if table == "post_archive":
@@ -242,6 +264,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("data", help="folder of the input tables to write")
     command.set_defaults(run=_take_over)
 
+    summary = "turn collectors' Instagram and Threads files into snapshots"
+    command = commands.add_parser("take-over-snapshots", help=summary)
+    command.add_argument("root", help="folder that holds one folder per municipality")
+    command.add_argument("output", help="folder of the ingests' outputs")
+    command.set_defaults(run=_take_over_snapshots)
+
     command = commands.add_parser("stream", help="run a streaming job on an inbox of Parquet files")
     command.add_argument("name", choices=STREAMS)
     command.add_argument("inbox", help="folder in which the files land")

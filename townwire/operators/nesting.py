@@ -6,7 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townwire.functions.records import comment_of, list_length, metrics_of, render_comments
+from townwire.functions.records import (
+    COMMENT_SEPARATOR,
+    comment_of,
+    list_length,
+    metrics_of,
+    render_comment,
+    render_comments,
+)
 from townwire.operators.joins import Keys, as_list, skew_join, split_by_size
 from townwire.operators.keys import union_all
 from townwire.operators.ordering import number_rows
@@ -58,6 +65,10 @@ class Posts:
             return self.records
         return self.records.where("list_id IS NULL").drop("list_id")
 
+    def long(self) -> "Posts":
+        """The posts whose comments are kept in ``long_lists``."""
+        return self.with_records(self.records.where("list_id IS NOT NULL"))
+
     def long_rows(self) -> DataFrame:
         """``comment_rows`` for the posts with long lists alone."""
         return skew_join(self.long_lists, self.records, "list_id").drop("list_id")
@@ -159,16 +170,16 @@ def comment_rows(archive: DataFrame) -> DataFrame:
     )
 
 
-def spliced(record: Column, comment: Column, separator: str, closing: str) -> Column:
-    """For each of ``Posts.long_rows``, its fragment of the text of the whole post.
+def spliced(record: Column, comment: Column) -> Column:
+    """For each of ``Posts.long_rows``, its fragment of the JSON text of the whole post.
 
-    ``record`` is that text without any comments, which belong just before its ``closing``.
+    ``record`` is that text without any comments, whose empty list must be its last value.
     """
-    opening = F.left(record, F.length(record) - len(closing))
+    opening, closing = F.left(record, F.length(record) - 2), "]}"
     return F.concat(
-        F.when(F.expr("comment_no = 1"), opening).otherwise(separator),
+        F.when(F.expr("comment_no = 1"), opening).otherwise(""),
         comment,
-        F.when(F.expr("comment_no = n_comments"), closing).otherwise(""),
+        F.when(F.expr("comment_no = n_comments"), closing).otherwise(","),
     )
 
 
@@ -187,15 +198,29 @@ def unnest_comments(posts: Posts, *keep: str) -> DataFrame:
     )
 
 
-def post_sheet_columns() -> list[Column]:
-    """A record's cells in the post sheet, the last of them all its comments as one text."""
-    plain = ("created_at", "author", "text", "metrics.likes", "metrics.replies")
-    return [*map(F.col, plain), render_comments("comments").alias("comments")]
+def flat_post_export(archive: DataFrame | Posts, *keep: str) -> DataFrame:
+    """The post sheet: one row per record, with its comments rendered as one text.
 
+    A long list is rendered in blocks by many tasks. Only their texts meet, to become its cell.
+    """
 
-def flat_post_export(archive: DataFrame, *keep: str) -> DataFrame:
-    """The post sheet: one row per record, with its comments rendered as one text."""
-    return archive.select(*keep, *post_sheet_columns())
+    def joined(order: str) -> Column:
+        texts = F.sort_array(F.collect_list(F.struct(order, "cell")))["cell"]
+        return F.array_join(texts, COMMENT_SEPARATOR).alias("cell")
+
+    posts = Posts.of(archive)
+    plain = (*keep, "created_at", "author", "text", "metrics.likes", "metrics.replies")
+    sheet = posts.ordinary().select(*plain, render_comments("comments").alias("comments"))
+    if posts.long_lists is None:
+        return sheet
+    cells = (
+        posts.long_lists.withColumn("cell", render_comment(F.col("comment")))
+        .groupBy("list_id", F.expr(f"comment_no DIV {MAX_GATHERED_COMMENTS} AS block"))
+        .agg(joined("comment_no"))
+        .groupBy("list_id")
+        .agg(joined("block"))
+    )
+    return sheet.union(posts.long().records.join(cells, "list_id").select(*plain, "cell"))
 
 
 def as_posts(stored: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from townwire.session import checkpoint
 from townwire.sources import endpoints
 from townwire.sources.endpoints import Endpoint
 from townwire.sources.formats import COMMA_BOM
-from townwire.sources.post_tables import read_posts, write_posts
+from townwire.sources.post_tables import read_posts, replace_posts
 from townwire.sources.store import Store, Table
 
 EXPORT = Table("export", COMMENT_SHEET, COMMA_BOM)
@@ -48,7 +48,7 @@ def _replace_snapshots(
         fresh = build_posts(*(accounts.in_runs(delivery.pages(kind), runs) for kind in kinds))
         kept = skew_join(stored.records, runs, "municipality", "left_anti")
         snapshot = stored.with_records(kept).union(fresh)
-        changes += write_posts(ARCHIVE, snapshot, keeps_old=False)
+        changes += replace_posts(store, ARCHIVE, snapshot)
         if export:
             changes.append(EXPORT.replace(unnest_comments(snapshot)))
     store.commit(*changes)

@@ -1,15 +1,17 @@
 """The Bluesky ingest job."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from townwire.operators.keys import require_key
+from townwire.operators.keys import require_key, union_all
+from townwire.operators.nesting import flat_post_export
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend, starting_records
-from townwire.plans.upserts import COMPACT_EVERY, UpsertedArchive
+from townwire.plans.upserts import UpsertedArchive
 from townwire.platforms import bluesky
 from townwire.schemas import INGEST_STATE, POST_SHEET
 from townwire.sources.endpoints import BLUESKY_SEARCH, BLUESKY_THREAD
 from townwire.sources.formats import COMMA
-from townwire.sources.post_tables import write_post_sheet
 from townwire.sources.store import Store, Table
 
 EXPORT = Table("export", POST_SHEET, COMMA)
@@ -21,30 +23,41 @@ def ingest_bluesky(
     output: str,
     archive: DataFrame | None = None,
     state: DataFrame | None = None,
-    compact_every: int = COMPACT_EVERY,
+    day: date | None = None,
 ) -> IngestResult:
     """Add the unseen posts, with their replies, to the archive, the flat export and the seen ids.
 
-    A new post replaces a stored one of the same id (for ``compact_every`` see ``UpsertedArchive``).
-    ``archive`` and ``state`` are what the job starts from while ``output`` holds none of its own.
+    A new post replaces a stored one of the same id. ``archive`` and ``state`` are what the job
+    starts from while ``output`` holds none of its own. For ``day`` see ``Delivery``.
+
+    When a page lands late, give its run again. Late replies reach their post in the archive; its
+    row in the export stays as it was appended.
     """
     store = Store(pages.sparkSession, output)
-    delivery = Delivery(pages, BLUESKY_SEARCH, BLUESKY_THREAD)
+    delivery = Delivery(pages, BLUESKY_SEARCH, BLUESKY_THREAD, day=day)
     earlier = starting_records(store, archive, bluesky.SOURCE)
-    keyed = require_key(earlier, "platform_id")
-    stored = UpsertedArchive(store, keyed, "platform_id", compact_every)
-    existing = stored.keys() if store.has(ARCHIVE) else earlier
+    stored = UpsertedArchive(store, require_key(earlier, "platform_id"), "platform_id")
+    existing = stored.entries() if store.has(ARCHIVE) else earlier
     seen = bluesky.seen_ids(store.read(SEEN, state))
 
     listed, threads = delivery.sightings(BLUESKY_SEARCH), delivery.pages(BLUESKY_THREAD)
-    sightings = bluesky.new_sightings(listed, threads, seen, measure=store.has(SEEN))
-    new = bluesky.bluesky_posts(sightings, threads).checkpoint()
+    sightings = [bluesky.new_sightings(listed, threads, seen, measure=store.has(SEEN))]
+    if store.has(ARCHIVE):
+        sightings.append(bluesky.with_late_replies(listed, threads, existing))
+    wanted = union_all(*sightings, rank="kind_no").selectExpr("*", "kind_no = 0 AS is_new")
+    posts = bluesky.bluesky_posts(wanted, threads, keep=["is_new"]).checkpoint()
 
     changes = delivery.quarantine(store)
-    if not new.records.isEmpty():
-        new_ids = new.records.withColumnRenamed("platform_id", "seen_id")
-        new, upserts = stored.upsert(new)
-        sheet = write_post_sheet(EXPORT, new, keeps_old=True)
-        changes += [*upserts, sheet, extend(store, SEEN, seen, new_ids)]
+    has_new = not posts.records.where("is_new").isEmpty()
+    if has_new or not posts.records.isEmpty():
+        posts, upserts = stored.upsert(posts)
+        changes += upserts
+    new = posts.with_records(posts.records.where("is_new").drop("is_new"))
+    if has_new:
+        changes += [
+            EXPORT.append(flat_post_export(new)),
+            extend(store, SEEN, seen, new.records.withColumnRenamed("platform_id", "seen_id")),
+            *delivery.note_arrivals(new.records),
+        ]
     store.commit(*changes)
-    return IngestResult(existing, new, stored.posts(), archive_keys=stored.keys())
+    return IngestResult(existing, new, stored.posts(), archive_keys=stored.entries())

@@ -8,18 +8,22 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townwire.operators.archives import combine_archives
+from townwire.operators.keys import apply_overrides, union_all
 from townwire.operators.nesting import Posts
+from townwire.operators.ordering import number_rows
 from townwire.operators.runs import FAILED, SUCCEEDED
 from townwire.plans.accounts import ingest_facebook, ingest_instagram, ingest_threads
-from townwire.plans.bluesky import ingest_bluesky
+from townwire.plans.bluesky import SEEN, ingest_bluesky
 from townwire.plans.ingest import ARCHIVE, IngestResult, ingest_counts
 from townwire.plans.news import ingest_news
-from townwire.plans.reddit import ingest_reddit
-from townwire.plans.youtube import ingest_youtube
+from townwire.plans.reddit import HISTORY, MARKS, ingest_reddit
+from townwire.plans.youtube import COMMENTS, VIDEOS, ingest_youtube, stored_lines
 from townwire.schemas import ddl
 from townwire.session import checkpoint, run_together
+from townwire.sources.landing import landed_by
 from townwire.sources.post_tables import read_posts
 from townwire.sources.store import Store, Table
 from townwire.sources.tables import read_optional_table, read_table
@@ -27,6 +31,8 @@ from townwire.sources.tables import read_optional_table, read_table
 log = logging.getLogger(__name__)
 
 ACTIVE_SOURCES = ("bluesky", "news", "reddit", "youtube")
+# The sources whose collectors keep a snapshot file that can be exported and taken over.
+SNAPSHOT_SOURCES = ("instagram", "threads")
 
 # Each source's job, and the input table that each of its further arguments takes.
 JOBS: dict[str, tuple[Callable[..., IngestResult], dict[str, str]]] = {
@@ -90,15 +96,23 @@ def ingest_source(
     if not only_new:
         return job(pages, output=output, **inputs, **settings)
 
-    landed = checkpoint(pages.where(pages.source == source).groupBy("run_id").count())
-    grown = [row.run_id for row in landed.subtract(Store(spark, output).read(PAGES_READ)).collect()]
+    own = landed_by(pages, settings.get("day")).where(pages.source == source)
+    landed, read = checkpoint(own.groupBy("run_id").count()), Store(spark, output).read(PAGES_READ)
+    grown = [row.run_id for row in landed.subtract(read).collect()]
     result = job(pages.where(pages.run_id.isin(grown)), output=output, **inputs, **settings)
     # Noted after the job's own commit. A stop in between only makes it find nothing new next time.
     if grown:
-        Store(spark, output).commit(PAGES_READ.replace(landed))
+        Store(spark, output).commit(PAGES_READ.replace(apply_overrides(read, landed, "run_id")))
     return result
 
 
+def ingest_snapshots(spark: SparkSession, data_dir: str, output: str) -> Posts:
+    """Ingest the ``SNAPSHOT_SOURCES`` side by side, and return their snapshots together."""
+    ingest = partial(ingest_source, spark, data_dir=data_dir)
+    jobs = (partial(ingest, source, output=f"{output}/{source}") for source in SNAPSHOT_SOURCES)
+    return Posts.union(*(result.archive for result in run_together(spark, jobs)))
+
+
 def read_all_posts(spark: SparkSession, output: str, sources: Sequence[str] = tuple(JOBS)) -> Posts:
     """The archives under the output of ``run_all_ingests`` as one, ready for the exports."""
     stores = (Store(spark, f"{output}/{name}") for name in sources)
@@ -112,6 +126,25 @@ def read_all_archives(
     return read_all_posts(spark, output, sources).nested()
 
 
+def read_reddit_history(spark: SparkSession, output: str) -> Posts:
+    """The raw history under the output of ``run_all_ingests``, numbered latest run first."""
+    history = read_posts(Store(spark, f"{output}/reddit"), HISTORY)
+    order = [F.desc_nulls_last("run_id"), "fetch_id", "pos", "record_no"]
+    return history.with_records(number_rows(history.records, (), order, "record_no"))
+
+
+def read_flat_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The video and comment tables and the state under that output, by their names as inputs."""
+    bluesky, reddit, youtube = (
+        Store(spark, f"{output}/{name}") for name in ("bluesky", "reddit", "youtube")
+    )
+    return {
+        "stored_videos": stored_lines(youtube, VIDEOS),
+        "stored_comments": stored_lines(youtube, COMMENTS),
+        "ingest_state": union_all(bluesky.read(SEEN), reddit.read(MARKS)),
+    }
+
+
 def _attempt(ingest: Callable[[str], IngestResult], source: str) -> dict[str, object]:
     entry = dict.fromkeys(RUN_LOG.schema) | {"source": source, "started_at": datetime.now(UTC)}
     start = time.monotonic()

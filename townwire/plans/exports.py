@@ -8,7 +8,7 @@ from townwire.operators.ordering import number_sorted
 from townwire.platforms.unified import unify_posts
 from townwire.schemas import POST_SHEET
 from townwire.sources.formats import COMMA, JSON_LINES, PARQUET
-from townwire.sources.post_tables import write_post_sheet, write_sorted_posts
+from townwire.sources.post_tables import replace_sorted_posts
 from townwire.sources.store import Store, Table, table_for
 
 
@@ -32,10 +32,9 @@ def write_common_posts(pages: DataFrame, output: str) -> DataFrame:
 
 def export_flat_posts(archive: DataFrame | Posts, output: str) -> DataFrame:
     """Write the post sheet as CSV, and return its rows with their ``record_no``."""
-    posts = Posts.of(archive)
-    sheet = write_post_sheet(Table("export", POST_SHEET, COMMA), posts, keeps_old=False)
-    Store(posts.records.sparkSession, output).commit(sheet)
-    return flat_post_export(posts.nested(), "record_no")
+    sheet = flat_post_export(archive, "record_no")
+    Store(sheet.sparkSession, output).commit(Table("export", POST_SHEET, COMMA).replace(sheet))
+    return sheet
 
 
 def compact_archive(archive: DataFrame | Posts, output: str) -> DataFrame:
@@ -47,5 +46,5 @@ def compact_archive(archive: DataFrame | Posts, output: str) -> DataFrame:
     store = Store(posts.records.sparkSession, output)
     ordered = archives.newest_first(archives.drop_repeats(posts.records), "record_no", "dataset")
     table = table_for(posts.ordinary(), "archive", JSON_LINES, "dataset")
-    store.commit(write_sorted_posts(table, posts.with_records(ordered)))
+    store.commit(replace_sorted_posts(table, posts.with_records(ordered)))
     return posts.with_records(number_sorted(ordered, "dataset", "sort_no", measure=True)).nested()

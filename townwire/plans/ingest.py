@@ -5,10 +5,12 @@ commit. A job that stops leaves no trace, and one that is run again finds nothin
 """
 
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townwire.functions.dates import utc_day
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import require_key, union_all
 from townwire.operators.nesting import Posts, as_posts
@@ -29,6 +31,15 @@ QUARANTINE = Table(
         "reason": "string",
     },
 )
+# The sightings that a day's ingest has added, each with the comments that it had after that day.
+ARRIVALS = Table(
+    "arrivals",
+    {
+        **{name: POST[name] for name in ("fetch_id", "pos", "source", "run_id", "platform_id")},
+        "added_on": "date",
+        "first_comments": "bigint",
+    },
+)
 _UNSOUND = -1
 
 
@@ -36,14 +47,20 @@ class Delivery:
     """The landed pages of one source, parsed once and kept for all the steps of a job.
 
     Each endpoint's pages lie in Parquet files of their own, so a step reads only what it needs.
+
+    The delivery of a ``day`` is the pages that had landed by its end. A request then accepts its
+    sound page of the earliest day, so that no later day can overturn what an earlier one has read.
     """
 
-    def __init__(self, pages: DataFrame, *endpoints: Endpoint):
+    def __init__(self, pages: DataFrame, *endpoints: Endpoint, day: date | None = None):
         own = pages.where(F.col("source").isin(*{endpoint.source for endpoint in endpoints}))
-        settled = landing.settle_requests(landing.parse_pages(own, endpoints))
+        first_by = {} if day is None else {"landed_on": utc_day("landed_at")}
+        own = landing.landed_by(own, day).withColumns(first_by)
+        parsed = landing.parse_pages(own, endpoints, keep=list(first_by))
+        settled = landing.settle_requests(parsed, list(first_by)).drop(*first_by)
         shelves = (f"WHEN {it.condition} THEN {place}" for place, it in enumerate(endpoints))
         shelf = f"CASE WHEN fault IS NOT NULL THEN {_UNSOUND} {' '.join(shelves)} END AS shelf"
-        self._endpoints = endpoints
+        self._endpoints, self._day = endpoints, day
         self._settled = stage(settled.selectExpr("*", shelf), "shelf")
 
     def _shelf(self, number: int) -> DataFrame:
@@ -70,6 +87,13 @@ class Delivery:
             rejects = skew_join(rejects, earlier, place, "left_anti", nulls_match=True)
         return [] if rejects.isEmpty() else [QUARANTINE.append(rejects)]
 
+    def note_arrivals(self, added: DataFrame) -> list[Change]:
+        """Enter the records that a day's delivery has added in ``ARRIVALS``."""
+        if self._day is None:
+            return []
+        noted = {"added_on": F.lit(self._day), "first_comments": F.col("n_comments")}
+        return [ARRIVALS.append(added.withColumns(noted))]
+
 
 @dataclass(frozen=True)
 class IngestResult:

@@ -1,5 +1,7 @@
 """The news ingest job, for the latest feeds and for history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,7 @@ def _insert(
     changes = delivery.quarantine(store, unusable.withColumnRenamed("problem", "reason"))
     if has_new:
         changes += [ARCHIVE.replace(merged), ARCHIVE_CSV.replace(merged)]
+        changes += delivery.note_arrivals(new)
     store.commit(*changes)
     return IngestResult(existing, Posts(new), Posts(merged))
 
@@ -68,14 +71,16 @@ def ingest_news(
     downloads: DataFrame,
     output: str,
     archive: DataFrame | None = None,
+    day: date | None = None,
 ) -> IngestResult:
     """Insert the articles behind unseen feed links. A stored link is never changed.
 
     The archive is written newest first, as JSON and as CSV, and ``record_no`` is a record's place
     in it. ``archive`` is what the job starts from as long as ``output`` holds none of its own.
+    For ``day`` see ``Delivery``.
     """
     store = Store(pages.sparkSession, output)
-    delivery = Delivery(pages, NEWS_FEED)
+    delivery = Delivery(pages, NEWS_FEED, day=day)
     candidates = _entries(delivery).where("problem IS NULL")
     return _insert(store, delivery, candidates, links, downloads, archive)
 

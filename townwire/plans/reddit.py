@@ -1,23 +1,24 @@
 """The Reddit ingest job."""
 
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from townwire.operators.joins import skew_join
 from townwire.operators.keys import details_for_ids, keep_first, union_all
 from townwire.operators.marks import passes_mark, with_mark_before
 from townwire.operators.nesting import Posts
 from townwire.plans.ingest import ARCHIVE, Delivery, IngestResult, extend, starting_records
-from townwire.plans.upserts import COMPACT_EVERY, UpsertedArchive
+from townwire.plans.upserts import UpsertedArchive
 from townwire.platforms import reddit
 from townwire.schemas import INGEST_STATE, POST
-from townwire.session import checkpoint
+from townwire.session import checkpoint, run_together
 from townwire.sources import landing
 from townwire.sources.endpoints import REDDIT_COMMENTS, REDDIT_LISTING
 from townwire.sources.formats import JSON_LINES
-from townwire.sources.post_tables import read_posts, write_posts
+from townwire.sources.post_tables import IndexedPosts, read_posts
 from townwire.sources.store import Store, Table
 
 HISTORY = Table("history", POST, JSON_LINES)
@@ -52,57 +53,70 @@ def _by_request(rows: DataFrame, taken: DataFrame, how: str) -> DataFrame:
     return skew_join(rows.selectExpr("*", _REQUEST), taken.select(*key).dropna(), key, how)
 
 
+def _with_late_comments(
+    sightings: DataFrame, comment_pages: DataFrame, taken: DataFrame, history: IndexedPosts
+) -> DataFrame:
+    """The sightings in the history, each with its ``part``, that have gained a page of comments."""
+    gained = _by_request(comment_pages.where("array_size(items) > 0"), taken, "left_anti")
+    families = gained.selectExpr("parent_key AS item_id", "run_id", "municipality")
+    concerned = checkpoint(details_for_ids(sightings, families, landing.FAMILY))
+    stored = history.entries().select(*landing.ARRIVAL, "part")
+    return skew_join(stored, concerned, landing.ARRIVAL, measure=True)
+
+
 def ingest_reddit(
     pages: DataFrame,
     output: str,
     archive: DataFrame | None = None,
     state: DataFrame | None = None,
-    compact_every: int = COMPACT_EVERY,
+    day: date | None = None,
 ) -> RedditIngestResult:
     """Ingest the posts past each municipality's mark, and move the marks.
 
     The history keeps every sighting. The archive keeps one post per title, author and url, the
-    newest (for ``compact_every`` see ``UpsertedArchive``). ``archive`` and ``state`` are what the
-    job starts from as long as ``output`` holds none of its own.
+    newest. ``archive`` and ``state`` are what the job starts from as long as ``output`` holds none
+    of its own. For ``day`` see ``Delivery``.
 
     When a page lands late, give its run again. A late listing is held against the mark from before
-    its own run, so its posts are stored. Late comments on a post that is stored already are
-    quarantined as ``late_comment``.
+    its own run, so its posts are stored. Late comments reach their post in both tables.
     """
     store = Store(pages.sparkSession, output)
-    delivery = Delivery(pages, REDDIT_LISTING, REDDIT_COMMENTS)
+    delivery = Delivery(pages, REDDIT_LISTING, REDDIT_COMMENTS, day=day)
     earlier = starting_records(store, archive, reddit.SOURCE)
-    clean = UpsertedArchive(store, earlier, reddit.STORY, compact_every)
-    existing = clean.keys() if store.has(ARCHIVE) else earlier
+    clean = UpsertedArchive(store, earlier, reddit.STORY)
+    history = IndexedPosts(store, HISTORY, landing.ARRIVAL)
+    existing = clean.entries() if store.has(ARCHIVE) else earlier
 
     marks = reddit.stored_marks(store.read(MARKS, state))
-    taken, sighted = store.read(TAKEN, marks), delivery.sightings(REDDIT_LISTING)
+    taken = store.read(TAKEN, marks)
+    sighted, comments = delivery.sightings(REDDIT_LISTING), delivery.pages(REDDIT_COMMENTS)
     tested = with_mark_before(sighted, taken, "municipality", "created_utc")
-    passed = tested.where(passes_mark("created_utc"))
-    fresh = checkpoint(_by_request(passed, taken, "left_anti"))
-    new = reddit.reddit_posts(fresh, delivery.pages(REDDIT_COMMENTS)).checkpoint()
-    added = new.with_records(keep_first(new.records, reddit.STORY, landing.latest_run_first()))
-
-    unusable = _unusable(delivery.items(REDDIT_LISTING))
-    if store.has(TAKEN):
-        stored = _by_request(passed, taken, "left_semi")
-        stored = stored.selectExpr("item_id AS parent_key", "run_id", "municipality")
-        comments = _by_request(delivery.items(REDDIT_COMMENTS), taken, "left_anti")
-        late = details_for_ids(comments, stored, stored.columns)
-        unusable = union_all(unusable, late.withColumn("reason", F.lit("late_comment")))
-    changes = delivery.quarantine(store, unusable)
-    if not fresh.isEmpty():
-        added, upserts = clean.upsert(added)
-        history = new if store.has(HISTORY) else Posts(earlier).union(new)
-        accepted = union_all(*map(delivery.pages, (REDDIT_LISTING, REDDIT_COMMENTS)))
+    sightings = [_by_request(tested.where(passes_mark("created_utc")), taken, "left_anti")]
+    if store.has(HISTORY):
+        sightings.append(_with_late_comments(sighted, comments, taken, history))
+    wanted = union_all(*sightings, rank="kind_no").selectExpr("*", "kind_no = 0 AS is_new")
+    wanted = checkpoint(wanted)
+    posts = reddit.reddit_posts(wanted, comments, keep=["is_new"]).checkpoint()
+    best = posts.with_records(keep_first(posts.records, reddit.STORY, landing.latest_run_first()))
+
+    changes = delivery.quarantine(store, _unusable(delivery.items(REDDIT_LISTING)))
+    if not wanted.isEmpty():
+        if store.has(HISTORY):
+            record = partial(history.exchange, wanted.where("NOT is_new"), posts)
+        else:
+            record = partial(history.exchange, None, Posts(earlier).union(posts))
+        (best, upserts), recorded = run_together(store.spark, [partial(clean.upsert, best), record])
+        accepted = union_all(delivery.pages(REDDIT_LISTING), comments)
         newest = "array_max(filter(items, it -> it.item_id <> '').created_utc) AS mark"
         untaken = _by_request(accepted, taken, "left_anti").selectExpr("*", newest)
         changes += [
             *upserts,
-            *write_posts(HISTORY, history, keeps_old=True),
+            *recorded,
             extend(store, TAKEN, taken, untaken),
             MARKS.replace(reddit.past_the_mark(sighted, marks)[1]),
+            *delivery.note_arrivals(posts.records.where("is_new")),
         ]
     store.commit(*changes)
-    history = read_posts(store, HISTORY) if store.has(HISTORY) else Posts(earlier)
-    return RedditIngestResult(existing, added, clean.posts(), history, archive_keys=clean.keys())
+    added = best.with_records(best.records.where("is_new").drop("is_new"))
+    raw = read_posts(store, HISTORY) if store.has(HISTORY) else Posts(earlier)
+    return RedditIngestResult(existing, added, clean.posts(), raw, archive_keys=clean.entries())

@@ -1,18 +1,21 @@
-"""Moving from single-machine collectors, and still serving those who read their archives."""
+"""Moving from single-machine collectors: their files become what the jobs start from."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townwire.functions.records import as_json
+from townwire.functions.records import list_length
 from townwire.operators.joins import skew_join
-from townwire.operators.keys import union_all
-from townwire.operators.nesting import Posts, spliced
+from townwire.operators.nesting import Posts
 from townwire.operators.ordering import total_before
-from townwire.schemas import INPUT_TABLES
-from townwire.session import checkpoint, stage
+from townwire.plans.ingest import ARCHIVE
+from townwire.schemas import INPUT_TABLES, POST, conform
+from townwire.session import checkpoint, run_together, stage
 from townwire.sources import collectors
-from townwire.sources.collectors import COMMENT_FIELDS, SHAPES, FileShape
-from townwire.sources.formats import TEXT_FILES
+from townwire.sources.collectors import SNAPSHOT_FILES, TABLE_FILES, Catalog
+from townwire.sources.post_tables import read_posts, replace_posts
 from townwire.sources.store import Store, Table
 
 # ``pos`` is null for a whole file.
@@ -24,13 +27,8 @@ QUARANTINE = Table(
         **dict.fromkeys(("municipality", "name", "reason", "payload"), "string"),
     },
 )
-ARRAY_FILES = Table(
-    "files",
-    {"path": "string", "text": "string", "record_no": "bigint", "comment_no": "bigint"},
-    TEXT_FILES,
-)
-# The shape in which each dataset is exported.
-EXPORTED = {it.platform: it for name, it in SHAPES.items() if name == f"{it.platform}_posts.json"}
+# The same beside a snapshot, whose ingest keeps a quarantine of its own.
+FILE_QUARANTINE = Table("file_quarantine", QUARANTINE.schema)
 
 
 def take_over(spark: SparkSession, files: DataFrame | str, data_dir: str) -> DataFrame:
@@ -41,20 +39,13 @@ def take_over(spark: SparkSession, files: DataFrame | str, data_dir: str) -> Dat
     entries go to ``quarantine``. Another take-over replaces the tables, so nothing is doubled.
     Returns the entries that were taken (see ``collector_entries``).
     """
-    if not isinstance(files, DataFrame):
-        files = collectors.read_collector_folders(spark, files)
-    entries = stage(collectors.collector_entries(files), "target")
+    entries = stage(_entries(spark, files, TABLE_FILES), "target")
     taken = entries.where("reason IS NULL")
-
-    sizes = checkpoint(taken.groupBy("file_id").agg(F.expr("max(pos) + 1 AS size")))
-    offsets = checkpoint(total_before(sizes, (), "file_id", "size", "earlier").drop("size"))
     described = {
-        "record_no": F.expr("earlier + pos + 1"),
-        "line_no": F.expr("earlier + pos + 1"),
-        "dataset": F.col("platform"),
+        "line_no": F.col("record_no"),
         "source": F.expr("if(target = 'ingest_state', platform, source)"),
     }
-    stored = skew_join(taken, offsets, "file_id", measure=True).withColumns(described)
+    stored = _as_records(taken).withColumns(described)
     tables = (
         Table(target, INPUT_TABLES[target]).replace(stored.where(F.col("target") == target))
         for target in collectors.TARGETS
@@ -63,60 +54,46 @@ def take_over(spark: SparkSession, files: DataFrame | str, data_dir: str) -> Dat
     return taken
 
 
-def export_collector_archives(archive: DataFrame | Posts, output: str) -> DataFrame:
-    """Replace the table ``files`` with ``<municipality>/<dataset>_posts.json`` arrays.
+def take_over_snapshots(spark: SparkSession, files: DataFrame | str, output: str) -> Posts:
+    """Write the Instagram and Threads files as snapshots, where ``run_all_ingests`` keeps them.
 
-    Each holds its records in ``record_no`` order, in its platform's own shape. Datasets without a
-    shape are skipped. A file is one task's work, but it is streamed, and so is a long comment
-    list. Returns every written ``element`` with ``municipality``, ``dataset`` and ``record_no``.
+    ``files`` is as for ``take_over``. A municipality's posts replace those of an earlier take-over,
+    but not a snapshot that an ingest has brought. The ingests keep them until a run brings posts.
+    What cannot be used goes to each source's ``file_quarantine``. Returns both sources' snapshots.
     """
-    posts = Posts.of(archive)
-    posts = posts.with_records(posts.records.where(F.col("dataset").isin(*EXPORTED)))
-    folder = collectors.folder_name(F.coalesce("municipality", F.lit("")))
-    path = F.format_string("%s/%s_posts.json", folder, "dataset").alias("path")
-    element = _by_dataset({name: _record_text(shape) for name, shape in EXPORTED.items()})
-
-    fragments = posts.ordinary().select(path, "record_no", element.alias("text"))
-    if posts.long_lists is not None:
-        comments = {name: _comment(shape, F.col("comment")) for name, shape in EXPORTED.items()}
-        comment = _by_dataset({name: as_json(value) for name, value in comments.items()})
-        text = spliced(element, comment, separator=",", closing="]}").alias("text")
-        fragments = union_all(
-            fragments, posts.long_rows().select(path, "record_no", "comment_no", text)
-        )
-    framed = _as_arrays(fragments, posts.records.select(path, "record_no"))
-    Store(framed.sparkSession, output).commit(ARRAY_FILES.replace(framed))
-    return posts.nested().select("municipality", "dataset", "record_no", element.alias("element"))
-
-
-def _as_arrays(fragments: DataFrame, records: DataFrame) -> DataFrame:
-    """Put the brackets and commas of each file's array between the fragments of its records."""
-    ends = checkpoint(
-        records.groupBy("path").agg(
-            F.expr("min(record_no) AS first_no"), F.expr("max(record_no) AS last_no")
-        )
-    )
-    lead = r"CASE WHEN comment_no > 1 THEN '' WHEN record_no = first_no THEN '[\n' ELSE ',\n' END"
-    closings = ends.selectExpr(
-        "path", "last_no AS record_no", f"{2**63 - 1} AS comment_no", r"'\n]\n' AS text"
-    )
-    placed = skew_join(union_all(fragments, closings), ends, "path", measure=True)
-    return placed.withColumn("text", F.concat(F.expr(lead), "text"))
+    entries = stage(_entries(spark, files, SNAPSHOT_FILES), "platform")
+    records = _as_records(entries.where("reason IS NULL"), ["platform", "municipality"])
+    counted = records.withColumn("n_comments", list_length("comments"))
 
+    def take(source: str) -> Posts:
+        store = Store(spark, f"{output}/{source}")
+        stored, is_own = read_posts(store, ARCHIVE), F.col("platform") == source
+        offered = conform(counted.where(is_own), POST)
+        taken = _elsewhere(offered, stored.records.where("run_id IS NOT NULL"))
+        snapshot = stored.with_records(_elsewhere(stored.records, taken)).union(Posts(taken))
+        unusable = FILE_QUARANTINE.replace(entries.where(is_own).where("reason IS NOT NULL"))
+        store.commit(*replace_posts(store, ARCHIVE, snapshot), unusable)
+        return read_posts(store, ARCHIVE)
 
-def _by_dataset(texts: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("dataset") == name, text) for name, text in texts.items()))
+    sources = (shape.platform for shape in SNAPSHOT_FILES.shapes.values())
+    return Posts.union(*run_together(spark, (partial(take, source) for source in sources)))
 
 
-def _comment(shape: FileShape, stored: Column) -> Column:
-    keys = shape.names("comment")
-    return F.struct(*(stored[COMMENT_FIELDS.get(key, key)].alias(key) for key in keys))
+def _entries(spark: SparkSession, files: DataFrame | str, catalog: Catalog) -> DataFrame:
+    if not isinstance(files, DataFrame):
+        files = collectors.read_collector_folders(spark, files, catalog)
+    return collectors.collector_entries(files, catalog)
 
 
-def _record_text(shape: FileShape) -> Column:
-    comments = F.transform("comments", lambda stored: _comment(shape, stored))
-    nested = {
-        "metrics": F.struct(*(F.col(f"metrics.{key}") for key in shape.names("metrics"))),
-        "comments": F.coalesce(comments, F.array()) if shape.comment else F.array(),
-    }
-    return as_json(F.struct(*(nested.get(key, F.col(key)).alias(key) for key in shape.names())))
+def _as_records(taken: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Add ``dataset``, and a ``record_no`` that keeps each file's order and is unique per group."""
+    sizes = checkpoint(taken.groupBy(*group, "file_id").agg(F.expr("max(pos) + 1 AS size")))
+    offsets = total_before(sizes, group, "file_id", "size", "earlier").select("file_id", "earlier")
+    numbered = {"record_no": F.expr("earlier + pos + 1"), "dataset": F.col("platform")}
+    return skew_join(taken, checkpoint(offsets), "file_id", measure=True).withColumns(numbered)
+
+
+def _elsewhere(records: DataFrame, others: DataFrame) -> DataFrame:
+    """The records of the municipalities in which ``others`` has none."""
+    towns = checkpoint(others.select("municipality").distinct())
+    return skew_join(records, towns, "municipality", "left_anti", measure=True)

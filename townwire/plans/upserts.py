@@ -1,21 +1,17 @@
 """Archives that hold one post per key, in which a new post replaces the stored one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from townwire.operators.joins import Keys, as_list, skew_join
 from townwire.operators.keys import keep_first, union_all
 from townwire.operators.nesting import Posts
-from townwire.plans.ingest import ARCHIVE, extend
-from townwire.schemas import POST, conform
+from townwire.plans.ingest import ARCHIVE
 from townwire.session import checkpoint
-from townwire.sources.post_tables import mark_replaced, read_posts, replacements_of, write_posts
-from townwire.sources.store import Change, Store, Table
-
-# Of the runs that replace a post, one in this many rewrites the archive without the old versions.
-COMPACT_EVERY = 32
+from townwire.sources.post_tables import IndexedPosts, read_posts
+from townwire.sources.store import Change, Store
 
-_ARRIVAL = {"run_id": "bigint", "fetch_id": "bigint", "pos": "int"}
 # The lowest wins: the latest run, then the first to arrive, and last a record without a run.
 _RANK = "struct(run_id IS NULL, -run_id, fetch_id, pos)"
 
@@ -23,21 +19,16 @@ _RANK = "struct(run_id IS NULL, -run_id, fetch_id, pos)"
 class UpsertedArchive:
     """The ``ARCHIVE`` of a store, or the records to ``start_from`` until a run brings a post.
 
-    Those may repeat a key, and only the first of each is taken over. The keys are also kept in a
-    narrow Parquet table. A later run reads only that, appends its posts and notes the keys that
-    they replace, so it costs what it brings. Until the next compaction the JSON files still hold
-    the replaced records, which ``read_posts`` leaves out. With ``compact_every=1`` they never do.
+    Those may repeat a key, and only the first of each is taken over. After every commit the JSON
+    files hold exactly one record per key. A later run reads only the archive's index, appends its
+    posts, and rewrites no files but those that hold a post which it replaces.
     """
 
-    def __init__(
-        self, store: Store, start_from: DataFrame, keys: Keys, compact_every: int = COMPACT_EVERY
-    ):
+    def __init__(self, store: Store, start_from: DataFrame, keys: Keys):
         self._store = store
         self._start_from = start_from
         self._keys = as_list(keys)
-        self._compact_every = compact_every
-        columns = {key: POST[key] for key in self._keys} | _ARRIVAL | {"replaces": "boolean"}
-        self._key_table = Table("archive_keys", columns)
+        self._stored = IndexedPosts(store, ARCHIVE, keys)
 
     def posts(self) -> Posts:
         """The archive as of the store's last commit."""
@@ -45,48 +36,25 @@ class UpsertedArchive:
             return read_posts(self._store, ARCHIVE)
         return Posts(keep_first(self._start_from, self._keys, ["record_no"]))
 
-    def keys(self) -> DataFrame:
-        """The keys of ``posts``, one row per post."""
-        return self._versions().where("replaces IS NULL").select(*self._keys)
+    def entries(self) -> DataFrame:
+        """One row per post of ``posts``, with its keys, place of arrival and ``n_comments``."""
+        return self._stored.entries() if self._store.has(ARCHIVE) else self.posts().records
 
     def upsert(self, new: Posts) -> tuple[Posts, list[Change]]:
         """Of ``new`` posts with distinct keys, those that go in, and the changes that put them in.
 
-        A post from a late page does not replace one that outranks it.
+        A post from a late page does not replace one that outranks it, but a sighting that is given
+        again replaces its own earlier record.
         """
         if not self._store.has(ARCHIVE):
             both = union_all(new.records, self._start_from, rank="origin")
             firsts = keep_first(both, self._keys, ["origin", "record_no"])
-            merged = new.with_records(checkpoint(firsts))
-            keys = self._key_table.replace(merged.records)
-            return new, [*write_posts(ARCHIVE, merged, keeps_old=False), keys]
-
-        versions = self._versions()
-        rivals = self._match(versions, new.records.select(*self._keys), "left_semi")
-        best = checkpoint(rivals.groupBy(*self._keys).agg(F.expr(f"min({_RANK}) AS rival")))
-        placed = conform(new.records, dict(new.records.dtypes) | _ARRIVAL)
-        ranked = self._match(placed, best, "left").where(f"rival IS NULL OR {_RANK} < rival")
-        replaces = F.when(F.isnotnull("rival"), True)
-        winners = new.with_records(checkpoint(ranked.withColumn("replaces", replaces)))
-        keys = extend(self._store, self._key_table, versions, winners.records)
-        return winners, [*self._put_in(winners), keys]
-
-    def _put_in(self, winners: Posts) -> list[Change]:
-        replaced = winners.records.where("replaces").select(*self._keys)
-        if replaced.isEmpty():
-            return write_posts(ARCHIVE, winners, keeps_old=True)
-        if len(self._store.folders(replacements_of(ARCHIVE).name)) + 1 < self._compact_every:
-            retired = mark_replaced(self._store, ARCHIVE, replaced)
-            return [*write_posts(ARCHIVE, winners, keeps_old=True), retired]
-        stored = self.posts()
-        kept = stored.with_records(self._match(stored.records, replaced, "left_anti"))
-        return write_posts(ARCHIVE, kept.union(winners), keeps_old=False)
-
-    def _versions(self) -> DataFrame:
-        """One row for every record that the archive has ever taken in."""
-        if self._store.has(self._key_table):
-            return self._store.read(self._key_table)
-        return conform(self.posts().records, self._key_table.schema)
-
-    def _match(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return skew_join(stored, keys, self._keys, how, nulls_match=True, measure=True)
+            return new, self._stored.exchange(None, new.with_records(firsts))
+
+        match = partial(skew_join, keys=self._keys, nulls_match=True)
+        challengers = new.records.selectExpr(*self._keys, f"{_RANK} AS challenger")
+        rivals = match(self.entries(), challengers, measure=True)
+        rivals = checkpoint(rivals.selectExpr("*", f"challenger <= {_RANK} AS gives_way"))
+        staying = rivals.where("NOT gives_way").select(*self._keys)
+        winners = new.with_records(match(new.records, staying, how="left_anti"))
+        return winners, self._stored.exchange(rivals.where("gives_way"), winners)

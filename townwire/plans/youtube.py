@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from townwire.schemas import STORED_COMMENTS, STORED_VIDEOS, conform
 from townwire.session import checkpoint, run_together
 from townwire.sources import endpoints, landing
 from townwire.sources.formats import COMMA_LOSSLESS
-from townwire.sources.post_tables import read_posts, write_posts
+from townwire.sources.post_tables import read_posts, replace_posts
 from townwire.sources.store import Store, Table
 
 # A table of many files has no order of its own, so each line carries its ``line_no``. ``run_id``
@@ -37,7 +38,8 @@ def _working_copy(table: Table) -> Table:
     return Table(f"{table.name}_parquet", table.schema)
 
 
-def _stored_lines(store: Store, table: Table, otherwise: DataFrame | None) -> DataFrame:
+def stored_lines(store: Store, table: Table, otherwise: DataFrame | None = None) -> DataFrame:
+    """The lines of ``VIDEOS`` or ``COMMENTS``, or ``otherwise`` if it was never written."""
     copy = _working_copy(table)
     return store.read(copy) if store.has(copy) else store.read(table, otherwise)
 
@@ -55,12 +57,15 @@ def ingest_youtube(
     videos: DataFrame | None = None,
     comments: DataFrame | None = None,
     cap: int | None = None,
+    day: date | None = None,
 ) -> VideoIngestResult:
     """Append new videos and their unseen comments to the flat tables, and rebuild the archive.
 
     Stored videos are not refreshed (see ``refresh_stored_videos``). ``videos`` and ``comments`` are
     what the job starts from as long as ``output`` holds none of its own. With ``cap``, search
     results are admitted only until their municipality has that many videos.
+
+    With a ``day`` (see ``Delivery``) that adds no line, an existing archive is left as it is.
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(
@@ -69,9 +74,10 @@ def ingest_youtube(
         endpoints.YOUTUBE_VIDEOS,
         endpoints.YOUTUBE_THREADS,
         endpoints.YOUTUBE_REPLIES,
+        day=day,
     )
-    videos = _stored_lines(store, VIDEOS, videos)
-    comments = _stored_lines(store, COMMENTS, comments)
+    videos = stored_lines(store, VIDEOS, videos)
+    comments = stored_lines(store, COMMENTS, comments)
 
     searched = admitted = delivery.items(endpoints.YOUTUBE_SEARCH)
     if cap is not None:
@@ -94,11 +100,18 @@ def ingest_youtube(
         ],
     )
 
-    for table, stored, new in ((VIDEOS, videos, new_videos), (COMMENTS, comments, new_comments)):
-        if not (store.has(table) and new.isEmpty()):
-            changes += (extend(store, form, stored, new) for form in (table, _working_copy(table)))
-    posts = youtube.youtube_posts(videos.union(new_videos), comments.union(new_comments))
-    store.commit(*changes, *write_posts(ARCHIVE, posts, keeps_old=False))
+    appended = [
+        extend(store, form, stored, new)
+        for table, stored, new in ((VIDEOS, videos, new_videos), (COMMENTS, comments, new_comments))
+        if not (store.has(table) and new.isEmpty())
+        for form in (table, _working_copy(table))
+    ]
+    if appended or day is None or not store.has(ARCHIVE):
+        all_comments = comments.union(new_comments)
+        posts = youtube.youtube_posts(videos.union(new_videos), all_comments)
+        changes += replace_posts(store, ARCHIVE, posts)
+        changes += delivery.note_arrivals(youtube.with_comment_totals(found, all_comments))
+    store.commit(*changes, *appended)
     archive = read_posts(store, ARCHIVE)
     new_ids = found.selectExpr("video_id AS platform_id")
     added = archive.with_records(details_for_ids(archive.records, new_ids, "platform_id"))
@@ -109,7 +122,7 @@ def ingest_youtube(
 def rebuild_youtube_archive(videos: DataFrame, comments: DataFrame, output: str) -> Posts:
     """Replace the nested archive with one built from the two flat tables, and return it."""
     store = Store(videos.sparkSession, output)
-    store.commit(*write_posts(ARCHIVE, youtube.youtube_posts(videos, comments), keeps_old=False))
+    store.commit(*replace_posts(store, ARCHIVE, youtube.youtube_posts(videos, comments)))
     return read_posts(store, ARCHIVE)
 
 
@@ -123,7 +136,7 @@ def refresh_stored_videos(
     holds no table of its own.
     """
     store = Store(pages.sparkSession, output)
-    stored = _stored_lines(store, VIDEOS, videos)
+    stored = stored_lines(store, VIDEOS, videos)
     details = landing.unnest_pages(pages, [endpoints.YOUTUBE_VIDEOS])
     merged = checkpoint(youtube.refresh_videos(stored, details))
     inserted = _as_next_lines(merged.where("line_no IS NULL"), landing.ARRIVAL, merged)

@@ -1,5 +1,7 @@
 """Bluesky: search results, each with a thread page that holds its replies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,30 @@ def new_sightings(
     return first_unseen(complete, seen, "item_id", ARRIVAL, measure)
 
 
-def bluesky_posts(sightings: DataFrame, thread_pages: DataFrame) -> Posts:
+def _visible_replies(thread_pages: DataFrame) -> DataFrame:
+    return landing.unnest_items(thread_pages).where("has_post")
+
+
+def with_late_replies(
+    sightings: DataFrame, thread_pages: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """The sightings that were archived with fewer replies than the thread pages hold for them.
+
+    ``stored`` has the archived posts' places of arrival and ``n_comments``. Only those of the
+    pages' own runs are read, so the filter spares the scan almost all of its files.
+    """
+    runs = thread_pages.selectExpr("min(run_id)", "max(run_id)").first()
+    archived = stored.where(F.col("run_id").between(*runs)).select(*ARRIVAL, "n_comments")
+    replies = _visible_replies(thread_pages).withColumn("item_id", F.col("parent_key"))
+    totals = replies.groupBy(*FAMILY).count()
+    counted = sightings.join(archived, list(ARRIVAL)).join(totals, list(FAMILY))
+    return counted.where("count > n_comments").select(*sightings.columns)
+
+
+def bluesky_posts(sightings: DataFrame, thread_pages: DataFrame, keep: Sequence[str] = ()) -> Posts:
     """Archive records of distinct posts with their direct replies, without the blocked ones."""
-    visible = landing.unnest_items(thread_pages).where("has_post")
-    nested = with_paged_comments(sightings, visible, posts_repeat=False)
-    return as_records(nested, SOURCE, metrics_of(likes="likes", replies="comment_count"))
+    nested = with_paged_comments(sightings, _visible_replies(thread_pages), posts_repeat=False)
+    return as_records(nested, SOURCE, metrics_of(likes="likes", replies="comment_count"), keep)
 
 
 def page_yield(pages: DataFrame, state: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reddit: listings read past a high-water mark, each post with a tree of comments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +55,8 @@ def tree_nodes(items: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def reddit_posts(sightings: DataFrame, comment_pages: DataFrame) -> Posts:
-    """Archive records with their comments breadth first, and each sighting's place of arrival."""
+def reddit_posts(sightings: DataFrame, comment_pages: DataFrame, keep: Sequence[str] = ()) -> Posts:
+    """Archive records with their comments breadth first, and any ``keep`` columns."""
     wanted = sightings.selectExpr("item_id AS parent_key", "run_id", "municipality")
     items = unnest_items(details_for_ids(comment_pages, wanted, wanted.columns))
     comment = comment_of(
@@ -66,7 +68,7 @@ def reddit_posts(sightings: DataFrame, comment_pages: DataFrame) -> Posts:
     posts = sightings.withColumns(normalized_fields() | described)
     metrics = metrics_of(upvotes="likes", comments="comment_count")
     nested = attach_comments(posts, lists, viral, TREE)
-    return as_records(nested, SOURCE, metrics, ["fetch_id", "pos"])
+    return as_records(nested, SOURCE, metrics, keep)
 
 
 def posts_lost_to_mark(sightings: DataFrame, state: DataFrame, archive: DataFrame) -> DataFrame:

@@ -146,6 +146,16 @@ def youtube_posts(videos: DataFrame, comments: DataFrame) -> Posts:
     return as_records(nested, SOURCE, metrics)
 
 
+def with_comment_totals(videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each sighted video's place of arrival, ``source``, ``platform_id`` and ``n_comments``."""
+    return videos.join(comments.groupBy("video_id").count(), "video_id", "left").selectExpr(
+        *ARRIVAL,
+        f"'{SOURCE}' AS source",
+        "video_id AS platform_id",
+        "coalesce(count, 0) AS n_comments",
+    )
+
+
 def refresh_videos(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     """Upsert: each video's newest sighting, or else its stored line, and the ``action`` taken.
 

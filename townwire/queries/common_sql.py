@@ -86,8 +86,7 @@ def _feed_field(name: str) -> str:
     return f"'{name}', nullif({stripped(text)}, '')"
 
 
-# Defines fetches, accepted, sound_items, items, sound_sightings and sightings.
-LANDING = rf"""
+_FETCHES = r"""
 fetches AS (
     SELECT *, CASE
         WHEN status IS NULL THEN 'no_response'
@@ -97,9 +96,10 @@ fetches AS (
             ELSE 'malformed' END
         WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
         WHEN list_contains(json_keys(body), 'error') THEN 'api_error' END AS fault
-    FROM (SELECT *, try_cast(payload AS JSON) AS body FROM (SELECT DISTINCT * FROM landed_pages))),
-accepted AS (
-    SELECT * FROM fetches WHERE fault IS NULL {first_per(f"{CRAWL}, page_no", "fetch_id")}),
+    FROM (SELECT *, try_cast(payload AS JSON) AS body
+          FROM (SELECT DISTINCT * FROM landed_pages)))"""
+
+_ITEMS = rf"""
 item_lists AS (
     SELECT fetch_id, {CRAWL}, page_no, fetched_at, CASE
         WHEN endpoint = 'news feed' THEN list_transform(
@@ -159,3 +159,12 @@ sound_sightings AS (
         'bluesky search', 'reddit hot', 'reddit controversial', 'youtube videos', 'news feed',
         'facebook posts', 'instagram media', 'threads posts')),
 sightings AS (SELECT * FROM sound_sightings WHERE fetch_id IN (SELECT fetch_id FROM accepted))"""
+
+
+def landing(first_by: str) -> str:
+    """Defines fetches, accepted, sound_items, items, sound_sightings and sightings."""
+    accepted = f"FROM fetches WHERE fault IS NULL {first_per(f'{CRAWL}, page_no', first_by)}"
+    return f"{_FETCHES}, accepted AS ({accepted}), {_ITEMS}"
+
+
+LANDING = landing("fetch_id")

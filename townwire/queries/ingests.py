@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from townwire.operators.keys import union_all
 from townwire.operators.nesting import Posts, unnest_comments
-from townwire.plans import collection
+from townwire.operators.runs import FAILED
+from townwire.plans import collection, daily
 from townwire.plans.ingest import IngestResult
 from townwire.plans.quality import report_quality
 from townwire.plans.youtube import VideoIngestResult
 from townwire.platforms.youtube import ARCHIVE_CAP
 from townwire.session import run_together, work_folder
-from townwire.sources.tables import read_optional_table
+from townwire.sources.tables import read_optional_table, read_table
 
 _REDDIT_COLUMNS = (
     "title",
@@ -187,6 +188,16 @@ def run_all_ingests(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("source", "status", "error", "existing", "added", "accumulated", "seconds")
 
 
+def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landing days in turn, and report when each sighting and its comments came."""
+    output = work_folder(spark, "days")
+    for day in daily.landing_days(read_table(spark, data_dir, "landed_pages")):
+        log = daily.ingest_day(spark, day, data_dir, output)
+        if failed := log.where(log.status == FAILED).first():
+            raise RuntimeError(f"Ingesting {failed.source} failed on {day}: {failed.error}")
+    return daily.read_arrivals(spark, output)
+
+
 def quality_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily routine: ingest the active sources, then profile the archives that they leave."""
     jobs = (partial(_ingest, spark, data_dir, source) for source in collection.ACTIVE_SOURCES)

@@ -7,6 +7,7 @@ from townwire.queries.common_sql import (
     count_at,
     epoch_text,
     first_per,
+    landing,
     parsed_time,
     publisher,
 )
@@ -205,3 +206,95 @@ SELECT p.municipality, post_no, coalesce(n, 0) AS reply_no, p.id AS platform_id,
        c.item ->> 'username' AS reply_author, c.item ->> 'text' AS reply_text,
        c.item ->> 'permalink' AS reply_url, {count_at("like_count", "c.item")} AS reply_likes
 FROM posts p LEFT JOIN children c ON {_child_of("p", "c")}"""
+
+# A sighting is ready on the day of the last page that it needs. Each source's part defines its
+# added sightings, and one row for every comment that one of them has at the end of a day.
+_DAILY_BLUESKY = f"""
+bluesky_added AS (
+    FROM (SELECT s.* REPLACE (greatest(s.day, t.day) AS day)
+          FROM dated_sightings s JOIN dated_pages t ON t.kind = 'thread' AND {_child_of("s", "t")}
+          WHERE s.source = 'bluesky'
+            AND NOT EXISTS (FROM ingest_state i WHERE i.source = 'bluesky' AND seen_id = id))
+    {first_per("id", f"day, {ARRIVAL}")}),
+bluesky_comments AS (
+    SELECT s.fetch_id, s.pos, today FROM bluesky_added s
+    JOIN dated_items t ON t.kind = 'thread' AND {_child_of("s", "t")} JOIN days ON t.day <= today
+    WHERE json_type(t.item, '$.post') = 'OBJECT')"""
+
+_DAILY_NEWS = f"""
+news_added AS (
+    FROM dated_sightings
+    WHERE source = 'news' AND title IS NOT NULL AND created_at IS NOT NULL
+      AND NOT EXISTS (FROM post_archive WHERE dataset = 'news' AND link = id)
+    {first_per("id", f"day, {ARRIVAL}")})"""
+
+_DAILY_REDDIT = f"""
+reddit_added AS (
+    FROM dated_sightings s
+    WHERE source = 'reddit' AND created_utc IS NOT NULL
+      AND NOT EXISTS (FROM ingest_state i WHERE i.source = 'reddit'
+                      AND i.municipality = s.municipality AND mark >= s.created_utc)
+      AND NOT EXISTS (FROM dated_sightings e WHERE e.source = 'reddit'
+                      AND e.municipality = s.municipality AND e.run_id < s.run_id
+                      AND e.day <= s.day AND e.created_utc >= s.created_utc)),
+reddit_clean AS (
+    FROM reddit_added
+    {first_per("title, coalesce(author, 'Deleted'), item ->> 'url'", "-run_id, fetch_id, pos")}),
+nodes AS (
+    SELECT today, run_id, municipality, source, parent_key, id, item ->> 'parent_id' AS parent_id
+    FROM dated_items JOIN days ON day <= today
+    WHERE source = 'reddit' AND kind = 'comments' AND id IS NOT NULL
+      AND (item ->> 'is_more') IS DISTINCT FROM 'true'
+    {first_per("today, run_id, municipality, parent_key, id", ARRIVAL)}),
+placed AS (
+    FROM nodes WHERE parent_id IS NULL
+    UNION ALL
+    SELECT n.* FROM nodes n JOIN placed p USING (today, run_id, municipality, parent_key)
+    WHERE n.parent_id = p.id),
+reddit_comments AS (
+    SELECT s.fetch_id, s.pos, today FROM reddit_added s JOIN placed p ON {_child_of("s", "p")})"""
+
+_DAILY_YOUTUBE = f"""
+youtube_added AS (
+    FROM (SELECT s.* REPLACE (greatest(s.day, q.day) AS day)
+          FROM dated_sightings s JOIN dated_items q USING (source, run_id, municipality, id)
+          WHERE source = 'youtube' AND q.kind = 'search'
+            AND NOT EXISTS (FROM stored_videos WHERE video_id = s.id))
+    {first_per("id", f"day, {ARRIVAL}")}),
+tops AS (
+    SELECT t.* REPLACE (greatest(t.day, v.day) AS day), v.id AS video_id
+    FROM youtube_added v JOIN dated_items t ON t.kind = 'comment_threads' AND {_child_of("v", "t")}
+    WHERE v.comment_count > 0),
+brought AS (
+    FROM tops
+    UNION ALL
+    SELECT r.* REPLACE (greatest(r.day, t.day) AS day), video_id
+    FROM tops t JOIN dated_items r ON r.kind = 'replies' AND {_child_of("t", "r")}
+    WHERE {count_at("snippet.totalReplyCount", "t.item")} > 0),
+lines AS (
+    SELECT video_id, DATE '-infinity' AS day FROM stored_comments
+    UNION ALL
+    SELECT video_id, day FROM brought
+    WHERE id <> '' AND NOT EXISTS (FROM stored_comments WHERE comment_id = id)
+    {first_per("id", f"day, {ARRIVAL}")}),
+youtube_comments AS (
+    SELECT fetch_id, pos, today
+    FROM youtube_added JOIN lines ON video_id = id JOIN days ON lines.day <= today)"""
+
+DAILY_INGEST = f"""
+WITH RECURSIVE {landing("landed_at::DATE, fetch_id")},
+days AS (SELECT DISTINCT landed_at::DATE AS today FROM landed_pages),
+dated_pages AS (SELECT *, landed_at::DATE AS day FROM accepted),
+dated_items AS (SELECT items.*, day FROM items JOIN dated_pages USING (fetch_id)),
+dated_sightings AS (SELECT sightings.*, day FROM sightings JOIN dated_pages USING (fetch_id)),
+{_DAILY_BLUESKY}, {_DAILY_NEWS}, {_DAILY_REDDIT}, {_DAILY_YOUTUBE},
+added AS (
+    FROM bluesky_added UNION ALL FROM news_added
+    UNION ALL FROM reddit_added UNION ALL FROM youtube_added),
+comments AS (FROM bluesky_comments UNION ALL FROM reddit_comments UNION ALL FROM youtube_comments)
+SELECT fetch_id, pos, a.source, a.run_id, a.id AS platform_id, a.day AS added_on,
+       count(*) FILTER (today = a.day) AS first_comments,
+       count(*) FILTER (today = (SELECT max(today) FROM days)) AS n_comments,
+       a.source = 'reddit' AND c.id IS NULL AS superseded
+FROM added a LEFT JOIN comments USING (fetch_id, pos) LEFT JOIN reddit_clean c USING (fetch_id, pos)
+GROUP BY ALL"""

@@ -4,36 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townwire.operators.joins import fence, skew_join
 from townwire.operators.keys import union_all
+from townwire.operators.nesting import Posts
 from townwire.operators.ordering import number_rows
-from townwire.plans import takeover, warehouse
+from townwire.plans import collection, handover, takeover, warehouse
 from townwire.session import work_folder
+from townwire.sources.collectors import SNAPSHOT_SHAPES, parse_entries
 from townwire.sources.tables import read_table, read_tables
 
+# The stored values of an entry of any collector file, under one set of names.
+_ENTRY_VALUES = (
+    "coalesce(platform_id, comment_id, seen_id) AS id",
+    "video_id",
+    "parent_id",
+    "title",
+    "coalesce(author, channel) AS author",
+    "coalesce(text, description, comment_text, street) AS text",
+    "coalesce(created_at, published_date) AS created_at",
+    "coalesce(url, video_url) AS url",
+    "link",
+    "coalesce(likes, metrics.likes, metrics.upvotes) AS likes",
+    "coalesce(views, metrics.views) AS views",
+    "parish",
+    "mark",
+)
+_METRICS_TEXT = """array_join(
+    transform(map_entries(counts), it -> concat(it.key, '=', coalesce(it.value, 'null'))), ','
+) AS metrics"""
+
+
+def _written(posts: Posts, shapes: handover.Shapes) -> DataFrame:
+    """Every exported object by its place, with its ``field_names``, ``value`` and ``counts``."""
+    file = ["municipality", "dataset"]
+    numbered = number_rows(posts.records, file, ["record_no"], "place", measure=True)
+    objects = handover.written_objects(posts.with_records(numbered), shapes, *file, "place")
+    values = fence(objects.selectExpr("*", "from_json(json, 'map<string, string>') AS value"))
+    return values.selectExpr(
+        *file,
+        "place - 1 AS pos",
+        "comment_no",
+        "array_join(map_keys(value), ',') AS field_names",
+        "value",
+        "from_json(value.metrics, 'map<string, string>') AS counts",
+    )
+
 
 def take_over_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is taken over from the collectors' files: a row per entry and per nested comment."""
     files = read_table(spark, data_dir, "collector_files")
     taken = takeover.take_over(spark, files, work_folder(spark, "tables"))
     file = ("municipality", "target", "platform")
-    entries = taken.selectExpr(
-        "file_id",
-        "bigint(pos) AS pos",
-        "0L AS comment_no",
-        *file,
-        "coalesce(platform_id, comment_id, seen_id) AS id",
-        "video_id",
-        "parent_id",
-        "title",
-        "coalesce(author, channel) AS author",
-        "coalesce(text, description, comment_text, street) AS text",
-        "coalesce(created_at, published_date) AS created_at",
-        "coalesce(url, video_url) AS url",
-        "link",
-        "coalesce(likes, metrics.likes, metrics.upvotes) AS likes",
-        "coalesce(views, metrics.views) AS views",
-        "parish",
-        "mark",
-    )
+    place = ("file_id", "bigint(pos) AS pos", "0L AS comment_no")
+    entries = taken.selectExpr(*place, *file, *_ENTRY_VALUES)
     comments = (
         taken.selectExpr("file_id", "pos", *file, "posexplode(comments) AS (place, comment)")
         .selectExpr("file_id", "pos", *file, "place + 1 AS comment_no", "comment.*")
@@ -45,22 +66,11 @@ def take_over_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_collector_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the exported array files say: a row per written record and per written comment."""
     records = read_table(spark, data_dir, "post_archive")
-    written = takeover.export_collector_archives(records, work_folder(spark, "collector-archives"))
-    file = ["municipality", "dataset"]
-    nested = "from_json(element, 'comments array<string>').comments"
-    objects = number_rows(written, file, ["record_no"], "place", measure=True).selectExpr(
-        *file, "place - 1 AS pos", f"posexplode(array_prepend({nested}, element)) AS (number, json)"
-    )
-    values = fence(objects.selectExpr("*", "from_json(json, 'map<string, string>') AS value"))
-    metrics = "map_entries(from_json(value.metrics, 'map<string, string>'))"
-    pairs = f"transform({metrics}, it -> concat(it.key, '=', coalesce(it.value, 'null')))"
+    posts = handover.export_collector_archives(records, work_folder(spark, "collectors"))
     likes = "coalesce(value.likes, value.comment_likes, value.comment_upvotes)"
-    return values.selectExpr(
-        *file,
-        "pos",
-        "bigint(number) AS comment_no",
-        "array_join(map_keys(value), ',') AS field_names",
-        f"array_join({pairs}, ',') AS metrics",
+    return _written(posts, handover.ARCHIVE_SHAPES).selectExpr(
+        "* EXCEPT (value, counts)",
+        _METRICS_TEXT,
         "coalesce(value.platform_id, value.comment_id) AS id",
         "value.title",
         "coalesce(value.author, value.comment_author) AS author",
@@ -70,6 +80,51 @@ def export_collector_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_clean_reddit_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the clean Reddit files say: a row per written record and per written comment."""
+    history = read_table(spark, data_dir, "post_archive")
+    posts = handover.export_clean_reddit_archive(history, work_folder(spark, "collectors"))
+    return _written(posts, handover.CLEAN_REDDIT_SHAPES).selectExpr(
+        "* EXCEPT (dataset, value, counts)",
+        "value.platform_id",
+        "value.title",
+        "coalesce(value.author, value.comment_author) AS author",
+        "value.url",
+        "coalesce(value.text, value.comment_text) AS text",
+        "value.created_at",
+        "bigint(coalesce(counts.upvotes, value.comment_upvotes)) AS upvotes",
+        "bigint(counts.comments) AS comment_count",
+    )
+
+
+def export_account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the Instagram and Threads files say: a row per written post, comment and reply."""
+    snapshots = collection.ingest_snapshots(spark, data_dir, work_folder(spark, "accounts"))
+    posts = handover.export_account_snapshots(snapshots, work_folder(spark, "collectors"))
+    fields = ("author", "text", "created_at", "url", "media_type", "media_url")
+    written = _written(posts, SNAPSHOT_SHAPES).withColumnRenamed("dataset", "source")
+    return written.selectExpr(
+        "* EXCEPT (value, counts)",
+        _METRICS_TEXT,
+        "coalesce(value.platform_id, value.comment_id, value.reply_id) AS id",
+        *(f"value.{name}" for name in fields),
+        "bigint(value.likes) AS comment_likes",
+    )
+
+
+def export_collector_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the exported tables, street lists and state files, as a take-over reads it."""
+    stored, file = read_tables(spark, data_dir, *handover.STORED_TABLES), ["municipality", "name"]
+    written = handover.export_collector_tables(*stored, work_folder(spark, "collectors"))
+    entries = number_rows(written, file, handover.ENTRY_ORDER, "place", measure=True).selectExpr(
+        *file,
+        "place - 1 AS pos",
+        "if(endswith(name, '.json'), parse_json(text), NULL) AS json",
+        "if(endswith(name, '.csv'), text, NULL) AS line",
+    )
+    return parse_entries(entries).selectExpr(*file, "pos", *_ENTRY_VALUES)
+
+
 def import_post_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported post and comment tables as one: a row per post and per comment."""
     stored = read_tables(spark, data_dir, "post_archive", "stored_videos", "stored_comments")

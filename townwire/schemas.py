@@ -88,13 +88,15 @@ POST_ARCHIVE = {
     "comments": f"array<{struct_of(STORED_COMMENT)}>",
 }
 
-# The record that every ingest writes. ``run_id`` is the run that brought the post.
+# The record that every ingest writes. ``run_id`` is the run that brought the post, and
+# ``fetch_id`` and ``pos`` are its page and its place there.
 METRICS = {**STORED_METRICS, **_whole("reposts", "quotes")}
 COMMENT = {**STORED_COMMENT, "url": "string"}
 POST = {
     **_RECORD,
     **_text("media_type", "media_url"),
-    "run_id": "bigint",
+    **_whole("run_id", "fetch_id"),
+    "pos": "int",
     "metrics": struct_of(METRICS),
     "n_comments": "bigint",
     "comments": f"array<{struct_of(COMMENT)}>",

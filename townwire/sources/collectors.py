@@ -1,13 +1,15 @@
 """The files that single-machine collectors keep, and the entries in them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townwire import schemas
+from townwire.functions.delimited import csv_cells, csv_records
 from townwire.operators.joins import fence, skew_join
-from townwire.schemas import INPUT_TABLES, STORED_COMMENT, STORED_METRICS, Schema, struct_of
+from townwire.schemas import INPUT_TABLES, Schema, struct_of
 from townwire.session import configure
 from townwire.sources.paths import Files
 from townwire.sources.payloads import json_document
@@ -25,15 +27,36 @@ class FileShape:
     separator: str = ","
     # The file is only a stand-in for this one, and counts where that does not exist.
     unless: str | None = None
+    list_key: str = "comments"
 
     def names(self, part: str = "keys") -> list[str]:
         return [name for name in getattr(self, part).split(self.separator) if name]
 
 
+@dataclass(frozen=True)
+class Catalog:
+    """Files that are taken over together, by name, and the schemas of what they fill."""
+
+    shapes: Mapping[str, FileShape]
+    fields: Schema
+    metrics: Schema
+    comment: Schema
+
+    def per_file(self, attribute: str) -> Column:
+        """An attribute of the shape of the file that is called ``name``."""
+        return by_name({name: getattr(shape, attribute) for name, shape in self.shapes.items()})
+
+    def by_separator(self, split: Callable[[Column, str], Column], text: Column) -> Column:
+        is_semicolon = self.per_file("separator") == ";"
+        return F.when(is_semicolon, split(text, ";")).otherwise(split(text, ","))
+
+
 _NEWS_KEYS = "source,platform_id,title,link,url,source_name,created_at,text,metrics,comments"
 _STREET_HEADER = "Nome da rua;Freguesia"
 SEEN_IDS_FILE = "bluesky_ids_vistos.json"
 MARK_FILE = "last_run_reddit.json"
+STREETS_FILE = "streets.csv"
+CLEAN_REDDIT_FILE = "reddit_posts_clean.json"
 
 # The collectors' file formats, by file name.
 SHAPES = {
@@ -78,12 +101,28 @@ SHAPES = {
     ),
     SEEN_IDS_FILE: FileShape("ingest_state", "bluesky", ""),
     MARK_FILE: FileShape("ingest_state", "reddit", "ultimo_post"),
-    "streets.csv": FileShape("stored_streets", None, _STREET_HEADER, separator=";"),
+    STREETS_FILE: FileShape("stored_streets", None, _STREET_HEADER, separator=";"),
     "streets_registry.csv": FileShape(
-        "stored_streets", None, _STREET_HEADER, separator=";", unless="streets.csv"
+        "stored_streets", None, _STREET_HEADER, separator=";", unless=STREETS_FILE
+    ),
+}
+SNAPSHOT_SHAPES = {
+    "instagram_posts.json": FileShape(
+        "snapshot",
+        "instagram",
+        "source,platform_id,url,text,created_at,media_type,media_url,metrics,comments",
+        "likes,comments",
+        "comment_id,author,text,created_at,likes",
+    ),
+    "threads_posts.json": FileShape(
+        "snapshot",
+        "threads",
+        "source,platform_id,author,url,text,created_at,media_type,metrics,replies",
+        "likes,replies,reposts,quotes",
+        "reply_id,author,text,created_at,url,likes",
+        list_key="replies",
     ),
 }
-TARGETS = tuple(dict.fromkeys(shape.target for shape in SHAPES.values()))
 # The stored fields of the keys that have another name in the files.
 RECORD_FIELDS = {"ultimo_post": "mark", "Nome da rua": "street", "Freguesia": "parish"}
 COMMENT_FIELDS = {
@@ -91,10 +130,23 @@ COMMENT_FIELDS = {
     "comment_text": "text",
     "comment_likes": "likes",
     "comment_upvotes": "likes",
+    "reply_id": "comment_id",
 }
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?[^{separator}\n]*+'
-_CSV_RECORD = rf"({_CSV_FIELD}(?:{{separator}}{_CSV_FIELD})*+)\n?"
+TARGETS = tuple(dict.fromkeys(shape.target for shape in SHAPES.values()))
+TABLE_FILES = Catalog(
+    SHAPES,
+    {name: kind for target in TARGETS for name, kind in INPUT_TABLES[target].items()},
+    schemas.STORED_METRICS,
+    schemas.STORED_COMMENT,
+)
+SNAPSHOT_FILES = Catalog(SNAPSHOT_SHAPES, schemas.POST, schemas.METRICS, schemas.COMMENT)
+
+
+def by_name(values: Mapping[str, str | None]) -> Column:
+    """The value for the file that is called ``name``, null for any other."""
+    pairs = (F.lit(part).cast("string") for pair in values.items() for part in pair)
+    return F.try_element_at(F.create_map(*pairs), F.col("name"))
 
 
 def folder_name(municipality: Column) -> Column:
@@ -110,13 +162,15 @@ def _decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def read_collector_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_collector_folders(
+    spark: SparkSession, root: str, catalog: Catalog = TABLE_FILES
+) -> DataFrame:
     """The known files at any depth below ``<root>/<municipality>``, as ``collector_files`` rows.
 
     Each is read whole by one task, as its collector did. Spark does not list files of no bytes.
     """
     depth = Files(spark, str(root)).address(str(root)).replace(":///", ":/").rstrip("/").count("/")
-    names = "{" + ",".join(SHAPES) + "}"
+    names = "{" + ",".join(catalog.shapes) + "}"
     files = configure(spark).read.text(
         str(root), wholetext=True, recursiveFileLookup=True, pathGlobFilter=names
     )
@@ -129,77 +183,74 @@ def read_collector_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def collector_entries(files: DataFrame) -> DataFrame:
-    """One row per entry of the files that count, with the stored fields of all the ``TARGETS``.
+def collector_entries(files: DataFrame, catalog: Catalog = TABLE_FILES) -> DataFrame:
+    """One row per entry of the files that count, with its stored fields (see ``parse_entries``).
 
     The further columns are ``file_id``, ``municipality``, ``name``, ``target``, ``platform`` and
-    ``pos``. An unusable entry has a ``reason`` and its text as ``payload``, and so has an
-    unreadable file, as one row without ``pos``.
+    ``pos``. An unreadable file is one row without ``pos``, with a ``reason`` and its ``payload``.
     """
     entries = (
-        _split_into_entries(_counting_files(files))
+        _split_into_entries(_counting_files(files, catalog), catalog)
         .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (pos, entry)")
         .where("pos IS NOT NULL OR reason IS NOT NULL")
     )
+    place = ("file_id", "municipality", "name", "target", "platform", "pos")
+    unreadable = ("reason AS file_reason", "payload AS content")
+    parsed = parse_entries(entries.selectExpr(*place, *unreadable, "entry.*"), catalog)
+    either = {"reason": F.coalesce("file_reason", "reason"), "payload": F.nvl("content", "payload")}
+    return parsed.withColumns(either).drop("file_reason", "content")
+
+
+def parse_entries(entries: DataFrame, catalog: Catalog = TABLE_FILES) -> DataFrame:
+    """Put the stored fields in the place of a ``json`` value or CSV ``line`` of the file ``name``.
+
+    An unusable entry has a ``reason``, and its text as ``payload``.
+    """
     parsed = {
-        "record": F.try_variant_get("entry.json", "$", _record_type()),
-        "cells": _by_separator(lambda separator: _csv_cells(F.col("entry.line"), separator)),
+        "record": F.try_variant_get("json", "$", _record_type(catalog)),
+        "cells": catalog.by_separator(csv_cells, F.col("line")),
     }
-    is_seen_id = F.col("name") == SEEN_IDS_FILE
-    unusable = F.when(
-        is_seen_id, F.when(F.schema_of_variant("entry.json") != "STRING", "no_string")
-    ).when(F.expr("entry.line IS NULL AND record IS NULL"), "no_object")
-    reason = F.coalesce("reason", unusable)
-    fields = {name: kind for target in TARGETS for name, kind in INPUT_TABLES[target].items()}
-    stored = _stored_values(fields, "keys", RECORD_FIELDS, F.col("record")) | {
-        "seen_id": F.when(is_seen_id, F.try_variant_get("entry.json", "$", "string")),
-        "metrics": _stored_struct(STORED_METRICS, "metrics", {}, F.col("record.metrics")),
-        "comments": F.when(F.expr("platform = 'news'"), F.array()).otherwise(
-            F.transform(
-                "record.comments",
-                lambda comment: _stored_struct(STORED_COMMENT, "comment", COMMENT_FIELDS, comment),
-            )
-        ),
+    is_seen_id, record = F.col("name") == SEEN_IDS_FILE, F.col("record")
+    reason = F.when(is_seen_id, F.when(F.schema_of_variant("json") != "STRING", "no_string")).when(
+        F.expr("line IS NULL AND record IS NULL"), "no_object"
+    )
+    list_keys = sorted({shape.list_key for shape in catalog.shapes.values()})
+    comments = F.transform(
+        F.coalesce(*(F.when(catalog.per_file("list_key") == it, record[it]) for it in list_keys)),
+        lambda comment: _stored_struct(catalog, "comment", COMMENT_FIELDS, comment),
+    )
+    stored = _stored_values(catalog, catalog.fields, "keys", RECORD_FIELDS, record) | {
+        "seen_id": F.when(is_seen_id, F.try_variant_get("json", "$", "string")),
+        "metrics": _stored_struct(catalog, "metrics", {}, record["metrics"]),
+        "comments": F.when(catalog.per_file("comment") == "", F.array()).otherwise(comments),
     }
     return fence(entries.withColumns(parsed)).select(
-        *("file_id", "municipality", "name", "target", "platform", "pos"),
+        *entries.drop("json", "line").columns,
         reason.alias("reason"),
-        F.when(reason.isNotNull(), F.coalesce("payload", F.to_json("entry.json"))).alias("payload"),
+        F.when(reason.isNotNull(), F.to_json("json")).alias("payload"),
         *(value.alias(name) for name, value in stored.items()),
     )
 
 
-def _per_file(value: Callable[[FileShape], object]) -> Column:
-    """A constant of the shape of the file that is called ``name``."""
-    pairs = (F.lit(part) for name, shape in SHAPES.items() for part in (name, value(shape)))
-    return F.try_element_at(F.create_map(*pairs), F.col("name"))
-
-
-def _by_separator(build: Callable[[str], Column]) -> Column:
-    return F.when(_per_file(lambda shape: shape.separator) == ";", build(";")).otherwise(build(","))
-
-
-def _counting_files(files: DataFrame) -> DataFrame:
-    known = files.where(F.col("name").isin(*SHAPES))
-    preferred = known.where(F.col("name").isin([it.unless for it in SHAPES.values() if it.unless]))
-    present = preferred.selectExpr("municipality", "name AS unless").distinct()
-    marked = known.withColumn("unless", _per_file(lambda shape: shape.unless))
+def _counting_files(files: DataFrame, catalog: Catalog) -> DataFrame:
+    known = files.where(F.col("name").isin(*catalog.shapes))
+    if not (preferred := [shape.unless for shape in catalog.shapes.values() if shape.unless]):
+        return known
+    present = known.where(F.col("name").isin(preferred))
+    present = present.selectExpr("municipality", "name AS unless").distinct()
+    marked = known.withColumn("unless", catalog.per_file("unless"))
     stand_ins = skew_join(marked.where("unless IS NOT NULL"), present, present.columns, "left_anti")
     return marked.where("unless IS NULL").unionByName(stand_ins)
 
 
-def _split_into_entries(files: DataFrame) -> DataFrame:
+def _split_into_entries(files: DataFrame, catalog: Catalog) -> DataFrame:
     """Each file's ``entries``, a ``json`` value or a CSV ``line`` each, or else a ``reason``."""
-    text, is_json = F.col("text"), F.col("name").endswith(".json")
+    is_json = F.col("name").endswith(".json")
     files = fence(files.withColumn("text", F.regexp_replace("content", "^\ufeff", "")))
-    records = _by_separator(
-        lambda separator: F.regexp_extract_all(text, F.lit(_CSV_RECORD.format(separator=separator)))
-    )
-    lines = F.transform(records, lambda record: F.regexp_replace(record, r"\r\z", ""))
     parsed = {
         "json": F.when(is_json, F.expr(json_document("text"))),
-        "lines": F.when(~is_json, lines),
-        "header": _per_file(lambda shape: shape.keys),
+        "lines": F.when(~is_json, catalog.by_separator(csv_records, F.col("text"))),
+        "header": catalog.per_file("keys"),
     }
     elements = f"""
         CASE WHEN try_variant_get(json, '$[1]', 'string') IS DISTINCT FROM 'end'
@@ -221,43 +272,32 @@ def _split_into_entries(files: DataFrame) -> DataFrame:
     file = ("file_id", "municipality", "name")
     return fence(fence(files.withColumns(parsed)).selectExpr(*file, "content", entries)).select(
         *file,
-        _per_file(lambda shape: shape.target).alias("target"),
-        _per_file(lambda shape: shape.platform).alias("platform"),
+        catalog.per_file("target").alias("target"),
+        catalog.per_file("platform").alias("platform"),
         F.expr(reason),
         F.expr("if(entries IS NULL, content, NULL) AS payload"),
         "entries",
     )
 
 
-def _csv_cells(line: Column, separator: str) -> Column:
-    """A record's values, exactly as quoted, and null where empty."""
-
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), inner).otherwise(cell))
-
-    pattern = F.lit(f"({_CSV_FIELD}){{separator}}".format(separator=separator))
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(separator)), pattern), unquoted)
-
-
-def _record_type() -> str:
+def _record_type(catalog: Catalog) -> str:
     """The keys of all JSON shapes together, with every plain value read as text."""
+    shapes = [shape for name, shape in catalog.shapes.items() if name.endswith(".json")]
 
     def texts(part: str) -> dict[str, str]:
-        shapes = (shape for name, shape in SHAPES.items() if name.endswith(".json"))
         return {key: "string" for shape in shapes for key in shape.names(part)}
 
-    metrics, comment = struct_of(texts("metrics")), struct_of(texts("comment"))
-    return struct_of(texts("keys") | {"metrics": metrics, "comments": f"array<{comment}>"})
+    lists = {shape.list_key: f"array<{struct_of(texts('comment'))}>" for shape in shapes}
+    return struct_of(texts("keys") | {"metrics": struct_of(texts("metrics"))} | lists)
 
 
 def _stored_values(
-    schema: Schema, part: str, renamed: dict[str, str], parsed: Column
+    catalog: Catalog, schema: Schema, part: str, renamed: dict[str, str], parsed: Column
 ) -> dict[str, Column]:
     """The plain fields of a schema that any shape fills, each from the key of its file's shape."""
     keys: dict[str, dict[str, list[str]]] = {}
     cells: dict[str, list[Column]] = {}
-    for name, shape in SHAPES.items():
+    for name, shape in catalog.shapes.items():
         for place, key in enumerate(shape.names(part)):
             field = renamed.get(key, key)
             if name.endswith(".json"):
@@ -276,6 +316,7 @@ def _stored_values(
     return values
 
 
-def _stored_struct(schema: Schema, part: str, renamed: dict[str, str], parsed: Column) -> Column:
-    values = _stored_values(schema, part, renamed, parsed)
-    return F.struct(*(values[field].alias(field) for field in schema))
+def _stored_struct(catalog: Catalog, part: str, renamed: dict[str, str], parsed: Column) -> Column:
+    schema = getattr(catalog, part)
+    values = _stored_values(catalog, schema, part, renamed, parsed)
+    return F.struct(*(values.get(it, F.lit(None).cast(schema[it])).alias(it) for it in schema))

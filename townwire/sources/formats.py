@@ -1,16 +1,14 @@
 """File formats, each with the options under which every value survives writing and reading."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from townwire.functions.delimited import csv_cells
+from townwire.operators.joins import fence
 from townwire.schemas import Schema, ddl
-from townwire.sources.paths import Files
-from townwire.sources.text_files import write_text_files
 
 BYTE_ORDER_MARK = "\ufeff"
 # A CSV file with quoted line breaks cannot be split between tasks, so none is left to grow large.
@@ -44,8 +42,8 @@ class Csv:
     """A CSV dialect. Values are quoted where needed, with inner quotes doubled.
 
     ``''`` reads back as null unless ``keep_empty`` is set, which writes it as ``""``. Nested values
-    are kept as JSON text. Lines are written with LF. When reading, each file may have LF or CRLF,
-    unless ``only_line_feeds`` spares the look at every file.
+    are kept as JSON text. Lines are written with LF. When reading, each record may end in LF or
+    CRLF, and the last one in neither. Files known to have ``only_line_feeds`` are read faster.
     """
 
     separator: str = ","
@@ -87,16 +85,37 @@ class Csv:
         if self.keep_empty:
             # An unquoted empty field is null anyway. By default a quoted one would be too.
             reader = reader.option("nullValue", "\0")
-        if columns is not None:
-            reader = reader.schema(ddl(dict.fromkeys(columns, "string")))
-        rows = reader.csv(list(paths))
-        files = [] if self.only_line_feeds else [unquote(file) for file in rows.inputFiles()]
-        windows = {file for file in files if _has_windows_line_ends(spark, file)}
-        if not windows:
-            return rows
-        rows = _without_returns(reader.csv([_literal(file) for file in sorted(windows)]))
-        others = [_literal(file) for file in files if file not in windows]
-        return rows.union(reader.csv(others)) if others else rows
+        if columns is None:
+            columns = [name.removesuffix("\r") for name in reader.csv(list(paths)).columns]
+        if self.only_line_feeds:
+            return reader.csv(list(paths), ddl(dict.fromkeys(columns, "string")))
+        return self._with_any_line_ends(reader, paths, len(columns)).toDF(*columns)
+
+    def _with_any_line_ends(
+        self, reader: DataFrameReader, paths: Sequence[str], width: int
+    ) -> DataFrame:
+        """Read ``width`` fields, and take the carriage return of a line end off the last one.
+
+        Only the record's own text tells that from a quoted one. Spark hands the text out when the
+        number of fields is wrong, so it is asked for a spare field, which the fence keeps unpruned.
+        A record that does have that field leaves its line end there.
+        """
+        fields = [f"field_{place}" for place in range(width + 1)]
+        schema = ddl(dict.fromkeys([*fields, "record"], "string"))
+        rows = reader.csv(list(paths), schema, columnNameOfCorruptRecord="record")
+        record, cells = F.col("record"), F.col("cells")
+        exact = F.when(record.contains("\r"), csv_cells(record, self.separator, self.keep_empty))
+
+        def value(place: int) -> Column:
+            field = F.col(fields[place])
+            return (
+                F.when(cells.isNotNull(), F.get(cells, place))
+                .when(field.endswith("\r") & record.isNotNull(), _without_last(field))
+                .otherwise(field)
+            )
+
+        filled = fence(rows.withColumn("cells", exact)).where(~record.eqNullSafe(""))
+        return filled.select(*map(value, range(width)))
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
         """Typed columns, by position. A value that does not fit its type reads as null."""
@@ -110,32 +129,9 @@ class Csv:
         )
 
 
-@dataclass(frozen=True)
-class TextFiles:
-    """Files of any text. Each ``path`` holds its rows' ``text``, ordered by the other columns."""
-
-    def save(self, rows: DataFrame, folder: str) -> None:
-        write_text_files(rows, folder, rows.drop("path", "text").columns)
-
-
-def _has_windows_line_ends(spark: SparkSession, file: str) -> bool:
-    """Judged by the file's last line break, since the first may lie inside a quoted value."""
-    ending = Files(spark, file).read_bytes(file, last=2**16)
-    return ending[: ending.rfind(b"\n") + 1].endswith(b"\r\n")
-
-
-def _without_returns(rows: DataFrame) -> DataFrame:
-    """Take the carriage return of each line end off the last field, and drop the empty lines."""
-    *names, last = rows.columns
-    first, *rest = (F.col(f"`{name}`") for name in rows.columns)
-    is_empty = first.eqNullSafe("\r") & F.coalesce(F.lit(None), *rest).isNull()
-    value = F.regexp_replace(F.nullif(F.col(f"`{last}`"), F.lit("\r")), r"\r\z", "")
-    return rows.where(~is_empty).withColumn(last, value).toDF(*names, last.removesuffix("\r"))
-
-
-def _literal(path: str) -> str:
-    """The path with a backslash before every character that a reader takes for a pattern."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+def _without_last(text: Column) -> Column:
+    """A text without its last character, or null if nothing else is left."""
+    return F.nullif(F.left(text, F.length(text) - 1), F.lit(""))
 
 
 def _is_nested(kind: str) -> bool:
@@ -146,7 +142,6 @@ Format = Parquet | JsonLines | Csv
 
 PARQUET = Parquet()
 JSON_LINES = JsonLines()
-TEXT_FILES = TextFiles()
 COMMA = Csv()
 COMMA_BOM = Csv(bom=True)
 SEMICOLON_BOM = Csv(";", bom=True)

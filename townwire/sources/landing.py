@@ -7,6 +7,7 @@ accepted pages, and a *sighting* is an item that is a post with an id.
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ def pages_of(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     return pages.where(" OR ".join(endpoint.condition for endpoint in endpoints))
 
 
+def landed_by(pages: DataFrame, day: date | None) -> DataFrame:
+    """The pages that had landed when a UTC day ended, or all. The filter reaches the scan."""
+    if day is None:
+        return pages
+    return pages.where(f"landed_at < TIMESTAMP '{day + timedelta(1)} 00:00:00Z'")
+
+
 def parse_payloads(pages: DataFrame, feeds: bool = True) -> DataFrame:
     """Add the parsed ``json`` or ``feed``, ``has_cursor`` and ``fault``, null for a sound page.
 
@@ -61,12 +69,16 @@ def parse_payloads(pages: DataFrame, feeds: bool = True) -> DataFrame:
 
 
 def parse_pages(
-    pages: DataFrame, endpoints: Sequence[Endpoint], columns: Sequence[str] | None = None
+    pages: DataFrame,
+    endpoints: Sequence[Endpoint],
+    columns: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``fault`` and ``items``, a list of structs with the given columns (by default all).
 
     Each payload is parsed once, and only the named columns are taken from it. ``payload`` is kept
-    for unsound pages only, so the bulk of the landed bytes never reaches a shuffle.
+    for unsound pages only, so the bulk of the landed bytes never reaches a shuffle. ``keep`` names
+    further columns of the pages to hand on.
     """
     if columns is None:
         columns = list(dict.fromkeys(name for endpoint in endpoints for name in endpoint.fields))
@@ -84,6 +96,7 @@ def parse_pages(
     return parsed.selectExpr(
         "fetch_id",
         *REQUEST,
+        *keep,
         "fetched_at",
         "status",
         "fault",
@@ -92,10 +105,14 @@ def parse_pages(
     )
 
 
-def settle_requests(parsed: DataFrame) -> DataFrame:
-    """Of parsed pages, each request's accepted page and one copy of every unsound page."""
+def settle_requests(parsed: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+    """Of parsed pages, each request's accepted page and one copy of every unsound page.
+
+    The accepted one is the lowest in the ``first_by`` columns, and then in ``fetch_id``.
+    """
     keyed = parsed.selectExpr("*", "if(fault IS NULL, NULL, fetch_id) AS _failed_fetch")
-    return keep_first(keyed, [*REQUEST, "_failed_fetch"], ["fetch_id"]).drop("_failed_fetch")
+    settled = keep_first(keyed, [*REQUEST, "_failed_fetch"], [*first_by, "fetch_id"])
+    return settled.drop("_failed_fetch")
 
 
 def only_sound(parsed: DataFrame) -> DataFrame:

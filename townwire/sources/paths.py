@@ -1,14 +1,17 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``location``. It never deletes or overwrites."""
+    """The Hadoop file system that holds ``location``. It deletes only its own ``scratch``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,6 +22,10 @@ class Files:
         """The absolute URI of a path."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def real_address(self, path: str) -> str:
+        """The URI of an existing path on the file system behind any mount table."""
+        return self._system.resolvePath(self._path(path)).toUri().toASCIIString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -30,12 +37,10 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_bytes(self, path: str, last: int | None = None) -> bytes:
-        """The content of a small file, or the ``last`` bytes of any file."""
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
-            if last is not None:
-                stream.seek(max(self._system.getFileStatus(self._path(path)).getLen() - last, 0))
             return bytes(stream.readAllBytes())
         finally:
             stream.close()
@@ -50,3 +55,23 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"Another job has written {path} in the meantime.")
+
+    def put_in_place(self, draft: str, path: str) -> None:
+        """Give a file that was just written its final name, as the new content of that file."""
+        jvm, target = self._gateway.jvm, self._path(path)
+        modes = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(modes, 1)
+        options[0] = modes.OVERWRITE
+        self._system.mkdirs(target.getParent())
+        renamer = getattr(jvm, "org.apache.hadoop.fs.FileUtil")
+        renamer.rename(self._system, self._path(draft), target, options)
+
+    @contextmanager
+    def scratch(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent`` that Spark's readers skip. It is removed again afterwards."""
+        folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -1,71 +1,39 @@
-"""Posts as the tables of a ``Store``: one JSON record, or one CSV row, per post at any size.
+"""Posts as the tables of a ``Store``: one JSON record per post, however many comments it has.
 
 A post with a very long comment list gets a file of its own, streamed from its flat comments. Those
 are also kept in Parquet, so the jobs never have to parse that record or hold it in one row.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townwire.functions.records import COMMENT_SEPARATOR, as_json, render_comment
-from townwire.operators.joins import skew_join
+from townwire.functions.records import as_json
+from townwire.operators.joins import Keys, as_list, skew_join
 from townwire.operators.keys import union_all
-from townwire.operators.nesting import Posts, flat_post_export, post_sheet_columns, spliced
+from townwire.operators.nesting import Posts, spliced
 from townwire.operators.ordering import POSITION, sorted_range
-from townwire.schemas import COMMENT, POST, POST_SHEET, ddl, struct_of
+from townwire.schemas import COMMENT, POST, ddl, struct_of
 from townwire.session import checkpoint
-from townwire.sources.store import Change, Store, Table, table_for
-from townwire.sources.text_files import write_text_files
+from townwire.sources.landing import ARRIVAL
+from townwire.sources.store import Change, Store, Table, part_of_file
+from townwire.sources.text_files import JSON_GAP, LINE_END, write_text_files
 
-_ORDINARY_FILES = "part-[0-9]*"
-# A partition's name as Spark reads it back, with its marker for a missing value.
-_DATASET_FOLDER = (
-    "if(dataset <> '', replace(url_encode(dataset), '+', '%20'), '__HIVE_DEFAULT_PARTITION__')"
-)
-_VERSION = r"int(regexp_extract(_metadata.file_path, '(\\d+)-\\w+/[^/]*$')) AS version"
 
-
-def _long_tables(table: Table) -> tuple[Table, Table]:
-    comments = {"list_id": "string", "comment_no": "bigint", "comment": struct_of(COMMENT)}
-    return (
-        Table(f"{table.name}_long_posts", {**POST, "list_id": "string"}),
-        Table(f"{table.name}_long_lists", comments),
-    )
-
-
-def replacements_of(table: Table) -> Table:
-    """The keys whose earlier records no longer count. Its columns are those of the job's keys."""
-    return Table(f"{table.name}_replaced", {})
-
-
-def mark_replaced(store: Store, table: Table, keys: DataFrame) -> Change:
-    """The change that retires the stored records with these keys, without touching their files."""
-    marks = keys.withColumn("replaced_in", F.lit(store.version + 1))
-    return table_for(marks, replacements_of(table).name).append(marks)
-
-
-def write_posts(table: Table, posts: Posts, keeps_old: bool) -> list[Change]:
-    """The changes that add posts to a JSON table, or put them in its place."""
-    heads, lists = _long_tables(table)
+def replace_posts(store: Store, table: Table, posts: Posts) -> list[Change]:
+    """The changes that put posts in the place of a JSON table."""
     if posts.long_lists is None:
-        changes = [Change(table, posts.records, keeps_old)]
-        return changes if keeps_old else [*changes, *_cleared(table, heads, lists)]
-
-    long = _long_posts(posts)
-    record = F.concat(as_json(F.struct(*POST)), F.lit("\n"))
-    text = spliced(record, as_json("comment"), separator=",", closing="]}\n")
-    wanted = skew_join(long.long_lists, long.records.select("list_id"), "list_id", "left_semi")
-    changes = [
-        Change(table, posts.ordinary(), keeps_old, partial(_write_each, long, text, "json")),
-        Change(heads, long.records, keeps_old),
-        Change(lists, wanted, keeps_old),
+        return [table.replace(posts.records), *(copy.clear() for copy in _long_tables(table))]
+    long = _with_parts(store, posts.long())
+    return [
+        Change(table, posts.ordinary(), keeps_old=False, also=partial(_write_each, long)),
+        *(copy.replace(rows) for copy, rows in zip(_long_tables(table), _long_copies(long))),
     ]
-    return changes if keeps_old else [*changes, *_cleared(table)]
 
 
-def write_sorted_posts(table: Table, posts: Posts) -> Change:
+def replace_sorted_posts(table: Table, posts: Posts) -> Change:
     """The change that puts posts in the place of a JSON table that is partitioned by ``dataset``.
 
     The records come from ``sort_rows``, and the files keep that order when read by name. So a long
@@ -74,71 +42,128 @@ def write_sorted_posts(table: Table, posts: Posts) -> Change:
     if posts.long_lists is None:
         return table.replace(posts.records.sortWithinPartitions("dataset", POSITION))
 
+    # A partition's name as Spark reads it back, with its marker for a missing value.
+    partition = F.expr(
+        "if(dataset <> '', replace(url_encode(dataset), '+', '%20'), '__HIVE_DEFAULT_PARTITION__')"
+    )
+    path = F.format_string("dataset=%s/part-%08d.json", partition, sorted_range()).alias("path")
     fields = (name for name in table.schema if name not in ("dataset", "comments"))
-    record = F.concat(as_json(F.struct(*fields, "comments")), F.lit("\n"))
-    text = spliced(record, as_json("comment"), separator=",", closing="]}\n")
-    folder = F.expr(_DATASET_FOLDER)
-    path = F.format_string("dataset=%s/part-%08d.json", folder, sorted_range()).alias("path")
+    record = as_json(F.struct(*fields, "comments"))
     fragments = union_all(
         posts.ordinary().select(path, POSITION, record.alias("text")),
-        posts.long_rows().select(path, POSITION, "comment_no", text.alias("text")),
+        posts.long_rows().select(path, POSITION, "comment_no", _fragment(record)),
     )
-    write = partial(write_text_files, fragments, order=[POSITION, "comment_no"])
-    return Change(table, posts.records.limit(0), keeps_old=False, also=write)
 
+    def on_its_line(is_first: Column, _: Column) -> Column:
+        continues = is_first | (F.col("comment_no") > 1)
+        return F.concat(F.when(continues, "").otherwise(LINE_END), "text")
 
-def write_post_sheet(table: Table, posts: Posts, keeps_old: bool) -> Change:
-    """The change that adds posts to a ``POST_SHEET`` in plain CSV, or puts them in its place."""
-    sheet = flat_post_export(posts.ordinary())
-    if posts.long_lists is None:
-        return Change(table, sheet, keeps_old)
-
-    def escaped(value: Column) -> Column:
-        return F.replace(value.cast("string"), F.lit('"'), F.lit('""'))
+    def write(folder: str) -> None:
+        write_text_files(fragments, folder, [POSITION, "comment_no"], JSON_GAP, on_its_line)
 
-    cells = (F.concat(F.lit('"'), escaped(value), F.lit('"')) for value in post_sheet_columns())
-    row = F.array_join(F.array(*cells), ",", "")
-    record = F.concat(F.lit(",".join(POST_SHEET) + "\n"), row, F.lit("\n"))
-    text = spliced(record, escaped(render_comment(F.col("comment"))), COMMENT_SEPARATOR, '"\n')
-    return Change(table, sheet, keeps_old, partial(_write_each, _long_posts(posts), text, "csv"))
+    return Change(table, posts.records.limit(0), keeps_old=False, also=write)
 
 
 def read_posts(store: Store, table: Table) -> Posts:
-    """The current posts of a table that ``write_posts`` keeps, or none if it was never written."""
+    """The posts of a JSON table, or none if it was never written."""
     if not store.has(table):
         return Posts(store.read(table))
-    spark, (heads, lists), replaced = store.spark, _long_tables(table), replacements_of(table)
-    reader = spark.read.schema(ddl(POST)).option("pathGlobFilter", _ORDINARY_FILES)
-    records = reader.json(store.folders(table.name)).selectExpr("*", _VERSION)
-    long_lists = None
-    if store.has(heads):
-        # Two commits may each have brought the same list.
-        own_list = {"list_id": F.concat_ws(" ", "version", "list_id")}
-        long_posts, long_lists = (
-            store.read(part).selectExpr("*", _VERSION).withColumns(own_list)
-            for part in (heads, lists)
-        )
-        records, long_lists = union_all(records, long_posts), long_lists.drop("version")
-    if store.has(replaced):
-        marks = spark.read.parquet(*store.folders(replaced.name))
-        keys = marks.drop("replaced_in").columns
-        latest = marks.groupBy(*keys).agg(F.max("replaced_in").alias("replaced_in"))
-        marked = skew_join(records, latest, keys, "left", nulls_match=True, measure=True)
-        records = marked.where("replaced_in IS NULL OR version >= replaced_in")
-    return Posts(records.drop("version", "replaced_in"), long_lists)
-
-
-def _cleared(table: Table, *others: Table) -> list[Change]:
-    return [part.clear() for part in (replacements_of(table), *others)]
-
-
-def _long_posts(posts: Posts) -> Posts:
-    """The posts with long lists, each with the number of its ``file``."""
-    long = posts.records.where("list_id IS NOT NULL")
-    return posts.with_records(checkpoint(long.withColumn("file", F.monotonically_increasing_id())))
-
-
-def _write_each(long: Posts, text: Column, extension: str, folder: str) -> None:
-    path = F.format_string(f"part-long-%d.{extension}", "file").alias("path")
-    fragments = long.long_rows().select(path, "comment_no", text.alias("text"))
-    write_text_files(fragments, folder, ["comment_no"])
+    records, (heads, lists) = _read_ordinary(store, store.paths(table.name)), _long_tables(table)
+    if not store.has(heads):
+        return Posts(records)
+    long, flat = (store.read(it).withColumnRenamed("part", "list_id") for it in (heads, lists))
+    return Posts(union_all(records, long), flat)
+
+
+class IndexedPosts:
+    """A JSON table in which single posts can be exchanged, by rewriting just their files.
+
+    A narrow Parquet table beside it has one entry per post: its ``keys``, its place of arrival, its
+    ``n_comments`` and the ``part`` of the table that holds it. So no JSON is parsed to find a post.
+    """
+
+    def __init__(self, store: Store, table: Table, keys: Keys):
+        self._store, self._table, self._keys = store, table, as_list(keys)
+        columns = {name: POST[name] for name in (*self._keys, *ARRIVAL, "n_comments")}
+        self._index = Table(f"{table.name}_keys", columns | {"part": "string"})
+
+    def entries(self) -> DataFrame:
+        return self._store.read(self._index)
+
+    def exchange(self, old: DataFrame | None, new: Posts) -> list[Change]:
+        """The changes that take out the posts of the ``old`` entries, if any, and add ``new`` ones.
+
+        The other posts of the files concerned move to the new files. All other files stay.
+        """
+        store, table = self._store, self._table
+        parts = [] if old is None else _distinct(old, F.col("part"))
+        if parts:
+            stored = _read_ordinary(store, store.files(table.name, parts))
+            keys = old.select(*self._keys)
+            rest = skew_join(stored, keys, self._keys, "left_anti", nulls_match=True, measure=True)
+            new = new.union(Posts(rest))
+        new = _with_parts(store, new)
+        write_long, copies = None, (None, None)
+        if new.long_lists is not None:
+            write_long, copies = partial(_write_each, new.long()), _long_copies(new.long())
+        long_parts = [part for part in parts if "long" in part]
+        return [
+            Change(table, new.ordinary(), keeps_old=True, also=write_long, drops=parts),
+            self._exchange_rows(self._index, parts, new.records),
+            *map(self._exchange_rows, _long_tables(table), (long_parts, long_parts), copies),
+        ]
+
+    def _exchange_rows(self, table: Table, parts: list[str], new: DataFrame | None) -> Change:
+        """Add rows to a Parquet table, and rewrite its files that describe dropped ``parts``."""
+        if not parts:
+            return Change(table, new, keeps_old=True)
+        store, is_dropped = self._store, F.expr(f"part IN ({', '.join(map(repr, parts))})")
+        own = _distinct(store.read(table).where(is_dropped), part_of_file())
+        others = table.format.read(store.spark, store.files(table.name, own), table.schema)
+        others = others.where(~is_dropped)
+        return Change(table, others if new is None else union_all(others, new), True, drops=own)
+
+
+def _distinct(rows: DataFrame, part: Column) -> list[str]:
+    """At most one value per file, which is less than Spark's driver holds to plan a scan."""
+    return sorted(row[0] for row in rows.select(part).distinct().collect())
+
+
+def _read_ordinary(store: Store, paths: Sequence[str]) -> DataFrame:
+    return store.spark.read.schema(ddl(POST)).json(list(paths), pathGlobFilter="part-[0-9]*")
+
+
+def _long_tables(table: Table) -> tuple[Table, Table]:
+    comments = {"comment_no": "bigint", "comment": struct_of(COMMENT)}
+    return (
+        Table(f"{table.name}_long_posts", {**POST, "part": "string"}),
+        Table(f"{table.name}_long_lists", {"part": "string", **comments}),
+    )
+
+
+def _long_copies(long: Posts) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ``_long_tables``."""
+    return long.records, long.with_records(long.records.select("list_id", "part")).long_rows()
+
+
+def _with_parts(store: Store, posts: Posts) -> Posts:
+    """The posts, each with the ``part`` that the store's next commit will write it to.
+
+    The checkpoint fixes the partitions, and Spark numbers its files after them.
+    """
+    name = F.format_string("part-%05d", F.spark_partition_id())
+    if posts.long_lists is not None:
+        own = F.format_string("part-long-%d", F.monotonically_increasing_id())
+        name = F.when(F.isnull("list_id"), name).otherwise(own)
+    part = F.concat(F.lit(f"{store.next_version}/"), name)
+    return posts.with_records(checkpoint(posts.records).withColumn("part", part))
+
+
+def _fragment(record: Column) -> Column:
+    return spliced(record, as_json("comment")).alias("text")
+
+
+def _write_each(long: Posts, folder: str) -> None:
+    path = F.expr("substring_index(part, '/', -1) || '.json' AS path")
+    fragments = long.long_rows().select(path, "comment_no", _fragment(as_json(F.struct(*POST))))
+    write_text_files(fragments, folder, ["comment_no"], JSON_GAP)

@@ -1,28 +1,32 @@
 """A job's output tables, published together or not at all.
 
 Spark writes every change into a new folder, ``<root>/<table>/<version>-<id>``. A small file,
-``<root>/_commits/<version>.json``, then lists the folders that make up each table. Until that file
+``<root>/_commits/<version>.json``, then lists the folders or files of each table. Until that file
 exists readers see the previous version, so a job may stop at any point, and may replace a table
 with rows read from it. Nothing is ever deleted or overwritten.
+
+A *part*, named ``<version>/part-<number>``, is what one task has written for one commit.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townwire.schemas import Schema, conform, empty_table
 from townwire.session import configure, run_together
-from townwire.sources.formats import PARQUET, Format, TextFiles
+from townwire.sources.formats import PARQUET, Format
 from townwire.sources.paths import Files
 
 # The table's name in a store that holds just one.
 SOLE_TABLE = "data"
 _FOLDER_NAME = re.compile(r"(?P<version>\d{8})-[0-9a-f]{12}")
+_DATA_FILE = re.compile(r".*/(\d{8})-[0-9a-f]{12}/(part-(?:long-)?\d+)[^/]*")
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,7 +35,7 @@ class Table:
 
     name: str
     schema: Schema
-    format: Format | TextFiles = PARQUET
+    format: Format = PARQUET
     partition_by: tuple[str, ...] = ()
 
     def replace(self, rows: DataFrame) -> "Change":
@@ -46,12 +50,21 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class Change:
-    """Rows to be added to a table, or to take its place. ``also`` adds files to their folder."""
+    """Rows to be added to a table, or to take its place.
+
+    ``also`` adds files to their folder, and ``drops`` names parts that leave the table.
+    """
 
     table: Table
     rows: DataFrame | None
     keeps_old: bool
     also: Callable[[str], None] | None = None
+    drops: Collection[str] = ()
+
+
+def part_of_file() -> Column:
+    """The part that a row of a table was read from."""
+    return F.regexp_replace("_metadata.file_path", _DATA_FILE.pattern, "$1/$2")
 
 
 def table_for(rows: DataFrame, name: str, format: Format = PARQUET, *partition_by: str) -> Table:
@@ -80,39 +93,64 @@ class Store:
             self.is_replay = batch is not None and batch == last["batch"]
             self._tables = last["tables"]
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's rows, oldest first."""
-        return [f"{self.root}/{folder}" for folder in self._tables.get(name, [])]
+    @property
+    def next_version(self) -> str:
+        return f"{self.version + 1:08d}"
+
+    def paths(self, name: str) -> list[str]:
+        """A table's folders, oldest first. One that has lost a part is listed file by file."""
+        return [f"{self.root}/{entry}" for entry in self._tables.get(name, [])]
+
+    def files(self, name: str, parts: Collection[str]) -> list[str]:
+        """The files of some of a table's parts."""
+        return [f"{self.root}/{file}" for file in self._split(name, parts)[0]]
+
+    def _split(self, name: str, parts: Collection[str]) -> tuple[list[str], list[str]]:
+        """The files of the parts, and the entries that list the rest of the table."""
+        parts, chosen, rest = set(parts), [], []
+        folders = tuple({f"{name}/{part.partition('/')[0]}-" for part in parts})
+        for entry in self._tables.get(name, []):
+            for path in self._data_files(entry) if entry.startswith(folders) else [entry]:
+                (chosen if _DATA_FILE.sub(r"\1/\2", path) in parts else rest).append(path)
+        return chosen, rest
+
+    def _data_files(self, entry: str) -> list[str]:
+        if _DATA_FILE.fullmatch(entry):
+            return [entry]
+        paths = (f"{entry}/{name}" for name in self._files.names(f"{self.root}/{entry}"))
+        return sorted(filter(_DATA_FILE.fullmatch, paths))
 
     def has(self, table: Table) -> bool:
         return bool(self._tables.get(table.name))
 
     def is_intact(self, table: Table) -> bool:
-        """True if the table was written and none of its folders has been removed since."""
-        return self.has(table) and all(map(self._files.exists, self.folders(table.name)))
+        """True if the table was written and none of its paths has been removed since."""
+        return self.has(table) and all(map(self._files.exists, self.paths(table.name)))
 
     def read(self, table: Table, otherwise: DataFrame | None = None) -> DataFrame:
         """The table's rows. If it was never written, ``otherwise`` or else no rows."""
         if self.has(table):
-            rows = table.format.read(self.spark, self.folders(table.name), table.schema)
+            rows = table.format.read(self.spark, self.paths(table.name), table.schema)
             return conform(rows, table.schema) if table.partition_by else rows
         if otherwise is None:
             return empty_table(self.spark, table.schema)
         return conform(otherwise, table.schema)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no table uses any more, for a retention policy to remove.
+    def superseded_paths(self) -> list[str]:
+        """The folders and files that no table uses any more, for a retention policy to remove.
 
         Those of a commit that may still be under way are not among them.
         """
-        return sorted(
-            f"{self.root}/{name}/{folder}"
-            for name, used in self._tables.items()
-            for folder in self._files.names(f"{self.root}/{name}")
-            if (made := _FOLDER_NAME.fullmatch(folder))
-            and int(made["version"]) <= self.version
-            and f"{name}/{folder}" not in used
-        )
+        unused = []
+        for name, entries in self._tables.items():
+            used = set(entries)
+            partly_used = {entry.rpartition("/")[0] for entry in entries}
+            for own_name in self._files.names(f"{self.root}/{name}"):
+                made, folder = _FOLDER_NAME.fullmatch(own_name), f"{name}/{own_name}"
+                if made and int(made["version"]) <= self.version:
+                    paths = self._data_files(folder) if folder in partly_used else [folder]
+                    unused += (f"{self.root}/{path}" for path in paths if path not in used)
+        return sorted(unused)
 
     def commit(self, *changes: Change) -> None:
         """Write the changes side by side and publish them in one step.
@@ -122,18 +160,15 @@ class Store:
         """
         if not changes:
             return
-        version = f"{self.version + 1:08d}"
-        tables = dict(self._tables)
-        writes = []
+        version, tables, writes = self.next_version, dict(self._tables), []
         for change in changes:
             name = change.table.name
-            if change.rows is None:
-                if name in tables:
-                    tables[name] = []
-                continue
-            folder = f"{name}/{version}-{uuid.uuid4().hex[:12]}"
-            tables[name] = [*tables.get(name, []), folder] if change.keeps_old else [folder]
-            writes.append(partial(_write, change, f"{self.root}/{folder}"))
+            entries = self._split(name, change.drops)[1] if change.keeps_old else []
+            if change.rows is not None:
+                entries.append(f"{name}/{version}-{uuid.uuid4().hex[:12]}")
+                writes.append(partial(_write, change, f"{self.root}/{entries[-1]}"))
+            if entries or name in tables:
+                tables[name] = entries
         # Marks the root as a store, so that an unfinished first commit is not read as plain files.
         self._files.make_folder(f"{self.root}/_commits")
         run_together(self.spark, writes)
@@ -144,10 +179,7 @@ class Store:
 
 def _write(change: Change, folder: str) -> None:
     table, rows = change.table, conform(change.rows, change.table.schema)
-    if isinstance(table.format, TextFiles):
-        table.format.save(rows, folder)
-    else:
-        table.format.writer(rows).save(folder, partitionBy=list(table.partition_by) or None)
+    table.format.writer(rows).save(folder, partitionBy=list(table.partition_by) or None)
     if change.also:
         change.also(folder)
 
@@ -163,8 +195,8 @@ def current_paths(spark: SparkSession, location: str) -> list[str]:
     if not files.exists(location):
         return [location] if "*" in location and files.last_name(location) else []
     if files.exists(f"{location}/_commits"):
-        return Store(spark, location).folders(SOLE_TABLE)
+        return Store(spark, location).paths(SOLE_TABLE)
     parent, _, name = location.rpartition("/")
     if parent and files.exists(f"{parent}/_commits"):
-        return Store(spark, parent).folders(name)
+        return Store(spark, parent).paths(name)
     return [location]

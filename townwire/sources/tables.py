@@ -10,7 +10,7 @@ from townwire.sources.store import Store
 
 def _locations(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     plain = f"{data_dir}/{name}.parquet"
-    return [plain] if Files(spark, plain).exists(plain) else Store(spark, data_dir).folders(name)
+    return [plain] if Files(spark, plain).exists(plain) else Store(spark, data_dir).paths(name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

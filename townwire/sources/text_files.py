@@ -1,45 +1,59 @@
 """Named text files, each streamed from fragments that are too many to be joined in one row.
 
-Spark's own writers put a separator after every row and choose the file names. Here the tasks write
-through pyarrow instead, so they must be able to reach the folder's file system by its address.
+Spark's text writer and its committer do the writing, so any file system of the session will do and
+a lost task is simply repeated. That writer follows every row with a separator, which cannot be
+empty. Fragments must therefore be cut where the format has one anyway, or does not mind it.
 """
 
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from townwire.session import ship_with_tasks
 from townwire.sources.paths import Files
 
-ship_with_tasks(__name__)
+LINE_END = "\n"
+# JSON allows white space between any two values, so a record in fragments stays on its line.
+JSON_GAP = " "
 
+_RENAMING_THREADS = 16
 
-def write_text_files(fragments: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Join the ``text`` of each relative ``path`` in ``order``, as UTF-8 files in a new folder.
 
-    A file appears whole or not at all, and a task that is repeated writes the same file again.
+def write_text_files(
+    fragments: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    gap: str,
+    framed: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
+    """Write the ``text`` of each relative ``path`` in ``order``, with ``gap`` after every fragment.
+
+    ``framed`` gives a fragment's final text from whether it is the first and the last of its file.
+
+    A file is one task's work, in bounded memory. It appears whole, in the place of any earlier file
+    of its name, and not before all have been written. The folder's other files stay. Returns the
+    written paths.
     """
-    files = Files(fragments.sparkSession, folder)
-    files.make_folder(folder)
-    address = re.sub("^s3a:", "s3:", files.address(folder))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(address)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, own in groupby(rows, itemgetter(0)):
-            parent = posixpath.dirname(target := posixpath.join(root, path))
-            system.create_dir(parent)
-            with system.open_output_stream(draft := f"{parent}/.{uuid.uuid4().hex}") as file:
-                file.writelines(text.encode() for _, text in own)
-            system.move(draft, target)
-            yield pa.record_batch({"path": [path]})
-
-    ordered = fragments.repartition("path").sortWithinPartitions("path", *order)
-    ordered.select("path", "text").mapInArrow(write, "path string").count()
+    files, dealt = Files(fragments.sparkSession, str(folder)), fragments.repartition("path")
+    if framed:
+        in_file = Window.partitionBy("path").orderBy(*order)
+        ends = (neighbour("path").over(in_file).isNull() for neighbour in (F.lag, F.lead))
+        dealt = dealt.withColumn("text", framed(*ends))
+    ordered = dealt.sortWithinPartitions("path", *order).select("path", "text")
+    with files.scratch(folder) as scratch:
+        drafts = f"{scratch}/drafts"
+        writer = ordered.write.partitionBy("path").option("maxRecordsPerFile", 0)
+        writer.text(drafts, compression="none", lineSep=gap)
+
+        def put_in_place(partition: str) -> str:
+            (draft,) = (it for it in files.names(f"{drafts}/{partition}") if it.startswith("part-"))
+            path = unquote(partition.removeprefix("path="))
+            files.put_in_place(f"{drafts}/{partition}/{draft}", f"{folder}/{path}")
+            return path
+
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            paths = list(pool.map(put_in_place, (it for it in files.names(drafts) if "=" in it)))
+    return fragments.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

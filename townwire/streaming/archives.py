@@ -89,7 +89,7 @@ def upsert_posts(store: Store, pages: DataFrame, compact_every: int = COMPACT_EV
     newest = checkpoint(_current(sighted))
     if newest.isEmpty():
         return
-    if len(store.folders(POST_VERSIONS.name)) < compact_every:
+    if len(store.paths(POST_VERSIONS.name)) < compact_every:
         store.commit(POST_VERSIONS.append(newest))
     else:
         store.commit(POST_VERSIONS.replace(_current(union_all(store.read(POST_VERSIONS), newest))))

@@ -90,7 +90,7 @@ def stream_unseen_posts(
         store.commit(SEEN_BEFORE.replace(seen.withColumnRenamed("seen_id", "platform_id")))
     sighted = sound_sightings(pages, POST_ENDPOINTS).select(*NEW_POSTS.schema, "fetched_at")
     if horizon is None:
-        (folder,) = store.folders(SEEN_BEFORE.name)
+        (folder,) = store.paths(SEEN_BEFORE.name)
         sighted = union_all(sighted, read_inbox(spark, folder, SEEN_BEFORE.schema))
 
     def append(current: Store, firsts: DataFrame) -> None:
