@@ -12,7 +12,7 @@ from townwire.llm.corpus import TABLES
 NAMES = (
     "secret_spans benchmark_leaks packed_pieces toxicity_scores shuffled_shards"
     " language_model_scores importance_sample near_duplicate_groups token_file_contents"
-    " quality_verdicts"
+    " quality_verdicts manifest_proofs"
 ).split()
 ROWS = {"odd": odd_rows(), "empty": []}
 
@@ -42,3 +42,11 @@ def test_every_document_is_reported(reported_ids, name, tables):
     ids = [doc_id for doc_id, _ in ROWS[tables]]
     expected = set(ids) - {None} if name == "near_duplicate_groups" else ids
     assert reported_ids[name, tables].result() == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    "name, read", [("archived_pages", "pages"), ("vector_codes", "embeddings")]
+)
+def test_no_pages_or_vectors_give_no_rows(spark, tmp_path, name, read):
+    table(spark, TABLES[read], []).write.parquet(f"{tmp_path}/{read}.parquet")
+    assert getattr(queries, name)(spark, tmp_path).collect() == []

@@ -1,13 +1,15 @@
 """Each operator over a whole corpus, with its production settings.
 
-Every query takes a session and the folder that holds ``documents``, ``labels`` and ``benchmark``.
+Every query takes a session and the folder that holds the corpus's tables (see ``TABLES``).
 Where an operator's output is bulky, such as texts or token ids, the query reports a checksum.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townwire.llm import secret_scan
+from townwire.llm import merkle, secret_scan
 from townwire.llm.corpus import as_lookup, held_out, read_corpus_table
 from townwire.llm.decontamination import find_leaks, leaks_per_document
 from townwire.llm.importance import resample
@@ -18,13 +20,18 @@ from townwire.llm.quality_rules import fit_bands, judge_quality
 from townwire.llm.sharding import shuffle_into_shards
 from townwire.llm.token_files import read_token_files, write_token_files
 from townwire.llm.toxicity import fit_toxicity, score_toxicity
-from townwire.session import work_folder
+from townwire.llm.vector_codes import compress_vectors
+from townwire.llm.warc import write_warc
+from townwire.operators.joins import skew_join
+from townwire.session import stage, work_folder
 
 TOXICITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
 SHARDS = 8
+# One document in so many is checked against the manifest with a wrong ``n_chars``.
+TAMPERING_FOLDS = 7
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +165,48 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     good = as_lookup(labels.where("quality = 1").select("doc_id"))
     return judge_quality(docs, fit_bands(docs.join(good, "doc_id", "left_semi")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and report each page as the archives give it back."""
+    archives = write_warc(read_corpus_table(spark, data_dir, "pages"), work_folder(spark, "warc"))
+    return archives.pages().selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "original_id AS refers_to",
+    )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the corpus's Merkle tree, and whether its proof leads to the root.
+
+    To show that proofs catch changes, some are followed from a leaf whose ``n_chars`` is one more.
+    """
+    n_chars = F.col("n_chars").cast("decimal(20)") + held_out(TAMPERING_FOLDS).cast("int")
+    offered = merkle.leaf_digest(*(n_chars if it == "n_chars" else it for it in merkle.FIELDS))
+    manifest = merkle.build_manifest(_documents(spark, data_dir), note=offered)
+    return manifest.entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"),
+        merkle.fold_proof(F.col("note"), F.col("path"), F.col("siblings")).alias("folded_root"),
+    ).withColumn("verified", F.expr("folded_root = root"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four-byte code and squared error, and the total error of its label."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    compressed = compress_vectors(vectors, keep=("vec_id", "label"))
+    codes, components = stage(compressed.codes), ",".join(map(str, compressed.codebooks.ravel()))
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return skew_join(codes, by_label, "label", nulls_match=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

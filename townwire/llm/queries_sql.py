@@ -32,3 +32,16 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), compared AS (
+    SELECT *, nullif(max(page_id) FILTER (strlen(payload) >= 1000) OVER (PARTITION BY payload),
+                     page_id) AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM compared
+"""
