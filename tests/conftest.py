@@ -1,9 +1,18 @@
 import uuid
 
 import hypothesis
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_dir, local_session, write_damaged_tables, write_empty_tables
+from tests.support import (
+    data_dir,
+    local_session,
+    table,
+    values,
+    write_damaged_tables,
+    write_empty_tables,
+)
+from townwire.schemas import INPUT_TABLES
 
 hypothesis.settings.register_profile(
     "spark",
@@ -53,3 +62,17 @@ def mounted(spark, tmp_path):
     link = f"fs.viewfs.mounttable.m{name}.link./data"
     spark._jsc.hadoopConfiguration().set(link, tmp_path.parent.as_uri())
     return f"viewfs://m{name}/data/{tmp_path.name}"
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query on the given rows, all other tables being empty, and returns sorted tuples."""
+
+    def run(query, *columns: str, **tables: list) -> list:
+        for name, schema in INPUT_TABLES.items():
+            made = table(spark, schema, tables.get(name, []))
+            pq.write_table(made.toArrow(), tmp_path / f"{name}.parquet")
+        result = query(spark, str(tmp_path))
+        return values(result, *columns or result.columns)
+
+    return run

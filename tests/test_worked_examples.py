@@ -2,40 +2,18 @@
 
 from datetime import UTC, date, datetime
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support import feed, landed, page, table, values
-from tests.test_jobs import (
-    assert_changes_nothing,
-    csv_lines,
-    json_records,
-    rows,
-    stop_before_publishing,
-)
+from tests.support import csv_lines, feed, json_records, landed, page, values
+from tests.test_jobs import assert_changes_nothing, rows, stop_before_publishing
 from townwire.operators.periods import SearchCalendar
 from townwire.plans import accounts
 from townwire.plans import news as news_job
 from townwire.plans.ingest import QUARANTINE
 from townwire.queries import ingests, news, pages, reddit, streets, videos
-from townwire.schemas import INPUT_TABLES
 from townwire.sources.store import Store
 
 
-@pytest.fixture
-def answer(spark, tmp_path):
-    """Runs a query on the given rows, all other tables being empty, and returns sorted tuples."""
-
-    def run(query, *columns: str, **tables: list) -> list:
-        for name, schema in INPUT_TABLES.items():
-            made = table(spark, schema, tables.get(name, []))
-            pq.write_table(made.toArrow(), tmp_path / f"{name}.parquet")
-        result = query(spark, str(tmp_path))
-        return values(result, *columns or result.columns)
-
-    return run
-
-
 def day(number: int) -> datetime:
     return datetime(2026, 7, number, tzinfo=UTC)
 
