@@ -8,10 +8,12 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tests.support import data_dir
+from tests.support import data_dir, values
 from townwire.models import article_body
 from townwire.operators import articles, joins, keys, nesting, trees
 from townwire.queries import archives, news, pages, quality, streets, videos
+from townwire.session import run_in_steps, stage
+from townwire.sources.paths import Files
 
 
 def plan_of(rows: DataFrame, run: bool = False) -> str:
@@ -137,3 +139,17 @@ def test_a_texts_words_are_not_copied_for_each_word(spark):
 def test_no_python_no_cross_join_and_no_single_partition(spark, query):
     plan = plan_of(query(spark, data_dir()))
     assert not re.findall("Python|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+
+
+def test_steps_leave_only_their_last_result_in_the_shared_folder(spark):
+    staged = []
+
+    def step(rows: DataFrame) -> DataFrame:
+        doubled = stage(rows.selectExpr("id * 2 AS id"))
+        staged.extend(rows.inputFiles() + doubled.inputFiles())
+        return doubled
+
+    given = stage(spark.range(3))
+    result = run_in_steps(given, [step] * 3)
+    remaining = {file for file in staged if Files(spark, file).exists(file)}
+    assert values(result, "id") == [0, 8, 16] and remaining == set(given.inputFiles())

@@ -1,15 +1,21 @@
 """Session settings, the shared working folder, and helpers for running Spark actions."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from townwire.sources.paths import ScratchFolder
+
 T = TypeVar("T")
 
 SETTINGS = {
@@ -19,6 +25,9 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Where the tables of the current step of ``run_in_steps`` go.
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def configure(spark: SparkSession, settings: dict[str, str] = SETTINGS) -> SparkSession:
     """Apply the settings that the jobs rely on, leaving alone any that the user has chosen."""
@@ -51,7 +60,7 @@ def ship_with_tasks(module: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may fall back to a temporary folder of its machine.
+    Only a local session may fall back to a temporary folder of its machine, for its own lifetime.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -60,13 +69,14 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="townwire-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -86,6 +96,31 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def run_in_steps(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to the staged result of the one before.
+
+    Once a result is written, its input and all that its step has staged are removed. So the shared
+    folder holds two results at most, however many steps there are.
+    """
+    spark, earlier = rows.sparkSession, None
+    for step in steps:
+        result = ScratchFolder(spark, shared_folder(spark))
+        with closing(ScratchFolder(spark, shared_folder(spark))) as working:
+            rows = _working_in(result, stage, _working_in(working, step, rows))
+        if earlier:
+            earlier.close()
+        earlier = result
+    return rows
+
+
+def _working_in(folder: ScratchFolder, step: Callable, rows: DataFrame) -> DataFrame:
+    before = _step_folder.set(folder.path)
+    try:
+        return step(rows)
+    finally:
+        _step_folder.reset(before)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     actions = list(actions)

@@ -1,14 +1,12 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``location``. It deletes only its own ``scratch``."""
+    """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
@@ -66,12 +64,15 @@ class Files:
         renamer = getattr(jvm, "org.apache.hadoop.fs.FileUtil")
         renamer.rename(self._system, self._path(draft), target, options)
 
-    @contextmanager
-    def scratch(self, parent: str) -> Iterator[str]:
-        """A new folder in ``parent`` that Spark's readers skip. It is removed again afterwards."""
-        folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        try:
-            yield folder
-        finally:
-            self._system.delete(self._path(folder), True)
+
+class ScratchFolder(Files):
+    """A new folder in ``parent`` that Spark's readers skip. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/_scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.make_folder(self.path)
+
+    def close(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._system.delete(self._path(self.path), True)

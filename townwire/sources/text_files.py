@@ -7,13 +7,14 @@ empty. Fragments must therefore be cut where the format has one anyway, or does
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townwire.sources.paths import Files
+from townwire.sources.paths import ScratchFolder
 
 LINE_END = "\n"
 # JSON allows white space between any two values, so a record in fragments stays on its line.
@@ -37,14 +38,14 @@ def write_text_files(
     of its name, and not before all have been written. The folder's other files stay. Returns the
     written paths.
     """
-    files, dealt = Files(fragments.sparkSession, str(folder)), fragments.repartition("path")
+    spark, dealt = fragments.sparkSession, fragments.repartition("path")
     if framed:
         in_file = Window.partitionBy("path").orderBy(*order)
         ends = (neighbour("path").over(in_file).isNull() for neighbour in (F.lag, F.lead))
         dealt = dealt.withColumn("text", framed(*ends))
     ordered = dealt.sortWithinPartitions("path", *order).select("path", "text")
-    with files.scratch(folder) as scratch:
-        drafts = f"{scratch}/drafts"
+    with closing(ScratchFolder(spark, folder)) as files:
+        drafts = f"{files.path}/drafts"
         writer = ordered.write.partitionBy("path").option("maxRecordsPerFile", 0)
         writer.text(drafts, compression="none", lineSep=gap)
 
@@ -56,4 +57,4 @@ def write_text_files(
 
         with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
             paths = list(pool.map(put_in_place, (it for it in files.names(drafts) if "=" in it)))
-    return fragments.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
