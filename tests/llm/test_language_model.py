@@ -4,13 +4,13 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, given, odd_rows, prose, words_of
 from tests.support import data_dir, values
 from townwire.llm import language_model, ngram_counts, queries
-from townwire.llm.frequency_filter import build_segment, expected_counts, probe
-from townwire.llm.language_model import score_documents, train_language_model
+from townwire.llm.language_model import score_documents, token_probabilities, train_language_model
 from townwire.session import stage
 
 RESULT = ("doc_id", "n_tokens", "n_known", "base_score", "score")
@@ -61,24 +61,12 @@ def ngram_scorer(training: list, order: int, read=int):
     return lambda text: sum(log10(chance(grams)) for grams in ngrams(text))
 
 
-def test_a_full_segment_never_reads_too_low_and_seldom_too_high():
-    chance = np.random.default_rng(1)
-    keys, absent = chance.integers(-(2**63), 2**63 - 1, (2, 21_000))
-    levels = chance.geometric(0.5, len(keys))
-    bits = build_segment(keys, levels)
-    errors = probe(bits, keys) - levels
-    assert errors.min() == 0 and np.mean(errors > 0) == pytest.approx(0.01, abs=0.003)
-    assert np.mean(probe(bits, absent) > 0) == pytest.approx(0.01, abs=0.003)
-    assert expected_counts(np.arange(4)).tolist() == [0, 1, 2.5, 5.5]
-
-
 @pytest.mark.parametrize("order, room", [(1, 2**20), (2, 2**20), (3, 2**20), (2, 1500), (3, 0)])
 def test_scores_are_close_to_those_from_exact_counts(spark, order, room):
     texts = [" ".join(prose(6, (n * step) % 47) for step in range(1, 9)) for n in range(90)]
     texts = [f"{text} {prose(10, 100 + n)}" for n, text in enumerate(texts)]
-    model = train_language_model(documents(spark, enumerate(texts[:80])), order, room)
-    assert (model.counts.overflow is None) == (room == 2**20)
-    rows = score_documents(documents(spark, enumerate(texts)), model).collect()
+    model = train_language_model(documents(spark, enumerate(texts[:80])), order)
+    rows = score_documents(documents(spark, enumerate(texts)), model, room).collect()
 
     def errors_per_token(plain) -> list[float]:
         return [abs(row.score - plain(texts[row.doc_id])) / row.n_tokens for row in rows]
@@ -95,21 +83,41 @@ def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, monkeypatch):
     docs, training = documents(spark, odd_rows()), odd_rows()[:10]
     model = train_language_model(documents(spark, training))
     sent = values(score_documents(docs, model), *RESULT)
-    cramped = train_language_model(documents(spark, training), max_filter_bytes=2000)
-    joined = values(score_documents(docs, cramped, max_words=50), *RESULT)
+    joined = values(score_documents(docs, model, max_filter_bytes=2000, max_words=50), *RESULT)
     plain = unigram_scorer([text for _, text in training])
     expected = [(doc_id, *plain(text)) for doc_id, text in odd_rows()]
     expected.sort(key=lambda row: [(value is not None, value) for value in row])
     for one, other, base in zip(sent, joined, expected, strict=True):
         assert one[:3] == other[:3] == base[:3] and one[4] < 0
         assert [one[3], other[3]] == pytest.approx([base[3]] * 2, rel=1e-9)
-        # Fetched levels have far fewer false positives, so the two can differ by the filter's.
-        assert other[4] == pytest.approx(one[4], rel=1e-3)
+        assert other[4] == one[4]
+
+
+def test_a_corpus_scores_alike_at_any_limit_and_its_probabilities_add_up(spark):
+    texts = [row["text"] for row in given()]
+    docs = documents(spark, enumerate(texts))
+    model = train_language_model(docs)
+    layout, words = model.counts.layout, model.counts.words()
+    scores = (score_documents(docs, model, limit) for limit in (layout.n_bytes, 0))
+    broadcast, routed = (values(scored, "doc_id", "score") for scored in scores)
+    assert layout.n_segments > 1 and broadcast == routed
+
+    def levels_of(keys: np.ndarray) -> np.ndarray:
+        return layout.probe(words, layout.addresses(keys))
+
+    tokens, sums = ngram_counts.tokens_of(pa.array(texts))[0], []
+    vocabulary = np.unique(tokens)
+    for history in np.random.default_rng(0).choice(tokens, 200):
+        pairs = np.column_stack([np.full_like(vocabulary, history), vocabulary]).ravel()
+        bounds = np.arange(0, len(pairs) + 1, 2)
+        sums.append(token_probabilities(pairs, bounds, 2, model.totals, levels_of)[1::2].sum())
+    # Quantising the counts on both sides of a quotient can halve or double it.
+    assert np.median(sums) == pytest.approx(1, abs=0.15) and 1 / 3 < min(sums) < max(sums) < 3
 
 
-def test_texts_are_shuffled_once_when_the_filter_overflows(spark, monkeypatch):
+def test_texts_are_shuffled_once_when_the_filter_is_not_broadcast(spark, monkeypatch):
     docs = documents(spark, ((n, prose(50, n)) for n in range(20)))
-    model, plans = train_language_model(docs, max_filter_bytes=0), []
+    model, plans = train_language_model(docs), []
 
     def watched(rows):
         rows.collect()
@@ -117,9 +125,9 @@ def test_texts_are_shuffled_once_when_the_filter_overflows(spark, monkeypatch):
         return stage(rows)
 
     monkeypatch.setattr(language_model, "stage", watched)
-    assert score_documents(stage(docs), model).count() == 20
+    assert score_documents(stage(docs), model, max_filter_bytes=0).count() == 20
     assert re.search(r"ReusedExchange \[[^\]]*text#", plans[0])
-    assert score_documents(documents(spark, []), model).count() == 0
+    assert score_documents(documents(spark, []), model, max_filter_bytes=0).count() == 0
 
 
 def test_empty_tables(spark):

@@ -3,109 +3,186 @@
 Follows Talbot and Osborne, "Smoothed Bloom filter language models" (2007). A count is quantised to
 the level ``1 + floor(log2(count))``, and its key is inserted once for every level up to that. A
 reader probes level after level until one is absent, so a level is never too low, and too high by
-``d`` with a chance of about 0.01 to the power ``d``.
+``d`` with a chance of about 0.03 to the power ``d``. Absent keys far outnumber the others, so the
+first level takes three insertions, and about one of them in 20,000 reads as present.
 
-The filter grows with its contents, in segments of a fixed size, up to a limit. All bits of a key
-lie in one segment, so tasks build the segments independently. The bits of one insertion share a
-64-bit word, so a probe is a single memory access.
+The filter grows with its contents. All bits of a key lie in one *segment*, so tasks build the
+segments independently. It can be probed as a whole, or by sending the keys to its segments, and
+both ways give the same levels. The bits of one insertion share a 64-bit word, so a probe is a
+single memory access.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townwire.llm.arrays import GOLDEN, mix, ranges
-
-SEGMENT_WORDS = 2**13
-BITS_PER_INSERTION = 12
-
+from townwire.llm.arrays import (
+    GOLDEN,
+    as_binaries,
+    bounds_of,
+    mix,
+    ranges,
+    slices_of,
+    tally,
+    unpacked,
+)
+from townwire.llm.corpus import stage_and_release
+from townwire.llm.tasks import in_blocks
+
+BITS_PER_INSERTION = 8
+EXTRA_INSERTIONS = 2
+MIN_SEGMENT_WORDS, MAX_SEGMENT_WORDS = 2**13, 2**21
+# One row holds all the keys that a block of texts needs from a segment, at four bytes each.
+QUESTIONS = "block bigint, segment bigint, fingerprints binary"
+
+_KEYS_AT_ONCE = 2**19
 # By twelve bits of a hash, a word with the two bits set that they name.
 _BIT_PAIRS = np.array([1 << (pair // 64) | 1 << (pair % 64) for pair in range(2**12)], np.uint64)
 
 
+def level_of(count: str) -> Column:
+    """The level of a positive count, which is its number of binary digits."""
+    return F.length(F.bin(count)).alias("level")
+
+
 def expected_counts(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that each level stands for: 0, 1, 2.5, 5.5 and so on."""
     return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0)
 
 
-def _insertions(scrambled: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For mixed keys at some levels, a word of the segment and a mask of up to six of its bits."""
-    hashes = mix(scrambled + levels.astype(np.uint64) * GOLDEN).view(np.int64)
-    masks = _BIT_PAIRS[hashes & 0xFFF] | _BIT_PAIRS[hashes >> 12 & 0xFFF]
-    return hashes >> 36 & (SEGMENT_WORDS - 1), masks | _BIT_PAIRS[hashes >> 24 & 0xFFF]
+@dataclass(frozen=True)
+class Layout:
+    """The shape of a filter. A key's *address* is its segment, followed by a 32-bit fingerprint."""
+
+    n_segments: int
+    segment_words: int
+
+    @classmethod
+    def holding(cls, n_insertions: int) -> "Layout":
+        """Segments grow along with their number, so that a question still has many keys."""
+        n_words = n_insertions * BITS_PER_INSERTION // 64
+        segment_words = min(max(16 * isqrt(n_words), MIN_SEGMENT_WORDS), MAX_SEGMENT_WORDS)
+        return cls(n_words // segment_words + 1, segment_words)
+
+    @property
+    def n_bytes(self) -> int:
+        return 8 * self.n_segments * self.segment_words
+
+    def addresses(self, keys: np.ndarray) -> np.ndarray:
+        scrambled = mix(keys.view(np.uint64))
+        return ((scrambled >> 32) * self.n_segments >> 32 << 32 | scrambled & 0xFFFFFFFF).view(int)
+
+    def build_segment(self, fingerprints: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """The words of a segment that holds every key up to its level."""
+        words, sizes = np.zeros(self.segment_words, np.uint64), levels + EXTRA_INSERTIONS
+        for some in slices_of(sizes, _KEYS_AT_ONCE):
+            repeated = np.repeat(fingerprints[some].astype(np.uint64), sizes[some])
+            np.bitwise_or.at(words, *self._insertions(repeated, ranges(0, sizes[some])))
+        return words
+
+    def probe(self, words: np.ndarray, addresses: np.ndarray) -> np.ndarray:
+        """The level at each address, 0 if absent. Bare fingerprints address the first segment."""
+        levels, present = np.zeros(len(addresses), np.int8), np.arange(len(addresses))
+        offsets = (addresses >> 32) * self.segment_words
+        fingerprints = (addresses & 0xFFFFFFFF).view(np.uint64)
+        for number in range(63 + EXTRA_INSERTIONS):
+            places, masks = self._insertions(fingerprints[present], np.array([number]))
+            present = present[words[offsets[present] + places] & masks == masks]
+            if not len(present):
+                break
+            levels[present] = max(number + 1 - EXTRA_INSERTIONS, 0)
+        return levels
+
+    def _insertions(
+        self, fingerprints: np.ndarray, numbers: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For some insertions of keys, a word of the segment and a mask of up to four bits."""
+        hashes = mix(fingerprints + numbers.astype(np.uint64) * GOLDEN).view(np.int64)
+        masks = _BIT_PAIRS[hashes & 0xFFF] | _BIT_PAIRS[hashes >> 12 & 0xFFF]
+        return (hashes >> 24 & 0xFFFFFFFF) * self.segment_words >> 32, masks
 
 
-def build_segment(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The words of a segment that holds every key up to its level."""
-    words = np.zeros(SEGMENT_WORDS, np.uint64)
-    scrambled = np.repeat(mix(keys.view(np.uint64)), levels)
-    np.bitwise_or.at(words, *_insertions(scrambled, ranges(1, levels)))
-    return words
+@dataclass(frozen=True)
+class FrequencyFilter:
+    """A filter as a table of ``segments``, with the ``bits`` of each one that holds any keys."""
+
+    layout: Layout
+    segments: DataFrame
 
+    def words(self) -> np.ndarray:
+        """The whole filter in memory, which takes ``layout.n_bytes``."""
+        words = np.zeros((self.layout.n_segments, self.layout.segment_words), np.uint64)
+        for segment, bits in self.segments.toLocalIterator(prefetchPartitions=True):
+            words[segment] = np.frombuffer(bits, np.uint64)
+        return words.ravel()
 
-def probe(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, 0 if it is absent, given the words of all segments."""
-    levels, present = np.zeros(len(keys), np.int32), np.arange(len(keys))
-    offsets = keys % (len(words) // SEGMENT_WORDS) * SEGMENT_WORDS
-    scrambled = mix(keys.view(np.uint64))
-    for level in range(1, 64):
-        places, masks = _insertions(scrambled[present], np.array([level]))
-        present = present[words[offsets[present] + places] & masks == masks]
-        if not len(present):
-            break
-        levels[present] = level
-    return levels
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """For each of the ``QUESTIONS``, its ``block``, ``segment`` and one of ``levels`` per key.
 
+        A task holds one segment, and the questions stream past it.
+        """
+        layout = self.layout
 
-@dataclass(frozen=True)
-class FrequencyFilter:
-    """The ``words`` hold the keys from ``min_level`` up, and ``overflow`` the ``n_rare`` others."""
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words = np.zeros(layout.segment_words, np.uint64)
+            for batch in batches:
+                if batch["block"].null_count:
+                    words, batch = unpacked(batch["bits"][:1], np.uint64), batch[1:]
+                asked = batch["fingerprints"]
+                levels = layout.probe(words, unpacked(asked, np.uint32).astype(np.int64))
+                bounds = bounds_of(pc.binary_length(asked).to_numpy() // np.uint32().itemsize)
+                answers = batch.select(["block", "segment"])
+                yield answers.append_column("levels", as_binaries(levels, bounds))
 
-    words: np.ndarray
-    min_level: int
-    overflow: DataFrame | None
-    n_rare: int
+        return (
+            self.segments.unionByName(questions, allowMissingColumns=True)
+            .repartitionById(layout.n_segments, F.col("segment").cast("int"))
+            .sortWithinPartitions(F.asc_nulls_first("block"))
+            .mapInArrow(probe, "block bigint, segment bigint, levels binary")
+        )
 
 
-def level_of(count: str) -> Column:
-    """The level of a positive count, which is its number of binary digits."""
-    return F.length(F.bin(count)).alias("level")
+def ask(block: int, addresses: np.ndarray) -> pa.Table:
+    """A block's ``QUESTIONS`` for some sorted addresses."""
+    columns = _by_segment(addresses)
+    return pa.table({"block": np.full_like(columns["segment"], block), **columns})
 
 
-def lowest_fitting(costs: dict[int, int], budget: int) -> int:
-    """The lowest level from which all levels' ``costs`` together stay within a ``budget``."""
-    for level in sorted(costs, reverse=True):
-        budget -= costs[level]
-        if budget < 0:
-            return level + 1
-    return 1
+def read_answers(answers: pa.Table) -> np.ndarray:
+    """The levels in a block's answers, in the order of the addresses that it asked for."""
+    return unpacked(answers.sort_by("segment")["levels"], np.int8)
 
 
-def build_filter(counts: DataFrame, max_bytes: int) -> FrequencyFilter:
-    """A filter for rows of ``key`` and a positive ``count``, which are read more than once.
+def build_filter(counts: DataFrame) -> FrequencyFilter:
+    """A filter for rows of ``key`` and a positive ``count``, which are read twice."""
+    levels = counts.select("key", level_of("count"))
+    layout = Layout.holding(levels.agg(F.sum(F.col("level") + EXTRA_INSERTIONS)).first()[0] or 0)
 
-    If they need more than ``max_bytes``, it holds the frequent keys, which most lookups are for.
-    The rare ones remain a table of ``key`` and ``level``.
-    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_blocks(batches, _KEYS_AT_ONCE):
+            order = np.argsort(addresses := layout.addresses(rows["key"].to_numpy()))
+            own_levels = rows["level"].to_numpy()[order].astype(np.int8)
+            yield pa.record_batch(_by_segment(addresses[order], levels=own_levels))
 
     def build(rows: pa.Table) -> pa.Table:
-        bits = build_segment(rows["key"].to_numpy(), rows["level"].to_numpy())
-        return pa.table({"segment": rows["segment"][:1], "bits": [bits.tobytes()]})
+        held = unpacked(rows["fingerprints"], np.uint32), unpacked(rows["levels"], np.int8)
+        bits = layout.build_segment(*held).tobytes()
+        return pa.table({"segment": rows["segment"][:1], "bits": [bits]})
 
-    levels = counts.select("key", level_of("count"))
-    histogram = levels.groupBy("level").count().collect()
-    bits = {level: level * keys * BITS_PER_INSERTION for level, keys in histogram}
-    min_level = lowest_fitting(bits, 8 * max_bytes)
-    needed = sum(size for level, size in bits.items() if level >= min_level)
-    words = np.zeros((needed // (64 * SEGMENT_WORDS) + 1, SEGMENT_WORDS), np.uint64)
-    is_held = F.col("level") >= min_level
-    grouped = levels.where(is_held).withColumn("segment", F.pmod("key", len(words)))
-    built = grouped.groupBy("segment").applyInArrow(build, "segment bigint, bits binary")
-    for segment, content in built.collect():
-        words[segment] = np.frombuffer(content, np.uint64)
-    overflow = levels.where(~is_held) if min_level > 1 else None
-    n_rare = sum(keys for level, keys in histogram if level < min_level)
-    return FrequencyFilter(words.ravel(), min_level, overflow, n_rare)
+    packed = levels.mapInArrow(pack, "segment bigint, fingerprints binary, levels binary")
+    segments = packed.groupBy("segment").applyInArrow(build, "segment bigint, bits binary")
+    return FrequencyFilter(layout, stage_and_release(segments))
+
+
+def _by_segment(addresses: np.ndarray, **more: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """Sorted addresses, and any values that go with them, as one row of arrays per segment."""
+    segments, sizes = tally(addresses >> 32)
+    arrays = {"fingerprints": addresses.astype(np.uint32), **more}
+    packed = {name: as_binaries(values, bounds_of(sizes)) for name, values in arrays.items()}
+    return {"segment": segments, **packed}

@@ -6,10 +6,11 @@ The tokens and their counts are those of ``ngram_counts``. Words are smoothed by
     P(w | h) = (max(count(h w) - 1, 0) + successors(h) * P(w | h without its first word)) / count(h)
 
 So an n-gram seen once needs no room in the filter, though it still counts among the successors of
-its history.
+its history. As counts are quantised, the probabilities after a history add up to about 1, not to
+exactly 1.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import log10
@@ -24,15 +25,16 @@ from pyspark.sql import functions as F
 from townwire.llm.arrays import as_lists, find, kept_bounds, owners_of, tally
 from townwire.llm.corpus import deal_into_blocks, stage_and_release
 from townwire.llm.frequency_filter import (
+    QUESTIONS,
     FrequencyFilter,
+    Layout,
+    ask,
     build_filter,
     expected_counts,
     level_of,
-    lowest_fitting,
-    probe,
+    read_answers,
 )
 from townwire.llm.ngram_counts import END, count_ngrams, ngrams_of, shifted, tokens_of
-from townwire.llm.packed_lookup import QUESTIONS, PackedLookup
 from townwire.llm.tasks import text_batches
 from townwire.operators.joins import skew_join
 from townwire.session import stage
@@ -68,9 +70,7 @@ class LanguageModel:
     words: DataFrame
 
 
-def train_language_model(
-    docs: DataFrame, order: int = 2, max_filter_bytes: int = MAX_BROADCAST_FILTER_BYTES
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in all texts, and put them in a filter.
 
     Repeated rows count each time. A model trained on no rows gives every text a score of 0.
@@ -92,66 +92,65 @@ def train_language_model(
         .selectExpr("~key AS key", "successors")
     )
     entries = words.union(longer.selectExpr("key", "count - 1")).union(successors)
-    return LanguageModel(order, totals, build_filter(entries, max_filter_bytes), words)
+    return LanguageModel(order, totals, build_filter(entries), words)
 
 
 def score_documents(
-    docs: DataFrame, model: LanguageModel, max_words: int = MAX_BROADCAST_WORDS
+    docs: DataFrame,
+    model: LanguageModel,
+    max_filter_bytes: int = MAX_BROADCAST_FILTER_BYTES,
+    max_words: int = MAX_BROADCAST_WORDS,
 ) -> DataFrame:
     """Every row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of a
     unigram model with exact counts, and ``n_known`` the number of tokens seen in training.
 
-    The filter is broadcast, and so are the exact counts of up to ``max_words`` common words. Rare
-    n-grams for which there was no room are fetched by a ``PackedLookup``, and rare words by a join.
+    A filter of up to ``max_filter_bytes`` is broadcast; the probes travel to a larger one. Likewise
+    the exact counts of up to ``max_words`` common words are broadcast, and the others joined.
+    Neither limit changes a score.
 
     A null or empty text is just the end token. Repeated rows and rows without an id are scored
     like any other, other columns are ignored, and no rows give no rows.
     """
-    share, counts = docs.sparkSession.sparkContext.broadcast, model.counts
+    share, layout = docs.sparkSession.sparkContext.broadcast, model.counts.layout
     common = share(_common_words(model.words, max_words))
-    scorer = _Scorer(model.order, model.totals, share(counts.words), counts.min_level, common)
+    scorer = _Scorer(model.order, model.totals, layout, common)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    if counts.overflow is None:
-        scored = texts.mapInArrow(lambda rows: map(scorer.score, text_batches(rows)), _SCORES)
+    if layout.n_bytes <= max_filter_bytes:
+        scored = _score_beside_filter(texts, scorer, share(model.counts.words()))
     else:
-        scored = _score_in_blocks(texts, scorer, counts)
+        scored = _score_in_blocks(texts, scorer, model.counts)
     numbered = scored.withColumn("row", F.monotonically_increasing_id())
     return _with_base_scores(stage(numbered), model)
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The part of a model that every task has: the filter's words, and the common words' counts."""
+    """The part of a model that every task has, with the ``common`` words' counts."""
 
     order: int
     totals: Totals
-    held: Broadcast
-    min_level: int
+    layout: Layout
     common: Broadcast
 
-    def missed(self, texts: pa.Array) -> np.ndarray:
-        """The keys that these texts can ask for and that the filter does not hold."""
-        tokens, bounds = tokens_of(texts)
-        asked = [tokens]
-        for histories, keys in ngrams_of(tokens, bounds, self.order):
-            asked += [~histories, keys]
-        distinct = tally(np.concatenate(asked))[0]
-        return distinct[probe(self.held.value, distinct) < self.min_level]
-
-    def score(self, texts: pa.RecordBatch, rare_levels: Callable | None = None) -> pa.RecordBatch:
-        """The texts' ``_SCORES``. ``rare_levels`` answers for the keys that were ``missed``."""
-
-        def levels_of(keys: np.ndarray) -> np.ndarray:
-            levels = probe(self.held.value, keys)
-            if rare_levels:
-                is_missed = levels < self.min_level
-                levels[is_missed] = rare_levels(keys[is_missed])
-            return levels
-
+    def needed(self, block: pa.Table) -> np.ndarray:
+        """The sorted, distinct addresses that the scoring of some texts may probe."""
+        addresses = []
+        for texts in text_batches(block.to_batches()):
+            tokens, bounds = tokens_of(texts["text"])
+            keys = [tokens]
+            for histories, ngrams in ngrams_of(tokens, bounds, self.order):
+                keys += [~histories, ngrams]
+            addresses += (self.layout.addresses(tally(some)[0]) for some in keys)
+        return tally(np.concatenate(addresses))[0]
+
+    def score(self, probe: Callable, texts: pa.RecordBatch) -> pa.RecordBatch:
+        """The texts' ``_SCORES``. ``probe`` gives the filter's levels at some addresses."""
         tokens, bounds = tokens_of(texts["text"])
-        chances = _probabilities(tokens, bounds, self.order, self.totals, levels_of)
+        chances = token_probabilities(
+            tokens, bounds, self.order, self.totals, lambda keys: probe(self.layout.addresses(keys))
+        )
         counts = _per_distinct(partial(find, *self.common.value), tokens)
         owners, is_rare = owners_of(bounds), counts == 0
         return pa.record_batch(
@@ -165,23 +164,30 @@ class _Scorer:
         )
 
 
+def _score_beside_filter(texts: DataFrame, scorer: _Scorer, words: Broadcast) -> DataFrame:
+    def probe(addresses: np.ndarray) -> np.ndarray:
+        return scorer.layout.probe(words.value, addresses)
+
+    score = partial(scorer.score, probe)
+    return texts.mapInArrow(lambda batches: map(score, text_batches(batches)), _SCORES)
+
+
 def _score_in_blocks(texts: DataFrame, scorer: _Scorer, counts: FrequencyFilter) -> DataFrame:
-    """Each block of texts fetches the levels that the filter had no room for, and is then scored.
+    """Each block of texts has its distinct keys probed where the segments lie, and is then scored.
 
     Both passes over a block read the same shuffle, so the texts cross the network once.
     """
-    dealt, n_blocks = deal_into_blocks(texts, _BLOCK_TEXT_BYTES)
-    blocks, lookup = dealt.groupBy("block"), PackedLookup.sized_for(counts.n_rare, n_blocks)
 
-    def ask(block: pa.Table) -> pa.Table:
-        missed = [scorer.missed(some["text"]) for some in text_batches(block.to_batches())]
-        return lookup.ask(block["block"][0].as_py(), np.concatenate(missed))
+    def questions(block: pa.Table) -> pa.Table:
+        return ask(block["block"][0].as_py(), scorer.needed(block))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        with_answers = partial(scorer.score, rare_levels=lookup.read(answers))
-        return pa.Table.from_batches(map(with_answers, text_batches(block.to_batches())))
+        probe = partial(find, scorer.needed(block), read_answers(answers))
+        batches = text_batches(block.to_batches())
+        return pa.Table.from_batches(scorer.score(probe, batch) for batch in batches)
 
-    answers = lookup.answer(blocks.applyInArrow(ask, QUESTIONS), counts.overflow)
+    blocks = deal_into_blocks(texts, _BLOCK_TEXT_BYTES)[0].groupBy("block")
+    answers = counts.answer(blocks.applyInArrow(questions, QUESTIONS))
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
@@ -190,10 +196,10 @@ def _per_distinct(function: Callable[[np.ndarray], np.ndarray], keys: np.ndarray
     return function(distinct)[places]
 
 
-def _probabilities(
+def token_probabilities(
     tokens: np.ndarray, bounds: np.ndarray, order: int, totals: Totals, levels_of: Callable
 ) -> np.ndarray:
-    """The probability of every token after those before it."""
+    """The probability of every token after those before it, given the ``levels_of`` keys."""
 
     def stored(keys: np.ndarray, possible: np.ndarray | slice) -> np.ndarray:
         counts = np.zeros(len(keys))
@@ -216,8 +222,11 @@ def _probabilities(
 
 def _common_words(words: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The words from the lowest power of two in their counts that leaves at most ``max_words``."""
-    level = level_of("count")
-    least = lowest_fitting(dict(words.groupBy(level).count().collect()), max_words)
+    level, least = level_of("count"), 1
+    for own_level, n_words in sorted(words.groupBy(level).count().collect(), reverse=True):
+        if (max_words := max_words - n_words) < 0:
+            least = own_level + 1
+            break
     common = words.where(level >= least).toArrow().sort_by("key")
     return common["key"].to_numpy(), common["count"].to_numpy()
 

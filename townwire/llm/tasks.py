@@ -53,6 +53,20 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     release_memory()
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches of ``size`` rows, and a last one with the rest."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= size:
+            joined, n_whole = pa.concat_batches(waiting), n_waiting - n_waiting % size
+            yield from (joined[start : start + size] for start in range(0, n_whole, size))
+            waiting, n_waiting = [joined[n_whole:]], n_waiting - n_whole
+    if n_waiting:
+        yield pa.concat_batches(waiting)
+
+
 class PerWorker:
     """An object that each Python worker builds once from broadcast data and keeps across tasks.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from townwire.llm.anchor_tree import AnchorTree, Codebook
 from townwire.llm.arrays import as_binaries, as_lists, unpacked
-from townwire.llm.tasks import SETTINGS, PerWorker
+from townwire.llm.tasks import SETTINGS, PerWorker, in_blocks
 from townwire.session import checkpoint, configure
 
 MAX_ENTRIES = 256
@@ -100,22 +100,11 @@ def _integer_parts(vectors: pa.Array, parts: int, width: int, scale: int) -> np.
     return np.ascontiguousarray(filled.reshape(-1, parts, width).swapaxes(0, 1))
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    waiting = []
-    for batch in batches:
-        rest = pa.concat_batches([*waiting, batch])
-        while len(rest) >= size:
-            yield rest[:size]
-            rest = rest[size:]
-        waiting = [rest] if len(rest) else []
-    yield from waiting
-
-
 def _plant_trees(rows: DataFrame, cut: partial, block_rows: int) -> DataFrame:
     """One row per block of vectors, with their ``kept`` columns and one of ``trees`` per part."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _in_blocks(batches, block_rows):
+        for block in in_blocks(batches, block_rows):
             trees = [AnchorTree.build(points).to_bytes() for points in cut(block["embedding"])]
             kept = as_lists(block["kept"], np.array([0, len(block)]))
             yield pa.record_batch({"kept": kept, "trees": [trees]})
