@@ -1,15 +1,19 @@
 """The insults in this file are made up for the tests."""
 
 import random
+import re
 from collections import Counter
+from math import exp, log1p
 
 import pytest
+from zstandard import STRATEGY_DFAST
 
 from tests.llm.support import documents, given, odd_rows, prose
 from tests.support import data_dir, table, values
 from townwire.llm import queries
 from townwire.llm.corpus import TABLES, held_out
 from townwire.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from townwire.llm.window_lengths import CLOSING, OPENING, compressor
 
 INSULTS = ["grumpwit", "clodhopper", "fuzzbrain", "wazzock"]
 
@@ -38,6 +42,44 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert values(scored, "doc_id", "predicted") == [(n, int(n % 4 == 0)) for n, _ in rows]
 
 
+def test_a_phrase_of_ordinary_words_is_learnt_and_scored_window_by_window(spark):
+    common = [word for word, _ in Counter(prose(5000, 0).split()).most_common(20) if len(word) > 3]
+
+    def text(n: int) -> str:
+        """All texts have the same six words, but only toxic ones in this order, or else insults."""
+        inserted = common[:6] if n % 8 == 0 else [*common[5::-1], *INSULTS[: 2 * (n % 8 == 4)]]
+        return " ".join([prose(20 + n % 23, n), *inserted, prose(30, -n)])
+
+    rows, unseen = [(n, text(n)) for n in range(400)], [(n, text(n)) for n in range(1000, 1200)]
+    model = fit_toxicity(documents(spark, rows), labels_for(spark, rows))
+    scored = score_toxicity(documents(spark, unseen), model)
+    # A model that ignored the order of words would get 175 right.
+    assert scored.where("predicted = int(doc_id % 4 = 0)").count() >= 190
+
+    words, passages = model.words, model.passages
+    compressors = {
+        "word": [compressor(words.toxic), compressor(words.ordinary)],
+        "passage": [compressor(passages.toxic + passages.ordinary), compressor(passages.ordinary)],
+    }
+    screen = compressor(passages.toxic, STRATEGY_DFAST)
+
+    def plain_score(text: str) -> float:
+        own = [word.encode() for word in re.findall(r"\w+", text.lower())]
+        runs = (b" ".join(own[at : at + 8]) for at in range(0, len(own) - 4, 4))
+        windows = {
+            "word": [OPENING + word + CLOSING for word in set(own)],
+            "passage": [run for run in runs if len(screen.compress(run)) < len(run)],
+        }
+        features = [1, log1p(len(set(own)))]
+        for kind, most, saving in model.thresholds:
+            lengths = ([len(it.compress(one)) for it in compressors[kind]] for one in windows[kind])
+            features.append(log1p(sum(a <= most and b - a >= saving for a, b in lengths)))
+        return 1 / (1 + exp(-sum(map(float.__mul__, model.weights, features))))
+
+    found = [score for _, score in values(scored, "doc_id", "score")]
+    assert found == pytest.approx([plain_score(text) for _, text in unseen])
+
+
 def test_words_that_few_examples_did_not_cover_are_no_abuse(spark):
     rows, unseen = examples(0, 60), [(n, prose(80, n)) for n in range(1000, 1050)]
     model = fit_toxicity(documents(spark, rows), labels_for(spark, rows))

@@ -1,54 +1,73 @@
 """Telling toxic from ordinary text by which of two zstandard dictionaries compresses it better.
 
-Abuse is usually a few words in a text that is otherwise ordinary, and over a longer window their
-saving drowns in the noise of the rest. So a window is one word between boundary marks, and the
-toxic dictionary is trained on the windows that set the toxic examples apart. Every window is
-compressed with both dictionaries. It is a hit if the toxic one makes it short enough and saves
-enough over the ordinary one. These thresholds are calibrated on the examples, together with a
-logistic curve that turns a document's hits into a probability.
+A text is cut into windows of two kinds: its distinct words, and overlapping passages of eight
+words, which see the order of words. Each kind has a dictionary trained on toxic text and one
+trained on ordinary text, and every window is compressed with both. It is a hit if the toxic one
+makes it short enough and saves enough over the ordinary one. These thresholds are calibrated on the
+examples, together with a logistic curve that turns a document's hits into a probability.
+
+Labels mark whole documents, and abuse is usually a few words in one that is otherwise ordinary. So
+the toxic dictionaries are trained on just those words and phrases that set the toxic examples
+apart.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
+from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townwire.llm.arrays import as_structs, count_per_part, tally
+from townwire.llm.arrays import count_per_part, find, tally
 from townwire.llm.tasks import PerWorker, release_memory, text_slices, text_udf
-from townwire.llm.words import WordCache, Words, folded_words, split_words, strings
+from townwire.llm.window_lengths import (
+    Dictionaries,
+    WindowLengths,
+    joined_runs,
+    passage_windows,
+    word_windows,
+)
+from townwire.llm.words import Words, folded_words, split_words
 from townwire.operators.joins import fence
 from townwire.session import stage
 
-_OPENING, _CLOSING = b"<[{(", b")}]>"
-_LEVEL = 9
-_DICTIONARY_BYTES = 2**16
-_MIN_TRAINING_WINDOWS = 100
 _SHINGLE_WORDS, _SKETCH_SHINGLES = 3, 12
 _STEM_LETTERS = (3, 4, 5)
+_PHRASE_WORDS = 3
 _SEARCH_PASSES = 2
 _MIN_USES = 3
 _MIN_TOXIC_SHARE = 0.8
 _RIDGE = 0.1
-# The thresholds to choose from: the most bytes under the toxic dictionary, and the least saving.
-_THRESHOLDS = [(most, saving) for most in (*range(10, 22), 2**30) for saving in range(1, 10)]
+
+
+class Threshold(NamedTuple):
+    """A hit is a window of at ``most`` these bytes under the toxic dictionary, with this saving."""
+
+    kind: str
+    most: float
+    saving: int
+
+
+_WORD_THRESHOLDS = [Threshold("word", *it) for it in product([*range(10, 22), inf], range(1, 10))]
+_PASSAGE_THRESHOLDS = [Threshold("passage", inf, saving) for saving in range(2, 26, 2)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the thresholds for hits, and the weights of the logistic curve.
+    """The dictionaries for each kind of window, the thresholds, and the logistic curve's weights.
 
-    The weights are those of a constant, the number of windows, and the hits of each threshold.
+    The weights are those of a constant, the number of distinct words, and each threshold's hits.
     """
 
-    toxic_dictionary: bytes
-    ordinary_dictionary: bytes
-    thresholds: tuple[tuple[int, int], ...]
     weights: tuple[float, ...]
+    thresholds: tuple[Threshold, ...] = ()
+    words: Dictionaries = Dictionaries()
+    passages: Dictionaries = Dictionaries()
 
 
 def fit_toxicity(
@@ -68,14 +87,16 @@ def fit_toxicity(
     examples = _without_near_copies(_sample(docs, labels, max_documents, max_bytes))
     toxic = examples["toxic"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(b"", b"", (), (np.log((toxic.sum() + 1) / ((~toxic).sum() + 2)), 0))
-    words = _distinct_words(folded_words(examples["text"].combine_chunks()))
+        return ToxicityModel((np.log((toxic.sum() + 1) / ((~toxic).sum() + 2)), 0))
+    texts = examples["text"].combine_chunks()
+    words, passages = _train_dictionaries(texts, toxic)
     release_memory()
-    dictionaries = _train_dictionaries(words, toxic)
-    lengths = _window_lengths(*dictionaries).values_of(words.vocabulary)
-    thresholds, weights = _calibrate(_features(words, lengths, _THRESHOLDS), toxic, n_thresholds)
+    offered = _WORD_THRESHOLDS + (_PASSAGE_THRESHOLDS if passages.toxic else [])
+    lengths = WindowLengths(words, passages)
+    features = np.vstack([_features(some, lengths, offered) for some in _folded_slices(texts)])
+    chosen, weights = _calibrate(features, toxic, n_thresholds)
     release_memory()
-    return ToxicityModel(*dictionaries, thresholds, weights)
+    return ToxicityModel(weights, tuple(offered[number] for number in chosen), words, passages)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -94,12 +115,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
-    cache = PerWorker(spark, _window_lengths, model.toxic_dictionary, model.ordinary_dictionary)
+    lengths = PerWorker(spark, WindowLengths, model.words, model.passages)
     thresholds, weights = model.thresholds, np.array(model.weights)
 
     def score(texts: pa.Array) -> pa.Array:
-        words = _distinct_words(folded_words(texts))
-        features = _features(words, cache.get().values_of(words.vocabulary), thresholds)
+        features = _features(folded_words(texts), lengths.get(), thresholds)
         return pa.array(_logistic(features @ weights))
 
     return text_udf(score, "double")
@@ -147,14 +167,27 @@ def _distinct_words(words: Words) -> Words:
     return Words(words.vocabulary, pairs.astype(np.int32), bounds)
 
 
-def _train_dictionaries(words: Words, toxic: np.ndarray) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary.
+def _folded_slices(texts: pa.Array) -> Iterator[Words]:
+    return (folded_words(texts[part]) for part in text_slices(texts))
+
 
-    Most ordinary examples stay out of theirs, so that the calibration meets unfamiliar words.
+def _train_dictionaries(texts: pa.Array, toxic: np.ndarray) -> tuple[Dictionaries, Dictionaries]:
+    """The dictionaries for words, and those for passages, from what single words do not explain.
+
+    Most ordinary examples stay out of theirs, so that the calibration meets unfamiliar text.
     """
+    words, is_shown = _distinct_words(folded_words(texts)), ~toxic & (np.cumsum(~toxic) % 3 == 1)
+    release_memory()
     abusive = toxic[words.owners] & _telling_words(words, toxic)[words.codes]
-    shown = (~toxic & (np.cumsum(~toxic) % 3 == 1))[words.owners]
-    return tuple(_train_dictionary(words.vocabulary, words.codes[own]) for own in (abusive, shown))
+    windows = word_windows(words.vocabulary)[words.codes]
+    for_words = Dictionaries.train(windows[abusive], windows[is_shown[words.owners]])
+
+    unexplained = toxic & (count_per_part(abusive, words.bounds) == 0)
+    phrases = _telling_phrases(folded_words(texts.filter(unexplained)), texts.filter(~toxic))
+    if not len(phrases):
+        return for_words, Dictionaries()
+    passages = [passage_windows(some)[0] for some in _folded_slices(texts.filter(is_shown))]
+    return for_words, Dictionaries.train(phrases, np.concatenate(passages))
 
 
 def _telling_words(words: Words, toxic: np.ndarray) -> np.ndarray:
@@ -176,6 +209,22 @@ def _telling_words(words: Words, toxic: np.ndarray) -> np.ndarray:
     return telling
 
 
+def _telling_phrases(toxic: Words, ordinary: pa.Array) -> np.ndarray:
+    """The stretches of toxic examples whose runs of three words hardly occur in ordinary ones."""
+    runs = toxic.ngram_hashes(_PHRASE_WORDS)
+    distinct, numbers = np.unique(runs, return_inverse=True)
+    # Number 0 stands for all the runs that no toxic example has.
+    once_per_text = tally(toxic.owners << 32 | numbers + 1)[0].astype(np.int32)
+    in_toxic = np.bincount(once_per_text, minlength=len(distinct) + 1)
+    in_ordinary = np.zeros_like(in_toxic)
+    for some in _folded_slices(ordinary):
+        found = find(distinct, np.arange(len(distinct)) + 1, some.ngram_hashes(_PHRASE_WORDS))
+        in_ordinary += np.bincount(found, minlength=len(in_toxic))
+    ends_run = _stands_out(in_toxic, in_ordinary)[numbers + 1] & (toxic.places >= _PHRASE_WORDS - 1)
+    firsts, stops = np.flatnonzero(np.diff(ends_run, prepend=False, append=False)).reshape(-1, 2).T
+    return joined_runs(toxic, firsts - _PHRASE_WORDS + 1, stops)
+
+
 def _stands_out(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
     """Which units have so many toxic and so few ordinary uses that it is no accident."""
     uses = in_toxic + in_ordinary
@@ -188,69 +237,32 @@ def _stands_out(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
     return surprising & (in_toxic >= _MIN_USES) & (share > max(_MIN_TOXIC_SHARE, expected))
 
 
-def _windows(words: pa.Array) -> list[bytes]:
-    return [_OPENING + word + _CLOSING for word in strings(words.cast(pa.binary()))]
+def _features(words: Words, lengths: WindowLengths, thresholds: Sequence[Threshold]) -> np.ndarray:
+    """Per text: 1, then the logarithms of its numbers of distinct words and of hits by threshold.
 
-
-def _train_dictionary(vocabulary: pa.Array, codes: np.ndarray) -> bytes:
-    """A dictionary for these words. If all their windows fit, the trainer has nothing to choose."""
-    distinct, counts = tally(codes)
-    windows = _windows(vocabulary.take(distinct))
-    everything = b"".join(windows[entry] for entry in np.argsort(counts, kind="stable"))
-    if len(everything) <= _DICTIONARY_BYTES or len(windows) < _MIN_TRAINING_WINDOWS:
-        return everything[-_DICTIONARY_BYTES:]
-    samples = np.array(windows, object)[np.searchsorted(distinct, codes)].tolist()
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=6, level=1).as_bytes()
-
-
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """Writes bare frames, since headers would outweigh a window."""
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL,
-        source_size=64,
-        dict_size=len(dictionary),
-        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        write_content_size=False,
-        write_dict_id=False,
-    )
-    # No match begins in the last eight bytes of a dictionary.
-    prepared = zstandard.ZstdCompressionDict(dictionary + bytes(8))
-    prepared.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
-
-
-def _window_lengths(toxic_dictionary: bytes, ordinary_dictionary: bytes) -> WordCache:
-    """The compressed lengths of a word's window under the two dictionaries."""
-    toxic, ordinary = _compressor(toxic_dictionary), _compressor(ordinary_dictionary)
-
-    def measure(words: pa.Array) -> pa.Array:
-        windows = _windows(words)
-        return as_structs(
-            toxic=np.fromiter(map(len, map(toxic.compress, windows)), np.int32),
-            ordinary=np.fromiter(map(len, map(ordinary.compress, windows)), np.int32),
-        )
-
-    return WordCache(measure)
-
-
-def _features(words: Words, lengths: pa.StructArray, thresholds: Sequence[tuple]) -> np.ndarray:
-    """Per text: 1, then the logarithms of its numbers of windows and of hits by threshold."""
-    toxic, ordinary = (field.to_numpy() for field in lengths.flatten())
-    hits = ((toxic <= most) & (ordinary - toxic >= saving) for most, saving in thresholds)
-    counts = [words.sizes, *(count_per_part(hit[words.codes], words.bounds) for hit in hits)]
+    A kind of window that no threshold asks for is not compressed.
+    """
+    distinct = _distinct_words(words)
+    measured = {
+        kind: lengths.of_words(distinct) if kind == "word" else lengths.of_passages(words)
+        for kind in {threshold.kind for threshold in thresholds}
+    }
+    counts = [distinct.sizes]
+    for kind, most, saving in thresholds:
+        toxic, ordinary, bounds = measured[kind]
+        counts.append(count_per_part((toxic <= most) & (ordinary - toxic >= saving), bounds))
     return np.column_stack([np.ones(len(words.sizes)), *np.log1p(counts)])
 
 
-def _calibrate(features: np.ndarray, toxic: np.ndarray, n_thresholds: int) -> tuple[tuple, tuple]:
-    """The thresholds that, one after the other, improve the curve most, and its weights."""
+def _calibrate(features: np.ndarray, toxic: np.ndarray, n_thresholds: int) -> tuple[list, tuple]:
+    """The numbers of the thresholds that, in turn, improve the curve most, and its weights."""
     # An empty text joins the ordinary examples, as they may all be far longer than some documents.
     features, toxic = np.vstack([features, np.eye(1, features.shape[1])]), np.append(toxic, False)
     chosen = [0, 1]
     for _ in range(n_thresholds):
         others = (column for column in range(features.shape[1]) if column not in chosen)
         chosen.append(min(others, key=lambda more: _fit_curve(features[:, [*chosen, more]], toxic)))
-    thresholds = tuple(_THRESHOLDS[column - 2] for column in chosen[2:])
-    return thresholds, _fit_curve(features[:, chosen], toxic)[1]
+    return [column - 2 for column in chosen[2:]], _fit_curve(features[:, chosen], toxic)[1]
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
