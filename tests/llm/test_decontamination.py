@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 from functools import cache
 
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tests.llm.support import documents, given, odd_rows, prose
+from tests.llm.support import documents, given, odd_rows, plan_of, prose
 from tests.support import data_dir, table, values
 from townwire.llm import qgram_search, queries
 from townwire.llm.corpus import TABLES
@@ -111,6 +112,34 @@ def test_short_items_are_matched_exactly_as_whole_words():
     assert [index.search([text])[0] for text in cases] == list(cases.values())
 
 
+def test_leaving_out_an_items_repeats_changes_no_match(monkeypatch):
+    items = [f"{prose(20, 1)} {'0 1 ' * 90}{prose(20, 2)}", f"{prose(9, 3)} " * 12]
+    chance, texts = random.Random(2), []
+    for item in items * 20:
+        at = chance.randrange(len(item) - 80)
+        excerpt = item[at : at + chance.randint(70, 200)]
+        texts.append(corrupted(excerpt, chance.randrange(12), chance))
+    found = PassageIndex(items, MatchRule()).search(texts)
+    assert [len(qgram_search._pieces(item, 80)) for item in items] == [2, 1]
+    monkeypatch.setattr(qgram_search, "_pieces", lambda item, _: [item])
+    assert found == PassageIndex(items, MatchRule()).search(texts) and sum(map(bool, found)) > 20
+
+
+def test_a_megabyte_of_zeros_is_searched_for_zeros_in_seconds():
+    start = time.process_time()
+    assert PassageIndex(["0 " * 250], MatchRule()).search(["0 " * 500_000]) == [[(0, 0, 10**6, 0)]]
+    assert time.process_time() - start < 120
+
+
+def test_five_megabytes_of_benchmark_take_one_scan(spark):
+    chance, words = random.Random(0), sorted(set(prose(20_000, 0).split()))
+    items = [" ".join(chance.choices(words, k=75)) for _ in range(10_000)]
+    docs = documents(spark, [(1, f"{prose(50, 1)} {items[-1]}"), (2, prose(50, 2))]).coalesce(1)
+    leaks = find_leaks(docs, table(spark, TABLES["benchmark"], enumerate(items)))
+    assert sum(map(len, items)) > 5_000_000 and plan_of(leaks).count("ArrowEvalPython") == 1
+    assert not leaks.inputFiles() and values(leaks, "key.doc_id", "item_id") == [(1, 9999)]
+
+
 def test_a_rule_without_a_bound_is_refused():
     with pytest.raises(ValueError):
         MatchRule(error_rate=0.2)

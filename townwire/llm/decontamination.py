@@ -1,7 +1,8 @@
 """Finding and dropping documents that hold a benchmark's text, even slightly changed.
 
-The benchmark is dealt into blocks of a bounded size. Each block is broadcast in turn and searched
-for while the documents are scanned (see ``qgram_search``), so no text is shuffled to find a leak.
+The benchmark is broadcast and searched for in one scan of the documents (see ``qgram_search``), so
+no text is shuffled to find a leak. One that exceeds a block takes a scan per block, and each is
+finished before the next block is fetched.
 """
 
 from functools import partial, reduce
@@ -15,9 +16,10 @@ from townwire.llm.qgram_search import MatchRule, PassageIndex
 from townwire.llm.tasks import PerWorker, text_udf
 from townwire.llm.words import strings
 from townwire.operators.joins import skew_join
+from townwire.session import stage
 
-# A worker's index takes about 120 bytes per character of a block.
-BLOCK_CHARACTERS = 500_000
+# A worker's index takes about 25 bytes per character of a full block.
+BLOCK_CHARACTERS = 6_000_000
 
 _LEAK = ("item_id", "start", "end", "edits")
 
@@ -39,12 +41,14 @@ def find_leaks(
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 1
     n_blocks = -(-characters // block_characters)
     block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
-    scans = (
-        docs.select(row_key(docs), _copies(items.where(block == number), rule))
-        for number in range(n_blocks)
-    )
-    found = reduce(DataFrame.union, scans).toDF("key", "copies")
-    return found.select("key", F.inline_outer("copies")).where("start IS NOT NULL").distinct()
+
+    def scan(number: int) -> DataFrame:
+        found = docs.select(row_key(docs), _copies(items.where(block == number), rule))
+        copies = found.toDF("key", "copies").select("key", F.inline_outer("copies"))
+        return copies.where("start IS NOT NULL")
+
+    finished = [stage(scan(number)) for number in range(1, n_blocks)]
+    return reduce(DataFrame.union, finished, scan(0)).distinct()
 
 
 def leaks_per_document(docs: DataFrame, leaks: DataFrame) -> DataFrame:

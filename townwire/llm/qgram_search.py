@@ -20,6 +20,7 @@ from townwire.llm.words import SPACE, fold_points
 # No folded text has this code point, so it matches nothing.
 _GAP = 0
 _STRETCH = 2**17
+_MAX_TABLE_BITS = 23
 _HITS_AT_ONCE = 2**20
 _PASSAGES_AT_ONCE = 2**16
 # So many neighbouring passages are ruled out together if the part that they share has no match.
@@ -58,17 +59,31 @@ class MatchRule:
         return lengths + 1 - self.q * (self.edits(lengths) + 1)
 
 
-def _fold_item(item: str) -> np.ndarray:
-    folded = " ".join(fold_points(item).tobytes().decode("utf-32-le").split())
+def _fold_item(item: str) -> str:
+    return " ".join(fold_points(item).tobytes().decode("utf-32-le").split())
+
+
+def _points_of(folded: str) -> np.ndarray:
     return np.frombuffer(folded.encode("utf-32-le"), np.uint32)
 
 
+def _pieces(item: str, passage: int) -> list[str]:
+    """Parts of an item that have all its passages, without the long stretches that only repeat.
+
+    Otherwise every q-gram of a repetitive text would hit every place of a repetitive item.
+    """
+    hashes = (hash(item[at : at + passage]) for at in range(max(len(item) - passage, 0) + 1))
+    firsts = np.sort(np.unique(np.fromiter(hashes, np.int64), return_index=True)[1])
+    runs = np.split(firsts, np.flatnonzero(np.diff(firsts) > passage) + 1)
+    return [item[run[0] : run[-1] + passage] for run in runs]
+
+
 class _ShortItems:
     """The folded items that are too short for a passage, to be matched as whole words."""
 
-    def __init__(self, items: Sequence[np.ndarray], min_length: int):
+    def __init__(self, items: Sequence[str], min_length: int):
         self._numbers, self._word_counts, sums = defaultdict(list), set(), []
-        for number, item in enumerate(items):
+        for number, item in enumerate(map(_points_of, items)):
             if 0 < len(item) < min_length:
                 self._numbers[item.tobytes()].append(number)
                 self._word_counts.add(np.count_nonzero(item == SPACE) + 1)
@@ -99,23 +114,28 @@ class _ShortItems:
 
 
 class PassageIndex:
-    """The q-grams of some benchmark items, in a hash table."""
+    """The q-grams of some benchmark items, in a hash table.
+
+    Within the search, each of an item's ``_pieces`` counts as an item of its own.
+    """
 
     def __init__(self, items: Sequence[str], rule: MatchRule):
         folded = [_fold_item(item) for item in items]
-        sizes = np.array([len(item) for item in folded], np.int64)
         self._rule, self._half_band = rule, int(rule.edits(rule.passage)) + 1
         self._short = _ShortItems(folded, rule.min_length)
-        self._points = np.concatenate([*folded, np.array([_GAP], np.uint32)])
+        cut = [_pieces(it, rule.passage) if len(it) >= rule.min_length else [] for it in folded]
+        self._whole_items = owners_of(bounds_of(list(map(len, cut))))
+        sizes = np.array([len(piece) for pieces in cut for piece in pieces], np.int64)
+        self._points = _points_of("".join(map("".join, cut)) + chr(_GAP))
         self._starts, self._lengths = bounds_of(sizes), np.minimum(sizes, rule.passage)
         self._n_passages = sizes - self._lengths + 1
         self._needed = rule.shared_qgrams(self._lengths)
-        n_qgrams = np.where(sizes >= rule.min_length, sizes - rule.q + 1, 0)
-        owners, offsets = owners_of(bounds_of(n_qgrams)), ranges(0, n_qgrams)
-        self._bits = len(owners).bit_length() + 3
-        slots = self._slots(self._points)[self._starts[owners] + offsets]
-        order = np.argsort(slots)
-        self._owners, self._offsets = owners[order], offsets[order]
+        n_qgrams = sizes - rule.q + 1
+        self._bits = min(int(n_qgrams.sum()).bit_length() + 3, _MAX_TABLE_BITS)
+        slots = self._slots(self._points).astype(np.int32)[ranges(self._starts[:-1], n_qgrams)]
+        order = np.argsort(slots).astype(np.int32)
+        self._owners = owners_of(bounds_of(n_qgrams)).astype(np.int32)[order]
+        self._offsets = ranges(0, n_qgrams).astype(np.int32)[order]
         self._bounds = np.zeros(2**self._bits + 1, np.int32)
         np.add.at(self._bounds, slots + 1, 1)
         self._is_used = self._bounds[1:] > 0
@@ -169,7 +189,8 @@ class PassageIndex:
         for first in range(0, len(points), _STRETCH):
             for hits in self._hits(points, first, first + _STRETCH):
                 for runs in self._dense_passages(*hits):
-                    yield _united(*self._verify(points, runs))
+                    pieces, *matches = self._verify(points, runs)
+                    yield _united(self._whole_items[pieces], *matches)
 
     def _hits(self, points: np.ndarray, first: int, stop: int) -> Iterator[tuple]:
         """The shared q-grams of the matches that may begin in a range.
@@ -190,7 +211,7 @@ class PassageIndex:
         hits, lead = ranges(firsts, sizes), len(self._points) + half
         offsets = self._offsets[hits]
         diagonals = np.repeat(places + lead, sizes) - offsets
-        yield self._owners[hits] << 32 | diagonals // half, offsets, first - lead
+        yield self._owners[hits].astype(np.int64) << 32 | diagonals // half, offsets, first - lead
 
     def _dense_passages(
         self, strips: np.ndarray, offsets: np.ndarray, origin: int
