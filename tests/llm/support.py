@@ -22,7 +22,7 @@ SYLLABLES = (
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key count score kept start end length ids row spans digest label cell shard slot piece rank"
-    " ticket sender measures levels copies owner toxic a.b"
+    " ticket sender measures levels copies owner toxic node group leaf a.b"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import data_dir, values
+from townwire.llm import jaccard_join as joins
 from townwire.llm import queries, queries_sql
 from townwire.llm.count_tree import CountTree, count_vectors, is_similar, similar_pairs
 from townwire.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -106,11 +107,48 @@ def test_links_are_all_counted_though_fewer_connect_the_group(spark, block_sets)
     assert values(joined.link_counts(), "doc_id", "n_links") == [(n, 11) for n in range(12)]
 
 
-def test_one_row_of_each_group_stays_among_odd_rows(spark):
-    docs = documents(spark, [*odd_rows(), (11, prose(40_000, 2) + " more"), (4, "A lesser text")])
-    expected = documents(spark, [row for row in set(odd_rows()) if row[0] not in (5, 8)])
+def test_no_pair_of_templated_texts_is_compared_twice(spark, monkeypatch):
+    chance, visits, watched = random.Random(1), [], joins._visits
+    template = " ".join(f"w{place}" + "{}" * (place % 15 == 7) for place in range(150))
+    texts = [template.format(*chance.choices("abc", k=10)) for _ in range(200)]
+
+    def watch(labelled, block_sets):
+        visits.extend((tiles := watched(labelled, block_sets)).collect())
+        return tiles
+
+    monkeypatch.setattr(joins, "_visits", watch)
+    joined = jaccard_join(documents(spark, enumerate(texts)), 3, 0.9, block_sets=16)
+    components = plain_join(texts, 3, Fraction(9, 10))[1]
+    assert values(joined.components(), "doc_id", "n_shingles", "component_id") == components
+
+    tiles = defaultdict(list)
+    for row in visits:
+        tiles[row[:3]].append(row)
+    meetings = Counter(
+        frozenset((a.doc_id, b.doc_id))
+        for rows in tiles.values()
+        for a, b in combinations(rows, 2)
+        if a.home != b.home and (a.asks and b.indexed or b.asks and a.indexed)
+    )
+    assert len({row.cell for row in visits}) == 1 and set(meetings.values()) == {1}
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    unrelated = [(4, "A lesser text"), (None, "no id")]
+    copies = [(11, prose(40_000, 2) + " more"), (None, prose(60, 1)), (None, "no id"), (1, None)]
+    docs = documents(spark, odd_rows() + unrelated + copies)
+    expected = [row for row in set(odd_rows() + unrelated) if row[0] not in (5, 8)]
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and Counter(kept.collect()) == Counter(expected.collect())
+    assert kept.columns == docs.columns
+    assert Counter(kept.collect()) == Counter(documents(spark, expected).collect())
+
+
+def test_rows_with_null_or_shared_ids_are_each_reported(spark):
+    rows = [(3, "a b"), (3, "c"), (3, "c"), (2, "c"), (None, "a b"), (None, "d")]
+    joined = jaccard_join(documents(spark, rows), width=1)
+    components = [(None, 1, None), (None, 2, 3), (2, 1, 2), (3, 1, 2), (3, 1, 2), (3, 2, 3)]
+    assert values(joined.components(), "doc_id", "n_shingles", "component_id") == components
+    assert values(joined.link_counts(), "n_links") == [0, 1, 1, 2, 2, 2]
 
 
 def test_no_rows_give_no_rows(spark):

@@ -39,9 +39,7 @@ def reported_ids(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("tables", ROWS)
 @pytest.mark.parametrize("name", NAMES)
 def test_every_document_is_reported(reported_ids, name, tables):
-    ids = [doc_id for doc_id, _ in ROWS[tables]]
-    expected = set(ids) - {None} if name == "near_duplicate_groups" else ids
-    assert reported_ids[name, tables].result() == Counter(expected)
+    assert reported_ids[name, tables].result() == Counter(doc_id for doc_id, _ in ROWS[tables])
 
 
 @pytest.mark.parametrize(

@@ -70,20 +70,14 @@ def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]
     return ticketed.select("doc_id", "text", F.pmod("ticket", n_blocks).alias("block")), n_blocks
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``; of several with the same, one with the greatest text.
+def split_by_id(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that have a ``doc_id`` of their own, and those with a null or shared one, if any.
 
-    Only the rows of repeated ids are shuffled.
+    Only the ids are shuffled to tell them apart.
     """
-    named = docs.where("doc_id IS NOT NULL")
-    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.count() == 0:
-        return named
-    repeated = as_lookup(repeated)
-    chosen = (
-        named.join(repeated, "doc_id", "left_semi")
-        .select(F.struct("*").alias("row"))
-        .groupBy("row.doc_id")
-        .agg(F.expr("max_by(row, coalesce(row.text, '')) AS row"))
-    )
-    return named.join(repeated, "doc_id", "left_anti").unionByName(chosen.select("row.*"))
+    counted = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if counted.count() == 0:
+        return docs, None
+    ambiguous = as_lookup(counted.select("doc_id"))
+    listed = docs["doc_id"].eqNullSafe(ambiguous["doc_id"])
+    return docs.join(ambiguous, listed, "left_anti"), docs.join(ambiguous, listed, "left_semi")

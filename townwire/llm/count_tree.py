@@ -81,17 +81,21 @@ def similar_pairs(
     labels: np.ndarray,
     threshold: Fraction,
     merge: bool,
+    homes: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int, int]]:
     """Verified ``(query, member, overlap)`` for the similar sets whose ``labels`` differ.
 
     With ``merge``, each pair that is found unites its labels, in place. Pairs that are connected
-    already are then skipped, so a crowd of near copies costs about one check per set.
+    already are then skipped, so a crowd of near copies costs about one check per set. Sets with
+    equal ``homes`` are not compared.
     """
     points = count_vectors(sets)
     tree, unasked = CountTree(points, members), np.ones(len(sets), bool)
     for query in queries:
         unasked[query] = False
         wanted = unasked & (labels != labels[query])
+        if homes is not None:
+            wanted &= homes != homes[query]
         if not wanted[members].any():
             continue
         for member in tree.search(points[query], threshold, wanted).tolist():

@@ -8,8 +8,9 @@ holds the corpus, so the sets are first routed to cells, such that every similar
 3. With all shingles ordered rarest first, similar sets share one of their first few. The sets that
    share such a shingle join the cell of their leader, which is the one with the fewest of its own.
    Common lines and passages come last in that order, so they bring no strangers together.
-4. A cell is searched in blocks of bounded size, each with the leader. Then only the sets that are
-   not connected with the leader still have to visit the other blocks.
+4. Large cells that overlap so much that they hold more pairs apart than together become one.
+5. A cell is searched in blocks of bounded size, each with the leader. Then only the sets that are
+   not connected with the leader still have to visit the others, and no pair is compared twice.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from townwire.llm.arrays import as_lists, as_structs, kept_bounds, run_starts
-from townwire.llm.corpus import as_lookup, one_row_per_id
+from townwire.llm.corpus import as_lookup, split_by_id
 from townwire.llm.count_tree import similar_pairs
 from townwire.llm.tasks import text_udf
 from townwire.llm.words import split_words
@@ -41,6 +42,8 @@ from townwire.session import stage
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
 
+# What a row goes by if its id is null or shared.
+_ALIAS = "xxhash64('alias', doc_id, text)"
 _TILE = ("cell", "block", "visit")
 _LINK = pa.struct({"partner": pa.int64(), "similarity": pa.float64()})
 _SEARCHED = pa.schema(
@@ -53,27 +56,35 @@ class JaccardJoin:
     """``members`` has each ``doc_id`` with ``n_shingles`` and the ``representative`` of its set.
 
     ``links`` has the ``similarity`` of representatives ``left_id < right_id``, for enough pairs to
-    connect every component. ``all_links()`` has it for every similar pair.
+    connect every component. ``all_links()`` has it for every similar pair. In all three, a row with
+    a null or shared id goes by a ``node`` number instead, which ``aliases`` has with its
+    ``doc_id``.
     """
 
     members: DataFrame
     links: DataFrame
     all_links: Callable[[], DataFrame]
+    aliases: DataFrame | None
 
     def components(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the lowest id it can reach."""
-        ends = self.links.selectExpr("explode(array(left_id, right_id)) AS node", "left_id AS key")
-        lowest = connect_by_keys(ends).withColumnRenamed("node", "representative")
-        return skew_join(self.members, lowest, "representative", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(lowest, representative) AS component_id"
-        )
+        if self.aliases is None:
+            return self._node_components()
+        return self._with_firsts().selectExpr("doc_id", "n_shingles", "first.doc_id component_id")
+
+    def surplus(self) -> DataFrame:
+        """The ``node`` of every member but the first of its component."""
+        if self.aliases is None:
+            return self._node_components().where("doc_id != component_id").selectExpr("doc_id node")
+        return self._with_firsts().where("node != first.node").select("node")
 
     def link_counts(self) -> DataFrame:
         """Each ``doc_id`` with ``n_links``, its exact number of partners.
 
         A join made without ``every_link`` searches its cells again for this, at that option's cost.
         """
-        sizes = self.members.groupBy("representative").count()
+        rows = self._per_row(self.members)
+        sizes = rows.groupBy("representative").count()
         ends = "stack(2, left_id, right_id, right_id, left_id) AS (own, representative)"
         partners = skew_join(self.all_links().selectExpr(ends), sizes, "representative")
         totals = (
@@ -81,7 +92,27 @@ class JaccardJoin:
             .groupBy("representative")
             .agg(F.expr("sum(count) - 1 AS n_links"))
         )
-        return skew_join(self.members, totals, "representative").select("doc_id", "n_links")
+        return skew_join(rows, totals, "representative").select("doc_id", "n_links")
+
+    def _node_components(self) -> DataFrame:
+        ends = self.links.selectExpr("explode(array(left_id, right_id)) AS node", "left_id AS key")
+        lowest = connect_by_keys(ends).withColumnRenamed("node", "representative")
+        return skew_join(self.members, lowest, "representative", "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(lowest, representative) AS component_id"
+        )
+
+    def _per_row(self, members: DataFrame) -> DataFrame:
+        """One row per document, under its own ``doc_id``, with its member's id as ``node``."""
+        nodes = members.withColumn("node", F.col("doc_id"))
+        if self.aliases is None:
+            return nodes
+        named = nodes.join(self.aliases.select("node").distinct(), "node", "left_anti")
+        return named.unionByName(skew_join(self.aliases, nodes.drop("doc_id"), "node"))
+
+    def _with_firsts(self) -> DataFrame:
+        rows = stage(self._per_row(self._node_components()))
+        first = F.expr("min(struct(doc_id IS NULL, doc_id, node)) AS first")
+        return skew_join(rows, rows.groupBy("component_id").agg(first), "component_id")
 
 
 def jaccard_join(
@@ -98,31 +129,44 @@ def jaccard_join(
     space with the square of a group's size. The components are the same either way.
 
     A pair exactly on the threshold is linked. A text of fewer words than ``width`` is one shingle,
-    a long text is taken whole, and a null or empty one is linked with nothing. Rows without a
-    ``doc_id`` take no part, and of rows that share one, the greatest text counts. Other columns
-    are ignored, and no rows give no rows.
+    a long text is taken whole, and a null or empty one is linked with nothing. Rows with a null or
+    shared ``doc_id`` take part like any other, and a null id is the highest. Other columns are
+    ignored, and no rows give no rows.
     """
-    return _join(one_row_per_id(docs), width, threshold, every_link, block_sets)
+    return _join(*split_by_id(docs), width, threshold, every_link, block_sets)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each ``jaccard_join`` component, once, with all its columns.
+    """Keep one row with the lowest ``doc_id`` of each ``jaccard_join`` component, with all columns.
 
-    Texts without words and rows without a ``doc_id`` are linked with nothing, so they all stay.
+    Texts without words are linked with nothing, so they stay. Rows with the same id and the same
+    text become one.
     """
-    named = one_row_per_id(docs)
-    components = _join(named, width, threshold, False, BLOCK_SETS).components()
-    surplus = as_lookup(components.where("doc_id != component_id").select("doc_id"))
-    return docs.where("doc_id IS NULL").unionByName(named.join(surplus, "doc_id", "left_anti"))
+    named, others = split_by_id(docs)
+    surplus = as_lookup(_join(named, others, width, threshold, False, BLOCK_SETS).surplus())
+    kept = named.join(surplus, named["doc_id"] == surplus["node"], "left_anti")
+    if others is None:
+        return kept
+    aliased = others.selectExpr(f"{_ALIAS} AS node", "struct(*) AS row")
+    once = aliased.groupBy("node").agg(F.expr("min_by(row, xxhash64(to_json(row))) AS row"))
+    return kept.union(once.join(surplus, "node", "left_anti").select("row.*"))
 
 
 def _join(
-    docs: DataFrame, width: int, threshold: float, every_link: bool, block_sets: int
+    named: DataFrame,
+    others: DataFrame | None,
+    width: int,
+    threshold: float,
+    every_link: bool,
+    block_sets: int,
 ) -> JaccardJoin:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be positive, and the threshold above 0 and at most 1.")
     least = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    texts, aliases = named.selectExpr("bigint(doc_id) AS doc_id", "text"), None
+    if others is not None:
+        texts = texts.union(stage(others.selectExpr(f"{_ALIAS} AS doc_id", "text").distinct()))
+        aliases = stage(others.selectExpr(f"{_ALIAS} AS node", "bigint(doc_id) AS doc_id"))
     profiles = stage(_profiles(texts, width, least))
     copies = stage(_copies(profiles))
     distinct = profiles.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
@@ -130,6 +174,8 @@ def _join(
     suspects = texts.join(as_lookup(_suspects(distinct)), "doc_id")
     sets = stage(suspects.withColumn("shingles", shingles("text")).drop("text"))
     cells = stage(_split_cells(_cells(sets, least), block_sets))
+    if not cells.where("blocks > 1").isEmpty():
+        cells = stage(_split_cells(_merge_overlapping(cells), block_sets))
 
     @cache
     def links(every: bool) -> DataFrame:
@@ -138,7 +184,7 @@ def _join(
     members = profiles.join(copies, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(representative, doc_id) AS representative"
     )
-    return JaccardJoin(members, links(every_link), partial(links, True))
+    return JaccardJoin(members, links(every_link), partial(links, True), aliases)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -248,6 +294,27 @@ def _split_cells(cells: DataFrame, block_sets: int) -> DataFrame:
     return skew_join(cells, blocks, "cell").withColumn("block", block)
 
 
+def _merge_overlapping(cells: DataFrame) -> DataFrame:
+    """Unite the large cells that share sets, where that leaves fewer pairs, as with templated text.
+
+    Any cell that lies wholly within a united one is dropped.
+    """
+    crowded = cells.where("blocks > 1")
+    families = connect_by_keys(crowded.selectExpr("cell AS node", "doc_id AS key"))
+    sizes = crowded.groupBy("cell").count().join(families.toDF("cell", "lowest"), "cell", "left")
+    sizes = sizes.selectExpr("cell", "coalesce(lowest, cell) AS family", "pow(count, 2) AS pairs")
+    members = skew_join(crowded, sizes, "cell").select("family", "doc_id", "n_shingles").distinct()
+    apart = sizes.groupBy("family").agg(F.sum("pairs").alias("pairs"))
+    together = members.groupBy("family").count().join(apart, "family")
+    cheaper = together.where("pow(count, 2) <= pairs").select("family")
+    united = stage(skew_join(members, cheaper, "family"))
+    is_within = F.expr("count(family) = count(*) AND min(family) = max(family) AS is_within")
+    placed = cells.join(united.drop("n_shingles"), "doc_id", "left")
+    within = placed.groupBy("cell").agg(is_within).where("is_within")
+    rest = skew_join(cells, within, "cell", "left_anti")
+    return stage(rest.select("cell", "doc_id", "n_shingles").union(united))
+
+
 def _links(
     cells: DataFrame, sets: DataFrame, least: Fraction, every_link: bool, block_sets: int
 ) -> DataFrame:
@@ -267,6 +334,7 @@ def _links(
         "0 AS visit",
         "doc_id",
         "doc_id AS label",
+        "doc_id AS home",
         "true AS asks",
         "true AS indexed",
     )
@@ -282,27 +350,30 @@ def _links(
 
 
 def _visits(labelled: DataFrame, block_sets: int) -> DataFrame:
-    """The tiles in which a cell's outsiders, in parties of bounded size, visit all its blocks."""
-    outsiders = labelled.where("label != cell").withColumnRenamed("blocks", "hosts").drop("block")
-    parties = _split_cells(outsiders, block_sets)
-    visitors = parties.selectExpr(
-        "cell",
-        "explode(sequence(0, hosts - 1)) AS host",
-        "block AS visit",
-        "doc_id",
-        "label",
-        "true AS asks",
-    )
+    """The tiles in which a cell's outsiders, in parties of bounded size, meet all its other sets.
+
+    A party visits the blocks of the sets that reach the leader, the parties before it, and itself.
+    As a host, party ``n`` is block ``-1 - n``. Sets with the same ``home`` have met already.
+    """
+    sets = labelled.drop("blocks").withColumnRenamed("block", "home")
+    insiders = _split_cells(sets.where("label = cell"), block_sets)
+    parties = _split_cells(sets.where("label != cell"), block_sets)
+    n_hosts = insiders.groupBy("cell").agg(F.max("blocks").alias("hosts"))
     n_parties = parties.groupBy("cell").agg(F.max("blocks").alias("parties"))
-    hosts = skew_join(labelled, n_parties, "cell").selectExpr(
-        "cell",
-        "block",
-        "explode(sequence(0, parties - 1)) AS visit",
-        "doc_id",
-        "label",
-        "false AS asks",
+
+    def tiles(rows: DataFrame, block: str, visit: str, asks: bool) -> DataFrame:
+        placed = rows.selectExpr("*", f"{block} AS host", f"{visit} AS visit", f"{asks} AS asks")
+        columns = ("doc_id", "label", "home", "asks", "NOT asks OR host = -1 - visit AS indexed")
+        return placed.selectExpr("cell", "host AS block", "visit", *columns)
+
+    every_host = "explode(sequence(-1 - block, coalesce(hosts, 0) - 1))"
+    every_party = "explode(sequence(0, parties - 1))"
+    later = "explode(sequence(block + 1, blocks - 1))"
+    return (
+        tiles(skew_join(parties, n_hosts, "cell", "left"), every_host, "block", asks=True)
+        .union(tiles(skew_join(insiders, n_parties, "cell"), "block", every_party, asks=False))
+        .union(tiles(parties.where("block < blocks - 1"), "-1 - block", later, asks=False))
     )
-    return hosts.union(visitors).withColumn("indexed", ~F.col("asks"))
 
 
 def _search_tiles(
@@ -317,7 +388,7 @@ def _search_tiles(
 
 def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        names = (*_TILE, "doc_id", "label", "asks", "indexed")
+        names = (*_TILE, "doc_id", "label", "home", "asks", "indexed")
         columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
         hashes, bounds = batch["shingles"].values.to_numpy(), batch["shingles"].offsets.to_pylist()
         yield from zip(*columns, (hashes[start:stop] for start, stop in pairwise(bounds)))
@@ -325,10 +396,10 @@ def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _search_tile(rows: Iterator[tuple], least: Fraction, every_link: bool) -> list[tuple]:
     """The links of the sets that ask, each with a label: the cell's, if it reaches the leader."""
-    (cell, *_), _, _, doc_ids, labels, asks, indexed, sets = zip(*rows)
+    (cell, *_), _, _, doc_ids, labels, homes, asks, indexed, sets = zip(*rows)
     labels, links = np.array(labels), [[] for _ in sets]
     queries, members = np.flatnonzero(asks).tolist(), np.flatnonzero(indexed)
-    pairs = similar_pairs(sets, queries, members, labels, least, merge=not every_link)
+    pairs = similar_pairs(sets, queries, members, labels, least, not every_link, np.array(homes))
     for query, member, overlap in pairs:
         union = len(sets[query]) + len(sets[member]) - overlap
         links[query].append((doc_ids[member], overlap / union))
