@@ -37,6 +37,22 @@ def test_rows_are_drawn_in_proportion_to_their_weights(spark):
     assert [drawn[kind] for kind in range(3)] == pytest.approx([500, 1000, 1500], abs=90)
 
 
+def test_the_draws_are_the_highest_noisy_weights_and_ties_go_to_the_lower_id(spark):
+    # Beside the largest weight the noise is lost in rounding, so those rows tie.
+    weighted = spark.range(300, 0, -1).selectExpr(
+        "id AS doc_id", "id % 50 AS n_features", "if(id % 9 = 0, 1e30, sin(id) * 3) AS log_weight"
+    )
+
+    def order(row: tuple) -> tuple:
+        doc_id, n_features, weight, hashed = row
+        uniform = ((hashed % 2**64 >> 12) + 0.5) / 2**52
+        return n_features == 0, log(-log(uniform)) - weight, doc_id
+
+    ranked = sorted(values(weighted, *weighted.columns, "xxhash64(5, doc_id)"), key=order)
+    expected = [(draw, row[0], draw <= 70) for draw, row in enumerate(ranked, 1)]
+    assert values(gumbel_top_k(weighted, 70, seed=5), "draw", "doc_id", "kept") == expected
+
+
 @pytest.mark.parametrize("k", [0, 11, 100])
 def test_odd_rows_are_drawn_one_by_one_and_empty_texts_last(spark, k):
     sample = resample(documents(spark, odd_rows()), documents(spark, []), k).collect()

@@ -1,6 +1,10 @@
 import base64
 import random
 from collections import Counter
+from itertools import pairwise
+from math import log, nextafter
+
+import zstandard
 
 from tests.llm.support import documents, given, odd_rows, plan_of, prose, words_of
 from tests.support import data_dir, table, values
@@ -47,6 +51,40 @@ def test_counts_of_odd_rows_match_plain_ones(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
 
+def plain_verdict(text: str, bands: Bands) -> tuple[float, bool]:
+    def side(part: bytes) -> int:
+        """-1 below the band for a text of this length, 1 above it, and else 0."""
+        size = min(max(len(part), bands.limits[0][0]), bands.limits[-1][0])
+        lower, upper = next(pair for pair in pairwise(bands.limits) if size <= pair[1][0])
+        share = log(size / lower[0]) / log(upper[0] / lower[0])
+        lowest, highest = (a + share * (b - a) for a, b in zip(lower[1:], upper[1:]))
+        return (ratio(part) > highest) - (ratio(part) < lowest)
+
+    def ratio(part: bytes) -> float:
+        return len(zstandard.compress(part, 3)) / len(part)
+
+    content = text.encode()
+    ends = [*range(1024, len(content), 1024), len(content)] if len(content) >= 1024 else []
+    sides = [side(content[end - 1024 : end]) for end in ends]
+    few_bad_chunks = 4 * max(sides.count(-1), sides.count(1)) <= len(sides)
+    return ratio(content), not plain_counts(0, text)[-1] and not side(content) and few_bad_chunks
+
+
+def test_ratios_and_verdicts_match_plain_ones_and_name_their_bands(spark):
+    texts = [row["text"] for row in given()] + [f"{prose(900, 1)} {noise(n)}" for n in (30, 90)]
+    docs = documents(spark, enumerate(texts))
+    for bands, name in ((fit_bands(docs, 0.1), "fitted"), (fit_bands(docs.limit(9)), "default")):
+        expected = [(n, *plain_verdict(text, bands), name) for n, text in enumerate(texts)]
+        assert values(judge_quality(docs, bands), "doc_id", "ratio", "kept", "bands") == expected
+
+
+def test_a_ratio_on_a_limit_is_good(spark):
+    docs = documents(spark, [(1, prose(50, 1))])
+    (ratio,) = values(judge_quality(docs), "ratio")
+    for limit, kept in ((ratio, True), (nextafter(ratio, 0), False), (nextafter(ratio, 9), False)):
+        assert values(judge_quality(docs, Bands(((1, limit, limit),))), "kept") == [kept]
+
+
 def test_the_bands_reject_what_the_base_rules_miss(spark):
     cases = [(prose(n_words, n_words), None) for n_words in (20, 100, 1000, 50_000)] + [
         (template(40), "repetitive"),

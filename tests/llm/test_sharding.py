@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import documents, given, odd_rows, plan_of
 from tests.support import data_dir, values
 from townwire.llm import queries
-from townwire.llm.sharding import draw_matrix, shuffle_into_shards, write_shards
+from townwire.llm.sharding import MIN_PARTITION_ROWS, draw_matrix, shuffle_into_shards, write_shards
 
 
 def assert_gapless(places: list[tuple[int, int]]) -> Counter:
@@ -45,6 +45,23 @@ def test_the_shuffle_is_exact_even_and_depends_only_on_the_seed(spark):
     assert len(cells) == 50 and 12 < sum((n - 100) ** 2 / 100 for n in cells.values()) < 70
 
 
+def test_the_shuffle_equals_a_plain_permute_exchange_and_permute(spark):
+    rows, shards, seed, partitions = spark.range(1500), 4, 7, 1500 // MIN_PARTITION_ROWS
+    drawn = values(rows, f"xxhash64({seed}, 1, id)", f"xxhash64({seed}, 2, id)", "id")
+    senders = [[row for row in drawn if row[0] % partitions == n] for n in range(partitions)]
+    received = [[] for _ in range(shards)]
+    for own, counts in zip(senders, draw_matrix(list(map(len, senders)), shards, seed)):
+        for (_, ticket, key), shard in zip(own, np.repeat(range(shards), counts), strict=True):
+            received[shard].append((ticket % partitions, ticket, key))
+    expected = (
+        (key, shard, slot)
+        for shard, own in enumerate(received)
+        for slot, (*_, key) in enumerate(sorted(own))
+    )
+    sharded = shuffle_into_shards(rows, shards, "id", seed)
+    assert values(sharded, "id", "shard", "slot") == sorted(expected)
+
+
 def test_odd_rows_all_arrive_unchanged(spark):
     docs = documents(spark, odd_rows() + [(4, "a hot key")] * 1000)
     sharded = shuffle_into_shards(docs, 4)

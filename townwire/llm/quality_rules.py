@@ -37,6 +37,7 @@ class Bands:
     ``limits`` holds ``(bytes, lowest ratio, highest ratio)`` by rising length. Between two entries
     the limits follow the logarithm of the length, and beyond the ends they stay as they are. The
     defaults are wide, as they are meant for prose in any script; ``fit_bands`` gives closer ones.
+    Verdicts carry the ``name``.
     """
 
     limits: tuple[tuple[float, float, float], ...] = (
@@ -51,6 +52,7 @@ class Bands:
     level: int = 3
     chunk_bytes: int = 1024
     max_bad_chunk_share: float = 0.25
+    name: str = "default"
 
     def at(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest good ratio for texts of these sizes."""
@@ -98,6 +100,7 @@ def judge_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
         reason.alias("reason"),
         *_CHUNKS,
         *_RATIOS,
+        F.lit(bands.name).alias("bands"),
     )
 
 
@@ -121,7 +124,7 @@ def fit_bands(
         (2**octave, lowest * (1 - slack), highest * (1 + slack))
         for octave, (lowest, highest), _ in sorted(octaves.collect())
     )
-    return Bands(_extended(limits)) if limits else Bands()
+    return Bands(_extended(limits), name="fitted") if limits else Bands()
 
 
 def _extended(limits: tuple[tuple[float, float, float], ...]) -> tuple:
