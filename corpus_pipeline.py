@@ -10,6 +10,7 @@ length are read whole, and a table without rows stays so.
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from townwire.llm.queries import PACKING_END_ID, SHARDS, piece_report, training_
 from townwire.llm.secret_scan import MASK, find_secrets, redact_secrets
 from townwire.llm.sharding import shuffle_into_shards, write_shards
 from townwire.llm.toxicity import drop_toxic, fit_toxicity
-from townwire.session import build_session, stage
+from townwire.session import build_session, run_in_steps, stage
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
@@ -38,7 +39,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents linked by sharing 80 % of their five-word shingles, keep the lowest id.
 
-    Repeated rows become one. Texts without words and rows without an id all stay.
+    Repeated rows become one. Texts without words stay, and so do different texts under one id.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
@@ -49,7 +50,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, mask its live secrets, and correct its ``n_chars``. Nulls stay null."""
+    """Keep every row, mask its live secrets, and correct its ``n_chars``. Nulls stay null.
+
+    The rows must have ``source``, which names their owner, and ``n_chars``.
+    """
     n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     return redact_secrets(docs, find_secrets(docs)).withColumn("n_chars", n_chars)
 
@@ -69,10 +73,8 @@ STAGES: list[Stage] = [
 
 
 def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, step in stages:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    steps = [partial(step, spark, sf_dir=sf_dir) for _, step in stages]
+    return run_in_steps(read_corpus_table(spark, sf_dir, "documents"), steps)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
