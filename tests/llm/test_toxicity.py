@@ -1,5 +1,6 @@
 """The insults in this file are made up for the tests."""
 
+import pickle
 import random
 import re
 from collections import Counter
@@ -80,6 +81,13 @@ def test_a_phrase_of_ordinary_words_is_learnt_and_scored_window_by_window(spark)
     assert found == pytest.approx([plain_score(text) for _, text in unseen])
 
 
+def test_workers_can_load_the_broadcast_without_this_package(spark, model, monkeypatch):
+    sent, send = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda it: sent.append(it) or send(it))
+    score_toxicity(documents(spark, []), model)
+    assert sent and b"townwire" not in pickle.dumps(sent)
+
+
 def test_words_that_few_examples_did_not_cover_are_no_abuse(spark):
     rows, unseen = examples(0, 60), [(n, prose(80, n)) for n in range(1000, 1050)]
     model = fit_toxicity(documents(spark, rows), labels_for(spark, rows))

@@ -70,7 +70,8 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 class PerWorker:
     """An object that each Python worker builds once from broadcast data and keeps across tasks.
 
-    It lives on the worker's copy of the broadcast, so Spark frees it when other work arrives.
+    It lives on the worker's copy of the broadcast, so Spark frees it when other work arrives. The
+    ``data`` must be of plain types, as only ``build`` takes this package's classes along.
     """
 
     def __init__(self, spark: SparkSession, build: Callable, *data: object):

@@ -13,6 +13,7 @@ apart.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from math import inf
 from typing import NamedTuple
@@ -115,7 +116,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
-    lengths = PerWorker(spark, WindowLengths, model.words, model.passages)
+    lengths = PerWorker(spark, partial(WindowLengths, model.words, model.passages))
     thresholds, weights = model.thresholds, np.array(model.weights)
 
     def score(texts: pa.Array) -> pa.Array:
