@@ -1,5 +1,7 @@
 """The tables of a corpus, and the steps that several operators take on them."""
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ TABLES = {
 }
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Two threads that switched the setting at once could each restore the value that the other had set.
+_RELEASING = Lock()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,12 +50,13 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
     table is all that later steps read, even after the loss of an executor.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return stage(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    with _RELEASING:
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            return stage(rows)
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
 
 
 def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
