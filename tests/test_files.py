@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 from collections import Counter
 from itertools import starmap
 
@@ -21,6 +22,7 @@ NOTES = {"n": "bigint", "text": "string"}
 AWKWARD = [
     *(' a,b;"c" ', '"', '""', "\\", '\\"', "x\\", "#x", "null", "NaN", "\t"),
     *("a\nb", "a\rb", "a\r\nb", "\n", "\r", "a\r", "ação 😀 e\u0301 \u2028", "x" * 200_000),
+    *("\0", "a,\0", '\0"\0'),
 ]
 FIRST, SECOND = Table("first", NOTES), Table("second", NOTES, formats.JSON_LINES)
 
@@ -87,6 +89,31 @@ def test_csv_round_trip(spark, tmp_path, dialect):
     assert sorted(line[2] for line in lines) == sorted([*AWKWARD, "", ""])
 
 
+@pytest.mark.parametrize("dialect", [formats.COMMA, formats.SEMICOLON_BOM, formats.REGISTRY_FILE])
+@pytest.mark.parametrize("width", [1, 3])
+def test_random_files_read_back_as_python_wrote_them(spark, tmp_path, dialect, width):
+    chance, columns, expected = random.Random(width), list("abc"[:width]), Counter()
+
+    def value() -> str:
+        return "".join(chance.choices('a é,;"\r\n\\#\t\0', k=chance.choice([0, 1, 2, 3, 6, 3000])))
+
+    def record(row: list[str]) -> str:
+        text, quoting = io.StringIO(newline=""), chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, delimiter=dialect.separator, quoting=quoting).writerow(row)
+        return text.getvalue().removesuffix("\r\n")
+
+    for number, size in enumerate([2500, *range(1, 40)]):
+        rows = [[value() for _ in columns] for _ in range(size)]
+        *records, last = map(record, [columns] * dialect.header + rows)
+        ended = "".join(it + chance.choice(["\n", "\r\n"]) for it in records)
+        text = "\ufeff" * dialect.bom + ended + last + chance.choice(["", "\n", "\r\n"])
+        (tmp_path / f"{number}.csv").write_bytes(text.encode(dialect.encoding))
+        expected.update(tuple(it or None for it in row) for row in rows)
+    back = files.read_csv_table(spark, tmp_path, dict.fromkeys(columns, "string"), dialect)
+    found = Counter(map(tuple, back.collect()))
+    assert min((found - expected) + (expected - found), key=lambda it: len(str(it)), default=0) == 0
+
+
 def test_appending_leaves_earlier_files_alone(spark, tmp_path):
     files.append_csv(notes(spark, "a"), tmp_path, list(NOTES))
     before = files_under(tmp_path)

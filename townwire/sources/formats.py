@@ -1,5 +1,6 @@
 """File formats, each with the options under which every value survives writing and reading."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -82,9 +83,11 @@ class Csv:
         """All fields as text, named by position or, without ``columns``, by the header."""
         # With any other line end, Spark would also rewrite the line breaks inside values.
         reader = spark.read.options(multiLine=True, lineSep="\n", **self._options)
+        # Left unset, this is the NUL character, which then vanishes from quoted values.
+        reader = reader.option("charToEscapeQuoteEscaping", '"')
         if self.keep_empty:
             # An unquoted empty field is null anyway. By default a quoted one would be too.
-            reader = reader.option("nullValue", "\0")
+            reader = reader.option("nullValue", uuid.uuid4().hex)
         if columns is None:
             columns = [name.removesuffix("\r") for name in reader.csv(list(paths)).columns]
         if self.only_line_feeds:
