@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from tests.support import csv_lines, json_records, landed, page, table, values
+from tests.support import csv_lines, data_files, json_records, landed, page, table, values
 from townwire.operators.nesting import MAX_GATHERED_COMMENTS
 from townwire.plans import accounts, bluesky, collection, exports, handover, reddit, youtube
 from townwire.schemas import STORED_COMMENTS, STORED_VIDEOS, conform
@@ -130,9 +130,13 @@ def test_a_viral_post_outlives_the_replacement_of_another_snapshot(
     lists = (post[name] for post in json.loads(exported.read_text()))
     assert [[it["likes"] for it in own] for own in lists] == [likes] * 2
 
+    own_files = set((tmp_path / "archive").rglob("part-long-*"))
+    assert len(own_files) == 2
     for town, expected in (("Sé", [[], likes, likes]), ("Alvor", [[], []])):
         later = page(9, posts, {"data": [{"id": "a"}]}, run_id=2, municipality=town)
         archive = ingest(landed(spark, later), mounted).archive
         written = json_records(spark, tmp_path / "archive")
-        assert [[it["likes"] for it in post["comments"]] for post in written] == expected
+        assert sorted([it["likes"] for it in post["comments"]] for post in written) == expected
+        still_used = own_files.intersection(data_files(spark, tmp_path / "archive"))
+        assert still_used == (own_files if town == "Sé" else set())
         assert values(archive.nested(), "comments.likes") == expected

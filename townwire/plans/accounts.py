@@ -3,6 +3,9 @@
 A municipality's snapshot is the posts of its latest run that has any. A run that fails, or that is
 older than the stored snapshot, therefore replaces nothing. When a page lands late, give its run
 again: it completes the snapshot, unless a later run has replaced that in the meantime.
+
+The stored snapshots are known from the archive's index. A run parses only the JSON files that hold
+both posts which go and posts which stay, and leaves the files of other municipalities as they are.
 """
 
 from collections.abc import Callable
@@ -18,7 +21,7 @@ from townwire.session import checkpoint
 from townwire.sources import endpoints
 from townwire.sources.endpoints import Endpoint
 from townwire.sources.formats import COMMA_BOM
-from townwire.sources.post_tables import read_posts, replace_posts
+from townwire.sources.post_tables import IndexedPosts, read_posts
 from townwire.sources.store import Store, Table
 
 EXPORT = Table("export", COMMENT_SHEET, COMMA_BOM)
@@ -34,8 +37,9 @@ def _replace_snapshots(
     """``build_posts`` gets the latest run's pages of each of ``kinds``; the first holds posts."""
     store = Store(pages.sparkSession, output)
     delivery = Delivery(pages, *kinds)
-    stored = read_posts(store, ARCHIVE)
-    stored_runs = accounts.latest_runs(stored.records).withColumnRenamed("run_id", "stored_run_id")
+    snapshots = IndexedPosts(store, ARCHIVE, "municipality")
+    existing = snapshots.entries()
+    stored_runs = accounts.latest_runs(existing).withColumnRenamed("run_id", "stored_run_id")
     runs = checkpoint(
         accounts.latest_runs(delivery.pages(kinds[0]).where("array_size(items) > 0"))
         .join(stored_runs, "municipality", "left")
@@ -46,15 +50,18 @@ def _replace_snapshots(
     if not runs.isEmpty():
         runs = broadcast_if_small(runs)
         fresh = build_posts(*(accounts.in_runs(delivery.pages(kind), runs) for kind in kinds))
-        kept = skew_join(stored.records, runs, "municipality", "left_anti")
-        snapshot = stored.with_records(kept).union(fresh)
-        changes += replace_posts(store, ARCHIVE, snapshot)
+        if store.has(ARCHIVE):
+            changes += snapshots.exchange_groups(runs, fresh)
+        else:
+            changes += snapshots.exchange(None, fresh)
         if export:
-            changes.append(EXPORT.replace(unnest_comments(snapshot)))
+            stored = read_posts(store, ARCHIVE)
+            kept = skew_join(stored.records, runs, "municipality", "left_anti")
+            changes.append(EXPORT.replace(unnest_comments(stored.with_records(kept).union(fresh))))
     store.commit(*changes)
     archive = read_posts(store, ARCHIVE)
     added = archive.with_records(accounts.in_runs(archive.records, runs))
-    return IngestResult(stored.records, added, archive)
+    return IngestResult(existing, added, archive, archive_keys=snapshots.entries())
 
 
 def ingest_facebook(pages: DataFrame, output: str) -> IngestResult:

@@ -5,7 +5,7 @@ are also kept in Parquet, so the jobs never have to parse that record or hold it
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +16,20 @@ from townwire.operators.keys import union_all
 from townwire.operators.nesting import Posts, spliced
 from townwire.operators.ordering import POSITION, sorted_range
 from townwire.schemas import COMMENT, POST, ddl, struct_of
-from townwire.session import checkpoint
+from townwire.session import checkpoint, stage
 from townwire.sources.landing import ARRIVAL
 from townwire.sources.store import Change, Store, Table, part_of_file
 from townwire.sources.text_files import JSON_GAP, LINE_END, write_text_files
 
 
 def replace_posts(store: Store, table: Table, posts: Posts) -> list[Change]:
-    """The changes that put posts in the place of a JSON table."""
+    """The changes that put posts in the place of a JSON table, and drop any index of it."""
+    unindexed = _index_table(table).clear()
     if posts.long_lists is None:
-        return [table.replace(posts.records), *(copy.clear() for copy in _long_tables(table))]
+        return [unindexed, table.replace(posts.records), *map(Table.clear, _long_tables(table))]
     long = _with_parts(store, posts.long())
     return [
+        unindexed,
         Change(table, posts.ordinary(), keeps_old=False, also=partial(_write_each, long)),
         *(copy.replace(rows) for copy, rows in zip(_long_tables(table), _long_copies(long))),
     ]
@@ -76,40 +78,74 @@ def read_posts(store: Store, table: Table) -> Posts:
 
 
 class IndexedPosts:
-    """A JSON table in which single posts can be exchanged, by rewriting just their files.
+    """A JSON table in which posts can be exchanged, by rewriting just their files.
 
     A narrow Parquet table beside it has one entry per post: its ``keys``, its place of arrival, its
     ``n_comments`` and the ``part`` of the table that holds it. So no JSON is parsed to find a post.
+    A table that was written as a whole has no such index. It is scanned once, and gets one with its
+    next exchange.
     """
 
     def __init__(self, store: Store, table: Table, keys: Keys):
         self._store, self._table, self._keys = store, table, as_list(keys)
-        columns = {name: POST[name] for name in (*self._keys, *ARRIVAL, "n_comments")}
-        self._index = Table(f"{table.name}_keys", columns | {"part": "string"})
+        self._index = _index_table(table, *self._keys)
 
     def entries(self) -> DataFrame:
-        return self._store.read(self._index)
+        return self._scanned if self._lacks_index() else self._store.read(self._index)
 
     def exchange(self, old: DataFrame | None, new: Posts) -> list[Change]:
         """The changes that take out the posts of the ``old`` entries, if any, and add ``new`` ones.
 
         The other posts of the files concerned move to the new files. All other files stay.
         """
-        store, table = self._store, self._table
         parts = [] if old is None else _distinct(old, F.col("part"))
-        if parts:
-            stored = _read_ordinary(store, store.files(table.name, parts))
-            keys = old.select(*self._keys)
-            rest = skew_join(stored, keys, self._keys, "left_anti", nulls_match=True, measure=True)
-            new = new.union(Posts(rest))
-        new = _with_parts(store, new)
+        return self._replace_parts(parts, new.union(self._others(parts, old)) if parts else new)
+
+    def exchange_groups(self, old: DataFrame, new: Posts) -> list[Change]:
+        """``exchange`` for keys that many posts share. ``old`` has each key once that is to go.
+
+        A file in which no post stays is dropped unread. The posts that stay get files apart from
+        the new ones, so they are not moved again when those are exchanged in turn.
+        """
+        going = old.selectExpr(*self._keys, "true AS goes")
+        marked = skew_join(self.entries(), going, self._keys, "left", nulls_match=True)
+        fates = marked.groupBy("part").agg(F.expr("count(goes) AS going"), F.expr("count(*) held"))
+        touched = sorted(fates.where("going > 0").collect())
+        if shared := [it.part for it in touched if it.going < it.held]:
+            new = new.union(self._others(shared, old))
+        return self._replace_parts([it.part for it in touched], new)
+
+    def _lacks_index(self) -> bool:
+        return self._store.has(self._table) and not self._store.has(self._index)
+
+    @cached_property
+    def _scanned(self) -> DataFrame:
+        store, heads = self._store, _long_tables(self._table)[0]
+        ordinary = _read_ordinary(store, store.paths(self._table.name))
+        placed = union_all(ordinary.withColumn("part", part_of_file()), store.read(heads))
+        return stage(placed.select(*self._index.schema))
+
+    def _others(self, parts: list[str], old: DataFrame) -> Posts:
+        """The posts in some parts that have none of the ``old`` keys."""
+        stored = _read_ordinary(self._store, self._store.files(self._table.name, parts))
+        keys = old.select(*self._keys)
+        rest = skew_join(stored, keys, self._keys, "left_anti", nulls_match=True, measure=True)
+        return Posts(rest)
+
+    def _replace_parts(self, parts: list[str], new: Posts) -> list[Change]:
+        table, new = self._table, _with_parts(self._store, new)
         write_long, copies = None, (None, None)
         if new.long_lists is not None:
             write_long, copies = partial(_write_each, new.long()), _long_copies(new.long())
+        if self._lacks_index():
+            staying = self._scanned.where(~_is_among(parts))
+            index = self._index.replace(union_all(staying, new.records))
+        else:
+            index = self._exchange_rows(self._index, parts, new.records)
         long_parts = [part for part in parts if "long" in part]
         return [
             Change(table, new.ordinary(), keeps_old=True, also=write_long, drops=parts),
-            self._exchange_rows(self._index, parts, new.records),
+            index,
             *map(self._exchange_rows, _long_tables(table), (long_parts, long_parts), copies),
         ]
 
@@ -117,13 +153,17 @@ class IndexedPosts:
         """Add rows to a Parquet table, and rewrite its files that describe dropped ``parts``."""
         if not parts:
             return Change(table, new, keeps_old=True)
-        store, is_dropped = self._store, F.expr(f"part IN ({', '.join(map(repr, parts))})")
+        store, is_dropped = self._store, _is_among(parts)
         own = _distinct(store.read(table).where(is_dropped), part_of_file())
         others = table.format.read(store.spark, store.files(table.name, own), table.schema)
         others = others.where(~is_dropped)
         return Change(table, others if new is None else union_all(others, new), True, drops=own)
 
 
+def _is_among(parts: list[str]) -> Column:
+    return F.expr(f"part IN ({', '.join(map(repr, parts))})") if parts else F.lit(False)
+
+
 def _distinct(rows: DataFrame, part: Column) -> list[str]:
     """At most one value per file, which is less than Spark's driver holds to plan a scan."""
     return sorted(row[0] for row in rows.select(part).distinct().collect())
@@ -133,6 +173,11 @@ def _read_ordinary(store: Store, paths: Sequence[str]) -> DataFrame:
     return store.spark.read.schema(ddl(POST)).json(list(paths), pathGlobFilter="part-[0-9]*")
 
 
+def _index_table(table: Table, *keys: str) -> Table:
+    columns = {name: POST[name] for name in (*keys, *ARRIVAL, "n_comments")}
+    return Table(f"{table.name}_keys", columns | {"part": "string"})
+
+
 def _long_tables(table: Table) -> tuple[Table, Table]:
     comments = {"comment_no": "bigint", "comment": struct_of(COMMENT)}
     return (
