@@ -16,7 +16,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
-from tests.llm.support import CLASHING, given, prose
+from tests.llm.support import CLASHING, given, plan_of, prose
 from tests.support import difference, rows_of, table, values
 from townwire.llm import queries, warc_records
 from townwire.llm.corpus import TABLES
@@ -101,6 +101,23 @@ def test_only_selected_records_and_their_originals_are_read(spark, mounted, tmp_
     assert values(found, "page_id", "url", "string(payload)") == [rows[2], rows[15]]
 
 
+@pytest.mark.parametrize("n_bytes, is_broadcast", [(1000, True), (2**20, False)])
+def test_payloads_are_broadcast_by_their_own_size_not_that_of_their_index(
+    spark, tmp_path, n_bytes, is_broadcast
+):
+    html = f"rpad(string(id % 40), {n_bytes}, 'x') AS html"
+    pages = spark.range(80).selectExpr("id AS page_id", "'http://a.example/' AS url", html)
+    found = write_warc(pages, tmp_path / "warc").pages().select("page_id", F.sha1("payload"))
+    assert sorted(map(tuple, found.collect())) == values(pages, "page_id", "sha1(html)")
+    assert ("BroadcastHashJoin [refers_to" in plan_of(found)) == is_broadcast
+
+
+def test_a_selection_without_revisits_has_the_same_columns(archives):
+    found = archives.pages(archives.index().where("page_id = 5"))
+    assert found.dtypes == archives.pages().dtypes
+    assert values(found, "page_id", "original_id") == [(5, None)]
+
+
 @pytest.mark.parametrize("max_gap, n_reads", [(0, 3), (25, 2), (200, 1)])
 def test_near_records_share_a_read(max_gap, n_reads):
     members, reads = [gzip.compress(b"%d" % n) for n in range(10)], []

@@ -10,6 +10,7 @@ pyarrow: from the file system behind the folder's address, or from one that the
 
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -24,9 +25,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from townwire.llm import warc_records
 from townwire.llm.corpus import as_lookup
 from townwire.llm.tasks import BATCH_BYTES, SETTINGS
-from townwire.operators.joins import skew_join
+from townwire.operators.joins import fits_broadcast, skew_join
 from townwire.operators.keys import details_for_ids, keep_first
-from townwire.session import configure
+from townwire.session import configure, stage
 from townwire.sources.paths import Files
 
 MIN_REVISIT_BYTES = 1000
@@ -37,6 +38,7 @@ SPAN_BYTES = 8 * 2**20
 TASK_BYTES = 64 * 2**20
 NO_URL = "about:blank"
 
+_RENAMING_THREADS = 16
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _TEXTS = ("url", "digest", "record_type", "record_id", "refers_to")
 _DESCRIBED = {"page_id": pa.int64(), **dict.fromkeys(_TEXTS, pa.string())}
@@ -112,15 +114,21 @@ class WarcFolder:
         once for all its revisits, however many they are.
         """
         selected = self.index() if selected is None else selected
+        responses = self.records(selected.where("record_type = 'response'"))
+        responses = responses.withColumn("original_id", F.lit(None).cast("bigint"))
         revisits = selected.where("record_type = 'revisit'")
+        if revisits.isEmpty():
+            return responses
         wanted = revisits.selectExpr("refers_to AS record_id")
         places = details_for_ids(self.index(), wanted, "record_id")
         originals = self.records(keep_first(places, "record_id", ["file", "offset"])).selectExpr(
             "record_id AS refers_to", "page_id AS original_id", "payload"
         )
+        # Spark would judge the payloads' size by their index, or by how well they compress.
+        originals = stage(originals)
+        originals = originals.hint("broadcast" if fits_broadcast(originals) else "merge")
         filled = skew_join(self.records(revisits).drop("payload"), originals, "refers_to", "left")
-        responses = self.records(selected.where("record_type = 'response'"))
-        return responses.unionByName(filled, allowMissingColumns=True)
+        return responses.unionByName(filled)
 
     def _connector(self) -> partial:
         """What a task calls to reach the folder."""
@@ -158,14 +166,20 @@ def write_warc(
 
     member = F.arrow_udf(compress, "binary")(_record(captured_at or datetime.now(UTC)))
     described.select(member.cast("string")).write.text(folder, compression="none", lineSep="\0")
-    files = Files(spark, folder)
-    for name in (name.removesuffix(".txt") for name in files.names(folder) if name[0] not in "._"):
-        files.put_in_place(f"{folder}/{name}.txt", f"{folder}/{name}.warc.gz")
+    _name_as_archives(Files(spark, folder), folder)
     archives = WarcFolder(spark, folder, filesystem)
     archives.write_index()
     return archives
 
 
+def _name_as_archives(files: Files, folder: str) -> None:
+    def rename(name: str) -> None:
+        files.put_in_place(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(rename, (name for name in files.names(folder) if name[0] not in "._")))
+
+
 def _connect(given: FileSystem | None, address: str) -> FileSystem:
     return given or SubTreeFileSystem(*reversed(FileSystem.from_uri(address)))
 
