@@ -4,12 +4,16 @@ import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, given, odd_rows, plan_of
-from tests.support import data_dir, values
+from tests.support import data_dir, difference, rows_of, values
 from townwire.llm import merkle, queries
+from townwire.llm.queries_sql import MANIFEST_PROOFS
 
 
 def digest(*texts: str) -> str:
@@ -86,6 +90,19 @@ def test_proofs_equal_those_of_a_plain_tree_of_any_shape(spark, name):
     assert manifest.root == plain[0][3]
 
 
+def test_the_query_matches_its_statement(spark, tmp_path):
+    counts = [None, 0, 2**63 - 1]
+    odd = [
+        dict(doc_id=doc_id, text=text, lang=LANGS[n % 7], n_chars=counts[n % 3])
+        for n, (doc_id, text) in enumerate(odd_rows() * 2 + [(-n, "é") for n in range(60)])
+    ]
+    pq.write_table(pa.Table.from_pylist(given() + odd), tmp_path / "documents.parquet")
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{tmp_path}/documents.parquet'")
+        expected = rows_of(pa.table(database.sql(MANIFEST_PROOFS)))
+    assert difference(rows_of(queries.manifest_proofs(spark, tmp_path)), expected) == ""
+
+
 def test_changed_and_added_rows_fail_even_with_forged_entries(spark):
     rows = [(n, f"text {n}", "en") for n in range(5)]
     manifest = merkle.build_manifest(documents(spark, rows))

@@ -4,16 +4,20 @@ from collections import Counter
 from hashlib import sha256
 from math import inf, nan
 
+import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING, given
-from tests.support import data_dir, table, values
+from tests.support import data_dir, difference, rows_of, table, values
 from townwire.llm import queries
 from townwire.llm.anchor_tree import AnchorTree, Codebook
 from townwire.llm.corpus import TABLES
-from townwire.llm.vector_codes import compress_vectors
+from townwire.llm.queries_sql import VECTOR_CODES
+from townwire.llm.vector_codes import compress_vectors, encode_vectors
 
 
 def nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +108,36 @@ def test_odd_vectors_are_dropped_or_filled_up(spark, entries):
     assert Counter(map(tuple, result.codes.collect())) == Counter(expected)
 
 
+def test_the_query_matches_its_statement(spark, tmp_path):
+    rows = given("embeddings")
+    rows += [row | {"vec_id": -1 - n, "label": None} for n, row in enumerate(rows[:3] * 20)]
+    rest = rows[0]["embedding"][1:]
+    rows += [{"vec_id": -99, "embedding": it} for it in (None, [None, *rest], [*rest, nan])]
+    vectors = table(spark, TABLES["embeddings"], rows).toArrow()
+    pq.write_table(vectors, tmp_path / "embeddings.parquet")
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW embeddings AS FROM '{tmp_path}/embeddings.parquet'")
+        expected = rows_of(pa.table(database.sql(VECTOR_CODES)))
+    assert difference(rows_of(queries.vector_codes(spark, tmp_path)), expected) == ""
+
+
+def test_further_vectors_get_the_nearest_entries_of_trained_codebooks(spark):
+    scaled = np.random.default_rng(1).integers(-3, 4, (400, 8)) * 256
+    rows = list(enumerate((scaled / 1024).tolist()))
+    trained = compress_vectors(embeddings(spark, rows[:100]), entries=16)
+
+    def encode(some: list):
+        return encode_vectors(embeddings(spark, some), trained.codebooks, trained.scale).codes
+
+    codes, errors = zip(*map(nearest, np.split(scaled, 4, axis=1), trained.codebooks))
+    expected = list(zip(range(400), map(bytes, np.transpose(codes).tolist()), sum(errors)))
+    assert values(encode([*rows, (-1, None), (-2, [nan])]), "vec_id", "code", "error") == expected
+    assert values(trained.codes, "vec_id", "code", "error") == expected[:100]
+    assert encode([]).count() == 0
+    with pytest.raises(ValueError, match="vectors of 9 components"):
+        encode([(1, [0.0] * 9)])
+
+
 def test_few_vectors_are_decoded_exactly(spark):
     rows = [(n, [n / 4, -1.5, n % 2, 0.25]) for n in range(6)]
     result = compress_vectors(embeddings(spark, rows), parts=2, rounds=1)

@@ -45,3 +45,103 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM compared
 """
+
+
+def _leaf(n_chars: str) -> str:
+    texts = (f"({field})::VARCHAR" for field in ("doc_id", "source", "lang", n_chars, "text"))
+    sized = (f"coalesce(strlen({text}) || ':' || {text}, '-')" for text in texts)
+    return f"sha256({' || '.join(sized)})"
+
+
+def _one_level_up(rows: str, tree: str) -> str:
+    """Move each document's ``node`` to its parent, while its ``tree`` has several on that level."""
+    return f"""
+    SELECT doc_id, lang, leaf, subroot, sha256(concat(head, tail)), place // 2, (size + 1) // 2,
+           concat(siblings, if(place % 2 = 0, tail, head)),
+           sha256(if(place % 2 = 0, concat(folded, tail), head || folded))
+    FROM (
+        SELECT *, max(node) FILTER (place % 2 = 0) OVER pair AS head,
+                  max(node) FILTER (place % 2 = 1) OVER pair AS tail
+        FROM {rows} WHERE size > 1 WINDOW pair AS (PARTITION BY {tree}, place // 2)
+    )"""
+
+
+# The CRC-32 of a decimal id, bit by bit; 3988292384 is its reflected polynomial.
+_ID_CRC32 = """xor(4294967295, list_reduce(
+    [4294967295] || flatten([[ascii(it), 0, 0, 0, 0, 0, 0, 0] FOR it IN split(doc_id::TEXT, '')]),
+    lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384)))"""
+
+MANIFEST_PROOFS = f"""
+WITH RECURSIVE leaves AS (
+    SELECT doc_id, lang, {_leaf("n_chars")} AS leaf, {_leaf("n_chars::HUGEINT + added")} AS offered
+    FROM (SELECT *, if(doc_id IS NOT NULL AND {_ID_CRC32} % 7 = 0, 1, 0) AS added FROM documents)
+), in_group AS (
+    SELECT doc_id, lang, leaf, '' AS subroot, leaf AS node,
+           row_number() OVER (PARTITION BY lang ORDER BY doc_id NULLS FIRST, leaf) - 1 AS place,
+           count(*) OVER (PARTITION BY lang) AS size, '' AS siblings, offered AS folded
+    FROM leaves
+    UNION ALL {_one_level_up("in_group", "lang")}
+), in_crown AS (
+    SELECT doc_id, lang, leaf, node AS subroot, node,
+           dense_rank() OVER (ORDER BY lang NULLS FIRST) - 1 AS place,
+           (SELECT count(*) FROM (SELECT DISTINCT lang FROM leaves)) AS size, siblings, folded
+    FROM in_group WHERE in_group.size = 1
+    UNION ALL {_one_level_up("in_crown", "size")}
+)
+SELECT doc_id, leaf, subroot, node AS root, sha256(siblings) AS proof_sha256,
+       folded AS folded_root, folded = node AS verified
+FROM in_crown WHERE size = 1
+"""
+
+
+def _assigned(step: int) -> str:
+    """Every part with its nearest entry. Doubles hold these whole numbers exactly."""
+    return f"""assigned_{step} AS MATERIALIZED (
+    SELECT row_no, part, min({{'error': own + length - 2 * list_inner_product(point, centre),
+                              'entry': entry}}) AS nearest
+    FROM (SELECT *, list_inner_product(point, point) AS own FROM parts)
+    JOIN (SELECT *, list_inner_product(centre, centre) AS length FROM entries_{step}) USING (part)
+    GROUP BY ALL
+)"""
+
+
+def _moved(step: int) -> str:
+    """The entries after one more round of k-means."""
+    return f"""{_assigned(step)}, entries_{step + 1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(mean, centre) AS centre
+    FROM entries_{step} LEFT JOIN (
+        SELECT part, entry, list(component ORDER BY place) AS mean
+        FROM (
+            SELECT part, nearest.entry AS entry, place, floor(sum(value) / count(*)) AS component
+            FROM assigned_{step} JOIN components USING (row_no, part) GROUP BY ALL
+        ) GROUP BY ALL
+    ) USING (part, entry)
+)"""
+
+
+# For vectors of one length, which is a multiple of four.
+VECTOR_CODES = f"""
+WITH kept AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY vec_id NULLS LAST, embedding) - 1 AS row_no
+    FROM embeddings WHERE len([it FOR it IN embedding IF isfinite(it)]) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT row_no, (place - 1) // width AS part, place, floor(1024 * component::DOUBLE) AS value
+    FROM (
+        SELECT row_no, len(embedding) // 4 AS width, unnest(embedding) AS component,
+               generate_subscripts(embedding, 1) AS place
+        FROM kept
+    )
+), parts AS MATERIALIZED (
+    SELECT row_no, part, list(value ORDER BY place) AS point FROM components GROUP BY ALL
+), entries_0 AS (
+    SELECT part, row_no AS entry, point AS centre FROM parts WHERE row_no < 256
+), {", ".join(map(_moved, range(4)))}, {_assigned(4)}, coded AS (
+    SELECT row_no, string_agg(printf('%02x', nearest.entry), '' ORDER BY part) AS code,
+           sum(nearest.error)::BIGINT AS error
+    FROM assigned_4 GROUP BY row_no
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(array_to_string(centre::BIGINT[], ','), ',' ORDER BY part, entry))
+        FROM entries_4) AS codebooks_sha256
+FROM coded JOIN kept USING (row_no)
+"""

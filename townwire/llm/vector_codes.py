@@ -74,14 +74,10 @@ def compress_vectors(
     """
     if not 0 < entries <= MAX_ENTRIES:
         raise ValueError(f"A codebook holds 1 to {MAX_ENTRIES} entries.")
-    usable = vectors.where(F.forall("embedding", lambda component: F.abs(component) < inf))
-    rows = usable.select("vec_id", "embedding", F.struct(*keep).alias("kept"))
-    extremes = "max(greatest(array_max(embedding), -array_min(embedding)))"
-    longest, largest = rows.selectExpr("max(size(embedding))", extremes).first()
-    width = ceil((longest or 1) / parts)
-    if (largest or 0) * scale + 1 > 2**30 / (parts * width) ** 0.5:
-        raise ValueError(f"A component of {largest} is too large for a scale of {scale}.")
-    cut = partial(_integer_parts, parts=parts, width=width, scale=scale)
+    rows = _usable(vectors).select("vec_id", "embedding", F.struct(*keep).alias("kept"))
+    longest, largest = _extent(rows)
+    width = ceil(longest / parts)
+    cut = _cutter(largest, parts, width, scale)
 
     firsts = rows.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries)
     codebooks = cut(firsts.select("embedding").toArrow()["embedding"].combine_chunks())
@@ -92,6 +88,42 @@ def compress_vectors(
     return VectorCodes(codebooks, scale, _encode(blocks, codebooks))
 
 
+def encode_vectors(
+    vectors: DataFrame, codebooks: np.ndarray, scale: int, keep: Sequence[str] = ("vec_id",)
+) -> VectorCodes:
+    """Code further vectors with the ``codebooks`` and ``scale`` of an earlier ``compress_vectors``.
+
+    The codebooks stay as they are, so old and new codes can share a table. Odd vectors, ties,
+    repeated rows and other columns are treated as they are there, and no rows give no codes. Raises
+    ``ValueError`` for codebooks without entries, and for a vector that is longer than they cover.
+    """
+    parts, entries, width = codebooks.shape
+    rows = _usable(vectors).select(F.struct(*keep).alias("kept"), "embedding")
+    longest, largest = _extent(rows)
+    if not entries or longest > parts * width:
+        raise ValueError(f"The codebooks have no entries for vectors of {longest} components.")
+    block_rows = max(BLOCK_COMPONENTS // (parts * width), 1)
+    blocks = _plant_trees(rows, _cutter(largest, parts, width, scale), block_rows)
+    return VectorCodes(codebooks, scale, _encode(blocks, codebooks))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.forall("embedding", lambda component: F.abs(component) < inf))
+
+
+def _extent(rows: DataFrame) -> tuple[int, float]:
+    """The most components of a vector, at least one, and the largest magnitude of any."""
+    extremes = "max(greatest(array_max(embedding), -array_min(embedding)))"
+    longest, largest = rows.selectExpr("max(size(embedding))", extremes).first()
+    return longest or 1, largest or 0
+
+
+def _cutter(largest: float, parts: int, width: int, scale: int) -> partial:
+    if largest * scale + 1 > 2**30 / (parts * width) ** 0.5:
+        raise ValueError(f"A component of {largest} is too large for a scale of {scale}.")
+    return partial(_integer_parts, parts=parts, width=width, scale=scale)
+
+
 def _integer_parts(vectors: pa.Array, parts: int, width: int, scale: int) -> np.ndarray:
     """The scaled components, by part, vector and place in the part."""
     filled = np.zeros((len(vectors), parts * width), np.int64)
