@@ -78,7 +78,7 @@ def _show(*tables: DataFrame) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    settings = {"youtube": {"cap": args.video_cap}}
+    settings = {"youtube": {"cap": args.video_cap, "incremental": args.only_new}}
     places = (args.data, args.output, args.sources)
     if args.day:
         report = daily.ingest_day(spark, args.day, *places, settings)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townwire.operators.joins import broadcast_if_small, skew_join
 from townwire.operators.keys import details_for_ids, known_keys, same_rows, union_all
 from townwire.operators.nesting import Posts
 from townwire.operators.ordering import number_rows
@@ -16,8 +17,8 @@ from townwire.schemas import STORED_COMMENTS, STORED_VIDEOS, conform
 from townwire.session import checkpoint, run_together
 from townwire.sources import endpoints, landing
 from townwire.sources.formats import COMMA_LOSSLESS
-from townwire.sources.post_tables import read_posts, replace_posts
-from townwire.sources.store import Store, Table
+from townwire.sources.post_tables import IndexedPosts, read_posts, replace_posts
+from townwire.sources.store import Change, Store, Table
 
 # A table of many files has no order of its own, so each line carries its ``line_no``. ``run_id``
 # is the run that brought the line, null for those that the table started with.
@@ -51,6 +52,29 @@ def _as_next_lines(rows: DataFrame, order: Sequence[str], stored: DataFrame) ->
     return numbered.withColumn("line_no", F.col("line_no") + last_line).select(*stored.columns)
 
 
+def _update_archive(
+    store: Store, videos: DataFrame, comments: DataFrame, changed: DataFrame
+) -> list[Change]:
+    """Build the videos that have a ``changed`` line anew from both tables, and exchange them.
+
+    Only their comments are shuffled, and only their files rewritten. An archive without an index
+    may stem from other tables, so it is rebuilt as a whole, and gets one.
+    """
+    archive = IndexedPosts(store, ARCHIVE, "platform_id")
+    if not archive.is_indexed():
+        return archive.replace(youtube.youtube_posts(videos, comments))
+    ids = checkpoint(known_keys(changed, "video_id"))
+    if ids.isEmpty():
+        return []
+    ids = broadcast_if_small(ids)
+
+    def concerned(rows: DataFrame, key: str = "video_id") -> DataFrame:
+        return checkpoint(skew_join(rows, ids.toDF(key), key, "left_semi"))
+
+    posts = youtube.youtube_posts(concerned(videos), concerned(comments))
+    return archive.exchange(concerned(archive.entries(), "platform_id"), posts)
+
+
 def ingest_youtube(
     pages: DataFrame,
     output: str,
@@ -58,6 +82,7 @@ def ingest_youtube(
     comments: DataFrame | None = None,
     cap: int | None = None,
     day: date | None = None,
+    incremental: bool = False,
 ) -> VideoIngestResult:
     """Append new videos and their unseen comments to the flat tables, and rebuild the archive.
 
@@ -65,7 +90,8 @@ def ingest_youtube(
     what the job starts from as long as ``output`` holds none of its own. With ``cap``, search
     results are admitted only until their municipality has that many videos.
 
-    With a ``day`` (see ``Delivery``) that adds no line, an existing archive is left as it is.
+    An ``incremental`` run, as is every run of a ``day`` (see ``Delivery``), rebuilds just the videos
+    that gain a line. The archive then holds the same records, and its other files stay as they are.
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(
@@ -106,16 +132,18 @@ def ingest_youtube(
         if not (store.has(table) and new.isEmpty())
         for form in (table, _working_copy(table))
     ]
-    if appended or day is None or not store.has(ARCHIVE):
-        all_comments = comments.union(new_comments)
-        posts = youtube.youtube_posts(videos.union(new_videos), all_comments)
-        changes += replace_posts(store, ARCHIVE, posts)
+    all_videos, all_comments = videos.union(new_videos), comments.union(new_comments)
+    if day is None and not incremental:
+        changes += replace_posts(store, ARCHIVE, youtube.youtube_posts(all_videos, all_comments))
+    elif appended or not store.has(ARCHIVE):
+        new_lines = new_videos.select("video_id").union(new_comments.select("video_id"))
+        changes += _update_archive(store, all_videos, all_comments, new_lines)
         changes += delivery.note_arrivals(youtube.with_comment_totals(found, all_comments))
     store.commit(*changes, *appended)
     archive = read_posts(store, ARCHIVE)
     new_ids = found.selectExpr("video_id AS platform_id")
     added = archive.with_records(details_for_ids(archive.records, new_ids, "platform_id"))
-    keys = known_keys(videos.union(new_videos), "video_id")
+    keys = known_keys(all_videos, "video_id")
     return VideoIngestResult(videos, added, archive, new_comments, held_back, archive_keys=keys)
 
 
@@ -134,6 +162,8 @@ def refresh_stored_videos(
     Returns those lines with the ``action`` taken; one that was kept has no ``run_id``. Nothing is
     written if no line would change. ``videos`` is what the job starts from as long as ``output``
     holds no table of its own.
+
+    If an ingest has left an archive there, the same commit gives it the changed videos.
     """
     store = Store(pages.sparkSession, output)
     stored = stored_lines(store, VIDEOS, videos)
@@ -143,5 +173,9 @@ def refresh_stored_videos(
     refreshed = union_all(merged.where("line_no IS NOT NULL"), inserted)
     lines = conform(refreshed, VIDEOS.schema)
     if not (store.has(VIDEOS) and same_rows(lines, stored)):
-        store.commit(VIDEOS.replace(lines), _working_copy(VIDEOS).replace(lines))
+        changes = [VIDEOS.replace(lines), _working_copy(VIDEOS).replace(lines)]
+        if store.has(ARCHIVE) and store.has(COMMENTS):
+            comments = stored_lines(store, COMMENTS)
+            changes += _update_archive(store, lines, comments, lines.subtract(stored))
+        store.commit(*changes)
     return refreshed.withColumn("run_id", F.expr("if(action = 'kept', NULL, run_id)"))

@@ -11,7 +11,7 @@ from townwire.operators.runs import FAILED
 from townwire.plans import collection, daily
 from townwire.plans.ingest import IngestResult
 from townwire.plans.quality import report_quality
-from townwire.plans.youtube import VideoIngestResult
+from townwire.plans.youtube import VideoIngestResult, refresh_stored_videos
 from townwire.platforms.youtube import ARCHIVE_CAP
 from townwire.session import run_together, work_folder
 from townwire.sources.tables import read_optional_table, read_table
@@ -129,6 +129,23 @@ def ingest_youtube_capped(spark: SparkSession, data_dir: str, cap: int = ARCHIVE
     return archived.union(counted.select(*archived.columns))
 
 
+def refresh_youtube_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after an ingest and a refresh: the newest details, with all stored comments."""
+    output = work_folder(spark, "refreshed")
+    collection.ingest_source(spark, "youtube", data_dir, f"{output}/youtube", incremental=True)
+    pages = read_table(spark, data_dir, "landed_pages")
+    refresh_stored_videos(pages, f"{output}/youtube")
+    return collection.read_all_posts(spark, output, ["youtube"]).records.selectExpr(
+        "platform_id AS video_id",
+        "title",
+        "author AS channel",
+        "metrics.views",
+        "metrics.likes",
+        "metrics.comments AS comments_count",
+        "n_comments",
+    )
+
+
 def ingest_facebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's Facebook snapshot, one row per post and comment."""
     archive = _ingest(spark, data_dir, "facebook").archive

@@ -13,7 +13,7 @@ from townwire.queries.common_sql import (
 )
 from townwire.queries.news_sql import ARTICLES
 from townwire.queries.reddit_sql import MARKS, TREES
-from townwire.queries.videos_sql import ADMIT_VIDEOS_TO_CAP
+from townwire.queries.videos_sql import ADMIT_VIDEOS_TO_CAP, REFRESH_STORED_VIDEOS
 
 
 def _child_of(parent: str, child: str) -> str:
@@ -173,6 +173,12 @@ new_videos AS (
 {_INGESTED_VIDEOS}
 FROM ingested"""
 
+REFRESH_YOUTUBE_ARCHIVE = f"""
+SELECT r.* EXCLUDE (action, run_id),
+       coalesce(n_added, 0) + (SELECT count(*) FROM stored_comments c WHERE c.video_id = r.video_id)
+       AS n_comments
+FROM ({REFRESH_STORED_VIDEOS}) r LEFT JOIN ({INGEST_YOUTUBE}) i ON i.video_id = r.video_id"""
+
 INGEST_FACEBOOK = f"""
 WITH {LANDING}, {_snapshot("facebook", "posts")},
 embedded AS (

@@ -4,7 +4,7 @@ A post with a very long comment list gets a file of its own, streamed from its f
 are also kept in Parquet, so the jobs never have to parse that record or hold it in one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -93,6 +93,19 @@ class IndexedPosts:
     def entries(self) -> DataFrame:
         return self._scanned if self._lacks_index() else self._store.read(self._index)
 
+    def is_indexed(self) -> bool:
+        return self._store.has(self._index)
+
+    def replace(self, new: Posts) -> list[Change]:
+        """The changes that put posts in the place of the whole table, and index them."""
+        new = _with_parts(self._store, new)
+        write_long, copies = _long_outputs(new)
+        return [
+            Change(self._table, new.ordinary(), keeps_old=False, also=write_long),
+            self._index.replace(new.records),
+            *map(Table.replace, _long_tables(self._table), copies),
+        ]
+
     def exchange(self, old: DataFrame | None, new: Posts) -> list[Change]:
         """The changes that take out the posts of the ``old`` entries, if any, and add ``new`` ones.
 
@@ -116,7 +129,7 @@ class IndexedPosts:
         return self._replace_parts([it.part for it in touched], new)
 
     def _lacks_index(self) -> bool:
-        return self._store.has(self._table) and not self._store.has(self._index)
+        return self._store.has(self._table) and not self.is_indexed()
 
     @cached_property
     def _scanned(self) -> DataFrame:
@@ -134,9 +147,7 @@ class IndexedPosts:
 
     def _replace_parts(self, parts: list[str], new: Posts) -> list[Change]:
         table, new = self._table, _with_parts(self._store, new)
-        write_long, copies = None, (None, None)
-        if new.long_lists is not None:
-            write_long, copies = partial(_write_each, new.long()), _long_copies(new.long())
+        write_long, copies = _long_outputs(new)
         if self._lacks_index():
             staying = self._scanned.where(~_is_among(parts))
             index = self._index.replace(union_all(staying, new.records))
@@ -191,6 +202,13 @@ def _long_copies(long: Posts) -> tuple[DataFrame, DataFrame]:
     return long.records, long.with_records(long.records.select("list_id", "part")).long_rows()
 
 
+def _long_outputs(posts: Posts) -> tuple[Callable[[str], None] | None, tuple]:
+    """What writes the long records into a folder, and their ``_long_copies``, if there are any."""
+    if posts.long_lists is None:
+        return None, (None, None)
+    return partial(_write_each, posts.long()), _long_copies(posts.long())
+
+
 def _with_parts(store: Store, posts: Posts) -> Posts:
     """The posts, each with the ``part`` that the store's next commit will write it to.
 
