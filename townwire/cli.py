@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from townwire.operators.nesting import Posts
 from townwire.operators.periods import SearchCalendar
 from townwire.operators.runs import SUCCEEDED
-from townwire.plans import collection, daily, exports, gazetteer, handover, takeover
+from townwire.plans import audit, collection, daily, exports, gazetteer, handover, takeover
 from townwire.plans.news import backfill_news
 from townwire.plans.quality import quarantine_invalid_posts, report_archive_files
 from townwire.plans.warehouse import import_post_tables
@@ -88,6 +88,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if report.where(f"status <> '{SUCCEEDED}'").isEmpty() else 1
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    found = audit.audit_archives(spark, args.ingested, args.output, args.sources)
+    _show(found.totals.orderBy("source"), found.faults)
+    return 0 if found.faults.isEmpty() else 1
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = read_tables(spark, args.data, "landed_pages", "news_links", "article_pages")
     archive = read_optional_table(spark, args.data, "post_archive")
@@ -259,6 +265,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.set_defaults(run=_quality)
 
+    command = commands.add_parser("audit", help="find lost, repeated and damaged archive records")
+    command.add_argument("ingested", help="folder of the ingests' outputs")
+    command.add_argument("output", help="folder of the report")
+    command.add_argument("--sources", nargs="+", choices=collection.JOBS, default=collection.JOBS)
+    command.set_defaults(run=_audit)
+
     command = commands.add_parser("take-over", help="turn collectors' files into input tables")
     command.add_argument("root", help="folder that holds one folder per municipality")
     command.add_argument("data", help="folder of the input tables to write")

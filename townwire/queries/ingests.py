@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from townwire.operators.keys import union_all
 from townwire.operators.nesting import Posts, unnest_comments
 from townwire.operators.runs import FAILED
-from townwire.plans import collection, daily
+from townwire.plans import audit, collection, daily
 from townwire.plans.ingest import IngestResult
 from townwire.plans.quality import report_quality
 from townwire.plans.youtube import VideoIngestResult, refresh_stored_videos
@@ -215,6 +215,14 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.read_arrivals(spark, output)
 
 
+def audit_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the active sources, and count the posts, comments and faults in the written files."""
+    output, sources = work_folder(spark, "ingests"), collection.ACTIVE_SOURCES
+    ingest = partial(collection.ingest_source, spark, data_dir=data_dir)
+    run_together(spark, (partial(ingest, name, output=f"{output}/{name}") for name in sources))
+    return audit.audit_archives(spark, output, work_folder(spark, "audit"), sources).totals
+
+
 def quality_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily routine: ingest the active sources, then profile the archives that they leave."""
     jobs = (partial(_ingest, spark, data_dir, source) for source in collection.ACTIVE_SOURCES)

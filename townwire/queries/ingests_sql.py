@@ -179,6 +179,21 @@ SELECT r.* EXCLUDE (action, run_id),
        AS n_comments
 FROM ({REFRESH_STORED_VIDEOS}) r LEFT JOIN ({INGEST_YOUTUBE}) i ON i.video_id = r.video_id"""
 
+_COMMENT_COUNTS = {
+    "bluesky": INGEST_BLUESKY,
+    "news": f"SELECT 0 AS n_comments FROM ({INGEST_NEWS})",
+    "reddit": INGEST_REDDIT,
+    "youtube": INGEST_YOUTUBE,
+}
+
+AUDIT_AFTER_INGEST = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, count(*) AS n_posts,
+           coalesce(sum(n_comments), 0)::BIGINT AS n_comments, 0 AS n_faults
+    FROM ({posts})"""
+    for source, posts in _COMMENT_COUNTS.items()
+)
+
 INGEST_FACEBOOK = f"""
 WITH {LANDING}, {_snapshot("facebook", "posts")},
 embedded AS (

@@ -18,9 +18,12 @@ from townwire.operators.ordering import POSITION, sorted_range
 from townwire.schemas import COMMENT, POST, ddl, struct_of
 from townwire.session import checkpoint, stage
 from townwire.sources.landing import ARRIVAL
+from townwire.sources.paths import Files
 from townwire.sources.store import Change, Store, Table, part_of_file
 from townwire.sources.text_files import JSON_GAP, LINE_END, write_text_files
 
+_ORDINARY_FILES = "part-[0-9]*"
+
 
 def replace_posts(store: Store, table: Table, posts: Posts) -> list[Change]:
     """The changes that put posts in the place of a JSON table, and drop any index of it."""
@@ -77,6 +80,25 @@ def read_posts(store: Store, table: Table) -> Posts:
     return Posts(union_all(records, long), flat)
 
 
+def scan_posts(store: Store, table: Table) -> Posts:
+    """The posts that a JSON table's files hold right now, each with its ``part``.
+
+    A file that has gone gives none, and a line that is no record gives one with its text as
+    ``unreadable``. A long post is taken from its copy in Parquet, if its file is there.
+    """
+    spark, (heads, lists) = store.spark, _long_tables(table)
+    paths = list(filter(Files(spark, store.root).exists, store.paths(table.name)))
+    lines = spark.read.schema(f"{ddl(POST)}, unreadable string").json(
+        paths, pathGlobFilter=_ORDINARY_FILES, columnNameOfCorruptRecord="unreadable"
+    )
+    records = lines.withColumn("part", part_of_file())
+    if not store.has(heads):
+        return Posts(records)
+    listed = spark.read.load(paths, "binaryFile").select(part_of_file().alias("part"))
+    long = store.read(heads).join(listed, "part", "left_semi").withColumn("list_id", F.col("part"))
+    return Posts(union_all(records, long), store.read(lists).withColumnRenamed("part", "list_id"))
+
+
 class IndexedPosts:
     """A JSON table in which posts can be exchanged, by rewriting just their files.
 
@@ -181,7 +203,7 @@ def _distinct(rows: DataFrame, part: Column) -> list[str]:
 
 
 def _read_ordinary(store: Store, paths: Sequence[str]) -> DataFrame:
-    return store.spark.read.schema(ddl(POST)).json(list(paths), pathGlobFilter="part-[0-9]*")
+    return store.spark.read.schema(ddl(POST)).json(list(paths), pathGlobFilter=_ORDINARY_FILES)
 
 
 def _index_table(table: Table, *keys: str) -> Table:
