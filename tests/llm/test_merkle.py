@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, given, odd_rows, plan_of
-from tests.support import data_dir, difference, rows_of, values
+from tests.support import data_dir, difference, rows_of, table, values
 from townwire.llm import merkle, queries
 from townwire.llm.queries_sql import MANIFEST_PROOFS
 
@@ -112,3 +112,50 @@ def test_changed_and_added_rows_fail_even_with_forged_entries(spark):
     offered = documents(spark, [rows[0], rows[0], changed, (2, None, "en"), (9, "new", "en")])
     verdicts = merkle.verify_documents(offered, merkle.Manifest(manifest.root, forged))
     assert values(verdicts, "doc_id", "verified") == list(zip([0, 0, 1, 2, 9], [1, 1, 0, 0, 0]))
+
+
+@pytest.fixture(scope="module")
+def saved(spark, tmp_path_factory) -> merkle.Manifest:
+    folder = tmp_path_factory.mktemp("manifest")
+    merkle.build_manifest(documents(spark, CORPORA["odd"])).write(folder)
+    return merkle.read_manifest(spark, folder)
+
+
+def test_a_saved_manifest_is_held_against_its_published_root(spark, saved, mounted):
+    saved.write(mounted)
+    again = merkle.read_manifest(spark, mounted, saved.root)
+    assert rows_of(again.entries) == rows_of(saved.entries)
+    assert merkle.is_complete(again)
+    with pytest.raises(ValueError):
+        merkle.read_manifest(spark, mounted, digest("another"))
+
+
+def test_entries_that_are_missing_repeated_or_forged_are_noticed(saved):
+    others, one = saved.entries.where("NOT doc_id <=> 4"), saved.entries.where("doc_id = 4")
+    forged = one.withColumn("leaf", F.sha2("leaf", 256))
+    for entries in (others, saved.entries.union(one), others.union(forged), others.limit(0)):
+        assert not merkle.is_complete(merkle.Manifest(saved.root, entries))
+    assert merkle.is_complete(merkle.Manifest(None, others.limit(0)))
+
+
+def test_an_inner_node_cannot_make_up_for_leaves_missing_elsewhere(spark):
+    a, b, c, d = map(digest, "abcd")
+    left, right = digest(a, b), digest(c, d)
+    proofs = [(a, "rr", b + right), (b, "lr", a + right), (left, "r", right)]
+    entries = table(spark, "leaf string, path string, siblings string", proofs)
+    entries = entries.withColumn("siblings", F.unhex("siblings"))
+    assert not merkle.is_complete(merkle.Manifest(digest(left, right), entries))
+
+
+def test_changes_since_a_manifest(spark, saved):
+    rows = CORPORA["odd"]
+    edited = [(4, "Two", lang) if it == 4 else (it, text, lang) for it, text, lang in rows]
+    later = [row for row in edited[1:] if row[0] is not None] + [rows[1], (99, None, None)]
+    assert values(merkle.changes_since(documents(spark, later), saved), "doc_id", "change") == [
+        (None, "removed"),
+        (1, "removed"),
+        (2, "added"),
+        (4, "changed"),
+        (99, "added"),
+    ]
+    assert merkle.changes_since(documents(spark, rows), saved).isEmpty()

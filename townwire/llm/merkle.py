@@ -11,10 +11,12 @@ their segments, so a tree of depth 32 takes five joins. A segment, and so a proo
 with one letter per level, and the raw bytes of its ``siblings``.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townwire.functions.text import ColumnOrName, as_column
@@ -22,6 +24,7 @@ from townwire.operators.joins import skew_join
 from townwire.operators.keys import union_all
 from townwire.operators.ordering import number_rows
 from townwire.session import stage
+from townwire.sources.paths import Files
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # The letters of a path: the sibling stands on the left, on the right, or there is none.
@@ -45,6 +48,20 @@ class Manifest:
     root: str | None
     entries: DataFrame
 
+    def write(self, folder: str) -> None:
+        """Save the manifest in a new folder. The root goes last, so half of one is never read."""
+        self.entries.write.parquet(f"{folder}/entries")
+        files = Files(self.entries.sparkSession, str(folder))
+        files.publish_text(f"{folder}/root.json", json.dumps({"root": self.root}))
+
+
+def read_manifest(spark: SparkSession, folder: str, root: str | None = None) -> Manifest:
+    """A saved manifest. Raises ``ValueError`` if a published ``root`` is given and not its own."""
+    saved = json.loads(Files(spark, str(folder)).read_bytes(f"{folder}/root.json"))["root"]
+    if root not in (None, saved):
+        raise ValueError(f"The manifest in {folder} has the root {saved}, not {root}.")
+    return Manifest(saved, spark.read.parquet(f"{folder}/entries"))
+
 
 def leaf_digest(*values: ColumnOrName) -> Column:
     """The digest of some values, each as ``<number of bytes>:<text>``, or as ``-`` if null."""
@@ -127,13 +144,61 @@ def verify_documents(
     So a changed or added row fails, also if its entry was forged to match. Repeated rows pass or
     fail together.
     """
-    folded = fold_proof(F.col("leaf"), F.col("path"), F.col("siblings"))
-    proven = manifest.entries.where(folded == F.lit(manifest.root)).select("leaf").distinct()
+    proven = _proven(manifest).select("leaf").distinct()
     leaves = docs.select("doc_id", leaf_digest(*fields).alias("leaf"))
     matched = skew_join(leaves, proven.withColumn("found", F.lit(True)), "leaf", "left")
     return matched.selectExpr("doc_id", "found IS NOT NULL AS verified")
 
 
+def is_complete(manifest: Manifest) -> bool:
+    """Whether the entries are exactly the leaves below the root: none forged, repeated or left out.
+
+    Proofs of inclusion cannot show that a document was removed along with its entry, but their
+    paths can. A leaf below ``n`` forks stands for ``2 ** -n`` of the tree, and distinct leaves
+    stand for all of it only if none is missing. The driver gets one count per depth.
+
+    Leaves and inner nodes are hashed alike, so an inner node could pose as the entry for its whole
+    branch. No document has such a leaf, so ``changes_since`` then reports it as removed.
+    """
+    forks = F.replace("path", F.lit(ALONE), F.lit("")).alias("forks")
+    places = stage(_proven(manifest).select(forks).distinct())
+    depths = dict(places.groupBy(F.length("forks")).count().collect())
+    if sum(depths.values()) != manifest.entries.count():
+        return False
+    if not depths:
+        return manifest.root is None
+    # Paths end at the root, so an entry lies below another if its path ends with the other's.
+    higher = F.filter(F.lit(list(depths)), lambda depth: depth < F.length("forks"))
+    above = places.select(F.explode(F.transform(higher, lambda it: F.right("forks", it))))
+    overlapping = places.join(above.toDF("forks").distinct(), "forks")
+    covered = sum(Fraction(count, 2**depth) for depth, count in depths.items())
+    return covered == 1 and overlapping.isEmpty()
+
+
+def changes_since(docs: DataFrame, manifest: Manifest, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Each ``doc_id`` whose rows differ from the entries, and its ``change``.
+
+    That is ``added`` if it has only gained rows, ``removed`` if it has only lost some, and else
+    ``changed``. Repeated rows count each time, and null ids count as one id. The entries are taken
+    as they are; see ``is_complete``.
+    """
+    present = docs.select("doc_id", leaf_digest(*fields).alias("leaf"), F.lit(1).alias("weight"))
+    return (
+        present.union(manifest.entries.select("doc_id", "leaf", F.lit(-1)))
+        .groupBy("doc_id", "leaf")
+        .agg(F.sum("weight").alias("gained"))
+        .where("gained <> 0")
+        .groupBy("doc_id")
+        .agg(F.expr("if(min(gained) > 0, 'added', if(max(gained) < 0, 'removed', 'changed'))"))
+        .toDF("doc_id", "change")
+    )
+
+
+def _proven(manifest: Manifest) -> DataFrame:
+    folded = fold_proof(F.col("leaf"), F.col("path"), F.col("siblings"))
+    return manifest.entries.where(folded == F.lit(manifest.root))
+
+
 def _parents(digests: Column) -> Column:
     firsts = F.sequence(F.lit(1), F.size(digests), F.lit(2))
     return F.transform(firsts, lambda it: F.sha2(F.concat_ws("", F.slice(digests, it, 2)), 256))
