@@ -17,7 +17,12 @@ from townwire.llm import queries
 from townwire.llm.anchor_tree import AnchorTree, Codebook
 from townwire.llm.corpus import TABLES
 from townwire.llm.queries_sql import VECTOR_CODES
-from townwire.llm.vector_codes import compress_vectors, encode_vectors
+from townwire.llm.vector_codes import (
+    VectorCodes,
+    compress_vectors,
+    encode_vectors,
+    read_vector_codes,
+)
 
 
 def nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,3 +153,20 @@ def test_few_vectors_are_decoded_exactly(spark):
 def test_components_whose_errors_could_overflow_are_refused(spark):
     with pytest.raises(ValueError, match="too large for a scale"):
         compress_vectors(embeddings(spark, [(1, [1e30])]))
+
+
+@pytest.mark.parametrize("rows", [[(1, [0.5, -1.0, 2.0, 0.0]), (2, [1.0] * 4), (3, None)], []])
+def test_saved_codes_come_back_with_their_codebooks(spark, mounted, rows):
+    trained = compress_vectors(embeddings(spark, rows), rounds=1)
+    trained.write(mounted)
+    saved = read_vector_codes(spark, mounted)
+    assert np.array_equal(saved.codebooks, trained.codebooks)
+    decoded = saved.codes.withColumn("vector", saved.decode(F.col("code")))
+    assert values(decoded, "vec_id", "vector") == rows[:2]
+
+
+def test_a_null_code_or_one_of_another_length_stands_for_no_vector(spark):
+    codes = table(spark, "n int, code binary", enumerate([None, b"", b"\1", b"\1\0", b"\0\0\0"]))
+    model = VectorCodes(np.array([[[2], [4]], [[6], [8]]]), 2, codes)
+    decoded = codes.withColumn("vector", model.decode(F.col("code")))
+    assert values(decoded, "n", "vector") == list(enumerate([None, None, None, [2, 3], None]))

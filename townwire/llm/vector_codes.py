@@ -7,6 +7,7 @@ trees that shuffles only a sum and a count per entry, so neither copies nor a po
 task larger than another. With integers the result does not depend on how the rows are divided.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,13 +15,14 @@ from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townwire.llm.anchor_tree import AnchorTree, Codebook
 from townwire.llm.arrays import as_binaries, as_lists, unpacked
 from townwire.llm.tasks import SETTINGS, PerWorker, in_blocks
 from townwire.session import checkpoint, configure
+from townwire.sources.paths import Files
 
 MAX_ENTRIES = 256
 # The most components in the vectors of one block.
@@ -39,7 +41,7 @@ class VectorCodes:
     codes: DataFrame
 
     def decode(self, code: Column) -> Column:
-        """The vector that a code stands for."""
+        """The vector that a code stands for; null for a null code or one of another length."""
         entries = self.codebooks / self.scale
 
         def look_up(codes: pa.Array) -> pa.Array:
@@ -47,7 +49,24 @@ class VectorCodes:
             vectors = entries[np.arange(len(entries)), numbers]
             return as_lists(vectors.ravel(), np.arange(len(codes) + 1) * entries[:, 0].size)
 
-        return F.arrow_udf(look_up, "array<double>")(code)
+        # Spark calls the function for all rows, whatever condition surrounds it.
+        fits = F.length(code) == len(entries)
+        usable = F.when(fits, code).otherwise(F.lit(bytes(len(entries))))
+        return F.when(fits, F.arrow_udf(look_up, "array<double>")(usable))
+
+    def write(self, folder: str) -> None:
+        """Save the codes in a new folder. The codebooks go last, so half of them is never read."""
+        self.codes.write.parquet(f"{folder}/codes")
+        shape, components = self.codebooks.shape, self.codebooks.ravel().tolist()
+        model = json.dumps({"scale": self.scale, "shape": shape, "components": components})
+        Files(self.codes.sparkSession, str(folder)).publish_text(f"{folder}/codebooks.json", model)
+
+
+def read_vector_codes(spark: SparkSession, folder: str) -> VectorCodes:
+    """Saved codes with their codebooks, ready to ``decode`` or to ``encode_vectors``."""
+    model = json.loads(Files(spark, str(folder)).read_bytes(f"{folder}/codebooks.json"))
+    codebooks = np.array(model["components"], np.int64).reshape(model["shape"])
+    return VectorCodes(codebooks, model["scale"], spark.read.parquet(f"{folder}/codes"))
 
 
 def compress_vectors(
