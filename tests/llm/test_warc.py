@@ -158,3 +158,22 @@ def test_the_query_matches_its_statement(spark, tmp_path):
     pq.write_table(pages := pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
     expected = rows_of(pa.table(duckdb.sql(ARCHIVED_PAGES)))
     assert difference(rows_of(queries.archived_pages(spark, tmp_path)), expected) == ""
+
+
+def test_sound_archives_have_no_faults(archives):
+    assert archives.faults().isEmpty()
+
+
+def test_changed_payloads_and_revisits_without_a_sound_original_are_faults(spark, tmp_path):
+    rows = [(n, "http://a.example/", ["kept", "edited", "gone"][n // 2] * 300) for n in range(6)]
+    written, members = write_warc(pages_of(spark, rows), tmp_path / "written"), []
+    for entry in written.index().where("page_id <> 5").collect():
+        content = (tmp_path / "written" / entry.file).read_bytes()
+        record = gzip.decompress(content[entry.offset : entry.offset + entry.length])
+        members.append(gzip.compress(record.replace(b"edited", b"EDITED", 1)))
+    (tmp_path / "copy").mkdir()
+    (tmp_path / "copy" / "a.warc.gz").write_bytes(b"".join(members))
+    copy = WarcFolder(spark, tmp_path / "copy")
+    copy.write_index()
+    found = values(copy.faults(), "page_id", "fault")
+    assert found == [(2, "no_original"), (3, "wrong_digest"), (4, "no_original")]

@@ -130,6 +130,28 @@ class WarcFolder:
         filled = skew_join(self.records(revisits).drop("payload"), originals, "refers_to", "left")
         return responses.unionByName(filled)
 
+    def faults(self) -> DataFrame:
+        """The ``page_id``, ``url`` and ``record_id`` of every record that has a ``fault``.
+
+        That is ``wrong_digest`` for a response whose payload does not have the SHA-1 of its header,
+        and ``no_original`` for a revisit that names no sound response with its digest. A record
+        without a SHA-1 is taken at its word. Payloads are hashed as they are read, and revisits are
+        judged from the index, so only digests are shuffled.
+        """
+        described, index = ("page_id", "url", "record_id"), self.index()
+        responses = stage(
+            self.records(index.where("record_type = 'response'")).selectExpr(
+                *described, "sha1(payload) AS actual", "coalesce(digest, actual) = actual AS sound"
+            )
+        )
+        originals = responses.where("sound").selectExpr(
+            "record_id AS refers_to", "explode(array(actual, NULL)) AS digest"
+        )
+        revisits, key = index.where("record_type = 'revisit'"), originals.columns
+        orphans = skew_join(revisits, originals.distinct(), key, "left_anti", nulls_match=True)
+        damaged = responses.where("NOT sound").selectExpr(*described, "'wrong_digest' AS fault")
+        return damaged.union(orphans.selectExpr(*described, "'no_original'"))
+
     def _connector(self) -> partial:
         """What a task calls to reach the folder."""
         folder = str(self.folder)
