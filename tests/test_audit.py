@@ -81,7 +81,8 @@ def test_an_edited_article_differs_from_the_csv_twin(spark, tmp_path, faults):
 
 def test_a_post_that_the_history_has_lost(spark, tmp_path, faults):
     items = [{"id": it, "title": it, "created_utc": 5} for it in "ab"]
-    reddit.ingest_reddit(landed(spark, page(1, "reddit hot", {"items": items})), tmp_path / "reddit")
+    pages = landed(spark, page(1, "reddit hot", {"items": items}))
+    reddit.ingest_reddit(pages, tmp_path / "reddit")
     damage(spark, tmp_path / "reddit/history", lambda line, it: line * (it["title"] == "a"))
     assert faults("reddit") == [("not_in_history", "b")]
 

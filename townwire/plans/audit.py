@@ -80,7 +80,8 @@ def audit_archives(
 
 def _audit(source: str, store: Store) -> Audit:
     keys = KEYS.get(source, SNAPSHOT_KEY)
-    lines = stage(_outlines(scan_posts(store, ARCHIVE), keys, "part", "unreadable IS NULL AS sound"))
+    written = scan_posts(store, ARCHIVE)
+    lines = stage(_outlines(written, keys, "part", "unreadable IS NULL AS sound"))
     posts = lines.where("sound")
     found = {
         "unreadable_record": lines.where("NOT sound").select("part"),

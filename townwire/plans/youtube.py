@@ -90,8 +90,8 @@ def ingest_youtube(
     what the job starts from as long as ``output`` holds none of its own. With ``cap``, search
     results are admitted only until their municipality has that many videos.
 
-    An ``incremental`` run, as is every run of a ``day`` (see ``Delivery``), rebuilds just the videos
-    that gain a line. The archive then holds the same records, and its other files stay as they are.
+    An ``incremental`` run, as is every run of a ``day`` (see ``Delivery``), rebuilds just the
+    videos that gain a line. The archive gets the same records, and its other files stay untouched.
     """
     store = Store(pages.sparkSession, output)
     delivery = Delivery(
