@@ -17,7 +17,10 @@ from townwire.session import stage
 
 
 class Shape(NamedTuple):
-    """A kind of credential. Its value is group 1 of the pattern, and ends the match."""
+    """A kind of credential. Its value is group 1 of the pattern, and ends the match.
+
+    The span of a base shape is its whole match, and that of a loose one is its value.
+    """
 
     kind: str
     pattern: str
@@ -61,9 +64,10 @@ def find_secrets(
     """One row per secret in a text, with its spread over the corpus and a verdict.
 
     The columns are ``key`` (the ``row_key``), ``kind``, ``start`` and ``end`` (code points of the
-    value, end exclusive), ``secret_sha256``, ``n_repositories``, ``n_owners`` and ``verdict``. That
-    is ``example`` if both counts reach their limits, ``placeholder`` for a value without variety,
-    and otherwise ``live``. The default ``owner`` is the repository's name up to its first slash.
+    span, end exclusive), ``value_start`` (past the name of an assignment), ``secret_sha256`` (of
+    the value), ``n_repositories``, ``n_owners`` and ``verdict``. That is ``example`` if both counts
+    reach their limits, ``placeholder`` for a value without variety, and otherwise ``live``. The
+    default ``owner`` is the repository's name up to its first slash.
 
     Rows without a repository or owner count as one unknown one. Repeated rows give their secrets
     once, ids may be null, and other columns are ignored. Texts of any length are searched to their
@@ -105,9 +109,11 @@ def secrets_per_document(docs: DataFrame, secrets: DataFrame) -> DataFrame:
 def redact_secrets(docs: DataFrame, secrets: DataFrame, mask: str = MASK) -> DataFrame:
     """The same rows and columns, with ``mask`` in place of every live secret in ``text``.
 
-    Overlapping secrets share one mask. Texts without a live secret, null ones too, do not change.
+    An assignment keeps its name, and overlapping values share one mask. Texts without a live
+    secret, null ones too, do not change.
     """
-    live = as_lookup(_gaps_by_key(secrets.where("verdict = 'live'")))
+    values = secrets.where("verdict = 'live'").withColumn("start", F.col("value_start"))
+    live = as_lookup(_gaps_by_key(values))
 
     def masked(characters: Column) -> Column:
         def kept(gap: Column) -> Column:
@@ -153,6 +159,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
             "min_length",
             "place",
             "length(step.gap) + length(step.matched) AS advance",
+            "length(step.matched) AS match_length",
             "length(step.value) AS length",
             "sha2(step.value, 256) AS secret_sha256",
             f"size(array_distinct(split(step.value, ''))) >= {MIN_VARIETY} AS varied",
@@ -160,10 +167,13 @@ def _candidates(texts: DataFrame) -> DataFrame:
         .distinct()
     )
     end = F.sum("advance").over(Window.partitionBy(*holder, "kind").orderBy("place"))
+    spanned = F.when(is_base(F.col("kind")), F.col("match_length")).otherwise(F.col("length"))
+    starts = {"start": F.col("end") - spanned, "value_start": F.col("end") - F.col("length")}
     return (
         steps.withColumn("end", end.cast("int"))
         .where("length >= min_length")
-        .selectExpr(*holder, "kind", "`end` - length AS start", "`end`", "secret_sha256", "varied")
+        .withColumns(starts)
+        .select(*holder, "kind", "start", "end", "value_start", "secret_sha256", "varied")
     )
 
 
