@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key is still well formed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # By default each of up to 10,000 small folders is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 # Where the tables of the current step of ``run_in_steps`` go.

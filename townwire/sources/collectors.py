@@ -142,6 +142,8 @@ TABLE_FILES = Catalog(
 )
 SNAPSHOT_FILES = Catalog(SNAPSHOT_SHAPES, schemas.POST, schemas.METRICS, schemas.COMMENT)
 
+_READERS_PER_CORE = 4
+
 
 def by_name(values: Mapping[str, str | None]) -> Column:
     """The value for the file that is called ``name``, null for any other."""
@@ -168,6 +170,9 @@ def read_collector_folders(
     """The known files at any depth below ``<root>/<municipality>``, as ``collector_files`` rows.
 
     Each is read whole by one task, as its collector did. Spark does not list files of no bytes.
+
+    Spark would start a task for every few dozen files, however small, and give the largest files
+    to the same one. So a few tasks read them, and deal them out for the work that follows.
     """
     depth = Files(spark, str(root)).address(str(root)).replace(":///", ":/").rstrip("/").count("/")
     names = "{" + ",".join(catalog.shapes) + "}"
@@ -175,12 +180,14 @@ def read_collector_folders(
         str(root), wholetext=True, recursiveFileLookup=True, pathGlobFilter=names
     )
     folder = _decoded(F.split("_metadata.file_path", "/")[depth + 1])
-    return files.select(
+    contents = files.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.when(folder == "%", "").otherwise(_decoded(folder)).alias("municipality"),
         F.col("_metadata.file_name").alias("name"),
         F.make_valid_utf8("value").alias("content"),
     )
+    n_readers = _READERS_PER_CORE * spark.sparkContext.defaultParallelism
+    return fence(contents.coalesce(n_readers)).repartition("file_id")
 
 
 def collector_entries(files: DataFrame, catalog: Catalog = TABLE_FILES) -> DataFrame:

@@ -24,6 +24,11 @@ class Files:
         """The URI of an existing path on the file system behind any mount table."""
         return self._system.resolvePath(self._path(path)).toUri().toASCIIString()
 
+    def disk_path(self, path: str) -> str | None:
+        """What the operating system calls a ``file:`` path. None on any other file system."""
+        address = self._system.makeQualified(self._path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -1,21 +1,32 @@
 """Named text files, each streamed from fragments that are too many to be joined in one row.
 
-Spark's text writer and its committer do the writing, so any file system of the session will do and
-a lost task is simply repeated. That writer follows every row with a separator, which cannot be
-empty. Fragments must therefore be cut where the format has one anyway, or does not mind it.
+On a disk that the executors have mounted, the tasks write and name the files themselves, so the
+driver has no work per file. Any other file system of the session is reached through Spark's text
+writer, whose files the driver then names. Either way a lost task is simply repeated.
+
+That writer follows every row with a separator, which cannot be empty. Fragments must therefore be
+cut where the format has one anyway, or does not mind it.
 """
 
-from collections.abc import Callable, Sequence
+import os
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from townwire.session import ship_with_tasks, stage
 from townwire.sources.paths import ScratchFolder
 
+ship_with_tasks(__name__)
+
 LINE_END = "\n"
 # JSON allows white space between any two values, so a record in fragments stays on its line.
 JSON_GAP = " "
@@ -45,16 +56,57 @@ def write_text_files(
         dealt = dealt.withColumn("text", framed(*ends))
     ordered = dealt.sortWithinPartitions("path", *order).select("path", "text")
     with closing(ScratchFolder(spark, folder)) as files:
-        drafts = f"{files.path}/drafts"
-        writer = ordered.write.partitionBy("path").option("maxRecordsPerFile", 0)
-        writer.text(drafts, compression="none", lineSep=gap)
-
-        def put_in_place(partition: str) -> str:
-            (draft,) = (it for it in files.names(f"{drafts}/{partition}") if it.startswith("part-"))
-            path = unquote(partition.removeprefix("path="))
-            files.put_in_place(f"{drafts}/{partition}/{draft}", f"{folder}/{path}")
-            return path
-
-        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-            paths = list(pool.map(put_in_place, (it for it in files.names(drafts) if "=" in it)))
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        if drafts := files.disk_path(files.path):
+            return _write_to_disk(ordered, drafts, files.disk_path(str(folder)), gap)
+        return _write_through_hadoop(ordered, files, folder, gap)
+
+
+def _write_to_disk(ordered: DataFrame, drafts: str, folder: str, gap: str) -> DataFrame:
+    encoded = ordered.withColumn("text", F.concat_ws("", "text", F.lit(gap)).cast("binary"))
+    listing = "path string, draft string, size bigint"
+    written = stage(encoded.mapInArrow(partial(_write_drafts, drafts), listing))
+    written.foreach(partial(_publish_draft, folder))
+    return written.select("path")
+
+
+def _write_drafts(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream each path's fragments to a file, in a folder that no other attempt writes to."""
+    os.mkdir(own := f"{drafts}/{uuid.uuid4().hex}")
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for number, (path, fragments) in enumerate(groupby(rows, itemgetter(0))):
+        with open(f"{own}/{number}", "xb") as draft:
+            draft.writelines(map(itemgetter(1), fragments))
+            size = draft.tell()
+        yield pa.record_batch({"path": [path], "draft": [draft.name], "size": [size]})
+
+
+def _publish_draft(folder: str, file: Row) -> None:
+    parent, name = os.path.split(target := f"{folder}/{file.path}")
+    os.makedirs(parent, exist_ok=True)
+    # Hadoop would hold the new content against an earlier file's checksums, unless they are empty.
+    if os.path.exists(checksums := f"{parent}/.{name}.crc"):
+        os.truncate(checksums, 0)
+    try:
+        os.replace(file.draft, target)
+    except FileNotFoundError:
+        # A repeated task finds the draft already in its place.
+        if os.path.getsize(target) != file.size:
+            raise
+
+
+def _write_through_hadoop(
+    ordered: DataFrame, files: ScratchFolder, folder: str, gap: str
+) -> DataFrame:
+    drafts = f"{files.path}/drafts"
+    writer = ordered.write.partitionBy("path").option("maxRecordsPerFile", 0)
+    writer.text(drafts, compression="none", lineSep=gap)
+
+    def put_in_place(partition: str) -> str:
+        (draft,) = (it for it in files.names(f"{drafts}/{partition}") if it.startswith("part-"))
+        path = unquote(partition.removeprefix("path="))
+        files.put_in_place(f"{drafts}/{partition}/{draft}", f"{folder}/{path}")
+        return path
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        paths = list(pool.map(put_in_place, (it for it in files.names(drafts) if "=" in it)))
+    return ordered.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
