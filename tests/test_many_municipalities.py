@@ -64,3 +64,15 @@ def test_naming_a_file_can_be_repeated_but_a_lost_draft_is_an_error(tmp_path):
     assert (tmp_path / "a/b").read_text() == "[]"
     with pytest.raises(FileNotFoundError):
         text_files._publish_draft(tmp_path, Row(path="a/b", draft=f"{tmp_path}/lost", size=9))
+
+
+def test_tasks_name_the_exported_archives(spark, tmp_path, renamed_by_driver):
+    posts = (
+        dict(record_no=-n, municipality=town, dataset="bluesky", text=str(n))
+        for n, town in enumerate(TOWNS * 2)
+    )
+    handover.export_collector_archives(table(spark, POST_ARCHIVE, posts), tmp_path)
+    for n, town in enumerate(TOWNS):
+        records = json.loads((tmp_path / town / "bluesky_posts.json").read_bytes())
+        assert [int(record["text"]) for record in records] == [n + len(TOWNS), n]
+    assert renamed_by_driver == []
