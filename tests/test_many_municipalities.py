@@ -76,3 +76,14 @@ def test_tasks_name_the_exported_archives(spark, tmp_path, renamed_by_driver):
         records = json.loads((tmp_path / town / "bluesky_posts.json").read_bytes())
         assert [int(record["text"]) for record in records] == [n + len(TOWNS), n]
     assert renamed_by_driver == []
+
+
+def test_tasks_name_the_exported_tables_and_the_emptied_ones(spark, tmp_path, renamed_by_driver):
+    for towns in (TOWNS, TOWNS[:10]):
+        rows = {"stored_streets": [dict(line_no=1, municipality=it, street=it) for it in towns]}
+        stored = (table(spark, INPUT_TABLES[it], rows.get(it, [])) for it in handover.STORED_TABLES)
+        handover.export_collector_tables(*stored, tmp_path)
+        for town in TOWNS:
+            lines = (tmp_path / town / "streets.csv").read_text("utf-8").splitlines()
+            assert lines == ["﻿Nome da rua;Freguesia", *[f"{town};"] * (town in towns)]
+    assert renamed_by_driver == []
