@@ -87,3 +87,13 @@ def test_tasks_name_the_exported_tables_and_the_emptied_ones(spark, tmp_path, re
             lines = (tmp_path / town / "streets.csv").read_text("utf-8").splitlines()
             assert lines == ["﻿Nome da rua;Freguesia", *[f"{town};"] * (town in towns)]
     assert renamed_by_driver == []
+
+
+def test_tasks_name_the_exported_snapshots(spark, tmp_path, renamed_by_driver):
+    files = [(town, source) for town in TOWNS for source in ("instagram", "threads")]
+    posts = (dict(record_no=1, municipality=town, dataset=it, text=town) for town, it in files)
+    handover.export_account_snapshots(table(spark, POST, posts), tmp_path)
+    for town, source in files:
+        (record,) = json.loads((tmp_path / town / f"{source}_posts.json").read_bytes())
+        assert record["text"] == town
+    assert renamed_by_driver == []
