@@ -1,9 +1,10 @@
 """Writing and auditing archives moves no more data than needed. All posts here are made up."""
 
 from tests.support import table, values
-from townwire.operators.nesting import Posts
+from townwire.operators.nesting import Posts, nest_comments
 from townwire.plans.ingest import ARCHIVE
-from townwire.schemas import POST
+from townwire.platforms.youtube import youtube_posts
+from townwire.schemas import POST, STORED_COMMENTS, STORED_VIDEOS
 from townwire.session import shared_folder
 from townwire.sources.paths import Files
 from townwire.sources.post_tables import IndexedPosts, scan_posts
@@ -20,3 +21,24 @@ def test_posts_are_indexed_without_a_working_copy(spark, tmp_path):
     indexed = values(archive.entries(), "platform_id", "part")
     assert indexed == values(scan_posts(store, ARCHIVE).records, "platform_id", "part")
     assert [key for key, _ in indexed] == list("abcdef") and store.version == 1
+
+
+def test_a_long_post_is_read_without_gathering_the_other_lists(spark):
+    posts = spark.range(3).withColumnRenamed("id", "post")
+    comments = spark.range(6).selectExpr("least(id, 1) AS post", "id AS place", "id AS comment")
+    nested = nest_comments(posts, comments, "post", ["place"], max_gathered=2)
+    long = nested.long().records
+    assert "collect_list" not in long._jdf.queryExecution().optimizedPlan().toString()
+    assert values(long, "post", "n_comments") == [(1, 5)]
+    assert values(nested.nested(), "post", "comments") == [(0, [0]), (1, [1, 2, 3, 4, 5]), (2, [])]
+
+
+def test_hashed_comments_give_the_digests_of_the_whole_ones(spark):
+    videos = table(spark, STORED_VIDEOS, [(n, "Alvor", it) for n, it in enumerate("abcd")])
+    lines = [(n, *line) for n, line in enumerate(["ax", "ay", "by", "bx", "cx", "cy"])]
+    comments = table(spark, STORED_COMMENTS, lines)
+    hashed = youtube_posts(videos, comments, hashed=True)
+    assert dict(hashed.records.dtypes)["comments"] == "array<bigint>"
+    digests = values(hashed.digested(hashed=True), "platform_id", "comments")
+    assert digests == values(youtube_posts(videos, comments).digested(), "platform_id", "comments")
+    assert digests[0][1] == digests[2][1] != digests[1][1]

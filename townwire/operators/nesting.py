@@ -28,6 +28,11 @@ def _comment_list(order: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, "comment")))["comment"].alias("comments")
 
 
+def comment_hash(comment: Column) -> Column:
+    """A 64-bit hash of all of a comment's values."""
+    return F.xxhash64(F.to_json(comment))
+
+
 @dataclass(frozen=True)
 class Posts:
     """Posts with their ordered comments, in a form in which no row grows without bound.
@@ -91,18 +96,24 @@ class Posts:
         long = self.records.where("list_id IS NOT NULL").drop("comments")
         return self.ordinary().unionByName(long.join(lists, "list_id", "left").drop("list_id"))
 
-    def digested(self) -> DataFrame:
+    def digested(self, hashed: bool = False) -> DataFrame:
         """One row per post, whose ``comments`` are a 64-bit hash of its list, if it has one.
 
-        Equal lists have equal hashes whichever way they are kept, and none is gathered.
+        Equal lists have equal hashes whichever way they are kept, and none is gathered. Comments
+        that are ``hashed`` have been reduced to their ``comment_hash`` already.
         """
-        hashes = "transform(comments, (comment, place) -> xxhash64(place + 1L, to_json(comment)))"
-        own = F.expr(f"aggregate({hashes}, 0L, (digest, more) -> digest ^ more)")
+
+        def placed(comment: Column, number: Column) -> Column:
+            return F.xxhash64(number.cast("bigint"), comment if hashed else comment_hash(comment))
+
+        hashes = F.transform("comments", lambda comment, place: placed(comment, place + 1))
+        own = F.aggregate(hashes, F.expr("0L"), lambda digest, more: digest.bitwiseXOR(more))
         if self.long_lists is None:
             return self.records.withColumn("comments", own)
-        flat = F.expr("bit_xor(xxhash64(bigint(comment_no), to_json(comment))) AS _digest")
-        digests = self.long_lists.groupBy("list_id").agg(flat)
-        joined = skew_join(self.records.withColumn("comments", own), digests, "list_id", "left")
+        flat = F.bit_xor(placed(F.col("comment"), F.col("comment_no"))).alias("_digest")
+        digests = checkpoint(self.long_lists.groupBy("list_id").agg(flat))
+        records = self.records.withColumn("comments", own)
+        joined = skew_join(records, digests, "list_id", "left", measure=True)
         either = F.coalesce("_digest", "comments")
         return joined.withColumn("comments", either).drop(*digests.columns)
 
@@ -145,20 +156,31 @@ def attach_comments(
     """``nest_comments`` for comments that are already in order.
 
     ``lists`` holds the ``comments`` of the keys that have few. ``viral`` holds those of any other
-    keys, one ``comment`` per row with its ``comment_no``.
+    keys, one ``comment`` per row with its ``comment_no``. Their posts are not joined to ``lists``,
+    so reading them alone gathers no other post's comments.
     """
     keys = as_list(keys)
     join = skew_join if posts_repeat else DataFrame.join
     listed = {"comments": F.coalesce("comments", F.array()), "n_comments": list_length("comments")}
-    records = join(posts, lists, keys, "left").withColumns(listed)
+
+    def with_lists(rows: DataFrame) -> DataFrame:
+        return join(rows, lists, keys, "left").withColumns(listed)
+
     if viral is None:
-        return Posts(records)
+        return Posts(with_lists(posts))
 
     list_id = F.to_json(F.struct(*keys)).alias("list_id")
     totals = viral.groupBy(*keys).agg(F.expr("count(*) AS _total")).select("*", list_id)
-    counted = skew_join(records, checkpoint(totals), keys, "left", measure=True)
-    counted = counted.withColumn("n_comments", F.coalesce("_total", "n_comments")).drop("_total")
-    return Posts(counted, viral.select(list_id, "comment_no", "comment"))
+    counted = skew_join(posts, checkpoint(totals), keys, "left", measure=True)
+    ordinary = with_lists(counted.where("_total IS NULL").drop("_total", "list_id"))
+    flat = {
+        "comments": F.array().cast(ordinary.schema["comments"].dataType),
+        "n_comments": F.col("_total"),
+        # Knowing that it is never null, Spark skips these posts when asked for the ordinary ones.
+        "list_id": F.coalesce("list_id", F.lit("")),
+    }
+    long = counted.where("_total IS NOT NULL").withColumns(flat).drop("_total")
+    return Posts(union_all(ordinary, long), viral.select(list_id, "comment_no", "comment"))
 
 
 def comment_rows(archive: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from townwire.plans.reddit import HISTORY
 from townwire.plans.youtube import COMMENTS, VIDEOS, stored_lines
 from townwire.platforms import reddit, youtube
 from townwire.schemas import POST, conform
-from townwire.session import run_together, stage
+from townwire.session import checkpoint, run_together, stage
 from townwire.sources.landing import ARRIVAL
 from townwire.sources.post_tables import IndexedPosts, scan_posts
 from townwire.sources.store import Store, Table
@@ -108,14 +108,16 @@ def _audit(source: str, store: Store) -> Audit:
     return Audit(faults, totals.withColumn("source", F.lit(source)))
 
 
-def _outlines(posts: Posts, keys: Sequence[str], *keep: str) -> DataFrame:
+def _outlines(posts: Posts, keys: Sequence[str], *keep: str, hashed: bool = False) -> DataFrame:
     """One narrow row per post, with its list's length and a ``digest`` of all its values."""
     records = posts.records.withColumn("n_listed", list_length("comments"))
     if posts.long_lists is not None:
-        records = skew_join(records, posts.long_lists.groupBy("list_id").count(), "list_id", "left")
+        lengths = checkpoint(posts.long_lists.groupBy("list_id").count())
+        records = skew_join(records, lengths, "list_id", "left", measure=True)
         records = records.withColumn("n_listed", F.coalesce("count", "n_listed"))
     key, digest = as_json(F.struct(*keys)), F.xxhash64(as_json(F.struct(*POST)))
-    digested = posts.with_records(records).digested().withColumns({"key": key, "digest": digest})
+    digested = posts.with_records(records).digested(hashed)
+    digested = digested.withColumns({"key": key, "digest": digest})
     return digested.selectExpr(*keys, *ARRIVAL, "key", "digest", "n_comments", "n_listed", *keep)
 
 
@@ -128,7 +130,7 @@ def _differences(
         expected = _outlines(Posts(store.read(ARCHIVE_CSV)), keys)
     elif source == "youtube" and store.has(COMMENTS):
         tables = (stored_lines(store, table) for table in (VIDEOS, COMMENTS))
-        expected = _outlines(youtube.youtube_posts(*tables), keys)
+        expected = _outlines(youtube.youtube_posts(*tables, hashed=True), keys, hashed=True)
     elif indexed.is_indexed():
         expected = indexed.entries().withColumn("key", as_json(F.struct(*keys)))
         compared = ["key", *ARRIVAL, "n_comments", "part"]

@@ -14,7 +14,7 @@ from townwire.operators.keys import (
     require_key,
     unseen,
 )
-from townwire.operators.nesting import Posts, nest_comments
+from townwire.operators.nesting import Posts, comment_hash, nest_comments
 from townwire.operators.ordering import number_rows, top_rows
 from townwire.platforms.common import as_records
 from townwire.session import checkpoint
@@ -118,8 +118,11 @@ def new_comments(
     return first_unseen(lines, stored, "comment_id", arrival, measure)
 
 
-def youtube_posts(videos: DataFrame, comments: DataFrame) -> Posts:
-    """The nested archive of the two flat tables: each video once, its comments in stored order."""
+def youtube_posts(videos: DataFrame, comments: DataFrame, hashed: bool = False) -> Posts:
+    """The nested archive of the two flat tables: each video once, its comments in stored order.
+
+    To compare archives, ask for ``hashed`` comments: only their ``comment_hash`` is then shuffled.
+    """
     posts = first_lines(videos).withColumnsRenamed(
         {
             "video_id": "item_id",
@@ -138,6 +141,8 @@ def youtube_posts(videos: DataFrame, comments: DataFrame) -> Posts:
         likes="likes",
         created_at="published_date",
     )
+    if hashed:
+        comment = comment_hash(comment)
     lines = require_key(comments, "video_id").select(
         F.expr("video_id AS item_id"), "line_no", comment.alias("comment")
     )
