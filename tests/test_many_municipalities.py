@@ -1,7 +1,9 @@
 """Handing over the files of many municipalities. All posts and places here are made up."""
 
 import json
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
@@ -66,6 +68,13 @@ def test_naming_a_file_can_be_repeated_but_a_lost_draft_is_an_error(tmp_path):
         text_files._publish_draft(tmp_path, Row(path="a/b", draft=f"{tmp_path}/lost", size=9))
 
 
+def test_files_span_batches_and_are_listed_together(tmp_path):
+    rows = pa.record_batch({"path": list("abbbbc"), "text": [b"1", b"2", b"", b"3", b"45", b"6"]})
+    (listing,) = text_files._write_drafts(tmp_path, iter([rows[:2], rows[2:4], rows[4:]]))
+    found = [(it["path"], Path(it["draft"]).read_bytes(), it["size"]) for it in listing.to_pylist()]
+    assert found == [("a", b"1", 1), ("b", b"2345", 4), ("c", b"6", 1)]
+
+
 def test_tasks_name_the_exported_archives(spark, tmp_path, renamed_by_driver):
     posts = (
         dict(record_no=-n, municipality=town, dataset="bluesky", text=str(n))

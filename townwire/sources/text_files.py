@@ -14,11 +14,12 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ LINE_END = "\n"
 JSON_GAP = " "
 
 _RENAMING_THREADS = 16
+_DRAFTS_PER_BATCH = 1000
 
 
 def write_text_files(
@@ -72,12 +74,25 @@ def _write_to_disk(ordered: DataFrame, drafts: str, folder: str, gap: str) -> Da
 def _write_drafts(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream each path's fragments to a file, in a folder that no other attempt writes to."""
     os.mkdir(own := f"{drafts}/{uuid.uuid4().hex}")
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for number, (path, fragments) in enumerate(groupby(rows, itemgetter(0))):
-        with open(f"{own}/{number}", "xb") as draft:
-            draft.writelines(map(itemgetter(1), fragments))
-            size = draft.tell()
-        yield pa.record_batch({"path": [path], "draft": [draft.name], "size": [size]})
+
+    def written() -> Iterator[dict]:
+        pieces = (piece for batch in batches for piece in _joined_by_path(batch))
+        for number, (path, texts) in enumerate(groupby(pieces, itemgetter(0))):
+            with open(f"{own}/{number}", "xb") as draft:
+                draft.writelines(map(itemgetter(1), texts))
+                size = draft.tell()
+            yield {"path": path, "draft": draft.name, "size": size}
+
+    for listing in batched(written(), _DRAFTS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(listing))
+
+
+def _joined_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each path with its fragments in one piece, so that Python has no work per fragment."""
+    paths, texts = pc.run_end_encode(batch["path"]), batch["text"]
+    lists = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], texts)
+    joined = pc.binary_join(lists, pa.scalar(b"", texts.type))
+    return zip(paths.values.to_pylist(), joined.to_pylist())
 
 
 def _publish_draft(folder: str, file: Row) -> None:
