@@ -2,9 +2,10 @@
 
 from tests.support import table, values
 from townwire.operators.nesting import Posts, nest_comments
+from townwire.plans import handover
 from townwire.plans.ingest import ARCHIVE
 from townwire.platforms.youtube import youtube_posts
-from townwire.schemas import POST, STORED_COMMENTS, STORED_VIDEOS
+from townwire.schemas import INPUT_TABLES, POST, STORED_COMMENTS, STORED_VIDEOS
 from townwire.session import shared_folder
 from townwire.sources.paths import Files
 from townwire.sources.post_tables import IndexedPosts, scan_posts
@@ -42,3 +43,13 @@ def test_hashed_comments_give_the_digests_of_the_whole_ones(spark):
     digests = values(hashed.digested(hashed=True), "platform_id", "comments")
     assert digests == values(youtube_posts(videos, comments).digested(), "platform_id", "comments")
     assert digests[0][1] == digests[2][1] != digests[1][1]
+
+
+def test_exported_lines_are_joined_and_rendered_once(spark, tmp_path):
+    rows = {"stored_videos": [(1, "Alvor", "a")], "stored_comments": [(1, "a", "x")]}
+    stored = (table(spark, INPUT_TABLES[it], rows.get(it, [])) for it in handover.STORED_TABLES)
+    entries = handover.export_collector_tables(*stored, tmp_path)
+    plan = entries._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "concat_ws" not in plan
+    written = [("youtube_comments.csv", "a,x,,,,,"), ("youtube_videos.csv", "a,,,,,,,,")]
+    assert values(entries, "name", "text") == written

@@ -18,6 +18,7 @@ from townwire.operators.joins import skew_join
 from townwire.operators.keys import keep_first, require_key, union_all
 from townwire.operators.nesting import Posts, spliced
 from townwire.platforms import bluesky, news, reddit
+from townwire.session import stage
 from townwire.sources.collectors import (
     CLEAN_REDDIT_FILE,
     COMMENT_FIELDS,
@@ -108,6 +109,8 @@ def export_collector_tables(
         _entries(seen, SEEN_IDS_FILE, F.to_json(F.col("seen_id").cast("variant")), "seen_id"),
         _entries(marks, MARK_FILE, as_json(F.struct(SHAPES[MARK_FILE].keys))),
     )
+    # Whoever reads the entries would otherwise join the tables and render every line again.
+    entries = stage(entries)
     _publish("tables", entries, ENTRY_ORDER, output)
     return entries
 
