@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Row
 
 from tests.support import table, values
+from townwire.operators.nesting import Posts
 from townwire.plans import handover
 from townwire.schemas import INPUT_TABLES, POST, POST_ARCHIVE
 from townwire.sources import text_files
-from townwire.sources.collectors import SNAPSHOT_FILES, read_collector_folders
+from townwire.sources.collectors import SNAPSHOT_FILES, SNAPSHOT_SHAPES, read_collector_folders
 from townwire.sources.paths import Files
 
 TOWNS = [f"São João {number}" for number in range(40)]
@@ -106,3 +107,77 @@ def test_tasks_name_the_exported_snapshots(spark, tmp_path, renamed_by_driver):
         (record,) = json.loads((tmp_path / town / f"{source}_posts.json").read_bytes())
         assert record["text"] == town
     assert renamed_by_driver == []
+
+
+def snapshots_of(spark, n_towns: int):
+    """Three posts for each town and source, numbered against the order of their texts."""
+    posts = (
+        dict(record_no=-n, municipality=f"São João {town}", dataset=source, text=str(n))
+        for n in range(3)
+        for town in range(n_towns)
+        for source in ("instagram", "threads")
+    )
+    return table(spark, POST, posts)
+
+
+def test_a_snapshot_on_another_file_system_costs_the_driver_few_calls(
+    spark, mounted, tmp_path, monkeypatch
+):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def noting(command: str, *more, **named):
+        # Those that only release an object come whenever Python collects its garbage.
+        if not command.startswith("m\nd\n"):
+            calls.append(command)
+        return send(command, *more, **named)
+
+    def calls_to_export(n_towns: int) -> int:
+        snapshots, before = snapshots_of(spark, n_towns), len(calls)
+        handover.export_account_snapshots(snapshots, f"{mounted}/{n_towns}")
+        return len(calls) - before
+
+    monkeypatch.setattr(client, "send_command", noting)
+    few, many = calls_to_export(20), calls_to_export(120)
+    assert (many - few) / 200 < 6
+    files = list((tmp_path / "120").glob("*/*_posts.json"))
+    assert len(files) == 240
+    for file in files:
+        assert [record["text"] for record in json.loads(file.read_bytes())] == ["2", "1", "0"]
+
+
+def test_small_snapshots_on_another_file_system_are_written_by_all_cores(
+    spark, mounted, renamed_by_driver, monkeypatch
+):
+    tasks, put_in_place = {}, Files.put_in_place
+
+    def noting(files: Files, draft: str, path: str) -> None:
+        *_, folder, _, name = draft.split("/")
+        tasks.setdefault(name.split("-")[1], set()).add(folder)
+        put_in_place(files, draft, path)
+
+    monkeypatch.setattr(Files, "put_in_place", noting)
+    handover.export_account_snapshots(snapshots_of(spark, 60), mounted)
+    assert len(set(renamed_by_driver)) == len(renamed_by_driver) == 120
+    assert len(tasks) >= 8
+    assert all(len(folders) == 1 for folders in tasks.values())
+    assert len(set.union(*tasks.values())) == len(tasks)
+
+
+def test_odd_names_and_no_files_at_all_pass_through_hadoop(spark, mounted, tmp_path):
+    names = ["a=b/c+d", "path=x/part-1", "_e/.f", "g[1]/{h}*", "i\nj/%2F"]
+    for paths in ([], names):
+        fragments = table(spark, "path string, text string", [(it, it) for it in paths])
+        written = text_files.write_text_files(fragments, f"{mounted}/out [1]", (), "|")
+        assert values(written, "path") == sorted(paths)
+    assert [(tmp_path / "out [1]" / it).read_text() for it in names] == [f"{it}|" for it in names]
+
+
+def test_written_objects_are_rendered_once_and_only_for_known_shapes(spark, tmp_path):
+    posts = (dict(dataset=it, comments=[{"text": "olá"}]) for it in ("threads", "news", None))
+    table(spark, POST, posts).write.parquet(folder := str(tmp_path / "posts"))
+    stored = Posts(spark.read.parquet(folder))
+    objects = handover.written_objects(stored, SNAPSHOT_SHAPES, "dataset")
+    assert values(objects, "dataset", "comment_no") == [("threads", 0), ("threads", 1)]
+    plan = objects._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in plan if "Filter" in step and "json" in step.lower()]

@@ -120,12 +120,15 @@ def written_objects(posts: Posts, shapes: Shapes, *keep: str) -> DataFrame:
 
     Number 0 is the post itself, with its list left empty.
     """
-    bare = posts.records.withColumn("comments", F.slice("comments", 1, 0))
-    comments = posts.comment_rows().where("comment_no > 0")
+    # Chosen by dataset, as a filter on the text would make Spark render every object twice.
+    is_shaped = F.col("dataset").isin([it.platform for it in shapes.values()])
+    is_commented = F.col("dataset").isin([it.platform for it in shapes.values() if it.comment])
+    bare = posts.records.where(is_shaped).withColumn("comments", F.slice("comments", 1, 0))
+    comments = posts.comment_rows().where(is_commented).where("comment_no > 0")
     return union_all(
         bare.select(*keep, F.expr("0L AS comment_no"), _post_text(shapes).alias("json")),
         comments.select(*keep, "comment_no", _comment_text(shapes).alias("json")),
-    ).where("json IS NOT NULL")
+    )
 
 
 def _entries(rows: DataFrame, name: str, text: Column, *order: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ class Files:
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -35,6 +38,14 @@ class Files:
     def names(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def paths_in_subfolders(self, folder: str) -> list[str]:
+        """What the folders in a folder hold, in a few calls to the JVM however many they are."""
+        jvm, list_status = self._gateway.jvm, self._system.listStatus
+        paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        inner = paths_of(list_status(paths_of(list_status(self._path(folder)))))
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(inner).mkString("\0")
+        return joined.split("\0") if joined else []
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files that match a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
@@ -61,13 +72,21 @@ class Files:
 
     def put_in_place(self, draft: str, path: str) -> None:
         """Give a file that was just written its final name, as the new content of that file."""
-        jvm, target = self._gateway.jvm, self._path(path)
+        target, parent = self._path(path), path.rpartition("/")[0]
+        if parent not in self._made_folders:
+            self._system.mkdirs(target.getParent())
+            self._made_folders.add(parent)
+        self._rename_over(self._path(draft), target)
+
+    @cached_property
+    def _rename_over(self) -> Callable[[object, object], None]:
+        """Hadoop's overwriting rename, looked up once, as that takes many calls to the JVM."""
+        jvm, system = self._gateway.jvm, self._system
         modes = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(modes, 1)
         options[0] = modes.OVERWRITE
-        self._system.mkdirs(target.getParent())
-        renamer = getattr(jvm, "org.apache.hadoop.fs.FileUtil")
-        renamer.rename(self._system, self._path(draft), target, options)
+        rename = getattr(jvm, "org.apache.hadoop.fs.FileUtil").rename
+        return lambda source, target: rename(system, source, target, options)
 
 
 class ScratchFolder(Files):
