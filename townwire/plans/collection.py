@@ -22,7 +22,7 @@ from townwire.plans.news import ingest_news
 from townwire.plans.reddit import HISTORY, MARKS, ingest_reddit
 from townwire.plans.youtube import COMMENTS, VIDEOS, ingest_youtube, stored_lines
 from townwire.schemas import ddl
-from townwire.session import checkpoint, run_together
+from townwire.session import RELEASE_SHUFFLES, checkpoint, configured, run_together
 from townwire.sources.landing import landed_by
 from townwire.sources.post_tables import read_posts
 from townwire.sources.store import Store, Table
@@ -180,7 +180,9 @@ def run_all_ingests(
         return ingest_source(spark, source, data_dir, f"{output}/{source}", only_new, **own)
 
     start = time.monotonic()
-    entries = run_together(spark, (partial(_attempt, ingest, it) for it in dict.fromkeys(sources)))
+    attempts = (partial(_attempt, ingest, source) for source in dict.fromkeys(sources))
+    with configured(spark, RELEASE_SHUFFLES):
+        entries = run_together(spark, attempts)
     seconds = time.monotonic() - start
 
     store = Store(spark, f"{output}/runs")

@@ -5,9 +5,9 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
 
@@ -27,6 +27,10 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+# Free an action's shuffle files when it ends, not at some later garbage collection. This suits jobs
+# whose actions hand on their results through checkpoints and tables only.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Where the tables of the current step of ``run_in_steps`` go.
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
@@ -39,6 +43,17 @@ def configure(spark: SparkSession, settings: dict[str, str] = SETTINGS) -> Spark
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[SparkSession]:
+    """``configure`` the session for the length of a block."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        yield configure(spark, settings)
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and folders come from ``spark-submit``."""
     defaults = {
