@@ -2,8 +2,25 @@
 
 import pytest
 
-from townwire.plans import collection
+from tests.support import json_records, landed, page, table, values
+from tests.test_video_updates import commented, found
+from townwire.operators.nesting import MAX_GATHERED_COMMENTS
+from townwire.plans import collection, reddit, youtube
+from townwire.plans.ingest import ingest_counts
+from townwire.schemas import INGEST_STATE, STORED_COMMENTS, STORED_VIDEOS
 from townwire.session import RELEASE_SHUFFLES
+from townwire.sources.store import Store
+
+
+def with_scan_counter(rows):
+    """The same rows, and an accumulator that tells how often they have been read."""
+    scans = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        scans.add(1)
+        yield from batches
+
+    return rows.coalesce(1).mapInArrow(count, rows.schema), scans
 
 
 @pytest.mark.parametrize("chosen", [None, "false"])
@@ -21,3 +38,43 @@ def test_shuffles_are_released_during_a_run_unless_the_user_objects(spark, tmp_p
         collection.run_all_ingests(session, tmp_path, tmp_path, ["news", "reddit"])
     assert seen == [chosen or "true"] * 2
     assert session.conf.get(key, None) == chosen
+
+
+def test_stored_comments_are_scanned_once_for_each_use(spark, tmp_path):
+    lines = [(n, "a", "again") for n in range(MAX_GATHERED_COMMENTS)]
+    comments, scans = with_scan_counter(table(spark, STORED_COMMENTS, lines))
+    pages = landed(spark, *found(1, "a"), commented(1, "a", 1, "again", "new"))
+    result = youtube.ingest_youtube(pages, tmp_path, comments=comments)
+    # Their counts, their ids, the long lists, the other lists, the CSV table and its Parquet twin.
+    assert scans.value <= 6
+    # The list is too long to gather only with the new comment.
+    assert values(result.archive.long().records, "n_comments") == [MAX_GATHERED_COMMENTS + 1]
+    (record,) = json_records(spark, tmp_path / "archive")
+    assert [it["comment_id"] for it in record["comments"]] == ["again"] * len(lines) + ["new"]
+
+
+@pytest.mark.parametrize("last_video", [None, "", "unknown"])
+def test_odd_lines_are_counted_without_parsing_the_video_archive(spark, tmp_path, last_video):
+    ids = [None, "", "old", "old"]
+    videos = table(spark, STORED_VIDEOS, [(n, "Alvor", it) for n, it in enumerate(ids)])
+    comments = table(spark, STORED_COMMENTS, [(1, "old", "x"), (1, "old", "x"), (9, last_video)])
+    pages = landed(spark, *found(1, "a", "a", "old", ""), commented(1, "a", 1, "x", "y"))
+    result = youtube.ingest_youtube(pages, tmp_path, videos, comments)
+    assert values(result.added_comments, "line_no", "comment_id") == [(10, "y")]
+    assert values(result.archive.records, "platform_id", "n_comments") == [("a", 1), ("old", 2)]
+    counts = ingest_counts(result)
+    assert tuple(counts.first()) == (4, result.added.records.count(), 2) == (4, 1, 2)
+    assert counts.inputFiles() == []
+
+
+def test_reddit_reads_its_marks_and_picks_its_latest_posts_once(spark, tmp_path):
+    marks = [("reddit", "Alvor", None, mark) for mark in (100.0, 100.0, None, 50.0)]
+    state, scans = with_scan_counter(table(spark, INGEST_STATE, [*marks, ("bluesky", "Sé", "x")]))
+    listed = [{"id": str(time), "created_utc": time} for time in (100, 101, 101, 102, None)]
+    pages = landed(spark, page(1, "reddit hot", {"items": listed}))
+    result = reddit.ingest_reddit(pages, tmp_path, state=state)
+    assert scans.value == 1
+    assert "min_by" not in result.added.records._jdf.queryExecution().optimizedPlan().toString()
+    assert values(result.added.records, "platform_id") == ["101"]
+    moved = Store(spark, tmp_path).read(reddit.MARKS)
+    assert values(moved, "municipality", "mark") == [("Alvor", 102)]

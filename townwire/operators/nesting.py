@@ -131,6 +131,7 @@ def nest_comments(
     order: Sequence[str],
     max_gathered: int = MAX_GATHERED_COMMENTS,
     posts_repeat: bool = True,
+    counts: DataFrame | None = None,
 ) -> Posts:
     """Give every post its ordered ``comments`` and their number, ``n_comments``.
 
@@ -138,11 +139,13 @@ def nest_comments(
     than once. A post without comments gets an empty list, and comments without a post are dropped.
 
     Where no key occurs twice among the posts, ``posts_repeat=False`` spares the comments a shuffle.
+    Their ``counts`` per key, if known, spare them a scan (see ``split_by_size``).
     """
-    ordinary, viral = split_by_size(comments, keys, max_gathered)
+    ordinary, viral = split_by_size(comments, keys, max_gathered, counts=counts)
     lists = ordinary.groupBy(*as_list(keys)).agg(_comment_list(order))
     if viral is not None:
-        viral = number_rows(viral, keys, order, "comment_no", measure=True)
+        # A sort reads its input twice, which would be two scans of all comments.
+        viral = number_rows(checkpoint(viral), keys, order, "comment_no", measure=True)
     return attach_comments(posts, lists, viral, keys, posts_repeat)
 
 

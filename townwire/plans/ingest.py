@@ -99,20 +99,22 @@ class Delivery:
 class IngestResult:
     """The rows stored before a job, those it added, and the archive that it left.
 
-    A job that keeps its archive's keys apart gives those for ``existing`` and as ``archive_keys``,
-    because they are far cheaper to count.
+    A job that keeps its archive's keys apart gives those for ``existing``, and as ``added_keys``
+    and ``archive_keys``, because they are far cheaper to count.
     """
 
     existing: DataFrame
     added: Posts
     archive: Posts
+    added_keys: DataFrame | None = field(default=None, kw_only=True)
     archive_keys: DataFrame | None = field(default=None, kw_only=True)
 
 
 def ingest_counts(result: IngestResult) -> DataFrame:
     """One row with the number of ``existing``, ``added`` and ``accumulated`` posts."""
+    added = result.added.records if result.added_keys is None else result.added_keys
     accumulated = result.archive.records if result.archive_keys is None else result.archive_keys
-    tables = dict(existing=result.existing, added=result.added.records, accumulated=accumulated)
+    tables = dict(existing=result.existing, added=added, accumulated=accumulated)
     tagged = union_all(*(rows.select() for rows in tables.values()), rank="origin")
     counts = (f"count_if(origin = {place}) AS {name}" for place, name in enumerate(tables))
     return tagged.selectExpr(*counts)

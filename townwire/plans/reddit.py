@@ -50,7 +50,8 @@ def _unusable(listed: DataFrame) -> DataFrame:
 def _by_request(rows: DataFrame, taken: DataFrame, how: str) -> DataFrame:
     """The pages or items whose request was taken before (``left_semi``), or not (``left_anti``)."""
     key = ["request", "run_id", "municipality"]
-    return skew_join(rows.selectExpr("*", _REQUEST), taken.select(*key).dropna(), key, how)
+    requests = taken.where("request IS NOT NULL").select(*key)
+    return skew_join(rows.selectExpr("*", _REQUEST), requests, key, how)
 
 
 def _with_late_comments(
@@ -87,7 +88,8 @@ def ingest_reddit(
     history = IndexedPosts(store, HISTORY, landing.ARRIVAL)
     existing = clean.entries() if store.has(ARCHIVE) else earlier
 
-    marks = reddit.stored_marks(store.read(MARKS, state))
+    # Several steps read the marks, which are a few rows among all the seen ids of the state.
+    marks = checkpoint(reddit.stored_marks(store.read(MARKS, state)))
     taken = store.read(TAKEN, marks)
     sighted, comments = delivery.sightings(REDDIT_LISTING), delivery.pages(REDDIT_COMMENTS)
     tested = with_mark_before(sighted, taken, "municipality", "created_utc")
@@ -97,7 +99,8 @@ def ingest_reddit(
     wanted = union_all(*sightings, rank="kind_no").selectExpr("*", "kind_no = 0 AS is_new")
     wanted = checkpoint(wanted)
     posts = reddit.reddit_posts(wanted, comments, keep=["is_new"]).checkpoint()
-    best = posts.with_records(keep_first(posts.records, reddit.STORY, landing.latest_run_first()))
+    latest = checkpoint(keep_first(posts.records, reddit.STORY, landing.latest_run_first()))
+    best = posts.with_records(latest)
 
     changes = delivery.quarantine(store, _unusable(delivery.items(REDDIT_LISTING)))
     if not wanted.isEmpty():

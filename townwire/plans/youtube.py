@@ -45,9 +45,15 @@ def stored_lines(store: Store, table: Table, otherwise: DataFrame | None = None)
     return store.read(copy) if store.has(copy) else store.read(table, otherwise)
 
 
-def _as_next_lines(rows: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
-    """The rows in the stored table's columns, numbered on from its last line."""
-    last_line = stored.selectExpr("coalesce(max(line_no), 0)").first()[0]
+def _as_next_lines(
+    rows: DataFrame, order: Sequence[str], stored: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
+    """The rows in the stored table's columns, numbered on from its last line.
+
+    A ``summary`` of the table that holds that ``line_no`` is read in its place.
+    """
+    lines = stored if summary is None else summary
+    last_line = lines.selectExpr("coalesce(max(line_no), 0)").first()[0]
     numbered = number_rows(rows, (), order, "line_no")
     return numbered.withColumn("line_no", F.col("line_no") + last_line).select(*stored.columns)
 
@@ -104,6 +110,9 @@ def ingest_youtube(
     )
     videos = stored_lines(store, VIDEOS, videos)
     comments = stored_lines(store, COMMENTS, comments)
+    rebuilds_all = day is None and not incremental
+    # A whole rebuild has to count each video's comments. The same scan finds their last line.
+    per_video = checkpoint(youtube.lines_per_video(comments)) if rebuilds_all else None
 
     searched = admitted = delivery.items(endpoints.YOUTUBE_SEARCH)
     if cap is not None:
@@ -121,7 +130,7 @@ def ingest_youtube(
         store.spark,
         [
             lambda: _as_next_lines(found, landing.ARRIVAL, videos),
-            lambda: _as_next_lines(written, youtube.THREAD_ORDER, comments),
+            lambda: _as_next_lines(written, youtube.THREAD_ORDER, comments, per_video),
             lambda: delivery.quarantine(store),
         ],
     )
@@ -133,8 +142,10 @@ def ingest_youtube(
         for form in (table, _working_copy(table))
     ]
     all_videos, all_comments = videos.union(new_videos), comments.union(new_comments)
-    if day is None and not incremental:
-        changes += replace_posts(store, ARCHIVE, youtube.youtube_posts(all_videos, all_comments))
+    if rebuilds_all:
+        counts = union_all(per_video, new_comments.selectExpr("video_id", "1L AS count"))
+        posts = youtube.youtube_posts(all_videos, all_comments, counts=counts)
+        changes += replace_posts(store, ARCHIVE, posts)
     elif appended or not store.has(ARCHIVE):
         new_lines = new_videos.select("video_id").union(new_comments.select("video_id"))
         changes += _update_archive(store, all_videos, all_comments, new_lines)
@@ -143,8 +154,8 @@ def ingest_youtube(
     archive = read_posts(store, ARCHIVE)
     new_ids = found.selectExpr("video_id AS platform_id")
     added = archive.with_records(details_for_ids(archive.records, new_ids, "platform_id"))
-    keys = known_keys(all_videos, "video_id")
-    return VideoIngestResult(videos, added, archive, new_comments, held_back, archive_keys=keys)
+    keys = dict(added_keys=new_ids, archive_keys=known_keys(all_videos, "video_id"))
+    return VideoIngestResult(videos, added, archive, new_comments, held_back, **keys)
 
 
 def rebuild_youtube_archive(videos: DataFrame, comments: DataFrame, output: str) -> Posts:

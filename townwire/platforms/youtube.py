@@ -118,10 +118,19 @@ def new_comments(
     return first_unseen(lines, stored, "comment_id", arrival, measure)
 
 
-def youtube_posts(videos: DataFrame, comments: DataFrame, hashed: bool = False) -> Posts:
+def lines_per_video(comments: DataFrame) -> DataFrame:
+    """The ``count`` and the last ``line_no`` of the comments of each ``video_id``, even null."""
+    totals = (F.expr("count(*) AS count"), F.expr("max(line_no) AS line_no"))
+    return comments.groupBy("video_id").agg(*totals)
+
+
+def youtube_posts(
+    videos: DataFrame, comments: DataFrame, hashed: bool = False, counts: DataFrame | None = None
+) -> Posts:
     """The nested archive of the two flat tables: each video once, its comments in stored order.
 
     To compare archives, ask for ``hashed`` comments: only their ``comment_hash`` is then shuffled.
+    For the comments' ``counts`` per ``video_id`` see ``nest_comments``.
     """
     posts = first_lines(videos).withColumnsRenamed(
         {
@@ -147,7 +156,9 @@ def youtube_posts(videos: DataFrame, comments: DataFrame, hashed: bool = False)
         F.expr("video_id AS item_id"), "line_no", comment.alias("comment")
     )
     metrics = metrics_of(views="views", likes="likes", comments="comments_count")
-    nested = nest_comments(posts, lines, "item_id", ["line_no"], posts_repeat=False)
+    if counts is not None:
+        counts = require_key(counts, "video_id").selectExpr("video_id AS item_id", "count")
+    nested = nest_comments(posts, lines, "item_id", ["line_no"], posts_repeat=False, counts=counts)
     return as_records(nested, SOURCE, metrics)
 
 
