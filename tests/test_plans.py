@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import data_dir, values
 from townwire.models import article_body
-from townwire.operators import articles, joins, keys, nesting, trees
+from townwire.operators import articles, joins, keys, nesting, similarity, trees
 from townwire.queries import archives, news, pages, quality, streets, videos
 from townwire.session import run_in_steps, stage
 from townwire.sources.paths import Files
@@ -70,6 +70,11 @@ def test_comments_of_distinct_posts_are_shuffled_once(spark, settings):
     assert plan_of(nested.records).count("Exchange") == 2
 
 
+def test_the_variants_of_names_are_shuffled_once(spark):
+    names = spark.range(30).selectExpr("'rua ' || id AS name")
+    assert plan_of(similarity.similar_names(names, [])).count("hashpartitioning(variant") == 1
+
+
 def test_a_page_goes_to_python_once(spark):
     plan = plan_of(news.extract_article_text(spark, data_dir()))
     assert re.findall(r"\w+Python|_find_candidates", plan) == [

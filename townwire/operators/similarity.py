Shuffle the variants of similar_street_names once

Symptom: similar_street_names shuffled 338 MB for a street table of 1 MB.
Evidence: A self-join made the 12,855,290 deletion variants of 68,571 rows twice, in two stages that wrote 164 MB each, and sorted both copies.
Fix: One window over the variants lists the names that share each, in place of the self-join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 663 -> 267 s, shuffle 3.59 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 203 MB; at 6 GB of input CPU 2742 -> 435 s, shuffle 22.24 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 571 -> 203 MB; with hot keys, at 1 GB of input CPU 618 -> 337 s, shuffle 3.71 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 203 MB.

@@ -7,7 +7,8 @@ entries depend on its length alone, however many others resemble it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from townwire.session import checkpoint
 
@@ -43,13 +44,13 @@ def similar_names(names: DataFrame, group: Sequence[str]) -> DataFrame:
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = names.select(*group, "name").dropna().distinct().repartition(tasks, *group, "name")
     named = checkpoint(distinct.selectExpr("*", "monotonically_increasing_id() AS id"))
-    entries = deletion_variants(named, group)
-    # Spark's size estimates overlook the rows that explode adds, so it must not broadcast by them.
-    others = entries.withColumnRenamed("id", "other_id").hint("merge")
+    # A self-join would make, shuffle and sort all variants twice.
+    sharing = F.collect_list("id").over(Window.partitionBy("variant"))
     return (
-        entries.join(others, "variant")
+        deletion_variants(named, group)
+        .withColumn("sharing", sharing)
+        .selectExpr("id", "explode(sharing) AS other_id")
         .where("id < other_id")
-        .drop("variant")
         .distinct()
         .join(named, "id")
         .join(named.toDF(*group, "other", "other_id"), ["other_id", *group])
