@@ -113,9 +113,10 @@ def close_pairs(names: set[tuple]) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("filed_characters", [4, 64])
-def test_no_similar_pair_is_lost_however_long_the_names(spark, monkeypatch, filed_characters):
-    monkeypatch.setattr(similarity, "FILED_CHARACTERS", filed_characters)
+@pytest.mark.parametrize(("filed", "paired"), [(4, 0), (64, 0), (64, 20_000)])
+def test_no_similar_pair_is_lost_however_long_the_names(spark, monkeypatch, filed, paired):
+    monkeypatch.setattr(similarity, "FILED_CHARACTERS", filed)
+    monkeypatch.setattr(similarity, "MAX_PAIRED_CHARACTERS", paired)
     chance = random.Random(9)
     names = {
         (chance.randrange(2), start + "".join(chance.choices("abç😀 ", k=chance.randrange(7))))
@@ -126,6 +127,18 @@ def test_no_similar_pair_is_lost_however_long_the_names(spark, monkeypatch, file
     assert values(found, "parish", "name_a", "name_b", "distance") == close_pairs(names)
 
 
+@pytest.mark.parametrize("paired", [0, 20, 20_000])
+def test_odd_names_give_the_same_pairs_in_small_and_large_groups(spark, monkeypatch, paired):
+    monkeypatch.setattr(similarity, "MAX_PAIRED_CHARACTERS", paired)
+    names = {("", it) for it in ("", "a", "ab", "abc")}
+    names |= {("sé", it) for it in ("a", "rua da sé", "rua de sé", "rua sé", "x" * 99, "x" * 101)}
+    nulls = [(None, "a"), (None, "b"), ("", None), ("sé", None), (None, None)]
+    rows = table(spark, "parish string, name string", [*names, *names, *nulls])
+    found = similarity.similar_names(rows, ["parish"])
+    assert values(found, *found.columns) == close_pairs(names)
+    assert similarity.similar_names(rows.limit(0), ["parish"]).collect() == []
+
+
 def test_numbered_names_cost_no_more_entries_than_any_others(spark):
     start = "urbanizacao quinta das rosas lote "
     names = [f"{start}{number}" for number in range(1000)]

@@ -75,6 +75,12 @@ def test_the_variants_of_names_are_shuffled_once(spark):
     assert plan_of(similarity.similar_names(names, [])).count("hashpartitioning(variant") == 1
 
 
+def test_the_names_of_small_parishes_are_shuffled_once_and_without_variants(spark):
+    plan = plan_of(streets.similar_street_names(spark, data_dir()), run=True)
+    assert len(re.findall(r"- Exchange", plan)) == 1
+    assert "Generate" not in plan and "Broadcast" not in plan
+
+
 def test_a_page_goes_to_python_once(spark):
     plan = plan_of(news.extract_article_text(spark, data_dir()))
     assert re.findall(r"\w+Python|_find_candidates", plan) == [

Compare a small parish's names directly in similar_street_names

Symptom: similar_street_names still shuffled 174 MB for a street table of 1 MB.
Evidence: Every name became its deletion variants, 12,855,290 rows from 68,571, even in a parish with a dozen streets.
Fix: A parish of up to 20,000 characters is shuffled once as it is and its names are compared pairwise; only larger ones get variants, so a hot parish is still spread over all tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 663 -> 267 s, shuffle 3.59 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 203 MB; at 6 GB of input CPU 2742 -> 435 s, shuffle 22.24 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 571 -> 203 MB; with hot keys, at 1 GB of input CPU 618 -> 337 s, shuffle 3.71 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 203 MB.

@@ -1,8 +1,11 @@
-"""All pairs of names within two edits of each other, without comparing all pairs.
+"""All pairs of names within two edits of each other, without comparing all pairs of a large group.
 
 Two such names become equal once at most two characters are deleted from each. So every name is
 filed under the hashes of all these variants, and only names that share one are compared. A name's
 entries depend on its length alone, however many others resemble it.
+
+They still number some two hundred for a street name. So a small group gets none: it is sent to one
+task as it is, where its names are compared with each other.
 """
 
 from collections.abc import Sequence
@@ -10,12 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from townwire.operators.joins import split_by_size
 from townwire.session import checkpoint
 
 MAX_EDITS = 2
 # The equally long ends of two close names share a variant too, so no pair is lost by filing a very
 # long name under those of its end. That bounds its entries; whole names are compared.
 FILED_CHARACTERS = 64
+# Comparing all pairs costs the square of a group's characters. Up to this many, about a thousand
+# street names, that is less work than making and sorting their variants.
+MAX_PAIRED_CHARACTERS = 20_000
 
 
 def deletion_variants(names: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -35,14 +42,22 @@ def deletion_variants(names: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def similar_names(names: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group, each pair of distinct ``name`` values one or two edits apart.
+def _all_pairs(names: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
+    """Each distinct ``name`` with every later ``other`` of its group that is about as long."""
+    distinct = names.repartition(tasks, *group).distinct()
+    others = distinct.selectExpr(*group, "name AS other", "length(name) AS other_length")
+    return (
+        distinct.withColumn("own_length", F.length("name"))
+        # Both sides then read the same shuffle, and only one group at a time is held in memory.
+        .join(others.hint("merge"), list(group))
+        .where(f"name < other AND abs(own_length - other_length) <= {MAX_EDITS}")
+        .select(*group, "name", "other")
+    )
 
-    Returns the group's columns, ``name_a`` (the smaller), ``name_b`` and ``distance``.
-    """
-    # The names are few bytes but much work, so Spark must not merge their partitions.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = names.select(*group, "name").dropna().distinct().repartition(tasks, *group, "name")
+
+def _pairs_sharing_a_variant(names: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
+    """Each pair of a ``name`` and an ``other`` that have a deletion variant in common, once."""
+    distinct = names.distinct().repartition(tasks, *group, "name")
     named = checkpoint(distinct.selectExpr("*", "monotonically_increasing_id() AS id"))
     # A self-join would make, shuffle and sort all variants twice.
     sharing = F.collect_list("id").over(Window.partitionBy("variant"))
@@ -54,11 +69,29 @@ def similar_names(names: DataFrame, group: Sequence[str]) -> DataFrame:
         .distinct()
         .join(named, "id")
         .join(named.toDF(*group, "other", "other_id"), ["other_id", *group])
-        .selectExpr(
-            *group,
-            "least(name, other) AS name_a",
-            "greatest(name, other) AS name_b",
-            f"levenshtein(name, other, {MAX_EDITS}) AS distance",
-        )
-        .where("distance > 0")
+        .select(*group, "name", "other")
     )
+
+
+def similar_names(names: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, each pair of distinct ``name`` values one or two edits apart.
+
+    Returns the group's columns, ``name_a`` (the smaller), ``name_b`` and ``distance``.
+    """
+    # The names are few bytes but much work, so Spark must not merge their partitions.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = names.select(*group, "name").dropna()
+    if group:
+        names = checkpoint(names)
+        small, large = split_by_size(names, group, MAX_PAIRED_CHARACTERS, F.length("name"))
+        pairs = _all_pairs(small, group, tasks)
+        if large is not None:
+            pairs = pairs.union(_pairs_sharing_a_variant(large, group, tasks))
+    else:
+        pairs = _pairs_sharing_a_variant(names, group, tasks)
+    return pairs.selectExpr(
+        *group,
+        "least(name, other) AS name_a",
+        "greatest(name, other) AS name_b",
+        f"levenshtein(name, other, {MAX_EDITS}) AS distance",
+    ).where("distance > 0")
