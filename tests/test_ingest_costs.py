@@ -78,3 +78,26 @@ def test_reddit_reads_its_marks_and_picks_its_latest_posts_once(spark, tmp_path)
     assert values(result.added.records, "platform_id") == ["101"]
     moved = Store(spark, tmp_path).read(reddit.MARKS)
     assert values(moved, "municipality", "mark") == [("Alvor", 102)]
+
+
+def test_held_back_videos_are_settled_in_the_same_pass_as_the_added_ones(spark, tmp_path):
+    def in_town(town: str, pages: list[dict]) -> list[dict]:
+        return [it | {"municipality": town} for it in pages]
+
+    stored = [(n, "Alvor", it) for n, it in enumerate([None, "", "old", "old"])]
+    videos, scans = with_scan_counter(table(spark, STORED_VIDEOS, stored))
+    pages = [
+        *found(1, None, "", "old", "a", "a", "b", "c", views=1),
+        *in_town("Sé", found(2, "b", "d", "c", views=2)),
+        *found(3, "a", "c", views=3),
+    ]
+    result = youtube.ingest_youtube(landed(spark, *pages, *pages), tmp_path, videos, cap=2)
+    scans_by_job, columns = scans.value, ("video_id", "municipality", "views")
+    assert values(result.held_back, *columns) == [("c", "Alvor", 1)]
+    assert scans.value == scans_by_job and result.held_back.inputFiles() == []
+    added = Store(spark, tmp_path).read(youtube.VIDEOS).where("run_id IS NOT NULL")
+    assert values(added, *columns) == [("a", "Alvor", 1), ("b", "Sé", 2), ("d", "Sé", 2)]
+
+    again = youtube.ingest_youtube(landed(spark, *pages), tmp_path, cap=2)
+    assert values(again.held_back, *columns) == [("c", "Alvor", 1)]
+    assert tuple(ingest_counts(again).first()) == (7, 0, 4)

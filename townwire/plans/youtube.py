@@ -114,18 +114,19 @@ def ingest_youtube(
     # A whole rebuild has to count each video's comments. The same scan finds their last line.
     per_video = checkpoint(youtube.lines_per_video(comments)) if rebuilds_all else None
 
-    searched = admitted = delivery.items(endpoints.YOUTUBE_SEARCH)
+    searched, places = delivery.items(endpoints.YOUTUBE_SEARCH), None
     if cap is not None:
         places = youtube.admit_up_to(youtube.unseen_search_results(searched, videos), videos, cap)
-        places = places.withColumnRenamed("video_id", "item_id")
-        admitted = details_for_ids(searched, places, ["item_id", "municipality"])
     detailed = delivery.sightings(endpoints.YOUTUBE_VIDEOS)
-    found = checkpoint(youtube.new_videos(detailed, admitted, videos, measure=store.has(VIDEOS)))
-    held_back = youtube.new_videos(detailed, searched, union_all(videos, found))
+    unstored = checkpoint(youtube.new_videos(detailed, searched, videos, store.has(VIDEOS), places))
+    found = unstored.where("NOT over_cap").drop("over_cap")
+    held_back = unstored.where("over_cap").drop("over_cap")
     # A stored video names the run that brought it, so that run's late comments still find it.
     hosts = union_all(found, videos.where("run_id IS NOT NULL"))
     threads, replies = map(delivery.items, (endpoints.YOUTUBE_THREADS, endpoints.YOUTUBE_REPLIES))
     written = youtube.new_comments(hosts, threads, replies, comments, measure=store.has(COMMENTS))
+    # Sorting them reads them twice, and would compare them with all stored ids each time.
+    written = checkpoint(written)
     new_videos, new_comments, changes = run_together(
         store.spark,
         [

@@ -32,10 +32,14 @@ IDS_PER_REQUEST = 50
 THREAD_ORDER = ("run_id", "thread_fetch_id", "thread_pos", "is_reply", "fetch_id", "pos")
 
 
-def youtube_videos(sightings: DataFrame) -> DataFrame:
-    """Sightings as lines of the video table, with their place of arrival. Absent counts are 0."""
+def youtube_videos(sightings: DataFrame, *keep: str) -> DataFrame:
+    """Sightings as lines of the video table, with their place of arrival and any ``keep`` columns.
+
+    Absent counts are 0.
+    """
     return sightings.selectExpr(
         *ARRIVAL,
+        *keep,
         "municipality",
         "item_id AS video_id",
         f"concat('{WATCH_URL}', item_id) AS video_url",
@@ -55,14 +59,27 @@ def first_lines(videos: DataFrame) -> DataFrame:
 
 
 def new_videos(
-    sightings: DataFrame, search_items: DataFrame, stored: DataFrame, measure: bool = False
+    sightings: DataFrame,
+    search_items: DataFrame,
+    stored: DataFrame,
+    measure: bool = False,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """The first sighting of each unstored video that a search of the same run asked for.
 
-    For ``measure`` see ``first_unseen``.
+    Given the ``places`` of ``admit_up_to``, sightings that have one come first, and a video without
+    any is marked ``over_cap``. For ``measure`` see ``first_unseen``.
     """
-    asked_for = youtube_videos(details_for_ids(sightings, search_items, FAMILY))
-    return first_unseen(asked_for, stored, "video_id", ARRIVAL, measure)
+    if places is None:
+        asked_for = details_for_ids(sightings, search_items, FAMILY)
+        asked_for = asked_for.selectExpr("*", "false AS over_cap")
+    else:
+        places = places.selectExpr("video_id AS item_id", "municipality", "admit_no")
+        placed = skew_join(search_items, places, ["item_id", "municipality"], "left")
+        requests = placed.selectExpr(*FAMILY, "admit_no IS NULL AS over_cap").distinct()
+        asked_for = skew_join(sightings, requests, FAMILY)
+    lines = youtube_videos(asked_for, "over_cap")
+    return first_unseen(lines, stored, "video_id", ["over_cap", *ARRIVAL], measure)
 
 
 def parents_with_children(parents: DataFrame, count: str = "comment_count") -> DataFrame:
